@@ -3,29 +3,42 @@
 The statements use whole-series windows, recursion and pairwise joins: easy to read, and unfit for
 large data. The tests run them on small data as an independent check of the Spark jobs.
 
-A file is named for the table that it computes, and reads other files' results by their names.
+Each file is named for the table that it computes, and reads other files' results by their names.
+``steps`` holds the shared ones. A step called ``any_frames`` serves every kind of series: asked for
+as ``fleet_frames``, it reads ``fleet_series`` where its text says ``any_series``.
 """
 
 import re
 from functools import cache
 from importlib.resources import files
 
+_ANY = "any_"
+
 
 @cache
-def _texts() -> dict[str, str]:
-    entries = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries}
+def _files(*folder: str) -> dict[str, str]:
+    entries = files(__name__).joinpath(*folder).iterdir()
+    return {e.name.removesuffix(".sql"): e.read_text("utf-8") for e in entries if e.name.endswith(".sql")}
+
+
+def _text(name: str) -> str | None:
+    known = _files() | _files("steps")
+    kind, _, step = name.partition("_")
+    if name not in known and _ANY + step in known:
+        return known[_ANY + step].replace(_ANY, f"{kind}_")
+    return known.get(name)
 
 
 def names() -> list[str]:
-    return sorted(_texts())
+    """The jobs that have a statement."""
+    return sorted(_files())
 
 
 def steps(name: str) -> dict[str, str]:
     """The SQL of ``name`` and of everything that it reads, each after its own inputs."""
-    text, found = _texts()[name], {}
+    text, found = _text(name), {}
     for table in re.findall(r"\b(?:FROM|JOIN|UNPIVOT)\s+(\w+)", text):
-        if table in _texts():
+        if _text(table):
             found.update(steps(table))
     return {**found, name: text}
 

@@ -1,0 +1,6 @@
+-- Every faulty feature row once per feature, with that feature at its healthy mean.
+SELECT
+    unit,
+    {'sample': seq, 'feature_no': feature_no} AS seq,
+    x[:feature_no] || [0] || x[feature_no + 2:] AS x
+FROM (SELECT *, unnest(range(18)) AS feature_no FROM faulty_vectors)

@@ -140,11 +140,12 @@ class FeatureLoader(DailyLoader):
         spans = arrived.groupBy("device_id").agg(*named(first_new="min(seq)", last_new="max(seq)"))
         placed = derive(
             lookup(stored, spans, ["device_id"], spread_by=["seq"]),
-            # Samples inside the span are each their own nearest point of it, so all of them stay.
-            nearest="least(greatest(seq, first_new), last_new)",
-            outwards="IF(seq < first_new, ~seq, seq)",
+            side="CASE WHEN seq < first_new THEN 'before' WHEN seq > last_new THEN 'after' END",
         )
-        steps = "dense_rank() OVER (PARTITION BY device_id, nearest ORDER BY outwards)"
+        # Count outwards from the span. A sample inside it is ranked on its own, so it always stays.
+        steps = """dense_rank() OVER (
+            PARTITION BY device_id, side, IF(side IS NULL, seq, NULL)
+            ORDER BY IF(side = 'before', ~seq, seq))"""
         near = derive(placed, steps=steps).where(f"steps < {self._window}")
         return near.selectExpr(*stored.columns, "false AS is_new")
 
