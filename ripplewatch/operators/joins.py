@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from ripplewatch.operators.cuts import block_rows
 from ripplewatch.sources.storage import materialize
 
 SHARD = "_shard"
+_SALT = "_salt"
 
 BROADCAST_CELLS_SETTING = "spark.ripplewatch.maxBroadcastCells"
 BROADCAST_CELLS = 4_000_000
@@ -36,10 +37,10 @@ def lookup(
     loads = materialize(rows.groupBy(*keys).count())
     n_rows = loads.agg(F.sum("count")).first()[0] or 0
     # A crowded key holds more than a block, so there are fewer than MAX_BLOCKS of them.
-    crowded = F.broadcast(_crowded(loads, block_rows(rows, n_rows)))
-    rows = _with_shard(rows.join(crowded, keys, "left"), spread_by)
-    table = _in_every_shard(table.join(crowded, keys, "left"))
-    return rows.join(table, [*keys, SHARD], how).drop(SHARD)
+    crowded = F.broadcast(_part_counts(loads, block_rows(rows, n_rows), _SALT))
+    rows = _in_one_part(rows.join(crowded, keys, "left"), spread_by, _SALT)
+    table = _in_every_part(table.join(crowded, keys, "left"), _SALT)
+    return rows.join(table, [*keys, _SALT], how).drop(_SALT)
 
 
 def cogroup_in_shards(
@@ -48,28 +49,29 @@ def cogroup_in_shards(
     keys: Sequence[str],
     spread_by: Sequence[str],
     shard_rows: int,
-):
+) -> PandasCogroupedOps:
     """Pair shards of about ``shard_rows`` rows with all of their key's rows in ``table``.
 
     The result is ready for ``applyInArrow``. ``table`` must have a bounded number of rows per key.
     """
-    crowded = materialize(_crowded(rows.groupBy(*keys).count(), shard_rows))
-    rows = _with_shard(lookup(rows, crowded, keys, spread_by, "left"), spread_by)
-    table = _in_every_shard(table.join(crowded, list(keys), "left"))
+    crowded = materialize(_part_counts(rows.groupBy(*keys).count(), shard_rows, SHARD))
+    rows = _in_one_part(lookup(rows, crowded, keys, spread_by, "left"), spread_by, SHARD)
+    table = _in_every_part(table.join(crowded, list(keys), "left"), SHARD)
     return rows.groupBy(*keys, SHARD).cogroup(table.groupBy(*keys, SHARD))
 
 
-def _crowded(loads: DataFrame, shard_rows: int) -> DataFrame:
-    return loads.where(f"count > {shard_rows}").selectExpr(
-        "* EXCEPT (count)", f"ceil(count / {shard_rows}) AS _n_shards"
-    )
+def _part_counts(loads: DataFrame, part_rows: int, name: str) -> DataFrame:
+    """The keys that need dividing, with their number of parts in the column ``name``."""
+    crowded = loads.where(f"count > {part_rows}")
+    return crowded.selectExpr("* EXCEPT (count)", f"ceil(count / {part_rows}) AS {name}")
 
 
-def _with_shard(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    shard = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_n_shards, 1))"
-    return rows.selectExpr("* EXCEPT (_n_shards)", f"{shard} AS {SHARD}")
+def _in_one_part(rows: DataFrame, spread_by: Sequence[str], name: str) -> DataFrame:
+    """Replace the number of parts in ``name`` with the part that each row falls into."""
+    return derive(rows, **{name: f"pmod(xxhash64({', '.join(spread_by)}), coalesce({name}, 1))"})
 
 
-def _in_every_shard(table: DataFrame) -> DataFrame:
-    shards = "sequence(0L, coalesce(_n_shards, 1) - 1)"
-    return table.selectExpr("* EXCEPT (_n_shards)", f"explode({shards}) AS {SHARD}")
+def _in_every_part(table: DataFrame, name: str) -> DataFrame:
+    """Replace the number of parts in ``name`` with one row per part."""
+    parts = f"sequence(0L, coalesce({name}, 1) - 1)"
+    return table.selectExpr(f"* EXCEPT ({name})", f"explode({parts}) AS {name}")

@@ -21,9 +21,10 @@ HEADER = (
     "ESR_internal_truth,R_ds_internal_truth,fault_label"
 )
 
+SHELVES_PER_TASK = 8
+
 _NUMBER = "-?[0-9]+(?:[.][0-9]+)?(?:e[-+]?[0-9]+)?"
 _READINGS_PATTERN = f"(?i)^(?:(?:{_NUMBER}|nan|-?inf)?,){{{len(READINGS)}}}"
-_LANDING_SCHEMA = "value string, upload string"
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,22 +33,30 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_captures(uploads: DataFrame, landing: Folder) -> None:
-    """Write each upload's ``csv_text`` as a file under ``upload=<file_id>_<device_id>``."""
+    """Write each upload's ``csv_text`` as a file under ``shelf=<n>/upload=<file_id>_<device_id>``.
+
+    The shelves keep any one folder short, and let Spark list the files with one task per shelf.
+    """
+    n_tasks = shuffle_width(landing.spark)
     # The writer ends the file with a line feed, which must not turn a final CR into a line ending.
     text = r"IF(endswith(csv_text, '\r'), concat(csv_text, '\r'), coalesce(csv_text, ''))"
-    files = uploads.selectExpr("concat(file_id, '_', device_id) AS upload", f"{text} AS value")
-    files = files.repartition(shuffle_width(landing.spark), "upload")
-    files.write.partitionBy("upload").text(landing.path)
+    files = uploads.selectExpr(
+        f"pmod(xxhash64(file_id), {SHELVES_PER_TASK * n_tasks}) AS shelf",
+        "concat(file_id, '_', device_id) AS upload",
+        f"{text} AS value",
+    )
+    files.repartition(n_tasks, "shelf").write.partitionBy("shelf", "upload").text(landing.path)
 
 
 def read_captures(landing: Folder) -> DataFrame:
-    """The files of a landing folder as ``file_id``, ``device_id`` and ``csv_text``."""
-    files = landing.spark.read.schema(_LANDING_SCHEMA).text(landing.path, wholetext=True)
-    return files.selectExpr(
-        "bigint(split_part(upload, '_', 1)) AS file_id",
-        "bigint(split_part(upload, '_', 2)) AS device_id",
-        "value AS csv_text",
-    )
+    """The files of a landing folder as ``file_id``, ``device_id`` and ``csv_text``.
+
+    Each must lie, at any depth, in a folder named ``upload=<file_id>_<device_id>``.
+    """
+    reader = landing.spark.read.schema("value string")
+    files = reader.text(landing.path, wholetext=True, recursiveFileLookup=True)
+    part = "bigint(regexp_extract(_metadata.file_path, '/upload=(-?[0-9]+)_(-?[0-9]+)/', {}))".format
+    return files.selectExpr(f"{part(1)} AS file_id", f"{part(2)} AS device_id", "value AS csv_text")
 
 
 def has_valid_header(text: str) -> str:
