@@ -60,9 +60,12 @@ def scoring_udf(
     ``predict`` is broadcast with the trees that it holds, whose size a ``Forest`` checks.
     """
     shipped = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(predict))
+    unpacked = None
 
     def score(*columns: pa.Array) -> pa.Array:
-        fields = cloudpickle.loads(shipped.value)(as_matrix(columns))
+        nonlocal unpacked
+        unpacked = unpacked or cloudpickle.loads(shipped.value)
+        fields = unpacked(as_matrix(columns))
         return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
     score.__name__ = name

@@ -1,8 +1,9 @@
 """The healthy baseline: the mean and spread against which features are standardized."""
 
+import hashlib
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from ripplewatch.operators.features import (
     feature_names,
     feature_values,
 )
+from ripplewatch.session import small_table
 from ripplewatch.sources.storage import Folder, materialize
 
 SETTLED_BITS = 24
@@ -106,6 +108,11 @@ class Baseline:
             window_size=[self.window] * len(self.features),
         )
 
+    @property
+    def id(self) -> str:
+        """A digest that saved trees carry, to tie them to this baseline."""
+        return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
+
     def z_scores(self, prefix: str = "") -> dict[str, str]:
         """SQL for each standardized feature; ``prefix`` reaches into a struct, as in ``"row."``."""
         return {
@@ -172,7 +179,8 @@ def clipped_statistics(
                 finished.append((name, n_rows[name], kept.n, n_rounds, kept.mean, kept.std or 1.0))
             else:
                 bounds[name] = (low, high)
-    return rows.sparkSession.createDataFrame(
+    return small_table(
+        rows.sparkSession,
         finished,
         "feature_name string, n_rows bigint, n_kept bigint, n_rounds int,"
         " feature_mean double, feature_scale double",

@@ -13,7 +13,8 @@ Only histograms leave the tasks. Their size depends on the settings, not on the
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from ripplewatch.sources.storage import materialize
 MAX_CLASSES = 64
 BIN_EDGE_ROWS = 20_000
 MIN_TASK_ROWS = 4096
+CHUNK_ROWS = 512
+CHUNKS_PER_STEP = 128
 ROUNDS_PER_REFRESH = 10
 
 # Gradients are summed as whole multiples of this, so that the order of rows cannot change a sum.
@@ -40,7 +43,7 @@ QUANTUM = 2.0**-20
 MIN_GAIN = 1e-6
 NO_SPLIT = 255
 
-# One task's training rows: bins (features by rows), labels, and margins (classes by rows).
+# Some training rows: bins (features by rows), labels, and margins (classes by rows).
 _Rows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -172,7 +175,7 @@ class BoostedTrees(Trainer):
 def _binned(
     dataset: DataFrame, classifier: Classifier, label: str, edges: np.ndarray, n_rows: int
 ) -> RDD:
-    """The rows as one set of arrays per task, at a byte for each feature.
+    """The rows as arrays of bounded size, at a byte for each feature.
 
     The bytes are written to shared storage first, so a lost task reloads only its own share.
     """
@@ -182,13 +185,12 @@ def _binned(
         for batch in batches:
             *features, labels = as_matrix(batch.columns)
             cells = np.array([*map(np.searchsorted, edges, features), labels], np.uint8)
-            chunks = np.array_split(cells, math.ceil(8 * len(labels) / MIN_TASK_ROWS), axis=1)
+            chunks = np.array_split(cells, math.ceil(len(labels) / CHUNK_ROWS), axis=1)
             yield pa.record_batch({"chunk": [chunk.tobytes() for chunk in chunks]})
 
     def unpack(chunks: Iterator) -> Iterator[_Rows]:
-        parts = [np.frombuffer(row.chunk, np.uint8).reshape(n_features + 1, -1) for row in chunks]
-        if parts:
-            cells = np.concatenate(parts, axis=1)
+        while step := [np.frombuffer(row.chunk, np.uint8) for row in islice(chunks, CHUNKS_PER_STEP)]:
+            cells = np.concatenate([chunk.reshape(n_features + 1, -1) for chunk in step], axis=1)
             yield cells[:-1], cells[-1], np.zeros((n_classes, cells.shape[1]))
 
     inputs = dataset.select(*classifier.inputs(), classifier.encode(label))
@@ -225,16 +227,31 @@ def _histograms(
     chance = odds / odds.sum(axis=0)
     gradient = np.rint((chance - (labels == np.arange(len(chance))[:, None])) / QUANTUM)
     hessian = np.ceil(2 * chance * (1 - chance) / QUANTUM)
+    # As one complex number, the two are added in a single scatter.
+    weights = gradient + 1j * hessian
+
+    def tally(class_index: int, chosen: np.ndarray, tips: np.ndarray, n_tips: int) -> np.ndarray:
+        sums = np.zeros((len(bins), n_tips * n_bins), complex)
+        addends, first_cell = weights[class_index].take(chosen), tips * n_bins
+        for of_feature, bin_no in zip(sums, bins.take(chosen, axis=1)):
+            np.add.at(of_feature, first_cell + bin_no, addends)
+        return sums.reshape(len(bins), n_tips, n_bins)
+
+    @cache
+    def of_all_rows(class_index: int) -> np.ndarray:
+        return tally(class_index, np.arange(len(labels)), np.zeros(len(labels), np.intp), 1)[:, 0]
 
     histograms = []
     for tree in growing:
-        cells, size = tree.tips(bins) * n_bins + bins, tree.n_tips * n_bins
-        sums = [
-            [np.bincount(of_feature, weights[tree.class_index], size) for of_feature in cells]
-            for weights in (gradient, hessian)
-        ]
-        histograms.append(np.reshape(sums, (2, len(cells), -1, n_bins)).transpose(2, 0, 1, 3))
-    return np.concatenate(histograms).astype(np.int64)
+        # Most rows share one tip, so its sums are cheaper to get by subtraction.
+        tips = tree.tips(bins)
+        fullest = np.bincount(tips).argmax()
+        others = np.flatnonzero(tips != fullest)
+        sums = tally(tree.class_index, others, tips[others], tree.n_tips)
+        sums[:, fullest] = of_all_rows(tree.class_index) - sums.sum(axis=1)
+        histograms.append(sums.transpose(1, 0, 2))
+    by_tip = np.concatenate(histograms)
+    return np.stack([by_tip.real, by_tip.imag], axis=1).astype(np.int64)
 
 
 def _tip_sizes(rows: _Rows, trees: Sequence[_Tree]) -> np.ndarray:

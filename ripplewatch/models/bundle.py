@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from ripplewatch.models.base import ModelError
+from ripplewatch.models.baseline import Baseline
 from ripplewatch.models.classifier import Classifier
 from ripplewatch.models.detector import Detector
 from ripplewatch.models.regressor import Regressor
@@ -28,11 +29,12 @@ class ModelBundle:
     @classmethod
     def load(cls, folder: Folder) -> "ModelBundle":
         """Load a model folder, failing at once if any part is missing."""
+        baseline = Baseline.load(folder)
         return cls(
             *concurrently(
                 folder.spark,
-                lambda: Detector.load(folder),
-                lambda: Classifier.load(folder),
+                lambda: Detector.load(folder, baseline),
+                lambda: Classifier.load(folder, baseline),
                 RegressorVersions(folder).load_current,
             )
         )

@@ -86,19 +86,19 @@ class Classifier(Trained):
         concurrently(
             folder.spark,
             lambda: self.baseline.save(folder),
-            lambda: write_nodes(folder, "classifier", pa.concat_tables(tables)),
+            lambda: write_nodes(folder, "classifier", pa.concat_tables(tables), self.baseline.id),
             lambda: write_settings(folder, "model_labels", **encoding),
         )
 
     @classmethod
-    def load(cls, folder: Folder) -> "Classifier":
+    def load(cls, folder: Folder, baseline: Baseline | None = None) -> "Classifier":
         """Load the trees. They name their classes, so a saved encoding is only checked."""
-        baseline, nodes = concurrently(
-            folder.spark, lambda: Baseline.load(folder), lambda: read_nodes(folder, "classifier")
-        )
+        baseline = baseline or Baseline.load(folder)
+        nodes = read_nodes(folder, "classifier", baseline.id)
         classes = tuple(sorted(pc.unique(nodes["class_name"]).to_pylist()))
         if (folder / "model_labels.parquet").exists():
-            saved = {row["class_index"]: row["fault_label"] for row in read_settings(folder, "model_labels")}
+            labels = read_settings(folder, "model_labels")
+            saved = {row["class_index"]: row["fault_label"] for row in labels}
             if saved != dict(enumerate(classes)):
                 raise ModelError(f"the label encoding in {folder.path} is not the classifier's")
         forests = (

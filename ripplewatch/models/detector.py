@@ -29,7 +29,7 @@ from ripplewatch.models.store import (
 )
 from ripplewatch.operators.features import MODEL_WINDOW
 from ripplewatch.operators.ordering import exact_quantile
-from ripplewatch.session import concurrently
+from ripplewatch.session import concurrently, shuffle_width
 from ripplewatch.sources.storage import Folder
 
 EULER_GAMMA = 0.5772156649
@@ -46,7 +46,7 @@ def expected_path(n_rows) -> np.ndarray:
 
 def raw_scores(forest: Forest, subsample_size: int, matrix: np.ndarray) -> np.ndarray:
     """The raw score of each row of a standardized features-by-rows matrix."""
-    _, depth = forest.layout()
+    _, depth = forest.layout
     mean_path = forest.total(matrix, depth + expected_path(forest.n_samples)) / len(forest.roots)
     return -np.exp2(-mean_path / expected_path(subsample_size))
 
@@ -88,26 +88,23 @@ class Detector(Trained):
         return replace(self, offset=found[0].quantile)
 
     def save(self, folder: Folder) -> None:
-        """Save with the baseline. The settings go last, so their presence means it is whole."""
+        """Save the trees, the settings and the baseline."""
         nodes = self.forest.to_table(self.baseline.features, first_node_id("detector"))
+        settings = {"subsample_size": [self.subsample_size], "score_offset": [self.offset]}
         concurrently(
             folder.spark,
             lambda: self.baseline.save(folder),
-            lambda: write_nodes(folder, "detector", nodes),
-        )
-        write_settings(
-            folder,
-            "model_detector",
-            subsample_size=[self.subsample_size],
-            score_offset=[self.offset],
+            lambda: write_nodes(folder, "detector", nodes, self.baseline.id),
+            lambda: write_settings(folder, "model_detector", **settings),
         )
 
     @classmethod
-    def load(cls, folder: Folder) -> "Detector":
-        baseline, nodes, (settings,) = concurrently(
+    def load(cls, folder: Folder, baseline: Baseline | None = None) -> "Detector":
+        """Load from a model folder, whose ``baseline`` the caller may already have read."""
+        baseline = baseline or Baseline.load(folder)
+        nodes, (settings,) = concurrently(
             folder.spark,
-            lambda: Baseline.load(folder),
-            lambda: read_nodes(folder, "detector"),
+            lambda: read_nodes(folder, "detector", baseline.id),
             lambda: read_settings(folder, "model_detector"),
         )
         forest = Forest.from_table(nodes, baseline.features)
@@ -161,7 +158,9 @@ class IsolationForest(Trainer):
             return nodes.add_column(0, group, pa.repeat(key[0], nodes.num_rows))
 
         returns = f"{group} {dict(rows.dtypes)[group]}, {NODE_COLUMNS}"
-        return pool.groupBy(group).applyInArrow(grow_group, returns)
+        # A pool is few bytes but much work, so Spark is not left to merge them into one task.
+        spread = pool.repartition(shuffle_width(rows.sparkSession), group)
+        return spread.groupBy(group).applyInArrow(grow_group, returns)
 
 
 def _isolation_trees(pool: np.ndarray, n_trees: int, subsample_size: int, seed: int) -> Forest:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -61,9 +62,11 @@ class Forest:
             roots=roots[np.argsort(nodes["tree_id"].to_numpy()[roots])],
         )
 
-    def to_table(self, features: Sequence[str], first_id: int = 0, class_name: str = "") -> pa.Table:
+    def to_table(
+        self, features: Sequence[str], first_id: int = 0, class_name: str = ""
+    ) -> pa.Table:
         """The reachable nodes as rows, with nodes and trees both numbered from ``first_id``."""
-        tree, depth = self.layout()
+        tree, depth = self.layout
         columns = {
             "node_id": first_id + np.arange(len(tree)),
             "tree_id": first_id + tree,
@@ -81,10 +84,11 @@ class Forest:
         }
         return pa.table(columns).filter(tree >= 0)
 
-    @property
+    @cached_property
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
 
+    @cached_property
     def layout(self) -> tuple[np.ndarray, np.ndarray]:
         """Each node's tree number and depth; -1 for a node that no root leads to."""
         tree, depth = np.full((2, len(self.left)), -1)
@@ -99,31 +103,35 @@ class Forest:
 
     def cut_at(self, max_depth: int) -> "Forest":
         """The trees as if grown only to ``max_depth``; a new leaf takes the mean of its rows."""
-        _, depth = self.layout()
+        _, depth = self.layout
         value = self.value.copy()
         for level in range(depth.max() - 1, max_depth - 1, -1):
             inner = np.flatnonzero((depth == level) & ~self.is_leaf)
             totals = value * self.n_samples
             value[inner] = (totals[self.left] + totals[self.right])[inner] / self.n_samples[inner]
-        itself = np.arange(len(depth))
-        left, right = (np.where(depth >= max_depth, itself, side) for side in (self.left, self.right))
+        itself, ends = np.arange(len(depth)), depth >= max_depth
+        left, right = np.where(ends, itself, self.left), np.where(ends, itself, self.right)
         return replace(self, left=left, right=right, value=value)
 
-    def leaf_values(self, matrix: np.ndarray, values: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    def leaf_values(
+        self, matrix: np.ndarray, values: np.ndarray | None = None
+    ) -> Iterator[np.ndarray]:
         """Tree by tree, the value of the leaf that each row of a features-by-rows matrix reaches.
 
         Testing every split of a small tree on whole columns beats following each row's own path,
         which costs four gathers per level. Large trees are the other way round.
         """
         values = self.value if values is None else values
-        tree, depth = self.layout()
+        tree, depth = self.layout
         n_leaves = np.bincount(tree[self.is_leaf & (tree >= 0)])
-        sweep, walk = self._sweeper(matrix), self._walker(matrix, depth.max())
-        for root, size in zip(self.roots.tolist(), n_leaves):
-            if size <= SWEEP_MAX_LEAVES:
-                leaves: list[int] = []
-                reached = sweep(root, leaves)
-                yield np.broadcast_to(values[leaves].take(reached), matrix.shape[1])
+        ranks, limits = self._ranked(matrix)
+        sweep, walk = self._sweeper(ranks, limits), self._walker(ranks, limits, depth.max())
+        for root, size in zip(self.roots.tolist(), n_leaves.tolist()):
+            if size == 1:
+                yield np.full(matrix.shape[1], values[root])
+            elif size <= SWEEP_MAX_LEAVES:
+                leaves, reached = sweep(root)
+                yield values[leaves].take(reached)
             else:
                 yield values.take(walk(root))
 
@@ -134,34 +142,58 @@ class Forest:
             total += reached
         return total
 
-    def _sweeper(self, matrix: np.ndarray):
-        columns = list(matrix)
-        left, right, feature, threshold = (
-            array.item for array in (self.left, self.right, self.feature, self.threshold)
-        )
-
-        def sweep(node: int, leaves: list[int]) -> np.ndarray:
-            """Each row's leaf below ``node``, as a byte that indexes the growing ``leaves``."""
+    @cached_property
+    def _ranked_thresholds(self) -> tuple[dict[int, np.ndarray], np.ndarray]:
+        """Each feature's distinct thresholds in order, and each split's place among them."""
+        distinct, places = {}, np.zeros(len(self.left), np.intp)
+        for feature in np.unique(self.feature[~self.is_leaf]).tolist():
+            splits = (self.feature == feature) & ~self.is_leaf
+            distinct[feature], places[splits] = np.unique(
+                self.threshold[splits], return_inverse=True
+            )
+        return distinct, places.astype(np.min_scalar_type(places.max() + 1))
+
+    def _ranked(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values and thresholds as small integers that compare the same, several times faster."""
+        distinct, limits = self._ranked_thresholds
+        ranks = np.zeros(matrix.shape, limits.dtype)
+        for feature, thresholds in distinct.items():
+            ranks[feature] = np.searchsorted(thresholds, matrix[feature])
+        return ranks, limits
+
+    def _sweeper(self, ranks: np.ndarray, limits: np.ndarray):
+        columns, limit = list(ranks), limits.item
+        left, right, feature = self.left.item, self.right.item, self.feature.item
+
+        def sweep(node: int) -> tuple[list[int], np.ndarray | None]:
+            """The leaves below ``node``, and which of them each row reaches, in a byte."""
             if left(node) == node:
-                leaves.append(node)
-                return np.uint8(len(leaves) - 1)
-            if_left, if_right = sweep(left(node), leaves), sweep(right(node), leaves)
-            reached = (columns[feature(node)] > threshold(node)).view(np.uint8)
-            reached *= if_right - if_left
-            reached += if_left
-            return reached
+                return [node], None
+            (near, in_near), (far, in_far) = sweep(left(node)), sweep(right(node))
+            if in_far is None:
+                # Numbering a lone leaf first makes it the zero that a failed test gives anyway.
+                near, in_near, far, in_far = far, in_far, near, in_near
+                reached = (columns[feature(node)] <= limit(node)).view(np.uint8)
+            else:
+                reached = (columns[feature(node)] > limit(node)).view(np.uint8)
+            if in_far is not None:
+                in_far += len(near)
+                reached *= in_far
+            if in_near is not None:
+                np.maximum(reached, in_near, out=reached)
+            return near + far, reached
 
         return sweep
 
-    def _walker(self, matrix: np.ndarray, max_depth: int):
-        cells, row_no = matrix.ravel(), np.arange(matrix.shape[1])
-        column_start = self.feature * matrix.shape[1]
+    def _walker(self, ranks: np.ndarray, limits: np.ndarray, max_depth: int):
+        row_no = np.arange(ranks.shape[1])
+        column_start = self.feature * len(row_no)
         children = np.column_stack([self.left, self.right]).ravel()
 
         def walk(root: int) -> np.ndarray:
             node = np.full(len(row_no), root)
             for _ in range(max_depth):
-                goes_right = cells.take(column_start.take(node) + row_no) > self.threshold.take(node)
+                goes_right = ranks.take(column_start.take(node) + row_no) > limits.take(node)
                 node = children.take(2 * node + goes_right)
             return node
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,7 @@ from ripplewatch.models.base import Trained, Trainer, in_fixed_order
 from ripplewatch.models.baseline import Baseline
 from ripplewatch.schema import SENSORS
 from ripplewatch.session import concurrently
+from ripplewatch.sources.storage import cached
 
 CENTRE_DECIMALS = 8
 
@@ -72,6 +74,7 @@ class RegimeFinder(Trainer):
             return float(np.float32(model.summary.trainingCost)), sorted(centres.tolist())
 
         seeds = range(self.seed, self.seed + self.n_starts)
-        starts = concurrently(dataset.sparkSession, *(lambda s=s: cluster(s) for s in seeds))
+        with cached(vectors):
+            starts = concurrently(dataset.sparkSession, *(partial(cluster, seed) for seed in seeds))
         _, centres = min(starts)
         return Regimes(baseline, np.array(centres))

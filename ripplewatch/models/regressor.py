@@ -77,6 +77,8 @@ class LifeForest(Trainer):
             maxBins=self.n_bins,
             seed=self.seed,
             featureSubsetStrategy="all",
+            # Tasks then remember each row's node, and are not sent the growing trees at every level.
+            cacheNodeIds=True,
         )
         model = trainer.fit(vectors.transform(cycles))
         return Regressor(_as_forest(dataset.sparkSession, model))

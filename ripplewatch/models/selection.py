@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ripplewatch.functions.columns import named
 from ripplewatch.functions.numeric import double
 from ripplewatch.models.regressor import LifeForest, Regressor
-from ripplewatch.session import concurrently
+from ripplewatch.session import concurrently, small_table
 from ripplewatch.sources.storage import materialize
 
 _FOLD_COLUMNS = "max_depth int, fold int, n_train bigint, n_test bigint, baseline_mae double, mae double"
@@ -44,7 +44,7 @@ def cross_validate_depths(
     spark = cycles.sparkSession
     folds = [size.fold for size in sizes] if len(sizes) > 1 else []
     results = concurrently(spark, *(partial(evaluate, fold) for fold in folds))
-    scores = materialize(reduce(DataFrame.union, results, spark.createDataFrame([], _FOLD_COLUMNS)))
+    scores = materialize(reduce(DataFrame.union, results, small_table(spark, [], _FOLD_COLUMNS)))
     by_depth = scores.groupBy("max_depth").agg(*named(mean_mae="avg(mae)"))
     best = by_depth.selectExpr("min_by(max_depth, (mean_mae, max_depth))").scalar()
     return scores.withColumn("is_best", F.col("max_depth") == best)

@@ -13,6 +13,7 @@ pickle format. Training writes the same layout that scoring reads.
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ripplewatch.models.base import ModelError
 from ripplewatch.models.forest import MAX_NODES
@@ -23,7 +24,7 @@ MODEL_NAMES = ("detector", "classifier", "regressor")
 NODE_COLUMNS = ", ".join(
     f"{field.name} {field.dataType.simpleString()}"
     for field in declared_schema("model_nodes")
-    if field.name != "model_name"
+    if field.name not in ("model_name", "baseline_id")
 )
 
 
@@ -50,9 +51,16 @@ def read_settings(folder: Folder, table: str) -> list[dict]:
     return _read(folder, table, "true", f"table {table}").to_pylist()
 
 
-def read_nodes(folder: Folder, model_name: str) -> pa.Table:
-    """One model's nodes, failing if it has none or too many to send to every task."""
-    return _read(folder, "model_nodes", f"model_name = '{model_name}'", model_name)
+def read_nodes(folder: Folder, model_name: str, baseline_id: str = "") -> pa.Table:
+    """One model's nodes, failing if it has none or too many to send to every task.
+
+    Thresholds only make sense against the baseline that the model was trained on, so nodes that
+    name another one are refused. Tables from other tools may name none.
+    """
+    nodes = _read(folder, "model_nodes", f"model_name = '{model_name}'", model_name)
+    if nodes["baseline_id"][0].as_py() not in (None, baseline_id):
+        raise ModelError(f"the {model_name} in {folder.path} was trained on another baseline")
+    return nodes
 
 
 def _as_frame(folder: Folder, rows: pa.Table) -> DataFrame:
@@ -63,10 +71,10 @@ def write_settings(folder: Folder, table: str, **columns: list) -> None:
     publish(_as_frame(folder, pa.table(columns)).to(declared_schema(table)), folder, table)
 
 
-def write_nodes(folder: Folder, model_name: str, nodes: pa.Table) -> None:
+def write_nodes(folder: Folder, model_name: str, nodes: pa.Table, baseline_id: str = "") -> None:
     """Replace one model's nodes and leave the other models alone."""
     table = folder / "model_nodes.parquet"
     if any(not name.startswith(("model_name=", "_", ".")) for name in table.names()):
         raise ModelError(f"{table.path} holds all models in one piece; save to another folder")
-    partition = table / f"model_name={model_name}"
-    _as_frame(folder, nodes).write.mode("overwrite").parquet(partition.path)
+    rows = _as_frame(folder, nodes).withColumn("baseline_id", F.lit(baseline_id))
+    rows.write.mode("overwrite").parquet((table / f"model_name={model_name}").path)

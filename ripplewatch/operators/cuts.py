@@ -45,6 +45,7 @@ class Cuts:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    n_rows: int | None = None
     starts: tuple[str, ...] = ()
     borrow_from: tuple[str, ...] = ()
     key_hashes: frozenset[int] = frozenset()
@@ -69,7 +70,7 @@ class Cuts:
         n_rows = rows.count()
         size = block_rows(rows, n_rows, min_block_rows)
         if n_rows <= size:
-            return cls(keys, order)
+            return cls(keys, order, n_rows)
 
         step = min(PROBES_PER_BLOCK, size)
         key_list, order_list = ", ".join(keys), ", ".join(order)
@@ -95,6 +96,7 @@ class Cuts:
         return cls(
             keys,
             order,
+            n_rows,
             starts=tuple(cut.start for cut in found),
             borrow_from=tuple(cut.borrow_from for cut in found) if overlap else (),
             key_hashes=frozenset(cut.key_hash for cut in found),

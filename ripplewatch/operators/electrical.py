@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ripplewatch.functions.columns import derive
 from ripplewatch.functions.numeric import double, finite, positive_or, ratio
 from ripplewatch.operators.joins import lookup
+from ripplewatch.operators.series import Series
 from ripplewatch.schema import DESIGN_DEFAULTS
 
 UNKNOWN_SITE = "unknown"
@@ -16,6 +17,7 @@ UNKNOWN_SITE = "unknown"
 TARGET_OUTPUT_V = 12.0
 SWITCHING_TIME_S = 20e-9
 SAMPLE_PERIOD_S = 0.01
+HEAVY_LOAD_A = 3.0
 
 # Limits of the fault rule: wear as a multiple of the nominal value, and the heatsink temperature.
 ESR_RATIO_LIMIT = 1.5
@@ -34,9 +36,13 @@ NO_FAULT = "Healthy"
 def with_register(samples: DataFrame, devices: DataFrame) -> DataFrame:
     """Add the columns of ``devices``, with defaults where a device or a usable value is absent."""
     fallbacks = {name: positive_or(name, default) for name, default in DESIGN_DEFAULTS.items()}
+    # Frost is a real ambient temperature. Zero, as everywhere in the register, means not filled in.
+    ambient = double(DESIGN_DEFAULTS["t_ambient"])
+    fallbacks["t_ambient"] = f"coalesce(nullif({finite('t_ambient')}, 0), {ambient})"
     fallbacks["site"] = f"coalesce(site, '{UNKNOWN_SITE}')"
     joined = lookup(samples, devices, ["device_id"], spread_by=["seq"], how="left")
-    return derive(joined, **{name: fallbacks[name] for name in devices.columns if name in fallbacks})
+    wanted = {name: fallbacks[name] for name in devices.columns if name in fallbacks}
+    return derive(joined, **wanted)
 
 
 def _with_duty(samples: DataFrame) -> DataFrame:
@@ -71,6 +77,32 @@ def with_estimated_esr(samples: DataFrame) -> DataFrame:
     return derive(with_expected_ripple(samples), esr_estimate=f"{impedance} - {capacitive}")
 
 
+def with_estimated_rds(samples: DataFrame, min_load: float = HEAVY_LOAD_A) -> DataFrame:
+    """Add the MOSFET resistance that would explain the measured droop.
+
+    Under a light load the droop drowns in sensor noise, so the estimate is null there.
+    """
+    resistance = "try_divide(v_in * duty - v_out, i_load) - r_l_dcr"
+    is_usable = f"i_load >= {double(min_load)} AND duty > 0"
+    return derive(_with_duty(samples), rds_estimate=f"IF({is_usable}, ({resistance}) / duty, NULL)")
+
+
+def with_heat_flows(series: Series) -> DataFrame:
+    """The samples that directly follow another, with where their heat went, in watts.
+
+    ``shed_w`` is what the design's cooling removes at that temperature, and ``stored_w`` what the
+    heatsink took up since the previous sample. The series need an overlap of one row.
+    """
+    previous = series.trailing(1, skip=1)
+    rise = f"temp_heatsink - first(temp_heatsink) {previous}"
+    flows = series.derive(
+        follows=f"seq - 1 = first(seq) {previous} AND elapsed_s > first(elapsed_s) {previous}",
+        shed_w="(temp_heatsink - t_ambient) / r_thermal",
+        stored_w=f"c_thermal * ({rise}) / {double(SAMPLE_PERIOD_S)}",
+    )
+    return flows.where("follows AND stored_w IS NOT NULL").to_df().drop("follows")
+
+
 def wear_state(esr_ratio: str) -> str:
     """SQL for a capacitor's condition, from its resistance as a multiple of the nominal one."""
     return (

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import derive, named
 from ripplewatch.functions.numeric import double
-from ripplewatch.operators.series import POSITION, WHOLE_TABLE, Along, Series
+from ripplewatch.operators.series import LENGTH, POSITION, WHOLE_TABLE, Series
 from ripplewatch.sources.storage import materialize
 
+# Orders interchangeable rows, so that a cut can fall between them. It is stored before it is used.
+TIE_BREAK = "monotonically_increasing_id()"
+
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[str], start: int = 0) -> DataFrame:
     """Number all rows from ``start`` without gaps, by ascending ``order`` expressions."""
@@ -47,20 +50,18 @@ def last_rows(series: Series) -> DataFrame:
 def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, share: float) -> DataFrame:
     """The linearly interpolated quantile of each key: ``keys``, ``n_values`` and ``quantile``.
 
-    Spark's ``percentile`` gathers a group's values in one task. Here equal values are counted
-    first and the counts are summed along a sorted series, which finds the two values around the
-    wanted rank wherever they lie.
+    Spark's ``percentile`` gathers a group's values in one task. Here they are numbered along a
+    sorted series, which finds the two around the wanted rank in whichever blocks they lie.
     """
-    groups = list(keys) or [WHOLE_TABLE]
-    values = derive(rows, **{WHOLE_TABLE: "0"}).where(f"{column} IS NOT NULL")
-    tally = materialize(values.groupBy(*groups, column).agg(*named(n_equal="count(*)")))
-    ranked = Series.split(tally, groups, [column]).with_along(
-        n_below=Along("sum", "n_equal", "earlier"), n_values=Along("sum", "n_equal", "all")
+    values = rows.where(f"{column} IS NOT NULL").selectExpr(
+        *keys, column, f"0 AS {WHOLE_TABLE}", f"{TIE_BREAK} AS _tie_break"
     )
+    series = Series.split(materialize(values), keys or [WHOLE_TABLE], [column, "_tie_break"])
+    ranked = series.with_along(position=POSITION, n_values=LENGTH).rows
     rank = f"({double(share)} * (n_values - 1))"
     lower, upper = f"min({column})", f"max({column})"
     return (
-        ranked.rows.where(f"n_below <= ceil({rank}) AND n_below + n_equal > floor({rank})")
+        ranked.where(f"position BETWEEN floor({rank}) AND ceil({rank})")
         .groupBy(*keys, "n_values")
         .agg(*named(quantile=f"{lower} + ({upper} - {lower}) * ({rank} - floor({rank}))"))
     )

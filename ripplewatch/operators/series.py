@@ -23,6 +23,7 @@ from ripplewatch.operators.deliveries import clean_readings, drop_repeats
 from ripplewatch.sources.storage import materialize
 
 WHOLE_TABLE = "_whole_table"
+FEW_ROWS_PER_CORE = 100_000
 _COMBINE = {
     "sum": "coalesce({}, 0) + coalesce({}, 0)",
     "min": "least({}, {})",
@@ -87,9 +88,13 @@ class Series:
         return cls(cuts.assign(rows), cuts, overlap=sys.maxsize)
 
     @classmethod
-    def whole(cls, rows: DataFrame, order: Sequence[str]) -> "Series":
+    def whole(cls, rows: DataFrame, order: Sequence[str], overlap: int = 0) -> "Series":
         """Treat all of ``rows`` as a single series, for ranks and cumulative sums."""
-        return cls.split(materialize(derive(rows, **{WHOLE_TABLE: "0"})), [WHOLE_TABLE], order)
+        stored = materialize(derive(rows, **{WHOLE_TABLE: "0"}))
+        series = cls.split(stored, [WHOLE_TABLE], order, overlap)
+        # One partition per block, in order, so that files written from the rows are in order too.
+        n_blocks = len(series.cuts.starts) + 1
+        return series.apply(lambda tagged: tagged.repartitionById(n_blocks, BLOCK))
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -146,9 +151,16 @@ class Series:
             return replace(self, rows=drop_repeats(self.rows, place, first_by))
         window = self.over(then_by=[first_by] if first_by else [])
         is_repeat = " AND ".join(f"lag({name}) {window} <=> {name}" for name in self.cuts.order)
-        marked = self.rows.selectExpr("*", f"{is_repeat} AS _is_repeat")
+        marked = self._on_all_cores().selectExpr("*", f"{is_repeat} AS _is_repeat")
         return replace(self, rows=marked.where("NOT _is_repeat").drop("_is_repeat"))
 
+    def _on_all_cores(self) -> DataFrame:
+        """Spark sizes tasks by bytes, and would leave a small table's costly windows to one core."""
+        n_rows, n_cores = self.cuts.n_rows, self.rows.sparkSession.sparkContext.defaultParallelism
+        if not n_rows or n_rows > n_cores * FEW_ROWS_PER_CORE:
+            return self.rows
+        return self.rows.repartition(min(n_cores, 1 + n_rows // MIN_BLOCK_ROWS), *self.block_keys)
+
     def with_along(self, **aggregates: Along) -> "Series":
         """Add aggregates that reach along the whole series, such as a row's position."""
         series = self.own()

@@ -6,11 +6,14 @@ from ripplewatch.functions.columns import derive, named
 from ripplewatch.functions.numeric import double, finite
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
 from ripplewatch.operators.electrical import (
+    RDS_RATIO_LIMIT,
     SAMPLE_PERIOD_S,
     wear_state,
     with_estimated_esr,
+    with_estimated_rds,
     with_expected_ripple,
     with_expected_voltage,
+    with_heat_flows,
     with_losses,
     with_register,
     with_rule_label,
@@ -77,18 +80,55 @@ def capacitor_wear_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     columns = (*_OPERATING_POINT, "v_ripple_pkpk", "received_at")
     rows = with_estimated_esr(_with_design(spark, data_dir, *columns))
-    rows = derive(rows, received_on="to_date(received_at)")
-    days = exact_quantile(rows, ["device_id", "received_on", "r_c_esr_nominal"], "esr_estimate", 0.5)
-    return derive(days, esr_ratio="quantile / r_c_esr_nominal").selectExpr(
+    return derive(_daily_wear(rows, "esr", "r_c_esr_nominal"), wear_state=wear_state("esr_ratio"))
+
+
+def mosfet_wear_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each MOSFET's daily wear from the voltage droop under heavy load.
+
+    A worn MOSFET moves the output by less than a change of load does, so the detector rarely
+    notices it. The circuit equation does.
+    """
+    rows = _with_design(spark, data_dir, *_OPERATING_POINT, "v_out", "received_at")
+    days = _daily_wear(with_estimated_rds(rows), "rds", "r_ds_on_nominal")
+    return derive(days, is_degraded=f"rds_ratio > {double(RDS_RATIO_LIMIT)}")
+
+
+def _daily_wear(rows: DataFrame, part: str, nominal: str) -> DataFrame:
+    """The median of ``<part>_estimate`` per device and day, and its ratio to the nominal value."""
+    dated = derive(rows, received_on="to_date(received_at)")
+    medians = exact_quantile(dated, ["device_id", "received_on", nominal], f"{part}_estimate", 0.5)
+    return medians.selectExpr(
         "device_id",
         "received_on",
         "n_values AS n_samples",
-        "quantile AS esr_estimate",
-        "esr_ratio",
-        f"{wear_state('esr_ratio')} AS wear_state",
+        f"quantile AS {part}_estimate",
+        f"quantile / {nominal} AS {part}_ratio",
+    )
+
+
+def heat_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each device's daily heat budget, to spot failed cooling below the temperature limit.
+
+    A sound converter sheds or stores just what it loses. ``unexplained_w`` is the mean surplus: heat
+    that the design's cooling should have removed, or that a worn part added.
+    """
+    columns = (*_OPERATING_POINT, "temp_heatsink", "elapsed_s", "received_at")
+    devices = register(spark, data_dir, *_CIRCUIT, "r_thermal", "c_thermal", "t_ambient")
+    series = fleet_series(spark, data_dir, *columns, overlap=1)
+    flows = with_losses(with_heat_flows(series.apply(lambda rows: with_register(rows, devices))))
+    means = named(
+        n_samples="count(*)",
+        loss_w="avg(total_loss)",
+        shed_w="avg(shed_w)",
+        stored_w="avg(stored_w)",
+        unexplained_w="avg(shed_w + stored_w - total_loss)",
     )
+    dated = derive(flows.where("total_loss IS NOT NULL"), received_on="to_date(received_at)")
+    return dated.groupBy("device_id", "received_on").agg(*means)
 
 
 def load_step_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the voltage droop across each load step; a rising resistance means MOSFET wear."""
-    return load_steps(fleet_series(spark, data_dir, "v_out", "i_load", overlap=2 * SIDE_SAMPLES - 1))
+    series = fleet_series(spark, data_dir, "v_out", "i_load", overlap=2 * SIDE_SAMPLES - 1)
+    return load_steps(series)

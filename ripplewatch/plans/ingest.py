@@ -1,6 +1,6 @@
 """Getting data in and out: CSV captures, daily loads, exports and checks on what arrived."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +8,12 @@ from ripplewatch.functions.columns import named
 from ripplewatch.operators.episodes import runs, stuck_spans
 from ripplewatch.operators.features import MODEL_WINDOW
 from ripplewatch.operators.lifecycle import with_rul
-from ripplewatch.operators.ordering import with_rank
+from ripplewatch.operators.ordering import TIE_BREAK, with_rank
 from ripplewatch.operators.quality import delivery_quality
 from ripplewatch.plans.inputs import CheckFailed, fleet_series, life_series, register
 from ripplewatch.schema import READINGS, SENSORS
 from ripplewatch.session import concurrently
+from ripplewatch.sources.bench_logs import read_life_log, read_run_log
 from ripplewatch.sources.captures import (
     capture_samples,
     checked_lines,
@@ -26,6 +27,12 @@ from ripplewatch.sources.storage import Folder, materialize, publish, report
 from ripplewatch.sources.tables import read_table, read_telemetry
 from ripplewatch.streaming.daily import SampleLoader
 
+_BENCH_LOGS = {
+    "healthy_runs": (read_run_log, "run_id"),
+    "fault_runs": (read_run_log, "run_id"),
+    "life_samples": (read_life_log, "life_id"),
+}
+
 
 def csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, source_dir: str | None = None
@@ -74,10 +81,9 @@ def training_set_export(
 
     def export(dataset: str, table: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
-        # Copies are identical, so any tie-break will do, and it lets a flood of them be divided.
-        numbered = with_rank(rows, "row_no", ["run_id", "seq", "monotonically_increasing_id()"])
+        numbered = with_rank(rows, "row_no", ["run_id", "seq", TIE_BREAK])
         numbered = numbered.selectExpr(f"'{dataset}' AS dataset", "row_no", *rows.columns)
-        folder = output / f"{dataset}_train.csv"
+        folder = output / f"{dataset}_training_set"
         write_csv_set(numbered, folder)
         exported = read_csv_set(folder, numbered.schema)
         if (n_exported := exported.count()) != (n_rows := rows.count()):
@@ -94,13 +100,34 @@ def rul_training_set(spark: SparkSession, data_dir: str, output_dir: str | None
     """Label every run-to-failure sample with the cycles that it had left, published as CSV."""
     output = Folder.or_scratch(spark, output_dir)
     labelled = with_rul(life_series(spark, data_dir, *READINGS)).to_df()
-    write_csv_set(labelled, output / "rul_train.csv")
-    exported = read_csv_set(output / "rul_train.csv", labelled.schema)
+    write_csv_set(labelled, output / "life_training_set")
+    exported = read_csv_set(output / "life_training_set", labelled.schema)
     sizes = exported.agg(*named(n_lives="count(DISTINCT life_id)", n_samples="count(*)"))
-    report(sizes, output, "rul_train_counts")
+    report(sizes, output, "life_training_counts")
     return exported
 
 
+def bench_log_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn bench logs in plain CSV, where only the line order tells time, into training tables.
+
+    It reads those of ``healthy_runs.csv``, ``fault_runs.csv`` and ``life_samples.csv`` that are in
+    the data folder, each a file or a folder of files, and writes the Parquet tables of those names.
+    The result gives the size of every run or life that was found.
+    """
+    output, logs = Folder.or_scratch(spark, output_dir), Folder(spark, data_dir)
+
+    def convert(table: str) -> DataFrame:
+        read, unit = _BENCH_LOGS[table]
+        rows = publish(read(logs / f"{table}.csv"), output, table)
+        units = rows.groupBy(*named(table_name=f"'{table}'", unit_id=unit))
+        return units.agg(*named(n_samples="count(*)", first_seq="min(seq)", last_seq="max(seq)"))
+
+    present = [table for table in _BENCH_LOGS if (logs / f"{table}.csv").exists()]
+    if not present:
+        raise FileNotFoundError(f"there is no bench log in {data_dir}")
+    return reduce(DataFrame.union, concurrently(spark, *(partial(convert, t) for t in present)))
+
+
 def telemetry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each day's deliveries into a table with one clean row per sample.
 

@@ -72,6 +72,13 @@ def alert_feed(
     return publish(feed, Folder.or_scratch(spark, output_dir), "alerts")
 
 
+def status_counts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Count the whole fleet's verdicts, and the devices behind them, by status and fault."""
+    verdicts = monitor(*fleet_and_models(spark, data_dir, model_dir)).rows
+    counts = named(n_samples="count(*)", n_devices="count(DISTINCT device_id)")
+    return verdicts.groupBy("status", "fault_type").agg(*counts)
+
+
 def csv_replay_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

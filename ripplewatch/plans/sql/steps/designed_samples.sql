@@ -2,6 +2,7 @@
 WITH usable AS (
     SELECT
         device_id, site,
+        if(isfinite(t_ambient) AND t_ambient != 0, t_ambient, NULL) AS t_ambient,
         CASE WHEN COLUMNS('^[lcrf]_.*') > 0 AND isfinite(COLUMNS('^[lcrf]_.*'))
             THEN COLUMNS('^[lcrf]_.*') END AS '\0'
     FROM devices
@@ -15,5 +16,8 @@ SELECT
     coalesce(r_l_dcr, 0.05) AS dcr,
     coalesce(r_c_esr_nominal, 0.05) AS esr,
     coalesce(r_ds_on_nominal, 0.02) AS rds,
-    coalesce(f_sw, 100e3) AS frequency
+    coalesce(f_sw, 100e3) AS frequency,
+    coalesce(r_thermal, 5) AS thermal_resistance,
+    coalesce(c_thermal, 10) AS heat_capacity,
+    coalesce(t_ambient, 25) AS ambient
 FROM samples LEFT JOIN usable USING (device_id)

@@ -94,6 +94,7 @@ TABLES = {
         right_id=LongType(),
         n_samples=LongType(),
         leaf_value=DoubleType(),
+        baseline_id=StringType(),
     ),
     "model_detector": _schema(subsample_size=LongType(), score_offset=DoubleType()),
     "model_labels": _schema(fault_label=StringType(), class_index=IntegerType()),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ripplewatch.functions.columns import derive
-from ripplewatch.sources.storage import Folder
+from ripplewatch.sources.storage import Folder, OwnFolder
 
 _PREFIX = "batch-"
 
@@ -22,6 +22,7 @@ class AppendTable:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._schema: StructType | None = None
+        self._created: dict[int, OwnFolder] = {}
 
     def _batch(self, batch_id: int) -> Folder:
         return self.folder / f"{_PREFIX}{batch_id:010d}"
@@ -38,6 +39,8 @@ class AppendTable:
         ]
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
+        if not self._batch(batch_id).exists():
+            self._created[batch_id] = OwnFolder.create(self._batch(batch_id))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._batch(batch_id).path)
         self._schema = rows.schema
@@ -50,6 +53,11 @@ class AppendTable:
         reader = self.folder.spark.read
         return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
 
+    def expire(self, before: int) -> None:
+        """Free the old batches whose folders this very object created. Earlier runs' stay."""
+        for batch_id in [batch_id for batch_id in self._created if batch_id < before]:
+            self._created.pop(batch_id).remove()
+
 
 class UpsertTable:
     """A table in which each batch replaces all rows of the keys that it names.
@@ -69,10 +77,19 @@ class UpsertTable:
         """Store a batch. A row for which ``deleted`` holds only clears its key's older rows."""
         self._changes.write(batch_id, derive(rows, _batch=f"{batch_id}L", _deleted=deleted))
         if (batch_id + 1) % self._snapshot_every == 0:
-            current = _latest(self._versions(batch_id + 1, snapshots_before=batch_id), self.keys)
-            self._snapshots.write(batch_id, current)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
+            self._take_snapshot(batch_id)
+
+    def _take_snapshot(self, batch_id: int) -> None:
+        versions = self._versions(batch_id + 1, snapshots_before=batch_id)
+        self._snapshots.write(batch_id, _latest(versions, self.keys))
+        # The previous snapshot and what followed it stay, for a rerun and for readers under way.
+        if earlier := self._snapshots.batch_ids(before=batch_id):
+            self._snapshots.expire(before=earlier[-1])
+            self._changes.expire(before=earlier[-1] + 1)
+
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None
+    ) -> DataFrame | None:
         """The table as it stood ``before`` a batch, or None if nothing had been written by then.
 
         With ``matching``, only rows that agree with one of those in their key columns are read.

@@ -50,10 +50,9 @@ class Folder:
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
         """A new, uniquely named folder on shared storage that lasts until the application ends."""
-        folder = cls(spark, _shared_root(spark)) / f"ripplewatch-{purpose}-{uuid.uuid4().hex}"
-        file_system, path = folder._locate()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        name = f"ripplewatch-{purpose}-{uuid.uuid4().hex}"
+        folder = OwnFolder.create(Folder(spark, _shared_root(spark)) / name)
+        folder.remove_at_exit()
         return folder
 
     @classmethod
@@ -62,6 +61,25 @@ class Folder:
         return cls.scratch(spark, "output") if path is None else cls(spark, path)
 
 
+class OwnFolder(Folder):
+    """A folder that this run created. It is the only kind that can be removed."""
+
+    @classmethod
+    def create(cls, folder: Folder) -> "OwnFolder":
+        file_system, path = folder._locate()
+        if file_system.exists(path) or not file_system.mkdirs(path):
+            raise FileExistsError(f"cannot create {folder.path}")
+        return cls(folder.spark, folder.path)
+
+    def remove(self) -> None:
+        file_system, path = self._locate()
+        file_system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        file_system, path = self._locate()
+        file_system.deleteOnExit(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

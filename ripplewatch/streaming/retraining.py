@@ -51,6 +51,7 @@ class RetrainingSink(VerdictSink):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % self._retrain_every == 0:
             self._retrain(batch_id)
+        self._healthy.expire(before=batch_id - self._lookback)
         self._switch(batch_id)
         super().__call__(batch, batch_id)
 

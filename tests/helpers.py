@@ -1,7 +1,7 @@
 """Building small tables, and comparing results."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
@@ -10,21 +10,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ripplewatch.plans import sql
 from ripplewatch.schema import TABLES
 
 
-def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A DataFrame that lives in the JVM, so that reading it starts no Python worker."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def write_table(folder: Path, name: str, records: list[dict]) -> None:
     """Write an input table; columns that a record leaves out are null."""
     table = pa.Table.from_pylist(records, to_arrow_schema(TABLES[name]))

@@ -31,20 +31,21 @@ from ripplewatch.operators.features import (
 )
 from ripplewatch.operators.monitor import buffered_series, with_model_inputs
 from ripplewatch.schema import SENSORS, TABLES
-from tests.helpers import frame, tuples
+from ripplewatch.session import small_table
+from tests.helpers import tuples
 
 
 def _device(spark, values):
     """One device whose four sensors all read ``values``, at seq 1, 2 and so on."""
     rows = [(1, seq, *[value] * 4) for seq, value in enumerate(values, 1)]
-    return frame(spark, rows, f"device_id long, seq long, {' double, '.join(SENSORS)} double")
+    return small_table(spark, rows, f"device_id long, seq long, {' double, '.join(SENSORS)} double")
 
 
 def _sample(spark, **readings):
     """One sample of an unregistered device, with the default design."""
     values = {name: f"double({value})" for name, value in readings.items()}
     row = derive(spark.range(1), device_id="id", seq="id", **values)
-    return with_register(row, frame(spark, [], TABLES["devices"].toDDL()))
+    return with_register(row, small_table(spark, [], TABLES["devices"].toDDL()))
 
 
 def test_power_features(spark):
@@ -90,10 +91,10 @@ def test_an_older_frame_stands_in_while_it_lies_within_the_buffer(spark):
 
 
 def test_the_baseline_uses_the_population_deviation_and_one_for_a_constant(spark):
-    rows = frame(spark, [(1, 0.1), (2, 0.1), (3, 0.1)] * 7, "a double, b double")
+    rows = small_table(spark, [(1, 0.1), (2, 0.1), (3, 0.1)] * 7, "a double, b double")
     baseline = Baseline.from_rows(column_statistics(rows, ["a", "b"]).collect())
     assert (baseline.means, baseline.scales) == ((2, 0.1), (approx(0.816497), 1))
-    assert tuples(baseline.standardize(frame(spark, [(3, 2.1)], "a double, b double"))) == [
+    assert tuples(baseline.standardize(small_table(spark, [(3, 2.1)], "a double, b double"))) == [
         (approx(1.224745), 2)
     ]
 
@@ -115,7 +116,7 @@ def test_a_transformer_cannot_be_fitted_without_a_complete_frame(spark):
 
 
 def test_clipping_goes_on_until_nothing_is_removed_or_time_is_up(spark):
-    rows = frame(spark, [(x, 7) for x in [-1, 1] * 20 + [100, 10_000]], "spiky double, flat double")
+    rows = small_table(spark, [(x, 7) for x in [-1, 1] * 20 + [100, 10_000]], "spiky double, flat double")
     assert tuples(clipped_statistics(rows, ["spiky", "flat"])) == [
         ("flat", 42, 42, 0, 7, 1),
         ("spiky", 42, 40, 2, approx(0), approx(1)),

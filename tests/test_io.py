@@ -6,15 +6,23 @@ import pandas as pd
 import pytest
 
 from ripplewatch.cli import build_parser, jobs, main
+from ripplewatch.operators.cuts import MIN_BLOCK_ROWS_SETTING
 from ripplewatch.plans.features import feature_table
-from ripplewatch.plans.ingest import csv_ingest, rul_training_set, training_set_export
+from ripplewatch.plans.ingest import (
+    bench_log_import,
+    csv_ingest,
+    rul_training_set,
+    training_set_export,
+)
 from ripplewatch.plans.lives import life_split
 from ripplewatch.plans.scoring import csv_replay_check
 from ripplewatch.schema import SchemaError
+from ripplewatch.session import small_table
 from ripplewatch.sources.captures import HEADER
 from ripplewatch.sources.csv_sets import read_csv_set, write_csv_set
-from ripplewatch.sources.storage import Folder, materialize
-from tests.helpers import SqlResults, assert_same_rows, frame, tuples
+from ripplewatch.sources.storage import Folder, OwnFolder, materialize
+from ripplewatch.sources.tables import read_table
+from tests.helpers import SqlResults, assert_same_rows, tuples
 
 
 def test_a_job_names_every_needed_column_that_is_missing_or_mistyped(spark, rough_dir, tmp_path):
@@ -48,8 +56,31 @@ def test_captures_are_read_from_a_landing_folder(spark, tmp_path):
     assert dict(counts.values) == {"field_count": 1, "bad_header": 1}
 
 
+def test_bench_logs_keep_their_line_order_across_pieces_and_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    session.conf.set(MIN_BLOCK_ROWS_SETTING, "3")
+    runs = [run for run, length in enumerate([40, 2, 25, 33]) for _ in range(length)]
+    lines = [f"{no - runs.index(run)},{no},inf,,1,1,1,1" for no, run in enumerate(runs)]
+    (tmp_path / "fault_runs.csv").mkdir()
+    for name, part in (("b.csv", lines[50:]), ("a.csv", lines[:50])):
+        text = "\n".join([HEADER, *(f"{line},Overheat" for line in part)])
+        (tmp_path / "fault_runs.csv" / name).write_text(text)
+    lives = (f"{line},{9 - run},0,0" for line, run in zip(lines, runs))
+    header = HEADER.replace("fault_label", "life_id,cycle_id,RUL")
+    (tmp_path / "life_samples.csv").write_text("\n".join([header, *lives]))
+
+    out = str(tmp_path / "out")
+    assert bench_log_import(session, str(tmp_path), out).count() == 8
+    imported = read_table(spark, out, "fault_runs")
+    assert tuples(imported, "seq", "v_in", "run_id", "v_out") == [
+        (no, no, run, None) for no, run in enumerate(runs)
+    ]
+    assert tuples(life_split(spark, out), "life_no", "life_id") == [(0, 9), (1, 8), (2, 7), (3, 6)]
+
+
 def test_a_csv_set_with_another_header_is_refused(spark, folder):
-    rows = frame(spark, [(1.0, 2.0)], "v_out double, i_load double")
+    rows = small_table(spark, [(1.0, 2.0)], "v_out double, i_load double")
     write_csv_set(rows, folder / "set")
     with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
         read_csv_set(folder / "set", rows.select("i_load", "v_out").schema).collect()
@@ -60,7 +91,7 @@ def test_jobs_write_their_summaries_and_side_tables(spark, rough_dir, tmp_path):
         return pd.read_parquet(tmp_path / f"{table}.parquet")
 
     n_samples = rul_training_set(spark, rough_dir, str(tmp_path)).count()
-    assert written("rul_train_counts").values.tolist() == [[7, n_samples]]
+    assert written("life_training_counts").values.tolist() == [[7, n_samples]]
 
     lives = life_split(spark, rough_dir, str(tmp_path)).toPandas()
     assert set(written("holdout_cycles").life_id) == {5, 6}
@@ -77,6 +108,11 @@ def test_intermediate_tables_go_under_the_checkpoint_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(root.removeprefix("file:"))
 
 
+def test_an_existing_folder_cannot_be_claimed_for_removal(folder):
+    with pytest.raises(FileExistsError):
+        OwnFolder.create(folder)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

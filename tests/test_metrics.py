@@ -10,15 +10,17 @@ from pytest import approx
 from ripplewatch.models.weibull import fit_weibull
 from ripplewatch.operators.lifecycle import split_lives
 from ripplewatch.operators.metrics import class_report, life_errors, separation
+from ripplewatch.plans.electrical import heat_balance, mosfet_wear_estimates
 from ripplewatch.plans.evaluation import anomaly_threshold_approx
 from ripplewatch.plans.fleet import sensor_quantiles_approx
 from ripplewatch.plans.lives import life_weibull_fit
 from ripplewatch.schema import SENSORS
-from tests.helpers import SqlResults, frame, tuples
+from ripplewatch.session import small_table
+from tests.helpers import SqlResults, tuples
 
 
 def test_class_report(spark):
-    scored = frame(spark, zip("AABBC", "ABBBA"), "truth string, guess string")
+    scored = small_table(spark, zip("AABBC", "ABBBA"), "truth string, guess string")
     report = tuples(class_report(scored, "truth", "guess"), "row_type", "class_name", "f1_score", "support")
     assert report == [
         ("accuracy", "", 0.6, 5),
@@ -41,20 +43,20 @@ def test_class_report(spark):
 )
 def test_life_errors(spark, truth, predicted, mae, r2):
     rows = [(1, *pair) for pair in zip(truth, predicted)]
-    errors = life_errors(frame(spark, rows, "life_id long, rul long, rul_prediction double"))
+    errors = life_errors(small_table(spark, rows, "life_id long, rul long, rul_prediction double"))
     assert tuples(errors, "mae", "r2") == [approx((mae, r2))]
 
 
 def test_separation_counts_ties_half_and_needs_healthy_rows(spark):
-    faulty = frame(spark, [("low", 0), ("tied", 2), ("high", 9), (None, 0)], "fault_label string, raw_score double")
-    healthy = frame(spark, [(1,), (2,), (2,), (3,), (4,)], "raw_score double")
+    faulty = small_table(spark, [("low", 0), ("tied", 2), ("high", 9), (None, 0)], "fault_label string, raw_score double")
+    healthy = small_table(spark, [(1,), (2,), (2,), (3,), (4,)], "raw_score double")
     assert tuples(separation(faulty, healthy)) == [("high", 1, 5, 0), ("low", 1, 5, 1), ("tied", 1, 5, 0.6)]
     assert set(tuples(separation(faulty, healthy.limit(0)), "n_reference", "auc")) == {(0, None)}
 
 
 def test_lives_are_split_in_order_of_first_appearance(spark):
     rows = [(life, 0, datetime(2025, 3, day)) for day, life in enumerate([7, 3, 9, 1, 5, 7], 1)]
-    lives = split_lives(frame(spark, rows, "life_id long, cycle_id long, logged_at timestamp_ntz"))
+    lives = split_lives(small_table(spark, rows, "life_id long, cycle_id long, logged_at timestamp_ntz"))
     assert tuples(lives, "life_no", "life_id", "split") == [
         *((no, life, "train") for no, life in enumerate([7, 3, 9, 1])),
         (4, 5, "holdout"),
@@ -78,7 +80,7 @@ def _assert_is_most_likely(fit, lifetimes):
 
 @pytest.mark.parametrize("lifetimes", [[1, 2], [1000, 1001, 1001], [1] * 50 + [10**12]])
 def test_the_weibull_fit_maximizes_the_likelihood(spark, lifetimes):
-    _assert_is_most_likely(fit_weibull(frame(spark, zip(lifetimes), "lifetime long")).first(), lifetimes)
+    _assert_is_most_likely(fit_weibull(small_table(spark, zip(lifetimes), "lifetime long")).first(), lifetimes)
 
 
 def test_the_weibull_job_counts_each_life_once(spark, rough_dir):
@@ -87,10 +89,31 @@ def test_the_weibull_job_counts_each_life_once(spark, rough_dir):
 
 @pytest.mark.parametrize("lifetimes", [[], [5, 5]])
 def test_a_weibull_fit_needs_two_different_lifetimes(spark, lifetimes):
-    fit = fit_weibull(frame(spark, zip(lifetimes), "lifetime long"))
+    fit = fit_weibull(small_table(spark, zip(lifetimes), "lifetime long"))
     assert tuples(fit) == [(len(lifetimes), None, None, None, None)]
 
 
+def _daily_medians(samples, column: str):
+    return samples.groupby(["device_id", "received_on"], as_index=False)[column].median()
+
+
+def test_mosfet_wear_agrees_with_the_probes_of_the_same_samples(spark, medium_dir):
+    loaded = SqlResults(medium_dir)["designed_samples"].to_pandas().query("i_load >= 3")
+    probed = _daily_medians(loaded.eval("truth = r_ds_internal_truth / rds"), "truth").dropna()
+    wear = mosfet_wear_estimates(spark, medium_dir).toPandas().merge(probed)
+    assert wear.is_degraded[wear.truth > 1.3].mean() > 0.9
+    assert wear.is_degraded[wear.truth <= 1.3].mean() < 0.02
+    assert (wear.rds_ratio - wear.truth).abs().median() < 0.02
+
+
+def test_the_heat_balance_closes_for_cool_devices_and_not_for_hot_ones(spark, medium_dir):
+    samples = SqlResults(medium_dir)["designed_samples"].to_pandas()
+    heat = heat_balance(spark, medium_dir).toPandas()
+    heat = heat.merge(_daily_medians(samples, "temp_heatsink"))
+    assert heat.unexplained_w[heat.temp_heatsink < 35].abs().median() < 2
+    assert heat.unexplained_w[heat.temp_heatsink > 60].median() > 5
+
+
 def _assert_near_quantile(estimate, values, share, rank_error):
     slack = rank_error + 1 / len(values)
     assert np.mean(values < estimate - 1e-12) <= share + slack

@@ -7,7 +7,8 @@ from ripplewatch.operators import neighbors
 from ripplewatch.operators.features import LIFE_FEATURES
 from ripplewatch.operators.neighbors import nearest_neighbors
 from ripplewatch.plans.lives import similar_cycles
-from tests.helpers import SqlResults, frame, tuples
+from ripplewatch.session import small_table
+from tests.helpers import SqlResults, tuples
 
 random = np.random.default_rng(5)
 CANDIDATES = {
@@ -28,7 +29,7 @@ def _distances(queries, candidates):
 def test_the_search_is_exact(cramped, monkeypatch, shape):
     monkeypatch.setattr(neighbors, "QUERIES_PER_TASK", 15)
     queries, candidates = (
-        frame(cramped, [(no, *at) for no, at in enumerate(points)], "no long, x double, y double, z double")
+        small_table(cramped, [(no, *at) for no, at in enumerate(points)], "no long, x double, y double, z double")
         for points in (QUERIES, CANDIDATES[shape])
     )
     found = nearest_neighbors(queries, candidates, ["x", "y", "z"], k=3, cell_points=10)

@@ -12,7 +12,8 @@ from ripplewatch.operators.joins import lookup
 from ripplewatch.operators.ordering import exact_quantile, last_rows, top_rows, with_rank
 from ripplewatch.operators.series import LENGTH, POSITION, Along, Series, sample_series
 from ripplewatch.operators.stretches import stretches
-from tests.helpers import count_operators, frame, physical_plan, tuples
+from ripplewatch.session import small_table
+from tests.helpers import count_operators, physical_plan, tuples
 
 
 @pytest.fixture(params=[1, 2])
@@ -30,7 +31,7 @@ def units(request) -> dict[str, list[tuple[int, int | None]]]:
 def _split(session, units, overlap=0) -> Series:
     rows = [(key, *sample) for key, samples in units.items() for sample in samples]
     Random(0).shuffle(rows)
-    series = Series.split(frame(session, rows, "unit string, seq long, x long"), ["unit"], overlap=overlap)
+    series = Series.split(small_table(session, rows, "unit string, seq long, x long"), ["unit"], overlap=overlap)
     assert len(series.cuts.starts) > 20
     return series
 
@@ -47,7 +48,7 @@ def test_frames_reach_across_any_number_of_blocks(cramped, units, length):
 
 
 def test_a_frame_longer_than_the_overlap_is_refused(spark):
-    series = Series.split(frame(spark, [(1, 1)], "unit long, seq long"), ["unit"], overlap=4)
+    series = Series.split(small_table(spark, [(1, 1)], "unit long, seq long"), ["unit"], overlap=4)
     series.trailing(5)
     for too_long in (lambda: series.trailing(6), lambda: series.where("seq > 0").trailing(2)):
         with pytest.raises(ValueError, match="overlap"):
@@ -110,7 +111,7 @@ def test_exact_quantiles_interpolate_between_the_right_values(cramped, share):
     random = Random(3)
     groups = {1: [random.random() for _ in range(200)], 2: [0.5] * 50 + [-1.0, 2.0], 3: [4.0]}
     rows = [(key, x) for key, values in groups.items() for x in [*values, None]]
-    found = tuples(exact_quantile(frame(cramped, rows, "key int, x double"), ["key"], "x", share))
+    found = tuples(exact_quantile(small_table(cramped, rows, "key int, x double"), ["key"], "x", share))
     assert found == [
         (key, len(values), pytest.approx(np.quantile(values, share), abs=1e-15))
         for key, values in groups.items()

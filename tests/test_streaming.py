@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ripplewatch.schema import SchemaError
+from ripplewatch.session import small_table
 from ripplewatch.sources.batch_tables import AppendTable, UpsertTable
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
@@ -23,7 +24,7 @@ from ripplewatch.streaming.monitors import (
 from ripplewatch.streaming.retraining import RetrainingSink
 from ripplewatch.streaming.rollups import LifeEstimateSink, SensorWindowSink
 from ripplewatch.streaming.runner import replay, start
-from tests.helpers import SqlResults, assert_same_rows, frame, run_ahead, tuples
+from tests.helpers import SqlResults, assert_same_rows, run_ahead, tuples
 
 SINKS = {
     "stream_monitor": VerdictSink,
@@ -178,10 +179,20 @@ def test_an_upsert_table_reads_the_same_through_its_snapshots(spark, folder):
     assert table.read() is None
     for batch_id, rows in enumerate(batches):
         for _ in range(2):
-            table.write(batch_id, frame(spark, rows, "key int, value int"), deleted="value IS NULL")
+            table.write(batch_id, small_table(spark, rows, "key int, value int"), deleted="value IS NULL")
             assert tuples(table.read()) == states[batch_id]
             assert batch_id == 0 or tuples(table.read(before=batch_id)) == states[batch_id - 1]
-    assert tuples(table.read(matching=frame(spark, [(2,), (2,), (3,)], "key int"))) == [(2, 21)]
+    assert tuples(table.read(matching=small_table(spark, [(2,), (2,), (3,)], "key int"))) == [(2, 21)]
+
+
+def test_an_upsert_table_frees_only_what_it_wrote_itself(spark, folder):
+    for batch_ids in (range(2), range(2, 8)):
+        table = UpsertTable(folder, ["id"], snapshot_every=2)
+        for batch_id in batch_ids:
+            table.write(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    assert AppendTable(folder / "changes").batch_ids() == [0, 1, 6, 7]
+    assert AppendTable(folder / "snapshots").batch_ids() == [1, 5, 7]
+    assert table.read().count() == 8
 
 
 def test_a_half_written_batch_is_invisible(spark, folder):

@@ -18,7 +18,8 @@ from ripplewatch.models.regressor import LifeForest
 from ripplewatch.models.site_detectors import fit_site_detectors
 from ripplewatch.operators.features import LIFE_FEATURES, feature_names
 from ripplewatch.schema import SENSORS
-from tests.helpers import assert_same_rows, frame, tuples
+from ripplewatch.session import small_table
+from tests.helpers import assert_same_rows, tuples
 
 NAMES = feature_names()
 UNSCALED = Baseline(NAMES, (0.0,) * 18, (1.0,) * 18)
@@ -38,7 +39,7 @@ def _rows(spark, matrix, names, keys=("run_id", "seq"), **extra):
         (no % 7, no, *row, *(values[no] for _, values in extra.values()))
         for no, row in enumerate(matrix)
     )
-    return frame(spark, rows, ", ".join(columns))
+    return small_table(spark, rows, ", ".join(columns))
 
 
 def _reordered(rows):
@@ -62,7 +63,7 @@ def test_isolation_trees_split_their_draw_down_to_the_depth_limit(labelled):
     assert list(trees.n_samples[trees.roots]) == [100] * 20
     assert (trees.n_samples[trees.left] + trees.n_samples[trees.right] == trees.n_samples)[inner].all()
     assert trees.n_samples.min() == 1
-    assert set(trees.layout()[1][trees.is_leaf & (trees.n_samples > 1)]) == {7}
+    assert set(trees.layout[1][trees.is_leaf & (trees.n_samples > 1)]) == {7}
     assert set(trees.feature[inner]) == set(range(18)) - {5}
     assert detector.transform(labelled).where("anomaly_flag = -1").count() == 70
 
@@ -121,7 +122,7 @@ def test_overlapping_rounds_fit_about_as_well_and_ignore_row_order(labelled, mon
     trainer = BoostedTrees(UNSCALED, n_rounds=25, max_depth=3, n_bins=8)
     classifier = trainer.fit(labelled)
     assert loss(class_margins(classifier.forests, FEATURES.T)) < 1.05 * loss(_boost_plainly(25, 3, 8))
-    assert {(len(trees.roots), trees.layout()[1].max()) for trees in classifier.forests} == {(25, 3)}
+    assert {(len(trees.roots), trees.layout[1].max()) for trees in classifier.forests} == {(25, 3)}
 
     monkeypatch.setattr("ripplewatch.models.boosting.MIN_TASK_ROWS", 100)
     for first, second in zip(classifier.forests, trainer.fit(_reordered(labelled)).forests):

@@ -58,7 +58,7 @@ def test_freshly_trained_models_see_worn_capacitors(runs, name, expected, spark)
     models = ModelBundle.load(Folder(spark, folder))
     forests = (models.detector.forest, models.regressor.forest, *models.classifier.forests)
     assert [len(trees.roots) for trees in forests] == [100] * 6
-    depths = [trees.layout()[1].max() for trees in forests]
+    depths = [trees.layout[1].max() for trees in forests]
     assert (*depths[:2], max(depths[2:])) == (8, 10, 5)
 
 

@@ -11,6 +11,7 @@ import pytest
 from ripplewatch.models import forest as forest_module
 from ripplewatch.models.base import ModelError
 from ripplewatch.models.bundle import ModelBundle
+from ripplewatch.models.classifier import Classifier
 from ripplewatch.models.detector import expected_path, raw_scores
 from ripplewatch.models.explain import shapley_values
 from ripplewatch.models.forest import Forest
@@ -152,6 +153,13 @@ def test_a_missing_part_fails_the_load(small_dir, folder, missing):
         ModelBundle.load(folder)
 
 
+def test_trees_are_not_loaded_against_another_baseline(models, folder):
+    models.classifier.save(folder)
+    replace(models.classifier.baseline, means=(0.0,) * 18).save(folder)
+    with pytest.raises(ModelError, match="another baseline"):
+        Classifier.load(folder)
+
+
 def test_saving_one_model_never_destroys_a_table_that_holds_the_others(small_dir, models, folder):
     copy_models(small_dir, folder.path)
     with pytest.raises(ModelError, match="another folder"):
