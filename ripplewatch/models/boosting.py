@@ -7,19 +7,19 @@ round's trees while it starts the upper levels of the next ones. That makes 104
 all rows. An upper split is thus chosen on gradients that are a few rounds old, while leaf values
 are always exact Newton steps (Chen and Guestrin, KDD 2016).
 
-Only histograms leave the tasks. Their size depends on the settings, not on the data.
+Only histograms leave the tasks. Their size depends on the settings, not on the data. The passes run
+on a cached RDD of arrays, as MLlib's do, which spares each of them a query plan and a shuffle.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cache, partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ripplewatch.functions.numeric import double, unit_hash
@@ -28,14 +28,12 @@ from ripplewatch.models.baseline import Baseline
 from ripplewatch.models.classifier import Classifier
 from ripplewatch.models.forest import Forest
 from ripplewatch.operators.features import feature_values
-from ripplewatch.session import shuffle_width
+from ripplewatch.session import on_all_cores
 from ripplewatch.sources.storage import materialize
 
 MAX_CLASSES = 64
 BIN_EDGE_ROWS = 20_000
 MIN_TASK_ROWS = 4096
-CHUNK_ROWS = 512
-CHUNKS_PER_STEP = 128
 ROUNDS_PER_REFRESH = 10
 
 # Gradients are summed as whole multiples of this, so that the order of rows cannot change a sum.
@@ -56,6 +54,7 @@ class _Tree:
     """Per level and node: the feature, the last bin that goes left, and the first child."""
     n_tips: int = 1
     values: np.ndarray | None = None
+    tip_sizes: np.ndarray | None = None
 
     def tips(self, bins: np.ndarray) -> np.ndarray:
         """The node of the newest level that each row reaches."""
@@ -96,12 +95,13 @@ class BoostedTrees(Trainer):
         n_rows = sum(counts.values())
 
         edges = self._bin_edges(dataset, n_rows)
-        trees, tip_sizes = self._boost(_binned(dataset, untrained, self.label, edges, n_rows), len(counts))
+        spread = on_all_cores(dataset, n_rows, self.row_keys, MIN_TASK_ROWS)
+        trees = self._boost(_binned(spread, untrained, self.label, edges), len(counts))
         forests = (
-            _as_forest([pair for pair in zip(trees, tip_sizes) if pair[0].class_index == index], edges)
+            _as_forest([tree for tree in trees if tree.class_index == index], edges)
             for index in range(len(counts))
         )
-        return Classifier(self.baseline, untrained.classes, tuple(forests))
+        return replace(untrained, forests=tuple(forests))
 
     def _bin_edges(self, dataset: DataFrame, n_rows: int) -> np.ndarray:
         """Candidate thresholds per feature: the quantiles of a draw of bounded size."""
@@ -114,7 +114,7 @@ class BoostedTrees(Trainer):
         )
         return np.array([edges for _, edges in sorted(quantiles.collect())])
 
-    def _boost(self, rows: RDD, n_classes: int) -> tuple[list[_Tree], list[np.ndarray]]:
+    def _boost(self, rows: RDD, n_classes: int) -> list[_Tree]:
         """Grow all trees, and count the rows that end at each of their tips."""
         finished: list[_Tree] = []
         growing: list[_Tree] = []
@@ -141,7 +141,9 @@ class BoostedTrees(Trainer):
                 while len(cached) > 1:
                     cached.pop(0).unpersist()
             sizes = _summed(rows.map(partial(_tip_sizes, trees=finished)))
-            return finished, _per_tree(sizes, finished)
+            for tree, tip_sizes in zip(finished, _per_tree(sizes, finished)):
+                tree.tip_sizes = tip_sizes
+            return finished
         finally:
             for stale in cached:
                 stale.unpersist()
@@ -172,10 +174,8 @@ class BoostedTrees(Trainer):
             tree.values = -self.learning_rate * sums[:, 0] / (sums[:, 1] + self.l2_penalty)
 
 
-def _binned(
-    dataset: DataFrame, classifier: Classifier, label: str, edges: np.ndarray, n_rows: int
-) -> RDD:
-    """The rows as arrays of bounded size, at a byte for each feature.
+def _binned(dataset: DataFrame, classifier: Classifier, label: str, edges: np.ndarray) -> RDD:
+    """The rows as one set of arrays per Arrow batch, at a byte for each feature.
 
     The bytes are written to shared storage first, so a lost task reloads only its own share.
     """
@@ -185,19 +185,15 @@ def _binned(
         for batch in batches:
             *features, labels = as_matrix(batch.columns)
             cells = np.array([*map(np.searchsorted, edges, features), labels], np.uint8)
-            chunks = np.array_split(cells, math.ceil(len(labels) / CHUNK_ROWS), axis=1)
-            yield pa.record_batch({"chunk": [chunk.tobytes() for chunk in chunks]})
+            yield pa.record_batch({"cells": [cells.tobytes()]})
 
-    def unpack(chunks: Iterator) -> Iterator[_Rows]:
-        while step := [np.frombuffer(row.chunk, np.uint8) for row in islice(chunks, CHUNKS_PER_STEP)]:
-            cells = np.concatenate([chunk.reshape(n_features + 1, -1) for chunk in step], axis=1)
-            yield cells[:-1], cells[-1], np.zeros((n_classes, cells.shape[1]))
+    def unpack(chunk: Row) -> _Rows:
+        cells = np.frombuffer(chunk.cells, np.uint8).reshape(n_features + 1, -1)
+        return cells[:-1], cells[-1], np.zeros((n_classes, cells.shape[1]))
 
     inputs = dataset.select(*classifier.inputs(), classifier.encode(label))
     inputs = inputs.toDF(*classifier.baseline.features, label)
-    n_tasks = min(shuffle_width(dataset.sparkSession), math.ceil(n_rows / MIN_TASK_ROWS))
-    chunks = materialize(inputs.mapInArrow(pack, "chunk binary").repartition(n_tasks))
-    return chunks.rdd.mapPartitions(unpack)
+    return materialize(inputs.mapInArrow(pack, "cells binary")).rdd.map(unpack)
 
 
 def _summed(arrays: RDD) -> np.ndarray:
@@ -259,22 +255,22 @@ def _tip_sizes(rows: _Rows, trees: Sequence[_Tree]) -> np.ndarray:
     return np.concatenate([np.bincount(tree.tips(bins), None, tree.n_tips) for tree in trees])
 
 
-def _as_forest(trees: Sequence[tuple[_Tree, np.ndarray]], edges: np.ndarray) -> Forest:
-    """Trees with their tips' row counts as a forest, leaving out the nodes that did not split."""
+def _as_forest(trees: Sequence[_Tree], edges: np.ndarray) -> Forest:
+    """Finished trees as a forest, leaving out the nodes that did not split."""
     nodes: list[tuple] = []
 
-    def add(tree: _Tree, sizes: np.ndarray, depth: int, node: int) -> tuple[int, int]:
+    def add(tree: _Tree, depth: int, node: int) -> tuple[int, int]:
         """Append a subtree and return its root's index and row count."""
         if depth == len(tree.levels):
-            nodes.append((0, 0.0, len(nodes), len(nodes), sizes[node], tree.values[node]))
-            return len(nodes) - 1, sizes[node]
+            nodes.append((0, 0.0, len(nodes), len(nodes), tree.tip_sizes[node], tree.values[node]))
+            return len(nodes) - 1, tree.tip_sizes[node]
         feature, last_left, child = (of_level[node] for of_level in tree.levels[depth])
-        left, n_left = add(tree, sizes, depth + 1, child)
+        left, n_left = add(tree, depth + 1, child)
         if last_left == NO_SPLIT:
             return left, n_left
-        right, n_right = add(tree, sizes, depth + 1, child + 1)
+        right, n_right = add(tree, depth + 1, child + 1)
         nodes.append((feature, edges[feature, last_left], left, right, n_left + n_right, 0.0))
         return len(nodes) - 1, n_left + n_right
 
-    roots = [add(tree, sizes, 0, 0)[0] for tree, sizes in trees]
+    roots = [add(tree, 0, 0)[0] for tree in trees]
     return Forest(*map(np.array, zip(*nodes)), roots=np.array(roots))

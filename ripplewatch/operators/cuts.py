@@ -5,6 +5,7 @@ from a thin random draw of the key and order columns, the *probes*. They decide
 is shared out: any set of cuts gives the same results.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -45,7 +46,8 @@ class Cuts:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    n_rows: int | None = None
+    n_rows: int = sys.maxsize
+    """The size of the table, or an upper bound if it was not counted."""
     starts: tuple[str, ...] = ()
     borrow_from: tuple[str, ...] = ()
     key_hashes: frozenset[int] = frozenset()

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from ripplewatch.functions.columns import derive, named
 from ripplewatch.operators.cuts import BLOCK, BORROWED, MIN_BLOCK_ROWS, Cuts
 from ripplewatch.operators.deliveries import clean_readings, drop_repeats
+from ripplewatch.session import on_all_cores
 from ripplewatch.sources.storage import materialize
 
 WHOLE_TABLE = "_whole_table"
-FEW_ROWS_PER_CORE = 100_000
 _COMBINE = {
     "sum": "coalesce({}, 0) + coalesce({}, 0)",
     "min": "least({}, {})",
@@ -140,6 +140,11 @@ class Series:
         """Every row once, without the bookkeeping columns."""
         return self.own().rows.drop(BLOCK, BORROWED, WHOLE_TABLE)
 
+    def spread(self) -> "Series":
+        """Before the first window: make sure that the blocks of a small table use all cores."""
+        rows = on_all_cores(self.rows, self.cuts.n_rows, self.block_keys, MIN_BLOCK_ROWS)
+        return replace(self, rows=rows)
+
     def without_repeats(self, first_by: str | None = None) -> "Series":
         """One row per place: the lowest ``first_by``, or any if the repeats are exact copies.
 
@@ -151,16 +156,9 @@ class Series:
             return replace(self, rows=drop_repeats(self.rows, place, first_by))
         window = self.over(then_by=[first_by] if first_by else [])
         is_repeat = " AND ".join(f"lag({name}) {window} <=> {name}" for name in self.cuts.order)
-        marked = self._on_all_cores().selectExpr("*", f"{is_repeat} AS _is_repeat")
+        marked = self.spread().rows.selectExpr("*", f"{is_repeat} AS _is_repeat")
         return replace(self, rows=marked.where("NOT _is_repeat").drop("_is_repeat"))
 
-    def _on_all_cores(self) -> DataFrame:
-        """Spark sizes tasks by bytes, and would leave a small table's costly windows to one core."""
-        n_rows, n_cores = self.cuts.n_rows, self.rows.sparkSession.sparkContext.defaultParallelism
-        if not n_rows or n_rows > n_cores * FEW_ROWS_PER_CORE:
-            return self.rows
-        return self.rows.repartition(min(n_cores, 1 + n_rows // MIN_BLOCK_ROWS), *self.block_keys)
-
     def with_along(self, **aggregates: Along) -> "Series":
         """Add aggregates that reach along the whole series, such as a row's position."""
         series = self.own()

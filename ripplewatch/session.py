@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+FEW_ROWS_PER_CORE = 250_000
+
 # Every job is correct without these; they only make it faster.
 RECOMMENDED_SETTINGS = {
     # Tree scoring costs a fixed amount per node and Arrow batch, so larger batches are cheaper.
@@ -31,6 +33,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(rows: DataFrame, n_rows: int, by: Sequence[str], min_task_rows: int) -> DataFrame:
+    """Share a small table out before costly work; Spark, going by bytes, would use one core."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if n_rows > n_cores * FEW_ROWS_PER_CORE:
+        return rows
+    return rows.repartition(min(n_cores, 1 + n_rows // min_task_rows), *by)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows as a DataFrame that lives in the JVM, so reading it starts no Python worker."""
     schema = StructType.fromDDL(columns)

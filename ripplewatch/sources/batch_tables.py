@@ -102,6 +102,11 @@ class UpsertTable:
             versions = versions.join(matching.select(*shared).distinct(), shared, "left_semi")
         return _latest(versions, self.keys).drop("_batch", "_deleted")
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that a recent batch stored."""
+        rows = self._changes.read(batch_id, batch_id + 1)
+        return rows.where("NOT _deleted").drop("_batch", "_deleted")
+
     def _versions(self, before: int | None, snapshots_before: int | None) -> DataFrame | None:
         snapshots = self._snapshots.batch_ids(before=snapshots_before)
         if not snapshots:

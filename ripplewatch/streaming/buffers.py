@@ -76,7 +76,7 @@ class SampleBuffers:
         if stored is not None:
             series = series.with_rows(derive(stored.drop("recency"), is_new="false"))
 
-        series = series.with_along(
+        series = series.spread().with_along(
             highest_seq_before=Along("max", "seq", "earlier"),
             n_stored=Along("max", "sample_no", "all"),
         ).derive(is_stale="(seq <= highest_seq_before) <=> true", n_stored="coalesce(n_stored, 0)")

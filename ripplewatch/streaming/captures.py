@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from ripplewatch.functions.columns import derive
 from ripplewatch.operators.ordering import top_rows
 from ripplewatch.schema import READINGS, TABLES
 from ripplewatch.sources.batch_tables import AppendTable, UpsertTable, with_stored
@@ -12,7 +11,7 @@ from ripplewatch.sources.captures import (
     has_valid_header,
     rejected_lines,
 )
-from ripplewatch.sources.storage import Folder, cached
+from ripplewatch.sources.storage import Folder
 
 CAPTURE_KEYS = ("device_id", "file_name")
 
@@ -31,22 +30,20 @@ class CaptureSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.write(batch_id, rejected_lines(checked_lines(batch)))
-        with cached(self._superseding(batch, batch_id)) as winners:
-            self._current.write(batch_id, winners)
-            uploads = batch.join(winners, "file_id", "left_semi")
-            lines = capture_samples(checked_lines(uploads)).select(
-                *CAPTURE_KEYS, "line_no", "file_id", *READINGS, "fault_label"
-            )
-            # An upload without a good line must still clear the capture's older rows.
-            changes = lines.unionByName(winners.select(*CAPTURE_KEYS), allowMissingColumns=True)
-            self.samples.write(batch_id, changes, deleted="line_no IS NULL")
+        self._current.write(batch_id, self._superseding(batch, batch_id))
+        winners = self._current.written_by(batch_id)
+        samples = capture_samples(checked_lines(batch.join(winners, "file_id", "left_semi")))
+        samples = samples.select(*CAPTURE_KEYS, "line_no", "file_id", *READINGS, "fault_label")
+        # An upload without a good line must still clear the capture's older rows.
+        changes = samples.unionByName(winners.select(*CAPTURE_KEYS), allowMissingColumns=True)
+        self.samples.write(batch_id, changes, deleted="line_no IS NULL")
 
     def _superseding(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's uploads that become their capture's current one."""
-        valid = batch.where(has_valid_header("csv_text")).select(*CAPTURE_KEYS, "uploaded_at", "file_id")
-        rivals = with_stored(
-            derive(valid, loaded_in=f"{batch_id}L"), self._current.read(before=batch_id, matching=batch)
+        valid = batch.where(has_valid_header("csv_text")).selectExpr(
+            *CAPTURE_KEYS, "uploaded_at", "file_id", f"{batch_id}L AS loaded_in"
         )
+        rivals = with_stored(valid, self._current.read(before=batch_id, matching=batch))
         newest = top_rows(rivals, CAPTURE_KEYS, "uploaded_at DESC, file_id DESC", 1, "place")
         return newest.where(f"loaded_in = {batch_id}").drop("place")
 

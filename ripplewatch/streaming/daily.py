@@ -12,7 +12,7 @@ from ripplewatch.operators.joins import lookup
 from ripplewatch.operators.series import sample_series
 from ripplewatch.schema import SENSORS, TABLES, declared_schema, require_schema
 from ripplewatch.sources.batch_tables import AppendTable, UpsertTable, with_stored
-from ripplewatch.sources.storage import Folder, cached
+from ripplewatch.sources.storage import Folder, materialize
 from ripplewatch.sources.tables import DELIVERY_KEYS
 from ripplewatch.streaming.buffers import MIN_BLOCK_ROWS
 
@@ -119,18 +119,15 @@ class FeatureLoader(DailyLoader):
         self._samples.write(load_no, first_deliveries(deliveries))
         arrived = self._samples.read(load_no, load_no + 1)
         rows = with_stored(derive(arrived, is_new="true"), self._neighbours(arrived, load_no))
-        with cached(rows):
-            series = sample_series(rows, "device_id", self._window - 1, MIN_BLOCK_ROWS)
-            frame = series.trailing(self._window)
-            framed = series.derive(
-                is_affected=f"bool_or(is_new) {frame}", ready_on=f"to_date(max(received_at) {frame})"
-            )
-            changes = with_features(framed, self._window).where("is_affected").rows.selectExpr(
-                *SAMPLE_KEYS,
-                "IF(is_complete, ready_on, NULL) AS ready_on",
-                *feature_names(self._window),
-            )
-            self._features.write(load_no, changes, deleted="ready_on IS NULL")
+        series = sample_series(rows, "device_id", self._window - 1, MIN_BLOCK_ROWS)
+        frame = series.trailing(self._window)
+        framed = series.derive(
+            is_affected=f"bool_or(is_new) {frame}", ready_on=f"to_date(max(received_at) {frame})"
+        )
+        affected = with_features(framed, self._window).where("is_affected").rows
+        ready_on = "IF(is_complete, ready_on, NULL) AS ready_on"
+        changes = affected.selectExpr(*SAMPLE_KEYS, ready_on, *feature_names(self._window))
+        self._features.write(load_no, changes, deleted="ready_on IS NULL")
 
     def _neighbours(self, arrived: DataFrame, load_no: int) -> DataFrame | None:
         """The stored samples among each device's new ones, and a frame's worth on either side."""
@@ -147,7 +144,7 @@ class FeatureLoader(DailyLoader):
             PARTITION BY device_id, side, IF(side IS NULL, seq, NULL)
             ORDER BY IF(side = 'before', ~seq, seq))"""
         near = derive(placed, steps=steps).where(f"steps < {self._window}")
-        return near.selectExpr(*stored.columns, "false AS is_new")
+        return materialize(near.selectExpr(*stored.columns, "false AS is_new"))
 
     def _read(self, before: int) -> DataFrame | None:
         return self._features.read(before)

@@ -10,8 +10,8 @@ from ripplewatch.functions.moments import merged_moments, moments, std_of
 from ripplewatch.models.regressor import Regressor
 from ripplewatch.operators.charts import with_chart_columns
 from ripplewatch.operators.deliveries import clean_readings, drop_repeats
-from ripplewatch.operators.features import LIFE_FEATURES, LIFE_SENSORS
-from ripplewatch.operators.lifecycle import BURST_SIZE, usable
+from ripplewatch.operators.features import LIFE_SENSORS
+from ripplewatch.operators.lifecycle import BURST_SIZE
 from ripplewatch.operators.ordering import newest_rows
 from ripplewatch.schema import SENSORS
 from ripplewatch.sources.batch_tables import UpsertTable, with_stored
@@ -34,13 +34,12 @@ class SeenSamples:
     def first_arrivals(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Hand out the batch's unseen samples, and note them once the caller is done with them."""
         keys = self._words.keys
-        samples = derive(
-            clean_readings(drop_repeats(batch, [self._key, "seq"], self._first_by)),
-            word_no="shiftright(seq, 6)",
-            bit="shiftleft(1L, int(seq & 63))",
-        )
-        stored = self._words.read(before=batch_id, matching=derive(batch, word_no="shiftright(seq, 6)"))
-        marked = derive(samples, seen="0L") if stored is None else samples.join(stored, keys, "left")
+        located = derive(batch, word_no="shiftright(seq, 6)", bit="shiftleft(1L, int(seq & 63))")
+        samples = clean_readings(drop_repeats(located, [self._key, "seq"], self._first_by))
+        if (stored := self._words.read(before=batch_id, matching=located)) is None:
+            marked = derive(samples, seen="0L")
+        else:
+            marked = samples.join(stored, keys, "left")
         with cached(marked.where("coalesce(seen, 0L) & bit = 0")) as unseen:
             yield unseen.select(*batch.columns)
             words = unseen.groupBy(*keys).agg(*named(seen="bit_or(bit | coalesce(seen, 0L))"))
@@ -69,12 +68,12 @@ class SensorWindowSink:
         # date_trunc would take the clock through the session's time zone and its gaps.
         second = "sampled_at - make_dt_interval(0, 0, 0, extract(SECOND FROM sampled_at) % 1)"
         with self._seen.first_arrivals(batch, batch_id) as samples:
-            timed = derive(with_chart_columns(samples), window_start=second)
-            timed = timed.where("window_start IS NOT NULL")
-            added = timed.groupBy(*self.windows.keys).agg(*named(**sums, max_temp="max(temp_heatsink)"))
+            timed = with_chart_columns(samples.where("sampled_at IS NOT NULL"))
+            timed, keys = derive(timed, window_start=second), self.windows.keys
+            added = timed.groupBy(*keys).agg(*named(**sums, max_temp="max(temp_heatsink)"))
             parts = with_stored(added, self.windows.read(before=batch_id, matching=timed))
             merged = named(**{name: f"sum({name})" for name in sums}, max_temp="max(max_temp)")
-            self.windows.write(batch_id, parts.groupBy(*self.windows.keys).agg(*merged))
+            self.windows.write(batch_id, parts.groupBy(*keys).agg(*merged))
 
     def result(self) -> DataFrame:
         means = (f"try_divide(sum_{of}, n_{of}) AS {name}" for name, of in self._MEANS.items())
@@ -88,6 +87,10 @@ class LifeEstimateSink:
 
     table = "life_samples"
     columns = ("life_id", "cycle_id", "seq", *LIFE_SENSORS)
+    _FEATURES = {
+        "v_out_std": std_of("v_out", sample=True),
+        **{f"{sensor}_mean": f"{sensor}.mean" for sensor in LIFE_SENSORS},
+    }
 
     def __init__(self, folder: Folder, regressor: Regressor):
         self.folder = folder
@@ -99,28 +102,40 @@ class LifeEstimateSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         with self._seen.first_arrivals(batch, batch_id) as samples:
             self._cycles.write(batch_id, self._updated_cycles(samples, batch_id))
-            cycles = self._cycles.read(before=batch_id + 1, matching=samples.select("life_id"))
-            self.estimates.write(batch_id, self._estimate(cycles))
+        self.estimates.write(batch_id, self._updated_estimates(batch_id))
 
     def _updated_cycles(self, samples: DataFrame, batch_id: int) -> DataFrame:
+        """The cycles that gained samples, with ``completed_in``: the batch that completed each."""
         keys = self._cycles.keys
-        summary = named(n_samples="count(*)", **{name: moments(name) for name in LIFE_SENSORS})
-        parts = with_stored(
-            samples.groupBy(*keys).agg(*summary), self._cycles.read(before=batch_id, matching=samples)
+        sensors = {name: moments(name) for name in LIFE_SENSORS}
+        summary = named(n_samples="count(*)", completed_in="bigint(NULL)", **sensors)
+        stored = self._cycles.read(before=batch_id, matching=samples)
+        parts = with_stored(samples.groupBy(*keys).agg(*summary), stored)
+
+        sensors = {name: merged_moments(name) for name in LIFE_SENSORS}
+        merged = named(n_samples="sum(n_samples)", completed_in="min(completed_in)", **sensors)
+        has_features = " AND ".join(f"{sql} IS NOT NULL" for sql in self._FEATURES.values())
+        completes = f"IF(n_samples >= {BURST_SIZE} AND {has_features}, {batch_id}, NULL)"
+        cycles = parts.groupBy(*keys).agg(*merged)
+        return derive(cycles, completed_in=f"coalesce(completed_in, {completes})")
+
+    def _updated_estimates(self, batch_id: int) -> DataFrame:
+        """A complete cycle stays complete, so only this batch's cycles can move an estimate."""
+        changed = self._cycles.written_by(batch_id).where("completed_in IS NOT NULL")
+        features = changed.select("life_id", "cycle_id", "completed_in", *named(**self._FEATURES))
+        newly_complete = f"count_if(completed_in = {batch_id})"
+        newest = newest_rows(features, ["life_id"], "cycle_id", n_complete_cycles=newly_complete)
+        fresh = self._regressor.transform(newest).selectExpr(
+            "life_id", "cycle_id", "n_complete_cycles", "rul_prediction", f"{batch_id}L AS as_of"
         )
-        merged = {name: merged_moments(name) for name in LIFE_SENSORS}
-        return parts.groupBy(*keys).agg(*named(n_samples="sum(n_samples)", **merged))
-
-    def _estimate(self, cycles: DataFrame) -> DataFrame:
-        features = derive(
-            cycles.where(f"n_samples >= {BURST_SIZE}"),
-            **{f"{sensor}_mean": f"{sensor}.mean" for sensor in LIFE_SENSORS},
-            v_out_std=std_of("v_out", sample=True),
+        merged = named(
+            cycle_id="max(cycle_id)",
+            n_complete_cycles="sum(n_complete_cycles)",
+            rul_prediction="max_by(rul_prediction, (cycle_id, as_of))",
+            as_of="max(as_of)",
         )
-        complete = usable(features).select("life_id", "cycle_id", *LIFE_FEATURES)
-        newest = newest_rows(complete, ["life_id"], "cycle_id", n_complete_cycles="count(*)")
-        estimated = self._regressor.transform(newest)
-        return estimated.select("life_id", "cycle_id", "n_complete_cycles", "rul_prediction")
+        stored = self.estimates.read(before=batch_id, matching=changed)
+        return with_stored(fresh, stored).groupBy("life_id").agg(*merged)
 
     def result(self) -> DataFrame:
-        return self.estimates.read()
+        return self.estimates.read().drop("as_of")

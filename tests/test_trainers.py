@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import Pipeline
 
 from ripplewatch.functions.columns import derive
-from ripplewatch.models import site_detectors
+from ripplewatch.models import boosting, site_detectors
 from ripplewatch.models.base import ModelError
 from ripplewatch.models.baseline import Baseline
 from ripplewatch.models.boosting import BoostedTrees
@@ -124,11 +124,26 @@ def test_overlapping_rounds_fit_about_as_well_and_ignore_row_order(labelled, mon
     assert loss(class_margins(classifier.forests, FEATURES.T)) < 1.05 * loss(_boost_plainly(25, 3, 8))
     assert {(len(trees.roots), trees.layout[1].max()) for trees in classifier.forests} == {(25, 3)}
 
-    monkeypatch.setattr("ripplewatch.models.boosting.MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 100)
     for first, second in zip(classifier.forests, trainer.fit(_reordered(labelled)).forests):
         _assert_same_trees(first, second)
 
 
+def test_boosting_survives_the_loss_of_its_cached_rows(spark, labelled, monkeypatch):
+    trainer = BoostedTrees(UNSCALED, n_rounds=14, max_depth=2, n_bins=8)
+    undisturbed, summed = trainer.fit(labelled), boosting._summed
+
+    def lose_cache_and_sum(arrays):
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return summed(arrays)
+
+    monkeypatch.setattr(boosting, "_summed", lose_cache_and_sum)
+    for first, second in zip(undisturbed.forests, trainer.fit(labelled).forests):
+        _assert_same_trees(first, second)
+
+
 def test_boosting_copes_with_one_class_and_refuses_none(labelled):
     trainer, rows = BoostedTrees(UNSCALED, n_rounds=2), labelled.where("fault_label = 'a'")
     assert set(tuples(trainer.fit(rows).transform(rows), "fault_type", "confidence")) == {("a", 1)}
