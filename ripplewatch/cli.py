@@ -50,9 +50,8 @@ def _add_option(command: argparse.ArgumentParser, job: Callable, argument: inspe
         command.add_argument(flag, type=type(default), default=default, help=f"default {default}")
     else:
         # A scratch folder would vanish with this process, so whatever is written needs a home.
-        is_written = argument.name == "output_dir" or (
-            argument.name == "model_dir" and job.__module__ in (training.__name__, features.__name__)
-        )
+        saves_models = job.__module__ in (training.__name__, features.__name__)
+        is_written = flag == "--output-dir" or (flag == "--model-dir" and saves_models)
         required = is_written or default is inspect.Parameter.empty
         command.add_argument(flag, required=required, help=_HELP.get(argument.name))
 
@@ -68,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         _, *arguments = inspect.signature(job).parameters.values()
         for argument in arguments:
             _add_option(command, job, argument)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="write the result as Parquet")
     return parser
 
 

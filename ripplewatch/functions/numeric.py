@@ -1,4 +1,4 @@
-"""Arithmetic that treats NaN and infinities as missing, and statistics that keep constants exact."""
+"""Arithmetic that takes NaN and infinities as missing, and statistics exact on constants."""
 
 
 def double(value: float) -> str:

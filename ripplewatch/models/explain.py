@@ -19,8 +19,8 @@ def ablation_importance(labelled: DataFrame, classifier: Classifier) -> DataFram
         def classes(inputs: np.ndarray) -> np.ndarray:
             return np.argmax([forest.total(inputs) for forest in forests], axis=0).astype(np.int32)
 
-        is_ablated = np.eye(len(features), dtype=bool)[:, :, None]
-        without = {name: classes(np.where(mask, 0.0, matrix)) for name, mask in zip(features, is_ablated)}
+        masks = np.eye(len(features), dtype=bool)[:, :, None]
+        without = dict(zip(features, (classes(np.where(mask, 0.0, matrix)) for mask in masks)))
         return {"original": classes(matrix), **without}
 
     returns = ", ".join(f"{name} int" for name in ("original", *features))

@@ -46,7 +46,8 @@ class Regressor(Trained):
         return self._udf(*LIFE_FEATURES)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("_life", self.estimate()).selectExpr("* EXCEPT (_life)", "_life.*")
+        estimated = dataset.withColumn("_life", self.estimate())
+        return estimated.selectExpr("* EXCEPT (_life)", "_life.*")
 
     def save(self, folder: Folder) -> None:
         nodes = self.forest.to_table(LIFE_FEATURES, first_node_id("regressor"))
@@ -77,7 +78,7 @@ class LifeForest(Trainer):
             maxBins=self.n_bins,
             seed=self.seed,
             featureSubsetStrategy="all",
-            # Tasks then remember each row's node, and are not sent the growing trees at every level.
+            # Tasks then remember each row's node, and need not be sent the growing trees.
             cacheNodeIds=True,
         )
         model = trainer.fit(vectors.transform(cycles))

@@ -1,4 +1,4 @@
-"""Choosing between remaining-life models: cross-validation, and a candidate against the incumbent."""
+"""Choosing between remaining-life models: by cross-validation, or one against another."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -13,7 +13,9 @@ from ripplewatch.models.regressor import LifeForest, Regressor
 from ripplewatch.session import concurrently, small_table
 from ripplewatch.sources.storage import materialize
 
-_FOLD_COLUMNS = "max_depth int, fold int, n_train bigint, n_test bigint, baseline_mae double, mae double"
+_FOLD_COLUMNS = (
+    "max_depth int, fold int, n_train bigint, n_test bigint, baseline_mae double, mae double"
+)
 
 
 def _errors(regressor: Regressor) -> Column:

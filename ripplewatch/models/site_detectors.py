@@ -1,10 +1,11 @@
 """One detector per site. The models stay in tables, so there can be any number of sites."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructType
 
 from ripplewatch.functions.columns import derive, named
 from ripplewatch.models.base import as_matrix
@@ -12,95 +13,103 @@ from ripplewatch.models.baseline import column_statistics, settled
 from ripplewatch.models.detector import ANOMALY_FLAG, IsolationForest, raw_scores
 from ripplewatch.models.forest import Forest
 from ripplewatch.operators.features import feature_names
-from ripplewatch.operators.joins import cogroup_in_shards, lookup
+from ripplewatch.operators.joins import SHARD, cogroup_in_shards, lookup
 from ripplewatch.operators.ordering import exact_quantile
 from ripplewatch.session import concurrently
 from ripplewatch.sources.storage import Folder, materialize
 
+FEATURES = feature_names()
 ROWS_PER_SHARD = 32_768
 
 
 @dataclass(frozen=True)
 class SiteDetectors:
-    """The tables of a model folder, each with a ``site`` column, and the rows that they scored."""
+    """The baselines, trees and offsets of all sites, as tables with a ``site`` column."""
 
     scaler: DataFrame
     nodes: DataFrame
-    settings: DataFrame
-    scored: DataFrame
+    offsets: DataFrame
 
-    def save(self, folder: Folder) -> None:
-        """Write each table with one subfolder per site."""
-        tables = {
-            "site_scaler": self.scaler,
-            "site_nodes": self.nodes,
-            "site_detector": self.settings,
-        }
-
-        def write(name: str) -> None:
-            # Site names are free text, so the folder gets an ASCII spelling and the rows the real one.
-            rows = derive(tables[name], site_folder="url_encode(site)").repartition("site_folder")
-            path = (folder / f"{name}.parquet").path
-            rows.write.mode("overwrite").partitionBy("site_folder").parquet(path)
-
-        concurrently(folder.spark, *(lambda name=name: write(name) for name in tables))
-
-
-def fit_site_detectors(features: DataFrame, trainer: IsolationForest) -> SiteDetectors:
-    """Fit a detector on each site's ``is_training`` rows, and score all of that site's rows.
-
-    ``features`` are stored or cached feature rows with ``site`` and ``is_training``. A site with
-    fewer training rows than one tree draws gets no model, and its rows get no score.
-    """
-    names, row_keys = feature_names(trainer.window), list(trainer.row_keys)
-    statistics = settled(column_statistics(features.where("is_training"), names, ["site"]))
-    scaler = materialize(statistics.where(f"n_rows >= {trainer.subsample_size}"))
-
-    rows = _standardized(features, scaler, names, row_keys)
-    nodes = materialize(trainer.grow(rows.where("is_training"), names, "site"))
-    raw = materialize(_raw_scores(rows, nodes, names, row_keys, trainer.subsample_size))
-
-    offsets = exact_quantile(raw.where("is_training"), ["site"], "raw_score", trainer.contamination)
-    settings = materialize(
-        offsets.selectExpr(
-            "site", f"{trainer.subsample_size}L AS subsample_size", "quantile AS score_offset"
+    def score(self, features: DataFrame, row_keys: Sequence[str]) -> DataFrame:
+        """Replace the features of stored or cached rows with what their site's detector says.
+
+        That is ``has_model``, ``anomaly_score`` and ``anomaly_flag``; null without a detector.
+        """
+        rows = _standardized(features, self.scaler, row_keys)
+        return self._flagged(_raw_scores(rows, self.nodes, row_keys), row_keys)
+
+    def _flagged(self, raw: DataFrame, row_keys: Sequence[str]) -> DataFrame:
+        scored = derive(
+            lookup(raw, self.offsets, ["site"], row_keys, "left"),
+            has_model="score_offset IS NOT NULL",
+            anomaly_score="raw_score - score_offset",
         )
-    )
-    scored = derive(
-        lookup(raw, settings, ["site"], row_keys, "left"),
-        has_model="score_offset IS NOT NULL",
-        anomaly_score="raw_score - score_offset",
-    )
-    return SiteDetectors(scaler, nodes, settings, derive(scored, anomaly_flag=ANOMALY_FLAG))
-
-
-def _standardized(
-    features: DataFrame, scaler: DataFrame, names: tuple[str, ...], row_keys: list[str]
-) -> DataFrame:
+        return derive(scored, anomaly_flag=ANOMALY_FLAG).drop("score_offset")
+
+    def save(self, folder: Folder) -> None:
+        """Write ``site_scaler``, ``site_nodes`` and ``site_offsets``, with a subfolder per site."""
+
+        def write(table: str) -> None:
+            # Site names are free text. The rows keep them, and the folder gets an ASCII spelling.
+            rows = derive(getattr(self, table), site_folder="left(url_encode(site), 80)")
+            writer = rows.repartition("site_folder").write.partitionBy("site_folder")
+            writer.mode("overwrite").parquet(_path(folder, table))
+
+        concurrently(folder.spark, *(partial(write, table.name) for table in fields(self)))
+
+    @classmethod
+    def load(cls, folder: Folder) -> "SiteDetectors":
+        tables = (folder.spark.read.parquet(_path(folder, table.name)) for table in fields(cls))
+        return cls(*(table.drop("site_folder") for table in tables))
+
+    @classmethod
+    def fit_and_score(
+        cls, features: DataFrame, trainer: IsolationForest
+    ) -> tuple["SiteDetectors", DataFrame]:
+        """Fit a detector on each site's ``is_training`` rows, and :meth:`score` all rows with it.
+
+        A site with fewer training rows than one tree draws gets no detector.
+        """
+        statistics = settled(column_statistics(features.where("is_training"), FEATURES, ["site"]))
+        scaler = materialize(statistics.where(f"n_rows >= {trainer.subsample_size}"))
+        rows = _standardized(features, scaler, trainer.row_keys)
+        nodes = materialize(trainer.grow(rows.where("is_training"), FEATURES, "site"))
+        raw = _raw_scores(rows, nodes, trainer.row_keys)
+        training = raw.where("is_training")
+        lowest = exact_quantile(training, ["site"], "raw_score", trainer.contamination)
+        offsets = materialize(lowest.selectExpr("site", "quantile AS score_offset"))
+        detectors = cls(scaler, nodes, offsets)
+        return detectors, detectors._flagged(raw, trainer.row_keys)
+
+
+def _path(folder: Folder, table: str) -> str:
+    return (folder / f"site_{table}.parquet").path
+
+
+def _standardized(features: DataFrame, scaler: DataFrame, row_keys: Sequence[str]) -> DataFrame:
     """Feature rows in the units of their site's baseline, with its number of training rows."""
     in_order = "sort_array(collect_list(struct(feature_no, feature_mean, feature_scale)))"
     per_site = scaler.groupBy("site", "n_rows").agg(*named(baseline=in_order))
-    rows = lookup(features, per_site, ["site"], row_keys, "left", width=4 * len(names))
+    rows = lookup(features, per_site, ["site"], row_keys, "left", width=4 * len(FEATURES))
     z_scores = {
         name: f"({name} - baseline[{no}].feature_mean) / baseline[{no}].feature_scale"
-        for no, name in enumerate(names)
+        for no, name in enumerate(FEATURES)
     }
     return derive(rows, **z_scores).drop("baseline")
 
 
-def _raw_scores(
-    rows: DataFrame, nodes: DataFrame, names: tuple[str, ...], row_keys: list[str], subsample_size: int
-) -> DataFrame:
-    """Send a copy of each site's trees to every shard of its rows."""
-    kept = [*row_keys, "site", "is_training"]
+def _raw_scores(rows: DataFrame, nodes: DataFrame, row_keys: Sequence[str]) -> DataFrame:
+    """Score standardized rows, sending a copy of each site's trees to every shard of them."""
 
     def score(shard: pa.Table, trees: pa.Table) -> pa.Table:
         scores = pa.nulls(shard.num_rows, pa.float64())
         if trees.num_rows and shard.num_rows:
-            matrix = as_matrix(shard.select(names).columns)
-            scores = pa.array(raw_scores(Forest.from_table(trees, names), subsample_size, matrix))
-        return shard.select(kept).append_column("raw_score", scores)
-
-    returns = StructType(rows.select(*kept).schema.fields).add("raw_score", DoubleType())
-    shards = cogroup_in_shards(rows.select(*kept, *names), nodes, ["site"], row_keys, ROWS_PER_SHARD)
-    return shards.applyInArrow(score, returns)
+            forest = Forest.from_table(trees, FEATURES)
+            matrix = as_matrix(shard.select(FEATURES).columns)
+            scores = pa.array(raw_scores(forest, forest.n_samples[forest.roots[0]], matrix))
+        return shard.drop_columns([*FEATURES, SHARD]).append_column("raw_score", scores)
+
+    rows = rows.drop("n_rows")
+    returns = derive(rows.drop(*FEATURES), raw_score="double(NULL)").schema
+    shards = cogroup_in_shards(rows, nodes, ["site"], row_keys, ROWS_PER_SHARD)
+    return materialize(shards.applyInArrow(score, returns))

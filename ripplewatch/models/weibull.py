@@ -31,9 +31,9 @@ def fit_weibull(lifetimes: DataFrame, column: str = "lifetime") -> DataFrame:
         tally = derive(tally, log_age=f"log_age - {double(longest)}")
         shape = double(_solve_shape(tally, mean - longest))
         scale = f"exp({double(longest)} + ln(sum(n * exp({shape} * log_age)) / sum(n)) / {shape})"
-    fitted = tally.agg(*named(n_lives="coalesce(sum(n), 0)", weibull_shape=shape, weibull_scale=scale))
+    estimates = named(n_lives="coalesce(sum(n), 0)", weibull_shape=shape, weibull_scale=scale)
     return derive(
-        fitted,
+        tally.agg(*estimates),
         b10_life="weibull_scale * pow(-ln(0.9D), 1 / weibull_shape)",
         median_life="weibull_scale * pow(ln(2), 1 / weibull_shape)",
     )

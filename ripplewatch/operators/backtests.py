@@ -40,7 +40,7 @@ def detection_delays(verdicts: Series) -> DataFrame:
 
 
 def alarm_agreement(verdicts: DataFrame) -> DataFrame:
-    """Per true ``fault_label``: how often the monitor, the temperature limit, both or neither alarm.
+    """Per true ``fault_label``: how often the monitor and the temperature limit each alarm.
 
     Only scored samples with both probes count, since only their condition is known.
     """

@@ -8,6 +8,7 @@ from ripplewatch.operators.electrical import TEMP_LIMIT_C
 from ripplewatch.operators.series import LENGTH, POSITION, Series
 
 HISTORY_LENGTH = 200
+_LINES = {"v_out": "v_out", "i_load": "i_load", "ripple_mv": "ripple_mv", "temp": "temp_heatsink"}
 
 
 def with_chart_columns(samples: DataFrame) -> DataFrame:
@@ -20,12 +21,13 @@ def with_chart_columns(samples: DataFrame) -> DataFrame:
 
 
 def min_max_buckets(series: Series, n_buckets: int = HISTORY_LENGTH) -> DataFrame:
-    """Reduce each series to equally long buckets that keep their extremes, so spikes stay visible."""
+    """Reduce each series to equally long buckets with their extremes, so spikes stay visible."""
     placed = series.with_along(position=POSITION, length=LENGTH).rows
     rows = derive(with_chart_columns(placed), bucket_no=f"int({n_buckets} * position DIV length)")
-    lines = {"v_out": "v_out", "i_load": "i_load", "ripple_mv": "ripple_mv", "temp": "temp_heatsink"}
     extremes = {
-        f"{line}_{end}": f"{end}({column})" for line, column in lines.items() for end in ("min", "max")
+        f"{line}_{end}": f"{end}({column})"
+        for line, column in _LINES.items()
+        for end in ("min", "max")
     }
     summary = named(first_seq="min(seq)", last_seq="max(seq)", n_samples="count(*)", **extremes)
     return rows.groupBy(*series.keys, "bucket_no").agg(*summary)

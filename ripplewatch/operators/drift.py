@@ -11,7 +11,7 @@ from ripplewatch.models.baseline import Baseline
 from ripplewatch.operators.cuts import BLOCK
 from ripplewatch.operators.features import feature_names, feature_values
 from ripplewatch.operators.ordering import newest_rows, with_rank
-from ripplewatch.operators.series import Series
+from ripplewatch.operators.series import Along, Series
 
 OUTLIER_Z = 3.0
 CUSUM_SLACK = 2.0
@@ -34,11 +34,12 @@ def drift_by_group(features: DataFrame, baseline: Baseline, by: Sequence[str]) -
 def drift_ranking(features: DataFrame, statistics: DataFrame) -> DataFrame:
     """Rank devices by the largest z-score of their newest feature row.
 
-    ``statistics`` is the baseline as a table, with one row per feature.
+    ``statistics`` is the baseline as a table, with one row for each of the 18 features.
     """
-    newest = feature_values(newest_rows(features, ["device_id"]), ["device_id", "seq"], feature_names())
+    newest = newest_rows(features, ["device_id"])
+    values = feature_values(newest, ["device_id", "seq"], feature_names())
     scores = derive(
-        newest.join(F.broadcast(statistics), "feature_no"),
+        values.join(F.broadcast(statistics), "feature_no"),
         abs_z="abs((value - feature_mean) / feature_scale)",
     )
     worst = named(top_feature="max_by(feature_name, (abs_z, -feature_no))", max_abs_z="max(abs_z)")
@@ -56,6 +57,10 @@ def cusum_alarms(
     sum that it starts with.
     """
     steps = series.derive(step=f"{z_score} - {double(slack)}").where("step IS NOT NULL")
+    # The sum cannot exceed the rises so far. Capping a fall well beyond that changes nothing, and
+    # keeps one absurd reading from swamping the precision of the totals.
+    steps = steps.with_along(risen=Along("sum", "greatest(step, 0)", "earlier"))
+    steps = steps.derive(step="greatest(step, -2 * risen - 1)")
     so_far = steps.over("ROWS UNBOUNDED PRECEDING")
     totals = steps.derive(total=f"sum(step) {so_far}")
     rows = derive(_with_opening_sum(totals), s=f"total - least(-opening, min(total) {so_far})")

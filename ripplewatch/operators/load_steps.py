@@ -31,7 +31,7 @@ def load_steps(series: Series, side: int = SIDE_SAMPLES, min_step: float = MIN_S
             for name, sql in statistics.items()
         },
     )
-    is_unbroken = f"try_subtract(seq, first_seq) = {2 * side - 1} AND n_before + n_after = {2 * side}"
+    is_unbroken = f"first_seq + {2 * side - 1} = seq AND n_before + n_after = {2 * side}"
     clearance = "greatest(low_after - high_before, low_before - high_after)"
     return sides.where(f"{is_unbroken} AND {clearance} > {double(min_step)}").rows.selectExpr(
         *series.keys,

@@ -18,7 +18,9 @@ def flag_rates(scored: DataFrame, label: str = "fault_label") -> DataFrame:
     return derive(counts, label_rate="n_flagged / n_rows").withColumn("overall_rate", overall)
 
 
-def class_report(scored: DataFrame, label: str, predicted: str) -> DataFrame:
+def class_report(
+    scored: DataFrame, label: str = "fault_label", predicted: str = "predicted_label"
+) -> DataFrame:
     """Precision, recall, F1 and support per class, their two averages, and the accuracy.
 
     A class that is never predicted, or never true, scores 0 rather than null.

@@ -50,7 +50,8 @@ def with_model_inputs(
     numbered = series.derive(_row_no=f"row_number() {series.over()}")
     featured = with_features(with_buffer_features(numbered, buffer_size), window)
     frame = f"IF(is_complete, struct(_row_no, seq, {', '.join(features)}), NULL)"
-    carried = featured.derive(scored=f"last({frame}, true) {series.over('ROWS UNBOUNDED PRECEDING')}")
+    so_far = series.over("ROWS UNBOUNDED PRECEDING")
+    carried = featured.derive(scored=f"last({frame}, true) {so_far}")
     in_buffer = f"(_row_no - scored._row_no <= {buffer_size - window}) <=> true"
     added = set(features) - set(series.rows.columns)
     return carried.derive(is_ready=f"n_buffered > {window} AND {in_buffer}").apply(
@@ -74,7 +75,7 @@ def with_verdicts(inputs: DataFrame, models: ModelBundle) -> DataFrame:
     rows = rows.withColumn("_fault_type", models.classifier.decode("_diagnosis.class_index"))
 
     def by_status(healthy: str, faulty: str, buffering: str = "NULL") -> str:
-        return f"CASE WHEN NOT is_ready THEN {buffering} WHEN _score < 0 THEN {faulty} ELSE {healthy} END"
+        return f"IF(is_ready, IF(_score < 0, {faulty}, {healthy}), {buffering})"
 
     return derive(
         rows,

@@ -46,9 +46,9 @@ def nearest_neighbors(
         others = [column for column in rows.columns if column not in axes]
         return rows.select(F.struct(*others).alias(name), *axes, F.expr("0L AS cell"))
 
-    # Of identical points any k will do, and the rest would fill cells that no search can tell apart.
-    points = top_rows(packed(candidates, "neighbor"), axes, "neighbor", k, "copy_no").drop("copy_no")
-    index = _CellIndex.build(materialize(points), axes, max(cell_points, 2 * k))
+    # Of identical points any k will do. The rest would fill cells that no search can tell apart.
+    points = top_rows(packed(candidates, "neighbor"), axes, "neighbor", k, "copy_no")
+    index = _CellIndex.build(materialize(points.drop("copy_no")), axes, max(cell_points, 2 * k))
 
     nearby = materialize(index.search(index.nearest_cell(packed(queries, "query")), k))
     reach = nearby.where("is_last").selectExpr(

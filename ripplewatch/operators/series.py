@@ -82,9 +82,9 @@ class Series:
         return cls(cuts.assign(rows), cuts, overlap)
 
     @classmethod
-    def short(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> "Series":
+    def short(cls, rows: DataFrame, keys: Sequence[str]) -> "Series":
         """Series that are known to fit in one block each, so that frames can reach any distance."""
-        cuts = Cuts(tuple(keys), tuple(order))
+        cuts = Cuts(tuple(keys), ("seq",))
         return cls(cuts.assign(rows), cuts, overlap=sys.maxsize)
 
     @classmethod

@@ -110,8 +110,8 @@ def _daily_wear(rows: DataFrame, part: str, nominal: str) -> DataFrame:
 def heat_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each device's daily heat budget, to spot failed cooling below the temperature limit.
 
-    A sound converter sheds or stores just what it loses. ``unexplained_w`` is the mean surplus: heat
-    that the design's cooling should have removed, or that a worn part added.
+    A sound converter sheds or stores just what it loses. ``unexplained_w`` is the mean surplus:
+    heat that the design's cooling should have removed, or that a worn part added.
     """
     columns = (*_OPERATING_POINT, "temp_heatsink", "elapsed_s", "received_at")
     devices = register(spark, data_dir, *_CIRCUIT, "r_thermal", "c_thermal", "t_ambient")

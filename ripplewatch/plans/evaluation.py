@@ -50,7 +50,7 @@ def anomaly_threshold(
     model_dir: str | None = None,
     contamination: float = IsolationForest.contamination,
 ) -> DataFrame:
-    """Find the detector offset that flags 1% of today's healthy bench data, next to the current one."""
+    """Find the detector offset that flags 1% of today's healthy bench data, and compare counts."""
     detector = Detector.load(deployed(spark, data_dir, model_dir))
     scored = detector.transform(healthy_features(spark, data_dir, detector.baseline.window))
     scores = materialize(scored.select("raw_score"))
@@ -77,8 +77,9 @@ def anomaly_threshold_approx(
     detector = Detector.load(deployed(spark, data_dir, model_dir))
     scored = detector.transform(fleet_features(spark, data_dir, window=detector.baseline.window))
     shares = ", ".join(double(per_mille / 1000) for per_mille in per_milles)
-    sketch = named(n_rows="count(*)", offsets=f"percentile_approx(raw_score, array({shares}), 10000)")
-    estimates = scored.agg(*sketch).selectExpr("n_rows", "posexplode(offsets) AS (no, offset_estimate)")
+    offsets = f"percentile_approx(raw_score, array({shares}), 10000)"
+    sketch = scored.agg(*named(n_rows="count(*)", offsets=offsets))
+    estimates = sketch.selectExpr("n_rows", "posexplode(offsets) AS (no, offset_estimate)")
     per_mille = f"array({', '.join(map(str, per_milles))})[no] AS per_mille"
     return estimates.selectExpr(per_mille, "n_rows", "offset_estimate")
 
@@ -86,7 +87,8 @@ def anomaly_threshold_approx(
 def detection_rate(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure the share of the fault runs that the detector flags, per label and overall."""
     detector = Detector.load(deployed(spark, data_dir, model_dir))
-    return flag_rates(detector.transform(labelled_features(spark, data_dir, detector.baseline.window)))
+    labelled = labelled_features(spark, data_dir, detector.baseline.window)
+    return flag_rates(detector.transform(labelled))
 
 
 def detector_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -142,12 +144,13 @@ def rul_error_by_horizon(
     """Show how the remaining-life model's error and optimism change as failure comes closer."""
     regressor = RegressorVersions(deployed(spark, data_dir, model_dir)).load_current()
     predicted = regressor.transform(usable(life_cycles(spark, data_dir)))
-    bands = life_errors(derive(predicted, horizon_from=f"rul - rul % {HORIZON_BAND}"), ["horizon_from"])
+    banded = derive(predicted, horizon_from=f"rul - rul % {HORIZON_BAND}")
+    bands = life_errors(banded, ["horizon_from"])
     return bands.select("horizon_from", "n_cycles", "n_lives", "mae", "bias", "max_error")
 
 
 def life_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Replay each life test through the monitor: how early it warns, and how far off its life is."""
+    """Replay each life test through the monitor: how early it warns, and its life error."""
     lives, models = concurrently(
         spark,
         lambda: buffered_series(life_rows(spark, data_dir, *SENSORS), "life_id"),

@@ -75,7 +75,7 @@ def rolling_statistics(spark: SparkSession, data_dir: str, window: int = DEFAULT
 
 
 def buffer_rul_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the four remaining-life features as the monitor sees them, from the 11th sample on."""
+    """Compute the four remaining-life features as the monitor sees them after its warm-up."""
     series = fleet_series(spark, data_dir, *LIFE_SENSORS, overlap=BUFFER_SIZE - 1)
     warm = with_buffer_features(series).where(f"n_buffered > {MODEL_WINDOW}")
     return warm.rows.select(*SAMPLE_KEYS, "n_buffered", *LIFE_FEATURES)

@@ -34,7 +34,7 @@ WORKLIST_LENGTH = 10
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the series behind the telemetry charts, with ripple in mV and the temperature warning."""
+    """Give the series behind the charts, with ripple in millivolts and the temperature warning."""
     rows = with_chart_columns(fleet_samples(spark, data_dir, *CHART_READINGS))
     lines = ("v_in", "v_out", "i_load", "ripple_mv", "temp_heatsink")
     return rows.select(*SAMPLE_KEYS, "elapsed_s", *lines, "is_overtemp")
@@ -53,7 +53,7 @@ def recent_history(spark: SparkSession, data_dir: str, length: int = HISTORY_LEN
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each device's newest sample, and the newest point at which its features were complete."""
+    """Give each device's newest sample, and the last point at which its features were complete."""
     columns = ("sampled_at", "received_at", "v_in", *SENSORS)
     rows = with_features(fleet_series(spark, data_dir, *columns, overlap=MODEL_WINDOW - 1)).to_df()
     newest = newest_rows(
@@ -70,7 +70,7 @@ def overtemp_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fault_episodes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Collapse consecutive red verdicts into incidents, each with its main fault and worst score."""
+    """Collapse consecutive red verdicts into incidents, with their main fault and worst score."""
     series, models = fleet_and_models(spark, data_dir, model_dir)
     return incidents(monitor(series, models), models.classifier.classes)
 
@@ -97,7 +97,8 @@ def site_health_daily(spark: SparkSession, data_dir: str, model_dir: str | None
     """Count verdicts and affected devices per site and day of arrival."""
     verdicts = monitor(*fleet_and_models(spark, data_dir, model_dir, "received_at")).rows
     per_device = named(seq="min(seq)", **STATUS_COUNTS, min_rul="min(rul_prediction)")
-    days = verdicts.groupBy("device_id", *named(received_on="to_date(received_at)")).agg(*per_device)
+    dated = derive(verdicts, received_on="to_date(received_at)")
+    days = dated.groupBy("device_id", "received_on").agg(*per_device)
     per_site = named(
         n_devices="count(*)",
         n_faulty_devices="count_if(n_fault > 0)",
@@ -114,7 +115,8 @@ def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The percentiles come from mergeable sketches with a rank error of 0.05%; the rest is exact.
     """
-    samples = with_register(fleet_samples(spark, data_dir, *SENSORS), register(spark, data_dir, "site"))
+    sites = register(spark, data_dir, "site")
+    samples = with_register(fleet_samples(spark, data_dir, *SENSORS), sites)
     summary = named(
         sensor=name_at(SENSORS, "feature_no"),
         n_values="count(*)",
@@ -123,9 +125,9 @@ def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         at="percentile_approx(value, array(0.01, 0.5, 0.99), 2000)",
     )
     values = feature_values(samples, ["site"], SENSORS).where("value IS NOT NULL")
-    percentiles = ("at[0] AS p01", "at[1] AS p50", "at[2] AS p99")
+    levels = ("min_value", "at[0] AS p01", "at[1] AS p50", "at[2] AS p99", "max_value")
     envelopes = values.groupBy("site", "feature_no").agg(*summary)
-    return envelopes.selectExpr("site", "sensor", "n_values", "min_value", *percentiles, "max_value")
+    return envelopes.selectExpr("site", "sensor", "n_values", *levels)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

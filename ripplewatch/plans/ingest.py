@@ -50,7 +50,8 @@ def csv_ingest(
         landing = Folder(spark, source_dir)
     # Opening many small files is the slow part, so it is done once for both tables.
     lines = checked_lines(materialize(read_captures(landing).hint("rebalance")))
-    samples = capture_samples(lines).select("file_id", "line_no", "device_id", *READINGS, "fault_label")
+    samples = capture_samples(lines)
+    samples = samples.select("file_id", "line_no", "device_id", *READINGS, "fault_label")
     loaded, _ = concurrently(
         spark, lambda: publish(samples, output, "capture_samples"), lambda: _quarantine(lines, output)
     )

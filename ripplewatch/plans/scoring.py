@@ -4,7 +4,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplewatch.functions.columns import name_at, named
+from ripplewatch.functions.columns import derive, name_at, named
 from ripplewatch.functions.numeric import double
 from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.models.classifier import Classifier
@@ -91,7 +91,8 @@ def csv_replay_check(
     models = ModelBundle.load(deployed(spark, data_dir, model_dir))
     uploads = read_uploads(spark, data_dir)
     started = time.monotonic()
-    samples = capture_samples(checked_lines(uploads)).selectExpr("file_id", "line_no AS seq", *SENSORS)
+    samples = capture_samples(checked_lines(uploads))
+    samples = samples.selectExpr("file_id", "line_no AS seq", *SENSORS)
     verdicts = monitor(buffered_series(materialize(samples), "file_id"), models).rows
     tally = named(
         n_samples="count(*)", **STATUS_COUNTS, first_fault_line=f"min(IF(status = '{FAULT}', seq, NULL))"
@@ -127,9 +128,11 @@ def fault_explanations(
     explained = with_contributions(with_verdicts(latest, models), models.classifier, "scored.")
 
     diagnosis = (*SAMPLE_KEYS, "fault_type", "base_margin", "margin")
-    contributions = explained.selectExpr(
-        *diagnosis, "posexplode(contributions) AS (feature_no, contribution)"
-    ).selectExpr("*", f"{name_at(models.classifier.baseline.features, 'feature_no')} AS feature_name")
+    feature_name = name_at(models.classifier.baseline.features, "feature_no")
+    contributions = derive(
+        explained.selectExpr(*diagnosis, "posexplode(contributions) AS (feature_no, contribution)"),
+        feature_name=feature_name,
+    )
     stored = publish(contributions, Folder.or_scratch(spark, output_dir), "fault_contributions")
     top = named(
         top_feature="max_by(feature_name, (contribution, -feature_no))",

@@ -17,8 +17,11 @@ _ANY = "any_"
 
 @cache
 def _files(*folder: str) -> dict[str, str]:
-    entries = files(__name__).joinpath(*folder).iterdir()
-    return {e.name.removesuffix(".sql"): e.read_text("utf-8") for e in entries if e.name.endswith(".sql")}
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text("utf-8")
+        for entry in files(__name__).joinpath(*folder).iterdir()
+        if entry.name.endswith(".sql")
+    }
 
 
 def _text(name: str) -> str | None:
@@ -45,5 +48,5 @@ def steps(name: str) -> dict[str, str]:
 
 def statement(name: str) -> str:
     """One self-contained query for ``name``."""
-    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in steps(name).items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    tables = (f"{table} AS MATERIALIZED (\n{text})" for table, text in steps(name).items())
+    return f"WITH {', '.join(tables)}\nSELECT * FROM {name}"

@@ -15,7 +15,7 @@ from ripplewatch.models.detector import Detector, IsolationForest
 from ripplewatch.models.regimes import RegimeFinder
 from ripplewatch.models.regressor import LifeForest, Regressor
 from ripplewatch.models.selection import compare_regressors, cross_validate_depths
-from ripplewatch.models.site_detectors import fit_site_detectors
+from ripplewatch.models.site_detectors import SiteDetectors
 from ripplewatch.models.versions import ORIGINAL, RegressorVersions
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
 from ripplewatch.operators.electrical import NO_FAULT, with_register, with_rule_label
@@ -74,7 +74,7 @@ def train_rul_model(spark: SparkSession, data_dir: str, model_dir: str | None =
 def train_and_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Go from bench data to fleet verdicts: train all models, save them, reload them and monitor."""
+    """Go from bench data to fleet verdicts: train, save and reload all models, then monitor."""
     models = Folder.or_scratch(spark, model_dir)
     telemetry = read_telemetry(spark, data_dir, *SENSORS)
     series, *_ = concurrently(
@@ -116,7 +116,7 @@ def _train_health_models(spark: SparkSession, data_dir: str, models: Folder) ->
     concurrently(
         spark,
         lambda: report(flag_rates(scored), reports, "detection_rate"),
-        lambda: report(class_report(scored, "fault_label", "predicted_label"), reports, "class_report"),
+        lambda: report(class_report(scored), reports, "class_report"),
     )
     return scored
 
@@ -156,7 +156,7 @@ def _saved(model: Model, folder: Folder, rows: DataFrame) -> Model:
 def fault_classifier_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the classifier on the first 80% of the fault runs, and predict the runs it never saw."""
+    """Train the classifier on the first 80% of the fault runs, and predict the other runs."""
     baseline, labelled = concurrently(
         spark,
         lambda: Baseline.for_training(healthy_features(spark, data_dir)),
@@ -169,7 +169,7 @@ def fault_classifier_holdout(
     )
     output = Folder.or_scratch(spark, output_dir)
     predicted = publish(predicted, output, "holdout_predictions")
-    report(class_report(predicted, "fault_label", "predicted_label"), output, "holdout_class_report")
+    report(class_report(predicted), output, "holdout_class_report")
     return predicted
 
 
@@ -200,7 +200,8 @@ def rul_retrain_and_promote(
         lambda: versions.add(candidate),
         lambda: materialize(compare_regressors(holdout, incumbent, candidate)),
     )
-    overall = {name: f"sum({name} * n_cycles) / sum(n_cycles)" for name in ("deployed_mae", "candidate_mae")}
+    errors = ("deployed_mae", "candidate_mae")
+    overall = {name: f"sum({name} * n_cycles) / sum(n_cycles)" for name in errors}
     decision = derive(
         lives.agg(*named(deployed_version=str(versions.current), **overall)),
         is_promoted="candidate_mae < deployed_mae",
@@ -218,15 +219,16 @@ def site_detectors(spark: SparkSession, data_dir: str, model_dir: str | None = N
     features = labelled.selectExpr(
         *SAMPLE_KEYS, "site", f"fault_label = '{NO_FAULT}' AS is_training", *feature_names()
     )
-    detectors = fit_site_detectors(materialize(features), IsolationForest(row_keys=SAMPLE_KEYS))
+    trainer = IsolationForest(row_keys=SAMPLE_KEYS)
+    detectors, scored = SiteDetectors.fit_and_score(materialize(features), trainer)
     detectors.save(Folder.or_scratch(spark, model_dir))
-    return detectors.scored.select(
+    return scored.select(
         *SAMPLE_KEYS, "site", "is_training", "has_model", "anomaly_score", "anomaly_flag"
     )
 
 
 def operating_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group the fleet's samples into four operating regimes without labels, and write the centres."""
+    """Cluster the fleet's samples into four operating regimes, and write their centres."""
     samples = fleet_samples(spark, data_dir, *SENSORS).select(*SAMPLE_KEYS, *SENSORS)
     complete = materialize(samples.dropna())
     regimes = RegimeFinder().fit(complete)

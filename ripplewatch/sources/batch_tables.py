@@ -7,14 +7,17 @@ failure therefore rewrites the same rows, which is what makes these sinks exactl
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ripplewatch.functions.columns import derive
+from ripplewatch.functions.columns import derive, named
+from ripplewatch.operators.ordering import top_rows
 from ripplewatch.sources.storage import Folder, OwnFolder
 
 _PREFIX = "batch-"
 
+SKIPPABLE_BYTES_SETTING = "spark.ripplewatch.minSkippableBytes"
+SKIPPABLE_BYTES = 256 * 2**20
+
 
 class AppendTable:
     """A table to which each batch adds rows."""
@@ -24,9 +27,6 @@ class AppendTable:
         self._schema: StructType | None = None
         self._created: dict[int, OwnFolder] = {}
 
-    def _batch(self, batch_id: int) -> Folder:
-        return self.folder / f"{_PREFIX}{batch_id:010d}"
-
     def batch_ids(self, since: int = 0, before: int | None = None) -> list[int]:
         """The batches in a range that were written in full."""
         names = (name for name in self.folder.names() if name.startswith(_PREFIX))
@@ -35,36 +35,83 @@ class AppendTable:
             for batch_id in (int(name.removeprefix(_PREFIX)) for name in names)
             if batch_id >= since
             and (before is None or batch_id < before)
-            and (self._batch(batch_id) / "_SUCCESS").exists()
+            and _is_complete(self._batch(batch_id))
         ]
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         if not self._batch(batch_id).exists():
             self._created[batch_id] = OwnFolder.create(self._batch(batch_id))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._batch(batch_id).path)
+        _write(rows, self._batch(batch_id))
         self._schema = rows.schema
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame | None:
         """The rows of a range of batches, or None if no such batch has been written."""
-        paths = [self._batch(batch_id).path for batch_id in self.batch_ids(since, before)]
-        if not paths:
-            return None
-        reader = self.folder.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
+        return self._read([self._batch(batch_id) for batch_id in self.batch_ids(since, before)])
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        return self._read([self._batch(batch_id)])
 
     def expire(self, before: int) -> None:
         """Free the old batches whose folders this very object created. Earlier runs' stay."""
         for batch_id in [batch_id for batch_id in self._created if batch_id < before]:
             self._created.pop(batch_id).remove()
 
+    def _batch(self, batch_id: int) -> Folder:
+        return self.folder / f"{_PREFIX}{batch_id:010d}"
+
+    def _read(self, folders: Sequence[Folder]) -> DataFrame | None:
+        if not folders:
+            return None
+        reader = self.folder.spark.read
+        reader = reader.schema(self._schema) if self._schema else reader
+        return reader.parquet(*(folder.path for folder in folders))
+
+
+class HistoryTable(AppendTable):
+    """An append table of fleet samples in which a load can find its neighbours without a full scan.
+
+    Rows carry their ``batch_id``. A large batch also stores the first and last ``margin`` rows of
+    each device, and those stand in for it unless new samples fall between them.
+    """
+
+    def __init__(self, folder: Folder, margin: int = 1):
+        super().__init__(folder)
+        self._margin = margin
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        super().write(batch_id, derive(rows, batch_id=f"{batch_id}L"))
+        limit = int(self.folder.spark.conf.get(SKIPPABLE_BYTES_SETTING, str(SKIPPABLE_BYTES)))
+        if self._batch(batch_id).size() >= limit:
+            first, last = (
+                top_rows(self.written_by(batch_id), ["device_id"], order, self._margin, "_place")
+                for order in ("seq", "seq DESC")
+            )
+            ends = first.union(last).drop("_place").dropDuplicates(["device_id", "seq"])
+            _write(ends, self._ends(batch_id))
+
+    def read_around(self, rows: DataFrame, before: int) -> DataFrame | None:
+        """At least the stored rows in each device's span of ``rows``, and a margin around it."""
+        whole = set(self.batch_ids(before=before))
+        skippable = {batch_id for batch_id in whole if _is_complete(self._ends(batch_id))}
+        if skippable:
+            ends = self._read([self._ends(batch_id) for batch_id in skippable])
+            extent = named(low="min(seq)", high="max(seq)")
+            stored = ends.groupBy("device_id", "batch_id").agg(*extent)
+            hit = stored.join(device_spans(rows), "device_id")
+            hit = hit.where("low <= span_end AND high >= span_start").select("batch_id").distinct()
+            skippable -= {row.batch_id for row in hit.collect()}
+        return self._read([*map(self._batch, whole - skippable), *map(self._ends, skippable)])
+
+    def _ends(self, batch_id: int) -> Folder:
+        # The underscore hides them from readers of the batch itself.
+        return self._batch(batch_id) / "_index" / "ends"
+
 
 class UpsertTable:
     """A table in which each batch replaces all rows of the keys that it names.
 
     A batch writes only what it changes, and readers take each key from the last batch that named
     it. Every so often the changes are folded into a snapshot, which bounds what a reader merges.
-    A key must have a bounded number of rows.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], snapshot_every: int = 20):
@@ -75,18 +122,10 @@ class UpsertTable:
 
     def write(self, batch_id: int, rows: DataFrame, deleted: str = "false") -> None:
         """Store a batch. A row for which ``deleted`` holds only clears its key's older rows."""
-        self._changes.write(batch_id, derive(rows, _batch=f"{batch_id}L", _deleted=deleted))
+        self._changes.write(batch_id, derive(rows, batch_id=f"{batch_id}L", is_deleted=deleted))
         if (batch_id + 1) % self._snapshot_every == 0:
             self._take_snapshot(batch_id)
 
-    def _take_snapshot(self, batch_id: int) -> None:
-        versions = self._versions(batch_id + 1, snapshots_before=batch_id)
-        self._snapshots.write(batch_id, _latest(versions, self.keys))
-        # The previous snapshot and what followed it stay, for a rerun and for readers under way.
-        if earlier := self._snapshots.batch_ids(before=batch_id):
-            self._snapshots.expire(before=earlier[-1])
-            self._changes.expire(before=earlier[-1] + 1)
-
     def read(
         self, before: int | None = None, matching: DataFrame | None = None
     ) -> DataFrame | None:
@@ -97,31 +136,58 @@ class UpsertTable:
         versions = self._versions(before, snapshots_before=before)
         if versions is None:
             return None
-        if matching is not None:
-            shared = [key for key in self.keys if key in matching.columns]
-            versions = versions.join(matching.select(*shared).distinct(), shared, "left_semi")
-        return _latest(versions, self.keys).drop("_batch", "_deleted")
+        return _live(latest_versions(versions, self.keys, matching))
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that a recent batch stored."""
-        rows = self._changes.read(batch_id, batch_id + 1)
-        return rows.where("NOT _deleted").drop("_batch", "_deleted")
+        return _live(self._changes.written_by(batch_id))
 
     def _versions(self, before: int | None, snapshots_before: int | None) -> DataFrame | None:
         snapshots = self._snapshots.batch_ids(before=snapshots_before)
         if not snapshots:
             return self._changes.read(before=before)
-        snapshot = self._snapshots.read(snapshots[-1], snapshots[-1] + 1)
-        changes = self._changes.read(snapshots[-1] + 1, before)
-        return snapshot if changes is None else snapshot.unionByName(changes)
+        snapshot = self._snapshots.written_by(snapshots[-1])
+        return with_stored(snapshot, self._changes.read(snapshots[-1] + 1, before))
 
+    def _take_snapshot(self, batch_id: int) -> None:
+        versions = self._versions(batch_id + 1, snapshots_before=batch_id)
+        current = latest_versions(versions, self.keys).where("NOT is_deleted")
+        self._snapshots.write(batch_id, current)
+        # The previous snapshot and what followed it stay, for a rerun and for readers under way.
+        if earlier := self._snapshots.batch_ids(before=batch_id):
+            self._snapshots.expire(before=earlier[-1])
+            self._changes.expire(before=earlier[-1] + 1)
+
+
+def latest_versions(
+    versions: DataFrame, keys: Sequence[str], matching: DataFrame | None = None
+) -> DataFrame:
+    """Each key's rows with the highest ``batch_id``. A key must have a bounded number of rows."""
+    if matching is not None:
+        shared = [key for key in keys if key in matching.columns]
+        versions = versions.join(matching.select(*shared).distinct(), shared, "left_semi")
+    newest = derive(versions, _newest=f"max(batch_id) OVER (PARTITION BY {', '.join(keys)})")
+    return newest.where("batch_id = _newest").drop("_newest")
 
-def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    newest = f"max(_batch) OVER (PARTITION BY {', '.join(keys)})"
-    marked = versions.withColumn("_newest", F.expr(newest))
-    return marked.where("_batch = _newest AND NOT _deleted").drop("_newest")
+
+def device_spans(rows: DataFrame) -> DataFrame:
+    """Each device's lowest and highest ``seq``, as ``span_start`` and ``span_end``."""
+    return rows.groupBy("device_id").agg(*named(span_start="min(seq)", span_end="max(seq)"))
 
 
 def with_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """``rows`` together with what a table's ``read`` gave, which may be nothing yet."""
     return rows if stored is None else rows.unionByName(stored)
+
+
+def _live(versions: DataFrame) -> DataFrame:
+    return versions.where("NOT is_deleted").drop("batch_id", "is_deleted")
+
+
+def _write(rows: DataFrame, folder: Folder) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.mode("overwrite").parquet(folder.path)
+
+
+def _is_complete(folder: Folder) -> bool:
+    return (folder / "_SUCCESS").exists()

@@ -23,6 +23,7 @@ HEADER = (
 
 SHELVES_PER_TASK = 8
 
+_UPLOAD_FOLDER = "/upload=(-?[0-9]+)_(-?[0-9]+)/"
 _NUMBER = "-?[0-9]+(?:[.][0-9]+)?(?:e[-+]?[0-9]+)?"
 _READINGS_PATTERN = f"(?i)^(?:(?:{_NUMBER}|nan|-?inf)?,){{{len(READINGS)}}}"
 
@@ -55,8 +56,11 @@ def read_captures(landing: Folder) -> DataFrame:
     """
     reader = landing.spark.read.schema("value string")
     files = reader.text(landing.path, wholetext=True, recursiveFileLookup=True)
-    part = "bigint(regexp_extract(_metadata.file_path, '/upload=(-?[0-9]+)_(-?[0-9]+)/', {}))".format
-    return files.selectExpr(f"{part(1)} AS file_id", f"{part(2)} AS device_id", "value AS csv_text")
+    return files.selectExpr(
+        f"bigint(regexp_extract(_metadata.file_path, '{_UPLOAD_FOLDER}', 1)) AS file_id",
+        f"bigint(regexp_extract(_metadata.file_path, '{_UPLOAD_FOLDER}', 2)) AS device_id",
+        "value AS csv_text",
+    )
 
 
 def has_valid_header(text: str) -> str:
@@ -85,7 +89,7 @@ def checked_lines(uploads: DataFrame) -> DataFrame:
 
 
 def capture_samples(lines: DataFrame) -> DataFrame:
-    """The accepted lines as typed readings and a label. Missing and overflowing numbers are null."""
+    """The accepted lines as readings and a label. Missing and overflowing numbers are null."""
     fields = lines.where("reason IS NULL").withColumn("fields", F.split("raw_line", ","))
     return clean_readings(
         fields.selectExpr(

@@ -38,6 +38,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in all files below it."""
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
     def has_data(self) -> bool:
         """Whether it holds anything but the hidden files that Spark's readers skip."""
         return any(not name.startswith(("_", ".")) for name in self.names())

@@ -17,7 +17,7 @@ CAPTURE_KEYS = ("device_id", "file_name")
 
 
 class CaptureSink:
-    """Loads uploads in any order. A capture's latest upload with a valid header replaces its rows."""
+    """Loads uploads in any order. A capture's rows are those of its latest valid upload."""
 
     table = "csv_files"
     columns = tuple(TABLES["csv_files"].names)

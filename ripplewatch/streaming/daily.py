@@ -11,7 +11,13 @@ from ripplewatch.operators.features import MODEL_WINDOW, feature_names, with_fea
 from ripplewatch.operators.joins import lookup
 from ripplewatch.operators.series import sample_series
 from ripplewatch.schema import SENSORS, TABLES, declared_schema, require_schema
-from ripplewatch.sources.batch_tables import AppendTable, UpsertTable, with_stored
+from ripplewatch.sources.batch_tables import (
+    AppendTable,
+    HistoryTable,
+    device_spans,
+    latest_versions,
+    with_stored,
+)
 from ripplewatch.sources.storage import Folder, materialize
 from ripplewatch.sources.tables import DELIVERY_KEYS
 from ripplewatch.streaming.buffers import MIN_BLOCK_ROWS
@@ -22,6 +28,9 @@ class DailyLoader:
 
     A day counts as loaded when its marker is in the ledger, which is written last. A load that
     stops before that is invisible to readers, and the next load writes over it.
+
+    A load writes only the rows that it adds, changes or deletes, and never rewrites the history.
+    Readers take each row from the last load that wrote it.
     """
 
     columns: Sequence[str]
@@ -61,12 +70,13 @@ class DailyLoader:
 
     def result(self) -> DataFrame | None:
         """The table after the days that are in the ledger."""
-        return self._read(before=len(self.loaded_days))
+        n_loads = len(self.loaded_days)
+        return self._read(before=n_loads) if n_loads else None
 
     def _merge(self, deliveries: DataFrame, load_no: int) -> None:
         raise NotImplementedError
 
-    def _read(self, before: int) -> DataFrame | None:
+    def _read(self, before: int) -> DataFrame:
         raise NotImplementedError
 
 
@@ -77,17 +87,18 @@ class SampleLoader(DailyLoader):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._samples = UpsertTable(folder / "samples", SAMPLE_KEYS)
+        self._samples = HistoryTable(folder / "samples")
 
     def _merge(self, deliveries: DataFrame, load_no: int) -> None:
-        """Fold deliveries and stored rows with one aggregate, so the order of days is immaterial."""
+        """One aggregate folds deliveries and stored rows alike, so days may come in any order."""
         added = derive(
             clean_readings(deliveries),
             n_deliveries="1L",
             last_received_at="received_at",
             has_conflict="false",
         )
-        kept = {name: f"min_by({name}, ingest_id)" for name in self.columns if name not in SAMPLE_KEYS}
+        values = (name for name in self.columns if name not in SAMPLE_KEYS)
+        kept = {name: f"min_by({name}, ingest_id)" for name in values}
         # Cleaning has left no infinity, so it can stand for a missing reading.
         readings = (f"coalesce({sensor}, double('inf'))" for sensor in SENSORS)
         differs = " OR ".join(f"min({reading}) != max({reading})" for reading in readings)
@@ -97,11 +108,13 @@ class SampleLoader(DailyLoader):
             last_received_at="max(last_received_at)",
             has_conflict=f"bool_or(has_conflict) OR {differs}",
         )
-        parts = with_stored(added, self._samples.read(before=load_no, matching=deliveries))
-        self._samples.write(load_no, parts.groupBy(*SAMPLE_KEYS).agg(*merged))
+        stored = self._samples.read_around(deliveries, before=load_no)
+        if stored is not None:
+            stored = latest_versions(stored, SAMPLE_KEYS, matching=deliveries).drop("batch_id")
+        self._samples.write(load_no, with_stored(added, stored).groupBy(*SAMPLE_KEYS).agg(*merged))
 
-    def _read(self, before: int) -> DataFrame | None:
-        return self._samples.read(before)
+    def _read(self, before: int) -> DataFrame:
+        return latest_versions(self._samples.read(before=before), SAMPLE_KEYS).drop("batch_id")
 
 
 class FeatureLoader(DailyLoader):
@@ -112,39 +125,39 @@ class FeatureLoader(DailyLoader):
     def __init__(self, folder: Folder, window: int = MODEL_WINDOW):
         super().__init__(folder)
         self._window = window
-        self._samples = AppendTable(folder / "samples")
-        self._features = UpsertTable(folder / "features", SAMPLE_KEYS)
+        self._samples = HistoryTable(folder / "samples", margin=window - 1)
+        self._features = AppendTable(folder / "features")
 
     def _merge(self, deliveries: DataFrame, load_no: int) -> None:
         self._samples.write(load_no, first_deliveries(deliveries))
-        arrived = self._samples.read(load_no, load_no + 1)
-        rows = with_stored(derive(arrived, is_new="true"), self._neighbours(arrived, load_no))
+        arrived = self._samples.written_by(load_no)
+        rows = with_stored(arrived, self._neighbours(arrived, load_no))
         series = sample_series(rows, "device_id", self._window - 1, MIN_BLOCK_ROWS)
         frame = series.trailing(self._window)
         framed = series.derive(
-            is_affected=f"bool_or(is_new) {frame}", ready_on=f"to_date(max(received_at) {frame})"
+            batch_id=f"max(batch_id) {frame}", ready_on=f"to_date(max(received_at) {frame})"
         )
-        affected = with_features(framed, self._window).where("is_affected").rows
-        ready_on = "IF(is_complete, ready_on, NULL) AS ready_on"
-        changes = affected.selectExpr(*SAMPLE_KEYS, ready_on, *feature_names(self._window))
-        self._features.write(load_no, changes, deleted="ready_on IS NULL")
+        affected = with_features(framed, self._window).where(f"batch_id = {load_no}").rows
+        # An incomplete frame is written too, since it deletes the row that may have stood there.
+        columns = (*SAMPLE_KEYS, "ready_on", *feature_names(self._window), "is_complete")
+        self._features.write(load_no, affected.selectExpr(*columns, "batch_id"))
 
     def _neighbours(self, arrived: DataFrame, load_no: int) -> DataFrame | None:
         """The stored samples among each device's new ones, and a frame's worth on either side."""
-        stored = self._samples.read(before=load_no)
+        stored = self._samples.read_around(arrived, before=load_no)
         if stored is None:
             return None
-        spans = arrived.groupBy("device_id").agg(*named(first_new="min(seq)", last_new="max(seq)"))
         placed = derive(
-            lookup(stored, spans, ["device_id"], spread_by=["seq"]),
-            side="CASE WHEN seq < first_new THEN 'before' WHEN seq > last_new THEN 'after' END",
+            lookup(stored, device_spans(arrived), ["device_id"], spread_by=["seq"]),
+            side="CASE WHEN seq < span_start THEN 'before' WHEN seq > span_end THEN 'after' END",
         )
         # Count outwards from the span. A sample inside it is ranked on its own, so it always stays.
         steps = """dense_rank() OVER (
             PARTITION BY device_id, side, IF(side IS NULL, seq, NULL)
             ORDER BY IF(side = 'before', ~seq, seq))"""
         near = derive(placed, steps=steps).where(f"steps < {self._window}")
-        return materialize(near.selectExpr(*stored.columns, "false AS is_new"))
+        return materialize(near.selectExpr(*stored.columns))
 
-    def _read(self, before: int) -> DataFrame | None:
-        return self._features.read(before)
+    def _read(self, before: int) -> DataFrame:
+        rows = latest_versions(self._features.read(before=before), SAMPLE_KEYS)
+        return rows.where("is_complete").drop("is_complete", "batch_id")

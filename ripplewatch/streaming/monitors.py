@@ -59,7 +59,7 @@ class HistorySink(BufferedSink):
 
 
 class DeadLetterSink(BufferedSink):
-    """Sends stale rows and rows with a bad sensor to a dead-letter table, the rest to a clean one."""
+    """Sends stale rows and bad readings to a dead-letter table, and the rest to a clean one."""
 
     columns = tuple(TABLES["telemetry"].names)
     buffered_readings = ()
@@ -88,7 +88,7 @@ class DeadLetterSink(BufferedSink):
 
 
 class FeatureSink(BufferedSink):
-    """Appends the model inputs of every accepted sample; they are null until its buffer is ready."""
+    """Appends the model inputs of every accepted sample; null until its buffer is ready."""
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -130,7 +130,8 @@ class VerdictSink(ScoringSink):
         self.output = AppendTable(folder / "verdicts")
 
     def handle(self, arrivals: Arrivals, batch_id: int) -> None:
-        self.output.write(batch_id, with_stale(self.verdicts(arrivals.accepted, "is_new"), arrivals))
+        verdicts = self.verdicts(arrivals.accepted, "is_new")
+        self.output.write(batch_id, with_stale(verdicts, arrivals))
 
     def result(self) -> DataFrame:
         return self.output.read()
@@ -149,7 +150,7 @@ def with_stale(verdicts: DataFrame, arrivals: Arrivals) -> DataFrame:
 
 
 class AlertSink(ScoringSink):
-    """Checks every tenth sample of a device, the display's pace, and appends an alert if it is red."""
+    """Checks every tenth sample of a device, as the display does, and alerts if it is red."""
 
     columns = (*DELIVERY_KEYS, "received_at", *SENSORS)
 

@@ -9,6 +9,7 @@ from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.operators.cuts import MIN_BLOCK_ROWS_SETTING
 from ripplewatch.operators.joins import BROADCAST_CELLS_SETTING
 from ripplewatch.session import session_builder
+from ripplewatch.sources.batch_tables import SKIPPABLE_BYTES_SETTING
 from ripplewatch.sources.storage import Folder
 from tests.rough_data import write_rough_tables
 
@@ -35,6 +36,7 @@ def cramped(spark):
     session = spark.newSession()
     session.conf.set(MIN_BLOCK_ROWS_SETTING, "3")
     session.conf.set(BROADCAST_CELLS_SETTING, "0")
+    session.conf.set(SKIPPABLE_BYTES_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
     return session

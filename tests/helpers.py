@@ -69,7 +69,7 @@ class SqlResults:
 def run_ahead(request, parameter: str, run: Callable[[str], object]) -> Iterable[dict[str, Future]]:
     """For a fixture: start ``run`` for every selected test that uses it, a few at a time.
 
-    On small data a job mostly waits for planning, so running several at once saves most of the time.
+    On small data a job mostly waits for planning, so running several at once is much faster.
     """
     users = (item for item in request.session.items if request.fixturename in item.fixturenames)
     names = dict.fromkeys(item.callspec.params[parameter] for item in users)

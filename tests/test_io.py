@@ -1,5 +1,6 @@
 """Input validation, outputs, scratch folders and the command line."""
 
+from itertools import count, cycle, product
 from pathlib import Path
 
 import pandas as pd
@@ -79,6 +80,16 @@ def test_bench_logs_keep_their_line_order_across_pieces_and_files(spark, tmp_pat
     assert tuples(life_split(spark, out), "life_no", "life_id") == [(0, 9), (1, 8), (2, 7), (3, 6)]
 
 
+def test_any_text_and_any_number_survive_a_csv_set(spark, folder):
+    # Made-up labels: every short mix of the characters that CSV tools treat specially.
+    pieces = ["a", " ", "\t", ",", '"', "\\", "\r", "\n", "#", "\x00", "\ufeff", "é"]
+    labels = ["".join(mix) for length in (1, 2, 3) for mix in product(pieces, repeat=length)]
+    numbers = cycle([0.1 + 0.2, -5e-324, 1.7976931348623157e308, 2e-3, 1e23])
+    rows = small_table(spark, zip(count(), numbers, [*labels, "null"]), "no int, x double, label string")
+    write_csv_set(rows, folder / "set")
+    assert tuples(read_csv_set(folder / "set", rows.schema)) == tuples(rows)
+
+
 def test_a_csv_set_with_another_header_is_refused(spark, folder):
     rows = small_table(spark, [(1.0, 2.0)], "v_out double, i_load double")
     write_csv_set(rows, folder / "set")

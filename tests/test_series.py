@@ -101,6 +101,12 @@ def test_cumulative_sums_carry_across_blocks(cramped, units):
     assert tuples(cusum_alarms(_split(cramped, units), "x", slack=2, limit=20)) == expected
 
 
+def test_an_absurd_reading_only_resets_the_cumulative_sum(spark):
+    rows = [(1, seq, z) for seq, z in enumerate([30, -3e38, 32.5, 32.5])]
+    series = Series.split(small_table(spark, rows, "unit int, seq int, z double"), ["unit"])
+    assert tuples(cusum_alarms(series, "z")) == [(1, 4, 2, 3, 61, 61)]
+
+
 def test_last_rows(cramped, units):
     found = last_rows(_split(cramped, units, overlap=2))
     assert tuples(found) == sorted((key, *samples[-1]) for key, samples in units.items())

@@ -1,4 +1,4 @@
-"""Streams and daily loads give the same tables whatever the batch boundaries, failures or restarts."""
+"""Streams and daily loads give the same tables whatever the batches, failures or restarts."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from ripplewatch.schema import SchemaError
 from ripplewatch.session import small_table
-from ripplewatch.sources.batch_tables import AppendTable, UpsertTable
+from ripplewatch.sources.batch_tables import AppendTable, HistoryTable, UpsertTable
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
 from ripplewatch.streaming.captures import CaptureSink
@@ -195,6 +195,18 @@ def test_an_upsert_table_frees_only_what_it_wrote_itself(spark, folder):
     assert table.read().count() == 8
 
 
+def test_a_load_reads_only_the_ends_of_batches_that_it_does_not_fall_into(cramped, tmp_path):
+    def samples(seqs):
+        return small_table(cramped, [(7, seq) for seq in seqs], "device_id long, seq long")
+
+    table = HistoryTable(Folder(cramped, tmp_path), margin=2)
+    for batch_id, seqs in enumerate([range(100), range(100, 200), range(200, 203)]):
+        table.write(batch_id, samples(seqs))
+    found = tuples(table.read_around(samples([150]), before=3), "seq")
+    assert [seq for (seq,) in found] == [0, 1, *range(98, 203)]
+    assert table.read().count() == 203
+
+
 def test_a_half_written_batch_is_invisible(spark, folder):
     table = AppendTable(folder)
     table.write(0, spark.range(2))

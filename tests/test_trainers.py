@@ -15,10 +15,11 @@ from ripplewatch.models.classifier import class_margins
 from ripplewatch.models.detector import IsolationForest
 from ripplewatch.models.regimes import RegimeFinder
 from ripplewatch.models.regressor import LifeForest
-from ripplewatch.models.site_detectors import fit_site_detectors
+from ripplewatch.models.site_detectors import SiteDetectors
 from ripplewatch.operators.features import LIFE_FEATURES, feature_names
 from ripplewatch.schema import SENSORS
 from ripplewatch.session import small_table
+from ripplewatch.sources.storage import Folder
 from tests.helpers import assert_same_rows, tuples
 
 NAMES = feature_names()
@@ -171,12 +172,15 @@ def test_a_forest_of_a_single_cycle_predicts_that_cycle(spark):
     assert tuples(LifeForest().fit(cycle).transform(cycle), "rul_prediction", "rul_spread") == [(9, 0)]
 
 
-def test_each_site_gets_the_detector_that_it_would_get_alone(cramped, monkeypatch):
+def test_each_site_gets_the_detector_that_it_would_get_alone(cramped, monkeypatch, tmp_path):
     monkeypatch.setattr(site_detectors, "ROWS_PER_SHARD", 90)
     site = "CASE WHEN seq < 500 THEN 'large' WHEN seq < 660 THEN 'Ölby ' ELSE 'tiny' END"
     rows = derive(_rows(cramped, FEATURES, NAMES), site=site, is_training="seq % 4 > 0")
     trainer = IsolationForest(n_trees=10, subsample_size=64)
-    scored = fit_site_detectors(rows, trainer).scored
+    detectors, scored = SiteDetectors.fit_and_score(rows, trainer)
+    detectors.save(Folder(cramped, tmp_path))
+    reloaded = SiteDetectors.load(Folder(cramped, tmp_path))
+    assert_same_rows(reloaded.score(rows, trainer.row_keys), scored)
 
     columns = ("seq", "anomaly_score", "anomaly_flag")
     for name in ("large", "Ölby "):

@@ -155,7 +155,7 @@ def test_each_site_flags_a_hundredth_of_its_own_training_rows(runs, name, expect
             assert abs((site.anomaly_flag[site.is_training] == -1).sum() - n_training / 100) <= 1
     by_use = rows.groupby("is_training").anomaly_score.mean()
     assert by_use[False] < by_use[True]
-    assert set(pd.read_parquet(folder / "site_detector.parquet").site) == set(rows.site[rows.has_model])
+    assert set(pd.read_parquet(folder / "site_offsets.parquet").site) == set(rows.site[rows.has_model])
 
 
 @job("operating_regimes")
