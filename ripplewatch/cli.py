@@ -42,7 +42,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _add_option(command: argparse.ArgumentParser, job: Callable, argument: inspect.Parameter) -> None:
+def _add_option(
+    command: argparse.ArgumentParser, job: Callable, argument: inspect.Parameter
+) -> None:
     flag, default = f"--{argument.name.replace('_', '-')}", argument.default
     if isinstance(default, tuple):
         command.add_argument(flag, type=type(default[0]), nargs="+", default=default)

@@ -52,10 +52,14 @@ def cross_validate_depths(
     return scores.withColumn("is_best", F.col("max_depth") == best)
 
 
-def compare_regressors(held_out: DataFrame, incumbent: Regressor, candidate: Regressor) -> DataFrame:
+def compare_regressors(
+    held_out: DataFrame, incumbent: Regressor, candidate: Regressor
+) -> DataFrame:
     """Each life's mean absolute error under the deployed model and under the candidate."""
     errors = {"deployed_error": _errors(incumbent), "candidate_error": _errors(candidate)}
     summary = named(
-        n_cycles="count(*)", deployed_mae="avg(deployed_error)", candidate_mae="avg(candidate_error)"
+        n_cycles="count(*)",
+        deployed_mae="avg(deployed_error)",
+        candidate_mae="avg(candidate_error)",
     )
     return held_out.withColumns(errors).groupBy("life_id").agg(*summary)

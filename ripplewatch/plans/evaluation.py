@@ -131,7 +131,9 @@ def fault_feature_importance(
     return ablation_importance(labelled, classifier)
 
 
-def rul_holdout_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def rul_holdout_metrics(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Report the remaining-life model's mean absolute error and R squared on the held-out lives."""
     regressor = RegressorVersions(deployed(spark, data_dir, model_dir)).load_current()
     held_out = split_cycles(spark, data_dir).where(f"split = '{HOLDOUT}'")
@@ -170,6 +172,8 @@ def detection_delay(spark: SparkSession, data_dir: str, model_dir: str | None =
     return detection_delays(_labelled_verdicts(spark, data_dir, model_dir))
 
 
-def threshold_vs_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def threshold_vs_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Compare the monitor with the plain temperature alarm that it replaces, per true condition."""
     return alarm_agreement(_labelled_verdicts(spark, data_dir, model_dir).rows)

@@ -68,7 +68,9 @@ def power_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return powered.select(*SAMPLE_KEYS, "p_in", "p_out", "temp_rise_per_watt")
 
 
-def rolling_statistics(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
+def rolling_statistics(
+    spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW
+) -> DataFrame:
     """Give every sample each sensor's rolling mean, deviation and change; null where incomplete."""
     series = fleet_series(spark, data_dir, *SENSORS, overlap=window - 1)
     return with_rolling(series, window).to_df().selectExpr(*SAMPLE_KEYS, *rolling_names(window))

@@ -40,7 +40,9 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*SAMPLE_KEYS, "elapsed_s", *lines, "is_overtemp")
 
 
-def chart_downsample(spark: SparkSession, data_dir: str, n_points: int = HISTORY_LENGTH) -> DataFrame:
+def chart_downsample(
+    spark: SparkSession, data_dir: str, n_points: int = HISTORY_LENGTH
+) -> DataFrame:
     """Reduce each device's whole history to a chart's worth of points without hiding spikes."""
     return min_max_buckets(fleet_series(spark, data_dir, *SENSORS), n_points)
 
@@ -93,7 +95,9 @@ def maintenance_worklist(
     return publish(worklist, Folder.or_scratch(spark, output_dir), "worklist")
 
 
-def site_health_daily(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def site_health_daily(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Count verdicts and affected devices per site and day of arrival."""
     verdicts = monitor(*fleet_and_models(spark, data_dir, model_dir, "received_at")).rows
     per_device = named(seq="min(seq)", **STATUS_COUNTS, min_rul="min(rul_prediction)")
@@ -146,7 +150,9 @@ def fleet_drift_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_ranking(features, column_statistics(healthy, feature_names()))
 
 
-def ripple_drift_onset(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def ripple_drift_onset(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Date the start of each device's upward ripple drift, with a test that lone spikes pass."""
     baseline = Baseline.load(deployed(spark, data_dir, model_dir))
     series = fleet_series(spark, data_dir, "v_ripple_pkpk")

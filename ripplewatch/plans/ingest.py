@@ -53,7 +53,9 @@ def csv_ingest(
     samples = capture_samples(lines)
     samples = samples.select("file_id", "line_no", "device_id", *READINGS, "fault_label")
     loaded, _ = concurrently(
-        spark, lambda: publish(samples, output, "capture_samples"), lambda: _quarantine(lines, output)
+        spark,
+        lambda: publish(samples, output, "capture_samples"),
+        lambda: _quarantine(lines, output),
     )
     return loaded
 
@@ -97,7 +99,9 @@ def training_set_export(
     return healthy.unionByName(faulty)
 
 
-def rul_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rul_training_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Label every run-to-failure sample with the cycles that it had left, published as CSV."""
     output = Folder.or_scratch(spark, output_dir)
     labelled = with_rul(life_series(spark, data_dir, *READINGS)).to_df()
@@ -108,7 +112,9 @@ def rul_training_set(spark: SparkSession, data_dir: str, output_dir: str | None
     return exported
 
 
-def bench_log_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bench_log_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn bench logs in plain CSV, where only the line order tells time, into training tables.
 
     It reads those of ``healthy_runs.csv``, ``fault_runs.csv`` and ``life_samples.csv`` that are in
@@ -129,7 +135,9 @@ def bench_log_import(spark: SparkSession, data_dir: str, output_dir: str | None
     return reduce(DataFrame.union, concurrently(spark, *(partial(convert, t) for t in present)))
 
 
-def telemetry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def telemetry_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge each day's deliveries into a table with one clean row per sample.
 
     The first delivery supplies the values. Later ones are counted and flagged if they disagree.

@@ -47,7 +47,9 @@ def anomaly_scores(spark: SparkSession, data_dir: str, model_dir: str | None = N
     return scored.select(*SAMPLE_KEYS, "raw_score", "anomaly_score", "anomaly_flag")
 
 
-def fault_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def fault_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Name the most probable class of every fleet feature row, whether anomalous or not."""
     classifier = Classifier.load(deployed(spark, data_dir, model_dir))
     features = fleet_features(spark, data_dir, window=classifier.baseline.window)
@@ -95,7 +97,9 @@ def csv_replay_check(
     samples = samples.selectExpr("file_id", "line_no AS seq", *SENSORS)
     verdicts = monitor(buffered_series(materialize(samples), "file_id"), models).rows
     tally = named(
-        n_samples="count(*)", **STATUS_COUNTS, first_fault_line=f"min(IF(status = '{FAULT}', seq, NULL))"
+        n_samples="count(*)",
+        **STATUS_COUNTS,
+        first_fault_line=f"min(IF(status = '{FAULT}', seq, NULL))",
     )
     files = uploads.join(verdicts.groupBy("file_id").agg(*tally), "file_id", "left").selectExpr(
         "file_id",

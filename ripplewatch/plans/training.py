@@ -55,7 +55,9 @@ def isolation_forest_fit(
     return scored.select("run_id", "seq", "raw_score", "anomaly_score", "anomaly_flag")
 
 
-def train_health_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def train_health_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Train and save the detector and the fault classifier, and score the labelled rows with them.
 
     The detection rate and the class report are saved under ``reports`` in the model folder.
@@ -147,7 +149,9 @@ def _saved(model: Model, folder: Folder, rows: DataFrame) -> Model:
     def fingerprint(transformer: Transformer) -> int | None:
         return transformer.transform(rows).selectExpr("bit_xor(xxhash64(*))").first()[0]
 
-    before, after = concurrently(folder.spark, lambda: fingerprint(model), lambda: fingerprint(reloaded))
+    before, after = concurrently(
+        folder.spark, lambda: fingerprint(model), lambda: fingerprint(reloaded)
+    )
     if before != after:
         raise CheckFailed(f"the model saved in {folder.path} predicts differently when reloaded")
     return reloaded
@@ -227,7 +231,9 @@ def site_detectors(spark: SparkSession, data_dir: str, model_dir: str | None = N
     )
 
 
-def operating_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def operating_regimes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cluster the fleet's samples into four operating regimes, and write their centres."""
     samples = fleet_samples(spark, data_dir, *SENSORS).select(*SAMPLE_KEYS, *SENSORS)
     complete = materialize(samples.dropna())

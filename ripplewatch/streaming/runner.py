@@ -60,7 +60,9 @@ def start(
     )
 
 
-def replay(sink: Sink, rows: DataFrame, arrival: str, n_instalments: int | None = None) -> DataFrame:
+def replay(
+    sink: Sink, rows: DataFrame, arrival: str, n_instalments: int | None = None
+) -> DataFrame:
     """Feed a stored table to a sink as it would have arrived, and return the sink's result.
 
     The table lands in instalments, in order of the whole-number column ``arrival``. The stream

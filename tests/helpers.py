@@ -32,10 +32,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ by rounding error."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if field.type != pa.float64()]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    actual, expected = (
+        t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected)
+    )
     for name in actual.schema.names:
         if name in exact:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name

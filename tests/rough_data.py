@@ -77,7 +77,13 @@ def _telemetry(random: Random) -> list[dict]:
         for no, (seq, row) in enumerate(zip(seqs, rows, strict=True)):
             clock = None if no < 4 else START + timedelta(milliseconds=30 * no)
             duty = random.choice((0.5, 0.48, math.nan)) if device == 7 else None
-            sample = {**row, "device_id": device, "seq": seq, "sampled_at": clock, "duty_cycle": duty}
+            sample = {
+                **row,
+                "device_id": device,
+                "seq": seq,
+                "sampled_at": clock,
+                "duty_cycle": duty,
+            }
             arrival = no / len(rows) + (random.random() / 2 if random.random() < 0.04 else 0)
             deliveries.append((arrival, sample))
             if random.random() < 0.08:
@@ -150,7 +156,10 @@ def _csv_files(random: Random) -> list[dict]:
         "1;2;3;4;5;6;7;8;x",
         "1e999,NaN,INF,-Inf,,-0.5E+2,007,1e-999, Überhitzt ",
         ",,,,,,,,",
-        *(f"{number},2,3,4,5,6,7,8,x" for number in ("+1", "1.", ".5", " 1", "12V", "-nan", "1d", "\u0663")),
+        *(
+            f"{number},2,3,4,5,6,7,8,x"
+            for number in ("+1", "1.", ".5", " 1", "12V", "-nan", "1d", "\u0663")
+        ),
         '1,2,3,4,5,6,7,8,"a\rb\u2028c"',
         "1,2,3,4,5,6,7,8,cut off\r",
     ]

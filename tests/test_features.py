@@ -116,18 +116,23 @@ def test_a_transformer_cannot_be_fitted_without_a_complete_frame(spark):
 
 
 def test_clipping_goes_on_until_nothing_is_removed_or_time_is_up(spark):
-    rows = small_table(spark, [(x, 7) for x in [-1, 1] * 20 + [100, 10_000]], "spiky double, flat double")
+    rows = small_table(
+        spark, [(x, 7) for x in [-1, 1] * 20 + [100, 10_000]], "spiky double, flat double"
+    )
     assert tuples(clipped_statistics(rows, ["spiky", "flat"])) == [
         ("flat", 42, 42, 0, 7, 1),
         ("spiky", 42, 40, 2, approx(0), approx(1)),
     ]
-    assert tuples(clipped_statistics(rows, ["spiky"], max_rounds=1), "n_kept", "n_rounds") == [(41, 1)]
+    found = tuples(clipped_statistics(rows, ["spiky"], max_rounds=1), "n_kept", "n_rounds")
+    assert found == [(41, 1)]
 
 
 def test_circuit_formulas_at_the_nominal_operating_point(spark):
     sample = _sample(spark, v_in=24, duty_cycle=0.5, i_load=1.2, v_ripple_pkpk=0.06357)
     row = with_losses(with_expected_ripple(sample)).first()
-    assert (row.v_expected, row.ripple_expected, row.ripple_ratio) == approx((11.928, 0.031785, 2), 1e-4)
+    assert (row.v_expected, row.ripple_expected, row.ripple_ratio) == approx(
+        (11.928, 0.031785, 2), 1e-4
+    )
     losses = (row.fet_loss, row.inductor_loss, row.switching_loss, row.total_loss)
     assert losses == approx((0.0144, 0.072, 0.0288, 0.1152))
 
@@ -136,7 +141,9 @@ def test_wear_scales_the_design_values(spark):
     sample = _sample(spark, v_in=24, duty_cycle="NULL", i_load=1.2, v_ripple_pkpk=0.1)
     worn = with_wear(sample, esr_ratio="5", capacitance_ratio="0.7", rds_ratio="3")
     row = with_losses(with_expected_ripple(worn)).first()
-    assert (row.v_expected, row.fet_loss, row.ripple_expected) == approx((11.904, 0.0432, 0.1535), 1e-4)
+    assert (row.v_expected, row.fet_loss, row.ripple_expected) == approx(
+        (11.904, 0.0432, 0.1535), 1e-4
+    )
 
 
 @pytest.mark.parametrize(
@@ -150,7 +157,9 @@ def test_wear_scales_the_design_values(spark):
         (1, 1, 1, 85.1, "Overheat"),
     ],
 )
-def test_the_fault_rule_is_strict_and_the_first_match_wins(spark, esr, capacitance, rds, temp, label):
+def test_the_fault_rule_is_strict_and_the_first_match_wins(
+    spark, esr, capacitance, rds, temp, label
+):
     sample = _sample(spark, esr_internal_truth=esr, r_ds_internal_truth=rds, temp_heatsink=temp)
     sample = derive(sample, r_c_esr_nominal="1D", r_ds_on_nominal="1D")
     assert with_rule_label(sample, f"{capacitance}D").first().fault_label == label

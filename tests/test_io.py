@@ -28,7 +28,9 @@ from tests.helpers import SqlResults, assert_same_rows, tuples
 
 def test_a_job_names_every_needed_column_that_is_missing_or_mistyped(spark, rough_dir, tmp_path):
     telemetry = spark.read.parquet(f"{rough_dir}/telemetry.parquet")
-    broken = telemetry.drop("i_load", "duty_cycle").withColumn("v_out", telemetry.v_out.cast("string"))
+    broken = telemetry.drop("i_load", "duty_cycle").withColumn(
+        "v_out", telemetry.v_out.cast("string")
+    )
     broken.write.parquet(str(tmp_path / "telemetry.parquet"))
     with pytest.raises(SchemaError) as failure:
         feature_table(spark, str(tmp_path))
@@ -38,7 +40,9 @@ def test_a_job_names_every_needed_column_that_is_missing_or_mistyped(spark, roug
 
 
 @pytest.mark.parametrize("job", [feature_table, training_set_export, csv_ingest])
-def test_a_rerun_replaces_its_own_tables_and_nothing_else(spark, small_dir, rough_dir, tmp_path, job):
+def test_a_rerun_replaces_its_own_tables_and_nothing_else(
+    spark, small_dir, rough_dir, tmp_path, job
+):
     (tmp_path / "notes.txt").write_text("kept")
     job(spark, small_dir, str(tmp_path))
     assert_same_rows(job(spark, rough_dir, str(tmp_path)), SqlResults(rough_dir)[job.__name__])
@@ -47,7 +51,10 @@ def test_a_rerun_replaces_its_own_tables_and_nothing_else(spark, small_dir, roug
 
 def test_captures_are_read_from_a_landing_folder(spark, tmp_path):
     # Made-up captures: one with a bad line and no final line ending, one without a header.
-    texts = {"upload=1_7": f"{HEADER}\r\n\r\nbad\r\n1,2,3,4,5,6,,inf,Healthy", "2025/upload=2_7": "1,2"}
+    texts = {
+        "upload=1_7": f"{HEADER}\r\n\r\nbad\r\n1,2,3,4,5,6,,inf,Healthy",
+        "2025/upload=2_7": "1,2",
+    }
     for name, text in texts.items():
         (tmp_path / "landing" / name).mkdir(parents=True)
         (tmp_path / "landing" / name / "service check.csv").write_bytes(text.encode())
@@ -85,7 +92,9 @@ def test_any_text_and_any_number_survive_a_csv_set(spark, folder):
     pieces = ["a", " ", "\t", ",", '"', "\\", "\r", "\n", "#", "\x00", "\ufeff", "é"]
     labels = ["".join(mix) for length in (1, 2, 3) for mix in product(pieces, repeat=length)]
     numbers = cycle([0.1 + 0.2, -5e-324, 1.7976931348623157e308, 2e-3, 1e23])
-    rows = small_table(spark, zip(count(), numbers, [*labels, "null"]), "no int, x double, label string")
+    rows = small_table(
+        spark, zip(count(), numbers, [*labels, "null"]), "no int, x double, label string"
+    )
     write_csv_set(rows, folder / "set")
     assert tuples(read_csv_set(folder / "set", rows.schema)) == tuples(rows)
 
@@ -133,7 +142,8 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, rough_dir, tmp_path):
-    main(["recent_history", "--data-dir", rough_dir, "--length", "2", "--save", str(tmp_path / "out")])
+    options = ["--data-dir", rough_dir, "--length", "2", "--save", str(tmp_path / "out")]
+    main(["recent_history", *options])
     assert set(pd.read_parquet(tmp_path / "out").recency) == {1, 2}
 
 

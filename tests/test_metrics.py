@@ -21,7 +21,9 @@ from tests.helpers import SqlResults, tuples
 
 def test_class_report(spark):
     scored = small_table(spark, zip("AABBC", "ABBBA"), "truth string, guess string")
-    report = tuples(class_report(scored, "truth", "guess"), "row_type", "class_name", "f1_score", "support")
+    report = tuples(
+        class_report(scored, "truth", "guess"), "row_type", "class_name", "f1_score", "support"
+    )
     assert report == [
         ("accuracy", "", 0.6, 5),
         ("class", "A", 0.5, 2),
@@ -48,15 +50,25 @@ def test_life_errors(spark, truth, predicted, mae, r2):
 
 
 def test_separation_counts_ties_half_and_needs_healthy_rows(spark):
-    faulty = small_table(spark, [("low", 0), ("tied", 2), ("high", 9), (None, 0)], "fault_label string, raw_score double")
+    faulty = small_table(
+        spark,
+        [("low", 0), ("tied", 2), ("high", 9), (None, 0)],
+        "fault_label string, raw_score double",
+    )
     healthy = small_table(spark, [(1,), (2,), (2,), (3,), (4,)], "raw_score double")
-    assert tuples(separation(faulty, healthy)) == [("high", 1, 5, 0), ("low", 1, 5, 1), ("tied", 1, 5, 0.6)]
+    assert tuples(separation(faulty, healthy)) == [
+        ("high", 1, 5, 0),
+        ("low", 1, 5, 1),
+        ("tied", 1, 5, 0.6),
+    ]
     assert set(tuples(separation(faulty, healthy.limit(0)), "n_reference", "auc")) == {(0, None)}
 
 
 def test_lives_are_split_in_order_of_first_appearance(spark):
     rows = [(life, 0, datetime(2025, 3, day)) for day, life in enumerate([7, 3, 9, 1, 5, 7], 1)]
-    lives = split_lives(small_table(spark, rows, "life_id long, cycle_id long, logged_at timestamp_ntz"))
+    lives = split_lives(
+        small_table(spark, rows, "life_id long, cycle_id long, logged_at timestamp_ntz")
+    )
     assert tuples(lives, "life_no", "life_id", "split") == [
         *((no, life, "train") for no, life in enumerate([7, 3, 9, 1])),
         (4, 5, "holdout"),
@@ -80,7 +92,9 @@ def _assert_is_most_likely(fit, lifetimes):
 
 @pytest.mark.parametrize("lifetimes", [[1, 2], [1000, 1001, 1001], [1] * 50 + [10**12]])
 def test_the_weibull_fit_maximizes_the_likelihood(spark, lifetimes):
-    _assert_is_most_likely(fit_weibull(small_table(spark, zip(lifetimes), "lifetime long")).first(), lifetimes)
+    _assert_is_most_likely(
+        fit_weibull(small_table(spark, zip(lifetimes), "lifetime long")).first(), lifetimes
+    )
 
 
 def test_the_weibull_job_counts_each_life_once(spark, rough_dir):
@@ -123,7 +137,9 @@ def _assert_near_quantile(estimate, values, share, rank_error):
 def test_estimated_offsets_are_within_their_rank_error(spark, small_dir):
     scores = SqlResults(small_dir)["anomaly_scores"]["raw_score"].to_numpy()
     estimates = tuples(anomaly_threshold_approx(spark, small_dir))
-    assert [row[:2] for row in estimates] == [(budget, len(scores)) for budget in (5, 10, 20, 50, 100)]
+    assert [row[:2] for row in estimates] == [
+        (budget, len(scores)) for budget in (5, 10, 20, 50, 100)
+    ]
     for per_mille, _, estimate in estimates:
         _assert_near_quantile(estimate, scores, per_mille / 1000, 0.001)
 
@@ -137,6 +153,10 @@ def test_operating_envelopes_are_within_their_rank_error(spark, request, data):
     assert len(envelopes) == len(groups)
     for row in envelopes:
         values = groups.get_group((row.site, row.sensor)).to_numpy()
-        assert (row.n_values, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert (row.n_values, row.min_value, row.max_value) == (
+            len(values),
+            min(values),
+            max(values),
+        )
         for share, estimate in ((0.01, row.p01), (0.5, row.p50), (0.99, row.p99)):
             _assert_near_quantile(estimate, values, share, 0.002)

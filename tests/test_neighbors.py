@@ -29,7 +29,11 @@ def _distances(queries, candidates):
 def test_the_search_is_exact(cramped, monkeypatch, shape):
     monkeypatch.setattr(neighbors, "QUERIES_PER_TASK", 15)
     queries, candidates = (
-        small_table(cramped, [(no, *at) for no, at in enumerate(points)], "no long, x double, y double, z double")
+        small_table(
+            cramped,
+            [(no, *at) for no, at in enumerate(points)],
+            "no long, x double, y double, z double",
+        )
         for points in (QUERIES, CANDIDATES[shape])
     )
     found = nearest_neighbors(queries, candidates, ["x", "y", "z"], k=3, cell_points=10)
@@ -37,7 +41,9 @@ def test_the_search_is_exact(cramped, monkeypatch, shape):
 
     distances = _distances(QUERIES, CANDIDATES[shape])
     np.testing.assert_allclose([row[3] for row in rows], np.sort(distances)[:, :3].ravel())
-    np.testing.assert_allclose([row[3] for row in rows], [distances[row[0], row[2]] for row in rows])
+    np.testing.assert_allclose(
+        [row[3] for row in rows], [distances[row[0], row[2]] for row in rows]
+    )
     assert len({(row[0], row[2]) for row in rows}) == len(rows)
 
 
@@ -45,13 +51,21 @@ def test_the_search_is_exact(cramped, monkeypatch, shape):
 def test_similar_cycles_are_the_nearest_training_cycles(spark, request, data):
     data_dir = request.getfixturevalue(data)
     expected = SqlResults(data_dir)
-    cycles = expected["cycle_features"].to_pandas().dropna().merge(expected["life_split"].to_pandas())
+    cycles = expected["cycle_features"].to_pandas().dropna().merge(
+        expected["life_split"].to_pandas()
+    )
     cycles = cycles.set_index(["life_id", "cycle_id"]).sort_index()
-    train, holdout = (cycles[cycles.split == side][list(LIFE_FEATURES)] for side in ("train", "holdout"))
+    train, holdout = (
+        cycles[cycles.split == side][list(LIFE_FEATURES)] for side in ("train", "holdout")
+    )
     scaled = [((side - train.mean()) / train.std(ddof=0)).to_numpy() for side in (holdout, train)]
 
-    found = similar_cycles(spark, data_dir).toPandas().sort_values(["life_id", "cycle_id", "neighbor_no"])
-    np.testing.assert_allclose(found.distance, np.sort(_distances(*scaled))[:, :5].ravel(), atol=1e-9)
+    found = similar_cycles(spark, data_dir).toPandas().sort_values(
+        ["life_id", "cycle_id", "neighbor_no"]
+    )
+    np.testing.assert_allclose(
+        found.distance, np.sort(_distances(*scaled))[:, :5].ravel(), atol=1e-9
+    )
     named = cycles.loc[list(zip(found.neighbor_life_id, found.neighbor_cycle_id))]
     assert set(named.split) == {"train"}
     assert list(named.rul) == list(found.neighbor_rul)

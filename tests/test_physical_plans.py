@@ -22,7 +22,8 @@ def test_the_monitor_shuffles_sorts_and_enters_python_once(spark, medium_dir, mo
     series = buffered_series(read_table(spark, medium_dir, "telemetry"))
     assert series.cuts.starts
     feed = alerts(monitor(series, models).to_df()).select("device_id", "message", "rul_prediction")
-    assert [count_operators(feed, name) for name in ("Exchange", "Sort", "ArrowEvalPython")] == [1, 1, 1]
+    for name in ("Exchange", "Sort", "ArrowEvalPython"):
+        assert count_operators(feed, name) == 1
     sensors = {"v_out", "i_load", "v_ripple_pkpk", "temp_heatsink"}
     assert _columns_read(feed) == {"ingest_id", "device_id", "seq", *sensors}
 
@@ -40,7 +41,9 @@ def test_models_whose_results_are_not_used_are_not_run(spark, medium_dir):
 
 
 def test_a_limit_per_device_is_applied_before_the_shuffle(spark, medium_dir):
-    assert re.search(r"WindowGroupLimit .* 200, Partial", physical_plan(recent_history(spark, medium_dir)))
+    assert re.search(
+        r"WindowGroupLimit .* 200, Partial", physical_plan(recent_history(spark, medium_dir))
+    )
 
 
 def test_numbering_samples_reads_no_readings(spark, medium_dir):

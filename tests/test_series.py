@@ -23,7 +23,9 @@ def units(request) -> dict[str, list[tuple[int, int | None]]]:
     found = {}
     for key, length in (("busy", 150), ('q"uote\'s', 30), ("", 7), ("é", 1)):
         gaps = random.choices((1, 1, 1, 2, 10**15), k=length)
-        values = [v for _ in gaps for v in [random.choice((0, 1, 5, None))] * random.choice((1, 2, 14))]
+        values = [
+            v for _ in gaps for v in [random.choice((0, 1, 5, None))] * random.choice((1, 2, 14))
+        ]
         found[key] = list(zip(accumulate(gaps, initial=-(2**63)), values[:length]))
     return found
 
@@ -31,7 +33,9 @@ def units(request) -> dict[str, list[tuple[int, int | None]]]:
 def _split(session, units, overlap=0) -> Series:
     rows = [(key, *sample) for key, samples in units.items() for sample in samples]
     Random(0).shuffle(rows)
-    series = Series.split(small_table(session, rows, "unit string, seq long, x long"), ["unit"], overlap=overlap)
+    series = Series.split(
+        small_table(session, rows, "unit string, seq long, x long"), ["unit"], overlap=overlap
+    )
     assert len(series.cuts.starts) > 20
     return series
 
@@ -117,7 +121,9 @@ def test_exact_quantiles_interpolate_between_the_right_values(cramped, share):
     random = Random(3)
     groups = {1: [random.random() for _ in range(200)], 2: [0.5] * 50 + [-1.0, 2.0], 3: [4.0]}
     rows = [(key, x) for key, values in groups.items() for x in [*values, None]]
-    found = tuples(exact_quantile(small_table(cramped, rows, "key int, x double"), ["key"], "x", share))
+    found = tuples(
+        exact_quantile(small_table(cramped, rows, "key int, x double"), ["key"], "x", share)
+    )
     assert found == [
         (key, len(values), pytest.approx(np.quantile(values, share), abs=1e-15))
         for key, values in groups.items()
@@ -167,4 +173,5 @@ def test_lookup_broadcasts_a_small_table_and_salts_around_a_large_one(spark, cra
     assert "hashpartitioning(device_id" in physical_plan(salted)
     assert salted.where("device_id = 0").selectExpr("spark_partition_id()").distinct().count() > 1
     summary = ("count(*)", "count(value)", "count_if(value != device_id + 1)")
-    assert tuples(salted.selectExpr(*summary).toDF("n", "found", "wrong")) == [(300_000, 200_000, 0)]
+    found = tuples(salted.selectExpr(*summary).toDF("n", "found", "wrong"))
+    assert found == [(300_000, 200_000, 0)]

@@ -85,11 +85,15 @@ def test_a_stream_that_dies_inside_a_batch_resumes_without_loss_or_repeats(
     with pytest.raises(StreamingQueryException):
         replay(DyingSink(folder, models), telemetry, "ingest_id")
     sink = VerdictSink(folder, models)
-    assert_same_rows(replay(sink, telemetry, "ingest_id", n_instalments=1), expected["stream_monitor"])
+    assert_same_rows(
+        replay(sink, telemetry, "ingest_id", n_instalments=1), expected["stream_monitor"]
+    )
     assert max(tuples(sink.buffers.table.read().groupBy("device_id").count(), "count")) == (20,)
 
 
-def test_a_running_stream_takes_files_as_they_land_and_sorts_every_row(spark, rough_dir, folder, expected):
+def test_a_running_stream_takes_files_as_they_land_and_sorts_every_row(
+    spark, rough_dir, folder, expected
+):
     telemetry, landing = read_table(spark, rough_dir, "telemetry"), folder / "landing"
     landing.mark("_empty")
     sink = DeadLetterSink(folder / "out")
@@ -112,21 +116,29 @@ def test_a_stream_refuses_files_of_another_schema(spark, rough_dir, folder):
         start(HistorySink(folder / "out"), folder / "landing")
 
 
-def test_retraining_switches_detectors_without_touching_the_buffers(spark, small_dir, models, folder):
+def test_retraining_switches_detectors_without_touching_the_buffers(
+    spark, small_dir, models, folder
+):
     telemetry = read_table(spark, small_dir, "telemetry", RetrainingSink.columns)
-    verdicts = replay(RetrainingSink(folder, models, retrain_every=2), telemetry, "ingest_id").toArrow()
+    sink = RetrainingSink(folder, models, retrain_every=2)
+    verdicts = replay(sink, telemetry, "ingest_id").toArrow()
     fixed = SqlResults(small_dir)["stream_monitor"].to_pandas()
-    rows = verdicts.to_pandas().merge(fixed, on="ingest_id", suffixes=("", "_fixed"), validate="1:1")
+    rows = verdicts.to_pandas().merge(
+        fixed, on="ingest_id", suffixes=("", "_fixed"), validate="1:1"
+    )
     assert len(rows) == len(fixed)
     assert rows.sort_values("ingest_id").detector_version.is_monotonic_increasing
     assert rows.rul_prediction.equals(rows.rul_prediction_fixed)
 
     scored = rows.dropna(subset="anomaly_score")
-    unchanged = (scored.anomaly_score == scored.anomaly_score_fixed).groupby(scored.detector_version).mean()
+    is_same = scored.anomaly_score == scored.anomaly_score_fixed
+    unchanged = is_same.groupby(scored.detector_version).mean()
     assert list(unchanged.index) == [0, 2]
     assert unchanged[0] == 1 and unchanged[2] < 0.2
 
-    last_batch = telemetry.where(telemetry.ingest_id >= int(rows.ingest_id[rows.detector_version == 2].min()))
+    last_batch = telemetry.where(
+        telemetry.ingest_id >= int(rows.ingest_id[rows.detector_version == 2].min())
+    )
     restarted = RetrainingSink(folder, models, retrain_every=2)
     restarted(last_batch, 2)
     assert_same_rows(restarted.result(), verdicts)
@@ -163,11 +175,19 @@ def test_days_may_come_in_any_order_twice_or_be_interrupted(
 def test_a_load_with_a_mistyped_column_is_refused(spark, rough_dir, folder):
     telemetry = read_table(spark, rough_dir, "telemetry")
     with pytest.raises(SchemaError, match="seq must be bigint but is int"):
-        SampleLoader(folder).load_day(date(2025, 3, 9), telemetry.withColumn("seq", telemetry.seq.cast("int")))
+        SampleLoader(folder).load_day(
+            date(2025, 3, 9), telemetry.withColumn("seq", telemetry.seq.cast("int"))
+        )
 
 
 def test_an_upsert_table_reads_the_same_through_its_snapshots(spark, folder):
-    batches = [[(1, 10), (1, 11), (2, 20)], [(1, 12), (3, 30)], [(2, None)], [], [(2, 21), (3, None)]]
+    batches = [
+        [(1, 10), (1, 11), (2, 20)],
+        [(1, 12), (3, 30)],
+        [(2, None)],
+        [],
+        [(2, 21), (3, None)],
+    ]
     states = [
         [(1, 10), (1, 11), (2, 20)],
         [(1, 12), (2, 20), (3, 30)],
@@ -179,10 +199,13 @@ def test_an_upsert_table_reads_the_same_through_its_snapshots(spark, folder):
     assert table.read() is None
     for batch_id, rows in enumerate(batches):
         for _ in range(2):
-            table.write(batch_id, small_table(spark, rows, "key int, value int"), deleted="value IS NULL")
+            table.write(
+                batch_id, small_table(spark, rows, "key int, value int"), deleted="value IS NULL"
+            )
             assert tuples(table.read()) == states[batch_id]
             assert batch_id == 0 or tuples(table.read(before=batch_id)) == states[batch_id - 1]
-    assert tuples(table.read(matching=small_table(spark, [(2,), (2,), (3,)], "key int"))) == [(2, 21)]
+    found = tuples(table.read(matching=small_table(spark, [(2,), (2,), (3,)], "key int")))
+    assert found == [(2, 21)]
 
 
 def test_an_upsert_table_frees_only_what_it_wrote_itself(spark, folder):

@@ -62,7 +62,8 @@ def test_isolation_trees_split_their_draw_down_to_the_depth_limit(labelled):
     trees = detector.forest
     inner = ~trees.is_leaf
     assert list(trees.n_samples[trees.roots]) == [100] * 20
-    assert (trees.n_samples[trees.left] + trees.n_samples[trees.right] == trees.n_samples)[inner].all()
+    in_children = trees.n_samples[trees.left] + trees.n_samples[trees.right]
+    assert (in_children == trees.n_samples)[inner].all()
     assert trees.n_samples.min() == 1
     assert set(trees.layout[1][trees.is_leaf & (trees.n_samples > 1)]) == {7}
     assert set(trees.feature[inner]) == set(range(18)) - {5}
@@ -70,7 +71,9 @@ def test_isolation_trees_split_their_draw_down_to_the_depth_limit(labelled):
 
 
 def test_the_detector_does_not_depend_on_row_order(labelled):
-    first, second = (IsolationForest(n_trees=10).fit(rows) for rows in (labelled, _reordered(labelled)))
+    first, second = (
+        IsolationForest(n_trees=10).fit(rows) for rows in (labelled, _reordered(labelled))
+    )
     assert (first.baseline, first.offset) == (second.baseline, second.offset)
     _assert_same_trees(first.forest, second.forest)
 
@@ -79,7 +82,8 @@ def test_the_detector_copes_with_few_and_identical_rows(spark):
     rows = _rows(spark, np.ones((3, 18)), NAMES)
     detector = IsolationForest().fit(rows)
     assert detector.subsample_size == 3
-    assert tuples(detector.transform(rows), "raw_score", "anomaly_flag") == [(pytest.approx(-0.5), 1)] * 3
+    scores = tuples(detector.transform(rows), "raw_score", "anomaly_flag")
+    assert scores == [(pytest.approx(-0.5), 1)] * 3
     with pytest.raises(ModelError):
         IsolationForest().fit(rows.limit(1))
 
@@ -112,7 +116,9 @@ def test_boosting_without_overlap_is_the_textbook_algorithm(labelled):
     trainer = BoostedTrees(UNSCALED, n_rounds=12, max_depth=3, n_bins=8, overlap=False)
     classifier = trainer.fit(labelled)
     assert classifier.classes == ("B", "a", "é")
-    np.testing.assert_allclose(class_margins(classifier.forests, FEATURES.T), _boost_plainly(12, 3, 8), atol=1e-4)
+    np.testing.assert_allclose(
+        class_margins(classifier.forests, FEATURES.T), _boost_plainly(12, 3, 8), atol=1e-4
+    )
     assert {n for trees in classifier.forests for n in trees.n_samples[trees.roots]} == {700}
 
 
@@ -122,7 +128,8 @@ def test_overlapping_rounds_fit_about_as_well_and_ignore_row_order(labelled, mon
 
     trainer = BoostedTrees(UNSCALED, n_rounds=25, max_depth=3, n_bins=8)
     classifier = trainer.fit(labelled)
-    assert loss(class_margins(classifier.forests, FEATURES.T)) < 1.05 * loss(_boost_plainly(25, 3, 8))
+    margins = class_margins(classifier.forests, FEATURES.T)
+    assert loss(margins) < 1.05 * loss(_boost_plainly(25, 3, 8))
     assert {(len(trees.roots), trees.layout[1].max()) for trees in classifier.forests} == {(25, 3)}
 
     monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 100)
@@ -169,7 +176,8 @@ def test_a_forest_cut_short_is_the_shallower_forest_whatever_the_row_order(spark
 
 def test_a_forest_of_a_single_cycle_predicts_that_cycle(spark):
     cycle = _rows(spark, np.ones((1, 4)), LIFE_FEATURES, ("life_id", "cycle_id"), rul=("long", [9]))
-    assert tuples(LifeForest().fit(cycle).transform(cycle), "rul_prediction", "rul_spread") == [(9, 0)]
+    found = tuples(LifeForest().fit(cycle).transform(cycle), "rul_prediction", "rul_spread")
+    assert found == [(9, 0)]
 
 
 def test_each_site_gets_the_detector_that_it_would_get_alone(cramped, monkeypatch, tmp_path):
@@ -186,8 +194,12 @@ def test_each_site_gets_the_detector_that_it_would_get_alone(cramped, monkeypatc
     for name in ("large", "Ölby "):
         own = rows.where(rows.site == name)
         alone = trainer.fit(own.where("is_training")).transform(own)
-        assert_same_rows(scored.where(f"has_model AND site = '{name}'").select(*columns), alone.select(*columns))
-    assert tuples(scored.where("NOT has_model"), *columns) == [(seq, None, None) for seq in range(660, 700)]
+        assert_same_rows(
+            scored.where(f"has_model AND site = '{name}'").select(*columns), alone.select(*columns)
+        )
+    assert tuples(scored.where("NOT has_model"), *columns) == [
+        (seq, None, None) for seq in range(660, 700)
+    ]
 
 
 def test_regimes_find_separate_clusters_whatever_the_row_order(spark):

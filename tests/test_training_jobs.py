@@ -39,7 +39,9 @@ def expected(medium_dir):
 
 @pytest.fixture(scope="module")
 def cycles(expected):
-    return expected("cycle_features").dropna().merge(expected("life_split").drop(columns="n_cycles"))
+    return expected("cycle_features").dropna().merge(
+        expected("life_split").drop(columns="n_cycles")
+    )
 
 
 @job("train_and_monitor")
@@ -118,15 +120,20 @@ def test_the_regressor_beats_the_mean_on_unseen_lives(runs, name, cycles):
 def test_the_candidate_becomes_current_only_if_it_is_better(runs, name, expected, cycles, spark):
     lives, folder = runs[name].result()
     lives = lives.set_index("life_id").sort_index()
-    assert list(lives.n_cycles.items()) == list(cycles[cycles.split == "holdout"].groupby("life_id").size().items())
+    assert list(lives.n_cycles.items()) == list(
+        cycles[cycles.split == "holdout"].groupby("life_id").size().items()
+    )
     errors = expected("cycle_errors")
-    np.testing.assert_allclose(lives.deployed_mae, errors.error.abs().groupby(errors.life_id).mean()[lives.index])
+    np.testing.assert_allclose(
+        lives.deployed_mae, errors.error.abs().groupby(errors.life_id).mean()[lives.index]
+    )
     is_better = (lives.candidate_mae - lives.deployed_mae) @ lives.n_cycles < 0
     assert set(lives.is_promoted) == {is_better}
 
     versions = RegressorVersions(Folder(spark, folder))
     assert versions.current == int(is_better)
-    assert pd.read_parquet(f"{versions.location(1).path}/decision.parquet").is_promoted[0] == is_better
+    decision = pd.read_parquet(f"{versions.location(1).path}/decision.parquet")
+    assert decision.is_promoted[0] == is_better
 
 
 @job("isolation_forest_fit")
@@ -138,14 +145,18 @@ def test_the_detector_flags_the_most_unusual_hundredth(runs, name, expected):
     assert abs((rows.anomaly_flag == -1).sum() - 0.01 * len(rows)) <= 1
     values = expected("healthy_values").merge(expected("scaler_fit"))
     outliers = values[(values.value - values.feature_mean).abs() > 3 * values.feature_scale]
-    is_outlier = rows.set_index(["run_id", "seq"]).index.isin(list(zip(outliers.unit, outliers.seq)))
+    is_outlier = rows.set_index(["run_id", "seq"]).index.isin(
+        list(zip(outliers.unit, outliers.seq))
+    )
     assert rows.raw_score[is_outlier].mean() < rows.raw_score[~is_outlier].mean()
 
 
 @job("site_detectors")
 def test_each_site_flags_a_hundredth_of_its_own_training_rows(runs, name, expected):
     rows, folder = runs[name].result()
-    truth = expected("rule_labels").merge(expected("designed_samples")[["device_id", "seq", "site"]])
+    truth = expected("rule_labels").merge(
+        expected("designed_samples")[["device_id", "seq", "site"]]
+    )
     assert len(rows) == len(expected("feature_table"))
     assert len(rows) == len(rows.merge(truth.assign(is_training=truth.fault_label == "Healthy")))
     for _, site in rows.groupby("site"):
@@ -155,7 +166,9 @@ def test_each_site_flags_a_hundredth_of_its_own_training_rows(runs, name, expect
             assert abs((site.anomaly_flag[site.is_training] == -1).sum() - n_training / 100) <= 1
     by_use = rows.groupby("is_training").anomaly_score.mean()
     assert by_use[False] < by_use[True]
-    assert set(pd.read_parquet(folder / "site_offsets.parquet").site) == set(rows.site[rows.has_model])
+    assert set(pd.read_parquet(folder / "site_offsets.parquet").site) == set(
+        rows.site[rows.has_model]
+    )
 
 
 @job("operating_regimes")

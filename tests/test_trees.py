@@ -49,7 +49,9 @@ def _worth(forest: Forest, node: int, row, known) -> float:
     if forest.feature[node] in known:
         child = left if row[forest.feature[node]] <= forest.threshold[node] else right
         return _worth(forest, child, row, known)
-    total = sum(forest.n_samples[child] * _worth(forest, child, row, known) for child in (left, right))
+    total = sum(
+        forest.n_samples[child] * _worth(forest, child, row, known) for child in (left, right)
+    )
     return total / forest.n_samples[node]
 
 
@@ -64,7 +66,9 @@ def _shapley_by_definition(forest: Forest, row) -> np.ndarray:
     contributions = np.zeros(len(row))
     for root in forest.roots:
         players = _features_below(forest, root)
-        subsets = (frozenset(s) for size in range(len(players) + 1) for s in combinations(players, size))
+        subsets = (
+            frozenset(s) for size in range(len(players) + 1) for s in combinations(players, size)
+        )
         worth = {subset: _worth(forest, root, row, subset) for subset in subsets}
         for subset in worth:
             for player in players - subset:
@@ -87,7 +91,9 @@ def test_a_node_table_gives_back_the_same_trees_in_any_row_order():
     forest = _random_forest(1, [4, 0, 7])
     table = forest.to_table(FEATURES, first_id=1000)
     shuffled = table.take(np.random.default_rng(0).permutation(table.num_rows))
-    np.testing.assert_array_equal(Forest.from_table(shuffled, FEATURES).total(ROWS), forest.total(ROWS))
+    np.testing.assert_array_equal(
+        Forest.from_table(shuffled, FEATURES).total(ROWS), forest.total(ROWS)
+    )
 
 
 def test_malformed_and_oversized_trees_are_refused(monkeypatch):
@@ -115,7 +121,9 @@ def test_shapley_values_match_their_definition():
     np.testing.assert_allclose(contributions.T, expected, atol=1e-12)
 
 
-def test_each_latest_fault_is_explained_from_the_row_that_was_scored(cramped, rough_dir, models, tmp_path):
+def test_each_latest_fault_is_explained_from_the_row_that_was_scored(
+    cramped, rough_dir, models, tmp_path
+):
     expected = SqlResults(rough_dir)
     verdicts = expected["fleet_verdicts"].to_pandas(integer_object_nulls=True)
     latest = verdicts[verdicts.color == "red"].sort_values("seq").groupby("unit").last()
@@ -132,13 +140,17 @@ def test_each_latest_fault_is_explained_from_the_row_that_was_scored(cramped, ro
         written = stored[stored.device_id == row.device_id].sort_values("feature_no").contribution
         np.testing.assert_allclose(written, shares, atol=1e-10)
         assert row.top_feature == models.classifier.baseline.features[shares.argmax()]
-        assert (row.top_contribution, row.margin - row.base_margin) == pytest.approx((max(shares), sum(shares)))
+        assert (row.top_contribution, row.margin - row.base_margin) == pytest.approx(
+            (max(shares), sum(shares))
+        )
 
 
 def test_saved_models_give_the_same_verdicts(spark, models, folder, rough_dir):
     for model in (models.detector, models.classifier, models.regressor):
         model.save(folder)
-    assert_same_rows(batch_monitor(spark, rough_dir, model_dir=folder.path), batch_monitor(spark, rough_dir))
+    assert_same_rows(
+        batch_monitor(spark, rough_dir, model_dir=folder.path), batch_monitor(spark, rough_dir)
+    )
     nodes = spark.read.parquet(f"{folder.path}/model_nodes.parquet")
     assert nodes.count() == nodes.select("node_id").distinct().count()
 
