@@ -53,11 +53,12 @@ class Regimes(Trained):
 class RegimeFinder(Trainer):
     """Learns :class:`Regimes` with MLlib, from stored or cached samples that have all sensors.
 
-    k-means can settle in a poor optimum, so the best of several starts is kept.
+    k-means can settle in a poor optimum, so the best of several starts is kept. They are random:
+    MLlib's default start favours far-off points, and tends to spend a regime on a few spikes.
     """
 
     n_regimes: int = 4
-    n_starts: int = 3
+    n_starts: int = 4
     seed: int = 42
     row_keys: Sequence[str] = ("device_id", "seq")
 
@@ -68,7 +69,8 @@ class RegimeFinder(Trainer):
         vectors = assembler.transform(baseline.standardize(samples)).select("features")
 
         def cluster(seed: int) -> tuple[float, list]:
-            model = KMeans(k=self.n_regimes, seed=seed, maxIter=100, tol=1e-3).fit(vectors)
+            trainer = KMeans(k=self.n_regimes, initMode="random", seed=seed, maxIter=100, tol=1e-3)
+            model = trainer.fit(vectors)
             # Rounding hides the last bits, which depend on the order in which tasks finish.
             centres = np.round(model.clusterCenters(), CENTRE_DECIMALS)
             return float(np.float32(model.summary.trainingCost)), sorted(centres.tolist())

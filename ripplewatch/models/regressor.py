@@ -65,7 +65,7 @@ class LifeForest(Trainer):
     n_trees: int = 100
     max_depth: int = 10
     seed: int = 42
-    n_bins: int = 32
+    n_bins: int = 64
     row_keys: Sequence[str] = ("life_id", "cycle_id")
 
     def _fit(self, dataset: DataFrame) -> Regressor:

@@ -62,8 +62,9 @@ def with_model_inputs(
 def with_verdicts(inputs: DataFrame, models: ModelBundle) -> DataFrame:
     """Add the verdict to rows from :func:`with_model_inputs`.
 
-    The decision is made on the unrounded score. The three models run in one Python stage, and
-    Spark leaves out any whose result the job does not select.
+    The decision is made on the unrounded score. ``likely_class`` is the classifier's opinion
+    whatever the status. The three models run in one Python stage, and Spark leaves out any whose
+    result the job does not select.
     """
     rows = inputs.withColumns(
         {
@@ -72,7 +73,7 @@ def with_verdicts(inputs: DataFrame, models: ModelBundle) -> DataFrame:
             "_life": models.regressor.estimate(),
         }
     )
-    rows = rows.withColumn("_fault_type", models.classifier.decode("_diagnosis.class_index"))
+    rows = rows.withColumn("likely_class", models.classifier.decode("_diagnosis.class_index"))
 
     def by_status(healthy: str, faulty: str, buffering: str = "NULL") -> str:
         return f"IF(is_ready, IF(_score < 0, {faulty}, {healthy}), {buffering})"
@@ -82,10 +83,10 @@ def with_verdicts(inputs: DataFrame, models: ModelBundle) -> DataFrame:
         status=by_status(f"'{HEALTHY}'", f"'{FAULT}'", f"'{BUFFERING}'"),
         color=by_status("'green'", "'red'", "'gray'"),
         anomaly_score=f"IF(is_ready, {round_half_even('_score', 3)}, NULL)",
-        fault_type=by_status("'None'", "_fault_type"),
+        fault_type=by_status("'None'", "likely_class"),
         confidence=by_status("NULL", round_half_even("_diagnosis.confidence", 2)),
         rul_prediction=f"IF(is_ready, {round_half_even('_life.rul_prediction', 1)}, NULL)",
-    ).drop("_score", "_diagnosis", "_life", "_fault_type")
+    ).drop("_score", "_diagnosis", "_life")
 
 
 def monitor(series: Series, models: ModelBundle) -> Series:

@@ -22,7 +22,7 @@ from ripplewatch.streaming.monitors import (
     StatusBoardSink,
     VerdictSink,
 )
-from ripplewatch.streaming.retraining import RetrainingSink
+from ripplewatch.streaming.retraining import FLEET_CONTAMINATION, LOOKBACK_BATCHES, RetrainingSink
 from ripplewatch.streaming.rollups import LifeEstimateSink, SensorWindowSink
 from ripplewatch.streaming.runner import Sink, replay, start
 
@@ -106,16 +106,18 @@ def stream_retrain_and_swap(
     source_dir: str | None = None,
     interval: str | None = None,
     retrain_every: int = 1,
-    lookback: int = 10,
+    lookback: int = LOOKBACK_BATCHES,
+    contamination: float = FLEET_CONTAMINATION,
 ) -> DataFrame:
     """Monitor the stream while refitting the baseline and detector on its recent healthy samples.
 
     A new detector takes over every ``retrain_every`` micro-batches, trained on the last
-    ``lookback`` of them. Each verdict names the ``detector_version`` that gave it.
+    ``lookback`` of them to flag the share ``contamination``. Each verdict names the
+    ``detector_version`` that gave it. With a short trigger interval, retrain far less often.
     """
     models = ModelBundle.load(deployed(spark, data_dir, model_dir))
     folder = Folder.or_scratch(spark, output_dir) / "live_retraining"
-    sink = RetrainingSink(folder, models, retrain_every, lookback)
+    sink = RetrainingSink(folder, models, retrain_every, lookback, contamination)
     return _run(sink, data_dir, source_dir, interval)
 
 

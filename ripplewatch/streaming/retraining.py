@@ -10,13 +10,15 @@ from ripplewatch.models.detector import Detector, IsolationForest
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
 from ripplewatch.operators.electrical import NO_FAULT
 from ripplewatch.operators.features import feature_names
-from ripplewatch.operators.monitor import HEALTHY
 from ripplewatch.sources.batch_tables import AppendTable
 from ripplewatch.sources.storage import Folder, cached
 from ripplewatch.streaming.buffers import Arrivals
 from ripplewatch.streaming.monitors import VerdictSink, with_stale
 
 DEPLOYED = 0
+LOOKBACK_BATCHES = 10
+# Load steps and spikes in healthy fleet data would by themselves use up the bench's 1% of alarms.
+FLEET_CONTAMINATION = 0.05
 
 
 class RetrainingSink(VerdictSink):
@@ -27,26 +29,31 @@ class RetrainingSink(VerdictSink):
     repeats the same verdicts. The buffers hold raw readings and are untouched by a switch, and the
     classifier keeps the baseline that it was trained with.
 
-    Training rows are the recent ones that were green, or that the classifier cleared. With green
-    rows alone, every generation would cut off the tails of the one before and grow ever stricter.
+    Training rows are the recent ones in which the classifier sees no fault. Going by the detector's
+    own green verdicts would teach each generation that the faults its parent missed are normal, so
+    those are used only if the classifier has no healthy class.
     """
 
     def __init__(
         self,
         folder: Folder,
         models: ModelBundle,
-        retrain_every: int = 100,
-        lookback: int = 100,
-        trainer: IsolationForest | None = None,
+        retrain_every: int,
+        lookback: int = LOOKBACK_BATCHES,
+        contamination: float = FLEET_CONTAMINATION,
     ):
         super().__init__(folder, models)
         self._deployed = models.detector
         self._retrain_every, self._lookback = retrain_every, lookback
-        self._trainer = trainer or IsolationForest(window=models.window, row_keys=SAMPLE_KEYS)
+        self._trainer = IsolationForest(
+            contamination=contamination, window=models.window, row_keys=SAMPLE_KEYS
+        )
         self._healthy = AppendTable(folder / "healthy_features")
         self._detectors = folder / "detectors"
         self._ready = folder / "detectors_ready"
         self._version = DEPLOYED
+        knows_healthy = NO_FAULT in models.classifier.classes
+        self._is_healthy = f"likely_class = '{NO_FAULT}'" if knows_healthy else "color = 'green'"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % self._retrain_every == 0:
@@ -59,9 +66,8 @@ class RetrainingSink(VerdictSink):
         with cached(self.verdicts(arrivals.accepted, "is_new")) as verdicts:
             rows = derive(with_stale(verdicts, arrivals), detector_version=f"{self._version}L")
             self.output.write(batch_id, rows)
-            is_healthy = f"status = '{HEALTHY}' OR fault_type = '{NO_FAULT}'"
             features = (f"scored.{name}" for name in feature_names(self.models.window))
-            healthy = verdicts.where(f"({is_healthy}) AND scored.seq = seq")
+            healthy = verdicts.where(f"is_ready AND scored.seq = seq AND {self._is_healthy}")
             self._healthy.write(batch_id, healthy.selectExpr(*SAMPLE_KEYS, *features))
 
     def _versions(self) -> list[int]:
