@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
@@ -19,8 +20,7 @@ from ripplewatch.plans import (
     training,
 )
 from ripplewatch.session import session_builder
-
-log = logging.getLogger("ripplewatch")
+from ripplewatch.streaming.runner import Feed
 
 _MODULES = (ingest, features, electrical, lives, training, scoring, evaluation, fleet, live)
 _HELP = {
@@ -28,7 +28,6 @@ _HELP = {
     "output_dir": "folder for the job's tables",
     "model_dir": "model folder (scoring: defaults to the data folder; training: where to save)",
     "source_dir": "landing folder to read instead of the stored table",
-    "interval": 'keep the stream running, with a trigger interval such as "10 seconds"',
 }
 
 
@@ -46,7 +45,11 @@ def _add_option(
     command: argparse.ArgumentParser, job: Callable, argument: inspect.Parameter
 ) -> None:
     flag, default = f"--{argument.name.replace('_', '-')}", argument.default
-    if isinstance(default, tuple):
+    if argument.name == "feed":
+        command.add_argument("--source-dir", help=_HELP["source_dir"])
+        command.add_argument("--interval", help='keep running, with a trigger such as "10 seconds"')
+        command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
+    elif isinstance(default, tuple):
         command.add_argument(flag, type=type(default[0]), nargs="+", default=default)
     elif isinstance(default, (int, float)):
         command.add_argument(flag, type=type(default), default=default, help=f"default {default}")
@@ -74,15 +77,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
+    if "feed" in inspect.signature(job).parameters:
+        feed = Feed(*(options.pop(field.name) for field in fields(Feed)))
+        if not feed.source_dir and (feed.interval or feed.max_files):
+            parser.error("--interval and --max-files need --source-dir")
+        options["feed"] = feed if feed.source_dir else None
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
+    logging.getLogger("ripplewatch").setLevel(logging.INFO)
 
     result = job(session_builder(f"ripplewatch {job.__name__}").getOrCreate(), **options)
-    if result is None:
-        log.info("nothing has arrived yet")
-    elif save:
+    if save:
         result.write.parquet(save)
     else:
         result.show(truncate=False)

@@ -11,6 +11,8 @@ Each is a Parquet table, so models can be inspected with SQL and do not depend o
 pickle format. Training writes the same layout that scoring reads.
 """
 
+import logging
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from ripplewatch.models.forest import MAX_NODES
 from ripplewatch.schema import declared_schema
 from ripplewatch.sources.storage import Folder, publish
 
+log = logging.getLogger(__name__)
+
 MODEL_NAMES = ("detector", "classifier", "regressor")
 NODE_COLUMNS = ", ".join(
     f"{field.name} {field.dataType.simpleString()}"
@@ -67,14 +71,23 @@ def _as_frame(folder: Folder, rows: pa.Table) -> DataFrame:
     return folder.spark.createDataFrame(rows).coalesce(1)
 
 
+def _require_separate_models(folder: Folder) -> None:
+    """Refuse a folder whose models share files, as saving any one part would break the others."""
+    table = folder / "model_nodes.parquet"
+    if any(not name.startswith(("model_name=", "_", ".")) for name in table.names()):
+        raise ModelError(f"{table.path} holds all models in one piece; save to another folder")
+
+
 def write_settings(folder: Folder, table: str, **columns: list) -> None:
+    """Replace one of the small tables."""
+    _require_separate_models(folder)
     publish(_as_frame(folder, pa.table(columns)).to(declared_schema(table)), folder, table)
 
 
 def write_nodes(folder: Folder, model_name: str, nodes: pa.Table, baseline_id: str = "") -> None:
     """Replace one model's nodes and leave the other models alone."""
-    table = folder / "model_nodes.parquet"
-    if any(not name.startswith(("model_name=", "_", ".")) for name in table.names()):
-        raise ModelError(f"{table.path} holds all models in one piece; save to another folder")
+    _require_separate_models(folder)
+    partition = folder / "model_nodes.parquet" / f"model_name={model_name}"
     rows = _as_frame(folder, nodes).withColumn("baseline_id", F.lit(baseline_id))
-    rows.write.mode("overwrite").parquet((table / f"model_name={model_name}").path)
+    rows.write.mode("overwrite").parquet(partition.path)
+    log.info("saved the %s to %s", model_name, folder.path)

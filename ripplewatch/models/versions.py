@@ -26,6 +26,10 @@ class RegressorVersions:
         markers = self._promotions.names()
         return int(markers[-1].rpartition("-")[2]) if markers else ORIGINAL
 
+    @property
+    def has_current(self) -> bool:
+        return (self.location(self.current) / "model_nodes.parquet").exists()
+
     def load_current(self) -> Regressor:
         return Regressor.load(self.location(self.current))
 

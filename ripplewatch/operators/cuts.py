@@ -5,11 +5,12 @@ from a thin random draw of the key and order columns, the *probes*. They decide
 is shared out: any set of cuts gives the same results.
 """
 
+import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplewatch.session import shuffle_width
@@ -24,9 +25,10 @@ MAX_BLOCKS = 65_536
 PROBES_PER_BLOCK = 200
 
 # The default formats would drop microseconds.
-_JSON_OPTIONS = """map(
-    'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    'timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")"""
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_JSON_OPTIONS = (
+    f"map('timestampNTZFormat', '{_MICROSECONDS}', 'timestampFormat', '{_MICROSECONDS}XXX')"
+)
 
 
 def block_rows(rows: DataFrame, n_rows: int, at_least: int = MIN_BLOCK_ROWS) -> int:
@@ -34,7 +36,7 @@ def block_rows(rows: DataFrame, n_rows: int, at_least: int = MIN_BLOCK_ROWS) ->
     spark = rows.sparkSession
     at_least = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(at_least)))
     n_blocks = min(BLOCKS_PER_TASK * shuffle_width(spark), MAX_BLOCKS)
-    return max(at_least, -(-n_rows // n_blocks))
+    return max(at_least, math.ceil(n_rows / n_blocks))
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,7 @@ class Cuts:
     """The size of the table, or an upper bound if it was not counted."""
     starts: tuple[str, ...] = ()
     borrow_from: tuple[str, ...] = ()
+    """For each start, the earlier place from which that block needs rows for its frames."""
     key_hashes: frozenset[int] = frozenset()
     has_flood: bool = False
     """Whether the copies of some single place would fill a block on their own."""
@@ -117,7 +120,7 @@ class Cuts:
             return rows.selectExpr("*", f"0 AS {BLOCK}", f"false AS {BORROWED}")
         place_type = rows.select(*self.keys, *self.order).schema.simpleString()
 
-        def constant(places: Sequence[str]):
+        def constant(places: Sequence[str]) -> Column:
             return F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), f"array<{place_type}>"))
 
         rows = rows.withColumn("_starts", constant(self.starts))

@@ -6,7 +6,11 @@ Three things cross a block boundary:
 * running and whole-series aggregates, through one summary row per block;
 * stretches of consecutive rows, which :mod:`.stretches` joins up afterwards.
 
-All windows of a :class:`Series` share one partitioning, so the rows are shuffled once.
+All windows of a :class:`Series` share one partitioning, so the rows are shuffled once::
+
+    series = Series.split(samples, ["device_id"], overlap=4)
+    smoothed = series.derive(smooth=f"avg(v_out) {series.trailing(5)}")
+    smoothed.with_along(sample_no=POSITION).to_df()
 """
 
 import sys
@@ -126,6 +130,7 @@ class Series:
         return replace(self, rows=rows)
 
     def derive(self, /, **expressions: str) -> "Series":
+        """Add or replace one column for each ``name="SQL"`` argument."""
         return replace(self, rows=derive(self.rows, **expressions))
 
     def where(self, condition: str) -> "Series":

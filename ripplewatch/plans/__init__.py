@@ -8,6 +8,7 @@ They share these optional arguments:
 ``model_dir``
     For a scoring job, the model folder to load; by default the data folder. For a training job,
     where to save the models; by default a scratch folder.
-``source_dir``
-    For a stream, the landing folder to follow. Without it the stored table is replayed.
+``feed``
+    For a stream, the landing folder to follow and at what pace.
+    Without it the stored table is replayed.
 """

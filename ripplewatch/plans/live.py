@@ -1,7 +1,6 @@
 """The streaming jobs.
 
-Each one follows the Parquet files landing in ``source_dir`` until it has caught up, or for good if
-given a trigger ``interval`` such as ``"10 seconds"``. Without a source it replays the stored table.
+Each one follows a ``feed`` of landing files, or without one replays the stored table.
 Started again on the same ``output_dir``, it resumes where it stopped.
 """
 
@@ -24,18 +23,20 @@ from ripplewatch.streaming.monitors import (
 )
 from ripplewatch.streaming.retraining import FLEET_CONTAMINATION, LOOKBACK_BATCHES, RetrainingSink
 from ripplewatch.streaming.rollups import LifeEstimateSink, SensorWindowSink
-from ripplewatch.streaming.runner import Sink, replay, start
+from ripplewatch.streaming.runner import Feed, Sink, replay, start
 
 # The order in which a stored table is replayed. Only for telemetry does it affect the result.
 _ARRIVAL_COLUMNS = {"telemetry": "ingest_id", "life_samples": "seq", "csv_files": "file_id"}
 
 
-def _run(sink: Sink, data_dir: str, source_dir: str | None, interval: str | None) -> DataFrame:
+def _run(sink: Sink, data_dir: str, feed: Feed | None) -> DataFrame:
     spark = sink.folder.spark
-    if source_dir is None:
+    if feed is None:
         rows = read_table(spark, data_dir, sink.table, sink.columns)
         return replay(sink, rows, _ARRIVAL_COLUMNS[sink.table])
-    start(sink, Folder(spark, source_dir), interval).awaitTermination()
+    if not feed.interval and not Folder(spark, feed.source_dir).has_data():
+        raise FileNotFoundError(f"nothing has landed in {feed.source_dir}")
+    start(sink, feed).awaitTermination()
     return sink.result()
 
 
@@ -44,8 +45,7 @@ def stream_monitor(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    feed: Feed | None = None,
 ) -> DataFrame:
     """Give every arriving row its verdict, from a 20-sample buffer per device.
 
@@ -53,7 +53,7 @@ def stream_monitor(
     """
     models = ModelBundle.load(deployed(spark, data_dir, model_dir))
     sink = VerdictSink(Folder.or_scratch(spark, output_dir) / "live_monitor", models)
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)
 
 
 def stream_status_board(
@@ -61,13 +61,12 @@ def stream_status_board(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    feed: Feed | None = None,
 ) -> DataFrame:
     """Keep each device's newest readings and verdict, formatted for the operator's display."""
     models = ModelBundle.load(deployed(spark, data_dir, model_dir))
     sink = StatusBoardSink(Folder.or_scratch(spark, output_dir) / "live_status", models)
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)
 
 
 def stream_alerts(
@@ -75,13 +74,12 @@ def stream_alerts(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    feed: Feed | None = None,
 ) -> DataFrame:
     """Raise operator alerts at the display's pace: one check for every ten samples of a device."""
     models = ModelBundle.load(deployed(spark, data_dir, model_dir))
     sink = AlertSink(Folder.or_scratch(spark, output_dir) / "live_alerts", models)
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)
 
 
 def stream_baseline(
@@ -89,13 +87,12 @@ def stream_baseline(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    feed: Feed | None = None,
 ) -> DataFrame:
     """Keep a running picture of each device's normal readings, from its healthy samples only."""
     models = ModelBundle.load(deployed(spark, data_dir, model_dir))
     sink = DeviceBaselineSink(Folder.or_scratch(spark, output_dir) / "live_baseline", models)
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)
 
 
 def stream_retrain_and_swap(
@@ -103,8 +100,7 @@ def stream_retrain_and_swap(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    feed: Feed | None = None,
     retrain_every: int = 1,
     lookback: int = LOOKBACK_BATCHES,
     contamination: float = FLEET_CONTAMINATION,
@@ -118,7 +114,7 @@ def stream_retrain_and_swap(
     models = ModelBundle.load(deployed(spark, data_dir, model_dir))
     folder = Folder.or_scratch(spark, output_dir) / "live_retraining"
     sink = RetrainingSink(folder, models, retrain_every, lookback, contamination)
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)
 
 
 def stream_cycle_rul(
@@ -126,70 +122,49 @@ def stream_cycle_rul(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    feed: Feed | None = None,
 ) -> DataFrame:
     """Follow running life tests, estimating each unit's life from its newest complete burst."""
     regressor = RegressorVersions(deployed(spark, data_dir, model_dir)).load_current()
     sink = LifeEstimateSink(Folder.or_scratch(spark, output_dir) / "live_life_tests", regressor)
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)
 
 
 def stream_features(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Publish the model inputs of each arriving sample, with its buffer's warm-up state."""
     sink = FeatureSink(Folder.or_scratch(spark, output_dir) / "live_features")
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)
 
 
 def stream_bad_records(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Divert stale rows and bad readings to a dead-letter table while the stream goes on."""
     sink = DeadLetterSink(Folder.or_scratch(spark, output_dir) / "live_screening")
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)
 
 
 def stream_history(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Keep each device's last 200 samples for the operator's charts."""
     sink = HistorySink(Folder.or_scratch(spark, output_dir) / "live_history")
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)
 
 
 def stream_sensor_windows(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Roll the stream up into one-second summaries per device, corrected by late samples."""
     sink = SensorWindowSink(Folder.or_scratch(spark, output_dir) / "live_windows")
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)
 
 
 def stream_csv_merge(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    source_dir: str | None = None,
-    interval: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Load CSV captures as they are uploaded, a new upload replacing the rows of its older ones."""
     sink = CaptureSink(Folder.or_scratch(spark, output_dir) / "live_captures")
-    return _run(sink, data_dir, source_dir, interval)
+    return _run(sink, data_dir, feed)

@@ -191,10 +191,9 @@ def rul_retrain_and_promote(
     The candidate is saved as a new version, with both held-out errors and the decision. A model
     folder that is still empty starts out with the data folder's regressor.
     """
-    models = Folder.or_scratch(spark, model_dir)
-    if not (models / "model_nodes.parquet").exists():
-        RegressorVersions(Folder(spark, data_dir)).load_current().save(models)
-    versions = RegressorVersions(models)
+    versions = RegressorVersions(Folder.or_scratch(spark, model_dir))
+    if not versions.has_current:
+        versions.promote(versions.add(RegressorVersions(Folder(spark, data_dir)).load_current()))
     incumbent = versions.load_current()
 
     train, holdout = _sides(split_cycles(spark, data_dir))

@@ -96,16 +96,21 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _written(rows: DataFrame, path: str, mode: str) -> DataFrame:
+    rows.write.mode(mode).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def publish(rows: DataFrame, folder: Folder, table: str) -> DataFrame:
     """Write ``<table>.parquet`` into ``folder``, replacing an earlier run's, and read it back."""
     path = (folder / f"{table}.parquet").path
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    log.info("writing %s", path)
+    return _written(rows, path, "overwrite")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where losing an executor cannot lose them."""
-    return publish(rows, Folder.scratch(rows.sparkSession, "stage"), "rows")
+    return _written(rows, (Folder.scratch(rows.sparkSession, "stage") / "rows").path, "error")
 
 
 @contextmanager

@@ -1,6 +1,8 @@
 """Tables that take in the landed telemetry one day at a time."""
 
 import datetime
+import logging
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,8 +24,10 @@ from ripplewatch.sources.storage import Folder, materialize
 from ripplewatch.sources.tables import DELIVERY_KEYS
 from ripplewatch.streaming.buffers import MIN_BLOCK_ROWS
 
+log = logging.getLogger(__name__)
 
-class DailyLoader:
+
+class DailyLoader(ABC):
     """Loads each day once.
 
     A day counts as loaded when its marker is in the ledger, which is written last. A load that
@@ -50,6 +54,7 @@ class DailyLoader:
             require_schema(deliveries.schema, declared_schema("telemetry", self.columns), str(day))
             self._merge(deliveries.selectExpr(*self.columns), load_no=len(loaded))
             self._ledger.mark(day.isoformat())
+            log.info("loaded %s into %s", day, self.folder.path)
 
     def catch_up(self, telemetry: DataFrame) -> DataFrame:
         """Load the days of ``received_at`` that are not loaded yet, oldest first."""
@@ -73,11 +78,13 @@ class DailyLoader:
         n_loads = len(self.loaded_days)
         return self._read(before=n_loads) if n_loads else None
 
+    @abstractmethod
     def _merge(self, deliveries: DataFrame, load_no: int) -> None:
-        raise NotImplementedError
+        """Write what one load changes, reading only the loads before it."""
 
+    @abstractmethod
     def _read(self, before: int) -> DataFrame:
-        raise NotImplementedError
+        """The table as it stood before a load."""
 
 
 class SampleLoader(DailyLoader):

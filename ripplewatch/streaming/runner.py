@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ripplewatch.functions.numeric import double
 from ripplewatch.schema import declared_schema, require_schema
@@ -26,33 +28,35 @@ class Sink(Protocol):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None: ...
 
-    def result(self) -> DataFrame | None:
-        """What it has built so far, or None before the first batch."""
+    def result(self) -> DataFrame:
+        """What it has built so far. There must have been at least one batch."""
 
 
-def read_stream(
-    source: Folder, table: str, columns: Sequence[str], max_files: int | None = None
-) -> DataFrame:
-    """The Parquet files landing in ``source``, which must land in order of arrival.
+@dataclass(frozen=True)
+class Feed:
+    """A landing folder of Parquet files, which must land in the order of their rows' arrival."""
 
-    Files that are already there are checked against the declared schema before anything starts.
-    """
-    schema = declared_schema(table, columns)
-    if source.has_data():
-        require_schema(source.spark.read.parquet(source.path).schema, schema, source.path)
-    reader = source.spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source.path)
-
-
-def start(
-    sink: Sink, source: Folder, interval: str | None = None, max_files: int | None = None
-) -> StreamingQuery:
-    """Start or resume a stream. Without an ``interval`` it stops when it has caught up."""
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    source_dir: str
+    interval: str | None = None
+    """How often to look for files, such as ``"10 seconds"``. Without it, stop once caught up."""
+    max_files: int | None = None
+    """The most files in one micro-batch."""
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The folder as a stream, after checking the files already there against ``schema``."""
+        if Folder(spark, self.source_dir).has_data():
+            require_schema(spark.read.parquet(self.source_dir).schema, schema, self.source_dir)
+        reader = spark.readStream.schema(schema)
+        if self.max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
+        return reader.parquet(self.source_dir)
+
+
+def start(sink: Sink, feed: Feed) -> StreamingQuery:
+    """Start a stream, or resume it from the sink's checkpoint."""
+    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     return (
-        read_stream(source, sink.table, sink.columns, max_files)
+        feed.read(sink.folder.spark, declared_schema(sink.table, sink.columns))
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", (sink.folder / "checkpoint").path)
         .trigger(**trigger)
@@ -75,7 +79,7 @@ def replay(
         rows = rows if landed is None else rows.where(rows[arrival] > landed)
     for instalment in _instalments(rows, arrival, n_instalments):
         instalment.write.mode("append").parquet(landing.path)
-        start(sink, landing).awaitTermination()
+        start(sink, Feed(landing.path)).awaitTermination()
     return sink.result()
 
 

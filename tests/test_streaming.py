@@ -23,7 +23,7 @@ from ripplewatch.streaming.monitors import (
 )
 from ripplewatch.streaming.retraining import RetrainingSink
 from ripplewatch.streaming.rollups import LifeEstimateSink, SensorWindowSink
-from ripplewatch.streaming.runner import replay, start
+from ripplewatch.streaming.runner import Feed, replay, start
 from tests.helpers import SqlResults, assert_same_rows, run_ahead, tuples
 
 SINKS = {
@@ -97,7 +97,7 @@ def test_a_running_stream_takes_files_as_they_land_and_sorts_every_row(
     telemetry, landing = read_table(spark, rough_dir, "telemetry"), folder / "landing"
     landing.mark("_empty")
     sink = DeadLetterSink(folder / "out")
-    query = start(sink, landing, interval="100 milliseconds", max_files=1)
+    query = start(sink, Feed(landing.path, interval="100 milliseconds", max_files=1))
     try:
         for arrived in ("ingest_id < 1e13", "ingest_id >= 1e13"):
             telemetry.where(arrived).write.mode("append").parquet(landing.path)
@@ -113,7 +113,7 @@ def test_a_running_stream_takes_files_as_they_land_and_sorts_every_row(
 def test_a_stream_refuses_files_of_another_schema(spark, rough_dir, folder):
     read_table(spark, rough_dir, "telemetry").drop("v_out").write.parquet((folder / "landing").path)
     with pytest.raises(SchemaError, match="v_out"):
-        start(HistorySink(folder / "out"), folder / "landing")
+        start(HistorySink(folder / "out"), Feed((folder / "landing").path))
 
 
 def test_retraining_switches_detectors_without_touching_the_buffers(

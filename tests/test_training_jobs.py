@@ -131,8 +131,8 @@ def test_the_candidate_becomes_current_only_if_it_is_better(runs, name, expected
     assert set(lives.is_promoted) == {is_better}
 
     versions = RegressorVersions(Folder(spark, folder))
-    assert versions.current == int(is_better)
-    decision = pd.read_parquet(f"{versions.location(1).path}/decision.parquet")
+    assert versions.current == (2 if is_better else 1)
+    decision = pd.read_parquet(f"{versions.location(2).path}/decision.parquet")
     assert decision.is_promoted[0] == is_better
 
 

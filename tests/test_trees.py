@@ -174,9 +174,10 @@ def test_trees_are_not_loaded_against_another_baseline(models, folder):
 
 def test_saving_one_model_never_destroys_a_table_that_holds_the_others(small_dir, models, folder):
     copy_models(small_dir, folder.path)
+    shifted = replace(models.detector.baseline, means=(0.0,) * 18)
     with pytest.raises(ModelError, match="another folder"):
-        models.regressor.save(folder)
-    ModelBundle.load(folder)
+        replace(models.detector, baseline=shifted).save(folder)
+    assert ModelBundle.load(folder).detector.baseline == models.detector.baseline
 
 
 def test_a_version_is_used_only_once_it_is_promoted(small_dir, models, folder):
