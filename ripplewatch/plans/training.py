@@ -99,11 +99,11 @@ def _train_health_models(spark: SparkSession, data_dir: str, models: Folder) ->
     baseline = Baseline.for_training(healthy)
     detector, classifier = concurrently(
         spark,
-        lambda: _saved(IsolationForest(baseline=baseline).fit(healthy), models, labelled),
+        lambda: IsolationForest(baseline=baseline).fit(healthy),
         lambda: BoostedTrees(baseline).fit(labelled),
     )
-    # Both models save the baseline that they share, so they must not be saved at the same time.
-    classifier = _saved(classifier, models, labelled)
+    # Nothing is saved until both are trained, so a failed training leaves the folder as it was.
+    detector, classifier = _saved(detector, models, labelled), _saved(classifier, models, labelled)
     scored = materialize(
         classifier.transform(detector.transform(labelled)).selectExpr(
             "run_id",
