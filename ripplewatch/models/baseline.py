@@ -80,11 +80,9 @@ class Baseline:
         return cls(*(tuple(row[field] for row in rows) for field in fields), window)
 
     @classmethod
-    def for_training(
-        cls, rows: DataFrame, names: Sequence[str] | None = None, window: int = MODEL_WINDOW
-    ) -> "Baseline":
-        """The :func:`settled` baseline of ``rows``."""
-        statistics = column_statistics(rows, names or feature_names(window))
+    def for_training(cls, features: DataFrame, window: int = MODEL_WINDOW) -> "Baseline":
+        """The :func:`settled` baseline of some feature rows."""
+        statistics = column_statistics(features, feature_names(window))
         return cls.from_rows(settled(statistics).collect(), window)
 
     @classmethod

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ripplewatch.functions.columns import derive, named
 from ripplewatch.functions.numeric import double
 from ripplewatch.models.base import Trained, Trainer, in_fixed_order
-from ripplewatch.models.baseline import Baseline
+from ripplewatch.models.baseline import Baseline, column_statistics
 from ripplewatch.schema import SENSORS
 from ripplewatch.session import concurrently
 from ripplewatch.sources.storage import cached
@@ -64,7 +64,7 @@ class RegimeFinder(Trainer):
 
     def _fit(self, dataset: DataFrame) -> Regimes:
         samples = in_fixed_order(dataset, self.row_keys, "there are no samples to cluster")
-        baseline = Baseline.for_training(dataset, SENSORS)
+        baseline = Baseline.from_rows(column_statistics(dataset, SENSORS).collect())
         assembler = VectorAssembler(inputCols=list(SENSORS), outputCol="features")
         vectors = assembler.transform(baseline.standardize(samples)).select("features")
 

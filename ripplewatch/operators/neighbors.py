@@ -1,7 +1,7 @@
 """An exact nearest-neighbour join for points with a few coordinates.
 
-The candidates are packed into equally full cells by sorting on one coordinate after another
-(sort-tile-recursive packing: Leutenegger, Lopez and Edgington, ICDE 1997). Every level's bounding
+The candidates are divided into equally full cells, level by level, each cell along the coordinate
+in which it varies most (a k-d tree: Friedman, Bentley and Finkel, 1977). Every level's bounding
 boxes are a table. A query first searches the cell nearest to it, which bounds the distance of its
 last neighbour, and then exactly those other cells whose box lies within that distance.
 """
@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from ripplewatch.functions.columns import named
+from ripplewatch.functions.columns import derive, named
 from ripplewatch.operators.joins import SHARD, cogroup_in_shards, lookup
 from ripplewatch.operators.ordering import top_rows
 from ripplewatch.operators.series import LENGTH, POSITION, Series
 from ripplewatch.sources.storage import materialize
 
 CELL_POINTS = 1024
-MAX_FANOUT = 16
+MAX_FANOUT = 6
 QUERIES_PER_TASK = 50_000
 QUERIES_PER_STEP = 128
 
@@ -68,23 +68,15 @@ class _CellIndex:
 
     @classmethod
     def build(cls, points: DataFrame, axes: list[str], cell_points: int) -> "_CellIndex":
-        spreads = (f"percentile_approx({axis}, array(0.1, 0.9), 100)" for axis in axes)
-        n_points, *deciles = points.selectExpr("count(*)", *spreads).first()
-        n_cells = max(1, n_points // cell_points)
-        n_levels = math.ceil(math.log(n_cells, MAX_FANOUT))
-        levels = []
-        widths = {axis: np.ptp(ends or [0]) for axis, ends in zip(axes, deciles)}
-        for levels_left in range(n_levels, 0, -1):
-            fanout = round(n_cells ** (1 / levels_left))
-            axis = max(widths, key=widths.get)
-            widths[axis] /= fanout
+        n_cells = max(1, points.count() // cell_points)
+        cells, levels = _cells(points, axes), []
+        for levels_left in range(math.ceil(math.log(n_cells, MAX_FANOUT)), 0, -1):
+            fanout = min(MAX_FANOUT, round(n_cells ** (1 / levels_left)))
             n_cells /= fanout
-            placed = Series.split(points, ["cell"], [axis, *(a for a in axes if a != axis)])
-            tiled = placed.with_along(position=POSITION, length=LENGTH).derive(
-                cell=f"cell * {fanout} + {fanout} * position DIV length"
-            )
-            points = materialize(tiled.rows.select(*points.columns))
-            levels.append(materialize(_boxes(points, axes, fanout)))
+            points = _divided(points, cells, axes, fanout)
+            cells = _cells(points, axes)
+            parts = cells.selectExpr(f"cell DIV {fanout} AS cell", "struct(*) AS box")
+            levels.append(parts.groupBy("cell").agg(F.collect_list("box").alias("boxes")))
         return cls(axes, points, levels)
 
     def _gap(self, box: str) -> str:
@@ -94,7 +86,7 @@ class _CellIndex:
 
     def _descend(self, queries: DataFrame, choose: str) -> DataFrame:
         for level in self.levels:
-            width = MAX_FANOUT * (2 * len(self.axes) + 1)
+            width = MAX_FANOUT * (2 * len(self.axes) + 2)
             with_boxes = lookup(queries, level, ["cell"], spread_by=["query"], width=width)
             queries = with_boxes.selectExpr("* EXCEPT (cell, boxes)", f"{choose} AS cell")
         return queries
@@ -135,11 +127,22 @@ class _CellIndex:
         return cells.applyInArrow(search_cell, returns)
 
 
-def _boxes(points: DataFrame, axes: Sequence[str], fanout: int) -> DataFrame:
+def _cells(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each cell's bounding box, and the number of the axis along which its points vary most."""
     ends = {f"low_{a}": f"min({a})" for a in axes} | {f"high_{a}": f"max({a})" for a in axes}
-    boxes = points.groupBy("cell").agg(*named(**ends))
-    by_parent = boxes.selectExpr(f"cell DIV {fanout} AS cell", "struct(*) AS box").groupBy("cell")
-    return by_parent.agg(F.collect_list("box").alias("boxes"))
+    spreads = f"array({', '.join(f'var_pop({axis})' for axis in axes)})"
+    widest = f"array_position({spreads}, array_max({spreads})) - 1"
+    return materialize(points.groupBy("cell").agg(*named(**ends, widest=widest)))
+
+
+def _divided(points: DataFrame, cells: DataFrame, axes: Sequence[str], fanout: int) -> DataFrame:
+    """Cut every cell across its widest axis into ``fanout`` equally full ones."""
+    located = lookup(points, cells.select("cell", "widest"), ["cell"], spread_by=["neighbor"])
+    located = derive(located, along=f"array({', '.join(axes)})[widest]")
+    series = Series.split(located, ["cell"], ["along", *axes])
+    placed = series.with_along(position=POSITION, length=LENGTH).rows
+    divided = derive(placed, cell=f"cell * {fanout} + {fanout} * position DIV length")
+    return materialize(divided.select(*points.columns))
 
 
 def _matrix(rows: pa.Table, axes: Sequence[str]) -> np.ndarray:
