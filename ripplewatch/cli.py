@@ -28,6 +28,7 @@ _HELP = {
     "output_dir": "folder for the job's tables",
     "model_dir": "model folder (scoring: defaults to the data folder; training: where to save)",
     "source_dir": "landing folder to read instead of the stored table",
+    "last_day": "the last day to load, as YYYY-MM-DD",
 }
 
 

@@ -50,15 +50,16 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def incremental_feature_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_day: str | None = None
 ) -> DataFrame:
     """Build the feature table day by day, repairing the frames that late samples fall into.
 
     ``ready_on`` is the day on which the last sample of a row's frame arrived. Run again on the same
-    output folder, it loads only the days that it has not seen.
+    output folder, it loads only the days that it has not seen, so name the ``last_day`` that is
+    complete if the newest one is not.
     """
     loader = FeatureLoader(Folder.or_scratch(spark, output_dir) / "daily_features")
-    return loader.catch_up(read_table(spark, data_dir, "telemetry", loader.columns))
+    return loader.catch_up(read_table(spark, data_dir, "telemetry", loader.columns), last_day)
 
 
 def power_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,15 +136,16 @@ def bench_log_import(
 
 
 def telemetry_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_day: str | None = None
 ) -> DataFrame:
     """Merge each day's deliveries into a table with one clean row per sample.
 
     The first delivery supplies the values. Later ones are counted and flagged if they disagree.
-    Run again on the same output folder, it loads only the days that it has not seen.
+    Run again on the same output folder, it loads only the days that it has not seen, so name the
+    ``last_day`` that is complete if the newest one is not.
     """
     loader = SampleLoader(Folder.or_scratch(spark, output_dir) / "clean_telemetry")
-    return loader.catch_up(read_table(spark, data_dir, "telemetry"))
+    return loader.catch_up(read_table(spark, data_dir, "telemetry"), last_day)
 
 
 def telemetry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

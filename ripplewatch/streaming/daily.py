@@ -56,19 +56,26 @@ class DailyLoader(ABC):
             self._ledger.mark(day.isoformat())
             log.info("loaded %s into %s", day, self.folder.path)
 
-    def catch_up(self, telemetry: DataFrame) -> DataFrame:
-        """Load the days of ``received_at`` that are not loaded yet, oldest first."""
+    def catch_up(self, telemetry: DataFrame, last_day: str | None = None) -> DataFrame:
+        """Load the days of ``received_at`` that are not loaded yet, oldest first.
+
+        A loaded day is never looked at again, so while one is still arriving, give the last
+        complete one as ``last_day``, such as ``"2025-03-15"``.
+        """
         spark = self.folder.spark
         dated = derive(telemetry, day="to_date(received_at)")
+        pending = dated.where(~dated.day.isin(self.loaded_days))
+        if last_day:
+            pending = pending.where(dated.day <= datetime.date.fromisoformat(last_day))
         # One pass sorts the rows into days, so that a load does not scan the other days.
         staged = Folder.scratch(spark, "days") / "days"
-        dated.where(~dated.day.isin(self.loaded_days)).write.partitionBy("day").parquet(staged.path)
+        pending.write.partitionBy("day").parquet(staged.path)
         for name in staged.names():
             if name.startswith("day="):
                 deliveries = spark.read.schema(telemetry.schema).parquet((staged / name).path)
                 self.load_day(datetime.date.fromisoformat(name.removeprefix("day=")), deliveries)
         if not self.loaded_days:
-            # There is no telemetry at all, so create the table empty.
+            # There is nothing to load yet, so create the table empty.
             self._merge(telemetry.selectExpr(*self.columns), load_no=0)
             return self._read(before=1)
         return self.result()

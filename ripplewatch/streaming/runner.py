@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ripplewatch.functions.numeric import double
 from ripplewatch.schema import declared_schema, require_schema
+from ripplewatch.sources.batch_tables import AppendTable
 from ripplewatch.sources.storage import Folder
 
 MIN_INSTALMENTS = 3
@@ -34,7 +35,7 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class Feed:
-    """A landing folder of Parquet files, which must land in the order of their rows' arrival."""
+    """A folder in which Parquet files land, at any depth, in the order of their rows' arrival."""
 
     source_dir: str
     interval: str | None = None
@@ -45,8 +46,9 @@ class Feed:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The folder as a stream, after checking the files already there against ``schema``."""
         if Folder(spark, self.source_dir).has_data():
-            require_schema(spark.read.parquet(self.source_dir).schema, schema, self.source_dir)
-        reader = spark.readStream.schema(schema)
+            landed = spark.read.parquet(self.source_dir, recursiveFileLookup=True)
+            require_schema(landed.schema, schema, self.source_dir)
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.max_files is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.parquet(self.source_dir)
@@ -73,13 +75,14 @@ def replay(
     stops after each one and resumes from its checkpoint for the next. A replay that was
     interrupted goes on with the rows that had not landed yet.
     """
-    landing = sink.folder / "landing"
-    if landing.has_data():
-        (landed,) = landing.spark.read.parquet(landing.path).selectExpr(f"max({arrival})").first()
-        rows = rows if landed is None else rows.where(rows[arrival] > landed)
-    for instalment in _instalments(rows, arrival, n_instalments):
-        instalment.write.mode("append").parquet(landing.path)
-        start(sink, Feed(landing.path)).awaitTermination()
+    landing = AppendTable(sink.folder / "landing")
+    if (landed := landing.read()) is not None:
+        (reached,) = landed.selectExpr(f"max({arrival})").first()
+        rows = rows if reached is None else rows.where(rows[arrival] > reached)
+    instalments = _instalments(rows, arrival, n_instalments)
+    for number, instalment in enumerate(instalments, start=len(landing.batch_ids())):
+        landing.write(number, instalment)
+        start(sink, Feed(landing.folder.path)).awaitTermination()
     return sink.result()
 
 

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ripplewatch.operators.features import extract_features, feature_names
 from ripplewatch.schema import SchemaError
 from ripplewatch.session import small_table
 from ripplewatch.sources.batch_tables import AppendTable, HistoryTable, UpsertTable
@@ -172,6 +173,15 @@ def test_days_may_come_in_any_order_twice_or_be_interrupted(
         assert_same_rows(loader_type(folder).catch_up(telemetry), expected[job])
 
 
+def test_after_each_day_the_features_are_those_of_all_rows_so_far(cramped, rough_dir, tmp_path):
+    telemetry = read_table(cramped, rough_dir, "telemetry")
+    loader = FeatureLoader(Folder(cramped, tmp_path))
+    columns = ("device_id", "seq", *feature_names())
+    for day in ("2025-03-09", "2025-03-10"):
+        so_far = extract_features(telemetry.where(f"to_date(received_at) <= '{day}'"), "device_id")
+        assert_same_rows(loader.catch_up(telemetry, day).select(*columns), so_far.select(*columns))
+
+
 def test_a_load_with_a_mistyped_column_is_refused(spark, rough_dir, folder):
     telemetry = read_table(spark, rough_dir, "telemetry")
     with pytest.raises(SchemaError, match="seq must be bigint but is int"):
