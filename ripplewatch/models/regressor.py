@@ -13,6 +13,7 @@ from ripplewatch.models.base import ModelError, Trained, Trainer, in_fixed_order
 from ripplewatch.models.forest import MAX_NODES, Forest
 from ripplewatch.models.store import first_node_id, read_nodes, write_nodes
 from ripplewatch.operators.features import LIFE_FEATURES
+from ripplewatch.session import task_heap_mb
 from ripplewatch.sources.storage import Folder
 
 
@@ -80,6 +81,8 @@ class LifeForest(Trainer):
             featureSubsetStrategy="all",
             # Tasks then remember each row's node, and need not be sent the growing trees.
             cacheNodeIds=True,
+            # MLlib's default of 256 MB of split statistics per task would exhaust a small heap.
+            maxMemoryInMB=min(256, 1 + task_heap_mb(dataset.sparkSession) // 8),
         )
         model = trainer.fit(vectors.transform(cycles))
         return Regressor(_as_forest(dataset.sparkSession, model))
