@@ -99,6 +99,7 @@ class HistoryTable(AppendTable):
             stored = ends.groupBy("device_id", "batch_id").agg(*extent)
             hit = stored.join(device_spans(rows), "device_id")
             hit = hit.where("low <= span_end AND high >= span_start").select("batch_id").distinct()
+            # One row per load at most.
             skippable -= {row.batch_id for row in hit.collect()}
         return self._read([*map(self._batch, whole - skippable), *map(self._ends, skippable)])
 

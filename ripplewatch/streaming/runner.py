@@ -7,8 +7,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
+from ripplewatch.functions.columns import derive
 from ripplewatch.functions.numeric import double
 from ripplewatch.schema import declared_schema, require_schema
 from ripplewatch.sources.batch_tables import AppendTable
@@ -51,7 +52,13 @@ class Feed:
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.max_files is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(self.source_dir)
+        # A column that a later file lacks reads as null, which an id or a counter never is.
+        ids = {
+            name: f"coalesce({name}, raise_error('a landed file has no {name}'))"
+            for name in schema.names
+            if schema[name].dataType == LongType()
+        }
+        return derive(reader.parquet(self.source_dir), **ids)
 
 
 def start(sink: Sink, feed: Feed) -> StreamingQuery:

@@ -117,6 +117,18 @@ def test_a_stream_refuses_files_of_another_schema(spark, rough_dir, folder):
         start(HistorySink(folder / "out"), Feed((folder / "landing").path))
 
 
+def test_a_running_stream_stops_at_a_file_without_its_keys(spark, rough_dir, folder):
+    landing = folder / "landing"
+    landing.mark("_empty")
+    query = start(HistorySink(folder / "out"), Feed(landing.path, interval="100 milliseconds"))
+    try:
+        read_table(spark, rough_dir, "telemetry").drop("seq").write.parquet(landing.path, "append")
+        with pytest.raises(StreamingQueryException, match="has no seq"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def test_retraining_switches_detectors_without_touching_the_buffers(
     spark, small_dir, models, folder
 ):
