@@ -90,7 +90,7 @@ def _standardized(features: DataFrame, scaler: DataFrame, row_keys: Sequence[str
     """Feature rows in the units of their site's baseline, with its number of training rows."""
     in_order = "sort_array(collect_list(struct(feature_no, feature_mean, feature_scale)))"
     per_site = scaler.groupBy("site", "n_rows").agg(*named(baseline=in_order))
-    rows = lookup(features, per_site, ["site"], row_keys, "left", width=4 * len(FEATURES))
+    rows = lookup(features, per_site, ["site"], row_keys, "left")
     z_scores = {
         name: f"({name} - baseline[{no}].feature_mean) / baseline[{no}].feature_scale"
         for no, name in enumerate(FEATURES)

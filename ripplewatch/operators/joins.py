@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ripplewatch.functions.columns import derive
 from ripplewatch.operators.cuts import block_rows
@@ -12,8 +13,8 @@ from ripplewatch.sources.storage import materialize
 SHARD = "_shard"
 _SALT = "_salt"
 
-BROADCAST_CELLS_SETTING = "spark.ripplewatch.maxBroadcastCells"
-BROADCAST_CELLS = 4_000_000
+BROADCAST_BYTES_SETTING = "spark.ripplewatch.maxBroadcastBytes"
+BROADCAST_BYTES = 16 * 2**20
 
 
 def lookup(
@@ -22,23 +23,56 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    width: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key.
 
-    The table is counted and broadcast if it is small. Otherwise the crowded keys are salted by the
-    ``spread_by`` columns, which must vary among the rows of one key. If the table holds arrays,
-    ``width`` must give the most values that one of its rows can have.
+    The table is measured and broadcast if it is small; otherwise this is a :func:`salted_join`.
     """
-    keys = list(keys)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_CELLS_SETTING, str(BROADCAST_CELLS)))
-    if table.count() * (width or len(table.columns)) <= limit:
-        return rows.join(F.broadcast(table), keys, how)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    row_bytes = sum(_bytes_of(table[field.name], field.dataType) for field in table.schema)
+    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """What a value takes in one of Spark's rows: a slot of eight bytes, and its contents."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return slot + sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        filled = F.aggregate(value, slot, lambda sum_, x: sum_ + _bytes_of(x, kind.elementType))
+        return F.coalesce(filled, slot)
+    if isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    return slot
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` of any size, dividing each crowded key among several tasks.
 
-    loads = materialize(rows.groupBy(*keys).count())
-    n_rows = loads.agg(F.sum("count")).first()[0] or 0
+    The ``spread_by`` columns must vary among the rows of one key. A caller that has already
+    counted the rows of each key passes the ``keys`` and their ``count`` as ``loads``.
+    """
+    keys = list(keys)
+    if loads is None:
+        loads = materialize(rows.groupBy(*keys).count())
+    n_rows, largest = (x or 0 for x in loads.agg(F.sum("count"), F.max("count")).first())
+    part_rows = block_rows(rows, n_rows)
+    if largest <= part_rows:
+        return rows.join(table, keys, how)
     # A crowded key holds more than a block, so there are fewer than MAX_BLOCKS of them.
-    crowded = F.broadcast(_part_counts(loads, block_rows(rows, n_rows), _SALT))
+    crowded = F.broadcast(_part_counts(loads.select(*keys, "count"), part_rows, _SALT))
     rows = _in_one_part(rows.join(crowded, keys, "left"), spread_by, _SALT)
     table = _in_every_part(table.join(crowded, keys, "left"), _SALT)
     return rows.join(table, [*keys, _SALT], how).drop(_SALT)

@@ -86,8 +86,7 @@ class _CellIndex:
 
     def _descend(self, queries: DataFrame, choose: str) -> DataFrame:
         for level in self.levels:
-            width = MAX_FANOUT * (2 * len(self.axes) + 2)
-            with_boxes = lookup(queries, level, ["cell"], spread_by=["query"], width=width)
+            with_boxes = lookup(queries, level, ["cell"], spread_by=["query"])
             queries = with_boxes.selectExpr("* EXCEPT (cell, boxes)", f"{choose} AS cell")
         return queries
 

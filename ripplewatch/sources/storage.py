@@ -3,14 +3,16 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 REPORT_LOG_ROWS = 50
+_STEP_FOLDER = "ripplewatch.stepFolder"
 
 
 class Folder:
@@ -27,6 +29,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The absolute address, with the file system that Spark takes the path to mean."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._locate()
         return file_system.exists(path)
@@ -53,7 +60,7 @@ class Folder:
         file_system.create(path).close()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
+    def scratch(cls, spark: SparkSession, purpose: str) -> "OwnFolder":
         """A new, uniquely named folder on shared storage that lasts until the application ends."""
         name = f"ripplewatch-{purpose}-{uuid.uuid4().hex}"
         folder = OwnFolder.create(Folder(spark, _shared_root(spark)) / name)
@@ -79,6 +86,7 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         file_system, path = self._locate()
         file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
     def remove_at_exit(self) -> None:
         file_system, path = self._locate()
@@ -90,14 +98,13 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ripplewatch-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
-def _written(rows: DataFrame, path: str, mode: str) -> DataFrame:
-    rows.write.mode(mode).parquet(path)
+def _written(rows: DataFrame, path: str, mode: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, mode, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -108,9 +115,36 @@ def publish(rows: DataFrame, folder: Folder, table: str) -> DataFrame:
     return _written(rows, path, "overwrite")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where losing an executor cannot lose them."""
-    return _written(rows, (Folder.scratch(rows.sparkSession, "stage") / "rows").path, "error")
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared storage, where losing an executor cannot lose them.
+
+    The table lasts until the enclosing :func:`scratch_tables` block ends, or else the application.
+    """
+    step_folder = rows.sparkSession.sparkContext.getLocalProperty(_STEP_FOLDER)
+    return _materialize_in(step_folder, rows, compression)
+
+
+def _materialize_in(
+    step_folder: str | None, rows: DataFrame, compression: str | None = None
+) -> DataFrame:
+    home = step_folder or Folder.scratch(rows.sparkSession, "stage").path
+    return _written(rows, f"{home}/{uuid.uuid4().hex}", "error", compression)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that are materialized in this block when it ends.
+
+    It yields a function that materializes a result which is to outlast the block.
+    """
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_STEP_FOLDER), Folder.scratch(spark, "step")
+    context.setLocalProperty(_STEP_FOLDER, folder.path)
+    try:
+        yield partial(_materialize_in, outer)
+    finally:
+        context.setLocalProperty(_STEP_FOLDER, outer)
+        folder.remove()
 
 
 @contextmanager

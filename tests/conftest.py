@@ -7,7 +7,7 @@ import pytest
 
 from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.operators.cuts import MIN_BLOCK_ROWS_SETTING
-from ripplewatch.operators.joins import BROADCAST_CELLS_SETTING
+from ripplewatch.operators.joins import BROADCAST_BYTES_SETTING
 from ripplewatch.session import session_builder
 from ripplewatch.sources.batch_tables import SKIPPABLE_BYTES_SETTING
 from ripplewatch.sources.storage import Folder
@@ -35,7 +35,7 @@ def cramped(spark):
     """A session in which small inputs take the paths meant for large and skewed ones."""
     session = spark.newSession()
     session.conf.set(MIN_BLOCK_ROWS_SETTING, "3")
-    session.conf.set(BROADCAST_CELLS_SETTING, "0")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
     session.conf.set(SKIPPABLE_BYTES_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")

@@ -21,7 +21,7 @@ from ripplewatch.schema import SchemaError
 from ripplewatch.session import small_table
 from ripplewatch.sources.captures import HEADER
 from ripplewatch.sources.csv_sets import read_csv_set, write_csv_set
-from ripplewatch.sources.storage import Folder, OwnFolder, materialize
+from ripplewatch.sources.storage import Folder, OwnFolder, materialize, scratch_tables
 from ripplewatch.sources.tables import read_table
 from tests.helpers import SqlResults, assert_same_rows, tuples
 
@@ -122,10 +122,23 @@ def test_jobs_write_their_summaries_and_side_tables(spark, rough_dir, tmp_path):
     assert summary.any_fault_seen and summary.samples_per_second > 0
 
 
-def test_intermediate_tables_go_under_the_checkpoint_folder(spark):
+def test_intermediate_tables_go_under_the_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
     (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert Path(file.removeprefix("file:")).is_relative_to(root.removeprefix("file:"))
+    assert Path(file.removeprefix("file:")).is_relative_to(tmp_path)
+
+
+def test_a_step_frees_its_tables_and_keeps_its_result(spark):
+    def exists(rows):
+        return all(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+    with scratch_tables(spark) as keep_outer:
+        with scratch_tables(spark) as keep:
+            inner = materialize(spark.range(3))
+            result = keep(inner)
+        assert not exists(inner) and exists(result)
+        lasting = keep_outer(result)
+    assert not exists(result) and lasting.count() == 3
 
 
 def test_an_existing_folder_cannot_be_claimed_for_removal(folder):
