@@ -15,7 +15,7 @@ from ripplewatch.sources.storage import scratch_tables
 T = TypeVar("T")
 
 # Working arrays take some tens of bytes per byte of text, so a task handles this much at a time.
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 4 * 2**20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

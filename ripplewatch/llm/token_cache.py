@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ripplewatch.llm.ragged import pack, unpack
-from ripplewatch.llm.words import Words
+from ripplewatch.llm.words import Words, hash_strings
 
-CACHE_BYTES = 24 * 2**20
+CACHE_WORDS = 2**21
+_BYTES_PER_ENTRY = 24
 
 
 def joined_ids(ids_of_word: pa.Array, words: Words) -> pa.Array:
@@ -18,33 +19,66 @@ def joined_ids(ids_of_word: pa.Array, words: Words) -> pa.Array:
     return pack(values, bounds[words.bounds])
 
 
+class _Column:
+    """Binary values in buffers of a fixed size, which Arrow can view without a copy."""
+
+    def __init__(self, capacity: int):
+        self._data = np.empty(capacity * _BYTES_PER_ENTRY, np.uint8)
+        self._offsets = np.zeros(capacity + 1, np.int32)
+        self.length = 0
+
+    def has_room_for(self, values: pa.Array) -> bool:
+        end = int(self._offsets[self.length]) + values.nbytes
+        return self.length + len(values) < len(self._offsets) and end <= len(self._data)
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = unpack(values)
+        start = self._offsets[self.length]
+        self._data[start : start + len(data)] = data
+        self._offsets[self.length : self.length + len(bounds)] = start + bounds
+        self.length += len(values)
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.length, buffers).take(rows)
+
+
 class TokenCache:
-    """Wraps ``encode``, which turns an array of words into an array of their packed ids."""
+    """Wraps ``encode``, which turns an array of words into an array of their packed ids.
+
+    A word's hash names its one slot, and the word itself is compared. A full cache starts afresh.
+    """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = CACHE_BYTES):
-        self._encode, self._max_bytes = encode, max_bytes
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        self._uses = np.zeros(0, np.int32)
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = CACHE_WORDS):
+        self._encode = encode
+        self._words, self._ids = _Column(capacity), _Column(capacity)
+        self._entry_in_slot = np.full(4 * capacity, -1, np.int32)
 
     def ids_of_texts(self, words: Words) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._forget_rare_words()
-        in_batch = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(in_batch >= 0)
-        slots = np.full(len(words.vocabulary), -1)
-        slots[in_batch[known]] = known
-        self._uses[known] += 1
-
-        unknown = np.flatnonzero(slots < 0)
-        if len(unknown):
-            slots[unknown] = len(self._words) + np.arange(len(unknown))
-            new_words = words.vocabulary.take(unknown)
-            self._ids = pa.concat_arrays([self._ids, self._encode(new_words)])
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._uses = np.append(self._uses, np.ones(len(unknown), np.int32))
-        return joined_ids(self._ids.take(slots), words)
-
-    def _forget_rare_words(self) -> None:
-        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
-        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
-        self._uses = self._uses[kept] // 2
+        vocabulary = words.vocabulary.view(pa.binary())
+        slots = (hash_strings(vocabulary) % len(self._entry_in_slot)).astype(np.intp)
+        entries = self._entry_in_slot[slots]
+        is_known = entries >= 0
+        is_known[is_known] = pc.equal(self._words.take(entries[is_known]), vocabulary.filter(is_known))
+        ids = [self._ids.take(entries[is_known])]
+        if not is_known.all():
+            new_words = words.vocabulary.filter(~is_known)
+            ids.insert(0, self._encode(new_words))
+            self._remember(new_words, ids[0], slots[~is_known])
+        return joined_ids(interleaved(is_known, pa.concat_arrays(ids)), words)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        if self._words.has_room_for(words) and self._ids.has_room_for(ids):
+            self._entry_in_slot[slots] = self._words.length + np.arange(len(words))
+            self._words.extend(words)
+            self._ids.extend(ids)
+        else:
+            self._entry_in_slot[:] = -1
+            self._words.length = self._ids.length = 0
+
+
+def interleaved(kinds: np.ndarray, by_kind: pa.Array) -> pa.Array:
+    """Put values that were computed kind by kind, in ascending order, back into their rows."""
+    places = np.empty(len(kinds), np.intp)
+    places[np.argsort(kinds, kind="stable")] = np.arange(len(kinds))
+    return by_kind.take(places)

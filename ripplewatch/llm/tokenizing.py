@@ -1,6 +1,7 @@
 """Token ids of whole documents by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,12 @@ from tokenizers import Tokenizer
 
 from ripplewatch.llm.ragged import TOKEN_ID, bounds_of, pack, slices
 from ripplewatch.llm.tasks import chunked, per_worker, text_or_empty
-from ripplewatch.llm.token_cache import TokenCache
+from ripplewatch.llm.token_cache import TokenCache, interleaved
 from ripplewatch.llm.words import Words
 
 _CALL_BYTES = 4096
-_PROBE = " Does white  space\tmatter,\nor (not)?\r\n\nIt's 12 3 \x0b\x0c. "
+_PLAIN_WORD, _MARKS = "^[A-Za-z]+[.,]?$", ".,"
+_PROBE = " Does white  space\tmatter,\nor (not)?\r\n\nIt's 12 3 \x0b\x0c. And CaSe. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,31 +28,53 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Encoder:
-    """One worker's tokenizer. If that ignores white space, it is asked once per distinct word."""
+    """One worker's tokenizer.
+
+    If a probe text shows that it ignores case and white space, it is asked once per distinct word.
+    Any other tokenizer is given whole texts.
+    """
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], TOKEN_ID).tobytes()
-        by_word = b"".join(map(self._ids_of_text, _PROBE.split())) == self._ids_of_text(_PROBE)
-        self._cache = TokenCache(self._ids_of_words) if by_word else None
+        self._mark_ids = pa.array(map(self._ids_of_text, _MARKS), pa.binary())
+        self._cache = TokenCache(self._ids_of_words)
+        by_word = self._cache.ids_of_texts(Words.split(pa.array([_PROBE])))
+        if by_word[0].as_py() != self._ids_of_text(_PROBE):
+            self._cache = None
 
     def _ids_of_text(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, TOKEN_ID).tobytes()
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        ids, counts = [], []
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [*self._through_all_steps(words.filter(~is_plain))]
+        parts.append(self._through_model(words.filter(is_plain)))
+        return interleaved(is_plain, pa.concat_arrays(parts))
+
+    def _through_model(self, words: pa.Array) -> pa.Array:
+        """Plain words skip the normalizer and the splitter, which cost more than the model."""
+        letters = pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)).to_numpy(zero_copy_only=False)
+        ids, bounds = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, letters):
+            ids += [token.id for token in tokens]
+            bounds.append(len(ids))
+        marks = pc.index_in(pc.utf8_slice_codeunits(words, -1), pa.array(_MARKS))
+        ids_of_marks = self._mark_ids.take(marks).fill_null(b"")
+        ids_of_letters = pack(np.array(ids, TOKEN_ID), np.array(bounds))
+        return pc.binary_join_element_wise(ids_of_letters, ids_of_marks, b"")
+
+    def _through_all_steps(self, words: pa.Array) -> Iterator[pa.Array]:
         strings = words.to_numpy(zero_copy_only=False)
         for part in slices(pc.binary_length(words).to_numpy(), _CALL_BYTES):
             encoding = self._tokenizer.encode(
                 strings[part].tolist(), is_pretokenized=True, add_special_tokens=False
             )
-            ids.append(np.array(encoding.ids, TOKEN_ID))
-            word_of_id = np.array(encoding.word_ids, np.intp)
-            counts.append(np.bincount(word_of_id, minlength=part.stop - part.start))
-        return pack(np.concatenate(ids), bounds_of(np.concatenate(counts)))
+            counts = np.bincount(np.array(encoding.word_ids, np.intp), None, part.stop - part.start)
+            yield pack(np.array(encoding.ids, TOKEN_ID), bounds_of(counts))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._cache:

@@ -47,9 +47,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word of every text, which does not depend on the batch."""
-        distinct = self.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[self.codes]
+        return hash_strings(self.vocabulary)[self.codes]
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    encoded = strings.view(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
 def is_white_space(data: np.ndarray) -> np.ndarray:
