@@ -21,6 +21,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _UNDISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _MENU_LINK_SHARE = 0.75
+_STORY_RUN_CHARS = 40
 
 
 class Article:
@@ -111,11 +112,13 @@ class Article:
             if element.tag in PROSE and element is not headline:
                 prose[element.parent] += size
         container = max(prose, key=prose.get, default=page.elements[-1])
-        while container.parent and (
-            not container.first <= headline.first < container.stop
-            if headline
-            else 2 * sizes[container] <= left[-1]
-        ):
+
+        def is_whole(element: Element) -> bool:
+            if headline:
+                return element.first <= headline.first < element.stop
+            return element.tag in ("div", "section") and 2 * sizes[element] > left[-1]
+
+        while container.parent and not is_whole(container):
             container = container.parent
         return container
 
@@ -124,9 +127,10 @@ class Article:
         container = self._container(survives)
         return container, [no for no in range(container.first, container.stop) if survives[no]]
 
-    def raw_text(self) -> str:
-        """The main text without any template removed, and with its white space untouched."""
-        return "".join([self._page.runs[no] for no in self._main_runs([])[1]])
+    def story(self) -> str:
+        """What copies of this page have in common: its long runs, without dates and counters."""
+        runs = [self._page.runs[no] for no in self._main_runs([])[1]]
+        return "".join([run for run in runs if len(run) >= _STORY_RUN_CHARS] or runs)
 
     def text(self, template: Container[int] = ()) -> str:
         """The main text without the subtrees whose hashes are in ``template``.

@@ -39,7 +39,7 @@ def _host() -> Column:
 def _outlines(pages: pa.Array) -> pa.Array:
     stories, subtrees = [], []
     for article in map(Article, pages.to_pylist()):
-        stories.append(xxhash.xxh3_64_digest(article.raw_text().encode()))
+        stories.append(xxhash.xxh3_64_digest(article.story().encode()))
         subtrees.append(article.subtree_hashes())
     return struct_of(
         story=pa.array(stories, pa.binary()), subtrees=pa.array(subtrees, pa.list_(pa.int64()))
@@ -54,7 +54,7 @@ def learn_templates(
     """The ``template`` of each ``host`` that has one: the hashes of its recurring subtrees.
 
     Blocks that may be content, such as paragraphs, must meet the stricter ``content`` rule, since
-    articles do quote each other. Pages with the same main text count as one page. The share rules
+    articles do quote each other. Pages that tell the same story count as one. The share rules
     bound a template to a few times the blocks of the host's average page.
     """
     outline = chunked(_outlines, "story binary, subtrees array<long>", text_or_empty("html"))
