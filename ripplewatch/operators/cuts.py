@@ -5,6 +5,7 @@ from a thin random draw of the key and order columns, the *probes*. They decide
 is shared out: any set of cuts gives the same results.
 """
 
+import json
 import math
 import sys
 from collections.abc import Sequence
@@ -56,6 +57,8 @@ class Cuts:
     key_hashes: frozenset[int] = frozenset()
     has_flood: bool = False
     """Whether the copies of some single place would fill a block on their own."""
+    is_listed: bool = True
+    """False if the blocks were computed from row numbers, and ``starts`` does not list them."""
 
     @classmethod
     def choose(
@@ -110,7 +113,10 @@ class Cuts:
 
     @property
     def is_cut(self) -> str:
-        """SQL that holds for every row of a series with a cut."""
+        """SQL that holds for every row of a series with a cut. On an id, it can prune a scan."""
+        ids = {json.loads(start).get(self.keys[0]) for start in self.starts}
+        if len(self.keys) == 1 and all(type(value) is int for value in ids):
+            return f"{self.keys[0]} IN ({', '.join(f'{value}L' for value in sorted(ids))})"
         hashes = ", ".join(f"{key_hash}L" for key_hash in sorted(self.key_hashes))
         return f"xxhash64({', '.join(self.keys)}) IN ({hashes})"
 

@@ -104,6 +104,4 @@ def _with_opening_sum(totals: Series) -> DataFrame:
     openings = derive(blocks, before=f"coalesce(sum(change) {earlier}, 0D)").selectExpr(
         *totals.block_keys, f"before - least(0D, min(before + dip) {earlier}) AS opening"
     )
-    # One row per block of a cut series, so at most two per cut.
-    joined = totals.rows.join(F.broadcast(openings), list(totals.block_keys), "left")
-    return derive(joined, opening="coalesce(opening, 0D)")
+    return derive(totals.with_block_values(openings), opening="coalesce(opening, 0D)")

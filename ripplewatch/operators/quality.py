@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import derive, named
 from ripplewatch.functions.numeric import is_finite
+from ripplewatch.operators.cuts import BORROWED
 from ripplewatch.operators.series import Along, Series
 from ripplewatch.schema import SENSORS
 
 
 def delivery_quality(telemetry: DataFrame, devices: DataFrame) -> DataFrame:
     """Per device in either table: how many samples were repeated, late, lost or unusable."""
-    samples = Series.split(telemetry, ["device_id"]).without_repeats("ingest_id")
-    samples = samples.with_along(
+    samples = _with_delivery_counts(Series.split(telemetry, ["device_id"])).with_along(
         next_seq=Along("min", "seq", "later"), overtaken_at=Along("min", "ingest_id", "later")
     )
     counts = {
+        "n_rows": "sum(n_deliveries)",
         "n_samples": "count(*)",
         "n_late": "count_if(overtaken_at < ingest_id)",
         "n_gaps": "count_if(next_seq - 1 > seq)",
@@ -22,16 +23,25 @@ def delivery_quality(telemetry: DataFrame, devices: DataFrame) -> DataFrame:
         "n_non_finite": f"count_if({' OR '.join(f'NOT {is_finite(name)}' for name in SENSORS)})",
         "n_no_clock": "count_if(sampled_at IS NULL)",
     }
-    arrivals = named(n_rows="count(*)", last_received_at="max(received_at)")
     return (
-        telemetry.groupBy("device_id")
-        .agg(*arrivals)
-        .join(samples.rows.groupBy("device_id").agg(*named(**counts)), "device_id")
+        samples.rows.groupBy("device_id")
+        .agg(*named(**counts, last_received_at="max(received_at)"))
         .join(derive(devices.select("device_id"), is_registered="true"), "device_id", "full")
         .selectExpr(
             "device_id",
             "is_registered <=> true AS is_registered",
-            *(f"coalesce({name}, 0) AS {name}" for name in ("n_rows", *counts)),
+            *(f"coalesce({name}, 0) AS {name}" for name in counts),
             "last_received_at",
         )
     )
+
+
+def _with_delivery_counts(deliveries: Series) -> Series:
+    """Each sample's first delivery, with ``n_deliveries`` and the last of their arrival times."""
+    first = {name: f"min_by({name}, ingest_id)" for name in ("ingest_id", "sampled_at", *SENSORS)}
+    merged = named(**first, n_deliveries="count(*)", received_at="max(received_at)")
+    blocks = deliveries.block_keys
+    # Only a flood of copies is worth collapsing before the shuffle that the windows need.
+    if not deliveries.cuts.has_flood:
+        deliveries = deliveries.apply(lambda rows: rows.repartition(*blocks))
+    return deliveries.apply(lambda rows: rows.groupBy(*blocks, BORROWED, "seq").agg(*merged))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplewatch.functions.columns import derive, named
-from ripplewatch.operators.cuts import BLOCK, BORROWED, MIN_BLOCK_ROWS, Cuts
+from ripplewatch.operators.cuts import BLOCK, BORROWED, MIN_BLOCK_ROWS, Cuts, block_rows
 from ripplewatch.operators.deliveries import clean_readings, drop_repeats
 from ripplewatch.session import on_all_cores
 from ripplewatch.sources.storage import materialize
@@ -91,6 +91,20 @@ class Series:
         cuts = Cuts(tuple(keys), ("seq",))
         return cls(cuts.assign(rows), cuts, overlap=sys.maxsize)
 
+    @classmethod
+    def by_number(
+        cls, rows: DataFrame, like: Cuts, number: str, overlap: int, min_block_rows: int
+    ) -> "Series":
+        """Series whose rows carry a gapless ``number``, which places the blocks without a scan.
+
+        They have the keys and at most the size of ``like``, and serve for frames only.
+        """
+        size = block_rows(rows, like.n_rows, min_block_rows)
+        blocks = f"sequence({number} DIV {size}, ({number} + {overlap}) DIV {size})"
+        tagged = rows.selectExpr("*", f"posexplode_outer({blocks}) AS (_copy_no, {BLOCK})")
+        tagged = tagged.selectExpr("* EXCEPT (_copy_no)", f"_copy_no > 0 AS {BORROWED}")
+        return cls(tagged, Cuts(like.keys, ("seq",), like.n_rows, is_listed=False), overlap)
+
     @classmethod
     def whole(cls, rows: DataFrame, order: Sequence[str], overlap: int = 0) -> "Series":
         """Treat all of ``rows`` as a single series, for ranks and cumulative sums."""
@@ -166,12 +180,12 @@ class Series:
 
     def with_along(self, **aggregates: Along) -> "Series":
         """Add aggregates that reach along the whole series, such as a row's position."""
+        if not self.cuts.is_listed:
+            raise ValueError("series that were cut by row number serve for frames only")
         series = self.own()
         rows = series.rows
         if self.cuts.starts:
-            # One row per block of a cut series, so at most two per cut.
-            others = F.broadcast(series._other_blocks(aggregates))
-            rows = rows.join(others, list(self.block_keys), "left")
+            rows = series.with_block_values(series._other_blocks(aggregates))
 
         def combined(name: str, along: Along) -> str:
             inside = along.over(along.value, self.block_keys, self.cuts.order)
@@ -183,6 +197,16 @@ class Series:
         added = [combined(name, along) for name, along in aggregates.items()]
         return replace(series, rows=rows.selectExpr(*kept, *added))
 
+    def with_block_values(self, per_block: DataFrame) -> DataFrame:
+        """The rows joined to one row per block of the cut series, so at most two per cut.
+
+        Those are computed now and once, which keeps their scan out of every later plan.
+        """
+        # The cast makes nested fields nullable, without which Arrow refuses a null struct.
+        per_block = per_block.select(*(F.col(name).cast(kind) for name, kind in per_block.dtypes))
+        computed = self.rows.sparkSession.createDataFrame(per_block.toArrow(), per_block.schema)
+        return self.rows.join(F.broadcast(computed), list(self.block_keys), "left")
+
     def _other_blocks(self, aggregates: Mapping[str, Along]) -> DataFrame:
         """For each block of a cut series, the aggregates over the blocks within their reach."""
         parts = {name: f"{along.function}({along.value})" for name, along in aggregates.items()}

@@ -7,7 +7,13 @@ import pytest
 from ripplewatch.operators.monitor import alerts, buffered_series, monitor
 from ripplewatch.plans.electrical import power_loss
 from ripplewatch.plans.evaluation import detection_delay, life_backtest, threshold_vs_model
-from ripplewatch.plans.fleet import fault_episodes, recent_history, site_health_daily
+from ripplewatch.plans.fleet import (
+    fault_episodes,
+    recent_history,
+    ripple_drift_onset,
+    site_health_daily,
+)
+from ripplewatch.plans.ingest import telemetry_quality_report
 from ripplewatch.plans.lives import assign_cycles
 from ripplewatch.sources.tables import read_table
 from tests.helpers import count_operators, physical_plan
@@ -52,3 +58,15 @@ def test_numbering_samples_reads_no_readings(spark, medium_dir):
 
 def test_a_small_register_costs_no_shuffle(spark, medium_dir):
     assert count_operators(power_loss(spark, medium_dir), "Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [ripple_drift_onset, detection_delay, telemetry_quality_report])
+def test_reports_along_whole_series_scan_the_telemetry_once(spark, medium_dir, job):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(job(spark, medium_dir)))
+    assert sum("seq#" in columns for columns in scans) == 1
+
+
+def test_block_summaries_read_only_the_devices_that_were_cut(spark, medium_dir):
+    series = buffered_series(read_table(spark, medium_dir, "telemetry"))
+    plan = physical_plan(series.rows.where(series.cuts.is_cut))
+    assert re.search(r"PushedFilters: \[[^\]]*(EqualTo|In)\(device_id", plan)
