@@ -4,19 +4,20 @@ Each batch owns one folder, and reads only the batches before it. Running a batc
 failure therefore rewrites the same rows, which is what makes these sinks exactly-once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ripplewatch.functions.columns import derive, named
-from ripplewatch.operators.ordering import top_rows
+from ripplewatch.functions.columns import derive
+from ripplewatch.session import shuffle_width
 from ripplewatch.sources.storage import Folder, OwnFolder
 
+MAX_BUCKETS = 1024
+MAX_PARTS = 2**20
 _PREFIX = "batch-"
-
-SKIPPABLE_BYTES_SETTING = "spark.ripplewatch.minSkippableBytes"
-SKIPPABLE_BYTES = 256 * 2**20
+_WHOLE = "-whole"
 
 
 class AppendTable:
@@ -26,23 +27,25 @@ class AppendTable:
         self.folder = folder
         self._schema: StructType | None = None
         self._created: dict[int, OwnFolder] = {}
+        self._complete: set[int] = set()
 
     def batch_ids(self, since: int = 0, before: int | None = None) -> list[int]:
         """The batches in a range that were written in full."""
         names = (name for name in self.folder.names() if name.startswith(_PREFIX))
-        return [
-            batch_id
-            for batch_id in (int(name.removeprefix(_PREFIX)) for name in names)
-            if batch_id >= since
-            and (before is None or batch_id < before)
-            and _is_complete(self._batch(batch_id))
-        ]
-
-    def write(self, batch_id: int, rows: DataFrame) -> None:
+        begun = {int(name.removeprefix(_PREFIX)) for name in names}
+        begun = {no for no in begun if no >= since and (before is None or no < before)}
+        unchecked = begun - self._complete
+        self._complete |= {no for no in unchecked if (self._batch(no) / "_SUCCESS").exists()}
+        return sorted(begun & self._complete)
+
+    def write(self, batch_id: int, rows: DataFrame, partition_by: str | None = None) -> None:
         if not self._batch(batch_id).exists():
             self._created[batch_id] = OwnFolder.create(self._batch(batch_id))
-        _write(rows, self._batch(batch_id))
-        self._schema = rows.schema
+        self._complete.discard(batch_id)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self._batch(batch_id).path, "overwrite", partition_by)
+        self._schema = rows.drop(partition_by).schema if partition_by else rows.schema
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame | None:
         """The rows of a range of batches, or None if no such batch has been written."""
@@ -64,131 +67,136 @@ class AppendTable:
             return None
         reader = self.folder.spark.read
         reader = reader.schema(self._schema) if self._schema else reader
-        return reader.parquet(*(folder.path for folder in folders))
-
+        return reader.parquet(*(folder.path for folder in folders), recursiveFileLookup=True)
 
-class HistoryTable(AppendTable):
-    """An append table of fleet samples in which a load can find its neighbours without a full scan.
-
-    Rows carry their ``batch_id``. A large batch also stores the first and last ``margin`` rows of
-    each device, and those stand in for it unless new samples fall between them.
-    """
 
-    def __init__(self, folder: Folder, margin: int = 1):
-        super().__init__(folder)
-        self._margin = margin
-
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        super().write(batch_id, derive(rows, batch_id=f"{batch_id}L"))
-        limit = int(self.folder.spark.conf.get(SKIPPABLE_BYTES_SETTING, str(SKIPPABLE_BYTES)))
-        if self._batch(batch_id).size() >= limit:
-            first, last = (
-                top_rows(self.written_by(batch_id), ["device_id"], order, self._margin, "_place")
-                for order in ("seq", "seq DESC")
-            )
-            ends = first.union(last).drop("_place").dropDuplicates(["device_id", "seq"])
-            _write(ends, self._ends(batch_id))
-
-    def read_around(self, rows: DataFrame, before: int) -> DataFrame | None:
-        """At least the stored rows in each device's span of ``rows``, and a margin around it."""
-        whole = set(self.batch_ids(before=before))
-        skippable = {batch_id for batch_id in whole if _is_complete(self._ends(batch_id))}
-        if skippable:
-            ends = self._read([self._ends(batch_id) for batch_id in skippable])
-            extent = named(low="min(seq)", high="max(seq)")
-            stored = ends.groupBy("device_id", "batch_id").agg(*extent)
-            hit = stored.join(device_spans(rows), "device_id")
-            hit = hit.where("low <= span_end AND high >= span_start").select("batch_id").distinct()
-            # One row per load at most.
-            skippable -= {row.batch_id for row in hit.collect()}
-        return self._read([*map(self._batch, whole - skippable), *map(self._ends, skippable)])
-
-    def _ends(self, batch_id: int) -> Folder:
-        # The underscore hides them from readers of the batch itself.
-        return self._batch(batch_id) / "_index" / "ends"
-
-
-class UpsertTable:
+class UpsertTable(AppendTable):
     """A table in which each batch replaces all rows of the keys that it names.
 
-    A batch writes only what it changes, and readers take each key from the last batch that named
-    it. Every so often the changes are folded into a snapshot, which bounds what a reader merges.
+    ``part`` is SQL for a whole number that depends on the keys alone, and divides the table. A
+    batch writes one piece for each part that it changes, and reads only the parts that it needs.
+    Readers take each key from the last piece that names it. A part that has ``max_pieces`` pieces
+    is written whole by the next batch, which bounds what a reader merges.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], snapshot_every: int = 20):
+    def __init__(
+        self, folder: Folder, keys: Sequence[str], part: str | None = None, max_pieces: int = 20
+    ):
+        super().__init__(folder)
         self.keys = list(keys)
-        self._snapshot_every = snapshot_every
-        self._changes = AppendTable(folder / "changes")
-        self._snapshots = AppendTable(folder / "snapshots")
-
-    def write(self, batch_id: int, rows: DataFrame, deleted: str = "false") -> None:
-        """Store a batch. A row for which ``deleted`` holds only clears its key's older rows."""
-        self._changes.write(batch_id, derive(rows, batch_id=f"{batch_id}L", is_deleted=deleted))
-        if (batch_id + 1) % self._snapshot_every == 0:
-            self._take_snapshot(batch_id)
+        self._part = f"pmod({part}, {MAX_PARTS})" if part else None
+        self._max_pieces = max_pieces
+        self._piece_names: dict[int, list[str]] = {}
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` fall into; ``MAX_PARTS`` at most."""
+        if not self._part:
+            return {0}
+        return {part for (part,) in rows.selectExpr(self._part).distinct().collect()}
+
+    def write(
+        self, batch_id: int, rows: DataFrame, deleted: str = "false", rewrite: Collection[int] = ()
+    ) -> None:
+        """Store a batch. A row for which ``deleted`` holds only clears its key's older rows.
+
+        The parts in ``rewrite`` are written whole straight away, so that readers need not merge.
+        """
+        versions = derive(rows, batch_id=f"{batch_id}L", is_deleted=deleted)
+        if not self.batch_ids(before=batch_id):
+            versions.limit(0).write.parquet((self.folder / "columns").path, "overwrite")
+        self._schema = versions.schema
+        live = self._live_pieces(batch_id)
+        whole = {*rewrite, *(part for part in live if len(live[part]) >= self._max_pieces)}
+        if whole & live.keys():
+            stored = self._versions(live, whole).where("NOT is_deleted")
+            versions = latest_versions(versions.unionByName(stored), self.keys)
+        part = F.expr(self._part or "0")
+        piece = F.concat(part.cast("string"), F.when(part.isin(*whole), _WHOLE).otherwise(""))
+        versions = versions.withColumn("piece", piece)
+        self._piece_names.pop(batch_id, None)
+        by_piece = versions.hint("rebalance", "piece") if self._part else versions
+        super().write(batch_id, by_piece, "piece")
+        self._free_superseded(as_of=batch_id - self._max_pieces)
 
     def read(
-        self, before: int | None = None, matching: DataFrame | None = None
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        parts: Collection[int] | None = None,
     ) -> DataFrame | None:
         """The table as it stood ``before`` a batch, or None if nothing had been written by then.
 
-        With ``matching``, only rows that agree with one of those in their key columns are read.
+        With ``matching``, only rows that agree with one of those in their key columns are read,
+        and with ``parts`` only rows of those parts.
         """
-        versions = self._versions(before, snapshots_before=before)
-        if versions is None:
+        if not self.batch_ids(before=before):
             return None
-        return _live(latest_versions(versions, self.keys, matching))
+        live = self._live_pieces(before)
+        if parts is None:
+            parts = live.keys() if matching is None else self.parts_of(matching)
+        return _visible(self._versions(live, parts, matching))
 
     def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that a recent batch stored."""
-        return _live(self._changes.written_by(batch_id))
-
-    def _versions(self, before: int | None, snapshots_before: int | None) -> DataFrame | None:
-        snapshots = self._snapshots.batch_ids(before=snapshots_before)
-        if not snapshots:
-            return self._changes.read(before=before)
-        snapshot = self._snapshots.written_by(snapshots[-1])
-        return with_stored(snapshot, self._changes.read(snapshots[-1] + 1, before))
-
-    def _take_snapshot(self, batch_id: int) -> None:
-        versions = self._versions(batch_id + 1, snapshots_before=batch_id)
-        current = latest_versions(versions, self.keys).where("NOT is_deleted")
-        self._snapshots.write(batch_id, current)
-        # The previous snapshot and what followed it stay, for a rerun and for readers under way.
-        if earlier := self._snapshots.batch_ids(before=batch_id):
-            self._snapshots.expire(before=earlier[-1])
-            self._changes.expire(before=earlier[-1] + 1)
-
-
-def latest_versions(
-    versions: DataFrame, keys: Sequence[str], matching: DataFrame | None = None
-) -> DataFrame:
+        """The rows that the latest batch changed."""
+        return _visible(super().written_by(batch_id).where(f"batch_id = {batch_id}"))
+
+    def _live_pieces(self, before: int | None) -> dict[int, list[tuple[int, str]]]:
+        """The batches and folder names of each part's pieces, back to its last whole one."""
+        live = {}
+        for batch_id in self.batch_ids(before=before):
+            if batch_id not in self._piece_names:
+                names = self._batch(batch_id).names()
+                self._piece_names[batch_id] = [name for name in names if name.startswith("piece=")]
+            for name in self._piece_names[batch_id]:
+                part = int(name.removeprefix("piece=").removesuffix(_WHOLE))
+                earlier = [] if name.endswith(_WHOLE) else live.get(part, [])
+                live[part] = [*earlier, (batch_id, name)]
+        return live
+
+    def _versions(
+        self, live: dict[int, list], parts: Collection[int], matching: DataFrame | None = None
+    ) -> DataFrame:
+        pieces = [live[part] for part in parts if part in live]
+        folders = [self._batch(batch_id) / name for some in pieces for batch_id, name in some]
+        versions = self._read(folders or [self.folder / "columns"])
+        if matching is not None:
+            shared = [key for key in self.keys if key in matching.columns]
+            versions = versions.join(matching.select(*shared).distinct(), shared, "left_semi")
+        return latest_versions(versions, self.keys) if len(folders) > len(pieces) else versions
+
+    def _free_superseded(self, as_of: int) -> None:
+        """Remove this object's own pieces that even a reader from a few batches ago cannot need."""
+        needed = {piece for pieces in self._live_pieces(as_of).values() for piece in pieces}
+        for batch_id in [no for no in self._created if no < as_of and no in self._piece_names]:
+            names = self._piece_names[batch_id]
+            for name in [name for name in names if (batch_id, name) not in needed]:
+                self._created[batch_id].own(name).remove()
+                names.remove(name)
+            if not names:
+                self._created.pop(batch_id).remove()
+
+
+def key_bucket(folder: Folder, *keys: str) -> str:
+    """SQL for a part that holds one hash bucket of the keys.
+
+    There are as many buckets as the session had shuffle tasks when ``folder`` was first used.
+    """
+    setting = folder / "n_buckets"
+    if not setting.names():
+        setting.mark(str(min(shuffle_width(folder.spark), MAX_BUCKETS)))
+    return f"pmod(xxhash64({', '.join(keys)}), {int(setting.names()[0])})"
+
+
+def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's rows with the highest ``batch_id``. A key must have a bounded number of rows."""
-    if matching is not None:
-        shared = [key for key in keys if key in matching.columns]
-        versions = versions.join(matching.select(*shared).distinct(), shared, "left_semi")
     newest = derive(versions, _newest=f"max(batch_id) OVER (PARTITION BY {', '.join(keys)})")
     return newest.where("batch_id = _newest").drop("_newest")
 
 
-def device_spans(rows: DataFrame) -> DataFrame:
-    """Each device's lowest and highest ``seq``, as ``span_start`` and ``span_end``."""
-    return rows.groupBy("device_id").agg(*named(span_start="min(seq)", span_end="max(seq)"))
-
-
 def with_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """``rows`` together with what a table's ``read`` gave, which may be nothing yet."""
     return rows if stored is None else rows.unionByName(stored)
 
 
-def _live(versions: DataFrame) -> DataFrame:
+def _visible(versions: DataFrame) -> DataFrame:
     return versions.where("NOT is_deleted").drop("batch_id", "is_deleted")
-
-
-def _write(rows: DataFrame, folder: Folder) -> None:
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.mode("overwrite").parquet(folder.path)
-
-
-def _is_complete(folder: Folder) -> bool:
-    return (folder / "_SUCCESS").exists()

@@ -1,11 +1,13 @@
 """Folders on the cluster's shared storage, and the tables that jobs write into them."""
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,14 @@ log = logging.getLogger(__name__)
 REPORT_LOG_ROWS = 50
 _STEP_FOLDER = "ripplewatch.stepFolder"
 
+# SQL for the path of a row's file as :meth:`Folder.plain_path` would give it.
+FILE_PATH = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
+
+
+def plain_path(uri: str) -> str:
+    """A URI's path, without its file system and without escapes."""
+    return unquote(urlsplit(uri).path)
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -34,6 +44,13 @@ class Folder:
         file_system, path = self._locate()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    @classmethod
+    def at_uri(cls, spark: SparkSession, uri: str) -> "Folder":
+        return cls(spark, unquote(uri))
+
+    def plain_path(self) -> str:
+        return plain_path(self.uri())
+
     def exists(self) -> bool:
         file_system, path = self._locate()
         return file_system.exists(path)
@@ -45,10 +62,31 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
-    def size(self) -> int:
-        """The bytes in all files below it."""
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The plain path and the size of every file below it, hidden ones included."""
         file_system, path = self._locate()
-        return file_system.getContentSummary(path).getLength()
+        pending = [path]
+        while pending:
+            for entry in file_system.listStatus(pending.pop()):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                else:
+                    yield entry.getPath().toUri().getPath(), entry.getLen()
+
+    def read_exactly(self, file_format: str, schema: str | None = None, **options) -> DataFrame:
+        """Read this file, or all files below this folder, without taking its path for a pattern."""
+        literal = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", self.path)
+        return self.spark.read.load(literal, file_format, schema, recursiveFileLookup=True, **options)
+
+    def made_visible(self) -> "Folder":
+        """Itself, unless it is a file whose name Spark's readers skip; then a scratch copy."""
+        file_system, path = self._locate()
+        if not (path.getName().startswith(("_", ".")) and file_system.isFile(path)):
+            return self
+        copy = Folder.scratch(self.spark, "copy") / f"copy{path.getName()}"
+        utilities = self.spark._jvm.org.apache.hadoop.fs.FileUtil
+        utilities.copy(file_system, path, *copy._locate(), False, file_system.getConf())
+        return copy
 
     def has_data(self) -> bool:
         """Whether it holds anything but the hidden files that Spark's readers skip."""
@@ -83,6 +121,10 @@ class OwnFolder(Folder):
             raise FileExistsError(f"cannot create {folder.path}")
         return cls(folder.spark, folder.path)
 
+    def own(self, name: str) -> "OwnFolder":
+        """An entry of this folder, which this run must have created as well."""
+        return OwnFolder(self.spark, (self / name).path)
+
     def remove(self) -> None:
         file_system, path = self._locate()
         file_system.delete(path, True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ripplewatch.operators.ordering import top_rows
 from ripplewatch.schema import READINGS, TABLES
-from ripplewatch.sources.batch_tables import AppendTable, UpsertTable, with_stored
+from ripplewatch.sources.batch_tables import AppendTable, UpsertTable, key_bucket, with_stored
 from ripplewatch.sources.captures import (
     capture_samples,
     checked_lines,
@@ -24,8 +24,9 @@ class CaptureSink:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._current = UpsertTable(folder / "current_uploads", CAPTURE_KEYS)
-        self.samples = UpsertTable(folder / "samples", CAPTURE_KEYS)
+        bucket = key_bucket(folder, *CAPTURE_KEYS)
+        self._current = UpsertTable(folder / "current_uploads", CAPTURE_KEYS, bucket)
+        self.samples = UpsertTable(folder / "samples", CAPTURE_KEYS, bucket)
         self.quarantine = AppendTable(folder / "quarantine")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,88 +1,140 @@
-"""Tables that take in the landed telemetry one day at a time."""
+"""Tables that take in the landed telemetry one day at a time.
+
+They are divided by device bucket and range of ``seq``. A load reads and rewrites only the parts
+that its samples fall into, so its cost does not grow with the history, and readers merge nothing.
+"""
 
 import datetime
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import derive, named
 from ripplewatch.operators.deliveries import SAMPLE_KEYS, clean_readings, first_deliveries
 from ripplewatch.operators.features import MODEL_WINDOW, feature_names, with_features
-from ripplewatch.operators.joins import lookup
+from ripplewatch.operators.ordering import top_rows
 from ripplewatch.operators.series import sample_series
 from ripplewatch.schema import SENSORS, TABLES, declared_schema, require_schema
+from ripplewatch.session import concurrently
 from ripplewatch.sources.batch_tables import (
+    MAX_BUCKETS,
     AppendTable,
-    HistoryTable,
-    device_spans,
-    latest_versions,
+    UpsertTable,
+    key_bucket,
     with_stored,
 )
-from ripplewatch.sources.storage import Folder, materialize
+from ripplewatch.sources.storage import Folder, scratch_tables
 from ripplewatch.sources.tables import DELIVERY_KEYS
 from ripplewatch.streaming.buffers import MIN_BLOCK_ROWS
 
 log = logging.getLogger(__name__)
 
+# About a day of one device's samples.
+SEQ_RANGE = "shiftright(seq, 23)"
 
-class DailyLoader(ABC):
-    """Loads each day once.
 
-    A day counts as loaded when its marker is in the ledger, which is written last. A load that
-    stops before that is invisible to readers, and the next load writes over it.
+class Load(NamedTuple):
+    """An entry of the ledger: what one load took in."""
+
+    day: datetime.date
+    n_rows: int
+    first_id: int
+    last_id: int
 
-    A load writes only the rows that it adds, changes or deletes, and never rewrites the history.
-    Readers take each row from the last load that wrote it.
+
+class DailyLoader(ABC):
+    """Loads each delivery once, even if its day was loaded before it arrived.
+
+    A load counts when its marker is in the ledger, which is written last. One that stops before
+    that is invisible to readers, and the next load writes over it.
     """
 
     columns: Sequence[str]
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._ledger = folder / "loaded_days"
+        self._ledger = folder / "loads"
+        self._loaded_ids = AppendTable(folder / "loaded_ids")
+        self._bucket = key_bucket(folder, "device_id")
+
+    def _table(self, name: str) -> UpsertTable:
+        part = f"{SEQ_RANGE} * {MAX_BUCKETS} + {self._bucket}"
+        return UpsertTable(self.folder / name, SAMPLE_KEYS, part, max_pieces=2)
+
+    @property
+    def loads(self) -> list[Load]:
+        entries = (name.split("_") for name in self._ledger.names())
+        return [Load(datetime.date.fromisoformat(day), *map(int, rest)) for _, day, *rest in entries]
 
     @property
     def loaded_days(self) -> list[datetime.date]:
-        return [datetime.date.fromisoformat(name) for name in self._ledger.names()]
+        return sorted({load.day for load in self.loads})
 
     def load_day(self, day: datetime.date, deliveries: DataFrame) -> None:
-        """Take in one complete day of deliveries, unless that day is already loaded."""
-        loaded = self.loaded_days
-        if day not in loaded:
-            require_schema(deliveries.schema, declared_schema("telemetry", self.columns), str(day))
-            self._merge(deliveries.selectExpr(*self.columns), load_no=len(loaded))
-            self._ledger.mark(day.isoformat())
-            log.info("loaded %s into %s", day, self.folder.path)
+        """Take in those of a day's deliveries that are not loaded yet."""
+        require_schema(deliveries.schema, declared_schema("telemetry", self.columns), str(day))
+        loads = self.loads
+        same_day = [no for no, load in enumerate(loads) if load.day == day]
+        new = self._not_in(same_day, deliveries.selectExpr(*self.columns))
+        load = Load(day, *new.selectExpr("count(*)", "min(ingest_id)", "max(ingest_id)").first())
+        if load.n_rows:
+            with scratch_tables(self.folder.spark):
+                concurrently(
+                    self.folder.spark,
+                    lambda: self._merge(new, len(loads)),
+                    lambda: self._loaded_ids.write(len(loads), new.select("ingest_id")),
+                )
+            self._ledger.mark("_".join([f"{len(loads):06d}", *map(str, load)]))
+            log.info("loaded %d rows of %s into %s", load.n_rows, day, self.folder.path)
+
+    def _not_in(self, load_nos: Sequence[int], rows: DataFrame) -> DataFrame:
+        if not load_nos:
+            return rows
+        loaded = reduce(DataFrame.union, map(self._loaded_ids.written_by, load_nos))
+        return rows.join(loaded, "ingest_id", "left_anti")
+
+    def _pending(self, telemetry: DataFrame) -> DataFrame:
+        """The rows that are not loaded yet.
+
+        Usually all ids within the ledger's range are loaded, which a count confirms, and a filter
+        that prunes the source does. Otherwise the ids themselves are compared.
+        """
+        if not (loads := self.loads):
+            return telemetry
+        _, n_rows, first_ids, last_ids = zip(*loads, strict=True)
+        in_range = telemetry.ingest_id.between(min(first_ids), max(last_ids))
+        if telemetry.count() - telemetry.where(~in_range).count() == sum(n_rows):
+            return telemetry.where(~in_range)
+        return telemetry.join(self._loaded_ids.read(before=len(loads)), "ingest_id", "left_anti")
 
     def catch_up(self, telemetry: DataFrame, last_day: str | None = None) -> DataFrame:
-        """Load the days of ``received_at`` that are not loaded yet, oldest first.
-
-        A loaded day is never looked at again, so while one is still arriving, give the last
-        complete one as ``last_day``, such as ``"2025-03-15"``.
-        """
+        """Load all new rows by their day of ``received_at``, oldest first, up to ``last_day``."""
         spark = self.folder.spark
-        dated = derive(telemetry, day="to_date(received_at)")
-        pending = dated.where(~dated.day.isin(self.loaded_days))
+        pending = derive(self._pending(telemetry), day="to_date(received_at)")
         if last_day:
-            pending = pending.where(dated.day <= datetime.date.fromisoformat(last_day))
+            pending = pending.where(pending.day <= datetime.date.fromisoformat(last_day))
         # One pass sorts the rows into days, so that a load does not scan the other days.
-        staged = Folder.scratch(spark, "days") / "days"
+        scratch = Folder.scratch(spark, "days")
+        staged = scratch / "days"
         pending.write.partitionBy("day").parquet(staged.path)
         for name in staged.names():
             if name.startswith("day="):
                 deliveries = spark.read.schema(telemetry.schema).parquet((staged / name).path)
                 self.load_day(datetime.date.fromisoformat(name.removeprefix("day=")), deliveries)
-        if not self.loaded_days:
+        scratch.remove()
+        if not self.loads:
             # There is nothing to load yet, so create the table empty.
-            self._merge(telemetry.selectExpr(*self.columns), load_no=0)
+            self._merge(telemetry.selectExpr(*self.columns).limit(0), load_no=0)
             return self._read(before=1)
         return self.result()
 
     def result(self) -> DataFrame | None:
-        """The table after the days that are in the ledger."""
-        n_loads = len(self.loaded_days)
+        """The table after the loads that are in the ledger."""
+        n_loads = len(self.loads)
         return self._read(before=n_loads) if n_loads else None
 
     @abstractmethod
@@ -101,7 +153,7 @@ class SampleLoader(DailyLoader):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._samples = HistoryTable(folder / "samples")
+        self._samples = self._table("samples")
 
     def _merge(self, deliveries: DataFrame, load_no: int) -> None:
         """One aggregate folds deliveries and stored rows alike, so days may come in any order."""
@@ -122,56 +174,59 @@ class SampleLoader(DailyLoader):
             last_received_at="max(last_received_at)",
             has_conflict=f"bool_or(has_conflict) OR {differs}",
         )
-        stored = self._samples.read_around(deliveries, before=load_no)
-        if stored is not None:
-            stored = latest_versions(stored, SAMPLE_KEYS, matching=deliveries).drop("batch_id")
-        self._samples.write(load_no, with_stored(added, stored).groupBy(*SAMPLE_KEYS).agg(*merged))
+        parts = self._samples.parts_of(deliveries)
+        rows = with_stored(added, self._samples.read(load_no, deliveries, parts))
+        self._samples.write(load_no, rows.groupBy(*SAMPLE_KEYS).agg(*merged), rewrite=parts)
 
     def _read(self, before: int) -> DataFrame:
-        return latest_versions(self._samples.read(before=before), SAMPLE_KEYS).drop("batch_id")
+        return self._samples.read(before)
 
 
 class FeatureLoader(DailyLoader):
-    """Keeps the feature table current, recomputing only the frames that a load falls into."""
+    """Keeps the feature table current, replacing only the frames that a load falls into."""
 
     columns = (*DELIVERY_KEYS, "received_at", *SENSORS)
 
     def __init__(self, folder: Folder, window: int = MODEL_WINDOW):
         super().__init__(folder)
         self._window = window
-        self._samples = HistoryTable(folder / "samples", margin=window - 1)
-        self._features = AppendTable(folder / "features")
+        self._samples, self._features = self._table("samples"), self._table("features")
+        self._ends = UpsertTable(folder / "range_ends", ["device_id", "range_no"], self._bucket)
 
     def _merge(self, deliveries: DataFrame, load_no: int) -> None:
-        self._samples.write(load_no, first_deliveries(deliveries))
-        arrived = self._samples.written_by(load_no)
-        rows = with_stored(arrived, self._neighbours(arrived, load_no))
-        series = sample_series(rows, "device_id", self._window - 1, MIN_BLOCK_ROWS)
+        parts = self._samples.parts_of(deliveries)
+        arrived = derive(deliveries, load_no=f"{load_no}L")
+        rows = with_stored(arrived, self._samples.read(load_no, deliveries, parts))
+        self._samples.write(load_no, first_deliveries(rows), rewrite=parts)
+        touched = self._samples.read(load_no + 1, deliveries.select("device_id"), parts)
+        # A frame can reach into the device's other ranges, but only as far as their stored ends.
+        ends = self._ends.read(load_no, deliveries.select("device_id"))
+        around = with_stored(touched, ends and ends.drop("range_no"))
+        concurrently(
+            self.folder.spark,
+            lambda: self._ends.write(load_no, self._range_ends(touched)),
+            lambda: self._features.write(
+                load_no, self._frames(around, load_no), "NOT is_complete", rewrite=parts
+            ),
+        )
+
+    def _range_ends(self, samples: DataFrame) -> DataFrame:
+        ranged = derive(samples, range_no=SEQ_RANGE)
+        first, last = (
+            top_rows(ranged, self._ends.keys, order, self._window - 1, "place")
+            for order in ("seq", "seq DESC")
+        )
+        return first.union(last).drop("place")
+
+    def _frames(self, samples: DataFrame, load_no: int) -> DataFrame:
+        """The frames that hold a sample of this load. An incomplete one deletes its older row."""
+        series = sample_series(samples, "device_id", self._window - 1, MIN_BLOCK_ROWS)
         frame = series.trailing(self._window)
         framed = series.derive(
-            batch_id=f"max(batch_id) {frame}", ready_on=f"to_date(max(received_at) {frame})"
-        )
-        affected = with_features(framed, self._window).where(f"batch_id = {load_no}").rows
-        # An incomplete frame is written too, since it deletes the row that may have stood there.
-        columns = (*SAMPLE_KEYS, "ready_on", *feature_names(self._window), "is_complete")
-        self._features.write(load_no, affected.selectExpr(*columns, "batch_id"))
-
-    def _neighbours(self, arrived: DataFrame, load_no: int) -> DataFrame | None:
-        """The stored samples among each device's new ones, and a frame's worth on either side."""
-        stored = self._samples.read_around(arrived, before=load_no)
-        if stored is None:
-            return None
-        placed = derive(
-            lookup(stored, device_spans(arrived), ["device_id"], spread_by=["seq"]),
-            side="CASE WHEN seq < span_start THEN 'before' WHEN seq > span_end THEN 'after' END",
+            load_no=f"max(load_no) {frame}", ready_on=f"to_date(max(received_at) {frame})"
         )
-        # Count outwards from the span. A sample inside it is ranked on its own, so it always stays.
-        steps = """dense_rank() OVER (
-            PARTITION BY device_id, side, IF(side IS NULL, seq, NULL)
-            ORDER BY IF(side = 'before', ~seq, seq))"""
-        near = derive(placed, steps=steps).where(f"steps < {self._window}")
-        return materialize(near.selectExpr(*stored.columns))
+        affected = with_features(framed, self._window).where(f"load_no = {load_no}").rows
+        return affected.select(*SAMPLE_KEYS, "ready_on", *feature_names(self._window), "is_complete")
 
     def _read(self, before: int) -> DataFrame:
-        rows = latest_versions(self._features.read(before=before), SAMPLE_KEYS)
-        return rows.where("is_complete").drop("is_complete", "batch_id")
+        return self._features.read(before).drop("is_complete")

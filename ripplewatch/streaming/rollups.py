@@ -14,7 +14,7 @@ from ripplewatch.operators.features import LIFE_SENSORS
 from ripplewatch.operators.lifecycle import BURST_SIZE
 from ripplewatch.operators.ordering import newest_rows
 from ripplewatch.schema import SENSORS
-from ripplewatch.sources.batch_tables import UpsertTable, with_stored
+from ripplewatch.sources.batch_tables import MAX_BUCKETS, UpsertTable, key_bucket, with_stored
 from ripplewatch.sources.storage import Folder, cached
 from ripplewatch.sources.tables import DELIVERY_KEYS
 
@@ -27,7 +27,9 @@ class SeenSamples:
     """
 
     def __init__(self, folder: Folder, key: str, first_by: str | None = None):
-        self._words = UpsertTable(folder, [key, "word_no"])
+        # A part holds about a day of samples for each series in one bucket.
+        part = f"shiftright(word_no, 17) * {MAX_BUCKETS} + {key_bucket(folder, key)}"
+        self._words = UpsertTable(folder, [key, "word_no"], part)
         self._key, self._first_by = key, first_by
 
     @contextmanager
@@ -56,7 +58,8 @@ class SensorWindowSink:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._seen = SeenSamples(folder / "seen", "device_id", first_by="ingest_id")
-        self.windows = UpsertTable(folder / "windows", ["device_id", "window_start"])
+        day = "unix_date(to_date(window_start))"
+        self.windows = UpsertTable(folder / "windows", ["device_id", "window_start"], day)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         sums = {
@@ -96,8 +99,9 @@ class LifeEstimateSink:
         self.folder = folder
         self._regressor = regressor
         self._seen = SeenSamples(folder / "seen", "life_id")
-        self._cycles = UpsertTable(folder / "cycles", ["life_id", "cycle_id"])
-        self.estimates = UpsertTable(folder / "estimates", ["life_id"])
+        bucket = key_bucket(folder, "life_id")
+        self._cycles = UpsertTable(folder / "cycles", ["life_id", "cycle_id"], bucket)
+        self.estimates = UpsertTable(folder / "estimates", ["life_id"], bucket)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         with self._seen.first_arrivals(batch, batch_id) as samples:

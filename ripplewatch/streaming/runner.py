@@ -1,23 +1,32 @@
 """Reading a landing folder as a stream, and feeding it to a sink."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
 
-from ripplewatch.functions.columns import derive
+from ripplewatch.functions.columns import named
 from ripplewatch.functions.numeric import double
 from ripplewatch.schema import declared_schema, require_schema
+from ripplewatch.session import small_table
 from ripplewatch.sources.batch_tables import AppendTable
-from ripplewatch.sources.storage import Folder
+from ripplewatch.sources.storage import Folder, materialize, scratch_tables
 
 MIN_INSTALMENTS = 3
 INSTALMENT_ROWS = 10_000_000_000
 
+# What tells a table's rows apart. A stored table is replayed in the order of the last column.
+_IDENTITY = {"telemetry": ["ingest_id"], "life_samples": ["life_id", "seq"], "csv_files": ["file_id"]}
+# Only here does the order of arrival affect the results.
+_ORDERED_TABLE = "telemetry"
+
+
+class OutOfOrder(RuntimeError):
+    """Telemetry landed after rows that follow it in the landing log."""
+
 
 class Sink(Protocol):
     """Consumes micro-batches. Being called again for the last batch must change nothing."""
@@ -36,7 +45,7 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files land, at any depth, in the order of their rows' arrival."""
+    """A folder in which Parquet files land, at any depth; telemetry in order of ``ingest_id``."""
 
     source_dir: str
     interval: str | None = None
@@ -44,55 +53,102 @@ class Feed:
     max_files: int | None = None
     """The most files in one micro-batch."""
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The folder as a stream, after checking the files already there against ``schema``."""
-        if Folder(spark, self.source_dir).has_data():
-            landed = spark.read.parquet(self.source_dir, recursiveFileLookup=True)
-            require_schema(landed.schema, schema, self.source_dir)
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        if self.max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        # A column that a later file lacks reads as null, which an id or a counter never is.
-        ids = {
-            name: f"coalesce({name}, raise_error('a landed file has no {name}'))"
-            for name in schema.names
-            if schema[name].dataType == LongType()
-        }
-        return derive(reader.parquet(self.source_dir), **ids)
+
+class _Inspection:
+    """Stops the stream, before a batch writes anything, at a file that would spoil its tables."""
+
+    def __init__(self, sink: Sink):
+        self._sink = sink
+        self._reached = AppendTable(sink.folder / "reached")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        sink, arrival = self._sink, _IDENTITY[self._sink.table][-1]
+        # Spark reads a missing column as nulls, so only a file with an empty column can lack one.
+        summary = named(
+            is_suspect=" OR ".join(f"count({name}) = 0" for name in sink.columns),
+            first=f"min({arrival})",
+            last=f"max({arrival})",
+        )
+        # One row per file of the batch, all of which the stream has already listed on this node.
+        files = batch.groupBy("_file").agg(*summary).collect()
+        for path, *_ in (file for file in files if file.is_suspect):
+            found = Folder.at_uri(batch.sparkSession, path).read_exactly("parquet").schema
+            require_schema(found, declared_schema(sink.table, sink.columns), path)
+        if files and sink.table == _ORDERED_TABLE:
+            self._check_order(files, batch_id)
+
+    def _check_order(self, files: list, batch_id: int) -> None:
+        if earlier := self._reached.batch_ids(before=batch_id):
+            (reached,) = self._reached.written_by(earlier[-1]).first()
+            path, _, first, _ = min(files, key=lambda file: file.first)
+            if first <= reached:
+                raise OutOfOrder(f"{path} starts at ingest_id {first}, but {reached} has landed")
+            self._reached.expire(before=earlier[-1])
+        last = [(max(file.last for file in files),)]
+        self._reached.write(batch_id, small_table(self._sink.folder.spark, last, "ingest_id long"))
 
 
 def start(sink: Sink, feed: Feed) -> StreamingQuery:
-    """Start a stream, or resume it from the sink's checkpoint."""
+    """Start a stream, or resume it from the sink's checkpoint.
+
+    A file that lacks a column or holds telemetry out of order stops it, with nothing written.
+    """
+    spark = sink.folder.spark
+    if Folder(spark, feed.source_dir).has_data():
+        landed = spark.read.parquet(feed.source_dir, recursiveFileLookup=True)
+        require_schema(landed.schema, declared_schema(sink.table, sink.columns), feed.source_dir)
+    return _start(sink, feed, _Inspection(sink))
+
+
+def _start(
+    sink: Sink, feed: Feed, inspect: Callable[[DataFrame, int], None] | None = None
+) -> StreamingQuery:
+    def consume(batch: DataFrame, batch_id: int) -> None:
+        if inspect:
+            inspect(batch, batch_id)
+        with scratch_tables(sink.folder.spark):
+            sink(batch.drop("_file"), batch_id)
+
+    reader = sink.folder.spark.readStream.schema(declared_schema(sink.table, sink.columns))
+    if feed.max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", feed.max_files)
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     return (
-        feed.read(sink.folder.spark, declared_schema(sink.table, sink.columns))
-        .writeStream.foreachBatch(sink)
+        reader.parquet(feed.source_dir, recursiveFileLookup=True)
+        .selectExpr("*", "_metadata.file_path AS _file")
+        .writeStream.foreachBatch(consume)
         .option("checkpointLocation", (sink.folder / "checkpoint").path)
         .trigger(**trigger)
         .start()
     )
 
 
-def replay(
-    sink: Sink, rows: DataFrame, arrival: str, n_instalments: int | None = None
-) -> DataFrame:
+def replay(sink: Sink, rows: DataFrame, n_instalments: int | None = None) -> DataFrame:
     """Feed a stored table to a sink as it would have arrived, and return the sink's result.
 
-    The table lands in instalments, in order of the whole-number column ``arrival``. The stream
-    stops after each one and resumes from its checkpoint for the next. A replay that was
-    interrupted goes on with the rows that had not landed yet.
+    The table lands in instalments. The stream stops after each one and resumes from its checkpoint
+    for the next. Run again on the same folder, it goes on with the rows that have not landed yet.
     """
     landing = AppendTable(sink.folder / "landing")
-    if (landed := landing.read()) is not None:
-        (reached,) = landed.selectExpr(f"max({arrival})").first()
-        rows = rows if reached is None else rows.where(rows[arrival] > reached)
-    instalments = _instalments(rows, arrival, n_instalments)
-    for number, instalment in enumerate(instalments, start=len(landing.batch_ids())):
-        landing.write(number, instalment)
-        start(sink, Feed(landing.folder.path)).awaitTermination()
+    with scratch_tables(sink.folder.spark):
+        if (landed := landing.read()) is not None:
+            rows = _not_landed(rows, landed, sink.table)
+        instalments = _instalments(rows, _IDENTITY[sink.table][-1], n_instalments)
+        for number, instalment in enumerate(instalments, start=len(landing.batch_ids())):
+            landing.write(number, instalment)
+            _start(sink, Feed(landing.folder.path)).awaitTermination()
     return sink.result()
 
 
+def _not_landed(rows: DataFrame, landed: DataFrame, table: str) -> DataFrame:
+    pending = materialize(rows.join(landed, _IDENTITY[table], "left_anti").select(*rows.columns))
+    if table == _ORDERED_TABLE:
+        (reached,) = landed.selectExpr("max(ingest_id)").first()
+        if reached is not None and (n_late := pending.where(pending.ingest_id < reached).count()):
+            raise OutOfOrder(f"{n_late} new rows belong before ingest_id {reached}, which has landed")
+    return pending
+
+
 def _instalments(rows: DataFrame, arrival: str, n_instalments: int | None) -> Iterator[DataFrame]:
     if n_instalments is None:
         n_instalments = max(MIN_INSTALMENTS, math.ceil(rows.count() / INSTALMENT_ROWS))

@@ -9,7 +9,6 @@ from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.operators.cuts import MIN_BLOCK_ROWS_SETTING
 from ripplewatch.operators.joins import BROADCAST_BYTES_SETTING
 from ripplewatch.session import session_builder
-from ripplewatch.sources.batch_tables import SKIPPABLE_BYTES_SETTING
 from ripplewatch.sources.storage import Folder
 from tests.rough_data import write_rough_tables
 
@@ -36,20 +35,25 @@ def cramped(spark):
     session = spark.newSession()
     session.conf.set(MIN_BLOCK_ROWS_SETTING, "3")
     session.conf.set(BROADCAST_BYTES_SETTING, "0")
-    session.conf.set(SKIPPABLE_BYTES_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
     return session
 
 
+def _data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds the data set {name}", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
