@@ -3,14 +3,16 @@
 import hashlib
 import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ripplewatch.functions.columns import derive, name_at, named
 from ripplewatch.functions.numeric import double, population_std, scale_of, steady_mean
 from ripplewatch.models.base import ModelError, Trained, Trainer
 from ripplewatch.models.store import read_settings, write_settings
+from ripplewatch.models.versions import Saved
 from ripplewatch.operators.features import (
     DEFAULT_WINDOW,
     MODEL_WINDOW,
@@ -23,6 +25,9 @@ from ripplewatch.sources.storage import Folder, materialize
 
 SETTLED_BITS = 24
 
+# Column metadata with the mean and scale that a feature was standardized by. Parquet keeps it.
+_STANDARDIZED_BY = "standardized_by"
+
 
 def column_statistics(rows: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per key and named column, with its count, mean and population deviation.
@@ -61,8 +66,21 @@ def settled(statistics: DataFrame) -> DataFrame:
     )
 
 
+def _scalings(rows: DataFrame) -> dict[str, list[float]]:
+    """The mean and scale of each column that a :class:`FeatureTransformer` has standardized."""
+    tagged = (field for field in rows.schema if _STANDARDIZED_BY in field.metadata)
+    return {field.name: field.metadata[_STANDARDIZED_BY] for field in tagged}
+
+
+def unscaled(rows: DataFrame) -> DataFrame:
+    """Feature rows in their physical units, whether or not they were standardized."""
+    scalings = _scalings(rows).items()
+    restored = {name: f"{name} * {double(by)} + {double(mean)}" for name, (mean, by) in scalings}
+    return derive(rows, **restored) if restored else rows
+
+
 @dataclass(frozen=True)
-class Baseline:
+class Baseline(Saved):
     """The means and scales of some columns, by default the features of one window size."""
 
     features: tuple[str, ...]
@@ -86,18 +104,21 @@ class Baseline:
         return cls.from_rows(settled(statistics).collect(), window)
 
     @classmethod
-    def load(cls, folder: Folder) -> "Baseline":
-        rows = read_settings(folder, "model_scaler")
+    def read_tables(cls, version: Folder) -> "Baseline":
+        rows = read_settings(version, "model_scaler")
         baseline = cls.from_rows(rows, rows[0]["window_size"] or MODEL_WINDOW)
         if sorted(baseline.features) != sorted(feature_names(baseline.window)):
-            raise ModelError(f"the baseline in {folder.path} does not list the 18 features")
+            raise ModelError(f"the baseline in {version.path} does not list the 18 features")
         if not all(0 < scale < math.inf for scale in baseline.scales):
-            raise ModelError(f"the baseline in {folder.path} has an unusable scale")
+            raise ModelError(f"the baseline in {version.path} has an unusable scale")
         return baseline
 
-    def save(self, folder: Folder) -> None:
+    def write_tables(self, version: Folder) -> None:
+        """The models of a version share their baseline, so only the first of them writes it."""
+        if (version / "model_scaler.parquet").exists():
+            return
         write_settings(
-            folder,
+            version,
             "model_scaler",
             feature_name=list(self.features),
             feature_no=list(range(len(self.features))),
@@ -121,16 +142,31 @@ class Baseline:
     def standardize(self, rows: DataFrame) -> DataFrame:
         return derive(rows, **self.z_scores())
 
+    def in_units_of(self, rows: DataFrame) -> "Baseline":
+        """This baseline for rows that may be standardized already, so that none is scaled twice."""
+        scalings = _scalings(rows)
+        done = [scalings.get(name, (0.0, 1.0)) for name in self.features]
+        means = tuple((mean - shift) / by for mean, (shift, by) in zip(self.means, done))
+        scales = tuple(scale / by for scale, (_, by) in zip(self.scales, done))
+        return replace(self, means=means, scales=scales)
+
 
 @dataclass(eq=False)
 class FeatureTransformer(Trained):
-    """Turns logged rows into standardized feature rows, keeping their other columns."""
+    """Turns logged rows into standardized feature rows, keeping their other columns.
+
+    The features are marked as standardized, so the models can be chained to this transformer.
+    """
 
     baseline: Baseline
     key: str = "device_id"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.baseline.standardize(extract_features(dataset, self.key, self.baseline.window))
+        baseline = self.baseline
+        rows = baseline.standardize(extract_features(dataset, self.key, baseline.window))
+        scalings = zip(baseline.features, baseline.means, baseline.scales)
+        marks = {name: {_STANDARDIZED_BY: [mean, scale]} for name, mean, scale in scalings}
+        return rows.select(*(F.col(f"`{c}`").alias(c, metadata=marks.get(c)) for c in rows.columns))
 
     def save(self, folder: Folder) -> None:
         self.baseline.save(folder)

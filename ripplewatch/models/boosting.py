@@ -2,10 +2,8 @@
 
 MLlib's boosted trees are binary, and one model per class would pass over the data once for every
 class, boosting round and level: 2,000 times for four classes at the default settings. Here all
-classes share a pass, and consecutive rounds overlap: a pass finishes the deepest level of one
-round's trees while it starts the upper levels of the next ones. That makes 104 passes, each over
-all rows. An upper split is thus chosen on gradients that are a few rounds old, while leaf values
-are always exact Newton steps (Chen and Guestrin, KDD 2016).
+classes share a pass, which makes 500, each over all rows. Splits and leaf values follow Chen and
+Guestrin (KDD 2016).
 
 Only histograms leave the tasks. Their size depends on the settings, not on the data. The passes run
 on a cached RDD of arrays, as MLlib's do, which spares each of them a query plan and a shuffle.
@@ -20,21 +18,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from ripplewatch.functions.numeric import double, unit_hash
+from ripplewatch.functions.numeric import double
 from ripplewatch.models.base import ModelError, Trainer, as_matrix
-from ripplewatch.models.baseline import Baseline
+from ripplewatch.models.baseline import Baseline, unscaled
 from ripplewatch.models.classifier import Classifier
 from ripplewatch.models.forest import Forest
 from ripplewatch.operators.features import feature_values
 from ripplewatch.session import on_all_cores
-from ripplewatch.sources.storage import materialize
+from ripplewatch.sources.storage import materialize, scratch_tables
 
-MAX_CLASSES = 64
-BIN_EDGE_ROWS = 20_000
+GRID_STEPS = 4096
 MIN_TASK_ROWS = 4096
-ROUNDS_PER_REFRESH = 10
+ROUNDS_PER_REFRESH = 5
 
 # Gradients are summed as whole multiples of this, so that the order of rows cannot change a sum.
 QUANTUM = 2.0**-20
@@ -70,8 +66,10 @@ class _Tree:
 class BoostedTrees(Trainer):
     """Learns a :class:`Classifier` from stored or cached feature rows with a non-null label.
 
-    ``overlap=False`` finishes each round before the next one starts, at ``max_depth`` times the
-    passes. Either way the model depends on neither row order nor partitioning.
+    With ``overlap``, a pass finishes the deepest level of one round's trees while it starts the
+    upper levels of the next ones. That takes a ``max_depth``-th of the passes, but chooses upper
+    splits on gradients that are a few rounds old. Either way the model depends on neither row order
+    nor partitioning. ``max_classes`` guards against a label column that holds free text.
     """
 
     baseline: Baseline
@@ -81,22 +79,25 @@ class BoostedTrees(Trainer):
     n_bins: int = 64
     l2_penalty: float = 1.0
     min_child_weight: float = 1.0
-    overlap: bool = True
+    overlap: bool = False
+    max_classes: int = 64
     label: str = "fault_label"
     row_keys: Sequence[str] = ("run_id", "seq")
 
     def _fit(self, dataset: DataFrame) -> Classifier:
-        if not 2 <= self.n_bins <= NO_SPLIT + 1:
-            raise ValueError("n_bins must be between 2 and 256")
-        counts = dict(dataset.groupBy(self.label).count().take(MAX_CLASSES + 1))
-        if not 0 < len(counts) <= MAX_CLASSES:
-            raise ModelError(f"the classifier needs labelled rows of 1 to {MAX_CLASSES} classes")
+        if not 2 <= self.n_bins <= NO_SPLIT + 1 or self.max_classes > NO_SPLIT + 1:
+            raise ValueError("n_bins must be between 2 and 256, and max_classes at most 256")
+        dataset, most = unscaled(dataset), self.max_classes
+        counts = dict(dataset.groupBy(self.label).count().take(most + 1))
+        if not 0 < len(counts) <= most:
+            raise ModelError(f"the classifier needs labelled rows of 1 to {most} classes")
         untrained = Classifier(self.baseline, tuple(sorted(counts)), forests=())
         n_rows = sum(counts.values())
 
         edges = self._bin_edges(dataset, n_rows)
         spread = on_all_cores(dataset, n_rows, self.row_keys, MIN_TASK_ROWS)
-        trees = self._boost(_binned(spread, untrained, self.label, edges), len(counts))
+        with scratch_tables(dataset.sparkSession):
+            trees = self._boost(_binned(spread, untrained, self.label, edges), len(counts))
         forests = (
             _as_forest([tree for tree in trees if tree.class_index == index], edges)
             for index in range(len(counts))
@@ -104,15 +105,30 @@ class BoostedTrees(Trainer):
         return replace(untrained, forests=tuple(forests))
 
     def _bin_edges(self, dataset: DataFrame, n_rows: int) -> np.ndarray:
-        """Candidate thresholds per feature: the quantiles of a draw of bounded size."""
-        drawn = dataset.where(f"{unit_hash(*self.row_keys)} * {n_rows} < {BIN_EDGE_ROWS}")
-        shares = ", ".join(double(no / self.n_bins) for no in range(1, self.n_bins))
-        quantiles = (
-            feature_values(drawn, [], list(self.baseline.z_scores().values()))
-            .groupBy("feature_no")
-            .agg(F.expr(f"percentile(value, array({shares}))"))
+        """Candidate thresholds per feature: quantiles of all rows, rounded up to a fine grid.
+
+        The grid is even in asinh(z), so it has few cells however wild the values are, and exact
+        counts per cell make the edges independent of row order.
+        """
+        cells = feature_values(dataset, [], list(self.baseline.z_scores().values())).selectExpr(
+            "feature_no", f"ceil(sign(value) * asinh(abs(value)) * {GRID_STEPS} - 0.5) AS cell"
+        )
+        reached = "sum(count) OVER (PARTITION BY feature_no ORDER BY cell)"
+        crossings = (
+            cells.groupBy("feature_no", "cell")
+            .count()
+            .selectExpr(
+                "feature_no",
+                f"({reached} - count) * {self.n_bins} DIV {n_rows} AS first",
+                f"{reached} * {self.n_bins} DIV {n_rows} AS stop",
+                f"sinh((cell + {double(0.5)}) / {GRID_STEPS}) AS edge",
+            )
+            .where("first < stop")
         )
-        return np.array([edges for _, edges in sorted(quantiles.collect())])
+        edges = np.empty((len(self.baseline.features), self.n_bins))
+        for feature_no, first, stop, edge in crossings.collect():
+            edges[feature_no, first:stop] = edge
+        return edges[:, :-1]
 
     def _boost(self, rows: RDD, n_classes: int) -> list[_Tree]:
         """Grow all trees, and count the rows that end at each of their tips."""

@@ -1,13 +1,12 @@
 """The three models that the monitor needs, saved and loaded together."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from ripplewatch.models.base import ModelError
-from ripplewatch.models.baseline import Baseline
 from ripplewatch.models.classifier import Classifier
 from ripplewatch.models.detector import Detector
 from ripplewatch.models.regressor import Regressor
-from ripplewatch.models.versions import RegressorVersions
 from ripplewatch.session import concurrently
 from ripplewatch.sources.storage import Folder
 
@@ -29,12 +28,5 @@ class ModelBundle:
     @classmethod
     def load(cls, folder: Folder) -> "ModelBundle":
         """Load a model folder, failing at once if any part is missing."""
-        baseline = Baseline.load(folder)
-        return cls(
-            *concurrently(
-                folder.spark,
-                lambda: Detector.load(folder, baseline),
-                lambda: Classifier.load(folder, baseline),
-                RegressorVersions(folder).load_current,
-            )
-        )
+        loaders = (partial(kind.load, folder) for kind in (Detector, Classifier, Regressor))
+        return cls(*concurrently(folder.spark, *loaders))

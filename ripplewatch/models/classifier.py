@@ -20,6 +20,7 @@ from ripplewatch.models.store import (
     write_nodes,
     write_settings,
 )
+from ripplewatch.models.versions import Saved
 from ripplewatch.session import concurrently
 from ripplewatch.sources.storage import Folder
 
@@ -30,8 +31,8 @@ def class_margins(forests: Sequence[Forest], matrix: np.ndarray) -> np.ndarray:
 
 
 @dataclass(eq=False)
-class Classifier(Trained):
-    """Adds the most probable ``fault_type`` and its ``confidence`` to unscaled feature rows.
+class Classifier(Saved, Trained):
+    """Adds the most probable ``fault_type`` and its ``confidence`` to feature rows.
 
     ``classes`` are in byte order, which is the label encoding and also decides ties.
     """
@@ -69,38 +70,43 @@ class Classifier(Trained):
         return (F.array_position(F.lit(list(self.classes)), F.col(label)) - 1).cast("int")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = dataset.withColumn("_diagnosis", self.diagnosis())
+        inputs = map(F.expr, self.baseline.in_units_of(dataset).z_scores().values())
+        rows = dataset.withColumn("_diagnosis", self._udf(*inputs))
         outputs = {
             "fault_type": self.decode("_diagnosis.class_index"),
             "confidence": F.col("_diagnosis.confidence"),
         }
         return rows.withColumns(outputs).drop("_diagnosis")
 
-    def save(self, folder: Folder) -> None:
-        """Save the trees, the label encoding and the baseline."""
+    @property
+    def nodes(self) -> pa.Table:
         tables, first_id = [], first_node_id("classifier")
         for name, forest in zip(self.classes, self.forests):
             tables.append(forest.to_table(self.baseline.features, first_id, name))
             first_id += len(forest.left)
-        encoding = {"fault_label": list(self.classes), "class_index": list(range(len(tables)))}
+        return pa.concat_tables(tables)
+
+    def write_tables(self, version: Folder) -> None:
+        """Write the trees, the label encoding and the baseline."""
+        encoding = {"fault_label": [*self.classes], "class_index": [*range(len(self.classes))]}
         concurrently(
-            folder.spark,
-            lambda: self.baseline.save(folder),
-            lambda: write_nodes(folder, "classifier", pa.concat_tables(tables), self.baseline.id),
-            lambda: write_settings(folder, "model_labels", **encoding),
+            version.spark,
+            lambda: self.baseline.write_tables(version),
+            lambda: write_nodes(version, "classifier", self.nodes, self.baseline.id),
+            lambda: write_settings(version, "model_labels", **encoding),
         )
 
     @classmethod
-    def load(cls, folder: Folder, baseline: Baseline | None = None) -> "Classifier":
-        """Load the trees. They name their classes, so a saved encoding is only checked."""
-        baseline = baseline or Baseline.load(folder)
-        nodes = read_nodes(folder, "classifier", baseline.id)
+    def read_tables(cls, version: Folder) -> "Classifier":
+        """Read the trees. They name their classes, so a saved encoding is only checked."""
+        baseline = Baseline.read_tables(version)
+        nodes = read_nodes(version, "classifier", baseline.id)
         classes = tuple(sorted(pc.unique(nodes["class_name"]).to_pylist()))
-        if (folder / "model_labels.parquet").exists():
-            labels = read_settings(folder, "model_labels")
+        if (version / "model_labels.parquet").exists():
+            labels = read_settings(version, "model_labels")
             saved = {row["class_index"]: row["fault_label"] for row in labels}
             if saved != dict(enumerate(classes)):
-                raise ModelError(f"the label encoding in {folder.path} is not the classifier's")
+                raise ModelError(f"the label encoding in {version.path} is not the classifier's")
         forests = (
             Forest.from_table(nodes.filter(pc.equal(nodes["class_name"], name)), baseline.features)
             for name in classes

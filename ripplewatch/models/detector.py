@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ripplewatch.functions.columns import derive
 from ripplewatch.functions.numeric import double, unit_hash
 from ripplewatch.models.base import ModelError, Trained, Trainer, as_matrix, scoring_udf
-from ripplewatch.models.baseline import Baseline
+from ripplewatch.models.baseline import Baseline, unscaled
 from ripplewatch.models.forest import Forest
 from ripplewatch.models.store import (
     NODE_COLUMNS,
@@ -27,13 +27,14 @@ from ripplewatch.models.store import (
     write_nodes,
     write_settings,
 )
+from ripplewatch.models.versions import Saved
 from ripplewatch.operators.features import MODEL_WINDOW
 from ripplewatch.operators.ordering import exact_quantile
 from ripplewatch.session import concurrently, shuffle_width
-from ripplewatch.sources.storage import Folder
+from ripplewatch.sources.storage import Folder, scratch_tables
 
 EULER_GAMMA = 0.5772156649
-MIN_POOL_ROWS = 1000
+TREES_PER_TASK = 10
 ANOMALY_FLAG = "CASE WHEN anomaly_score < 0 THEN -1 WHEN anomaly_score >= 0 THEN 1 END"
 
 
@@ -52,8 +53,8 @@ def raw_scores(forest: Forest, subsample_size: int, matrix: np.ndarray) -> np.nd
 
 
 @dataclass(eq=False)
-class Detector(Trained):
-    """Adds ``raw_score``, ``anomaly_score`` and ``anomaly_flag`` to unscaled feature rows."""
+class Detector(Saved, Trained):
+    """Adds ``raw_score``, ``anomaly_score`` and ``anomaly_flag`` to feature rows."""
 
     baseline: Baseline
     forest: Forest
@@ -76,36 +77,41 @@ class Detector(Trained):
         return self.raw_score(prefix) - self.offset
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = dataset.withColumn("raw_score", self.raw_score())
+        inputs = map(F.expr, self.baseline.in_units_of(dataset).z_scores().values())
+        rows = dataset.withColumn("raw_score", self._udf(*inputs)["raw_score"])
         rows = derive(rows, anomaly_score=f"raw_score - {double(self.offset)}")
         return derive(rows, anomaly_flag=ANOMALY_FLAG)
 
     def calibrated(self, features: DataFrame, contamination: float) -> "Detector":
         """The same trees with the offset that flags the given share of ``features``."""
-        found = exact_quantile(self.transform(features), [], "raw_score", contamination).collect()
+        with scratch_tables(features.sparkSession):
+            scores = self.transform(features)
+            found = exact_quantile(scores, [], "raw_score", contamination).collect()
         if not found:
             raise ModelError("there are no feature rows to calibrate the detector on")
         return replace(self, offset=found[0].quantile)
 
-    def save(self, folder: Folder) -> None:
-        """Save the trees, the settings and the baseline."""
-        nodes = self.forest.to_table(self.baseline.features, first_node_id("detector"))
+    @property
+    def nodes(self) -> pa.Table:
+        return self.forest.to_table(self.baseline.features, first_node_id("detector"))
+
+    def write_tables(self, version: Folder) -> None:
+        """Write the trees, the settings and the baseline."""
         settings = {"subsample_size": [self.subsample_size], "score_offset": [self.offset]}
         concurrently(
-            folder.spark,
-            lambda: self.baseline.save(folder),
-            lambda: write_nodes(folder, "detector", nodes, self.baseline.id),
-            lambda: write_settings(folder, "model_detector", **settings),
+            version.spark,
+            lambda: self.baseline.write_tables(version),
+            lambda: write_nodes(version, "detector", self.nodes, self.baseline.id),
+            lambda: write_settings(version, "model_detector", **settings),
         )
 
     @classmethod
-    def load(cls, folder: Folder, baseline: Baseline | None = None) -> "Detector":
-        """Load from a model folder, whose ``baseline`` the caller may already have read."""
-        baseline = baseline or Baseline.load(folder)
+    def read_tables(cls, version: Folder) -> "Detector":
+        baseline = Baseline.read_tables(version)
         nodes, (settings,) = concurrently(
-            folder.spark,
-            lambda: read_nodes(folder, "detector", baseline.id),
-            lambda: read_settings(folder, "model_detector"),
+            version.spark,
+            lambda: read_nodes(version, "detector", baseline.id),
+            lambda: read_settings(version, "model_detector"),
         )
         forest = Forest.from_table(nodes, baseline.features)
         return cls(baseline, forest, settings["subsample_size"], settings["score_offset"])
@@ -128,6 +134,7 @@ class IsolationForest(Trainer):
     baseline: Baseline | None = None
 
     def _fit(self, dataset: DataFrame) -> Detector:
+        dataset = unscaled(dataset)
         baseline, n_rows = concurrently(
             dataset.sparkSession,
             lambda: self.baseline or Baseline.for_training(dataset, window=self.window),
@@ -144,33 +151,42 @@ class IsolationForest(Trainer):
     def grow(self, rows: DataFrame, features: Sequence[str], group: str) -> DataFrame:
         """The nodes of one forest per ``group``, from standardized rows and the group's ``n_rows``.
 
-        A forest only ever looks at ``n_trees * subsample_size`` rows. So about that many are drawn
-        from each group, however large it is, and every tree draws its own rows from that pool.
+        Every tree draws from all rows of its group by a hash of its own. Only the rows whose hash
+        is small enough to have a real chance are shuffled.
         """
-        n_trees, subsample_size, seed = self.n_trees, self.subsample_size, self.seed
-        pool_size = max(n_trees * subsample_size, MIN_POOL_ROWS + 2 * subsample_size)
-        pool = derive(rows, draw=unit_hash(str(seed), *self.row_keys))
-        pool = pool.where(f"draw * n_rows < {pool_size}").selectExpr(group, "draw", *features)
-
-        def grow_group(key: tuple, drawn: pa.Table) -> pa.Table:
-            matrix = as_matrix(drawn.sort_by("draw").select(features).columns)
-            nodes = _isolation_trees(matrix.T, n_trees, subsample_size, seed).to_table(features)
+        size, seed = self.subsample_size, self.seed
+        # With this many expected, a tree falls short less often than once in 10^20 draws.
+        n_expected = size + 10 * math.sqrt(size) + 100
+        drawn = (
+            rows.selectExpr("*", f"explode(sequence(0, {self.n_trees - 1})) AS tree_no")
+            .selectExpr("*", f"{unit_hash(str(seed), 'tree_no', *self.row_keys)} AS draw")
+            .where(f"draw * n_rows < {n_expected}")
+            .selectExpr(
+                group, f"tree_no DIV {TREES_PER_TASK} AS lot", "tree_no", "draw", *features
+            )
+        )
+
+        def grow_lot(key: tuple, candidates: pa.Table) -> pa.Table:
+            candidates = candidates.sort_by([("tree_no", "ascending"), ("draw", "ascending")])
+            _, firsts, counts = np.unique(candidates["tree_no"], True, return_counts=True)
+            chosen = firsts[:, None] + np.arange(min(size, counts.min()))
+            samples, lot = as_matrix(candidates.select(features).columns).T[chosen], key[1].as_py()
+            forest = _isolation_trees(samples, np.random.default_rng([seed, lot]))
+            nodes = forest.to_table(features, first_id=lot * TREES_PER_TASK * 2 * size)
             return nodes.add_column(0, group, pa.repeat(key[0], nodes.num_rows))
 
         returns = f"{group} {dict(rows.dtypes)[group]}, {NODE_COLUMNS}"
-        # A pool is few bytes but much work, so Spark is not left to merge them into one task.
-        spread = pool.repartition(shuffle_width(rows.sparkSession), group)
-        return spread.groupBy(group).applyInArrow(grow_group, returns)
+        # A lot is few bytes but much work, so Spark is not left to merge them into one task.
+        spread = drawn.repartition(shuffle_width(rows.sparkSession), group, "lot")
+        return spread.groupBy(group, "lot").applyInArrow(grow_lot, returns)
 
 
-def _isolation_trees(pool: np.ndarray, n_trees: int, subsample_size: int, seed: int) -> Forest:
-    """Grow all trees together, level by level, from a rows-by-features matrix."""
-    random = np.random.default_rng(seed)
-    size = min(subsample_size, len(pool))
+def _isolation_trees(samples: np.ndarray, random: np.random.Generator) -> Forest:
+    """Grow trees together, level by level, from an array of trees by rows by features."""
+    n_trees, size, _ = samples.shape
     max_depth = math.ceil(math.log2(size))
     # The rows of a level's nodes lie one node after another.
-    rows = pool[np.concatenate([random.choice(len(pool), size, False) for _ in range(n_trees)])]
-    sizes = np.full(n_trees, size)
+    rows, sizes = np.concatenate(samples), np.full(n_trees, size)
     levels, first_id = [], 0
     while len(sizes):
         node = np.arange(len(sizes))

@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from ripplewatch.models.base import ModelError, Trained, Trainer, in_fixed_order, scoring_udf
 from ripplewatch.models.forest import MAX_NODES, Forest
 from ripplewatch.models.store import first_node_id, read_nodes, write_nodes
+from ripplewatch.models.versions import Saved
 from ripplewatch.operators.features import LIFE_FEATURES
 from ripplewatch.session import task_heap_mb
 from ripplewatch.sources.storage import Folder
 
 
 @dataclass(eq=False)
-class Regressor(Trained):
+class Regressor(Saved, Trained):
     """Adds ``rul_prediction``, the trees' mean, and ``rul_spread``, their disagreement."""
 
+    family = "regressor"
+
     forest: Forest
 
     @cached_property
@@ -50,13 +53,13 @@ class Regressor(Trained):
         estimated = dataset.withColumn("_life", self.estimate())
         return estimated.selectExpr("* EXCEPT (_life)", "_life.*")
 
-    def save(self, folder: Folder) -> None:
+    def write_tables(self, version: Folder) -> None:
         nodes = self.forest.to_table(LIFE_FEATURES, first_node_id("regressor"))
-        write_nodes(folder, "regressor", nodes)
+        write_nodes(version, "regressor", nodes)
 
     @classmethod
-    def load(cls, folder: Folder) -> "Regressor":
-        return cls(Forest.from_table(read_nodes(folder, "regressor"), LIFE_FEATURES))
+    def read_tables(cls, version: Folder) -> "Regressor":
+        return cls(Forest.from_table(read_nodes(version, "regressor"), LIFE_FEATURES))
 
 
 @dataclass(eq=False)

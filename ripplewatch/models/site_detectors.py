@@ -51,7 +51,8 @@ class SiteDetectors:
 
         def write(table: str) -> None:
             # Site names are free text. The rows keep them, and the folder gets an ASCII spelling.
-            rows = derive(getattr(self, table), site_folder="left(url_encode(site), 80)")
+            spelling = "concat(left(url_encode(site), 60), '-', left(sha2(site, 256), 16))"
+            rows = derive(getattr(self, table), site_folder=spelling)
             writer = rows.repartition("site_folder").write.partitionBy("site_folder")
             writer.mode("overwrite").parquet(_path(folder, table))
 

@@ -1,4 +1,4 @@
-"""The layout of a model folder.
+"""The tables of one version of the models.
 
 ====================== ====================================================================
 ``model_scaler``       the baseline: feature order, means, scales and the window size
@@ -71,22 +71,13 @@ def _as_frame(folder: Folder, rows: pa.Table) -> DataFrame:
     return folder.spark.createDataFrame(rows).coalesce(1)
 
 
-def _require_separate_models(folder: Folder) -> None:
-    """Refuse a folder whose models share files, as saving any one part would break the others."""
-    table = folder / "model_nodes.parquet"
-    if any(not name.startswith(("model_name=", "_", ".")) for name in table.names()):
-        raise ModelError(f"{table.path} holds all models in one piece; save to another folder")
-
-
 def write_settings(folder: Folder, table: str, **columns: list) -> None:
-    """Replace one of the small tables."""
-    _require_separate_models(folder)
+    """Write one of the small tables."""
     publish(_as_frame(folder, pa.table(columns)).to(declared_schema(table)), folder, table)
 
 
 def write_nodes(folder: Folder, model_name: str, nodes: pa.Table, baseline_id: str = "") -> None:
-    """Replace one model's nodes and leave the other models alone."""
-    _require_separate_models(folder)
+    """Write one model's nodes beside those of the version's other models."""
     partition = folder / "model_nodes.parquet" / f"model_name={model_name}"
     rows = _as_frame(folder, nodes).withColumn("baseline_id", F.lit(baseline_id))
     rows.write.mode("overwrite").parquet(partition.path)

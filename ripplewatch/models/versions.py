@@ -1,46 +1,83 @@
-"""Versions of the remaining-life regressor in a model folder, and which of them is current."""
+"""Versions of the models in a model folder, and which of them are current.
 
-from ripplewatch.models.regressor import Regressor
+Nothing is changed in place. A version is written in full, with the baseline that its trees were
+trained on, before an empty marker file makes its models current together. So a stop at any point,
+and any order of training jobs, leaves a folder that loads.
+"""
+
+from typing import ClassVar, Self
+
+from ripplewatch.models.base import ModelError
 from ripplewatch.sources.storage import Folder
 
 ORIGINAL = 0
 
 
-class RegressorVersions:
-    """Version 0 is the regressor in the folder's own node table; later ones lie beside it.
+class Saved:
+    """A model that can be kept in a model folder. Kinds of one ``family`` share version numbers."""
+
+    family: ClassVar[str] = "health"
+
+    def write_tables(self, version: Folder) -> None:
+        raise NotImplementedError
+
+    @classmethod
+    def read_tables(cls, version: Folder) -> Self:
+        raise NotImplementedError
 
-    Nothing is changed in place. A version is written in full before an empty marker file makes it
-    current, so a stop at any point leaves a current model that loads.
-    """
+    def save(self, folder: Folder) -> None:
+        """Add a version of this model to ``folder``, and make it the current one."""
+        versions = Versions(folder, type(self))
+        versions.promote(versions.add(self))
 
-    def __init__(self, folder: Folder):
-        self._folder = folder
-        self._versions = folder / "regressor_versions"
-        self._promotions = folder / "regressor_promotions"
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """The current model of this kind, failing at once if any of its tables is missing."""
+        versions = Versions(folder, cls)
+        return cls.read_tables(versions.location(versions.current))
+
+
+class Versions:
+    """The versions of some kinds of model. Version 0 is the tables in the folder itself."""
+
+    def __init__(self, folder: Folder, *kinds: type[Saved]):
+        (family,) = {kind.family for kind in kinds}
+        self._folder, self._kinds = folder, kinds
+        self._names = [kind.__name__.lower() for kind in kinds]
+        self._versions = folder / f"{family}_versions"
+        self._promotions = folder / f"{family}_promotions"
 
     def location(self, version: int) -> Folder:
         return self._folder if version == ORIGINAL else self._versions / f"{version:06d}"
 
     @property
     def current(self) -> int:
-        markers = self._promotions.names()
-        return int(markers[-1].rpartition("-")[2]) if markers else ORIGINAL
+        """The version that was last made current for all of these kinds."""
+        for marker in reversed(self._promotions.names()):
+            _, *names, version = marker.split("-")
+            if set(names) >= set(self._names):
+                return int(version)
+        return ORIGINAL
 
     @property
     def has_current(self) -> bool:
         return (self.location(self.current) / "model_nodes.parquet").exists()
 
-    def load_current(self) -> Regressor:
-        return Regressor.load(self.location(self.current))
-
-    def add(self, regressor: Regressor) -> int:
+    def add(self, *models: Saved) -> int:
         """Save under a version number that was never used, and return it."""
+        if len({getattr(model, "baseline", model) for model in models}) > 1:
+            raise ModelError("the models of one version must share their baseline")
         version = max(map(int, self._versions.names()), default=ORIGINAL) + 1
-        regressor.save(self.location(version))
+        for model in models:
+            model.write_tables(self.location(version))
         return version
 
-    def promote(self, version: int) -> None:
+    def read(self, version: int) -> list[Saved]:
+        return [kind.read_tables(self.location(version)) for kind in self._kinds]
+
+    def promote(self, version: int, verify: bool = True) -> None:
         """Make a version current once it proves to load. Naming an older one rolls back."""
-        if version != self.current:
-            Regressor.load(self.location(version))
-            self._promotions.mark(f"{len(self._promotions.names()):06d}-version-{version}")
+        if verify:
+            self.read(version)
+        number = len(self._promotions.names())
+        self._promotions.mark("-".join([f"{number:06d}", *self._names, str(version)]))

@@ -10,7 +10,7 @@ from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.models.classifier import Classifier
 from ripplewatch.models.detector import Detector, IsolationForest
 from ripplewatch.models.explain import ablation_importance
-from ripplewatch.models.versions import RegressorVersions
+from ripplewatch.models.regressor import Regressor
 from ripplewatch.operators.backtests import alarm_agreement, detection_delays, warning_leads
 from ripplewatch.operators.electrical import with_register, with_rule_label
 from ripplewatch.operators.lifecycle import HOLDOUT, usable, with_rul
@@ -135,7 +135,7 @@ def rul_holdout_metrics(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Report the remaining-life model's mean absolute error and R squared on the held-out lives."""
-    regressor = RegressorVersions(deployed(spark, data_dir, model_dir)).load_current()
+    regressor = Regressor.load(deployed(spark, data_dir, model_dir))
     held_out = split_cycles(spark, data_dir).where(f"split = '{HOLDOUT}'")
     return life_errors(regressor.transform(held_out)).select("n_lives", "n_cycles", "mae", "r2")
 
@@ -144,7 +144,7 @@ def rul_error_by_horizon(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Show how the remaining-life model's error and optimism change as failure comes closer."""
-    regressor = RegressorVersions(deployed(spark, data_dir, model_dir)).load_current()
+    regressor = Regressor.load(deployed(spark, data_dir, model_dir))
     predicted = regressor.transform(usable(life_cycles(spark, data_dir)))
     banded = derive(predicted, horizon_from=f"rul - rul % {HORIZON_BAND}")
     bands = life_errors(banded, ["horizon_from"])

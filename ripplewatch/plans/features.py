@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ripplewatch.functions.columns import named
 from ripplewatch.models.baseline import (
+    Baseline,
     FeatureScaler,
     FeatureTransformer,
     clipped_statistics,
     column_statistics,
 )
+from ripplewatch.models.versions import Versions
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
 from ripplewatch.operators.features import (
     BUFFER_SIZE,
@@ -55,8 +57,8 @@ def incremental_feature_refresh(
     """Build the feature table day by day, repairing the frames that late samples fall into.
 
     ``ready_on`` is the day on which the last sample of a row's frame arrived. Run again on the same
-    output folder, it loads only the days that it has not seen, so name the ``last_day`` that is
-    complete if the newest one is not.
+    output folder, it loads only the rows that it has not seen, up to the end of ``last_day`` if
+    that is given.
     """
     loader = FeatureLoader(Folder.or_scratch(spark, output_dir) / "daily_features")
     return loader.catch_up(read_table(spark, data_dir, "telemetry", loader.columns), last_day)
@@ -109,11 +111,15 @@ def standardized_training_set(
 
     The transformer and the encoding are saved, and the rows come from the reloaded transformer.
     """
-    models = Folder.or_scratch(spark, model_dir)
-    FeatureScaler(MODEL_WINDOW, "run_id").fit(healthy_runs(spark, data_dir)).save(models)
-    features = FeatureTransformer.load(models, "run_id").transform(fault_runs(spark, data_dir))
+    versions = Versions(Folder.or_scratch(spark, model_dir), Baseline)
+    fitted = FeatureScaler(MODEL_WINDOW, "run_id").fit(healthy_runs(spark, data_dir))
+    version = versions.add(fitted.baseline)
+    reloaded = FeatureTransformer(*versions.read(version), "run_id")
+    features = reloaded.transform(fault_runs(spark, data_dir))
     labelled = materialize(features.where("fault_label IS NOT NULL"))
     classes = encode_labels(labelled.groupBy("fault_label").agg(*named(n_rows="count(*)")))
-    encoding = publish(classes.select("fault_label", "class_index"), models, "model_labels")
+    encoding = classes.select("fault_label", "class_index")
+    encoding = publish(encoding, versions.location(version), "model_labels")
+    versions.promote(version, verify=False)
     encoded = lookup(labelled, encoding, ["fault_label"], spread_by=["run_id", "seq"])
     return encoded.selectExpr("run_id", "seq", "fault_label", "class_index", *feature_names())

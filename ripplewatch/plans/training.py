@@ -1,8 +1,8 @@
 """Training the models, testing them on units that they never saw, and saving them."""
 
-from typing import TypeVar
+from functools import partial
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplewatch.functions.columns import derive, named
@@ -10,13 +10,12 @@ from ripplewatch.models.base import ModelError
 from ripplewatch.models.baseline import Baseline
 from ripplewatch.models.boosting import BoostedTrees
 from ripplewatch.models.bundle import ModelBundle
-from ripplewatch.models.classifier import Classifier
-from ripplewatch.models.detector import Detector, IsolationForest
+from ripplewatch.models.detector import IsolationForest
 from ripplewatch.models.regimes import RegimeFinder
 from ripplewatch.models.regressor import LifeForest, Regressor
 from ripplewatch.models.selection import compare_regressors, cross_validate_depths
 from ripplewatch.models.site_detectors import SiteDetectors
-from ripplewatch.models.versions import ORIGINAL, RegressorVersions
+from ripplewatch.models.versions import Saved, Versions
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
 from ripplewatch.operators.electrical import NO_FAULT, with_register, with_rule_label
 from ripplewatch.operators.features import feature_names
@@ -42,27 +41,28 @@ from ripplewatch.sources.tables import read_telemetry
 TUNING_DEPTHS = (4, 7, 10)
 TUNING_FOLDS = 5
 
-Model = TypeVar("Model", Detector, Classifier, Regressor)
-
 
 def isolation_forest_fit(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Fit the detector on the healthy runs, calibrated to flag 1% of them, and score those runs."""
     healthy = materialize(healthy_features(spark, data_dir))
-    detector = _saved(IsolationForest().fit(healthy), Folder.or_scratch(spark, model_dir), healthy)
+    fitted = IsolationForest().fit(healthy)
+    _, detector = _released(Folder.or_scratch(spark, model_dir), healthy, fitted.baseline, fitted)
     scored = detector.transform(healthy)
     return scored.select("run_id", "seq", "raw_score", "anomaly_score", "anomaly_flag")
 
 
 def train_health_models(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, overlap_rounds: bool = False
 ) -> DataFrame:
     """Train and save the detector and the fault classifier, and score the labelled rows with them.
 
     The detection rate and the class report are saved under ``reports`` in the model folder.
+    ``overlap_rounds`` trains a slightly coarser classifier in a fifth of the passes.
     """
-    return _train_health_models(spark, data_dir, Folder.or_scratch(spark, model_dir))
+    models = Folder.or_scratch(spark, model_dir)
+    return _train_health_models(spark, data_dir, models, overlap_rounds)
 
 
 def train_rul_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -74,7 +74,11 @@ def train_rul_model(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def train_and_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    overlap_rounds: bool = False,
 ) -> DataFrame:
     """Go from bench data to fleet verdicts: train, save and reload all models, then monitor."""
     models = Folder.or_scratch(spark, model_dir)
@@ -82,7 +86,7 @@ def train_and_monitor(
     series, *_ = concurrently(
         spark,
         lambda: buffered_series(telemetry),
-        lambda: _train_health_models(spark, data_dir, models),
+        lambda: _train_health_models(spark, data_dir, models, overlap_rounds),
         lambda: _train_rul_model(spark, data_dir, models),
     )
     verdicts = monitor(series, ModelBundle.load(models)).rows
@@ -90,7 +94,9 @@ def train_and_monitor(
     return publish(verdicts, Folder.or_scratch(spark, output_dir), "verdicts")
 
 
-def _train_health_models(spark: SparkSession, data_dir: str, models: Folder) -> DataFrame:
+def _train_health_models(
+    spark: SparkSession, data_dir: str, models: Folder, overlap_rounds: bool
+) -> DataFrame:
     healthy, labelled = concurrently(
         spark,
         lambda: materialize(healthy_features(spark, data_dir)),
@@ -100,10 +106,9 @@ def _train_health_models(spark: SparkSession, data_dir: str, models: Folder) ->
     detector, classifier = concurrently(
         spark,
         lambda: IsolationForest(baseline=baseline).fit(healthy),
-        lambda: BoostedTrees(baseline).fit(labelled),
+        lambda: BoostedTrees(baseline, overlap=overlap_rounds).fit(labelled),
     )
-    # Nothing is saved until both are trained, so a failed training leaves the folder as it was.
-    detector, classifier = _saved(detector, models, labelled), _saved(classifier, models, labelled)
+    _, detector, classifier = _released(models, labelled, baseline, detector, classifier)
     scored = materialize(
         classifier.transform(detector.transform(labelled)).selectExpr(
             "run_id",
@@ -126,8 +131,7 @@ def _train_health_models(spark: SparkSession, data_dir: str, models: Folder) ->
 
 def _train_rul_model(spark: SparkSession, data_dir: str, models: Folder) -> DataFrame:
     train, holdout = _sides(split_cycles(spark, data_dir))
-    regressor = _saved(LifeForest().fit(train), models, holdout)
-    RegressorVersions(models).promote(ORIGINAL)
+    (regressor,) = _released(models, holdout, LifeForest().fit(train))
     predicted = materialize(regressor.transform(holdout))
     report(life_errors(predicted), models / "reports", "rul_holdout")
     return predicted.selectExpr("life_id", "cycle_id", "rul", "rul_prediction AS predicted_rul")
@@ -142,24 +146,28 @@ def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, holdout
 
 
-def _saved(model: Model, folder: Folder, rows: DataFrame) -> Model:
-    """Save a model and return the reloaded copy, having checked that both agree on ``rows``."""
-    model.save(folder)
-    reloaded = type(model).load(folder)
+def _released(folder: Folder, rows: DataFrame, *models: Saved) -> list[Saved]:
+    """Save models as one version, and return their reloaded copies.
 
-    def fingerprint(transformer: Transformer) -> int | None:
-        return transformer.transform(rows).selectExpr("bit_xor(xxhash64(*))").first()[0]
+    The version becomes current only after the copies have scored ``rows`` like the originals.
+    """
+    versions = Versions(folder, *map(type, models))
+    version = versions.add(*models)
+    reloaded = versions.read(version)
 
-    before, after = concurrently(
-        folder.spark, lambda: fingerprint(model), lambda: fingerprint(reloaded)
-    )
+    def fingerprint(some: list[Saved]) -> int | None:
+        scored = PipelineModel([model for model in some if isinstance(model, Transformer)])
+        return scored.transform(rows).selectExpr("bit_xor(xxhash64(*))").first()[0]
+
+    before, after = concurrently(folder.spark, *(partial(fingerprint, x) for x in (models, reloaded)))
     if before != after:
-        raise CheckFailed(f"the model saved in {folder.path} predicts differently when reloaded")
+        raise CheckFailed(f"the models saved in {folder.path} predict differently when reloaded")
+    versions.promote(version, verify=False)
     return reloaded
 
 
 def fault_classifier_holdout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, overlap_rounds: bool = False
 ) -> DataFrame:
     """Train the classifier on the first 80% of the fault runs, and predict the other runs."""
     baseline, labelled = concurrently(
@@ -169,7 +177,8 @@ def fault_classifier_holdout(
     )
     runs = materialize(split_in_order(labelled.select("run_id").distinct(), ["run_id"], "run_no"))
     train, holdout = _sides(lookup(labelled, runs, ["run_id"], spread_by=["seq"]))
-    predicted = BoostedTrees(baseline).fit(train).transform(holdout).selectExpr(
+    classifier = BoostedTrees(baseline, overlap=overlap_rounds).fit(train)
+    predicted = classifier.transform(holdout).selectExpr(
         "run_id", "seq", "fault_label", "fault_type AS predicted_label", "confidence"
     )
     output = Folder.or_scratch(spark, output_dir)
@@ -192,10 +201,11 @@ def rul_retrain_and_promote(
     The candidate is saved as a new version, with both held-out errors and the decision. A model
     folder that is still empty starts out with the data folder's regressor.
     """
-    versions = RegressorVersions(Folder.or_scratch(spark, model_dir))
+    models = Folder.or_scratch(spark, model_dir)
+    versions = Versions(models, Regressor)
     if not versions.has_current:
-        versions.promote(versions.add(RegressorVersions(Folder(spark, data_dir)).load_current()))
-    incumbent = versions.load_current()
+        Regressor.load(Folder(spark, data_dir)).save(models)
+    incumbent = Regressor.load(models)
 
     train, holdout = _sides(split_cycles(spark, data_dir))
     candidate = LifeForest().fit(train)

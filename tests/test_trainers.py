@@ -10,7 +10,7 @@ from ripplewatch.functions.columns import derive
 from ripplewatch.models import boosting, site_detectors
 from ripplewatch.models.base import ModelError
 from ripplewatch.models.baseline import Baseline
-from ripplewatch.models.boosting import BoostedTrees
+from ripplewatch.models.boosting import GRID_STEPS, BoostedTrees
 from ripplewatch.models.classifier import class_margins
 from ripplewatch.models.detector import IsolationForest
 from ripplewatch.models.regimes import RegimeFinder
@@ -70,6 +70,14 @@ def test_isolation_trees_split_their_draw_down_to_the_depth_limit(labelled):
     assert detector.transform(labelled).where("anomaly_flag = -1").count() == 70
 
 
+def test_every_isolation_tree_draws_from_all_rows(spark):
+    # A pool shared by the trees would grow with their number, and change what each one draws.
+    rows = spark.range(5000).selectExpr("0L AS run_id", "id AS seq", "double(id) AS x", "5000 AS n_rows")
+    few, many = (IsolationForest(n, subsample_size=2).grow(rows, ["x"], "run_id") for n in (30, 600))
+    few, many = (tuples(nodes.where("node_depth = 0"), "tree_id", "threshold") for nodes in (few, many))
+    assert len(many) == 600 and many[:30] == few
+
+
 def test_the_detector_does_not_depend_on_row_order(labelled):
     first, second = (
         IsolationForest(n_trees=10).fit(rows) for rows in (labelled, _reordered(labelled))
@@ -90,7 +98,8 @@ def test_the_detector_copes_with_few_and_identical_rows(spark):
 
 def _boost_plainly(n_rounds: int, max_depth: int, n_bins: int) -> np.ndarray:
     """Softmax boosting that tries every threshold on the rows themselves."""
-    edges = np.quantile(FEATURES, np.arange(1, n_bins) / n_bins, axis=0).T
+    quantiles = np.quantile(FEATURES, np.arange(1, n_bins) / n_bins, 0, method="inverted_cdf").T
+    edges = np.sinh((np.rint(np.arcsinh(quantiles) * GRID_STEPS) + 0.5) / GRID_STEPS)
     tests = [FEATURES[:, feature] <= edge for feature in range(18) for edge in edges[feature]]
 
     def tree(rows, gradient, hessian, levels):
@@ -112,8 +121,8 @@ def _boost_plainly(n_rounds: int, max_depth: int, n_bins: int) -> np.ndarray:
     return margins
 
 
-def test_boosting_without_overlap_is_the_textbook_algorithm(labelled):
-    trainer = BoostedTrees(UNSCALED, n_rounds=12, max_depth=3, n_bins=8, overlap=False)
+def test_boosting_is_by_default_the_textbook_algorithm(labelled):
+    trainer = BoostedTrees(UNSCALED, n_rounds=12, max_depth=3, n_bins=8)
     classifier = trainer.fit(labelled)
     assert classifier.classes == ("B", "a", "é")
     np.testing.assert_allclose(
@@ -126,7 +135,7 @@ def test_overlapping_rounds_fit_about_as_well_and_ignore_row_order(labelled, mon
     def loss(margins):
         return np.mean(np.log(np.exp(margins).sum(axis=0)) - np.choose(CLASSES, margins))
 
-    trainer = BoostedTrees(UNSCALED, n_rounds=25, max_depth=3, n_bins=8)
+    trainer = BoostedTrees(UNSCALED, n_rounds=25, max_depth=3, n_bins=8, overlap=True)
     classifier = trainer.fit(labelled)
     margins = class_margins(classifier.forests, FEATURES.T)
     assert loss(margins) < 1.05 * loss(_boost_plainly(25, 3, 8))

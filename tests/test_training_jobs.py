@@ -8,7 +8,8 @@ import pytest
 
 from ripplewatch.models.base import ModelError
 from ripplewatch.models.bundle import ModelBundle
-from ripplewatch.models.versions import RegressorVersions
+from ripplewatch.models.regressor import Regressor
+from ripplewatch.models.versions import Versions
 from ripplewatch.plans import training
 from ripplewatch.schema import SENSORS
 from ripplewatch.sources.storage import Folder
@@ -130,7 +131,7 @@ def test_the_candidate_becomes_current_only_if_it_is_better(runs, name, expected
     is_better = (lives.candidate_mae - lives.deployed_mae) @ lives.n_cycles < 0
     assert set(lives.is_promoted) == {is_better}
 
-    versions = RegressorVersions(Folder(spark, folder))
+    versions = Versions(Folder(spark, folder), Regressor)
     assert versions.current == (2 if is_better else 1)
     decision = pd.read_parquet(f"{versions.location(2).path}/decision.parquet")
     assert decision.is_promoted[0] == is_better

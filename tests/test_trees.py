@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,13 +11,14 @@ import pytest
 
 from ripplewatch.models import forest as forest_module
 from ripplewatch.models.base import ModelError
+from ripplewatch.models.baseline import FeatureTransformer
 from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.models.classifier import Classifier
-from ripplewatch.models.detector import expected_path, raw_scores
+from ripplewatch.models.detector import Detector, expected_path, raw_scores
 from ripplewatch.models.explain import shapley_values
 from ripplewatch.models.forest import Forest
 from ripplewatch.models.regressor import Regressor
-from ripplewatch.models.versions import RegressorVersions
+from ripplewatch.models.versions import Versions
 from ripplewatch.plans.scoring import batch_monitor, fault_explanations
 from tests.helpers import SqlResults, assert_same_rows
 from tests.rough_data import MODEL_TABLES, copy_models
@@ -151,8 +153,9 @@ def test_saved_models_give_the_same_verdicts(spark, models, folder, rough_dir):
     assert_same_rows(
         batch_monitor(spark, rough_dir, model_dir=folder.path), batch_monitor(spark, rough_dir)
     )
-    nodes = spark.read.parquet(f"{folder.path}/model_nodes.parquet")
-    assert nodes.count() == nodes.select("node_id").distinct().count()
+    tables = Path(folder.path).glob("*_versions/*/model_nodes.parquet")
+    ids = [node_id for table in tables for node_id in pq.read_table(table)["node_id"].to_pylist()]
+    assert len(ids) == len(set(ids)) > 0
 
 
 @pytest.mark.parametrize("missing", [*MODEL_TABLES, "detector", "classifier", "regressor"])
@@ -166,18 +169,43 @@ def test_a_missing_part_fails_the_load(small_dir, folder, missing):
 
 
 def test_trees_are_not_loaded_against_another_baseline(models, folder):
-    models.classifier.save(folder)
-    replace(models.classifier.baseline, means=(0.0,) * 18).save(folder)
+    replace(models.classifier.baseline, means=(0.0,) * 18).write_tables(folder)
+    models.classifier.write_tables(folder)
     with pytest.raises(ModelError, match="another baseline"):
         Classifier.load(folder)
 
 
-def test_saving_one_model_never_destroys_a_table_that_holds_the_others(small_dir, models, folder):
+def test_saving_one_model_never_breaks_the_others(small_dir, models, folder):
     copy_models(small_dir, folder.path)
     shifted = replace(models.detector.baseline, means=(0.0,) * 18)
-    with pytest.raises(ModelError, match="another folder"):
-        replace(models.detector, baseline=shifted).save(folder)
-    assert ModelBundle.load(folder).detector.baseline == models.detector.baseline
+    replace(models.detector, baseline=shifted).save(folder)
+    replace(shifted, scales=(1.0,) * 18).save(folder)
+    loaded = ModelBundle.load(folder)
+    assert loaded.detector.baseline == shifted
+    assert loaded.classifier.baseline == models.classifier.baseline
+
+
+def test_a_stop_while_saving_leaves_the_earlier_models_current(small_dir, models, folder):
+    class Interrupted(Classifier):
+        def write_tables(self, version):
+            raise InterruptedError
+
+    copy_models(small_dir, folder.path)
+    versions, detector = Versions(folder, Detector, Classifier), replace(models.detector, offset=0.0)
+    with pytest.raises(InterruptedError):
+        versions.add(detector, Interrupted(detector.baseline, (), ()))
+    assert ModelBundle.load(folder).detector.offset == models.detector.offset
+    versions.promote(versions.add(detector, models.classifier))
+    assert ModelBundle.load(folder).detector.offset == 0
+
+
+def test_features_standardized_by_any_baseline_are_not_scaled_twice(spark, small_dir, models):
+    telemetry = spark.read.parquet(f"{small_dir}/telemetry.parquet")
+    expected = SqlResults(small_dir)["anomaly_scores"]
+    own = models.detector.baseline
+    for baseline in (own, replace(own, means=(0.0,) * 18, scales=(2.0,) * 18)):
+        scored = models.detector.transform(FeatureTransformer(baseline).transform(telemetry))
+        assert_same_rows(scored.select(*expected.schema.names), expected)
 
 
 def test_a_version_is_used_only_once_it_is_promoted(small_dir, models, folder):
@@ -185,7 +213,7 @@ def test_a_version_is_used_only_once_it_is_promoted(small_dir, models, folder):
         return len(ModelBundle.load(folder).regressor.forest.roots)
 
     copy_models(small_dir, folder.path)
-    versions, trees = RegressorVersions(folder), models.regressor.forest
+    versions, trees = Versions(folder, Regressor), models.regressor.forest
     version = versions.add(Regressor(replace(trees, roots=trees.roots[:3])))
     assert n_trees() == 100
     versions.promote(version)
