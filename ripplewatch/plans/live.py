@@ -7,7 +7,8 @@ Started again on the same ``output_dir``, it resumes where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplewatch.models.bundle import ModelBundle
-from ripplewatch.models.versions import RegressorVersions
+from ripplewatch.models.challenge import MAX_FALSE_ALARM_SHARE
+from ripplewatch.models.regressor import Regressor
 from ripplewatch.plans.inputs import deployed
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
@@ -21,19 +22,15 @@ from ripplewatch.streaming.monitors import (
     StatusBoardSink,
     VerdictSink,
 )
-from ripplewatch.streaming.retraining import FLEET_CONTAMINATION, LOOKBACK_BATCHES, RetrainingSink
+from ripplewatch.streaming.retraining import LOOKBACK_PERIODS, PERIOD_HOURS, RetrainingSink
 from ripplewatch.streaming.rollups import LifeEstimateSink, SensorWindowSink
 from ripplewatch.streaming.runner import Feed, Sink, replay, start
 
-# The order in which a stored table is replayed. Only for telemetry does it affect the result.
-_ARRIVAL_COLUMNS = {"telemetry": "ingest_id", "life_samples": "seq", "csv_files": "file_id"}
-
 
 def _run(sink: Sink, data_dir: str, feed: Feed | None) -> DataFrame:
     spark = sink.folder.spark
     if feed is None:
-        rows = read_table(spark, data_dir, sink.table, sink.columns)
-        return replay(sink, rows, _ARRIVAL_COLUMNS[sink.table])
+        return replay(sink, read_table(spark, data_dir, sink.table, sink.columns))
     if not feed.interval and not Folder(spark, feed.source_dir).has_data():
         raise FileNotFoundError(f"nothing has landed in {feed.source_dir}")
     start(sink, feed).awaitTermination()
@@ -101,19 +98,19 @@ def stream_retrain_and_swap(
     output_dir: str | None = None,
     model_dir: str | None = None,
     feed: Feed | None = None,
-    retrain_every: int = 1,
-    lookback: int = LOOKBACK_BATCHES,
-    contamination: float = FLEET_CONTAMINATION,
+    period_hours: int = PERIOD_HOURS,
+    lookback: int = LOOKBACK_PERIODS,
+    max_false_alarm_share: float = MAX_FALSE_ALARM_SHARE,
 ) -> DataFrame:
     """Monitor the stream while refitting the baseline and detector on its recent healthy samples.
 
-    A new detector takes over every ``retrain_every`` micro-batches, trained on the last
-    ``lookback`` of them to flag the share ``contamination``. Each verdict names the
-    ``detector_version`` that gave it. With a short trigger interval, retrain far less often.
+    Every ``period_hours`` of arrival time, a candidate is trained on the last ``lookback`` periods
+    and set to flag each fault as often as the deployed detector. It takes over unless that costs
+    more than ``max_false_alarm_share``. Each verdict names the ``detector_version`` that gave it.
     """
     models = ModelBundle.load(deployed(spark, data_dir, model_dir))
     folder = Folder.or_scratch(spark, output_dir) / "live_retraining"
-    sink = RetrainingSink(folder, models, retrain_every, lookback, contamination)
+    sink = RetrainingSink(folder, models, period_hours, lookback, max_false_alarm_share)
     return _run(sink, data_dir, feed)
 
 
@@ -125,7 +122,7 @@ def stream_cycle_rul(
     feed: Feed | None = None,
 ) -> DataFrame:
     """Follow running life tests, estimating each unit's life from its newest complete burst."""
-    regressor = RegressorVersions(deployed(spark, data_dir, model_dir)).load_current()
+    regressor = Regressor.load(deployed(spark, data_dir, model_dir))
     sink = LifeEstimateSink(Folder.or_scratch(spark, output_dir) / "live_life_tests", regressor)
     return _run(sink, data_dir, feed)
 

@@ -131,15 +131,15 @@ class VerdictSink(ScoringSink):
 
     def handle(self, arrivals: Arrivals, batch_id: int) -> None:
         verdicts = self.verdicts(arrivals.accepted, "is_new")
-        self.output.write(batch_id, with_stale(verdicts, arrivals))
+        self.output.write(batch_id, with_stale(verdicts, arrivals.new_rows))
 
     def result(self) -> DataFrame:
         return self.output.read()
 
 
-def with_stale(verdicts: DataFrame, arrivals: Arrivals) -> DataFrame:
+def with_stale(verdicts: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The verdicts of a batch's accepted rows, together with those of its stale rows."""
-    stale = arrivals.new_rows.where("is_stale").selectExpr(
+    stale = new_rows.where("is_stale").selectExpr(
         *DELIVERY_KEYS,
         f"'{UNSCORABLE}' AS status",
         "'gray' AS color",

@@ -1,88 +1,122 @@
 """A monitor that retrains its detector on the stream that it is watching."""
 
 from dataclasses import replace
+from functools import cache, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import derive
 from ripplewatch.models.bundle import ModelBundle
+from ripplewatch.models.challenge import MAX_FALSE_ALARM_SHARE, Outcome, challenge
 from ripplewatch.models.detector import Detector, IsolationForest
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
 from ripplewatch.operators.electrical import NO_FAULT
 from ripplewatch.operators.features import feature_names
+from ripplewatch.operators.monitor import with_model_inputs, with_verdicts
+from ripplewatch.session import small_table
 from ripplewatch.sources.batch_tables import AppendTable
-from ripplewatch.sources.storage import Folder, cached
+from ripplewatch.sources.storage import Folder, cached, materialize, scratch_tables
 from ripplewatch.streaming.buffers import Arrivals
 from ripplewatch.streaming.monitors import VerdictSink, with_stale
 
 DEPLOYED = 0
-LOOKBACK_BATCHES = 10
-# Load steps and spikes in healthy fleet data would by themselves use up the bench's 1% of alarms.
-FLEET_CONTAMINATION = 0.05
+PERIOD_HOURS = 72
+LOOKBACK_PERIODS = 3
+_DECISION_COLUMNS = "period long, is_accepted boolean, reason string, false_alarm_share double"
 
 
 class RetrainingSink(VerdictSink):
-    """Writes verdicts, and every few batches switches to a freshly fitted baseline and detector.
+    """Writes verdicts, and at the start of each period tries a new baseline and detector.
 
-    Verdicts carry a ``detector_version``: 0 for the deployed detector, else the first batch that
-    the detector scored. A batch always uses the newest version up to its own number, so a restart
-    repeats the same verdicts. The buffers hold raw readings and are untouched by a switch, and the
-    classifier keeps the baseline that it was trained with.
+    Periods divide ``received_at``, counting from 1970. One starts with the first row to arrive in
+    it, even in the middle of a batch, so the verdicts do not depend on batches or restarts. They
+    carry a ``detector_version``: 0 for the deployed detector, else the period that it started in.
+    The buffers hold raw readings and are untouched by a switch, and the classifier keeps the
+    baseline that it was trained with. Every candidate's fate is kept in ``decisions``.
 
     Training rows are the recent ones in which the classifier sees no fault. Going by the detector's
     own green verdicts would teach each generation that the faults its parent missed are normal, so
-    those are used only if the classifier has no healthy class.
+    those are used only if the classifier has no healthy class. For the same reason, a candidate is
+    always measured against the deployed detector rather than its predecessor.
     """
 
+    columns = (*VerdictSink.columns, "received_at")
+
     def __init__(
         self,
         folder: Folder,
         models: ModelBundle,
-        retrain_every: int,
-        lookback: int = LOOKBACK_BATCHES,
-        contamination: float = FLEET_CONTAMINATION,
+        period_hours: int = PERIOD_HOURS,
+        lookback: int = LOOKBACK_PERIODS,
+        max_false_alarm_share: float = MAX_FALSE_ALARM_SHARE,
     ):
         super().__init__(folder, models)
-        self._deployed = models.detector
-        self._retrain_every, self._lookback = retrain_every, lookback
-        self._trainer = IsolationForest(
-            contamination=contamination, window=models.window, row_keys=SAMPLE_KEYS
-        )
-        self._healthy = AppendTable(folder / "healthy_features")
-        self._detectors = folder / "detectors"
-        self._ready = folder / "detectors_ready"
-        self._version = DEPLOYED
-        knows_healthy = NO_FAULT in models.classifier.classes
-        self._is_healthy = f"likely_class = '{NO_FAULT}'" if knows_healthy else "color = 'green'"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % self._retrain_every == 0:
-            self._retrain(batch_id)
-        self._healthy.expire(before=batch_id - self._lookback)
-        self._switch(batch_id)
-        super().__call__(batch, batch_id)
+        self.decisions = AppendTable(folder / "decisions")
+        self._deployed, self._version = models.detector, DEPLOYED
+        self._lookback, self._max_false_alarm_share = lookback, max_false_alarm_share
+        self._period = f"(unix_date(date(received_at)) * 24 + hour(received_at)) DIV {period_hours}"
+        self._trainer = IsolationForest(window=models.window, row_keys=SAMPLE_KEYS)
+        self._periods, self._detectors = folder / "periods", folder / "detectors"
+        self._rows_of = cache(lambda period: AppendTable(self._periods / str(period)))
+        self._condition = "likely_class"
+        if NO_FAULT not in models.classifier.classes:
+            self._condition = f"IF(color = 'green', '{NO_FAULT}', likely_class)"
 
     def handle(self, arrivals: Arrivals, batch_id: int) -> None:
-        with cached(self.verdicts(arrivals.accepted, "is_new")) as verdicts:
-            rows = derive(with_stale(verdicts, arrivals), detector_version=f"{self._version}L")
-            self.output.write(batch_id, rows)
-            features = (f"scored.{name}" for name in feature_names(self.models.window))
-            healthy = verdicts.where(f"is_ready AND scored.seq = seq AND {self._is_healthy}")
-            self._healthy.write(batch_id, healthy.selectExpr(*SAMPLE_KEYS, *features))
+        inputs = with_model_inputs(arrivals.accepted, self.models.window).where("is_new").rows
+        features = [f"scored.{name}" for name in feature_names(self.models.window)]
+        outputs = []
+        with scratch_tables(self.folder.spark), cached(inputs):
+            for period, belongs in self._segments(arrivals.new_rows, batch_id):
+                self._enter(period, batch_id)
+                verdicts = materialize(with_verdicts(inputs.where(belongs), self.models))
+                fresh = verdicts.where("is_ready AND scored.seq = seq")
+                kept = fresh.selectExpr(*SAMPLE_KEYS, *features, f"{self._condition} AS condition")
+                self._rows_of(period).write(batch_id, kept)
+                rows = with_stale(verdicts, arrivals.new_rows.where(belongs))
+                outputs.append(derive(rows, detector_version=f"{self._version}L"))
+            self.output.write(batch_id, reduce(DataFrame.union, outputs))
 
-    def _versions(self) -> list[int]:
-        return [DEPLOYED, *map(int, self._ready.names())]
+    def _segments(self, rows: DataFrame, batch_id: int) -> list[tuple[int, str]]:
+        """The periods that a batch passes through, each with SQL that selects its rows."""
+        begun = sorted(map(int, self._periods.names()), reverse=True)
+        reached = next((p for p in begun if self._rows_of(p).batch_ids(before=batch_id)), DEPLOYED)
+        for period in begun:
+            if period < reached - self._lookback:
+                self._rows_of(period).expire(before=batch_id)
 
-    def _retrain(self, version: int) -> None:
-        if version in self._versions():
-            return
-        recent = self._healthy.read(since=version - self._lookback, before=version)
-        if recent is not None and recent.count() >= self._trainer.subsample_size:
-            self._trainer.fit(recent).save(self._detectors / str(version))
-            self._ready.mark(str(version))
+        starts = []
+        firsts = derive(rows, period=self._period).groupBy("period").min("ingest_id").collect()
+        for period, first in sorted(firsts, key=lambda row: row[1]):
+            if not starts or period > starts[-1][0]:
+                starts.append((max(period, reached), first))
+        return [
+            (period, f"ingest_id >= {first}" + ("" if stop is None else f" AND ingest_id < {stop}"))
+            for (period, first), (_, stop) in pairwise([*starts, (None, None)])
+        ] or [(reached, "true")]
 
-    def _switch(self, batch_id: int) -> None:
-        version = max(version for version in self._versions() if version <= batch_id)
+    def _enter(self, period: int, batch_id: int) -> None:
+        """Decide on the period's detector unless that is on record, and start to use it."""
+        if not self.decisions.batch_ids(period, period + 1):
+            outcome = self._retrain(period, batch_id)
+            if outcome.detector:
+                outcome.detector.save(self._detectors / str(period))
+            decision = (period, bool(outcome.detector), outcome.reason, outcome.false_alarm_share)
+            self.decisions.write(period, small_table(self.folder.spark, [decision], _DECISION_COLUMNS))
+        accepted = self.decisions.read(before=period + 1).where("is_accepted")
+        version = accepted.selectExpr("max(period)").first()[0] or DEPLOYED
         if version != self._version:
             detector = Detector.load(self._detectors / str(version)) if version else self._deployed
             self.models, self._version = replace(self.models, detector=detector), version
+
+    def _retrain(self, period: int, batch_id: int) -> Outcome:
+        earlier = map(self._rows_of, range(period - self._lookback, period))
+        recent = list(filter(None, (table.read(before=batch_id + 1) for table in earlier)))
+        rows = reduce(DataFrame.union, recent) if recent else None
+        healthy = rows and rows.where(rows.condition == NO_FAULT)
+        if not healthy or healthy.count() < self._trainer.subsample_size:
+            return Outcome("too few recent healthy rows")
+        faults = [name for name in self.models.classifier.classes if name != NO_FAULT]
+        candidate = self._trainer.fit(healthy)
+        return challenge(candidate, self._deployed, rows, faults, self._max_false_alarm_share)

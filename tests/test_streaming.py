@@ -1,15 +1,18 @@
 """Streams and daily loads give the same tables whatever the batches, failures or restarts."""
 
+import re
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ripplewatch.operators.features import extract_features, feature_names
 from ripplewatch.schema import SchemaError
-from ripplewatch.session import small_table
-from ripplewatch.sources.batch_tables import AppendTable, HistoryTable, UpsertTable
-from ripplewatch.sources.storage import Folder
+from ripplewatch.session import concurrently, small_table
+from ripplewatch.sources.batch_tables import AppendTable, UpsertTable
+from ripplewatch.sources.storage import Folder, scratch_tables
 from ripplewatch.sources.tables import read_table
 from ripplewatch.streaming.captures import CaptureSink
 from ripplewatch.streaming.daily import FeatureLoader, SampleLoader
@@ -24,8 +27,8 @@ from ripplewatch.streaming.monitors import (
 )
 from ripplewatch.streaming.retraining import RetrainingSink
 from ripplewatch.streaming.rollups import LifeEstimateSink, SensorWindowSink
-from ripplewatch.streaming.runner import Feed, replay, start
-from tests.helpers import SqlResults, assert_same_rows, run_ahead, tuples
+from ripplewatch.streaming.runner import Feed, OutOfOrder, replay, start
+from tests.helpers import SqlResults, assert_same_rows, count_operators, run_ahead, tuples
 
 SINKS = {
     "stream_monitor": VerdictSink,
@@ -84,11 +87,9 @@ def test_a_stream_that_dies_inside_a_batch_resumes_without_loss_or_repeats(
 
     telemetry = read_table(spark, rough_dir, "telemetry")
     with pytest.raises(StreamingQueryException):
-        replay(DyingSink(folder, models), telemetry, "ingest_id")
+        replay(DyingSink(folder, models), telemetry)
     sink = VerdictSink(folder, models)
-    assert_same_rows(
-        replay(sink, telemetry, "ingest_id", n_instalments=1), expected["stream_monitor"]
-    )
+    assert_same_rows(replay(sink, telemetry, n_instalments=1), expected["stream_monitor"])
     assert max(tuples(sink.buffers.table.read().groupBy("device_id").count(), "count")) == (20,)
 
 
@@ -117,44 +118,81 @@ def test_a_stream_refuses_files_of_another_schema(spark, rough_dir, folder):
         start(HistorySink(folder / "out"), Feed((folder / "landing").path))
 
 
-def test_a_running_stream_stops_at_a_file_without_its_keys(spark, rough_dir, folder):
-    landing = folder / "landing"
+@pytest.mark.parametrize("column", ["seq", "v_out"])
+def test_a_running_stream_stops_at_a_file_without_a_column(spark, rough_dir, folder, column):
+    telemetry, landing = read_table(spark, rough_dir, "telemetry"), folder / "landing"
     landing.mark("_empty")
-    query = start(HistorySink(folder / "out"), Feed(landing.path, interval="100 milliseconds"))
+    sink = DeadLetterSink(folder / "out")
+    query = start(sink, Feed(landing.path, interval="100 milliseconds"))
     try:
-        read_table(spark, rough_dir, "telemetry").drop("seq").write.parquet(landing.path, "append")
-        with pytest.raises(StreamingQueryException, match="has no seq"):
+        telemetry.drop(column).write.parquet((landing / "a file").path)
+        with pytest.raises(StreamingQueryException, match=f"{column} must be .* but is missing"):
             query.processAllAvailable()
     finally:
         query.stop()
+    assert sink.result() is None
+
+
+def test_telemetry_that_lands_out_of_order_stops_the_stream(spark, rough_dir, folder):
+    telemetry, landing = read_table(spark, rough_dir, "telemetry"), folder / "landing"
+    for arrived in ("ingest_id >= 1e13", "ingest_id < 1e13"):
+        telemetry.where(arrived).coalesce(1).write.parquet(landing.path, "append")
+    sink = HistorySink(folder / "out")
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        start(sink, Feed(landing.path, max_files=1)).awaitTermination()
+    assert sink.buffers.table.batch_ids() == [0]
+
+    replay(HistorySink(folder / "replayed"), telemetry.where("ingest_id >= 1e13"), n_instalments=1)
+    with pytest.raises(OutOfOrder):
+        replay(HistorySink(folder / "replayed"), telemetry)
 
 
-def test_retraining_switches_detectors_without_touching_the_buffers(
-    spark, small_dir, models, folder
+@pytest.mark.parametrize(
+    ("job", "first_run"),
+    [("stream_csv_merge", "file_id % 2 = 0"), ("stream_cycle_rul", "life_id % 2 = 0 AND seq > 4")],
+)
+def test_a_second_replay_takes_in_lower_ids_and_new_lives(
+    spark, rough_dir, models, folder, expected, job, first_run
 ):
-    telemetry = read_table(spark, small_dir, "telemetry", RetrainingSink.columns)
-    sink = RetrainingSink(folder, models, retrain_every=2)
-    verdicts = replay(sink, telemetry, "ingest_id").toArrow()
-    fixed = SqlResults(small_dir)["stream_monitor"].to_pandas()
-    rows = verdicts.to_pandas().merge(
-        fixed, on="ingest_id", suffixes=("", "_fixed"), validate="1:1"
+    sink = SINKS[job](folder, models)
+    rows = read_table(spark, rough_dir, sink.table, sink.columns)
+    replay(sink, rows.where(first_run), n_instalments=1)
+    assert_same_rows(replay(SINKS[job](folder, models), rows, n_instalments=1), expected[job])
+
+
+def test_retraining_ignores_batches_and_keeps_seeing_every_fault(spark, medium_dir, models, folder):
+    telemetry = read_table(spark, medium_dir, "telemetry", RetrainingSink.columns)
+    (middle,) = telemetry.selectExpr("percentile_approx(ingest_id, 0.6)").first()
+
+    def run(name: str, *batches: tuple[int, str]):
+        with scratch_tables(spark):
+            for batch_id, arrived in batches:
+                sink = RetrainingSink(folder / name, models, period_hours=24 * 7)
+                sink(telemetry.where(arrived), batch_id)
+            scratch = Folder(spark, spark.sparkContext.getLocalProperty("ripplewatch.stepFolder"))
+            assert scratch.names() == []
+        return sink.result().toArrow(), tuples(sink.decisions.read())
+
+    early, late = (0, f"ingest_id < {middle}"), (1, f"ingest_id >= {middle}")
+    (verdicts, decisions), in_parts = concurrently(
+        spark, partial(run, "whole", (0, "true")), partial(run, "parts", early, late, late)
     )
-    assert len(rows) == len(fixed)
+    assert_same_rows(verdicts, in_parts[0])
+    assert decisions == in_parts[1]
+    assert decisions[0][1:3] == (False, "too few recent healthy rows")
+
+    truth = SqlResults(medium_dir)
+    fixed = truth["stream_monitor"].to_pandas().merge(truth["rule_labels"].to_pandas())
+    rows = verdicts.to_pandas().merge(fixed, on="ingest_id", suffixes=("", "_fixed"))
+    assert len(rows) == len(verdicts) == len(fixed)
     assert rows.sort_values("ingest_id").detector_version.is_monotonic_increasing
     assert rows.rul_prediction.equals(rows.rul_prediction_fixed)
-
-    scored = rows.dropna(subset="anomaly_score")
-    is_same = scored.anomaly_score == scored.anomaly_score_fixed
-    unchanged = is_same.groupby(scored.detector_version).mean()
-    assert list(unchanged.index) == [0, 2]
-    assert unchanged[0] == 1 and unchanged[2] < 0.2
-
-    last_batch = telemetry.where(
-        telemetry.ingest_id >= int(rows.ingest_id[rows.detector_version == 2].min())
-    )
-    restarted = RetrainingSink(folder, models, retrain_every=2)
-    restarted(last_batch, 2)
-    assert_same_rows(restarted.result(), verdicts)
+    before, after = rows[rows.detector_version == 0], rows[rows.detector_version > 0]
+    assert before.anomaly_score.equals(before.anomaly_score_fixed)
+    assert (after.anomaly_score == after.anomaly_score_fixed).mean() < 0.2
+    recall = (after[["color", "color_fixed"]] == "red").groupby(after.fault_label).mean()
+    assert (recall.color > recall.color_fixed - 0.1).drop("Healthy").all()
+    assert recall.color["Healthy"] < 0.15
 
 
 @pytest.mark.parametrize(
@@ -185,6 +223,39 @@ def test_days_may_come_in_any_order_twice_or_be_interrupted(
         assert_same_rows(loader_type(folder).catch_up(telemetry), expected[job])
 
 
+@pytest.mark.parametrize(
+    ("loader_type", "job", "first_run"),
+    [
+        (SampleLoader, "telemetry_upsert", "ingest_id < 1e5"),
+        (FeatureLoader, "incremental_feature_refresh", "xxhash64(ingest_id) % 2 = 0"),
+    ],
+)
+def test_the_rest_of_a_half_loaded_day_is_loaded_later(
+    spark, rough_dir, folder, expected, loader_type, job, first_run
+):
+    telemetry = read_table(spark, rough_dir, "telemetry")
+    loader_type(folder).catch_up(telemetry.where(first_run), last_day="2025-03-09")
+    assert_same_rows(loader_type(folder).catch_up(telemetry), expected[job])
+    assert len(loader_type(folder).loads) > len(loader_type(folder).loaded_days)
+
+
+def test_a_load_rewrites_only_its_own_parts_and_frames_cross_them(spark, rough_dir, folder):
+    edge, loader = 2**23, FeatureLoader(folder)
+    samples = spark.range(edge - 15, edge + 15).selectExpr(
+        "id AS ingest_id",
+        "7L AS device_id",
+        "id AS seq",
+        f"timestamp_ntz '2025-03-09' + make_dt_interval(int(id >= {edge})) AS received_at",
+        *(f"double(id % 7 + 1) AS {name}" for name in loader.columns[4:]),
+    )
+    features = loader.catch_up(samples)
+    columns = ("device_id", "seq", *feature_names())
+    assert_same_rows(features.select(*columns), extract_features(samples, "device_id")[columns])
+    assert len({Path(file).parent for file in features.inputFiles()}) == 2
+    assert len(list(Path(folder.path).glob("samples/batch-*/piece=*"))) == 2
+    assert count_operators(features, "Exchange") == 0
+
+
 def test_after_each_day_the_features_are_those_of_all_rows_so_far(cramped, rough_dir, tmp_path):
     telemetry = read_table(cramped, rough_dir, "telemetry")
     loader = FeatureLoader(Folder(cramped, tmp_path))
@@ -202,7 +273,7 @@ def test_a_load_with_a_mistyped_column_is_refused(spark, rough_dir, folder):
         )
 
 
-def test_an_upsert_table_reads_the_same_through_its_snapshots(spark, folder):
+def test_an_upsert_table_reads_the_same_as_its_pieces_are_folded(spark, folder):
     batches = [
         [(1, 10), (1, 11), (2, 20)],
         [(1, 12), (3, 30)],
@@ -217,7 +288,7 @@ def test_an_upsert_table_reads_the_same_through_its_snapshots(spark, folder):
         [(1, 12), (3, 30)],
         [(1, 12), (2, 21)],
     ]
-    table = UpsertTable(folder, ["key"], snapshot_every=2)
+    table = UpsertTable(folder, ["key"], "key % 2", max_pieces=2)
     assert table.read() is None
     for batch_id, rows in enumerate(batches):
         for _ in range(2):
@@ -232,24 +303,24 @@ def test_an_upsert_table_reads_the_same_through_its_snapshots(spark, folder):
 
 def test_an_upsert_table_frees_only_what_it_wrote_itself(spark, folder):
     for batch_ids in (range(2), range(2, 8)):
-        table = UpsertTable(folder, ["id"], snapshot_every=2)
+        table = UpsertTable(folder, ["id"], max_pieces=2)
         for batch_id in batch_ids:
             table.write(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
-    assert AppendTable(folder / "changes").batch_ids() == [0, 1, 6, 7]
-    assert AppendTable(folder / "snapshots").batch_ids() == [1, 5, 7]
+    assert AppendTable(folder).batch_ids() == [0, 1, 4, 5, 6, 7]
     assert table.read().count() == 8
 
 
-def test_a_load_reads_only_the_ends_of_batches_that_it_does_not_fall_into(cramped, tmp_path):
-    def samples(seqs):
-        return small_table(cramped, [(7, seq) for seq in seqs], "device_id long, seq long")
+def test_a_batch_reads_and_folds_only_the_parts_that_it_touches(spark, folder):
+    def pieces(rows) -> set[str]:
+        return {re.search(r"\d/piece=[^/]*", file)[0] for file in rows.inputFiles()}
 
-    table = HistoryTable(Folder(cramped, tmp_path), margin=2)
-    for batch_id, seqs in enumerate([range(100), range(100, 200), range(200, 203)]):
-        table.write(batch_id, samples(seqs))
-    found = tuples(table.read_around(samples([150]), before=3), "seq")
-    assert [seq for (seq,) in found] == [0, 1, *range(98, 203)]
-    assert table.read().count() == 203
+    table = UpsertTable(folder, ["id"], "id DIV 100", max_pieces=2)
+    table.write(0, spark.range(300))
+    for batch_id in (1, 2):
+        table.write(batch_id, spark.range(250, 260))
+    assert pieces(table.read(2, matching=spark.range(255, 256))) == {"0/piece=2", "1/piece=2"}
+    assert pieces(table.read()) == {"0/piece=0", "0/piece=1", "2/piece=2-whole"}
+    assert table.read().count() == 300
 
 
 def test_a_half_written_batch_is_invisible(spark, folder):
