@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from ripplewatch.functions.columns import derive
 from ripplewatch.functions.numeric import double, finite, positive_or, ratio
 from ripplewatch.operators.joins import lookup
-from ripplewatch.operators.series import Series
 from ripplewatch.schema import DESIGN_DEFAULTS
 
 UNKNOWN_SITE = "unknown"
@@ -87,22 +86,6 @@ def with_estimated_rds(samples: DataFrame, min_load: float = HEAVY_LOAD_A) -> Da
     return derive(_with_duty(samples), rds_estimate=f"IF({is_usable}, ({resistance}) / duty, NULL)")
 
 
-def with_heat_flows(series: Series) -> DataFrame:
-    """The samples that directly follow another, with where their heat went, in watts.
-
-    ``shed_w`` is what the design's cooling removes at that temperature, and ``stored_w`` what the
-    heatsink took up since the previous sample. The series need an overlap of one row.
-    """
-    previous = series.trailing(1, skip=1)
-    rise = f"temp_heatsink - first(temp_heatsink) {previous}"
-    flows = series.derive(
-        follows=f"seq - 1 = first(seq) {previous} AND elapsed_s > first(elapsed_s) {previous}",
-        shed_w="(temp_heatsink - t_ambient) / r_thermal",
-        stored_w=f"c_thermal * ({rise}) / {double(SAMPLE_PERIOD_S)}",
-    )
-    return flows.where("follows AND stored_w IS NOT NULL").to_df().drop("follows")
-
-
 def wear_state(esr_ratio: str) -> str:
     """SQL for a capacitor's condition, from its resistance as a multiple of the nominal one."""
     return (

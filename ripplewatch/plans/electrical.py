@@ -13,13 +13,13 @@ from ripplewatch.operators.electrical import (
     with_estimated_rds,
     with_expected_ripple,
     with_expected_voltage,
-    with_heat_flows,
     with_losses,
     with_register,
     with_rule_label,
 )
 from ripplewatch.operators.load_steps import SIDE_SAMPLES, load_steps
 from ripplewatch.operators.ordering import exact_quantile
+from ripplewatch.operators.thermal import heat_budgets
 from ripplewatch.plans.inputs import NOMINAL_RESISTANCES, fleet_samples, fleet_series, register
 from ripplewatch.schema import PROBES
 
@@ -110,22 +110,15 @@ def _daily_wear(rows: DataFrame, part: str, nominal: str) -> DataFrame:
 def heat_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each device's daily heat budget, to spot failed cooling below the temperature limit.
 
-    A sound converter sheds or stores just what it loses. ``unexplained_w`` is the mean surplus:
-    heat that the design's cooling should have removed, or that a worn part added.
+    A sound converter sheds or stores just what it loses. ``unexplained_w`` is the surplus: heat
+    that the design's cooling should have removed, or that a worn part added. ``uncertainty_w`` is
+    its standard error, and ``is_overheating`` says that it is clearly more than a sound design shows.
     """
     columns = (*_OPERATING_POINT, "temp_heatsink", "elapsed_s", "received_at")
     devices = register(spark, data_dir, *_CIRCUIT, "r_thermal", "c_thermal", "t_ambient")
-    series = fleet_series(spark, data_dir, *columns, overlap=1)
-    flows = with_losses(with_heat_flows(series.apply(lambda rows: with_register(rows, devices))))
-    means = named(
-        n_samples="count(*)",
-        loss_w="avg(total_loss)",
-        shed_w="avg(shed_w)",
-        stored_w="avg(stored_w)",
-        unexplained_w="avg(shed_w + stored_w - total_loss)",
-    )
-    dated = derive(flows.where("total_loss IS NOT NULL"), received_on="to_date(received_at)")
-    return dated.groupBy("device_id", "received_on").agg(*means)
+    samples = with_losses(with_register(fleet_samples(spark, data_dir, *columns), devices))
+    dated = derive(samples, received_on="to_date(received_at)")
+    return heat_budgets(dated, ["device_id", "received_on"])
 
 
 def load_step_response(spark: SparkSession, data_dir: str) -> DataFrame:

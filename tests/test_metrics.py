@@ -10,6 +10,7 @@ from pytest import approx
 from ripplewatch.models.weibull import fit_weibull
 from ripplewatch.operators.lifecycle import split_lives
 from ripplewatch.operators.metrics import class_report, life_errors, separation
+from ripplewatch.operators.thermal import heat_budgets
 from ripplewatch.plans.electrical import heat_balance, mosfet_wear_estimates
 from ripplewatch.plans.evaluation import anomaly_threshold_approx
 from ripplewatch.plans.fleet import sensor_quantiles_approx
@@ -126,6 +127,27 @@ def test_the_heat_balance_closes_for_cool_devices_and_not_for_hot_ones(spark, me
     heat = heat.merge(_daily_medians(samples, "temp_heatsink"))
     assert heat.unexplained_w[heat.temp_heatsink < 35].abs().median() < 2
     assert heat.unexplained_w[heat.temp_heatsink > 60].median() > 5
+    assert heat.is_overheating[heat.temp_heatsink < 35].mean() < 0.01
+    assert heat.is_overheating[heat.temp_heatsink > 60].mean() > 0.7
+
+
+def test_failed_cooling_is_flagged_below_the_temperature_limit(spark):
+    # Made-up steady units with 2 W of losses and a noisy sensor. Odd ones cool four times worse.
+    samples = spark.range(200 * 400).selectExpr(
+        "id DIV 400 AS device_id",
+        "id % 400 AS seq",
+        "(seq % 200) / 100 AS elapsed_s",
+        "2D AS total_loss",
+        "25D AS t_ambient",
+        "5D AS r_thermal",
+        "10D AS c_thermal",
+        "25 + 2 * IF(device_id % 2 = 1, 20, 5) + 0.5 * randn(1) AS temp_heatsink",
+    )
+    budgets = heat_budgets(samples, ["device_id"]).toPandas()
+    flagged = budgets.groupby(budgets.device_id % 2).is_overheating.mean()
+    assert flagged[0] == 0 and flagged[1] > 0.95
+    sound = budgets[budgets.device_id % 2 == 0]
+    assert (sound.unexplained_w / sound.uncertainty_w).std() == pytest.approx(1, abs=0.25)
 
 
 def _assert_near_quantile(estimate, values, share, rank_error):
