@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,19 +30,26 @@ _HELP = {
     "model_dir": "model folder (scoring: defaults to the data folder; training: where to save)",
     "source_dir": "landing folder to read instead of the stored table",
     "last_day": "the last day to load, as YYYY-MM-DD",
+    "log": "a CSV file, or a folder of its parts",
+    "log_dir": "folder with one file or subfolder per log",
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions of the modules in :mod:`ripplewatch.plans`."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Jobs by name: the public functions of some modules, by default :mod:`ripplewatch.plans`."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def _is_written(job: Callable, folder: str) -> bool:
+    saves_models = job.__module__ in (training.__name__, features.__name__)
+    return folder == "output_dir" or (folder == "model_dir" and saves_models)
+
+
 def _add_option(
     command: argparse.ArgumentParser, job: Callable, argument: inspect.Parameter
 ) -> None:
@@ -50,22 +58,22 @@ def _add_option(
         command.add_argument("--source-dir", help=_HELP["source_dir"])
         command.add_argument("--interval", help='keep running, with a trigger such as "10 seconds"')
         command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
+    elif isinstance(default, bool):
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         command.add_argument(flag, type=type(default[0]), nargs="+", default=default)
     elif isinstance(default, (int, float)):
         command.add_argument(flag, type=type(default), default=default, help=f"default {default}")
     else:
         # A scratch folder would vanish with this process, so whatever is written needs a home.
-        saves_models = job.__module__ in (training.__name__, features.__name__)
-        is_written = flag == "--output-dir" or (flag == "--model-dir" and saves_models)
-        required = is_written or default is inspect.Parameter.empty
+        required = _is_written(job, argument.name) or default is inspect.Parameter.empty
         command.add_argument(flag, required=required, help=_HELP.get(argument.name))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("ripplewatch", description="Predictive maintenance on Spark.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("ripplewatch", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -73,14 +81,18 @@ def build_parser() -> argparse.ArgumentParser:
         _, *arguments = inspect.signature(job).parameters.values()
         for argument in arguments:
             _add_option(command, job, argument)
-        command.add_argument("--save", metavar="PATH", help="write the result as Parquet")
+        # A job that writes nothing itself must be told what to do with its result.
+        keeps_output = any(_is_written(job, argument.name) for argument in arguments)
+        result = command.add_mutually_exclusive_group(required=not keeps_output)
+        result.add_argument("--save", metavar="PATH", help="write the result as Parquet")
+        result.add_argument("--preview", action="store_true", help="only show its first rows")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    parser = build_parser(modules)
     options = vars(parser.parse_args(arguments))
-    job, save = options.pop("job"), options.pop("save")
+    job, save, _ = map(options.pop, ("job", "save", "preview"))
     if "feed" in inspect.signature(job).parameters:
         feed = Feed(*(options.pop(field.name) for field in fields(Feed)))
         if not feed.source_dir and (feed.interval or feed.max_files):

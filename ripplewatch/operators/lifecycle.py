@@ -3,6 +3,8 @@
 A life's last recorded cycle counts as its failure, so tests must be run to the end.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import derive, named
@@ -11,11 +13,23 @@ from ripplewatch.operators.electrical import END_OF_LIFE_RATIO
 from ripplewatch.operators.features import LIFE_FEATURES
 from ripplewatch.operators.joins import lookup
 from ripplewatch.operators.series import LENGTH, POSITION, Along, Series
+from ripplewatch.sources.storage import materialize
 
 BURST_SIZE = 10
 TRAIN_SHARE = 0.8
 TRAIN, HOLDOUT = "train", "holdout"
 
+# A unit fails at 0.2 ohm, and its last burst is logged just before. Below this, it was stopped.
+FAILING_ESR_OHMS = 0.18
+
+_CYCLE_SUMMARY = {
+    "n_samples": "count(*)",
+    "v_out_mean": steady_mean("v_out"),
+    "v_out_std": sample_std("v_out"),
+    "v_ripple_pkpk_mean": steady_mean("v_ripple_pkpk"),
+    "temp_heatsink_mean": steady_mean("temp_heatsink"),
+}
+
 
 def with_rul(lives: Series) -> Series:
     """Add ``rul``: the number of cycles between a sample and its life's last cycle."""
@@ -25,17 +39,35 @@ def with_rul(lives: Series) -> Series:
 
 def cycles(lives: Series) -> DataFrame:
     """One row per cycle, with its size, the four remaining-life features and ``rul``."""
-    summary = named(
-        n_samples="count(*)",
-        v_out_mean=steady_mean("v_out"),
-        v_out_std=sample_std("v_out"),
-        v_ripple_pkpk_mean=steady_mean("v_ripple_pkpk"),
-        temp_heatsink_mean=steady_mean("temp_heatsink"),
-        rul="max(rul)",
-    )
+    summary = named(**_CYCLE_SUMMARY, rul="max(rul)")
     return with_rul(lives).rows.groupBy(*lives.keys, "cycle_id").agg(*summary)
 
 
+def logged_cycles(lines: DataFrame, line_order: Sequence[str]) -> DataFrame:
+    """Each log's cycles, with the first ``rul`` stored for them and the one that the log implies."""
+    life = ["log_name", "life_id"]
+    stored = f"min_by(rul, IF(rul IS NULL, NULL, struct({', '.join(line_order)})))"
+    found = materialize(lines.groupBy(*life, "cycle_id").agg(*named(**_CYCLE_SUMMARY, rul=stored)))
+    ended = Series.split(found, life, ["cycle_id"]).with_along(last=Along("max", "cycle_id", "all"))
+    return ended.to_df().selectExpr(
+        *found.columns,
+        "last - cycle_id AS derived_rul",
+        "NOT (rul = last - cycle_id) <=> true AS is_mismatch",
+    )
+
+
+def target_mismatches(logged: DataFrame) -> DataFrame:
+    """How many of each log's lives and :func:`logged_cycles` have a doubtful target."""
+    return logged.groupBy("log_name").agg(
+        *named(
+            n_lives="count(DISTINCT life_id)",
+            n_cycles="count(*)",
+            n_mismatching_lives="count(DISTINCT IF(is_mismatch, life_id, NULL))",
+            n_mismatching_cycles="count_if(is_mismatch)",
+        )
+    )
+
+
 def usable(rows: DataFrame) -> DataFrame:
     """The rows that have all four remaining-life features."""
     return rows.dropna(subset=list(LIFE_FEATURES))
@@ -97,6 +129,38 @@ def life_summaries(lives: Series) -> DataFrame:
     return by_cycle.groupBy(*lives.keys).agg(*per_life)
 
 
+def lifetimes(summaries: DataFrame) -> DataFrame:
+    """Each life's ``lifetime`` in cycles. It ``is_censored`` if it was stopped before failing."""
+    return summaries.where("last_cycle >= 0").selectExpr(
+        "life_id",
+        "last_cycle + 1 AS lifetime",
+        f"(final_esr < {double(FAILING_ESR_OHMS)}) <=> true AS is_censored",
+    )
+
+
+def survival_curve(lives: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of units that outlast each lifetime, with Greenwood's standard error."""
+    ends = named(n_failed="count_if(NOT is_censored)", n_censored="count_if(is_censored)")
+    by_age = Series.whole(lives.groupBy("lifetime").agg(*ends), ["lifetime"])
+    at_risk = by_age.with_along(n_at_risk=Along("sum", "n_failed + n_censored", "later"))
+    at_risk = at_risk.derive(n_at_risk="n_at_risk + n_failed + n_censored").derive(
+        share="(n_at_risk - n_failed) / n_at_risk",
+        doubt="try_divide(n_failed / n_at_risk, n_at_risk - n_failed)",
+    )
+    # Only the last share can be zero, so the logarithms of the earlier ones exist.
+    curve = at_risk.with_along(
+        log_share=Along("sum", "ln(share)", "earlier"), doubts=Along("sum", "doubt", "earlier")
+    )
+    return curve.rows.selectExpr(
+        "lifetime",
+        "n_at_risk",
+        "n_failed",
+        "n_censored",
+        "IF(share = 0, 0D, exp(log_share + ln(share))) AS survival",
+        "exp(log_share + ln(share)) * sqrt(doubts + doubt) AS survival_error",
+    )
+
+
 def ripple_trends(lives: Series) -> DataFrame:
     """A least-squares line through each life's ripple per cycle, extended to the end of life."""
     by_cycle = lives.to_df().groupBy(*lives.keys, "cycle_id")

@@ -19,7 +19,7 @@ from ripplewatch.operators.features import (
     with_buffer_features,
     with_features,
 )
-from ripplewatch.operators.series import Series, sample_series
+from ripplewatch.operators.series import Along, Series, sample_series
 
 # The statuses of a verdict.
 BUFFERING = "Buffering"
@@ -100,6 +100,36 @@ def buffered_series(rows: DataFrame, key: str = "device_id") -> Series:
     return sample_series(rows, key, overlap=BUFFER_SIZE - 1)
 
 
+def with_lateness(samples: Series) -> Series:
+    """Add ``is_late``: a later sample of the device arrived first, so the live monitor skipped it."""
+    marked = samples.with_along(is_late=Along("min", "ingest_id", "later"))
+    return marked.derive(is_late="(is_late < ingest_id) <=> true")
+
+
+def corrections(live: DataFrame, final: DataFrame) -> DataFrame:
+    """The samples whose ``live`` fault verdict is missing from, or contradicts, the ``final`` one."""
+    told = live.selectExpr("device_id", "seq", "status AS live_status", "fault_type AS live_fault_type")
+    both = derive(
+        final.join(told, ["device_id", "seq"], "left"),
+        live_status=f"coalesce(live_status, '{UNSCORABLE}')",
+    )
+    correction = f"""CASE
+        WHEN status = '{FAULT}' AND live_status != '{FAULT}' THEN 'missed'
+        WHEN status != '{FAULT}' AND live_status = '{FAULT}' THEN 'withdrawn'
+        WHEN status = '{FAULT}' AND fault_type != live_fault_type THEN 'renamed' END"""
+    return both.selectExpr(
+        "device_id",
+        "seq",
+        "ingest_id",
+        f"{correction} AS correction",
+        "live_status",
+        "live_fault_type",
+        "status",
+        "fault_type",
+        "anomaly_score",
+    ).where("correction IS NOT NULL")
+
+
 def alerts(verdicts: DataFrame) -> DataFrame:
     """The red verdicts, each with the ``message`` that the operator sees."""
     red = verdicts.where(F.col("status") == FAULT)

@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ripplewatch.functions.columns import named
 from ripplewatch.operators.episodes import runs, stuck_spans
 from ripplewatch.operators.features import MODEL_WINDOW
-from ripplewatch.operators.lifecycle import with_rul
+from ripplewatch.operators.lifecycle import logged_cycles, target_mismatches, with_rul
 from ripplewatch.operators.ordering import TIE_BREAK, with_rank
 from ripplewatch.operators.quality import delivery_quality
 from ripplewatch.plans.inputs import CheckFailed, fleet_series, life_series, register
 from ripplewatch.schema import READINGS, SENSORS
 from ripplewatch.session import concurrently
-from ripplewatch.sources.bench_logs import read_life_log, read_run_log
+from ripplewatch.sources.bench_logs import LINE_ORDER, read_life_lines, read_life_log, read_run_log
 from ripplewatch.sources.captures import (
     capture_samples,
     checked_lines,
     land_captures,
-    read_captures,
+    landed_lines,
     read_uploads,
     rejected_lines,
 )
@@ -48,8 +48,7 @@ def csv_ingest(
         land_captures(read_uploads(spark, data_dir), landing)
     else:
         landing = Folder(spark, source_dir)
-    # Opening many small files is the slow part, so it is done once for both tables.
-    lines = checked_lines(materialize(read_captures(landing).hint("rebalance")))
+    lines = landed_lines(landing, is_own=source_dir is None)
     samples = capture_samples(lines)
     samples = samples.select("file_id", "line_no", "device_id", *READINGS, "fault_label")
     loaded, _ = concurrently(
@@ -119,7 +118,8 @@ def bench_log_import(
 
     It reads those of ``healthy_runs.csv``, ``fault_runs.csv`` and ``life_samples.csv`` that are in
     the data folder, each a file or a folder of files, and writes the Parquet tables of those names.
-    The result gives the size of every run or life that was found.
+    The result gives the size of every run or life that was found. Training derives the remaining
+    life from the cycles, so ``target_mismatches`` reports where the log's stored one differs.
     """
     output, logs = Folder.or_scratch(spark, output_dir), Folder(spark, data_dir)
 
@@ -132,17 +132,33 @@ def bench_log_import(
     present = [table for table in _BENCH_LOGS if (logs / f"{table}.csv").exists()]
     if not present:
         raise FileNotFoundError(f"there is no bench log in {data_dir}")
+    if "life_samples" in present:
+        cycles = logged_cycles(read_life_lines(logs, "life_samples.csv"), LINE_ORDER)
+        report(target_mismatches(cycles), output, "target_mismatches")
     return reduce(DataFrame.union, concurrently(spark, *(partial(convert, t) for t in present)))
 
 
+def life_log_targets(spark: SparkSession, log_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build training cycles from CSV life logs with their stored targets, and report doubtful ones.
+
+    Each file or subfolder of ``log_dir`` is one log. ``is_mismatch`` marks a cycle whose stored
+    ``rul`` is missing, or is not what its log alone implies, as when the log ends before the life.
+    """
+    output = Folder.or_scratch(spark, output_dir)
+    cycles = logged_cycles(read_life_lines(Folder(spark, log_dir)), LINE_ORDER)
+    cycles = publish(cycles, output, "logged_cycles")
+    report(target_mismatches(cycles), output, "target_mismatches")
+    return cycles
+
+
 def telemetry_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, last_day: str | None = None
 ) -> DataFrame:
     """Merge each day's deliveries into a table with one clean row per sample.
 
     The first delivery supplies the values. Later ones are counted and flagged if they disagree.
-    Run again on the same output folder, it loads only the days that it has not seen, so name the
-    ``last_day`` that is complete if the newest one is not.
+    Run again on the same output folder, it loads only the rows that it has not seen, up to the
+    end of ``last_day`` if that is given.
     """
     loader = SampleLoader(Folder.or_scratch(spark, output_dir) / "clean_telemetry")
     return loader.catch_up(read_table(spark, data_dir, "telemetry"), last_day)

@@ -11,8 +11,10 @@ from ripplewatch.operators.lifecycle import (
     HOLDOUT,
     TRAIN,
     life_summaries,
+    lifetimes,
     ripple_trends,
     split_lives,
+    survival_curve,
     with_bursts,
     with_split,
 )
@@ -72,6 +74,17 @@ def life_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return life_summaries(life_series(spark, data_dir, "logged_at", "esr_internal_truth"))
 
 
+def life_survival_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate the share of units that survive each age, allowing for tests that were stopped early.
+
+    Each life's lifetime, and whether it failed or was stopped, is written to ``lifetimes``.
+    """
+    lives = lifetimes(life_summary(spark, data_dir))
+    return survival_curve(publish(lives, Folder.or_scratch(spark, output_dir), "lifetimes"))
+
+
 def degradation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each unit's ripple growth, and project when ripple reaches four times its start."""
     return ripple_trends(life_series(spark, data_dir, "v_ripple_pkpk"))

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ripplewatch.functions.columns import derive, name_at, named
 from ripplewatch.functions.numeric import double
+from ripplewatch.models.baseline import Baseline, FeatureTransformer
 from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.models.classifier import Classifier
 from ripplewatch.models.detector import Detector
 from ripplewatch.models.explain import with_contributions
-from ripplewatch.models.versions import RegressorVersions
+from ripplewatch.models.regressor import Regressor
+from ripplewatch.models.versions import Versions
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
+from ripplewatch.operators.features import BUFFER_SIZE, feature_names
 from ripplewatch.operators.lifecycle import usable
 from ripplewatch.operators.monitor import (
     FAULT,
@@ -19,16 +22,20 @@ from ripplewatch.operators.monitor import (
     VERDICT_COLUMNS,
     alerts,
     buffered_series,
+    corrections,
     monitor,
+    with_lateness,
     with_model_inputs,
     with_verdicts,
 )
 from ripplewatch.operators.ordering import last_rows
 from ripplewatch.plans.features import buffer_rul_features
-from ripplewatch.plans.inputs import deployed, fleet_and_models, fleet_features
+from ripplewatch.plans.inputs import deployed, fleet_and_models, fleet_features, fleet_series
 from ripplewatch.schema import SENSORS
 from ripplewatch.sources.captures import capture_samples, checked_lines, read_uploads
+from ripplewatch.sources.csv_logs import checked_log_lines, log_samples
 from ripplewatch.sources.storage import Folder, materialize, publish, report
+from ripplewatch.sources.tables import read_telemetry
 
 
 def batch_monitor(
@@ -58,7 +65,7 @@ def fault_predictions(
 
 def rul_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimate the cycles left at every sample, with the trees' spread as a measure of doubt."""
-    regressor = RegressorVersions(deployed(spark, data_dir, model_dir)).load_current()
+    regressor = Regressor.load(deployed(spark, data_dir, model_dir))
     estimated = regressor.transform(usable(buffer_rul_features(spark, data_dir)))
     return estimated.select(*SAMPLE_KEYS, "rul_prediction", "rul_spread")
 
@@ -117,6 +124,80 @@ def csv_replay_check(
     return files
 
 
+def csv_log_replay(
+    spark: SparkSession, log: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay a plain CSV log through the monitor as one series, and give every line its verdict.
+
+    ``log`` is one file, or a folder of headered parts in name order. Rejected files and lines go
+    to ``log_quarantine``, and the pace and the verdict counts to ``log_summary``.
+    """
+    output, models = Folder.or_scratch(spark, output_dir), ModelBundle.load(Folder(spark, model_dir))
+    started = time.monotonic()
+    lines = checked_log_lines(Folder(spark, log))
+    report(lines.where("reason IS NOT NULL"), output, "log_quarantine")
+    samples = materialize(log_samples(lines).selectExpr("0 AS log_no", "seq", "elapsed_s", *SENSORS))
+    verdicts = monitor(buffered_series(samples, "log_no"), models).rows
+    verdicts = verdicts.selectExpr("seq AS sample_no", "elapsed_s", *VERDICT_COLUMNS)
+    verdicts = publish(verdicts, output, "log_verdicts")
+    summary = named(
+        samples_per_second=f"count(*) / {double(time.monotonic() - started)}",
+        **STATUS_COUNTS,
+        any_fault_seen=f"{STATUS_COUNTS['n_fault']} > 0",
+    )
+    report(verdicts.agg(*summary), output, "log_summary")
+    return verdicts
+
+
+def alert_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """List the live fault verdicts that late samples show to be missing, wrong or misnamed."""
+    models = ModelBundle.load(deployed(spark, data_dir, model_dir))
+    marked = buffered_series(materialize(with_lateness(fleet_series(spark, data_dir, *SENSORS)).to_df()))
+    # The two verdicts can differ only where a late sample is in the buffer, so only those are scored.
+    samples = materialize(
+        marked.derive(is_affected=f"bool_or(is_late) {marked.trailing(BUFFER_SIZE)}").to_df()
+    )
+
+    def verdicts(rows: DataFrame) -> DataFrame:
+        inputs = with_model_inputs(buffered_series(rows), models.window)
+        return with_verdicts(inputs.where("is_affected").rows, models)
+
+    found = corrections(live=verdicts(samples.where("NOT is_late")), final=verdicts(samples))
+    return publish(found, Folder.or_scratch(spark, output_dir), "alert_corrections")
+
+
+def staged_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score in separate stages: store standardized features, then detect and classify from them.
+
+    The transformer, detector, classifier and label encoding are first copied to ``models`` in the
+    output folder, so all stages use one version, and each stage loads only its own from there.
+    """
+    output, kinds = Folder.or_scratch(spark, output_dir), (Baseline, Detector, Classifier)
+    models, source = output / "models", deployed(spark, data_dir, model_dir)
+    for model in [kind.load(source) for kind in kinds]:
+        versions = Versions(models, type(model))
+        versions.promote(versions.add(model), verify=False)
+
+    transformer = FeatureTransformer.load(models)
+    features = transformer.transform(read_telemetry(spark, data_dir, *SENSORS))
+    features = features.select(*SAMPLE_KEYS, *feature_names(transformer.baseline.window))
+    features = publish(features, output, "standardized_features")
+
+    classifier = Classifier.load(models)
+    scored = classifier.transform(Detector.load(models).transform(features))
+    diagnosis = ("class_index", "fault_type", "confidence")
+    return scored.withColumn("class_index", classifier.encode("fault_type")).selectExpr(
+        *features.columns,
+        "anomaly_score",
+        "anomaly_flag",
+        *(f"IF(anomaly_flag = -1, {name}, NULL) AS {name}" for name in diagnosis),
+    )
+
+
 def fault_explanations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -5,46 +5,71 @@ in parallel pieces, and the lines are numbered afterwards.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ripplewatch.functions.columns import derive
 from ripplewatch.operators.deliveries import clean_readings
 from ripplewatch.operators.series import POSITION, Along, Series
 from ripplewatch.schema import READINGS, TABLES
 from ripplewatch.sources.captures import HEADER
-from ripplewatch.sources.storage import Folder
+from ripplewatch.sources.storage import FILE_PATH, Folder, materialize
 
+LINE_ORDER = ("file", "piece", "line")
+_LIFE_COLUMNS = "life_id bigint, cycle_id bigint, RUL bigint"
 
-def _lines(log: Folder, last_columns: str) -> Series:
-    """The log as one series. Its header names the eight readings and then ``last_columns``."""
+
+def _lines(log: Folder, last_columns: str) -> DataFrame:
+    """The lines with their ``LINE_ORDER``. The header names the readings and ``last_columns``."""
     headings = HEADER.split(",")[: len(READINGS)]
     schema = ", ".join([*(f"`{heading}` double" for heading in headings), last_columns])
-    reader = log.spark.read.schema(schema).options(positiveInf="inf", negativeInf="-inf")
-    rows = reader.csv(log.path, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+    strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    rows = log.read_exactly("csv", schema, positiveInf="inf", negativeInf="-inf", escape='"', **strictly)
     placed = rows.selectExpr(
         "*",
-        "_metadata.file_path AS file",
+        f"{FILE_PATH} AS file",
         "_metadata.file_block_start AS piece",
         "monotonically_increasing_id() AS line",
     )
-    renamed = clean_readings(placed.withColumnsRenamed(dict(zip(headings, READINGS))))
-    return Series.whole(renamed, ["file", "piece", "line"], overlap=1)
+    return clean_readings(placed.withColumnsRenamed(dict(zip(headings, READINGS), RUL="rul")))
 
 
 def read_run_log(log: Folder) -> DataFrame:
-    """Labelled runs that were appended to one log. A new run starts where the clock steps back."""
-    lines = _lines(log, "fault_label string")
-    restarts = f"elapsed_s < first(elapsed_s) {lines.trailing(1, skip=1)}"
-    numbered = lines.derive(restarts=f"int(({restarts}) <=> true)").with_along(
-        seq=POSITION, run_id=Along("sum", "restarts", "earlier")
+    """Labelled runs that were appended to one log, each numbered by ``seq`` from 0.
+
+    A run starts where the clock fails to advance beyond its last known value, unless the line
+    merely repeats the one that showed that value.
+    """
+    content = f"struct({', '.join(READINGS)}, fault_label)"
+    clocked = f"IF(elapsed_s IS NULL, NULL, struct({', '.join(LINE_ORDER)}, {content} AS content))"
+    lines = Series.whole(_lines(log, "fault_label string"), LINE_ORDER).with_along(
+        place=POSITION, last_clocked=Along("max", clocked, "earlier")
+    )
+    restarts = f"elapsed_s <= last_clocked.content.elapsed_s AND {content} != last_clocked.content"
+    marked = lines.to_df().selectExpr(
+        "place", *READINGS, "fault_label", f"place = 0 OR ({restarts}) <=> true AS starts_run"
     )
-    return numbered.derive(run_id="run_id + restarts").rows.select(*TABLES["fault_runs"].names)
+    runs = Series.whole(marked, ["place"]).with_along(
+        run_id=Along("sum", "int(starts_run)", "earlier"),
+        start=Along("max", "IF(starts_run, place, NULL)", "earlier"),
+    )
+    runs = runs.derive(run_id="run_id - int(NOT starts_run)", seq="IF(starts_run, 0, place - start)")
+    return runs.rows.select(*TABLES["fault_runs"].names)
 
 
 def read_life_log(log: Folder) -> DataFrame:
-    """Life tests that were appended to one log. Its ``RUL`` is left out, as the cycles imply it.
+    """Life tests that were appended to one log, each numbered by ``seq`` from 0.
 
     The log has no calendar time, so ``logged_at`` counts a microsecond per line from 1970. That
     keeps the order in which the lives appear, which is all that the training split needs.
     """
-    lines = _lines(log, "life_id bigint, cycle_id bigint, RUL bigint").with_along(seq=POSITION)
-    dated = lines.derive(logged_at="TIMESTAMP_NTZ '1970-01-01' + seq * INTERVAL 1 MICROSECOND")
+    lines = Series.whole(_lines(log, _LIFE_COLUMNS), LINE_ORDER).with_along(place=POSITION)
+    lives = Series.split(materialize(lines.to_df()), ["life_id"], ["place"]).with_along(seq=POSITION)
+    dated = lives.derive(logged_at="TIMESTAMP_NTZ '1970-01-01' + place * INTERVAL 1 MICROSECOND")
     return dated.rows.select(*TABLES["life_samples"].names)
+
+
+def read_life_lines(logs: Folder, only: str | None = None) -> DataFrame:
+    """The lines of all life logs in a folder, or ``only`` one, with ``log_name`` and stored ``rul``."""
+    lines = _lines(logs / only if only else logs, _LIFE_COLUMNS)
+    below = F.substring("file", len(logs.plain_path()) + 2, F.length("file"))
+    return derive(lines.withColumn("log_name", below), log_name="substring_index(log_name, '/', 1)")

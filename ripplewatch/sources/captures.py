@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ripplewatch.functions.columns import derive
 from ripplewatch.operators.deliveries import clean_readings
 from ripplewatch.schema import READINGS
-from ripplewatch.session import shuffle_width
-from ripplewatch.sources.storage import Folder
+from ripplewatch.session import shuffle_width, small_table
+from ripplewatch.sources.storage import FILE_PATH, Folder, materialize, plain_path
 from ripplewatch.sources.tables import read_table
 
 # The first line of a capture. Its fields are the eight readings, in order, and the label.
@@ -49,17 +49,42 @@ def land_captures(uploads: DataFrame, landing: Folder) -> None:
     files.repartition(n_tasks, "shelf").write.partitionBy("shelf", "upload").text(landing.path)
 
 
-def read_captures(landing: Folder) -> DataFrame:
-    """The files of a landing folder as ``file_id``, ``device_id`` and ``csv_text``.
+def unread_files(folder: Folder, read: DataFrame) -> DataFrame:
+    """A rejected first line for each ``file`` that Spark left out when it ``read`` the folder.
 
-    Each must lie, at any depth, in a folder named ``upload=<file_id>_<device_id>``.
+    It passes over empty files, and ones whose names start with a dot or an underscore.
     """
-    reader = landing.spark.read.schema("value string")
-    files = reader.text(landing.path, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr(
-        f"bigint(regexp_extract(_metadata.file_path, '{_UPLOAD_FOLDER}', 1)) AS file_id",
-        f"bigint(regexp_extract(_metadata.file_path, '{_UPLOAD_FOLDER}', 2)) AS device_id",
-        "value AS csv_text",
+    listed = set(map(plain_path, read.inputFiles()))
+    left_out = (
+        (path, 1, "", "bad_header" if size == 0 else "hidden_name")
+        for path, size in folder.files()
+        if (size == 0 or path not in listed) and not path.endswith("/_SUCCESS")
+    )
+    columns = "file string, line_no long, raw_line string, reason string"
+    return small_table(folder.spark, left_out, columns)
+
+
+def landed_lines(landing: Folder, is_own: bool = False) -> DataFrame:
+    """The :func:`checked_lines` of a landing folder, in which every file is loaded or rejected.
+
+    Each must lie, at any depth, in a folder named ``upload=<file_id>_<device_id>``. ``is_own``
+    says that :func:`land_captures` wrote the folder, so that it holds no file that Spark skips.
+    """
+    files = landing.read_exactly("text", "value string", wholetext=True)
+    # Opening many small files is the slow part, so it is done once for all uses of the lines.
+    texts = files.selectExpr(f"{FILE_PATH} AS file", "value AS csv_text")
+    lines = checked_lines(materialize(_with_ids(texts).hint("rebalance")))
+    if not is_own:
+        lines = lines.unionByName(_with_ids(unread_files(landing, files)))
+    is_unplaced = "file_id IS NULL OR device_id IS NULL"
+    return derive(lines, reason=f"IF({is_unplaced}, 'no_upload_folder', reason)")
+
+
+def _with_ids(files: DataFrame) -> DataFrame:
+    return derive(
+        files,
+        file_id=f"try_cast(regexp_extract(file, '{_UPLOAD_FOLDER}', 1) AS bigint)",
+        device_id=f"try_cast(regexp_extract(file, '{_UPLOAD_FOLDER}', 2) AS bigint)",
     )
 
 
@@ -73,14 +98,17 @@ def checked_lines(uploads: DataFrame) -> DataFrame:
 
     A file with a bad header gives only its first line. The uploads' other columns are kept.
     """
-    lines = (
-        derive(uploads, has_header=has_valid_header("csv_text"))
-        .selectExpr(
+    return judged_lines(
+        derive(uploads, has_header=has_valid_header("csv_text")).selectExpr(
             "* EXCEPT (csv_text)",
             r"posexplode(split(coalesce(csv_text, ''), '\\r?\\n')) AS (line_index, raw_line)",
         )
-        .where("IF(has_header, line_index > 0 AND raw_line != '', line_index = 0)")
     )
+
+
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """The same for lines with their zero-based ``line_index`` and their file's ``has_header``."""
+    lines = lines.where("IF(has_header, line_index > 0 AND raw_line != '', line_index = 0)")
     reason = f"""CASE
         WHEN NOT has_header THEN 'bad_header'
         WHEN size(split(raw_line, ',')) != {len(READINGS) + 1} THEN 'field_count'
@@ -103,4 +131,5 @@ def capture_samples(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The rejected files and lines, with the reason and the untouched text."""
     rejected = lines.where("reason IS NOT NULL")
-    return rejected.select("file_id", "line_no", "device_id", "reason", "raw_line")
+    path = ["file"] if "file" in lines.columns else []
+    return rejected.select("file_id", "line_no", "device_id", "reason", "raw_line", *path)

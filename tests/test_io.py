@@ -12,13 +12,15 @@ from ripplewatch.plans.features import feature_table
 from ripplewatch.plans.ingest import (
     bench_log_import,
     csv_ingest,
+    life_log_targets,
     rul_training_set,
     training_set_export,
 )
 from ripplewatch.plans.lives import life_split
-from ripplewatch.plans.scoring import csv_replay_check
+from ripplewatch.plans.scoring import csv_log_replay, csv_replay_check
 from ripplewatch.schema import SchemaError
 from ripplewatch.session import small_table
+from ripplewatch.sources.bench_logs import read_run_log
 from ripplewatch.sources.captures import HEADER
 from ripplewatch.sources.csv_sets import read_csv_set, write_csv_set
 from ripplewatch.sources.storage import Folder, OwnFolder, materialize, scratch_tables
@@ -50,18 +52,77 @@ def test_a_rerun_replaces_its_own_tables_and_nothing_else(
 
 
 def test_captures_are_read_from_a_landing_folder(spark, tmp_path):
-    # Made-up captures: one with a bad line and no final line ending, one without a header.
+    # Made-up captures. The first has a bad line and no final line ending; none of the others loads.
     texts = {
-        "upload=1_7": f"{HEADER}\r\n\r\nbad\r\n1,2,3,4,5,6,,inf,Healthy",
-        "2025/upload=2_7": "1,2",
+        "upload=1_7/service check.csv": f"{HEADER}\r\n\r\nbad\r\n1,2,3,4,5,6,,inf,Healthy",
+        "2025/upload=2_7/service check.csv": "1,2",
+        "upload=3_7/empty.csv": "",
+        "upload=4_7/_hidden.csv": HEADER,
+        "stray.csv": f"{HEADER}\n1,2,3,4,5,6,7,8,",
     }
     for name, text in texts.items():
-        (tmp_path / "landing" / name).mkdir(parents=True)
-        (tmp_path / "landing" / name / "service check.csv").write_bytes(text.encode())
+        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / name).write_bytes(text.encode())
     samples = csv_ingest(spark, "", str(tmp_path / "out"), source_dir=str(tmp_path / "landing"))
     assert tuples(samples) == [(1, 4, 7, 1, 2, 3, 4, 5, 6, None, None, "Healthy")]
     counts = pd.read_parquet(tmp_path / "out/quarantine_counts.parquet")
-    assert dict(counts.values) == {"field_count": 1, "bad_header": 1}
+    reasons = {"field_count": 1, "bad_header": 2, "hidden_name": 1, "no_upload_folder": 1}
+    assert dict(counts.values) == reasons
+
+
+def test_a_plain_log_gives_the_same_verdicts_however_it_is_split(spark, small_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    # A made-up log whose clock restarts, and whose ripple grows until it is a fault.
+    lines = [f"{no % 25},24,11.8,3,{0.03 + (no > 40) * no / 200},30,,," for no in range(60)]
+    files = {
+        "_whole [1].log": "\r\n".join([HEADER, *lines]),
+        "parts/B b.csv": "\n".join([HEADER, *lines[:7], "", "junk", *lines[7:30], ""]),
+        "parts/B!.csv": "\n".join([HEADER, *lines[30:]]),
+        "parts/a.csv": "\n".join(lines),
+        "parts/empty.csv": "",
+    }
+    (tmp_path / "parts").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    whole, parts = (
+        tuples(csv_log_replay(session, str(tmp_path / log), small_dir, str(tmp_path / "out")))
+        for log in ("_whole [1].log", "parts")
+    )
+    assert whole == parts
+    assert [row[:2] for row in whole] == [(no + 1, no % 25) for no in range(60)]
+    assert {row[2] for row in whole[:10]} == {"Buffering"} and whole[-1][2] == "Fault Detected"
+    rejected = pd.read_parquet(tmp_path / "out/log_quarantine.parquet")
+    assert {(Path(r.file).name, r.line_no, r.reason) for r in rejected.itertuples()} == {
+        ("B b.csv", 10, "field_count"),
+        ("a.csv", 1, "bad_header"),
+        ("empty.csv", 1, "bad_header"),
+    }
+
+
+def test_runs_are_told_apart_despite_missing_and_equal_clocks(spark, tmp_path):
+    runs = [["1,7", "2,7", "2,7", ",7"], ["1,8"], ["1,9", ",9", "3,9"]]
+    lines = (f"{line},1,1,1,1,1,1,Healthy" for run in runs for line in run)
+    (tmp_path / "log.csv").write_text("\n".join([HEADER, *lines]))
+    found = tuples(read_run_log(Folder(spark, tmp_path / "log.csv")), "run_id", "seq", "v_in")
+    assert found == [(no, seq, 7 + no) for no, run in enumerate(runs) for seq in range(len(run))]
+
+
+def test_life_logs_keep_their_stored_target_and_report_a_cut(spark, tmp_path):
+    header = HEADER.replace("fault_label", "life_id,cycle_id,RUL")
+    logs = {"first.csv": ["1,0,", "1,0,5", "1,0,9", "2,0,0"], "second/a.csv": ["1,4,1", "1,5,"]}
+    (tmp_path / "logs/second").mkdir(parents=True)
+    for name, ends in logs.items():
+        text = "\n".join([header, *(f"1,1,1,1,1,1,1,1,{end}" for end in ends)])
+        (tmp_path / "logs" / name).write_text(text)
+    cycles = life_log_targets(spark, str(tmp_path / "logs"), str(tmp_path))
+    assert tuples(cycles, "log_name", "life_id", "cycle_id", "rul", "derived_rul", "is_mismatch") == [
+        ("first.csv", 1, 0, 5, 0, True),
+        ("first.csv", 2, 0, 0, 0, False),
+        ("second", 1, 4, 1, 1, False),
+        ("second", 1, 5, None, 0, True),
+    ]
+    assert list(pd.read_parquet(tmp_path / "target_mismatches.parquet").n_mismatching_lives) == [1, 1]
 
 
 def test_bench_logs_keep_their_line_order_across_pieces_and_files(spark, tmp_path):
@@ -81,8 +142,8 @@ def test_bench_logs_keep_their_line_order_across_pieces_and_files(spark, tmp_pat
     out = str(tmp_path / "out")
     assert bench_log_import(session, str(tmp_path), out).count() == 8
     imported = read_table(spark, out, "fault_runs")
-    assert tuples(imported, "seq", "v_in", "run_id", "v_out") == [
-        (no, no, run, None) for no, run in enumerate(runs)
+    assert tuples(imported, "v_in", "seq", "run_id", "v_out") == [
+        (no, no - runs.index(run), run, None) for no, run in enumerate(runs)
     ]
     assert tuples(life_split(spark, out), "life_no", "life_id") == [(0, 9), (1, 8), (2, 7), (3, 6)]
 
@@ -165,7 +226,7 @@ def test_the_command_line_describes_every_job():
     assert all(name in usage for name in jobs())
 
 
-@pytest.mark.parametrize("job", ["batch_monitor", "train_rul_model"])
+@pytest.mark.parametrize("job", ["batch_monitor", "train_rul_model", "anomaly_scores"])
 def test_the_command_line_insists_on_a_place_for_what_is_written(job):
     with pytest.raises(SystemExit):
         build_parser().parse_args([job, "--data-dir", "data"])
