@@ -7,13 +7,12 @@ gathered: their minimum is aggregated, and joined back with crowded nodes divide
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripplewatch.llm.tasks import staging
+from ripplewatch.llm.tasks import in_one_wave, staging, store_narrow
 from ripplewatch.operators.joins import lookup
-from ripplewatch.sources.storage import materialize
 
 
 def _smallest_neighbors(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+    return store_narrow(edges.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -32,15 +31,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("inline(array((node AS id, 1 AS up), (root AS id, 0 AS up)))")
     degrees = ends.groupBy("id").agg(F.sum("up").alias("n_up"), F.count("*").alias("n"))
-    return degrees.where("n_up > 0 AND n > 1").count() == 0
+    return in_one_wave(degrees.where("n_up > 0 AND n > 1")).count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links ``a`` to ``b``, the smallest ``root`` that each ``node`` reaches, if not itself."""
     with staging(links.sparkSession) as keep:
         downward = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-        edges = materialize(downward.distinct())
+        edges = store_narrow(downward.distinct())
         while not _are_stars(edges):
             with staging(links.sparkSession) as keep_edges:
-                edges = keep_edges(_small_star(_large_star(edges)))
+                edges = keep_edges(in_one_wave(_small_star(_large_star(edges))))
         return keep(edges)

@@ -17,10 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplewatch.llm.ragged import row_numbers
-from ripplewatch.llm.tasks import chunked, chunks, per_worker, staging, struct_of, text_or_empty
+from ripplewatch.llm.tasks import (
+    chunked,
+    chunks,
+    per_worker,
+    staging,
+    store_narrow,
+    struct_of,
+    text_or_empty,
+)
 from ripplewatch.llm.words import GOLDEN, Words, characters_where, code_points, mix
 from ripplewatch.session import small_table
-from ripplewatch.sources.storage import materialize
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -150,7 +157,7 @@ def fit_language_filters(
     )
     with staging(spark):
         partial_counts = labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
-        counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+        counts = store_narrow(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
         totals = counts.groupBy("lang").sum("n").orderBy("lang").take(MAX_LANGUAGES + 1)
         if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"the lang column has more than {MAX_LANGUAGES} different values")

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from ripplewatch.llm.components import connected_components
 from ripplewatch.llm.documents import KEY, with_decisions
 from ripplewatch.llm.shingles import ShingledCorpus
-from ripplewatch.llm.tasks import staging
+from ripplewatch.llm.tasks import in_one_wave, staging, store_narrow
 from ripplewatch.llm.voronoi_join import VoronoiJoin
 from ripplewatch.operators.joins import lookup
 from ripplewatch.operators.ordering import top_rows
-from ripplewatch.sources.storage import materialize
 
 SHINGLE_WORDS = 5
 
@@ -27,17 +26,17 @@ def _with_leaders(docs: DataFrame, width: int, join: VoronoiJoin) -> DataFrame:
     """Each row's key, id and set size, and the ``leader`` of its group if it is not alone."""
     corpus = ShingledCorpus.of(docs, width, join.percent)
     roots = connected_components(join.links(corpus.sets))
-    classes = materialize(
+    classes = store_narrow(
         corpus.classes.join(roots, "node", "left").selectExpr(
             "digest", "first", "n_rows", "coalesce(root, node) AS root"
         )
     )
-    groups = materialize(
+    groups = store_narrow(
         classes.groupBy("root")
         .agg(F.min("first").alias("leader"), F.sum("n_rows").alias("group_size"))
         .where("group_size > 1")
     )
-    leaders = materialize(lookup(classes.select("digest", "root"), groups, ["root"], ["digest"]))
+    leaders = store_narrow(lookup(classes.select("digest", "root"), groups, ["root"], ["digest"]))
     return lookup(corpus.rows, leaders, ["digest"], ["row_no"], "left")
 
 
@@ -90,12 +89,8 @@ def drop_near_duplicates(
     with staging(docs.sparkSession) as keep:
         is_leader = " AND ".join(f"{name} = leader.{name}" for name in KEY)
         grouped = _with_leaders(docs, width, join).where("leader IS NOT NULL")
-        verdicts = keep(
-            grouped.groupBy(*KEY, F.expr(is_leader).alias("is_leader"))
-            .count()
-            .where("NOT is_leader OR count > 1")
-            .drop("count")
-        )
+        tallies = grouped.groupBy(*KEY, F.expr(is_leader).alias("is_leader")).count()
+        verdicts = keep(in_one_wave(tallies.where("NOT is_leader OR count > 1").drop("count")))
     rows = with_decisions(docs, verdicts)
     kept = rows.where("is_leader IS NULL").select("doc")
     if verdicts.where("is_leader").count():

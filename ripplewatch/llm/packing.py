@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplewatch.llm.ragged import TOKEN_ID
+from ripplewatch.llm.tasks import store_narrow
 from ripplewatch.operators.joins import lookup
 from ripplewatch.session import small_table
 from ripplewatch.sources.storage import materialize
@@ -107,7 +108,7 @@ def pack_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFra
         compression="zstd",
     )
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    tallies = materialize(
+    tallies = store_narrow(
         numbered.groupBy("length", "part")
         .agg(F.count("*").alias("n"), F.min("number").alias("first_number"))
         .withColumn("shift", F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first_number"))

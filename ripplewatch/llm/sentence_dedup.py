@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ripplewatch.llm.documents import KEY, keyed, with_decisions
 from ripplewatch.llm.ragged import bounds_of, pack, row_numbers, unpack
-from ripplewatch.llm.tasks import chunks, staging, struct_of
+from ripplewatch.llm.tasks import chunks, in_one_wave, staging, struct_of
 from ripplewatch.llm.words import Words, is_white_space
 from ripplewatch.operators.joins import salted_join
 from ripplewatch.sources.storage import materialize
@@ -162,7 +162,7 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
         later = copies.where("place > first_place").select(*KEY, "sentence")
         echoes = spans.where("is_echo").select(*KEY, "sentence")
         per_document = later.union(echoes).groupBy(*KEY)
-        return keep(per_document.agg(F.collect_set("sentence").alias("repeats")))
+        return keep(in_one_wave(per_document.agg(F.collect_set("sentence").alias("repeats"))))
 
 
 def _without(data: bytes, start: int, stop: int, gaps: list[tuple[int, int]]) -> bytes:

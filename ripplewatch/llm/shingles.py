@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ripplewatch.llm.documents import KEY, keyed, with_decisions
 from ripplewatch.llm.ragged import as_lists, bounds_of, ranges
-from ripplewatch.llm.tasks import chunked, staging, struct_of
+from ripplewatch.llm.tasks import chunked, in_one_wave, staging, store_narrow, struct_of
 from ripplewatch.llm.words import Words, window_hashes
 from ripplewatch.sources.storage import materialize
 
@@ -86,7 +86,7 @@ class ShingledCorpus:
             per_set = profiles.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
             node = F.min("row_no").alias("node")
             first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-            classes = keep(per_set.agg(node, first, F.count("*").alias("n_rows")))
+            classes = keep(in_one_wave(per_set.agg(node, first, F.count("*").alias("n_rows"))))
             unshared = (
                 per_set.agg(node, F.first("screened").alias("screened"))
                 .select("node", F.explode("screened").alias("shingle"))
@@ -96,7 +96,7 @@ class ShingledCorpus:
                 .groupBy("node")
                 .count()
             )
-            linkable = materialize(
+            linkable = store_narrow(
                 classes.join(unshared, "node", "left")
                 .where(f"100 * (n_shingles - coalesce(count, 0)) >= {percent} * n_shingles")
                 .select("node", *(f"first.{name}" for name in KEY))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplewatch.llm.ragged import slices
-from ripplewatch.sources.storage import scratch_tables
+from ripplewatch.sources.storage import materialize, scratch_tables
 
 T = TypeVar("T")
 
@@ -65,6 +65,19 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
     return get
 
 
+def in_one_wave(rows: DataFrame) -> DataFrame:
+    """Finish a table of narrow rows in one task per core.
+
+    The session's shuffle width suits whole texts. For ids and counts, that many tasks and files
+    cost more than the rows do. A task still works through one shuffle partition at a time.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def store_narrow(rows: DataFrame) -> DataFrame:
+    return materialize(in_one_wave(rows))
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Like :func:`scratch_tables`, but also drop each step's shuffle files once it is stored.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplewatch.llm.set_tiles import links_in_tile
-from ripplewatch.llm.tasks import staging
+from ripplewatch.llm.tasks import staging, store_narrow
 from ripplewatch.operators.joins import lookup, salted_join
 from ripplewatch.operators.ordering import top_rows
 from ripplewatch.sources.storage import materialize
@@ -99,9 +99,9 @@ class VoronoiJoin:
     def _visits(self, homes: DataFrame) -> DataFrame:
         """Where regions share a probe, its holders in the one with fewer of them visit the other."""
         probes = homes.select("node", "pivot", F.explode("probes").alias("shingle"))
-        holders = materialize(probes.groupBy("shingle", "pivot").count())
+        holders = store_narrow(probes.groupBy("shingle", "pivot").count())
         hosts = holders.selectExpr("shingle", "pivot AS host", "count AS host_count")
-        borders = materialize(
+        borders = store_narrow(
             holders.join(hosts, "shingle")
             .where("count < host_count OR (count = host_count AND pivot > host)")
             .select("shingle", "pivot", "host")
@@ -124,12 +124,12 @@ class VoronoiJoin:
     def _first_regions(self, sets: DataFrame) -> _Regions:
         with staging(sets.sparkSession) as keep:
             homes = self._homes(sets)
-            places = materialize(
+            places = store_narrow(
                 homes.select("node", "pivot", F.lit(True).alias("is_home")).union(
                     self._visits(homes).withColumn("is_home", F.lit(False))
                 )
             )
-            loads = materialize(places.groupBy("pivot").count())
+            loads = store_narrow(places.groupBy("pivot").count())
             pivots = sets.selectExpr("node AS pivot", "shingles AS pivot_shingles")
             seats = keep(
                 salted_join(places.join(sets, "node"), pivots, ["pivot"], ["node"], loads=loads)
@@ -154,7 +154,7 @@ class VoronoiJoin:
     def _sized(self, seats: DataFrame) -> _Regions:
         """Measure each region's radius, and its size and the size of its unsettled part in tiles."""
         homes = seats.where("is_home").groupBy("parent", "region")
-        radii = materialize(homes.agg(F.max("distance").alias("radius")))
+        radii = store_narrow(homes.agg(F.max("distance").alias("radius")))
         weight = F.greatest(F.lit(1 / self.tile_sets), F.size("shingles") / self.tile_shingles)
         sizes = (
             self._within_reach(seats, radii)
@@ -166,7 +166,7 @@ class VoronoiJoin:
             )
             .where("open_size > 0 AND n_sets > 1")
         )
-        return _Regions(seats, materialize(sizes))
+        return _Regions(seats, store_narrow(sizes))
 
     def _join(self, regions: _Regions) -> list[DataFrame]:
         """The links to the regions' pivots, and those within the regions."""
@@ -178,13 +178,13 @@ class VoronoiJoin:
         parts = self._divide(_Regions(regions.seats, crowded))
         work = F.sum(F.col("size") * F.col("open_size")).alias("work")
         work_of_parts = parts.sizes.groupBy(F.col("parent").alias("region")).agg(work)
-        divided = materialize(
+        divided = store_narrow(
             crowded.join(work_of_parts, "region", "left")
             .where("2 * coalesce(work, 0) <= size * open_size")
             .select("region")
         )
-        whole = materialize(regions.sizes.join(divided, "region", "left_anti"))
-        onward = materialize(parts.sizes.join(divided.toDF("parent"), "parent"))
+        whole = store_narrow(regions.sizes.join(divided, "region", "left_anti"))
+        onward = store_narrow(parts.sizes.join(divided.toDF("parent"), "parent"))
         return [
             to_pivots,
             self._compare(_Regions(regions.seats, whole)),
@@ -202,7 +202,7 @@ class VoronoiJoin:
         seats = seats.select("region", "node", "shingles", "is_home", "is_settled")
         order = "is_settled, xxhash64(region, node), node"
         drawn = top_rows(seats.where("is_home"), ["region"], order, self.n_pivots, "draw")
-        pivots = materialize(
+        pivots = store_narrow(
             drawn.groupBy("region").agg(
                 F.collect_list(F.struct("node", "shingles")).alias("pivots"),
                 F.collect_list(F.when(F.col("is_settled"), F.col("node"))).alias("settled_pivots"),
