@@ -50,7 +50,7 @@ class Article:
         if attributes and not is_suspect:
             if _UNDISPLAYED.search(attributes):
                 return True
-            if "hidden" in attributes and "hidden" in re.split(r"[\s=]", _QUOTED.sub("", attributes)):
+            if "hidden" in _QUOTED.sub("", attributes).replace("=", " ").split():
                 return True
             names = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))
             is_suspect = not _FURNITURE_NAMES.isdisjoint(map(str.lower, names))

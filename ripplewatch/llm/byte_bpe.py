@@ -218,6 +218,6 @@ class ByteBpe:
         return chunked(lambda rows: codec().decode(rows), "binary", F.coalesce(ids, F.lit(b"")))
 
     def round_trip(self, text: Column | str) -> Column:
-        """A struct of the text's ``ids`` and what they are ``decoded`` to, from one Python stage."""
+        """A struct of the text's ``ids`` and what they are ``decoded`` to, in one Python stage."""
         codec, returns = self._codec, "ids binary, decoded binary"
         return chunked(lambda texts: codec().round_trip(texts), returns, text_or_empty(text))

@@ -25,7 +25,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     joined = lookup(edges, _smallest_neighbors(edges), ["node"], ["root"])
-    return joined.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    moved = joined.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+    return moved.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -35,7 +36,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links ``a`` to ``b``, the smallest ``root`` that each ``node`` reaches, if not itself."""
+    """The smallest ``root`` that each ``node`` reaches by links ``a`` to ``b``, if not itself."""
     with staging(links.sparkSession) as keep:
         downward = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
         edges = store_narrow(downward.distinct())

@@ -1,6 +1,6 @@
-"""Telling the rows of a document table apart, whatever their ids and other columns are."""
+"""Reading corpus tables, and telling their rows apart whatever their ids and other columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplewatch.llm.tasks import text_or_empty
@@ -10,6 +10,10 @@ KEY = ("place", "text_hash")
 _LAST_PLACE = 2**63 - 1
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Each whole row as the struct ``doc``, beside its ``text`` (empty if null) and its ``KEY``.
 

@@ -43,7 +43,7 @@ class Graph:
         if neighbors is None:
             neighbors = np.full(bounds[-1], NONE, np.int32)
         parts = np.split(neighbors, bounds[1:-1])
-        return cls(vectors, [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)])
+        return cls(vectors, list(map(np.reshape, parts, shapes)))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([layer.ravel() for layer in self.layers])

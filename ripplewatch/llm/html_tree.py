@@ -40,7 +40,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """Covers ``runs[first:stop]``. ``digest`` hashes its place in the page, its tags and its text."""
+    """Covers ``runs[first:stop]``. ``digest`` hashes its place in the page, its tags and text."""
 
     tag: str
     attributes: str

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ripplewatch.llm import near_duplicates
 from ripplewatch.llm.byte_bpe import ByteBpe
+from ripplewatch.llm.documents import read_corpus_table
 from ripplewatch.llm.language import fit_language_filters, language_of
 from ripplewatch.llm.neighbors import HnswIndex
 from ripplewatch.llm.packing import SEQUENCE_LENGTH, cut_into_pieces, pack_pieces
@@ -28,10 +29,6 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 2
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
 def _n_tokens(ids: str) -> Column:
     return F.expr(f"octet_length({ids}) DIV {TOKEN_ID.itemsize}").alias("n_tokens")
 
@@ -70,7 +67,10 @@ def quality_verdicts(
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the languages from four fifths of the documents, and predict that of every document."""
+    """Learn the languages from four fifths of the documents, and predict that of every document.
+
+    A checksum of the id chooses the fifth that is ``held_out``. Rows without an id teach nothing.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").selectExpr(
         "doc_id", "text", "lang", "crc32(string(doc_id)) % 5 = 0 AS held_out"
     )

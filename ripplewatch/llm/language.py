@@ -65,7 +65,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each n-gram occurs in each language, summed within a batch."""
 
     def summed(tables: list[pa.Table], language: pa.Scalar) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(tables).group_by("gram", use_threads=False).aggregate([("n", "sum")])
+        per_gram = pa.concat_tables(tables).group_by("gram", use_threads=False)
+        sums = per_gram.aggregate([("n", "sum")])
         columns = {"lang": pa.repeat(language, len(sums)), "gram": sums["gram"], "n": sums["n_sum"]}
         return pa.table(columns).to_batches()
 

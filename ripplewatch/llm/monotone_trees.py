@@ -74,7 +74,7 @@ class Boosting:
         return model
 
     def _bin_edges(self, values: np.ndarray) -> np.ndarray:
-        """Upper edges of equally full bins, each midway between two values; the last is infinite."""
+        """Upper edges of equally full bins, midway between two values; the last is infinite."""
         distinct = np.append(np.unique(values), np.inf)
         below = np.quantile(values, np.arange(1, self.n_bins + 1) / self.n_bins, method="lower")
         return (below + distinct[np.searchsorted(distinct, below, "right")]) / 2

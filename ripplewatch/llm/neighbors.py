@@ -29,7 +29,7 @@ _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """One ``embedding`` per ``vec_id``, with its ``dimension``, leaving out what has no position."""
+    """One ``embedding`` per ``vec_id``, with its ``dimension``, without the unusable ones."""
     return (
         rows.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding")
         .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")

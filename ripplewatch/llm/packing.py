@@ -74,13 +74,10 @@ def cut_into_pieces(tokenized: DataFrame, max_length: int = SEQUENCE_LENGTH) ->
     The result has ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens``. A row without ids
     gives no piece.
     """
-    size = TOKEN_ID.itemsize
+    size, starts = TOKEN_ID.itemsize, f"sequence(0L, doc_tokens - 1, {max_length})"
     return (
         tokenized.selectExpr("doc_id", "ids", f"octet_length(ids) DIV {size} AS doc_tokens")
-        .selectExpr(
-            "*",
-            f"explode(IF(doc_tokens > 0, sequence(0L, doc_tokens - 1, {max_length}), NULL)) AS start",
-        )
+        .selectExpr("*", f"explode(IF(doc_tokens > 0, {starts}, NULL)) AS start")
         .selectExpr(
             "doc_id",
             "start",

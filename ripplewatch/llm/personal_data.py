@@ -108,7 +108,8 @@ class Recognizer:
         for match in regex.finditer(self.pattern, text):
             if self.confirm(match.group()):
                 start, end = match.span()
-                around = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+                first = max(0, start - CONTEXT_CHARS)
+                around = text[first:start], text[end : end + CONTEXT_CHARS]
                 near = set(_CONTEXT_WORD.findall(" ".join(around).lower()))
                 evidence = bool(near.intersection(self.cues.split())) - bool(near & _IMPERSONAL)
                 score = min(1.0, round(self.score + CONTEXT_WEIGHT * evidence, 2))
@@ -153,7 +154,8 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} (?=[A-Z]*[0-9])[A-Z0-9]{1,4})\b",
+        r"\b[A-Z]{2}[0-9]{2}"
+        r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} (?=[A-Z]*[0-9])[A-Z0-9]{1,4})\b",
         _is_iban,
         0.8,
         "account bank compte cuenta iban konto transfer",
@@ -249,4 +251,5 @@ def mask_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
         changed = (_masked(text.as_py(), spans) if spans else None for text, spans in findings)
         return pa.array(changed, pa.string())
 
-    return docs.withColumn("text", F.coalesce(chunked(mask, "string", text_or_empty("text")), "text"))
+    masked = chunked(mask, "string", text_or_empty("text"))
+    return docs.withColumn("text", F.coalesce(masked, "text"))

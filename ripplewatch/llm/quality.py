@@ -1,4 +1,4 @@
-"""Which documents are worth training on: two hard rules, then boosted trees over text statistics."""
+"""Which documents are worth training on: two hard rules, then boosted trees over statistics."""
 
 from collections.abc import Mapping
 

@@ -133,7 +133,8 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
             for rows, texts in chunks(batch["text"]):
                 sentences = rule.sentences(texts)
                 firsts = np.flatnonzero(sentences.span_stops >= 0)
-                owners, digests = row_numbers(sentences.bounds)[firsts], sentences.span_digests(firsts)
+                owners = row_numbers(sentences.bounds)[firsts]
+                digests = sentences.span_digests(firsts)
                 order = np.lexsort((digests["hash"], owners))
                 is_echo = np.zeros(len(firsts), bool)
                 is_echo[order[1:]] = (np.diff(digests["hash"][order]) | np.diff(owners[order])) == 0
@@ -186,7 +187,8 @@ def _cut(texts: pa.Array, repeats: pa.Array, rule: SpanRule) -> pa.Array:
         for a, b in first + np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2):
             # Of the white space on the two sides of a gap, a line break is the one that stays.
             if a == first:
-                gaps.append((text_bounds[row], sentences.starts[b] if b < stop else text_bounds[row + 1]))
+                resumes_at = sentences.starts[b] if b < stop else text_bounds[row + 1]
+                gaps.append((text_bounds[row], resumes_at))
             elif sentences.ends_line[b - 1]:
                 gaps.append((sentences.ends[a - 1], sentences.ends[b - 1]))
             else:

@@ -80,7 +80,8 @@ class ShingledCorpus:
             profiles = materialize(
                 keyed(docs)
                 .select(*KEY, "doc.doc_id", profile.alias("profile"))
-                .select(*KEY, "doc_id", "profile.*", F.monotonically_increasing_id().alias("row_no"))
+                .select(*KEY, "doc_id", "profile.*")
+                .withColumn("row_no", F.monotonically_increasing_id())
             )
             rows = keep(profiles.drop("screened"))
             per_set = profiles.where("digest IS NOT NULL").groupBy("digest", "n_shingles")

@@ -81,7 +81,7 @@ def learn_templates(
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Replace each row's ``html`` with its main ``text``, whose blocks are separated by blank lines.
+    """Replace each row's ``html`` with its main ``text``, with blank lines between its blocks.
 
     ``templates`` are learned from ``pages`` unless given. Every row gives one row, repeated ones
     included. Null, empty or textless HTML gives an empty text, and a page whose ``url`` names no
@@ -99,7 +99,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     if templates is None:
         templates = learn_templates(pages)
     others = [f"`{name.replace('`', '``')}`" for name in pages.columns if name.lower() != "html"]
-    rows = pages.select(F.struct(*others).alias("page"), _host(), text_or_empty("html").alias("html"))
+    html = text_or_empty("html").alias("html")
+    rows = pages.select(F.struct(*others).alias("page"), _host(), html)
     text = F.arrow_udf(extract, "string")("html", "template")
     rows = lookup(rows, templates, ["host"], ["page.url", "html"], "left")
     return rows.select(F.col("page").withField("text", text).alias("page")).select("page.*")

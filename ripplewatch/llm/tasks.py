@@ -27,7 +27,7 @@ def text_or_empty(column: Column | str) -> Column:
 
 
 def chunks(values: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Divide strings or binaries into runs of about ``CHUNK_BYTES``: their rows and their values."""
+    """Divide strings or binaries into runs of about ``CHUNK_BYTES``: their rows and values."""
     is_text = pa.types.is_string(values.type) or pa.types.is_large_string(values.type)
     for rows in slices(pc.binary_length(values).to_numpy(), CHUNK_BYTES):
         yield rows, values[rows].cast(pa.string() if is_text else pa.binary())

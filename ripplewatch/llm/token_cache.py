@@ -59,7 +59,8 @@ class TokenCache:
         slots = (hash_strings(vocabulary) % len(self._entry_in_slot)).astype(np.intp)
         entries = self._entry_in_slot[slots]
         is_known = entries >= 0
-        is_known[is_known] = pc.equal(self._words.take(entries[is_known]), vocabulary.filter(is_known))
+        in_slots = self._words.take(entries[is_known])
+        is_known[is_known] = pc.equal(in_slots, vocabulary.filter(is_known))
         ids = [self._ids.take(entries[is_known])]
         if not is_known.all():
             new_words = words.vocabulary.filter(~is_known)

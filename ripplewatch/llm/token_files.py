@@ -187,7 +187,7 @@ def write_token_files(
 
 
 def read_token_files(folder: Folder) -> DataFrame:
-    """Each document of a written corpus: ``doc_id``, its ``start`` in the corpus, packed ``ids``."""
+    """Each document of a written corpus: ``doc_id``, its ``start`` there, and packed ``ids``."""
     spark, uri = folder.spark, folder.uri()
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -76,7 +76,7 @@ class VoronoiJoin:
         A shingle votes for the first set that has it, so a set's pivot is the one that accounts
         for most of it. Probes are its rarest shingles, less those that no other set has.
         """
-        uses = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+        uses = sets.selectExpr("node", "size(shingles) AS n", "explode(shingles) AS shingle")
         with staging(sets.sparkSession) as keep:
             shared = materialize(
                 uses.groupBy("shingle")
@@ -97,7 +97,7 @@ class VoronoiJoin:
             )
 
     def _visits(self, homes: DataFrame) -> DataFrame:
-        """Where regions share a probe, its holders in the one with fewer of them visit the other."""
+        """Where regions share a probe, its holders in the one with fewer visit the other."""
         probes = homes.select("node", "pivot", F.explode("probes").alias("shingle"))
         holders = store_narrow(probes.groupBy("shingle", "pivot").count())
         hosts = holders.selectExpr("shingle", "pivot AS host", "count AS host_count")
@@ -152,7 +152,7 @@ class VoronoiJoin:
         return joined.where(F.col("distance") <= F.col("radius") + self._reach)
 
     def _sized(self, seats: DataFrame) -> _Regions:
-        """Measure each region's radius, and its size and the size of its unsettled part in tiles."""
+        """Measure each region's radius, and its whole and its unsettled size in tiles."""
         homes = seats.where("is_home").groupBy("parent", "region")
         radii = store_narrow(homes.agg(F.max("distance").alias("radius")))
         weight = F.greatest(F.lit(1 / self.tile_sets), F.size("shingles") / self.tile_shingles)

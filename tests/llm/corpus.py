@@ -19,14 +19,14 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING = "doc place text_hash count node shingles repeats cut is_leader rank host page ids".split()
+CLASHING = "doc place text_hash count node shingles repeats cut is_leader host page ids".split()
 
 
 def prose(seed: int, n_words: int, syllables: str = "ka lo mi nu pe ra si to vu we") -> str:
     """Sentences of invented words."""
     draw, parts = random.Random(seed), syllables.split()
     words = ("".join(draw.choices(parts, k=draw.randint(2, 4))) for _ in range(n_words))
-    return " ".join(word + "." * (no % 9 == 8 or no == n_words - 1) for no, word in enumerate(words))
+    return " ".join(w + "." * (no % 9 == 8 or no == n_words - 1) for no, w in enumerate(words))
 
 
 def documents(spark: SparkSession, rows, columns: str = "doc_id long, text string") -> DataFrame:

@@ -24,7 +24,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: np.array(library.encode_ordinary(text or ""), "<u4").tobytes()
 
 

@@ -40,7 +40,8 @@ def roots_of(n_nodes: int, links) -> list[int]:
 
 def expected_groups(texts: list) -> list[tuple[int, int, int]]:
     sets = list(map(shingles, texts))
-    return list(zip(range(len(sets)), map(len, sets), roots_of(len(sets), all_links(sets)), strict=True))
+    roots = roots_of(len(sets), all_links(sets))
+    return [(no, len(some), roots[no]) for no, some in enumerate(sets)]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,8 @@ def texts() -> list:
 
 
 def test_groups_are_those_of_all_pairs(cramped, texts):
-    groups = near_duplicate_groups(documents(cramped, enumerate(texts)), join=VoronoiJoin(tile_sets=8))
+    docs = documents(cramped, enumerate(texts))
+    groups = near_duplicate_groups(docs, join=VoronoiJoin(tile_sets=8))
     assert tuples(groups, "doc_id", "n_shingles", "component_id") == expected_groups(texts)
 
 
@@ -102,7 +104,8 @@ def test_components_of_a_long_path_and_a_hub(spark):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    kept = [(1, prose(1, 60)), (1, prose(2, 60)), (None, prose(3, 60)), (4, None), (4, None), (5, "")]
+    kept = [(1, prose(1, 60)), (1, prose(2, 60)), (None, prose(3, 60))]
+    kept += [(4, None), (4, None), (5, "")]
     dropped = [kept[0], (9, prose(1, 59)), (None, prose(2, 60)), kept[2]]
     docs = with_clashing_columns(documents(spark, dropped + kept))
     expected = with_clashing_columns(documents(spark, kept))

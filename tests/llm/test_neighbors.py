@@ -41,7 +41,8 @@ def test_a_graph_has_shrinking_layers_of_distinct_links():
 def test_recall_with_clusters_and_a_third_of_the_rows_in_one_place(cramped):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(3000, 32))
-    vectors[1::3] = 8 * draw.normal(size=(12, 32))[draw.integers(12, size=1000)] + vectors[1::3] / 50
+    centres = 8 * draw.normal(size=(12, 32))
+    vectors[1::3] = centres[draw.integers(12, size=1000)] + vectors[1::3] / 50
     vectors[2::3] = vectors[2]
     rows = documents(cramped, enumerate(vectors.tolist()), COLUMNS)
     index = HnswIndex.build(rows, shard_rows=1200)

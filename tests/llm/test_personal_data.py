@@ -44,7 +44,7 @@ def found(text):
     return [(s.kind, text[s.start : s.end]) for s in _find_spans(pa.array([text]), MIN_SCORE)[0]]
 
 
-PIECES = [*"a@.+-_ (é😀0", "b.c", "x@y.z", "1.2", "255.", "256", "4111", "1111 ", "+15550", " order "]
+PIECES = [*"a@.+-_ (é😀0", *"b.c|x@y.z|1.2|255.|256|4111|1111 |+15550| order ".split("|")]
 
 
 @settings(max_examples=500, deadline=None)
@@ -87,7 +87,8 @@ def test_masking_changes_nothing_but_the_spans(spark):
     texts = [*ODD_TEXTS, *["😀 jo@example.com, 4111111111111111@example.org!"] * 2]
     masked = [*ODD_TEXTS, *["😀 [EMAIL], [EMAIL]!"] * 2]
     docs, expected = (
-        with_clashing_columns(documents(spark, [(None, t) for t in some])) for some in (texts, masked)
+        with_clashing_columns(documents(spark, [(None, text) for text in some]))
+        for some in (texts, masked)
     )
     assert mask_personal_data(docs).collect() == expected.collect()
     assert mask_personal_data(docs.limit(0)).collect() == []

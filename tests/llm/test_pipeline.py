@@ -39,7 +39,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     expected = {1: first, 3: prose(2, 90), 4: f"{prose(3, 90)} [EMAIL]", None: long}
-    assert {doc_id: [x for _, ids in sorted(parts) for x in ids] for doc_id, parts in found.items()} == {
+    joined = {key: [x for _, ids in sorted(parts) for x in ids] for key, parts in found.items()}
+    assert joined == {
         doc_id: [*library.encode(text, add_special_tokens=False).ids, 2]
         for doc_id, text in expected.items()
     }

@@ -68,7 +68,8 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
 
 def test_odd_rows_and_labels(spark):
     texts = [*ODD_TEXTS, prose(1, 19), prose(1, 20), prose(1, 20), prose(2, 200_000), "spam " * 30]
-    docs = with_clashing_columns(documents(spark, [(no // 2 or None, t) for no, t in enumerate(texts)]))
+    numbered = [(no // 2 or None, text) for no, text in enumerate(texts)]
+    docs = with_clashing_columns(documents(spark, numbered))
     labels = documents(spark, [(None, 0), (1, None), (4, 1), (4, 1), (5, 1), (99, 0)], LABELS)
     for model in (fit_quality_model(docs, labels), fit_quality_model(docs.limit(0), labels)):
         rows = docs.select(quality_of("text", model).alias("q")).select("q.*").collect()

@@ -11,12 +11,14 @@ PASSAGE = prose(99, 63)
 
 
 def texts_left(spark, texts, rule=SpanRule()):
-    return [text for _, text in tuples(remove_repeated_spans(documents(spark, enumerate(texts)), rule))]
+    shortened = remove_repeated_spans(documents(spark, enumerate(texts)), rule)
+    return [text for _, text in tuples(shortened)]
 
 
 def test_runs_of_three_match_a_sequential_pass(cramped):
     draw = random.Random(0)
-    corpus = [draw.choices(["A a.", "B!", "C c c?", "D.", "E."], k=draw.randint(0, 9)) for _ in range(60)]
+    choices = ["A a.", "B!", "C c c?", "D.", "E."]
+    corpus = [draw.choices(choices, k=draw.randint(0, 9)) for _ in range(60)]
     seen, expected = set(), []
     for sentences in corpus:
         covered = set()

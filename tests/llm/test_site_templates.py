@@ -20,7 +20,7 @@ COLUMNS = "page_id long, url string, html string"
         ("just words &amp; 1 < 2", "just words & 1 < 2"),
         ("<P>a <B>bo</B>ld\n\t caf&eacute;<br>&#x263A;<p> next </p>", "a bold café ☺\n\nnext"),
         ('<title>t</title><script>x="</p>"</script><!-- <p>c --><p title="a>b">kept', "kept"),
-        ("<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>", "one\n\ntwo\n\na\n\nb\n\nc"),
+        ("<ul><li>1<li>2</ul><table><tr><td>a<td>b<tr><td>c</table>", "1\n\n2\n\na\n\nb\n\nc"),
         (
             "<header><h1>Site</h1></header><nav><a>x</a></nav><article><header><h1>Title</h1>"
             "</header><p>Body</p><aside>Pull</aside><div class='ad-slot'>Buy</div><form>Join</form>"
@@ -55,7 +55,8 @@ def test_what_recurs_within_a_host_is_removed(request, session):
     rows = [(no, f"https://Big.example:8/{no}", site_page(no, s)) for no, s in enumerate(stories)]
     rows += [(90, "http://small.example/", site_page(90, "Hi")), (91, None, site_page(91, "Hi"))]
     expected = [(no, f"{story}\n\nPage {no}") for no, story in enumerate(stories)]
-    expected += [(no, f"Made-up Gazette\n\nHi\n\nThanks for reading.\n\nPage {no}") for no in (90, 91)]
+    untouched = "Made-up Gazette\n\nHi\n\nThanks for reading.\n\nPage"
+    expected += [(no, f"{untouched} {no}") for no in (90, 91)]
     pages = documents(request.getfixturevalue(session), rows, COLUMNS)
     assert tuples(extract_main_text(pages), "page_id", "text") == expected
 
