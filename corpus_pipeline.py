@@ -7,7 +7,8 @@ but the last return rows with the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplewatch.llm.jobs import PACKING_END_ID, WORD_TOKENIZER, read_corpus_table
+from ripplewatch.llm.documents import read_corpus_table
+from ripplewatch.llm.jobs import PACKING_END_ID, WORD_TOKENIZER
 from ripplewatch.llm.language import fit_language_filters, keep_known_languages
 from ripplewatch.llm.near_duplicates import drop_near_duplicates
 from ripplewatch.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
