@@ -44,7 +44,7 @@ def cycles(lives: Series) -> DataFrame:
 
 
 def logged_cycles(lines: DataFrame, line_order: Sequence[str]) -> DataFrame:
-    """Each log's cycles, with the first ``rul`` stored for them and the one that the log implies."""
+    """Each log's cycles, with the first ``rul`` stored for them and the one that it implies."""
     life = ["log_name", "life_id"]
     stored = f"min_by(rul, IF(rul IS NULL, NULL, struct({', '.join(line_order)})))"
     found = materialize(lines.groupBy(*life, "cycle_id").agg(*named(**_CYCLE_SUMMARY, rul=stored)))
@@ -139,7 +139,7 @@ def lifetimes(summaries: DataFrame) -> DataFrame:
 
 
 def survival_curve(lives: DataFrame) -> DataFrame:
-    """The Kaplan-Meier share of units that outlast each lifetime, with Greenwood's standard error."""
+    """The Kaplan-Meier share of units that outlast each lifetime, with Greenwood's error."""
     ends = named(n_failed="count_if(NOT is_censored)", n_censored="count_if(is_censored)")
     by_age = Series.whole(lives.groupBy("lifetime").agg(*ends), ["lifetime"])
     at_risk = by_age.with_along(n_at_risk=Along("sum", "n_failed + n_censored", "later"))

@@ -101,14 +101,16 @@ def buffered_series(rows: DataFrame, key: str = "device_id") -> Series:
 
 
 def with_lateness(samples: Series) -> Series:
-    """Add ``is_late``: a later sample of the device arrived first, so the live monitor skipped it."""
+    """Add ``is_late``: a later sample arrived first, so the live monitor skipped this one."""
     marked = samples.with_along(is_late=Along("min", "ingest_id", "later"))
     return marked.derive(is_late="(is_late < ingest_id) <=> true")
 
 
 def corrections(live: DataFrame, final: DataFrame) -> DataFrame:
-    """The samples whose ``live`` fault verdict is missing from, or contradicts, the ``final`` one."""
-    told = live.selectExpr("device_id", "seq", "status AS live_status", "fault_type AS live_fault_type")
+    """The samples whose ``live`` and ``final`` verdicts disagree about a fault."""
+    told = live.selectExpr(
+        "device_id", "seq", "status AS live_status", "fault_type AS live_fault_type"
+    )
     both = derive(
         final.join(told, ["device_id", "seq"], "left"),
         live_status=f"coalesce(live_status, '{UNSCORABLE}')",

@@ -16,7 +16,7 @@ STANDARD_ERRORS = 3.0
 
 
 def heat_budgets(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The mean heat flows of each key, in watts, from samples with losses and thermal design values.
+    """Each key's mean heat flows in watts, from samples with losses and thermal design values.
 
     One temperature step is mostly noise, so the warming is a least-squares slope. It is shared by
     the key's runs, each at its own level. A run is the samples whose counter and clock keep step.
@@ -24,7 +24,8 @@ def heat_budgets(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     period = double(SAMPLE_PERIOD_S)
     usable = samples.where(
-        f"total_loss IS NOT NULL AND elapsed_s IS NOT NULL AND abs(temp_heatsink) < {SENSOR_LIMIT_C}"
+        "total_loss IS NOT NULL AND elapsed_s IS NOT NULL"
+        f" AND abs(temp_heatsink) < {SENSOR_LIMIT_C}"
     )
     sums = named(
         n="count(*)",
@@ -34,7 +35,8 @@ def heat_budgets(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
         sxy="regr_sxy(temp_heatsink, elapsed_s)",
         syy="regr_syy(temp_heatsink, elapsed_s)",
     )
-    runs = derive(usable, run=f"seq - rint(elapsed_s / {period})").groupBy(*keys, "c_thermal", "run")
+    in_runs = derive(usable, run=f"seq - rint(elapsed_s / {period})")
+    runs = in_runs.groupBy(*keys, "c_thermal", "run")
     pooled = named(
         n_samples="sum(n)",
         loss_w="sum(loss) / sum(n)",
@@ -52,5 +54,6 @@ def heat_budgets(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
         "c_thermal * sxy / sxx AS stored_w",
         "shed_w + stored_w - loss_w AS unexplained_w",
         f"c_thermal * sqrt({noise} / sxx) AS uncertainty_w",
-        f"unexplained_w > {DESIGN_TOLERANCE_W} + {STANDARD_ERRORS} * uncertainty_w AS is_overheating",
+        f"unexplained_w > {DESIGN_TOLERANCE_W} + {STANDARD_ERRORS} * uncertainty_w"
+        " AS is_overheating",
     )

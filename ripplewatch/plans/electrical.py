@@ -112,7 +112,7 @@ def heat_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sound converter sheds or stores just what it loses. ``unexplained_w`` is the surplus: heat
     that the design's cooling should have removed, or that a worn part added. ``uncertainty_w`` is
-    its standard error, and ``is_overheating`` says that it is clearly more than a sound design shows.
+    its standard error, and ``is_overheating`` says that it is clearly more than a sound unit shows.
     """
     columns = (*_OPERATING_POINT, "temp_heatsink", "elapsed_s", "received_at")
     devices = register(spark, data_dir, *_CIRCUIT, "r_thermal", "c_thermal", "t_ambient")

@@ -23,7 +23,7 @@ from ripplewatch.sources.captures import (
     rejected_lines,
 )
 from ripplewatch.sources.csv_sets import read_csv_set, write_csv_set
-from ripplewatch.sources.storage import Folder, materialize, publish, report
+from ripplewatch.sources.storage import Folder, publish, report
 from ripplewatch.sources.tables import read_table, read_telemetry
 from ripplewatch.streaming.daily import SampleLoader
 

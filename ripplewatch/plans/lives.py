@@ -77,7 +77,7 @@ def life_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def life_survival_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the share of units that survive each age, allowing for tests that were stopped early.
+    """Estimate the share of units that survive each age, allowing for tests stopped early.
 
     Each life's lifetime, and whether it failed or was stopped, is written to ``lifetimes``.
     """

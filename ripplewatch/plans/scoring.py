@@ -132,11 +132,13 @@ def csv_log_replay(
     ``log`` is one file, or a folder of headered parts in name order. Rejected files and lines go
     to ``log_quarantine``, and the pace and the verdict counts to ``log_summary``.
     """
-    output, models = Folder.or_scratch(spark, output_dir), ModelBundle.load(Folder(spark, model_dir))
+    output = Folder.or_scratch(spark, output_dir)
+    models = ModelBundle.load(Folder(spark, model_dir))
     started = time.monotonic()
     lines = checked_log_lines(Folder(spark, log))
     report(lines.where("reason IS NOT NULL"), output, "log_quarantine")
-    samples = materialize(log_samples(lines).selectExpr("0 AS log_no", "seq", "elapsed_s", *SENSORS))
+    samples = log_samples(lines).selectExpr("0 AS log_no", "seq", "elapsed_s", *SENSORS)
+    samples = materialize(samples)
     verdicts = monitor(buffered_series(samples, "log_no"), models).rows
     verdicts = verdicts.selectExpr("seq AS sample_no", "elapsed_s", *VERDICT_COLUMNS)
     verdicts = publish(verdicts, output, "log_verdicts")
@@ -154,8 +156,9 @@ def alert_reconciliation(
 ) -> DataFrame:
     """List the live fault verdicts that late samples show to be missing, wrong or misnamed."""
     models = ModelBundle.load(deployed(spark, data_dir, model_dir))
-    marked = buffered_series(materialize(with_lateness(fleet_series(spark, data_dir, *SENSORS)).to_df()))
-    # The two verdicts can differ only where a late sample is in the buffer, so only those are scored.
+    arrived = with_lateness(fleet_series(spark, data_dir, *SENSORS))
+    marked = buffered_series(materialize(arrived.to_df()))
+    # The verdicts can differ only where a late sample is in the buffer, so only those are scored.
     samples = materialize(
         marked.derive(is_affected=f"bool_or(is_late) {marked.trailing(BUFFER_SIZE)}").to_df()
     )

@@ -159,7 +159,8 @@ def _released(folder: Folder, rows: DataFrame, *models: Saved) -> list[Saved]:
         scored = PipelineModel([model for model in some if isinstance(model, Transformer)])
         return scored.transform(rows).selectExpr("bit_xor(xxhash64(*))").first()[0]
 
-    before, after = concurrently(folder.spark, *(partial(fingerprint, x) for x in (models, reloaded)))
+    checks = (partial(fingerprint, some) for some in (models, reloaded))
+    before, after = concurrently(folder.spark, *checks)
     if before != after:
         raise CheckFailed(f"the models saved in {folder.path} predict differently when reloaded")
     versions.promote(version, verify=False)

@@ -23,7 +23,8 @@ def _lines(log: Folder, last_columns: str) -> DataFrame:
     headings = HEADER.split(",")[: len(READINGS)]
     schema = ", ".join([*(f"`{heading}` double" for heading in headings), last_columns])
     strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
-    rows = log.read_exactly("csv", schema, positiveInf="inf", negativeInf="-inf", escape='"', **strictly)
+    spelling = {"positiveInf": "inf", "negativeInf": "-inf", "escape": '"'}
+    rows = log.read_exactly("csv", schema, **spelling, **strictly)
     placed = rows.selectExpr(
         "*",
         f"{FILE_PATH} AS file",
@@ -52,7 +53,9 @@ def read_run_log(log: Folder) -> DataFrame:
         run_id=Along("sum", "int(starts_run)", "earlier"),
         start=Along("max", "IF(starts_run, place, NULL)", "earlier"),
     )
-    runs = runs.derive(run_id="run_id - int(NOT starts_run)", seq="IF(starts_run, 0, place - start)")
+    runs = runs.derive(
+        run_id="run_id - int(NOT starts_run)", seq="IF(starts_run, 0, place - start)"
+    )
     return runs.rows.select(*TABLES["fault_runs"].names)
 
 
@@ -63,13 +66,14 @@ def read_life_log(log: Folder) -> DataFrame:
     keeps the order in which the lives appear, which is all that the training split needs.
     """
     lines = Series.whole(_lines(log, _LIFE_COLUMNS), LINE_ORDER).with_along(place=POSITION)
-    lives = Series.split(materialize(lines.to_df()), ["life_id"], ["place"]).with_along(seq=POSITION)
+    lives = Series.split(materialize(lines.to_df()), ["life_id"], ["place"])
+    lives = lives.with_along(seq=POSITION)
     dated = lives.derive(logged_at="TIMESTAMP_NTZ '1970-01-01' + place * INTERVAL 1 MICROSECOND")
     return dated.rows.select(*TABLES["life_samples"].names)
 
 
 def read_life_lines(logs: Folder, only: str | None = None) -> DataFrame:
-    """The lines of all life logs in a folder, or ``only`` one, with ``log_name`` and stored ``rul``."""
+    """The lines of a folder's life logs, or ``only`` one, with ``log_name`` and stored ``rul``."""
     lines = _lines(logs / only if only else logs, _LIFE_COLUMNS)
     below = F.substring("file", len(logs.plain_path()) + 2, F.length("file"))
     return derive(lines.withColumn("log_name", below), log_name="substring_index(log_name, '/', 1)")

@@ -28,11 +28,15 @@ def checked_log_lines(log: Folder) -> DataFrame:
             r"regexp_replace(value, '\\r\\z', '') AS raw_line",
         )
     )
-    summary = named(n="count(*)", first="min(place)", is_header=f"min_by(raw_line = '{HEADER}', place)")
+    opens_with_header = f"min_by(raw_line = '{HEADER}', place)"
+    summary = named(n="count(*)", first="min(place)", is_header=opens_with_header)
     along = "OVER (PARTITION BY file ORDER BY piece)"
     pieces = lines.groupBy("file", "piece").agg(*summary)
     pieces = pieces.selectExpr(
-        "file", "piece", f"sum(n) {along} - n - first AS shift", f"first(is_header) {along} AS has_header"
+        "file",
+        "piece",
+        f"sum(n) {along} - n - first AS shift",
+        f"first(is_header) {along} AS has_header",
     )
     numbered = lookup(lines, materialize(pieces), ["file", "piece"], ["place"])
     numbered = numbered.selectExpr("file", "place + shift AS line_index", "raw_line", "has_header")

@@ -17,7 +17,9 @@ REPORT_LOG_ROWS = 50
 _STEP_FOLDER = "ripplewatch.stepFolder"
 
 # SQL for the path of a row's file as :meth:`Folder.plain_path` would give it.
-FILE_PATH = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
+FILE_PATH = (
+    "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
+)
 
 
 def plain_path(uri: str) -> str:
@@ -76,7 +78,8 @@ class Folder:
     def read_exactly(self, file_format: str, schema: str | None = None, **options) -> DataFrame:
         """Read this file, or all files below this folder, without taking its path for a pattern."""
         literal = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", self.path)
-        return self.spark.read.load(literal, file_format, schema, recursiveFileLookup=True, **options)
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return reader.load(literal, file_format, schema, **options)
 
     def made_visible(self) -> "Folder":
         """Itself, unless it is a file whose name Spark's readers skip; then a scratch copy."""
@@ -140,7 +143,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"file://{tempfile.gettempdir()}"
 

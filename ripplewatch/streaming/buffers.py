@@ -40,7 +40,8 @@ class Arrivals:
         rows, overlap = self.marked.to_df().where("NOT is_stale"), self.buffer_size - 1
         if not self.marked.cuts.starts:
             return Series.short(rows, ["device_id"])
-        return Series.by_number(rows, self.marked.cuts, "sample_no", overlap, MIN_BLOCK_ROWS).spread()
+        series = Series.by_number(rows, self.marked.cuts, "sample_no", overlap, MIN_BLOCK_ROWS)
+        return series.spread()
 
     @property
     def buffers(self) -> DataFrame:

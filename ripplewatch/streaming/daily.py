@@ -68,7 +68,7 @@ class DailyLoader(ABC):
     @property
     def loads(self) -> list[Load]:
         entries = (name.split("_") for name in self._ledger.names())
-        return [Load(datetime.date.fromisoformat(day), *map(int, rest)) for _, day, *rest in entries]
+        return [Load(datetime.date.fromisoformat(day), *map(int, ids)) for _, day, *ids in entries]
 
     @property
     def loaded_days(self) -> list[datetime.date]:
@@ -226,7 +226,8 @@ class FeatureLoader(DailyLoader):
             load_no=f"max(load_no) {frame}", ready_on=f"to_date(max(received_at) {frame})"
         )
         affected = with_features(framed, self._window).where(f"load_no = {load_no}").rows
-        return affected.select(*SAMPLE_KEYS, "ready_on", *feature_names(self._window), "is_complete")
+        features = feature_names(self._window)
+        return affected.select(*SAMPLE_KEYS, "ready_on", *features, "is_complete")
 
     def _read(self, before: int) -> DataFrame:
         return self._features.read(before).drop("is_complete")

@@ -103,7 +103,8 @@ class RetrainingSink(VerdictSink):
             if outcome.detector:
                 outcome.detector.save(self._detectors / str(period))
             decision = (period, bool(outcome.detector), outcome.reason, outcome.false_alarm_share)
-            self.decisions.write(period, small_table(self.folder.spark, [decision], _DECISION_COLUMNS))
+            record = small_table(self.folder.spark, [decision], _DECISION_COLUMNS)
+            self.decisions.write(period, record)
         accepted = self.decisions.read(before=period + 1).where("is_accepted")
         version = accepted.selectExpr("max(period)").first()[0] or DEPLOYED
         if version != self._version:

@@ -19,7 +19,11 @@ MIN_INSTALMENTS = 3
 INSTALMENT_ROWS = 10_000_000_000
 
 # What tells a table's rows apart. A stored table is replayed in the order of the last column.
-_IDENTITY = {"telemetry": ["ingest_id"], "life_samples": ["life_id", "seq"], "csv_files": ["file_id"]}
+_IDENTITY = {
+    "telemetry": ["ingest_id"],
+    "life_samples": ["life_id", "seq"],
+    "csv_files": ["file_id"],
+}
 # Only here does the order of arrival affect the results.
 _ORDERED_TABLE = "telemetry"
 
@@ -145,7 +149,7 @@ def _not_landed(rows: DataFrame, landed: DataFrame, table: str) -> DataFrame:
     if table == _ORDERED_TABLE:
         (reached,) = landed.selectExpr("max(ingest_id)").first()
         if reached is not None and (n_late := pending.where(pending.ingest_id < reached).count()):
-            raise OutOfOrder(f"{n_late} new rows belong before ingest_id {reached}, which has landed")
+            raise OutOfOrder(f"{n_late} new rows belong before the landed ingest_id {reached}")
     return pending
 
 

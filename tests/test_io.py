@@ -116,13 +116,15 @@ def test_life_logs_keep_their_stored_target_and_report_a_cut(spark, tmp_path):
         text = "\n".join([header, *(f"1,1,1,1,1,1,1,1,{end}" for end in ends)])
         (tmp_path / "logs" / name).write_text(text)
     cycles = life_log_targets(spark, str(tmp_path / "logs"), str(tmp_path))
-    assert tuples(cycles, "log_name", "life_id", "cycle_id", "rul", "derived_rul", "is_mismatch") == [
+    columns = ("log_name", "life_id", "cycle_id", "rul", "derived_rul", "is_mismatch")
+    assert tuples(cycles, *columns) == [
         ("first.csv", 1, 0, 5, 0, True),
         ("first.csv", 2, 0, 0, 0, False),
         ("second", 1, 4, 1, 1, False),
         ("second", 1, 5, None, 0, True),
     ]
-    assert list(pd.read_parquet(tmp_path / "target_mismatches.parquet").n_mismatching_lives) == [1, 1]
+    mismatches = pd.read_parquet(tmp_path / "target_mismatches.parquet")
+    assert list(mismatches.n_mismatching_lives) == [1, 1]
 
 
 def test_bench_logs_keep_their_line_order_across_pieces_and_files(spark, tmp_path):

@@ -72,9 +72,9 @@ def test_isolation_trees_split_their_draw_down_to_the_depth_limit(labelled):
 
 def test_every_isolation_tree_draws_from_all_rows(spark):
     # A pool shared by the trees would grow with their number, and change what each one draws.
-    rows = spark.range(5000).selectExpr("0L AS run_id", "id AS seq", "double(id) AS x", "5000 AS n_rows")
-    few, many = (IsolationForest(n, subsample_size=2).grow(rows, ["x"], "run_id") for n in (30, 600))
-    few, many = (tuples(nodes.where("node_depth = 0"), "tree_id", "threshold") for nodes in (few, many))
+    rows = derive(spark.range(5000), run_id="0L", seq="id", x="double(id)", n_rows="5000")
+    forests = (IsolationForest(n, subsample_size=2).grow(rows, ["x"], "run_id") for n in (30, 600))
+    few, many = (tuples(nodes.where("node_depth = 0"), "tree_id", "threshold") for nodes in forests)
     assert len(many) == 600 and many[:30] == few
 
 

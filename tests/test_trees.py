@@ -191,7 +191,8 @@ def test_a_stop_while_saving_leaves_the_earlier_models_current(small_dir, models
             raise InterruptedError
 
     copy_models(small_dir, folder.path)
-    versions, detector = Versions(folder, Detector, Classifier), replace(models.detector, offset=0.0)
+    versions = Versions(folder, Detector, Classifier)
+    detector = replace(models.detector, offset=0.0)
     with pytest.raises(InterruptedError):
         versions.add(detector, Interrupted(detector.baseline, (), ()))
     assert ModelBundle.load(folder).detector.offset == models.detector.offset

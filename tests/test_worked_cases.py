@@ -86,7 +86,7 @@ def test_a_stopped_test_is_at_risk_but_never_fails(spark):
 def test_only_a_changed_alarm_is_a_correction(spark):
     def verdicts(*rows):
         table = small_table(spark, rows, "seq long, status string, fault_type string")
-        return table.selectExpr("*", "1L AS device_id", "seq AS ingest_id", "rand() AS anomaly_score")
+        return table.selectExpr("*", "1 AS device_id", "0 AS ingest_id", "rand() AS anomaly_score")
 
     live = verdicts((1, RED, WORN), (2, RED, WORN), (3, RED, WORN))
     final = verdicts((1, RED, WORN), (2, RED, "Overheat"), (3, GREEN, "None"), (4, RED, WORN))
