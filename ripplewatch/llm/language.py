@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ripplewatch.llm.ragged import row_numbers
+from ripplewatch.llm.ragged import row_numbers, row_sums
 from ripplewatch.llm.tasks import (
     chunked,
     chunks,
@@ -107,15 +107,24 @@ class LanguageFilters:
 
     def _coverage(self, words: Words) -> np.ndarray:
         """The estimated share of each text's n-grams that each language really contains."""
-        grams, owners = map(np.concatenate, zip(*_grams(words.vocabulary), strict=True))
-        n_words = len(words.vocabulary)
+        n_slots, n_words = self.masks.shape[1], len(words.vocabulary)
+        by_length = [
+            (
+                [slot.astype(np.int32) for slot in _slots(grams, n_slots)],
+                np.searchsorted(owners, np.arange(n_words + 1)),
+            )
+            for grams, owners in _grams(words.vocabulary)
+        ]
         hits = np.zeros((len(words.counts), len(self.languages)))
         for byte, masks in enumerate(self.masks):
-            found = np.bitwise_and.reduce([masks[slot] for slot in _slots(grams, len(masks))])
-            for no in range(8 * byte, min(8 * byte + 8, len(self.languages))):
-                has_bit = (found & (1 << no % 8)).astype(bool)
-                hits[:, no] = words.total(np.bincount(owners[has_bit], minlength=n_words))
-        n_grams = np.maximum(words.total(np.bincount(owners, minlength=n_words)), 1)
+            found = [
+                (np.bitwise_and.reduce(list(map(masks.take, slots))), word_bounds)
+                for slots, word_bounds in by_length
+            ]
+            for bit in range(min(8, len(self.languages) - 8 * byte)):
+                per_word = sum(row_sums(mask >> bit & 1, bounds) for mask, bounds in found)
+                hits[:, 8 * byte + bit] = words.total(per_word)
+        n_grams = np.maximum(words.total(sum(np.diff(bounds) for _, bounds in by_length)), 1)
         chance = self.false_positive_rates
         return (hits / n_grams[:, None] - chance) / np.maximum(1 - chance, 1e-9)
 
