@@ -71,10 +71,11 @@ class VoronoiJoin:
             return keep(ordered.distinct() if self.all_links else ordered)
 
     def _homes(self, sets: DataFrame) -> DataFrame:
-        """Each set's ``pivot``, and its ``probes``: so many shingles that any partner shares one.
+        """Each set's ``region``, and its ``probes``: so many shingles that any partner shares one.
 
-        A shingle votes for the first set that has it, so a set's pivot is the one that accounts
-        for most of it. Probes are its rarest shingles, less those that no other set has.
+        A shingle votes for the first set that has it, so a set joins the region of the one that
+        accounts for most of it. Probes are its rarest shingles, less those that no other set has.
+        Its ``centrality`` is how many more of its shingles are widely shared than are not.
         """
         uses = sets.selectExpr("node", "size(shingles) AS n", "explode(shingles) AS shingle")
         with staging(sets.sparkSession) as keep:
@@ -84,30 +85,36 @@ class VoronoiJoin:
                 .where("count > 1")
             )
             n_probes = f"size(rarest) - int(({self.percent}L * n + 99) DIV 100) + 1"
+            n_core = "size(filter(rarest, s -> 2 * s.count > rarest[size(rarest) DIV 2].count))"
             return keep(
                 salted_join(uses, shared, ["shingle"], ["node"], loads=shared)
                 .repartition("node")
                 .groupBy("node", "n")
                 .agg(
-                    F.mode("vote", deterministic=True).alias("pivot"),
+                    F.mode("vote", deterministic=True).alias("region"),
                     F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rarest"),
                 )
                 .where(f"{n_probes} > 0")
-                .selectExpr("node", "pivot", f"slice(rarest.shingle, 1, {n_probes}) AS probes")
+                .selectExpr(
+                    "node",
+                    "region",
+                    f"2 * {n_core} - n AS centrality",
+                    f"slice(rarest.shingle, 1, {n_probes}) AS probes",
+                )
             )
 
     def _visits(self, homes: DataFrame) -> DataFrame:
         """Where regions share a probe, its holders in the one with fewer visit the other."""
-        probes = homes.select("node", "pivot", F.explode("probes").alias("shingle"))
-        holders = store_narrow(probes.groupBy("shingle", "pivot").count())
-        hosts = holders.selectExpr("shingle", "pivot AS host", "count AS host_count")
+        probes = homes.select("node", "region", F.explode("probes").alias("shingle"))
+        holders = store_narrow(probes.groupBy("shingle", "region").count())
+        hosts = holders.selectExpr("shingle", "region AS host", "count AS host_count")
         borders = store_narrow(
             holders.join(hosts, "shingle")
-            .where("count < host_count OR (count = host_count AND pivot > host)")
-            .select("shingle", "pivot", "host")
+            .where("count < host_count OR (count = host_count AND region > host)")
+            .select("shingle", "region", "host")
         )
-        crossing = lookup(probes, borders, ["shingle", "pivot"], ["node"])
-        return crossing.selectExpr("node", "host AS pivot").distinct()
+        crossing = lookup(probes, borders, ["shingle", "region"], ["node"])
+        return crossing.selectExpr("node", "host AS region").distinct()
 
     def _measured(self, pivot: str, pivot_shingles: str) -> str:
         """SQL for a struct of the row's ``distance`` to a pivot, and whether the two are linked."""
@@ -122,21 +129,23 @@ class VoronoiJoin:
         )[0]"""
 
     def _first_regions(self, sets: DataFrame) -> _Regions:
+        """A region's pivot is its most central set, to which most of the others are then linked."""
         with staging(sets.sparkSession) as keep:
             homes = self._homes(sets)
+            visits = self._visits(homes).selectExpr("*", "NULL AS centrality", "false AS is_home")
             places = store_narrow(
-                homes.select("node", "pivot", F.lit(True).alias("is_home")).union(
-                    self._visits(homes).withColumn("is_home", F.lit(False))
-                )
+                homes.selectExpr("node", "region", "centrality", "true AS is_home").union(visits)
             )
-            loads = store_narrow(places.groupBy("pivot").count())
-            pivots = sets.selectExpr("node AS pivot", "shingles AS pivot_shingles")
+            central = F.expr("max_by(node, IF(is_home, (centrality, -node), NULL)) AS pivot")
+            loads = store_narrow(places.groupBy("region").agg(central, F.count("*").alias("count")))
+            measured_from = sets.selectExpr("node AS pivot", "shingles AS pivot_shingles")
+            pivots = loads.drop("count").join(measured_from, "pivot")
             seats = keep(
-                salted_join(places.join(sets, "node"), pivots, ["pivot"], ["node"], loads=loads)
+                salted_join(places.join(sets, "node"), pivots, ["region"], ["node"], loads=loads)
                 .withColumn("to", F.expr(self._measured("pivot", "pivot_shingles")))
                 .selectExpr(
                     "'' AS parent",
-                    "string(pivot) AS region",
+                    "string(region) AS region",
                     "node",
                     "shingles",
                     "is_home",

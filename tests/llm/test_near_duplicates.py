@@ -74,22 +74,40 @@ def test_pairs_are_all_links_between_different_sets(spark, texts):
     assert tuples(near_duplicate_pairs(documents(spark, enumerate(texts)))) == all_links(firsts)
 
 
-@pytest.mark.parametrize("every_link", [True, False])
-def test_a_crowded_region_is_divided_without_losing_links(spark, every_link, monkeypatch):
-    # The first set holds all elements, so it becomes the pivot of one region with all the others.
-    draw = random.Random(1)
-    starts = [60 * (no % 12) + draw.randrange(25) for no in range(240)]
-    sets = [set(range(800)), *(set(range(start, start + draw.randint(38, 42))) for start in starts)]
-    table = documents(spark, enumerate(map(sorted, sets)), "node long, shingles array<long>")
-    compared, compare = [], VoronoiJoin._compare
+@pytest.fixture
+def compared(monkeypatch) -> list[str]:
+    """The regions whose sets get compared with each other."""
+    regions_seen, compare = [], VoronoiJoin._compare
 
     def recording(join, regions):
-        compared.extend(row.region for row in regions.sizes.collect())
+        regions_seen.extend(row.region for row in regions.sizes.collect())
         return compare(join, regions)
 
     monkeypatch.setattr(VoronoiJoin, "_compare", recording)
+    return regions_seen
+
+
+def stored_sets(spark, sets):
+    rows = enumerate(map(sorted, sets))
+    return materialize(documents(spark, rows, "node long, shingles array<long>"))
+
+
+def test_edited_copies_are_connected_through_their_original_alone(spark, compared):
+    # Each copy is linked to the original, which comes last, but to hardly any other copy.
+    draw, original = random.Random(3), range(100)
+    copies = [{*draw.sample(original, 90), *range(100 * no, 100 * no + 10)} for no in range(1, 999)]
+    links = VoronoiJoin().links(stored_sets(spark, [*copies, original]))
+    assert tuples(links) == [(no, 998) for no in range(998)] and not compared
+
+
+@pytest.mark.parametrize("every_link", [True, False])
+def test_a_crowded_region_is_divided_without_losing_links(spark, every_link, compared):
+    # The first set holds all elements, so it draws all the others into one region.
+    draw = random.Random(1)
+    starts = [60 * (no % 12) + draw.randrange(25) for no in range(240)]
+    sets = [set(range(800)), *(set(range(start, start + draw.randint(38, 42))) for start in starts)]
     join = VoronoiJoin(all_links=every_link, n_pivots=40, tile_sets=30, leaf_tiles=4)
-    links = tuples(join.links(materialize(table)))
+    links = tuples(join.links(stored_sets(spark, sets)))
     assert compared and all(region.startswith("0/") for region in compared)
     if every_link:
         assert links == all_links(sets)
