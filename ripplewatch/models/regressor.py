@@ -95,7 +95,8 @@ def _as_forest(spark: SparkSession, model: RandomForestRegressionModel) -> Fores
     """MLlib shows its nodes only in the files of a saved model, so read them from there."""
     if model.totalNumNodes > MAX_NODES:
         raise ModelError(f"a model may have {MAX_NODES} nodes, not {model.totalNumNodes}")
-    saved = Folder.scratch(spark, "forest") / "model"
+    scratch = Folder.scratch(spark, "forest")
+    saved = scratch / "model"
     model.save(saved.path)
     nodes = (
         spark.read.parquet((saved / "data").path)
@@ -113,6 +114,7 @@ def _as_forest(spark: SparkSession, model: RandomForestRegressionModel) -> Fores
         .toArrow()
         .sort_by([("treeID", "ascending"), ("id", "ascending")])
     )
+    scratch.remove()
     _, id_in_tree, feature, threshold, left, right, n_samples, value = (
         column.to_numpy() for column in nodes.columns
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import derive
 from ripplewatch.operators.deliveries import clean_readings
+from ripplewatch.operators.ordering import top_rows
 from ripplewatch.operators.series import Along, Series
 from ripplewatch.sources.batch_tables import UpsertTable
 from ripplewatch.sources.storage import Folder, cached
@@ -64,12 +65,19 @@ class SampleBuffers:
     @contextmanager
     def advance(self, batch: DataFrame, batch_id: int) -> Iterator[Arrivals]:
         """Hand out the marked batch, and store the new buffers once the caller is done with it."""
-        marked = self._mark(batch, batch_id)
+        marked = _numbered(self._mark(batch, batch_id))
         with cached(marked.rows):
             arrivals = Arrivals(marked, self._size)
             yield arrivals
             self.table.write(batch_id, arrivals.buffers.selectExpr(*self._stored))
 
+    def refresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Just store and return the new buffers, which takes neither sample numbers nor a cache."""
+        accepted = self._mark(batch, batch_id).to_df().where("NOT is_stale")
+        newest = top_rows(accepted, ["device_id"], "seq DESC", self._size, "recency")
+        self.table.write(batch_id, newest.selectExpr(*self._stored))
+        return self.table.written_by(batch_id)
+
     def _mark(self, batch: DataFrame, batch_id: int) -> Series:
         rows = derive(clean_readings(batch), is_new="true", sample_no="bigint(NULL)")
         stored = self.table.read(before=batch_id, matching=batch)
@@ -77,14 +85,18 @@ class SampleBuffers:
         if stored is not None:
             series = series.with_rows(derive(stored.drop("recency"), is_new="false"))
 
-        series = series.spread().with_along(
+        return series.spread().with_along(
             highest_seq_before=Along("max", "seq", "earlier"),
             n_stored=Along("max", "sample_no", "all"),
         ).derive(is_stale="(seq <= highest_seq_before) <=> true", n_stored="coalesce(n_stored, 0)")
-        is_accepted = "int(is_new AND NOT is_stale)"
-        series = series.with_along(
-            n_before=Along("sum", is_accepted, "earlier"), n_new=Along("sum", is_accepted, "all")
-        ).derive(sample_no="coalesce(sample_no, n_stored + n_before + 1)")
-        return series.derive(recency="n_stored + n_new - sample_no + 1").apply(
-            lambda marked: marked.drop("n_stored", "n_before", "n_new")
-        )
+
+
+def _numbered(marked: Series) -> Series:
+    """Give the samples that are not stale their ``sample_no`` and ``recency``."""
+    is_accepted = "int(is_new AND NOT is_stale)"
+    series = marked.with_along(
+        n_before=Along("sum", is_accepted, "earlier"), n_new=Along("sum", is_accepted, "all")
+    ).derive(sample_no="coalesce(sample_no, n_stored + n_before + 1)")
+    return series.derive(recency="n_stored + n_new - sample_no + 1").apply(
+        lambda rows: rows.drop("n_stored", "n_before", "n_new")
+    )

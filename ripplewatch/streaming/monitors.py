@@ -43,7 +43,7 @@ class BufferedSink:
             self.handle(arrivals, batch_id)
 
     def handle(self, arrivals: Arrivals, batch_id: int) -> None:
-        """Write this batch's output. The buffers alone need nothing more."""
+        """Write this batch's output."""
 
 
 class HistorySink(BufferedSink):
@@ -53,9 +53,12 @@ class HistorySink(BufferedSink):
     buffered_readings = CHART_READINGS
     buffer_size = HISTORY_LENGTH
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.buffers.refresh(batch, batch_id)
+
     def result(self) -> DataFrame:
         history = self.buffers.table.read()
-        return history.selectExpr("device_id", "seq", "int(recency) AS recency", *CHART_READINGS)
+        return history.selectExpr("device_id", "seq", "recency", *CHART_READINGS)
 
 
 class DeadLetterSink(BufferedSink):
@@ -175,9 +178,9 @@ class StatusBoardSink(ScoringSink):
         super().__init__(folder, models)
         self.board = UpsertTable(folder / "status_board", ["device_id"])
 
-    def handle(self, arrivals: Arrivals, batch_id: int) -> None:
-        buffers = Series.short(arrivals.buffers, ["device_id"])
-        self.board.write(batch_id, display_rows(self.verdicts(buffers, "is_new AND recency = 1")))
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        buffers = Series.short(self.buffers.refresh(batch, batch_id), ["device_id"])
+        self.board.write(batch_id, display_rows(self.verdicts(buffers, "recency = 1")))
 
     def result(self) -> DataFrame:
         return self.board.read()
