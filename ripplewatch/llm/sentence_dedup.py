@@ -150,7 +150,10 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """For each document that has any, the first sentences of its spans that occurred before."""
+    """Each document's spans that occurred before, if it has any.
+
+    Such spans mostly follow each other, so ``repeats`` lists only the first and last of every run.
+    """
     with staging(docs.sparkSession) as keep:
         spans = materialize(_spans(docs, rule))
         fresh = spans.where("NOT is_echo")
@@ -162,8 +165,12 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
         copies = salted_join(fresh, shared.drop("count"), _HASH, KEY, loads=shared)
         later = copies.where("place > first_place").select(*KEY, "sentence")
         echoes = spans.where("is_echo").select(*KEY, "sentence")
-        per_document = later.union(echoes).groupBy(*KEY)
-        return keep(in_one_wave(per_document.agg(F.collect_set("sentence").alias("repeats"))))
+        listed = F.sort_array(F.collect_set("sentence")).alias("spans")
+        firsts = "filter(spans, (span, no) -> NOT get(spans, no - 1) <=> span - 1)"
+        lasts = "filter(spans, (span, no) -> NOT get(spans, no + 1) <=> span + 1)"
+        runs = f"sort_array(concat({firsts}, {lasts})) AS repeats"
+        per_document = later.union(echoes).groupBy(*KEY).agg(listed)
+        return keep(in_one_wave(per_document.selectExpr(*KEY, runs)))
 
 
 def _without(data: bytes, start: int, stop: int, gaps: list[tuple[int, int]]) -> bytes:
@@ -179,9 +186,9 @@ def _cut(texts: pa.Array, repeats: pa.Array, rule: SpanRule) -> pa.Array:
     shortened, n_removed = [None] * len(texts), np.zeros(len(texts), np.int64)
     for row in np.flatnonzero(repeats.is_valid()):
         first, stop = sentences.bounds[row : row + 2]
-        span_starts = repeats[row].values.to_numpy()
-        opened = np.bincount(span_starts, minlength=stop - first + 1)
-        closed = np.bincount(sentences.span_stops[first + span_starts] - first, None, len(opened))
+        first_spans, last_spans = repeats[row].values.to_numpy().reshape(-1, 2).T
+        opened = np.bincount(first_spans, minlength=stop - first + 1)
+        closed = np.bincount(sentences.span_stops[first + last_spans] - first, None, len(opened))
         covered = np.cumsum(opened - closed) > 0
         gaps = []
         for a, b in first + np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2):
