@@ -35,6 +35,8 @@ N_PROBES = 3
 MAX_LANGUAGES = 1024
 MIN_SCORE = 0.25
 _PENDING_COUNTS = 1_000_000
+# Every character starts several n-grams, so these chunks are smaller than the usual ones.
+_CHUNK_BYTES = 3 * 2**19
 
 
 def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,8 +74,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for language in batch["lang"].unique():
-            pending = []
-            for _, texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
+            pending, in_language = [], batch["text"].filter(pc.equal(batch["lang"], language))
+            for _, texts in chunks(in_language, _CHUNK_BYTES):
                 if sum(map(len, pending)) > _PENDING_COUNTS:
                     yield from summed(pending, language)
                     pending = []
@@ -193,7 +195,7 @@ def language_of(spark: SparkSession, text: Column | str, filters: LanguageFilter
     """
     model = per_worker(spark, LanguageFilters, *vars(filters).values())
     returns = "lang_pred string, score double"
-    return chunked(lambda texts: model().predict(texts), returns, text_or_empty(text))
+    return chunked(lambda texts: model().predict(texts), returns, text_or_empty(text), _CHUNK_BYTES)
 
 
 def keep_known_languages(

@@ -26,19 +26,24 @@ def text_or_empty(column: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
-def chunks(values: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Divide strings or binaries into runs of about ``CHUNK_BYTES``: their rows and values."""
+def chunks(values: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """Divide strings or binaries into runs of about ``n_bytes``: their rows and values."""
     is_text = pa.types.is_string(values.type) or pa.types.is_large_string(values.type)
-    for rows in slices(pc.binary_length(values).to_numpy(), CHUNK_BYTES):
+    for rows in slices(pc.binary_length(values).to_numpy(), n_bytes):
         yield rows, values[rows].cast(pa.string() if is_text else pa.binary())
 
 
-def chunked(compute: Callable[[pa.Array], pa.Array], returns: str, values: Column) -> Column:
+def chunked(
+    compute: Callable[[pa.Array], pa.Array],
+    returns: str,
+    values: Column,
+    n_bytes: int = CHUNK_BYTES,
+) -> Column:
     """Apply ``compute`` to a string or binary column without nulls, one chunk at a time."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for _, chunk in chunks(batch):
+            for _, chunk in chunks(batch, n_bytes):
                 yield compute(chunk)
             pa.default_memory_pool().release_unused()
 
