@@ -15,6 +15,8 @@ from ripplewatch.schema import SENSORS
 from ripplewatch.sources.storage import Folder
 from tests.helpers import SqlResults, run_ahead
 
+OVERLAPPING = ("train_and_monitor", "fault_classifier_holdout")
+
 
 def job(name: str):
     return pytest.mark.parametrize("name", [name])
@@ -27,7 +29,10 @@ def runs(request, spark, medium_dir, tmp_path_factory):
 
     def run(name: str) -> tuple[pd.DataFrame, Path]:
         folders = [str(root / name)] * {"rul_depth_tuning": 0, "train_and_monitor": 2}.get(name, 1)
-        return getattr(training, name)(spark, medium_dir, *folders).toPandas(), root / name
+        # One job trains the classifier exactly, and the other two cover the faster option.
+        options = {"overlap_rounds": True} if name in OVERLAPPING else {}
+        rows = getattr(training, name)(spark, medium_dir, *folders, **options)
+        return rows.toPandas(), root / name
 
     yield from run_ahead(request, "name", run)
 
