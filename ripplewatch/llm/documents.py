@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplewatch.llm.tasks import text_or_empty
+from ripplewatch.llm.tasks import text_or_empty, use_small_batches
 from ripplewatch.operators.joins import lookup
 
 KEY = ("place", "text_hash")
@@ -11,6 +11,8 @@ _LAST_PLACE = 2**63 - 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table of the data folder, having set the session up for long rows."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -15,11 +15,22 @@ from ripplewatch.sources.storage import materialize, scratch_tables
 T = TypeVar("T")
 
 # Working arrays take some tens of bytes per byte of text, so a task handles this much at a time.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES = 8_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless its user has set a limit.
+
+    A batch is held several times over outside the heap, and Spark's default is sized for numbers.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def text_or_empty(column: Column | str) -> Column:
     """The text as tasks expect it: empty in place of null, and valid UTF-8."""
     column = F.col(column) if isinstance(column, str) else column
@@ -31,6 +42,9 @@ def chunks(values: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice
     is_text = pa.types.is_string(values.type) or pa.types.is_large_string(values.type)
     for rows in slices(pc.binary_length(values).to_numpy(), n_bytes):
         yield rows, values[rows].cast(pa.string() if is_text else pa.binary())
+    # A worker outlives its task, and both allocators would keep its peak for good.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def chunked(
@@ -45,7 +59,6 @@ def chunked(
         for batch in batches:
             for _, chunk in chunks(batch, n_bytes):
                 yield compute(chunk)
-            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_chunks, returns)(values)
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from ripplewatch.llm.ragged import pack, unpack
 from ripplewatch.llm.words import Words, hash_strings
 
-CACHE_WORDS = 2**21
+CACHE_WORDS = 2**20
 _BYTES_PER_ENTRY = 24
 
 
