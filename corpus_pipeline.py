@@ -14,7 +14,7 @@ from ripplewatch.llm.near_duplicates import drop_near_duplicates
 from ripplewatch.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from ripplewatch.llm.personal_data import mask_personal_data
 from ripplewatch.llm.sentence_dedup import remove_repeated_spans
-from ripplewatch.llm.tasks import staging
+from ripplewatch.llm.tasks import staging, use_small_batches
 from ripplewatch.llm.tokenizing import DocumentTokenizer, tokenizer_file
 
 
@@ -29,6 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null texts and texts without letters go too. If no row has a label, only those go.
     """
+    use_small_batches(spark)
     filters = fit_language_filters(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -37,21 +38,25 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of copies and near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occurred before, and drop the documents that have no text left."""
+    use_small_batches(spark)
     return _with_true_length(remove_repeated_spans(docs).where("text != ''"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and credentials with marks. Every document stays."""
+    use_small_batches(spark)
     return _with_true_length(mask_personal_data(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them: one row per sequence, with its ids and documents."""
+    use_small_batches(spark)
     tokenizer = DocumentTokenizer(spark, tokenizer_file(WORD_TOKENIZER), PACKING_END_ID)
     return assemble_sequences(pack_pieces(cut_into_pieces(tokenizer.tokenize(docs))))
 
