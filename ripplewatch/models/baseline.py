@@ -113,6 +113,10 @@ class Baseline(Saved):
             raise ModelError(f"the baseline in {version.path} has an unusable scale")
         return baseline
 
+    @property
+    def contents(self) -> tuple:
+        return astuple(self)
+
     def write_tables(self, version: Folder) -> None:
         """The models of a version share their baseline, so only the first of them writes it."""
         if (version / "model_scaler.parquet").exists():

@@ -86,6 +86,10 @@ class Classifier(Saved, Trained):
             first_id += len(forest.left)
         return pa.concat_tables(tables)
 
+    @property
+    def contents(self) -> tuple:
+        return self.baseline, self.nodes, self.classes
+
     def write_tables(self, version: Folder) -> None:
         """Write the trees, the label encoding and the baseline."""
         encoding = {"fault_label": [*self.classes], "class_index": [*range(len(self.classes))]}

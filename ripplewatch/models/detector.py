@@ -95,6 +95,10 @@ class Detector(Saved, Trained):
     def nodes(self) -> pa.Table:
         return self.forest.to_table(self.baseline.features, first_node_id("detector"))
 
+    @property
+    def contents(self) -> tuple:
+        return self.baseline, self.nodes, self.subsample_size, self.offset
+
     def write_tables(self, version: Folder) -> None:
         """Write the trees, the settings and the baseline."""
         settings = {"subsample_size": [self.subsample_size], "score_offset": [self.offset]}

@@ -67,8 +67,9 @@ class Forest:
     ) -> pa.Table:
         """The reachable nodes as rows, with nodes and trees both numbered from ``first_id``."""
         tree, depth = self.layout
+        ids = first_id + np.cumsum(tree >= 0) - 1
         columns = {
-            "node_id": first_id + np.arange(len(tree)),
+            "node_id": ids,
             "tree_id": first_id + tree,
             "class_name": pa.repeat(class_name, len(tree)),
             "node_depth": depth.astype(np.int32),
@@ -77,8 +78,8 @@ class Forest:
                 np.where(self.is_leaf, len(features), self.feature)
             ),
             "threshold": np.where(self.is_leaf, 0.0, self.threshold),
-            "left_id": first_id + self.left.astype(np.int64),
-            "right_id": first_id + self.right.astype(np.int64),
+            "left_id": ids[self.left],
+            "right_id": ids[self.right],
             "n_samples": self.n_samples.astype(np.int64),
             "leaf_value": np.where(self.is_leaf, self.value, 0.0),
         }

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,9 +54,16 @@ class Regressor(Saved, Trained):
         estimated = dataset.withColumn("_life", self.estimate())
         return estimated.selectExpr("* EXCEPT (_life)", "_life.*")
 
+    @property
+    def nodes(self) -> pa.Table:
+        return self.forest.to_table(LIFE_FEATURES, first_node_id("regressor"))
+
+    @property
+    def contents(self) -> tuple:
+        return (self.nodes,)
+
     def write_tables(self, version: Folder) -> None:
-        nodes = self.forest.to_table(LIFE_FEATURES, first_node_id("regressor"))
-        write_nodes(version, "regressor", nodes)
+        write_nodes(version, "regressor", self.nodes)
 
     @classmethod
     def read_tables(cls, version: Folder) -> "Regressor":

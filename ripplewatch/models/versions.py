@@ -18,6 +18,11 @@ class Saved:
 
     family: ClassVar[str] = "health"
 
+    @property
+    def contents(self) -> tuple:
+        """All that its results depend on, as values that equal those of a faithful copy."""
+        raise NotImplementedError
+
     def write_tables(self, version: Folder) -> None:
         raise NotImplementedError
 

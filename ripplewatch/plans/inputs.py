@@ -87,10 +87,10 @@ def life_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cycles that have all four features, each with its life's number and side of the split."""
+    """A stored table of the cycles with all four features, and their life's number and side."""
     usable_cycles, lives = concurrently(
         spark,
-        lambda: materialize(usable(life_cycles(spark, data_dir))),
+        lambda: usable(life_cycles(spark, data_dir)),
         lambda: materialize(split_lives(life_rows(spark, data_dir, "logged_at"))),
     )
-    return with_split(usable_cycles, lives)
+    return materialize(with_split(usable_cycles, lives))

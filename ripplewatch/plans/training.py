@@ -48,7 +48,8 @@ def isolation_forest_fit(
     """Fit the detector on the healthy runs, calibrated to flag 1% of them, and score those runs."""
     healthy = materialize(healthy_features(spark, data_dir))
     fitted = IsolationForest().fit(healthy)
-    _, detector = _released(Folder.or_scratch(spark, model_dir), healthy, fitted.baseline, fitted)
+    models = Folder.or_scratch(spark, model_dir)
+    _, detector = release(models, fitted.baseline, fitted, rescoring=healthy)
     scored = detector.transform(healthy)
     return scored.select("run_id", "seq", "raw_score", "anomaly_score", "anomaly_flag")
 
@@ -86,8 +87,8 @@ def train_and_monitor(
     series, *_ = concurrently(
         spark,
         lambda: buffered_series(telemetry),
-        lambda: _train_health_models(spark, data_dir, models, overlap_rounds),
-        lambda: _train_rul_model(spark, data_dir, models),
+        lambda: _train_health_models(spark, data_dir, models, overlap_rounds, rescore=True),
+        lambda: _train_rul_model(spark, data_dir, models, rescore=True),
     )
     verdicts = monitor(series, ModelBundle.load(models)).rows
     verdicts = verdicts.selectExpr(*SAMPLE_KEYS, "is_ready AS is_scored", *VERDICT_COLUMNS)
@@ -95,7 +96,7 @@ def train_and_monitor(
 
 
 def _train_health_models(
-    spark: SparkSession, data_dir: str, models: Folder, overlap_rounds: bool
+    spark: SparkSession, data_dir: str, models: Folder, overlap_rounds: bool, rescore: bool = False
 ) -> DataFrame:
     healthy, labelled = concurrently(
         spark,
@@ -108,7 +109,9 @@ def _train_health_models(
         lambda: IsolationForest(baseline=baseline).fit(healthy),
         lambda: BoostedTrees(baseline, overlap=overlap_rounds).fit(labelled),
     )
-    _, detector, classifier = _released(models, labelled, baseline, detector, classifier)
+    _, detector, classifier = release(
+        models, baseline, detector, classifier, rescoring=labelled if rescore else None
+    )
     scored = materialize(
         classifier.transform(detector.transform(labelled)).selectExpr(
             "run_id",
@@ -129,40 +132,45 @@ def _train_health_models(
     return scored
 
 
-def _train_rul_model(spark: SparkSession, data_dir: str, models: Folder) -> DataFrame:
+def _train_rul_model(
+    spark: SparkSession, data_dir: str, models: Folder, rescore: bool = False
+) -> DataFrame:
     train, holdout = _sides(split_cycles(spark, data_dir))
-    (regressor,) = _released(models, holdout, LifeForest().fit(train))
+    (regressor,) = release(models, LifeForest().fit(train), rescoring=holdout if rescore else None)
     predicted = materialize(regressor.transform(holdout))
     report(life_errors(predicted), models / "reports", "rul_holdout")
     return predicted.selectExpr("life_id", "cycle_id", "rul", "rul_prediction AS predicted_rul")
 
 
-def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training and the held-out rows, neither of which may be empty."""
-    stored = materialize(rows)
+def _sides(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training and the held-out rows of a stored table, neither of which may be empty."""
     train, holdout = (stored.where(f"split = '{side}'") for side in (TRAIN, HOLDOUT))
     if train.isEmpty() or holdout.isEmpty():
         raise ModelError("there are too few usable units to both train and test on")
     return train, holdout
 
 
-def _released(folder: Folder, rows: DataFrame, *models: Saved) -> list[Saved]:
+def release(folder: Folder, *models: Saved, rescoring: DataFrame | None = None) -> list[Saved]:
     """Save models as one version, and return their reloaded copies.
 
-    The version becomes current only after the copies have scored ``rows`` like the originals.
+    The version becomes current only if the copies have the originals' nodes and settings, which
+    takes no pass over the data. Given rows for ``rescoring``, both must also score those alike.
     """
     versions = Versions(folder, *map(type, models))
     version = versions.add(*models)
     reloaded = versions.read(version)
+    if [model.contents for model in models] != [copy.contents for copy in reloaded]:
+        raise CheckFailed(f"the models saved in {folder.path} differ when reloaded")
 
     def fingerprint(some: list[Saved]) -> int | None:
         scored = PipelineModel([model for model in some if isinstance(model, Transformer)])
-        return scored.transform(rows).selectExpr("bit_xor(xxhash64(*))").first()[0]
+        return scored.transform(rescoring).selectExpr("bit_xor(xxhash64(*))").first()[0]
 
-    checks = (partial(fingerprint, some) for some in (models, reloaded))
-    before, after = concurrently(folder.spark, *checks)
-    if before != after:
-        raise CheckFailed(f"the models saved in {folder.path} predict differently when reloaded")
+    if rescoring is not None:
+        checks = (partial(fingerprint, some) for some in (models, reloaded))
+        before, after = concurrently(folder.spark, *checks)
+        if before != after:
+            raise CheckFailed(f"the models in {folder.path} predict differently when reloaded")
     versions.promote(version, verify=False)
     return reloaded
 
@@ -177,7 +185,7 @@ def fault_classifier_holdout(
         lambda: materialize(labelled_features(spark, data_dir)),
     )
     runs = materialize(split_in_order(labelled.select("run_id").distinct(), ["run_id"], "run_no"))
-    train, holdout = _sides(lookup(labelled, runs, ["run_id"], spread_by=["seq"]))
+    train, holdout = _sides(materialize(lookup(labelled, runs, ["run_id"], spread_by=["seq"])))
     classifier = BoostedTrees(baseline, overlap=overlap_rounds).fit(train)
     predicted = classifier.transform(holdout).selectExpr(
         "run_id", "seq", "fault_label", "fault_type AS predicted_label", "confidence"

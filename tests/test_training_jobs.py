@@ -11,6 +11,7 @@ from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.models.regressor import Regressor
 from ripplewatch.models.versions import Versions
 from ripplewatch.plans import training
+from ripplewatch.plans.inputs import CheckFailed
 from ripplewatch.schema import SENSORS
 from ripplewatch.sources.storage import Folder
 from tests.helpers import SqlResults, run_ahead
@@ -192,6 +193,20 @@ def test_four_regimes_describe_the_fleet(runs, name, expected):
     assert pd.read_parquet(folder / "regime_centres.parquet").n_samples.sum() == len(rows)
 
 
+def test_a_model_is_released_only_if_it_reloads_unchanged(models, folder):
+    class Lossy(Regressor):
+        def write_tables(self, version):
+            Regressor(self.forest.cut_at(2)).write_tables(version)
+
+    # Cutting leaves nodes that no root leads to. They are not saved, and must not count.
+    shallow = models.regressor.forest.cut_at(3)
+    training.release(folder, Regressor(shallow))
+    with pytest.raises(CheckFailed, match="differ when reloaded"):
+        training.release(folder, Lossy(shallow))
+    assert Versions(folder, Lossy).current == 0
+    assert Regressor.load(folder).contents == Regressor(shallow).contents
+
+
 def test_training_fails_when_one_side_of_the_split_is_empty(spark, rough_dir, tmp_path):
     lives = spark.read.parquet(f"{rough_dir}/life_samples.parquet")
     lives.where("life_id = 7").write.parquet(str(tmp_path / "life_samples.parquet"))
