@@ -1,8 +1,5 @@
 """Training the models, testing them on units that they never saw, and saving them."""
 
-from functools import partial
-
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplewatch.functions.columns import derive, named
@@ -13,9 +10,10 @@ from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.models.detector import IsolationForest
 from ripplewatch.models.regimes import RegimeFinder
 from ripplewatch.models.regressor import LifeForest, Regressor
+from ripplewatch.models.release import release
 from ripplewatch.models.selection import compare_regressors, cross_validate_depths
 from ripplewatch.models.site_detectors import SiteDetectors
-from ripplewatch.models.versions import Saved, Versions
+from ripplewatch.models.versions import Versions
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
 from ripplewatch.operators.electrical import NO_FAULT, with_register, with_rule_label
 from ripplewatch.operators.features import feature_names
@@ -25,7 +23,6 @@ from ripplewatch.operators.metrics import class_report, flag_rates, life_errors
 from ripplewatch.operators.monitor import VERDICT_COLUMNS, buffered_series, monitor
 from ripplewatch.plans.inputs import (
     NOMINAL_RESISTANCES,
-    CheckFailed,
     fleet_features,
     fleet_samples,
     healthy_features,
@@ -150,31 +147,6 @@ def _sides(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, holdout
 
 
-def release(folder: Folder, *models: Saved, rescoring: DataFrame | None = None) -> list[Saved]:
-    """Save models as one version, and return their reloaded copies.
-
-    The version becomes current only if the copies have the originals' nodes and settings, which
-    takes no pass over the data. Given rows for ``rescoring``, both must also score those alike.
-    """
-    versions = Versions(folder, *map(type, models))
-    version = versions.add(*models)
-    reloaded = versions.read(version)
-    if [model.contents for model in models] != [copy.contents for copy in reloaded]:
-        raise CheckFailed(f"the models saved in {folder.path} differ when reloaded")
-
-    def fingerprint(some: list[Saved]) -> int | None:
-        scored = PipelineModel([model for model in some if isinstance(model, Transformer)])
-        return scored.transform(rescoring).selectExpr("bit_xor(xxhash64(*))").first()[0]
-
-    if rescoring is not None:
-        checks = (partial(fingerprint, some) for some in (models, reloaded))
-        before, after = concurrently(folder.spark, *checks)
-        if before != after:
-            raise CheckFailed(f"the models in {folder.path} predict differently when reloaded")
-    versions.promote(version, verify=False)
-    return reloaded
-
-
 def fault_classifier_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, overlap_rounds: bool = False
 ) -> DataFrame:

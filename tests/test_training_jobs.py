@@ -9,9 +9,9 @@ import pytest
 from ripplewatch.models.base import ModelError
 from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.models.regressor import Regressor
+from ripplewatch.models.release import release
 from ripplewatch.models.versions import Versions
 from ripplewatch.plans import training
-from ripplewatch.plans.inputs import CheckFailed
 from ripplewatch.schema import SENSORS
 from ripplewatch.sources.storage import Folder
 from tests.helpers import SqlResults, run_ahead
@@ -200,9 +200,9 @@ def test_a_model_is_released_only_if_it_reloads_unchanged(models, folder):
 
     # Cutting leaves nodes that no root leads to. They are not saved, and must not count.
     shallow = models.regressor.forest.cut_at(3)
-    training.release(folder, Regressor(shallow))
-    with pytest.raises(CheckFailed, match="differ when reloaded"):
-        training.release(folder, Lossy(shallow))
+    release(folder, Regressor(shallow))
+    with pytest.raises(ModelError, match="differ when reloaded"):
+        release(folder, Lossy(shallow))
     assert Versions(folder, Lossy).current == 0
     assert Regressor.load(folder).contents == Regressor(shallow).contents
 
