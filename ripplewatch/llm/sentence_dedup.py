@@ -1,11 +1,15 @@
-"""Removing repeated passages by sliding spans of sentences.
+"""Removing repeated passages by sliding spans of sentences and of words.
 
 Every sentence starts one span: the shortest run of sentences that is long enough not to recur by
 chance. The spans' hashes are joined across the corpus, and a sentence goes if any span that covers
 it has occurred before. Only hashes are shuffled to find that out.
+
+A long passage need not hold such a span, so a word also goes if a long enough window of words that
+covers it has occurred before. Equal windows have the same anchor, their phrase with the smallest
+hash (winnowing). So it loses nothing to compare only the windows around anchors that recur.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplewatch.llm.documents import KEY, keyed, with_decisions
-from ripplewatch.llm.ragged import bounds_of, pack, row_numbers, unpack
-from ripplewatch.llm.tasks import chunks, in_one_wave, staging, struct_of
-from ripplewatch.llm.words import Words, is_white_space
+from ripplewatch.llm.ragged import bounds_of, pack, row_numbers, row_sums, unpack
+from ripplewatch.llm.tasks import chunks, in_one_wave, staging, store_narrow, struct_of
+from ripplewatch.llm.words import Words, is_white_space, window_hashes
 from ripplewatch.operators.joins import salted_join
 from ripplewatch.sources.storage import materialize
 
@@ -27,15 +31,23 @@ _DIGEST = np.dtype([("hash", "<i8"), ("check", "<i4"), ("unused", "<i4")])
 _SENTENCE_MARKS, _CLAUSE_MARKS, _CLOSERS = list(b".!?"), list(b",;:"), list(b"\"')]")
 # Full stops of scripts that put no blank after them: CJK, Devanagari and the Arabic question mark.
 _WIDE_MARKS = "。！？।؟"
-_WORDS_PER_ANCHOR = 8
+_WORDS_PER_PAUSE = 8
+# The length of an anchor decides how many windows are compared, but not the result.
+_ANCHOR_WORDS = 16
+_HASHED_COLUMNS = "number int, hash long, check int, is_echo boolean"
+_SPREAD = (*KEY, "number")
+
+# The text that each new row comes from, and the columns of those rows.
+_Found = tuple[np.ndarray, dict[str, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Sentences:
     """The sentences of a batch of texts, and the span that starts at each of them.
 
-    A sentence owns the bytes from ``starts`` up to the next sentence; its last word ends at
-    ``ends``. ``span_stops`` is the sentence after its span, or -1 where the text ends too soon.
+    ``span_stops`` is the sentence after a sentence's span, or -1 where the text ends too soon.
+    ``word_bounds`` divides the words into sentences, and ``text_words`` into texts. ``starts``,
+    ``ends`` and ``ends_line`` tell where each word lies among the bytes.
     """
 
     bounds: np.ndarray
@@ -44,12 +56,12 @@ class Sentences:
     ends_line: np.ndarray
     span_stops: np.ndarray
     word_bounds: np.ndarray
+    text_words: np.ndarray
     word_hashes: np.ndarray
 
-    def span_digests(self, firsts: np.ndarray) -> np.ndarray:
-        """The hashes of the words in the spans that start at these sentences."""
+    def digests(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The hashes of these runs of words."""
         words = memoryview(self.word_hashes)
-        starts, stops = self.word_bounds[firsts], self.word_bounds[self.span_stops[firsts]]
         extents = zip(starts.tolist(), stops.tolist(), strict=True)
         digests = b"".join([xxhash.xxh3_128_digest(words[start:stop]) for start, stop in extents])
         return np.frombuffer(digests, _DIGEST)
@@ -66,20 +78,36 @@ def _wide_mark_ends(data: np.ndarray) -> np.ndarray:
     return follows
 
 
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of each run of ``width`` values, by the position where it starts."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = extreme(values[:-step], values[step:]), reach + step
+    return values
+
+
+def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in at least one of these ranges."""
+    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, stops))
+    return np.cumsum(opened - closed)[:size] > 0
+
+
 @dataclass(frozen=True)
 class SpanRule:
     """A span has at least ``min_sentences`` sentences and at least ``min_words`` words.
 
     A sentence ends at a line break, or at a full stop, question or exclamation mark before white
     space. One of over ``run_on_words`` words is divided further, after commas and after words
-    chosen by their hash. Those places depend on the words alone, so a passage is found even if it
-    lacks punctuation or was pasted into the middle of a sentence. Spans are equal if their words
-    are, whatever white space lies between them.
+    chosen by their hash. Spans are equal if their words are, whatever white space lies between
+    them. A repeated passage of ``passage_words`` words or more goes from its first word to its
+    last, wherever its sentences and lines end.
     """
 
     min_sentences: int = 2
     min_words: int = 25
     run_on_words: int = 24
+    passage_words: int = 51
 
     def sentences(self, texts: pa.Array) -> Sentences:
         data, text_bounds = unpack(texts)
@@ -100,7 +128,7 @@ class SpanRule:
         ends_line = ends_line[1:]
         closes = ends_line | np.isin(last, _SENTENCE_MARKS) | after_mark[ends]
         lengths = np.diff(np.flatnonzero(closes), prepend=-1)
-        is_pause = np.isin(last, _CLAUSE_MARKS) | (hashes % _WORDS_PER_ANCHOR == 0)
+        is_pause = np.isin(last, _CLAUSE_MARKS) | (hashes % _WORDS_PER_PAUSE == 0)
         closes |= is_pause & np.repeat(lengths > self.run_on_words, lengths)
 
         last_words = np.flatnonzero(closes)
@@ -113,64 +141,145 @@ class SpanRule:
         span_stops[span_stops > np.repeat(bounds[1:], np.diff(bounds))] = -1
         return Sentences(
             bounds=bounds,
-            starts=starts[word_bounds[:-1]],
-            ends=ends[last_words],
-            ends_line=ends_line[last_words],
+            starts=starts,
+            ends=ends,
+            ends_line=ends_line,
             span_stops=span_stops,
             word_bounds=word_bounds,
+            text_words=words.bounds,
             word_hashes=hashes,
         )
 
+    @property
+    def anchor_reach(self) -> int:
+        """How many words after the start of a window its anchor can start."""
+        return max(self.passage_words - _ANCHOR_WORDS, 0)
+
+    def starts_window(self, sentences: Sentences) -> np.ndarray:
+        """Which words start a window of ``passage_words`` words that ends within their text."""
+        stops = np.repeat(sentences.text_words[1:], np.diff(sentences.text_words))
+        return np.arange(len(stops)) + self.passage_words <= stops
+
+    def anchors(self, sentences: Sentences) -> np.ndarray:
+        """The words that start the phrase with the smallest hash in some window, ties included."""
+        reach = self.anchor_reach
+        phrases = window_hashes(sentences.word_hashes, self.passage_words - reach) | np.uint64(1)
+        if len(phrases) <= reach:
+            return np.zeros(0, np.int64)
+        smallest = _sliding(np.minimum, phrases, reach + 1)
+        smallest = smallest * self.starts_window(sentences)[: len(smallest)]
+        return np.flatnonzero(_sliding(np.maximum, np.pad(smallest, reach), reach + 1) == phrases)
+
+
+def _run_ends(runs: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """The firsts and the lasts of the texts' :func:`_runs`, numbered through the whole batch."""
+    lengths = runs.value_lengths().fill_null(0).to_numpy()
+    return (runs.flatten().to_numpy() + np.repeat(bounds[:-1], lengths)).reshape(-1, 2).T
+
+
+def _hashed(firsts: np.ndarray, bounds: np.ndarray, digests: np.ndarray) -> _Found:
+    """Each run's number in its text, its hash, and whether it echoes an earlier run of the text."""
+    owners = row_numbers(bounds)[firsts]
+    order = np.lexsort((digests["hash"], owners))
+    is_echo = np.zeros(len(firsts), bool)
+    is_echo[order[1:]] = (np.diff(digests["hash"][order]) | np.diff(owners[order])) == 0
+    return owners, (
+        {"number": (firsts - bounds[owners]).astype(np.int32)}
+        | {name: np.ascontiguousarray(digests[name]) for name in _HASH}
+        | {"is_echo": is_echo}
+    )
+
+
+def _found_in(rows: DataFrame, rule: SpanRule, find: Callable, columns: str) -> DataFrame:
+    """What ``find`` makes of each chunk's sentences and rows, beside each document's key."""
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in chunks(batch["text"]):
+                owners, found = find(rule.sentences(texts), batch[part])
+                keys = {name: batch[name][part].take(owners) for name in KEY}
+                yield pa.record_batch(keys | found)
+
+    return rows.mapInArrow(in_chunks, f"place long, text_hash long, {columns}")
+
 
 def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """One row per span: its document, its first ``sentence``, its hash and ``is_echo``.
+    """One row per span of sentences, numbered by its first sentence."""
 
-    An echo repeats an earlier span of its own document.
-    """
+    def find(sentences: Sentences, _: pa.RecordBatch) -> _Found:
+        firsts = np.flatnonzero(sentences.span_stops >= 0)
+        starts, stops = sentences.word_bounds[[firsts, sentences.span_stops[firsts]]]
+        return _hashed(firsts, sentences.bounds, sentences.digests(starts, stops))
 
-    def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in chunks(batch["text"]):
-                sentences = rule.sentences(texts)
-                firsts = np.flatnonzero(sentences.span_stops >= 0)
-                owners = row_numbers(sentences.bounds)[firsts]
-                digests = sentences.span_digests(firsts)
-                order = np.lexsort((digests["hash"], owners))
-                is_echo = np.zeros(len(firsts), bool)
-                is_echo[order[1:]] = (np.diff(digests["hash"][order]) | np.diff(owners[order])) == 0
-                yield pa.record_batch(
-                    {name: batch[name][rows].take(owners) for name in KEY}
-                    | {"sentence": (firsts - sentences.bounds[owners]).astype(np.int32)}
-                    | {name: np.ascontiguousarray(digests[name]) for name in _HASH}
-                    | {"is_echo": is_echo}
-                )
-
-    columns = "place long, text_hash long, sentence int, hash long, check int, is_echo boolean"
-    return keyed(docs).select(*KEY, "text").mapInArrow(hash_spans, columns)
+    return _found_in(keyed(docs).select(*KEY, "text"), rule, find, _HASHED_COLUMNS)
 
 
-def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Each document's spans that occurred before, if it has any.
+def _recurring_anchors(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """Each document's ``anchors`` that the corpus holds more than once, if it has any."""
+
+    def find(sentences: Sentences, _: pa.RecordBatch) -> _Found:
+        anchors = rule.anchors(sentences)
+        bounds = np.searchsorted(anchors, sentences.text_words)
+        owners = row_numbers(bounds)
+        numbers = (np.arange(len(anchors)) - bounds[owners]).astype(np.int32)
+        digests = sentences.digests(anchors, anchors + rule.passage_words - rule.anchor_reach)
+        return owners, {"number": numbers, "hash": np.ascontiguousarray(digests["hash"])}
 
-    Such spans mostly follow each other, so ``repeats`` lists only the first and last of every run.
-    """
     with staging(docs.sparkSession) as keep:
-        spans = materialize(_spans(docs, rule))
-        fresh = spans.where("NOT is_echo")
+        texts = keyed(docs).select(*KEY, "text")
+        anchors = materialize(_found_in(texts, rule, find, "number int, hash long"))
+        shared = store_narrow(anchors.groupBy("hash").count().where("count > 1"))
+        recurring = salted_join(anchors, shared.drop("count"), ["hash"], _SPREAD, loads=shared)
+        return keep(_runs(recurring, "anchors"))
+
+
+def _windows(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """One row per window of words that holds a recurring anchor, numbered by its first word."""
+
+    def find(sentences: Sentences, rows: pa.RecordBatch) -> _Found:
+        anchors, fits = rule.anchors(sentences), rule.starts_window(sentences)
+        bounds = np.searchsorted(anchors, sentences.text_words)
+        firsts, lasts = anchors[_run_ends(rows["anchors"], bounds)]
+        near = _covered(np.maximum(firsts - rule.anchor_reach, 0), lasts + 1, len(fits))
+        starts = np.flatnonzero(near & fits)
+        digests = sentences.digests(starts, starts + rule.passage_words)
+        return _hashed(starts, sentences.text_words, digests)
+
+    suspects = with_decisions(docs, _recurring_anchors(docs, rule), "inner")
+    return _found_in(suspects.select(*KEY, "text", "anchors"), rule, find, _HASHED_COLUMNS)
+
+
+def _runs(numbered: DataFrame, name: str) -> DataFrame:
+    """Each document's numbers. They mostly follow each other, so only a run's ends are listed."""
+    listed = F.sort_array(F.collect_set("number")).alias("numbers")
+    firsts = "filter(numbers, (number, no) -> NOT get(numbers, no - 1) <=> number - 1)"
+    lasts = "filter(numbers, (number, no) -> NOT get(numbers, no + 1) <=> number + 1)"
+    runs = f"sort_array(concat({firsts}, {lasts})) AS {name}"
+    return in_one_wave(numbered.groupBy(*KEY).agg(listed).selectExpr(*KEY, runs))
+
+
+def _seen_before(hashed: DataFrame, name: str) -> DataFrame:
+    """Each document's spans or windows that occurred before, if it has any, as :func:`_runs`."""
+    with staging(hashed.sparkSession) as keep:
+        hashed = materialize(hashed)
+        fresh = hashed.where("NOT is_echo")
         shared = materialize(
             fresh.groupBy(*_HASH)
             .agg(F.min("place").alias("first_place"), F.count("*").alias("count"))
             .where("count > 1")
         )
         copies = salted_join(fresh, shared.drop("count"), _HASH, KEY, loads=shared)
-        later = copies.where("place > first_place").select(*KEY, "sentence")
-        echoes = spans.where("is_echo").select(*KEY, "sentence")
-        listed = F.sort_array(F.collect_set("sentence")).alias("spans")
-        firsts = "filter(spans, (span, no) -> NOT get(spans, no - 1) <=> span - 1)"
-        lasts = "filter(spans, (span, no) -> NOT get(spans, no + 1) <=> span + 1)"
-        runs = f"sort_array(concat({firsts}, {lasts})) AS repeats"
-        per_document = later.union(echoes).groupBy(*KEY).agg(listed)
-        return keep(in_one_wave(per_document.selectExpr(*KEY, runs)))
+        later = copies.where("place > first_place").select(*KEY, "number")
+        echoes = hashed.where("is_echo").select(*KEY, "number")
+        return keep(_runs(later.union(echoes), name))
+
+
+def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """Each document's ``spans`` and ``windows`` that occurred before, if it has any."""
+    with staging(docs.sparkSession) as keep:
+        spans = _seen_before(_spans(docs, rule), "spans")
+        windows = _seen_before(_windows(docs, rule), "windows")
+        return keep(in_one_wave(spans.join(windows, list(KEY), "full")))
 
 
 def _without(data: bytes, start: int, stop: int, gaps: list[tuple[int, int]]) -> bytes:
@@ -178,20 +287,26 @@ def _without(data: bytes, start: int, stop: int, gaps: list[tuple[int, int]]) ->
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
-def _cut(texts: pa.Array, repeats: pa.Array, rule: SpanRule) -> pa.Array:
-    """Each text without the sentences of the listed spans, and how many sentences those were."""
+def _cut(texts: pa.Array, spans: pa.Array, windows: pa.Array, rule: SpanRule) -> pa.Array:
+    """Each text without the listed spans and windows, and how many sentences lost words."""
     sentences = rule.sentences(texts)
     data, text_bounds = unpack(texts)
     data = data.tobytes()
-    shortened, n_removed = [None] * len(texts), np.zeros(len(texts), np.int64)
-    for row in np.flatnonzero(repeats.is_valid()):
-        first, stop = sentences.bounds[row : row + 2]
-        first_spans, last_spans = repeats[row].values.to_numpy().reshape(-1, 2).T
-        opened = np.bincount(first_spans, minlength=stop - first + 1)
-        closed = np.bincount(sentences.span_stops[first + last_spans] - first, None, len(opened))
-        covered = np.cumsum(opened - closed) > 0
+    first_spans, last_spans = _run_ends(spans, sentences.bounds)
+    first_windows, last_windows = _run_ends(windows, sentences.text_words)
+    span_stops = sentences.word_bounds[sentences.span_stops[last_spans]]
+    goes = _covered(
+        np.append(sentences.word_bounds[first_spans], first_windows),
+        np.append(span_stops, last_windows + rule.passage_words),
+        len(sentences.starts),
+    )
+    n_removed = row_sums(row_sums(goes, sentences.word_bounds) > 0, sentences.bounds)
+    shortened = [None] * len(texts)
+    for row in np.flatnonzero(n_removed):
+        first, stop = sentences.text_words[row : row + 2]
+        edges = np.flatnonzero(np.diff(goes[first:stop], prepend=False, append=False))
         gaps = []
-        for a, b in first + np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2):
+        for a, b in first + edges.reshape(-1, 2):
             # Of the white space on the two sides of a gap, a line break is the one that stays.
             if a == first:
                 resumes_at = sentences.starts[b] if b < stop else text_bounds[row + 1]
@@ -201,30 +316,30 @@ def _cut(texts: pa.Array, repeats: pa.Array, rule: SpanRule) -> pa.Array:
             else:
                 gaps.append((sentences.starts[a], sentences.starts[b]))
         shortened[row] = _without(data, *text_bounds[row : row + 2], gaps)
-        n_removed[row] = covered.sum()
     return struct_of(text=pa.array(shortened, pa.string()), n_removed=n_removed)
 
 
 def remove_repeated_spans(
     docs: DataFrame, rule: SpanRule = SpanRule(), count_as: str | None = None
 ) -> DataFrame:
-    """All rows and columns of ``docs``, with the repeated sentences cut out of ``text``.
+    """All rows and columns of ``docs``, with the repeated passages cut out of ``text``.
 
     A span's first occurrence is the earliest one in the document with the smallest ``doc_id``;
     null ids come last. Rows that share an id are tied, so they take nothing from each other. A
     text without repeats, null and empty ones included, stays as it is, and a whole copy becomes
-    empty. ``count_as`` names a column to add, or replace, with the number of sentences removed.
+    empty. ``count_as`` names a column to add, or replace, with the number of sentences removed
+    in whole or in part.
     """
 
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, repeats in batches:
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans, windows in batches:
             for rows, chunk in chunks(texts):
-                yield _cut(chunk, repeats[rows], rule)
+                yield _cut(chunk, spans[rows], windows[rows], rule)
 
-    affected_text = F.when(F.col("repeats").isNotNull(), F.col("text")).otherwise("")
+    affected_text = F.when(F.coalesce("spans", "windows").isNotNull(), F.col("text")).otherwise("")
     outcome = F.arrow_udf(cut, "text string, n_removed long").asNondeterministic()
     rows = with_decisions(docs, _repeats(docs, rule))
-    rows = rows.select("doc", outcome(affected_text, "repeats").alias("cut"))
+    rows = rows.select("doc", outcome(affected_text, "spans", "windows").alias("cut"))
     doc = F.col("doc").withField("text", F.coalesce("cut.text", "doc.text"))
     if count_as:
         doc = doc.withField(count_as, F.col("cut.n_removed"))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from ripplewatch.llm import jobs
 from ripplewatch.llm.sentence_dedup import SpanRule, remove_repeated_spans
 from tests.helpers import tuples
@@ -60,6 +62,25 @@ def test_a_passage_without_punctuation_is_found_inside_a_sentence(spark):
     assert all(after.startswith(prose(no, 30)) for no, after in enumerate(left[:-1], 1))
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_a_long_passage_goes_whole_wherever_its_sentences_and_lines_end(request, session):
+    def unpunctuated(seed, n_words):
+        return prose(seed, n_words).replace(".", "").split()
+
+    texts, expected = [], []
+    for no, n_words in enumerate([50, 51, 52, 56] * 8):
+        # Only one whole sentence lies inside the passage, and the copy may be wrapped anew.
+        words = unpunctuated(no, n_words)
+        passage = " ".join(word + "." * (at in (15, 35)) for at, word in enumerate(words))
+        copy = passage.replace(" ", "\n", no // 4)
+        texts += [f"a{no} {passage} b{no}.", f"c{no} {copy} d{no}.", prose(100 + no, 80)]
+        expected += [texts[-3], f"c{no} d{no}." if n_words > 50 else texts[-2], texts[-1]]
+    echo = " ".join(unpunctuated(200, 51))
+    texts.append(f"Once {echo} twice {echo} done.")
+    expected.append(f"Once {echo} twice done.")
+    assert texts_left(request.getfixturevalue(session), texts) == expected
+
+
 def test_odd_rows_ids_and_columns(spark):
     rows = [(7, PASSAGE), (7, PASSAGE), (8, PASSAGE), (None, PASSAGE), *enumerate(ODD_TEXTS * 2, 9)]
     docs = with_clashing_columns(documents(spark, rows))
@@ -79,3 +100,11 @@ def test_the_job_empties_copies_and_leaves_most_documents_alone(spark, medium_di
             assert len(after.split()) < SpanRule.min_words
         seen.add(before)
     assert 0.7 < sum(row[2] == 0 for row in rows) / len(rows) < 0.95
+
+
+def test_the_job_leaves_no_run_of_51_words_in_two_documents(spark, medium_dir):
+    owners = {}
+    for doc_id, text, _ in tuples(jobs.repeated_span_removal(spark, medium_dir)):
+        words = text.split()
+        for start in range(len(words) - 50):
+            assert owners.setdefault(hash(tuple(words[start : start + 51])), doc_id) == doc_id
