@@ -9,6 +9,7 @@ often, after subtracting the hits that its filter would give by chance.
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ LONGEST_GRAM = 4
 N_PROBES = 3
 MAX_LANGUAGES = 1024
 MIN_SCORE = 0.25
+# Shorter n-grams tell the alphabet, which a language shares with many others.
+SHORTEST_TELLING_GRAM = 3
 _PENDING_COUNTS = 1_000_000
 # Every character starts several n-grams, so these chunks are smaller than the usual ones.
 _CHUNK_BYTES = 3 * 2**19
@@ -107,7 +110,7 @@ class LanguageFilters:
             rates[no] = bits.mean() ** N_PROBES
         return cls(languages, masks, rates)
 
-    def _coverage(self, words: Words) -> np.ndarray:
+    def _coverage(self, words: Words, shortest_gram: int) -> np.ndarray:
         """The estimated share of each text's n-grams that each language really contains."""
         n_slots, n_words = self.masks.shape[1], len(words.vocabulary)
         by_length = [
@@ -115,7 +118,7 @@ class LanguageFilters:
                 [slot.astype(np.int32) for slot in _slots(grams, n_slots)],
                 np.searchsorted(owners, np.arange(n_words + 1)),
             )
-            for grams, owners in _grams(words.vocabulary)
+            for grams, owners in islice(_grams(words.vocabulary), shortest_gram - 1, None)
         ]
         hits = np.zeros((len(words.counts), len(self.languages)))
         for byte, masks in enumerate(self.masks):
@@ -130,7 +133,7 @@ class LanguageFilters:
         chance = self.false_positive_rates
         return (hits / n_grams[:, None] - chance) / np.maximum(1 - chance, 1e-9)
 
-    def predict(self, texts: pa.Array) -> pa.Array:
+    def predict(self, texts: pa.Array, shortest_gram: int = 1) -> pa.Array:
         names = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if self.languages:
@@ -138,7 +141,7 @@ class LanguageFilters:
             points, bounds = code_points(words.vocabulary)
             lettered = row_numbers(bounds)[characters_where(points, str.isalpha)]
             decided = words.total(np.bincount(lettered, minlength=len(words.vocabulary))) > 0
-            coverage = self._coverage(words)[decided]
+            coverage = self._coverage(words, shortest_gram)[decided]
             names[decided] = np.array(self.languages, object)[coverage.argmax(axis=1)]
             scores[decided] = coverage.max(axis=1).clip(0, 1)
         return struct_of(lang_pred=pa.array(names, pa.string()), score=scores)
@@ -187,19 +190,27 @@ def fit_language_filters(
     return LanguageFilters.from_bitmaps(dict(bitmaps), n_slots)
 
 
-def language_of(spark: SparkSession, text: Column | str, filters: LanguageFilters) -> Column:
+def language_of(
+    spark: SparkSession, text: Column | str, filters: LanguageFilters, shortest_gram: int = 1
+) -> Column:
     """A struct of ``lang_pred`` and ``score``, the share of the text's n-grams in that language.
 
     Each row is judged by its whole text alone, and ties go to the first language by name. A null
     text, one without letters, and any text under filters without languages get ``und`` and 0.
+    Only n-grams of at least ``shortest_gram`` characters count.
     """
     model = per_worker(spark, LanguageFilters, *vars(filters).values())
     returns = "lang_pred string, score double"
-    return chunked(lambda texts: model().predict(texts), returns, text_or_empty(text), _CHUNK_BYTES)
+    text = text_or_empty(text)
+    return chunked(lambda texts: model().predict(texts, shortest_gram), returns, text, _CHUNK_BYTES)
 
 
 def keep_known_languages(
     docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, whose text scores at least ``min_score`` (above 0) in some language."""
-    return docs.where(language_of(docs.sparkSession, "text", filters)["score"] >= min_score)
+    """The rows, unchanged, whose text scores at least ``min_score`` (above 0) in some language.
+
+    Letters and pairs of letters do not count here, or any text in a known alphabet would pass.
+    """
+    language = language_of(docs.sparkSession, "text", filters, SHORTEST_TELLING_GRAM)
+    return docs.where(language["score"] >= min_score)

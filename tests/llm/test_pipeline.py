@@ -1,11 +1,16 @@
 """The five stages together. The personal data in these documents is made up for the test."""
 
+import random
+import string
+
 import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ripplewatch.llm.documents import read_corpus_table
 from ripplewatch.llm.jobs import WORD_TOKENIZER
 from ripplewatch.llm.tokenizing import tokenizer_file
+from tests.helpers import tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -63,3 +68,20 @@ def test_edited_texts_get_their_new_length(spark):
 def test_without_labels_only_letterless_documents_go(spark):
     docs = corpus(spark, [(1, "Ωμέγα", None), (2, "1 + 1", None), (3, None, None)])
     assert corpus_pipeline.identify_languages(spark, docs, "").select("doc_id").collect() == [(1,)]
+
+
+def test_unlearned_languages_in_a_known_alphabet_go(spark, medium_dir):
+    # Made up for the test: Indonesian, Finnish and Polish sentences, and random letters.
+    draw = random.Random(0)
+    foreign = [
+        "Pemerintah kota akan membangun jembatan baru di atas sungai pada tahun depan.",
+        "Kaupunki rakentaa ensi vuonna uuden sillan joen yli, koska vanha tie ei enää riitä.",
+        "Miasto zbuduje w przyszłym roku nowy most na rzece, ponieważ stara droga jest za wąska.",
+        " ".join("".join(draw.choices(string.ascii_lowercase, k=5)) for _ in range(200)),
+    ]
+    docs = read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text", "lang")
+    short = [" ".join(text.split()[:8]) for _, text, _ in tuples(docs)[:20]]
+    rows = [(-1, text, None) for text in foreign] + [(-2, text, None) for text in short]
+    docs = docs.union(documents(spark, rows, "doc_id long, text string, lang string"))
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert tuples(kept, "doc_id") == tuples(docs.where("doc_id != -1"), "doc_id")
