@@ -81,6 +81,15 @@ def test_a_long_passage_goes_whole_wherever_its_sentences_and_lines_end(request,
     assert texts_left(request.getfixturevalue(session), texts) == expected
 
 
+def test_a_copied_run_of_few_distinct_words_becomes_empty(spark):
+    # Junk made up for the test: no punctuation, and one to three distinct words in a text.
+    draw = random.Random(0)
+    vocabularies = [[f"w{no}x{at}" for at in range(1 + no % 3)] for no in range(12)]
+    runs = [" ".join(draw.choices(words, k=300)) for words in vocabularies]
+    left = texts_left(spark, runs + runs + [" ".join(run.split()[100:151]) for run in runs])
+    assert all(left[:12]) and left[12:] == [""] * 24
+
+
 def test_odd_rows_ids_and_columns(spark):
     rows = [(7, PASSAGE), (7, PASSAGE), (8, PASSAGE), (None, PASSAGE), *enumerate(ODD_TEXTS * 2, 9)]
     docs = with_clashing_columns(documents(spark, rows))
