@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by removing each site's template.
 
-Every block element's subtree is hashed, Spark counts the hashes per host, and the subtrees that
-recur across many of a host's pages are deleted. What changes from page to page, such as adverts
-and comments, is then told from the article by its markup.
+Every block element's subtree is hashed, Spark counts the hashes per host and per section of a host,
+and the subtrees that recur across many pages of either are deleted. What changes from page to page,
+such as adverts and comments, is then told from the article by its markup.
 """
 
 from collections.abc import Iterator
@@ -19,23 +19,39 @@ from ripplewatch.operators.joins import lookup
 from ripplewatch.sources.storage import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+_PATH = _HOST + r"[^/?#]*([^?#]*)"
+_SCOPE = ("host", "section")
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree recurs if it is on at least this many, and this share, of a host's pages."""
+    """A subtree recurs if it is on at least this many, and this share, of a section's pages."""
 
     min_pages: int
     min_share: float
 
-    def holds(self, n_pages: Column, host_pages: Column) -> Column:
-        return (n_pages >= self.min_pages) & (n_pages >= self.min_share * host_pages)
+    def holds(self, n_pages: Column, all_pages: Column) -> Column:
+        return (n_pages >= self.min_pages) & (n_pages >= self.min_share * all_pages)
 
 
 def _host() -> Column:
     return F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
 
 
+def _folder() -> Column:
+    """The path of the ``url`` without its last segment, which names the page."""
+    segments = F.array_remove(F.split(F.regexp_extract(F.lower("url"), _PATH, 2), "/"), "")
+    depth = F.greatest(F.size(segments) - 1, F.lit(0))
+    return F.array_join(F.slice(segments, 1, depth), "/").alias("folder")
+
+
+def _in_each_section(rows: DataFrame) -> DataFrame:
+    """Each row with every ``section`` that its ``folder`` lies in; the empty one is the host."""
+    depths = "sequence(0, size(array_remove(split(folder, '/'), '')))"
+    sections = f"transform({depths}, depth -> substring_index(folder, '/', depth))"
+    return rows.selectExpr("*", f"explode({sections}) AS section")
+
+
 def _outlines(pages: pa.Array) -> pa.Array:
     stories, subtrees = [], []
     for article in map(Article, pages.to_pylist()):
@@ -50,34 +66,48 @@ def learn_templates(
     pages: DataFrame,
     frames: Recurrence = Recurrence(3, 0.2),
     content: Recurrence = Recurrence(5, 0.5),
+    min_section_pages: int = 20,
 ) -> DataFrame:
-    """The ``template`` of each ``host`` that has one: the hashes of its recurring subtrees.
+    """The ``template`` of each ``host`` and ``section`` that has one: its recurring subtrees.
 
-    Blocks that may be content, such as paragraphs, must meet the stricter ``content`` rule, since
-    articles do quote each other. Pages that tell the same story count as one. The share rules
-    bound a template to a few times the blocks of the host's average page.
+    A section is a folder of the URLs, at any depth, and the empty one is the whole host. Below
+    that, a subtree must also be on ``min_section_pages`` pages, as a small folder may hold the
+    parts of one article. Blocks that may be content, such as paragraphs, must meet the stricter
+    ``content`` rule, since articles do quote each other, and the more often the larger the host.
+    Pages that tell the same story count as one.
     """
     outline = chunked(_outlines, "story binary, subtrees array<long>", text_or_empty("html"))
+    outlines = pages.where(_host().isNotNull()).select(_host(), _folder(), outline.alias("outline"))
     with staging(pages.sparkSession) as keep:
         stories = materialize(
-            pages.where(_host().isNotNull())
-            .select(_host(), outline.alias("outline"))
-            .groupBy("host", "outline.story")
+            _in_each_section(outlines)
+            .groupBy(*_SCOPE, "outline.story")
             .agg(F.min("outline.subtrees").alias("subtrees"))
         )
-        hosts = materialize(stories.groupBy("host").agg(F.count("*").alias("host_pages")))
+        is_enough = (F.col("section") == "") | (F.col("count") >= min_section_pages)
+        sizes = stories.groupBy(*_SCOPE).count().where(is_enough)
+        sections = materialize(sizes.withColumnRenamed("count", "all_pages"))
         counts = (
-            stories.select("host", F.explode("subtrees").alias("subtree"))
-            .groupBy("host", "subtree")
+            stories.select(*_SCOPE, F.explode("subtrees").alias("subtree"))
+            .groupBy(*_SCOPE, "subtree")
             .count()
-            .where(F.col("count") >= min(frames.min_pages, content.min_pages))
+            .where(is_enough & (F.col("count") >= min(frames.min_pages, content.min_pages)))
         )
-        tally = F.col("count"), F.col("host_pages")
+        tally = F.col("count"), F.col("all_pages")
         recurs = F.when(F.col("subtree") % 2 == 0, frames.holds(*tally))
-        recurring = lookup(counts, hosts, ["host"], ["subtree"]).where(
+        recurring = lookup(counts, sections, _SCOPE, ["subtree"]).where(
             recurs.otherwise(content.holds(*tally))
         )
-        return keep(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")))
+        return keep(recurring.groupBy(*_SCOPE).agg(F.collect_list("subtree").alias("template")))
+
+
+def _per_folder(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """One ``template`` for each ``host`` and ``folder`` of the pages, from all of its sections."""
+    with staging(pages.sparkSession) as keep:
+        folders = _in_each_section(pages.select(_host(), _folder()).distinct())
+        united = F.array_distinct(F.flatten(F.collect_list("template"))).alias("template")
+        found = lookup(folders, templates, _SCOPE, ["folder"])
+        return keep(found.groupBy("host", "folder").agg(united))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -100,7 +130,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         templates = learn_templates(pages)
     others = [f"`{name.replace('`', '``')}`" for name in pages.columns if name.lower() != "html"]
     html = text_or_empty("html").alias("html")
-    rows = pages.select(F.struct(*others).alias("page"), _host(), html)
+    rows = pages.select(F.struct(*others).alias("page"), _host(), _folder(), html)
     text = F.arrow_udf(extract, "string")("html", "template")
-    rows = lookup(rows, templates, ["host"], ["page.url", "html"], "left")
+    templates = _per_folder(pages, templates)
+    rows = lookup(rows, templates, ["host", "folder"], ["page.url", "html"], "left")
     return rows.select(F.col("page").withField("text", text).alias("page")).select("page.*")

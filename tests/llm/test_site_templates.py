@@ -61,6 +61,23 @@ def test_what_recurs_within_a_host_is_removed(request, session):
     assert tuples(extract_main_text(pages), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_what_recurs_within_a_section_is_removed(request, session):
+    rows, expected = [], []
+    for no in range(75):
+        section = ["news", "en/sport", "en/arts"][no % 3]
+        blocks = [prose(no, 30)] + ["A much quoted remark."] * (no < 30)
+        page = "".join(f"<p>{block}</p>" for block in [*blocks, f"Write to the {section} desk."])
+        rows.append((no, f"https://big.example:8/{section}/{no % 7}/{no}/?from=/a/b", page))
+        expected.append((no, "\n\n".join(blocks)))
+    for no in range(75, 81):
+        page = f"<h1>One story in parts</h1><p>{prose(no, 30)}</p>"
+        rows.append((no, f"https://big.example/en/serial/{no}", page))
+        expected.append((no, f"One story in parts\n\n{prose(no, 30)}"))
+    pages = documents(request.getfixturevalue(session), rows, COLUMNS)
+    assert tuples(extract_main_text(pages), "page_id", "text") == expected
+
+
 def test_odd_rows_and_columns(spark):
     long = prose(0, 500_000)
     rows = [(None, None, None), (1, "", ""), (2, "::", "<p>x"), (2, "::", "<p>x"), (3, "a", long)]
