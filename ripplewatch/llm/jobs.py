@@ -1,10 +1,13 @@
 """The corpus jobs. Each applies one operator to a whole table of a data folder.
 
 ``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id`` and ``quality``;
-``pages`` has ``page_id``, ``url`` and ``html``; ``embeddings`` has ``vec_id`` and ``embedding``.
+``pages`` has ``page_id``, ``url`` and ``html``; ``embeddings`` has ``vec_id``, ``embedding`` and
+``label``; ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``.
 ``tokenizer_dir`` is the folder of the vocabulary files, by default ``$TOKENIZER_DIR``.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +18,18 @@ from ripplewatch.llm.language import fit_language_filters, language_of
 from ripplewatch.llm.neighbors import HnswIndex
 from ripplewatch.llm.packing import SEQUENCE_LENGTH, cut_into_pieces, pack_pieces
 from ripplewatch.llm.personal_data import BASE_KINDS, personal_data_in
+from ripplewatch.llm.prefix_trie import PrefixTrie
 from ripplewatch.llm.quality import MAX_TRAINING_DOCUMENTS, fit_quality_model, quality_of
 from ripplewatch.llm.ragged import TOKEN_ID
 from ripplewatch.llm.sentence_dedup import remove_repeated_spans
 from ripplewatch.llm.site_templates import extract_main_text
+from ripplewatch.llm.suffix_dedup import MIN_REPEAT_BYTES, RepeatFinder, remove_repeated_bytes
 from ripplewatch.llm.token_files import read_token_files, write_token_files
 from ripplewatch.llm.tokenizing import DocumentTokenizer, tokenizer_file
+from ripplewatch.llm.vector_codes import ProductQuantizer
 from ripplewatch.llm.voronoi_join import VoronoiJoin
-from ripplewatch.sources.storage import Folder
+from ripplewatch.operators.joins import lookup
+from ripplewatch.sources.storage import Folder, materialize
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -151,3 +158,46 @@ def near_duplicate_groups(
     """Group the documents whose word shingles mostly coincide, and name each one's group."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return near_duplicates.near_duplicate_groups(docs, shingle_words, VoronoiJoin(percent))
+
+
+def repeated_byte_removal(
+    spark: SparkSession, data_dir: str, min_bytes: int = MIN_REPEAT_BYTES
+) -> DataFrame:
+    """Cut every long byte string that occurs twice, and give what each document loses and keeps."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_removed = "aggregate(removed, 0L, (n, span) -> n + span.end - span.start)"
+    return remove_repeated_bytes(docs, RepeatFinder(min_bytes)).selectExpr(
+        "doc_id",
+        f"octet_length(kept) + {n_removed} AS n_bytes",
+        f"{n_removed} AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def vector_codes(
+    spark: SparkSession,
+    data_dir: str,
+    n_parts: int = ProductQuantizer.n_parts,
+    n_rounds: int = ProductQuantizer.n_rounds,
+) -> DataFrame:
+    """Compress every embedding to one byte per part, and give the error of each row and label."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", "embedding", F.array("label").alias("label")
+    )
+    coded, codebooks = ProductQuantizer(n_parts, n_rounds=n_rounds).compress(vectors)
+    # Inside their arrays, null labels equal each other in the join.
+    per_label = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    components = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return lookup(coded, per_label, ["label"], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every distinct opening of the conversations, with its members and the words it saves."""
+    return PrefixTrie.build(read_corpus_table(spark, data_dir, "conversations")).nodes

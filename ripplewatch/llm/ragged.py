@@ -61,3 +61,10 @@ def pack(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType | None = None
 
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """The bounds between the runs of equal values."""
+    is_bound = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_bound[1:-1])
+    return is_bound.nonzero()[0]
