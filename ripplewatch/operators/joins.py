@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from ripplewatch.functions.columns import derive
+from ripplewatch.functions.columns import derive, named
 from ripplewatch.operators.cuts import block_rows
 from ripplewatch.sources.storage import materialize
 
@@ -58,18 +58,20 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     loads: DataFrame | None = None,
+    always: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of any size, dividing each crowded key among several tasks.
 
     The ``spread_by`` columns must vary among the rows of one key. A caller that has already
-    counted the rows of each key passes the ``keys`` and their ``count`` as ``loads``.
+    counted the rows of each key passes the ``keys`` and their ``count`` as ``loads``. Unless it is
+    wanted ``always``, the salt is left out of the plan when no key is crowded.
     """
     keys = list(keys)
     if loads is None:
         loads = materialize(rows.groupBy(*keys).count())
     n_rows, largest = (x or 0 for x in loads.agg(F.sum("count"), F.max("count")).first())
     part_rows = block_rows(rows, n_rows)
-    if largest <= part_rows:
+    if largest <= part_rows and not always:
         return rows.join(table, keys, how)
     # A crowded key holds more than a block, so there are fewer than MAX_BLOCKS of them.
     crowded = F.broadcast(_part_counts(loads.select(*keys, "count"), part_rows, _SALT))
@@ -78,6 +80,29 @@ def salted_join(
     return rows.join(table, [*keys, _SALT], how).drop(_SALT)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be crowded on both sides.
+
+    Each side of such a key is divided into parts by its other columns, and every pair of parts is a
+    *tile* that goes to a task of its own.
+    """
+    keys, part_rows = list(keys), block_rows(left, n_rows=0)
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    counted = {"_left_part": "is_left", "_right_part": "NOT is_left"}
+    n_parts = (f"greatest(ceil(count_if({sql}) / {part_rows}), 1)" for sql in counted.values())
+    sizes = sides.groupBy(*keys).agg(*named(**dict(zip(counted, n_parts))))
+    crowded = materialize(sizes.where("_left_part * _right_part > 1"))
+    if crowded.isEmpty():
+        return left.join(right, keys)
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows_with_parts = lookup(rows, crowded, keys, rows.columns, "left")
+        return _in_every_part(_in_one_part(rows_with_parts, rows.columns, own), other)
+
+    tiles = in_tiles(left, *counted).join(in_tiles(right, *reversed(counted)), [*keys, *counted])
+    return tiles.drop(*counted)
+
+
 def cogroup_in_shards(
     rows: DataFrame,
     table: DataFrame,
