@@ -7,9 +7,9 @@ often, after subtracting the hits that its filter would give by chance.
 """
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ripplewatch.llm.ragged import row_numbers, row_sums
+from ripplewatch.llm.ragged import row_numbers, row_sums, unpack
 from ripplewatch.llm.tasks import (
     chunked,
     chunks,
@@ -27,7 +27,7 @@ from ripplewatch.llm.tasks import (
     struct_of,
     text_or_empty,
 )
-from ripplewatch.llm.words import GOLDEN, Words, characters_where, code_points, mix
+from ripplewatch.llm.words import GOLDEN, Words, characters_where, mix
 from ripplewatch.session import small_table
 
 UNDETERMINED = "und"
@@ -35,29 +35,46 @@ LONGEST_GRAM = 4
 N_PROBES = 3
 MAX_LANGUAGES = 1024
 MIN_SCORE = 0.25
-# Shorter n-grams tell the alphabet, which a language shares with many others.
-SHORTEST_TELLING_GRAM = 3
+# A filter knows the n-grams of some lengths if it would have this share of them in a new text.
+KNOWN_SHARE = 2 / 3
 _PENDING_COUNTS = 1_000_000
 # Every character starts several n-grams, so these chunks are smaller than the usual ones.
 _CHUNK_BYTES = 3 * 2**19
+_SLICE_BYTES = 2**20
 
 
-def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram length, the hashes of the words' n-grams and the word that each one is from.
+def _slices(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The lower-cased words, each between blanks, in slices that overlap by an n-gram.
 
-    N-grams are taken from lower-cased runs of letters and marks, with a blank on either side.
+    A slice is its characters, the word of each, and how many of them are not overlap.
+    """
+    data, bounds = unpack(pc.binary_join_element_wise(" ", pc.utf8_lower(vocabulary), " ", ""))
+    for start in range(0, len(data), _SLICE_BYTES):
+        encoded = data[start : start + _SLICE_BYTES + 4 * LONGEST_GRAM]
+        # Only a character that is cut at either end is ignored, and another slice has all of it.
+        points = np.frombuffer(encoded.tobytes().decode(errors="ignore").encode("utf-32-le"), "<u4")
+        places = start + np.flatnonzero(encoded & 0xC0 != 0x80)[: len(points)]
+        owners = row_numbers(np.searchsorted(places, bounds))
+        yield points.astype(np.intp), owners, np.searchsorted(places, start + _SLICE_BYTES)
+
+
+def _grams(points: np.ndarray, owners: np.ndarray, n_starts: int) -> Iterator[tuple]:
+    """For each n-gram length, the hashes of a slice's n-grams and the word that each is from.
+
+    N-grams are taken from runs of letters and marks, with a blank on either side.
     """
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(vocabulary), " ", "")
-    points, bounds = code_points(padded)
     is_letter = characters_where(points, lambda c: unicodedata.category(c)[0] in "LM")
-    symbols, owners = mix(np.where(is_letter, points, 1).astype(np.uint64)), row_numbers(bounds)
-    yield symbols[is_letter], owners[is_letter]
-    hashes, is_gram = symbols, is_letter[:-1] | is_letter[1:]
-    for length in range(2, LONGEST_GRAM + 1):
-        hashes = hashes[:-1] * GOLDEN + symbols[length - 1 :]
-        if length > 2:
+    symbols = mix(np.where(is_letter, points, 1).astype(np.uint64))
+    hashes, is_gram = symbols, is_letter
+    for length in range(1, LONGEST_GRAM + 1):
+        if length > 1:
+            hashes = hashes[:-1] * GOLDEN + symbols[length - 1 :]
+        if length == 2:
+            is_gram = is_letter[:-1] | is_letter[1:]
+        elif length > 2:
             is_gram = is_gram[:-1] & is_letter[length - 2 : -1]
-        yield hashes[is_gram], owners[: len(hashes)][is_gram]
+        starts = np.flatnonzero(is_gram[:n_starts])
+        yield hashes[starts], owners[starts]
 
 
 def _slots(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
@@ -71,24 +88,30 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def summed(tables: list[pa.Table], language: pa.Scalar) -> list[pa.RecordBatch]:
         per_gram = pa.concat_tables(tables).group_by("gram", use_threads=False)
-        sums = per_gram.aggregate([("n", "sum")])
-        columns = {"lang": pa.repeat(language, len(sums)), "gram": sums["gram"], "n": sums["n_sum"]}
-        return pa.table(columns).to_batches()
+        sums = per_gram.aggregate([("length", "min"), ("n", "sum")])
+        columns = [pa.repeat(language, len(sums)), *sums.columns]
+        return pa.table(columns, ["lang", "gram", "length", "n"]).to_batches()
+
+    def counted(words: Words) -> Iterator[pa.Table]:
+        uses = np.bincount(words.codes)
+        for characters in _slices(words.vocabulary):
+            for length, (grams, owners) in enumerate(_grams(*characters), start=1):
+                distinct = pa.array(grams.view(np.int64)).dictionary_encode()
+                n = np.bincount(distinct.indices.to_numpy(), uses[owners]).astype(np.int64)
+                lengths = np.full(len(n), length, np.int8)
+                yield pa.table({"gram": distinct.dictionary, "length": lengths, "n": n})
 
     for batch in batches:
         for language in batch["lang"].unique():
             pending, in_language = [], batch["text"].filter(pc.equal(batch["lang"], language))
             for _, texts in chunks(in_language, _CHUNK_BYTES):
-                if sum(map(len, pending)) > _PENDING_COUNTS:
-                    yield from summed(pending, language)
-                    pending = []
-                words = Words.split(texts)
-                uses = np.bincount(words.codes)
-                for grams, owners in _grams(words.vocabulary):
-                    distinct = pa.array(grams.view(np.int64)).dictionary_encode()
-                    n = np.bincount(distinct.indices.to_numpy(), uses[owners]).astype(np.int64)
-                    pending.append(pa.table({"gram": distinct.dictionary, "n": n}))
-            yield from summed(pending, language)
+                for counts in counted(Words.split(texts)):
+                    pending.append(counts)
+                    if sum(map(len, pending)) > _PENDING_COUNTS:
+                        yield from summed(pending, language)
+                        pending = []
+            if pending:
+                yield from summed(pending, language)
 
 
 @dataclass(frozen=True)
@@ -98,52 +121,68 @@ class LanguageFilters:
     languages: tuple[str, ...]
     masks: np.ndarray
     false_positive_rates: np.ndarray
+    known_shares: np.ndarray
+    """By language and n-gram length, the share of a new text's n-grams that its filter has."""
 
     @classmethod
-    def from_bitmaps(cls, bitmaps: dict[str, bytes], n_slots: int) -> "LanguageFilters":
+    def from_bitmaps(cls, bitmaps: dict[str, tuple], n_slots: int) -> "LanguageFilters":
+        """From each language's bitmap and known shares."""
         languages = tuple(sorted(bitmaps))
         masks = np.zeros((-(-len(languages) // 8), n_slots), np.uint8)
-        rates = np.zeros(len(languages))
+        rates, known_shares = np.zeros(len(languages)), np.zeros((len(languages), LONGEST_GRAM))
         for no, language in enumerate(languages):
-            bits = np.unpackbits(np.frombuffer(bitmaps[language], np.uint8))
+            bitmap, known_shares[no] = bitmaps[language]
+            bits = np.unpackbits(np.frombuffer(bitmap, np.uint8))
             masks[no // 8] |= bits << (no % 8)
             rates[no] = bits.mean() ** N_PROBES
-        return cls(languages, masks, rates)
+        return cls(languages, masks, rates, known_shares)
+
+    def telling_lengths(self, language_no: int) -> range:
+        """The two longest n-gram lengths that a language's filter knows, or else just letters.
 
-    def _coverage(self, words: Words, shortest_gram: int) -> np.ndarray:
-        """The estimated share of each text's n-grams that each language really contains."""
+        Short n-grams tell only the alphabet, which many languages share. But in a script of
+        thousands of letters, or from few examples, nearly every long one is too rare to be known.
+        """
+        shares = self.known_shares[language_no]
+        for longest in range(LONGEST_GRAM, 1, -1):
+            if shares[longest - 2 : longest].mean() >= KNOWN_SHARE:
+                return range(longest - 1, longest + 1)
+        return range(1, 2)
+
+    def _coverage(self, words: Words, lengths: list[range]) -> tuple[np.ndarray, np.ndarray]:
+        """The estimated share of each text's n-grams in each language, and if it has a letter."""
         n_slots, n_words = self.masks.shape[1], len(words.vocabulary)
-        by_length = [
-            (
-                [slot.astype(np.int32) for slot in _slots(grams, n_slots)],
-                np.searchsorted(owners, np.arange(n_words + 1)),
-            )
-            for grams, owners in islice(_grams(words.vocabulary), shortest_gram - 1, None)
-        ]
-        hits = np.zeros((len(words.counts), len(self.languages)))
-        for byte, masks in enumerate(self.masks):
-            found = [
-                (np.bitwise_and.reduce(list(map(masks.take, slots))), word_bounds)
-                for slots, word_bounds in by_length
-            ]
-            for bit in range(min(8, len(self.languages) - 8 * byte)):
-                per_word = sum(row_sums(mask >> bit & 1, bounds) for mask, bounds in found)
-                hits[:, 8 * byte + bit] = words.total(per_word)
-        n_grams = np.maximum(words.total(sum(np.diff(bounds) for _, bounds in by_length)), 1)
+        hits, n_grams = np.zeros((2, len(words.counts), len(self.languages)))
+        has_letter, wanted = np.zeros(n_words, bool), set().union(*lengths)
+        for points, owners, n_starts in _slices(words.vocabulary):
+            has_letter[owners[characters_where(points, str.isalpha)]] = True
+            slots, bounds = {}, {}
+            for n, (grams, of_word) in enumerate(_grams(points, owners, n_starts), start=1):
+                if n in wanted:
+                    slots[n] = [slot.astype(np.int32) for slot in _slots(grams, n_slots)]
+                    bounds[n] = np.searchsorted(of_word, np.arange(n_words + 1))
+            totals = {ns: words.total(sum(np.diff(bounds[n]) for n in ns)) for ns in set(lengths)}
+            for byte, masks in enumerate(self.masks):
+                found = {n: np.bitwise_and.reduce(list(map(masks.take, slots[n]))) for n in slots}
+                for no in range(8 * byte, min(8 * byte + 8, len(self.languages))):
+                    per_word = sum(row_sums(found[n] >> no % 8 & 1, bounds[n]) for n in lengths[no])
+                    hits[:, no] += words.total(per_word)
+                    n_grams[:, no] += totals[lengths[no]]
         chance = self.false_positive_rates
-        return (hits / n_grams[:, None] - chance) / np.maximum(1 - chance, 1e-9)
+        coverage = (hits / np.maximum(n_grams, 1) - chance) / np.maximum(1 - chance, 1e-9)
+        return coverage, words.total(has_letter) > 0
 
-    def predict(self, texts: pa.Array, shortest_gram: int = 1) -> pa.Array:
+    def predict(self, texts: pa.Array, telling_only: bool = False) -> pa.Array:
         names = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if self.languages:
-            words = Words.split(texts)
-            points, bounds = code_points(words.vocabulary)
-            lettered = row_numbers(bounds)[characters_where(points, str.isalpha)]
-            decided = words.total(np.bincount(lettered, minlength=len(words.vocabulary))) > 0
-            coverage = self._coverage(words, shortest_gram)[decided]
-            names[decided] = np.array(self.languages, object)[coverage.argmax(axis=1)]
-            scores[decided] = coverage.max(axis=1).clip(0, 1)
+            lengths = [
+                self.telling_lengths(no) if telling_only else range(1, LONGEST_GRAM + 1)
+                for no in range(len(self.languages))
+            ]
+            coverage, decided = self._coverage(Words.split(texts), lengths)
+            names[decided] = np.array(self.languages, object)[coverage[decided].argmax(axis=1)]
+            scores[decided] = coverage[decided].max(axis=1).clip(0, 1)
         return struct_of(lang_pred=pa.array(names, pa.string()), score=scores)
 
 
@@ -165,44 +204,55 @@ def fit_language_filters(
         bits = np.zeros(n_slots, bool)
         for slot in _slots(members["gram"].to_numpy(), n_slots):
             bits[slot] = True
-        return pa.table({"lang": members["lang"][:1], "bitmap": [np.packbits(bits).tobytes()]})
+        known = np.bincount(members["length"], members["known_share"], LONGEST_GRAM + 1)[1:]
+        bitmap = np.packbits(bits).tobytes()
+        return pa.table({"lang": members["lang"][:1], "bitmap": [bitmap], "known": [known]})
 
     labelled = docs.where("lang IS NOT NULL").select(
         F.col("lang").cast("string"), text_or_empty("text").alias("text")
     )
     with staging(spark):
-        partial_counts = labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
-        counts = store_narrow(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        totals = counts.groupBy("lang").sum("n").orderBy("lang").take(MAX_LANGUAGES + 1)
-        if len(totals) > MAX_LANGUAGES:
+        returns = "lang string, gram long, length byte, n long"
+        per_gram = labelled.mapInArrow(_count_grams, returns).groupBy("lang", "length", "gram")
+        counts = store_narrow(per_gram.agg(F.sum("n").alias("n")))
+        totals = counts.groupBy("lang", "length").sum("n").orderBy("lang")
+        totals = totals.take(MAX_LANGUAGES * LONGEST_GRAM + 1)
+        per_language = Counter()
+        for language, _, n in totals:
+            per_language[language] += n
+        if len(per_language) > MAX_LANGUAGES:
             raise ValueError(f"the lang column has more than {MAX_LANGUAGES} different values")
+        totals = [(*row, per_language[row.lang]) for row in totals]
+        totals = small_table(spark, totals, "lang string, length byte, of_length long, total long")
         bitmaps = (
-            counts.join(F.broadcast(small_table(spark, totals, "lang string, total long")), "lang")
+            counts.join(F.broadcast(totals), ["lang", "length"])
             .withColumn("share", F.col("n") / F.col("total"))
             .where(F.col("share") >= min_share)
             .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
             .where(F.col("share") >= min_ratio * F.col("top_share"))
-            .select("lang", "gram")
+            # An n-gram that was seen once would have been unknown without its own text.
+            .selectExpr("lang", "gram", "length", "IF(n > 1, n / of_length, 0) AS known_share")
             .groupBy("lang")
-            .applyInArrow(fill_filter, "lang string, bitmap binary")
+            .applyInArrow(fill_filter, "lang string, bitmap binary, known array<double>")
             .collect()
         )
-    return LanguageFilters.from_bitmaps(dict(bitmaps), n_slots)
+    return LanguageFilters.from_bitmaps({row.lang: row[1:] for row in bitmaps}, n_slots)
 
 
 def language_of(
-    spark: SparkSession, text: Column | str, filters: LanguageFilters, shortest_gram: int = 1
+    spark: SparkSession, text: Column | str, filters: LanguageFilters, telling_only: bool = False
 ) -> Column:
     """A struct of ``lang_pred`` and ``score``, the share of the text's n-grams in that language.
 
     Each row is judged by its whole text alone, and ties go to the first language by name. A null
     text, one without letters, and any text under filters without languages get ``und`` and 0.
-    Only n-grams of at least ``shortest_gram`` characters count.
+    A long text is read in slices. With ``telling_only``, each language counts only the n-grams of
+    its :meth:`LanguageFilters.telling_lengths`.
     """
     model = per_worker(spark, LanguageFilters, *vars(filters).values())
     returns = "lang_pred string, score double"
     text = text_or_empty(text)
-    return chunked(lambda texts: model().predict(texts, shortest_gram), returns, text, _CHUNK_BYTES)
+    return chunked(lambda texts: model().predict(texts, telling_only), returns, text, _CHUNK_BYTES)
 
 
 def keep_known_languages(
@@ -210,7 +260,20 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose text scores at least ``min_score`` (above 0) in some language.
 
-    Letters and pairs of letters do not count here, or any text in a known alphabet would pass.
+    Each language is tested by the n-grams that tell it, so neither does any text in a known
+    alphabet pass, nor is a language with a large alphabet lost. An empty table stays empty.
     """
-    language = language_of(docs.sparkSession, "text", filters, SHORTEST_TELLING_GRAM)
-    return docs.where(language["score"] >= min_score)
+    return docs.where(_is_known(docs, filters, min_score))
+
+
+def rejections_by_label(
+    docs: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Per ``lang``, null included: ``n_rows``, and how many :func:`keep_known_languages` drops."""
+    judged = docs.select("lang", _is_known(docs, filters, min_score).alias("is_known"))
+    n_dropped = F.count_if(~F.col("is_known")).alias("n_dropped")
+    return judged.groupBy("lang").agg(F.count("*").alias("n_rows"), n_dropped)
+
+
+def _is_known(docs: DataFrame, filters: LanguageFilters, min_score: float) -> Column:
+    return language_of(docs.sparkSession, "text", filters, telling_only=True)["score"] >= min_score

@@ -1,11 +1,22 @@
 """Language identification on held-out documents, with crowded filters, and on odd rows."""
 
+import re
+import tracemalloc
 import zlib
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ripplewatch.llm import jobs
-from ripplewatch.llm.language import fit_language_filters, keep_known_languages, language_of
+from ripplewatch.llm import jobs, language
+from ripplewatch.llm.language import (
+    fit_language_filters,
+    keep_known_languages,
+    language_of,
+    rejections_by_label,
+)
+from tests.helpers import tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, lang string"
@@ -70,3 +81,57 @@ def test_filtering_keeps_whole_rows(training, filters):
 
 def test_an_empty_table_teaches_no_language(spark, training):
     assert predictions(spark, fit_language_filters(training.limit(0)), ["some"]) == [("und", 0)]
+
+
+@pytest.mark.parametrize("slice_bytes", [7, 2**20])
+def test_scores_equal_those_of_exact_sets_of_grams(spark, monkeypatch, slice_bytes):
+    def grams(text):
+        words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+        found = (w[at : at + n] for w in words for n in range(1, 5) for at in range(len(w) - n + 1))
+        return Counter(gram for gram in found if gram != " ")
+
+    syllables = {"a": "ka lö mi 数", "b": "ka lu 𐐨é to", "c": "жа lu mi ß"}
+    rows = [(1, prose(1, 60, parts), lang) for lang, parts in syllables.items()]
+    counts = {lang: grams(text) for _, text, lang in rows}
+
+    def is_in(gram, lang):
+        shares = {other: own[gram] / own.total() for other, own in counts.items()}
+        return 0 < shares[lang] >= 0.2 * max(shares.values())
+
+    monkeypatch.setattr(language, "_SLICE_BYTES", slice_bytes)
+    texts = [prose(no, 9, "Ka lö lu 𐐨é жа zz 数 7") for no in range(30)]
+    filters = fit_language_filters(documents(spark, rows, COLUMNS))
+    for text, found in zip(texts, predictions(spark, filters, texts)):
+        own = list(grams(text).elements())
+        scores = {lang: np.mean([is_in(gram, lang) for gram in own]) for lang in counts}
+        assert scores[found.lang_pred] == max(scores.values()) == pytest.approx(found.score)
+
+
+@pytest.mark.parametrize("n_documents", [100, 400, 4000])
+def test_a_language_with_thousands_of_letters_is_kept_at_any_size(spark, n_documents):
+    # Made-up text without spaces: 40,000 words of Zipf's frequencies over 4,000 characters.
+    random = np.random.default_rng(0)
+    letters = random.integers(0x4E00, 0x4E00 + 4000, (40_000, 4))
+    words = np.array(["".join(map(chr, word[: 1 + word[3] % 4])) for word in letters])
+    chances = 1 / np.arange(1, len(words) + 1)
+    texts = map("".join, random.choice(words, (n_documents + 50, 120), p=chances / chances.sum()))
+    rows = [(no, text, "zh" if no >= 50 else None) for no, text in enumerate(texts)]
+    rows += [(-1, prose(no, 200), "ka") for no in range(20)]
+    filters = fit_language_filters(documents(spark, rows, COLUMNS))
+    rows += [(-2, prose(no, 50, "ak ol im un ep ar"), "unlearned") for no in range(5)]
+    assert tuples(rejections_by_label(documents(spark, rows, COLUMNS), filters)) == [
+        (None, 50, 0),
+        ("ka", 20, 0),
+        ("unlearned", 5, 5),
+        ("zh", n_documents, 0),
+    ]
+
+
+def test_an_unbroken_text_is_scored_whole_in_bounded_memory(filters):
+    words = (prose(1, 100, SYLLABLES[lang]) for lang in ("l2", "l9"))
+    first, second = (re.sub("[ .]", "", text) for text in words)
+    text = pa.array([first * 5_000 + second * 10_000])
+    tracemalloc.start()
+    (found,), (_, peak) = filters.predict(text).to_pylist(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert text.nbytes > 8e6 and found["lang_pred"] == "l9" and peak < 250e6
