@@ -85,7 +85,8 @@ def _is_social_security_number(candidate: str) -> bool:
 
 
 def _looks_generated(candidate: str) -> bool:
-    return 0 < len(_digits(candidate)) < len(candidate)
+    """Neither an ordinary word, as in "password: required", nor just a number."""
+    return not candidate.replace("-", "").isalpha() and any(map(str.isalpha, candidate))
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,9 @@ class Recognizer:
     """One kind of personal data.
 
     Only texts that match the cheap RE2 expression ``trigger`` are searched for ``pattern``. Its
-    leftmost, non-overlapping matches must pass ``confirm``; one that fails is not tried again in
-    shorter form. A match starts at ``score``, and gains if one of the ``cues`` is near.
+    leftmost, non-overlapping matches must pass ``confirm``; one that fails is tried again only if
+    it ``sheds_groups``, without the last ones. A match starts at ``score``, and gains if one of the
+    ``cues`` is near.
     """
 
     kind: str
@@ -103,11 +105,17 @@ class Recognizer:
     confirm: Callable[[str], bool]
     score: float
     cues: str
+    sheds_groups: bool = False
+
+    def _confirmed(self, candidate: str) -> str:
+        while candidate and not self.confirm(candidate):
+            candidate = candidate.rpartition(" ")[0] if self.sheds_groups else ""
+        return candidate
 
     def find(self, text: str) -> Iterator[Span]:
         for match in regex.finditer(self.pattern, text):
-            if self.confirm(match.group()):
-                start, end = match.span()
+            if confirmed := self._confirmed(match.group()):
+                start, end = match.start(), match.start() + len(confirmed)
                 first = max(0, start - CONTEXT_CHARS)
                 around = text[first:start], text[end : end + CONTEXT_CHARS]
                 near = set(_CONTEXT_WORD.findall(" ".join(around).lower()))
@@ -116,6 +124,12 @@ class Recognizer:
                 yield Span(self.kind, start, end, score)
 
 
+# A name that holds one of these words, as in DB_PASSWORD or "secret_key", up to its value.
+_CREDENTIAL = (
+    r"(?i)(?:password|passwd|passphrase|secret|token|api[_-]?key)(?:[_-]\w{1,20})?"
+    r"""["']?[ \t]{0,8}[:=][ \t]{0,8}"""
+)
+
 # The first four start high enough that no context takes them below MIN_SCORE. Their look-behinds
 # and possessive quantifiers change no match; they keep the search linear on long runs.
 RECOGNIZERS = (
@@ -159,6 +173,7 @@ RECOGNIZERS = (
         _is_iban,
         0.8,
         "account bank compte cuenta iban konto transfer",
+        sheds_groups=True,
     ),
     Recognizer(
         "ipv6",
@@ -187,9 +202,17 @@ RECOGNIZERS = (
     Recognizer(
         "secret",
         "[:=]",
-        r"""(?i)\b(?:password|passwd|secret|token|api_?key) ?[:=] ?["']?\K[\w/+-]{8,}""",
+        _CREDENTIAL + r"""(?:"\K(?:[^"\\\n]|\\.){6,256}+(?=")|'\K[^'\n]{6,256}+(?='))""",
+        bool,
+        0.8,
+        "access auth key login password secret token",
+    ),
+    Recognizer(
+        "secret",
+        "[:=]",
+        _CREDENTIAL + r"""["']?\K[^\s"']{7,}[^\s"'.,;)\]}]""",
         _looks_generated,
-        0.6,
+        0.8,
         "access auth key login password secret token",
     ),
     Recognizer("access_key", "AKIA", r"\bAKIA[A-Z0-9]{16}\b", bool, 0.8, "access aws key"),
@@ -243,7 +266,8 @@ def personal_data_in(text: Column | str, min_score: float = MIN_SCORE) -> Column
 def mask_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Replace each span in ``text`` with its kind, as in ``[EMAIL]``.
 
-    Overlapping spans get one mark. All rows and other columns stay, and so do null texts.
+    Overlapping spans get one mark. All rows and other columns stay, and so do null texts. An
+    empty table stays empty.
     """
 
     def mask(texts: pa.Array) -> pa.Array:

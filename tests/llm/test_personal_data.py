@@ -72,12 +72,28 @@ def test_the_common_kinds_match_their_plain_patterns(text):
         ("from 2001:db8::8a2e:370 at 12:30:45", [("ipv6", "2001:db8::8a2e:370")]),
         ("version 1.2.3.4, not 1.2.3.256", [("ip", "1.2.3.4")]),
         ('token = "00ff00ff00ff", password: required', [("secret", "00ff00ff00ff")]),
+        # These credentials are made up for the test.
+        ("DB_PASSWORD=made4up4test", [("secret", "made4up4test")]),
+        ("(access_token=made.up.4.test).", [("secret", "made.up.4.test")]),
+        ('{"password": "made up \\" test", "a": "b"}', [("secret", 'made up \\" test')]),
+        ("build passwd=made4up4test", [("secret", "made4up4test")]),
+        ("password=made2up!99xyz next", [("secret", "made2up!99xyz")]),
+        ("token_count=123456789, the secret: well-kept.", []),
+        ("ES91 2100 0418 4502 0005 1332 2024", [("iban", "ES91 2100 0418 4502 0005 1332")]),
     ],
 )
 def test_checksums_confirm_and_context_decides(text, expected):
     assert found(text) == expected
 
 
+@given(st.text("0123456789", min_size=12, max_size=26), st.integers(0, 99))
+def test_exactly_the_ibans_with_the_right_check_digits_are_found(account, check):
+    # The letters N and L count as 23 and 21.
+    iban, is_valid = f"NL{check:02d}{account}", int(f"{account}2321{check:02d}") % 97 == 1
+    right = f"NL{98 - int(f'{account}232100') % 97:02d}{account}"
+    assert ("iban", right) in found(right) and (("iban", iban) in found(iban)) == is_valid
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "1.2.x", "a@"])
 def test_long_runs_take_linear_time(unit):
     assert found(unit * 300_000 + "! x@y.z 1.2.3.4") == [("email", "x@y.z"), ("ip", "1.2.3.4")]
