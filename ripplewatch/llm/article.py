@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Container, Iterable
 from itertools import accumulate, groupby
 
-from ripplewatch.llm.html_tree import BLOCKS, PROSE, Element, Page
+from ripplewatch.llm.html_tree import BLOCKS, HEADINGS, PROSE, Element, Page
 
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 # Words by which class names, ids and roles commonly mark what surrounds an article.
@@ -15,15 +15,28 @@ _FURNITURE_NAMES = frozenset(
     navigation newsletter notice pager pagination popup promo related replies reply share sidebar
     social sponsor sponsored subscribe widget""".split()
 )
+# Words that only say where such a thing is placed or how it is laid out.
+_LAYOUT_NAMES = frozenset(
+    """area bar block bottom box buttons container global inner item left links list main page
+    panel post posts primary right section site slot top unit wrap wrapper""".split()
+)
 _LISTS = frozenset("div dl ol section table ul".split())
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _UNDISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _MENU_LINK_SHARE = 0.75
+_NAMED_MENU_LINK_SHARE = 0.5
 _STORY_RUN_CHARS = 40
 
 
+def _furniture_names(element: Element) -> list[set[str]]:
+    """The words of each of the element's classes, ids and roles that has a furniture word."""
+    names = " ".join(_NAMING.findall(element.attributes)).split()
+    worded = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+    return [words for words in worded if words & _FURNITURE_NAMES]
+
+
 class Article:
     """A page from which subtrees can be deleted, and whose main text can then be read."""
 
@@ -38,7 +51,11 @@ class Article:
         return 2 * (self._all[element.stop] - self._all[element.first]) > self._all[-1]
 
     def _is_furniture(self, element: Element) -> bool:
-        """Whether the markup itself gives the element away. Adverts and comments never recur."""
+        """Whether the markup itself gives the element away. Adverts and comments never recur.
+
+        A name counts only on a block that is no heading, and only if all of it means furniture, as
+        ``ad-slot`` does and ``social-impact`` does not. Otherwise it takes many links as well.
+        """
         tag, attributes = element.tag, element.attributes
         if tag in ("", "html", "body") or element.has_main:
             return False
@@ -46,22 +63,24 @@ class Article:
             return True
         if tag == "form":
             return not (self._is_bulk(element) and (element.has_headline or element.has_article))
-        is_suspect = tag == "header"
+        is_suspect, names = tag == "header", []
         if attributes and not is_suspect:
             if _UNDISPLAYED.search(attributes):
                 return True
             if "hidden" in _QUOTED.sub("", attributes).replace("=", " ").split():
                 return True
-            names = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))
-            is_suspect = not _FURNITURE_NAMES.isdisjoint(map(str.lower, names))
+            if tag in BLOCKS and tag not in HEADINGS:
+                names = _furniture_names(element)
+                is_suspect = any(words - _FURNITURE_NAMES <= _LAYOUT_NAMES for words in names)
         if is_suspect:
             is_central = element.in_article or element.has_article or self._is_bulk(element)
             return not (element.has_headline and is_central)
-        if tag in _LISTS and element.n_links > 1:
+        if names or (tag in _LISTS and element.n_links > 1):
             size = self._all[element.stop] - self._all[element.first]
             linked = self._linked[element.stop] - self._linked[element.first]
             holds_content = element.has_headline or element.has_article
-            return linked > _MENU_LINK_SHARE * size and not holds_content
+            share = _NAMED_MENU_LINK_SHARE if names else _MENU_LINK_SHARE
+            return linked > share * size and not holds_content
         return False
 
     def _subtrees(self) -> list[tuple[int, Element]]:
@@ -112,11 +131,14 @@ class Article:
             if element.tag in PROSE and element is not headline:
                 prose[element.parent] += size
         container = max(prose, key=prose.get, default=page.elements[-1])
+        first_prose = min((element.first for element in prose), default=0)
+        last_prose = max((element.stop for element in prose), default=0)
 
         def is_whole(element: Element) -> bool:
             if headline:
                 return element.first <= headline.first < element.stop
-            return element.tag in ("div", "section") and 2 * sizes[element] > left[-1]
+            is_most = element.tag in ("div", "section") and 2 * sizes[element] > left[-1]
+            return is_most and element.first <= first_prose and last_prose <= element.stop
 
         while container.parent and not is_whole(container):
             container = container.parent

@@ -115,7 +115,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     ``templates`` are learned from ``pages`` unless given. Every row gives one row, repeated ones
     included. Null, empty or textless HTML gives an empty text, and a page whose ``url`` names no
-    host has no template. Other columns stay, except that one named ``text`` is replaced.
+    host has no template. Other columns stay, except that one named ``text`` is replaced. An
+    empty table stays empty.
     """
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

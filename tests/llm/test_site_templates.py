@@ -1,13 +1,15 @@
 """Main-text extraction from made-up pages."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
 from ripplewatch.llm import jobs
 from ripplewatch.llm.article import Article
-from ripplewatch.llm.site_templates import extract_main_text
+from ripplewatch.llm.site_templates import extract_main_text, learn_templates
 from tests.helpers import tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -35,6 +37,15 @@ COLUMNS = "page_id long, url string, html string"
             "Title\n\nThe story is long enough.\n\nSee this.",
         ),
         ("<form><main><p hidden>No<p style='display: none'>No<p>Yes</main></form>", "Yes"),
+        ('<h1>Site</h1><article class="post tag-social-media"><p>All of it</article>', "All of it"),
+        ('<main><h1>Top</h1><div class="content has-sidebar"><p>Body</div></main>', "Top\n\nBody"),
+        (
+            '<article><section id="social-impact"><p>Impact</section><h2 id="related-work">Work'
+            '</h2><pre>x = 1 <span class="hljs-comment"># one</span></pre>'
+            '<div class="share-this">Share: <a>Mail a friend</a></div></article>',
+            "Impact\n\nWork\n\nx = 1 # one",
+        ),
+        ("<div><p>The longer part.</div><div><p>The rest.</div>", "The longer part.\n\nThe rest."),
         ("<p>kept</p></div></b><script>never closed", "kept"),
         pytest.param("<div>" * 50_000 + "deep", "deep", id="deep"),
         pytest.param("<p>x &#" + "9" * 5000 + ";" + "<a " * 100_000, "x �", id="endless"),
@@ -97,3 +108,27 @@ def test_the_job_returns_each_article(spark, medium_dir):
     pages = tuples(jobs.read_corpus_table(spark, medium_dir, "pages"))
     expected = [(no, url, article(page), len(article(page))) for no, url, page in pages]
     assert tuples(jobs.main_texts(spark, medium_dir)) == expected
+
+
+def test_templates_equal_a_plain_count_of_subtrees_per_host(spark):
+    draw, rows, expected = random.Random(0), [], []
+    for host, n_pages in (("a.example", 40), ("b.example", 9), ("c.example", 2)):
+        counts = Counter()
+        for no in range(n_pages):
+            chosen = [(tag, k) for tag in ("div", "p") for k in range(9) if draw.random() < k / 9]
+            page = "".join(f"<{tag}>Block {k}</{tag}>" for tag, k in chosen) + prose(no, 60)
+            rows.append((no, f"http://{host}/{no}", page))
+            counts.update(Article(page).subtree_hashes())
+        least = max(3, 0.2 * n_pages), max(5, 0.5 * n_pages)
+        expected += sorted((host, key) for key, n in counts.items() if n >= least[key % 2])
+    templates = learn_templates(documents(spark, rows, COLUMNS))
+    assert tuples(templates.selectExpr("host", "explode(template) AS subtree")) == expected
+    assert 10 < len(expected) < 36
+
+
+def test_the_job_removes_what_only_its_recurrence_gives_away(spark, tmp_path):
+    rows = [(no, f"http://a.example/{no}", site_page(no, prose(no, 30))) for no in range(6)]
+    documents(spark, rows, COLUMNS).write.parquet(str(tmp_path / "pages.parquet"))
+    assert all("Gazette" in Article(page).text() for _, _, page in rows)
+    found = tuples(jobs.main_texts(spark, str(tmp_path)), "page_id", "text")
+    assert found == [(no, f"{prose(no, 30)}\n\nPage {no}") for no in range(6)]
