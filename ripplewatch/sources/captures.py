@@ -5,6 +5,8 @@ with units or padding. A capture's line order is its time order, so each file is
 its lines are split and checked in SQL.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +51,13 @@ def land_captures(uploads: DataFrame, landing: Folder) -> None:
     files.repartition(n_tasks, "shelf").write.partitionBy("shelf", "upload").text(landing.path)
 
 
-def unread_files(folder: Folder, read: DataFrame) -> DataFrame:
+def unread_files(folder: Folder, read: DataFrame, copied: Collection[str] = ()) -> DataFrame:
     """A rejected first line for each ``file`` that Spark left out when it ``read`` the folder.
 
-    It passes over empty files, and ones whose names start with a dot or an underscore.
+    It passes over empty files, and ones whose names start with a dot or an underscore. The
+    ``copied`` ones were read under other names.
     """
-    listed = set(map(plain_path, read.inputFiles()))
+    listed = {*map(plain_path, read.inputFiles()), *copied}
     left_out = (
         (path, 1, "", "bad_header" if size == 0 else "hidden_name")
         for path, size in folder.files()

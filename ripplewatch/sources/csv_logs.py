@@ -4,22 +4,47 @@ A log is one file, or a folder of headered parts that follow each other in byte
 names. A large file is read in parallel pieces, and its lines are numbered afterwards.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import named
 from ripplewatch.operators.joins import lookup
 from ripplewatch.operators.ordering import with_rank
+from ripplewatch.session import small_table
 from ripplewatch.sources.captures import HEADER, capture_samples, judged_lines, unread_files
-from ripplewatch.sources.storage import FILE_PATH, Folder, materialize
+from ripplewatch.sources.storage import FILE_PATH, Folder, materialize, read_exactly
+
+# Spark skips a file whose name starts with a dot or an underscore, and fails on one with a colon.
+_AWKWARD_NAME = re.compile(r"(/[._]|:)[^/]*$")
+_IN_HIDDEN_FOLDER = re.compile(r"/[._][^/]*/")
+
+
+def _readable(log: Folder) -> tuple[list[Folder], dict[str, str]]:
+    """Where to read the log, and the true path of each part that is read from a scratch copy."""
+    root = log.plain_path()
+    names = [path.removeprefix(root) for path, size in log.files() if size]
+    parts = {
+        root + name: Folder(log.spark, log.path + name)
+        for name in names
+        if not _IN_HIDDEN_FOLDER.search(name) and not name.endswith("/_SUCCESS")
+    }
+    if not (awkward := list(filter(_AWKWARD_NAME.search, parts))):
+        return [log], {}
+    scratch = Folder.scratch(log.spark, "copies")
+    for no, path in enumerate(awkward):
+        parts[path].copy_to(copy := scratch / f"part-{no}")
+        parts[path] = copy
+    return list(parts.values()), {parts[path].plain_path(): path for path in awkward}
 
 
 def checked_log_lines(log: Folder) -> DataFrame:
     """The log's non-empty data lines: ``file``, ``line_no``, ``raw_line``, any ``reason`` against.
 
-    A file with a bad header gives only its first line, and so does one that Spark cannot read.
+    A file with a bad header gives only its first line, and so does one in a hidden subfolder.
     """
-    log = log.made_visible()
-    text = log.read_exactly("text", "value string", lineSep="\n")
+    places, copies = _readable(log)
+    text = read_exactly(places, "text", "value string", lineSep="\n")
     lines = materialize(
         text.selectExpr(
             f"{FILE_PATH} AS file",
@@ -32,15 +57,19 @@ def checked_log_lines(log: Folder) -> DataFrame:
     summary = named(n="count(*)", first="min(place)", is_header=opens_with_header)
     along = "OVER (PARTITION BY file ORDER BY piece)"
     pieces = lines.groupBy("file", "piece").agg(*summary)
-    pieces = pieces.selectExpr(
+    originals = small_table(log.spark, copies.items(), "file string, original string")
+    pieces = pieces.join(originals, "file", "left").selectExpr(
         "file",
         "piece",
+        "coalesce(original, file) AS original",
         f"sum(n) {along} - n - first AS shift",
         f"first(is_header) {along} AS has_header",
     )
     numbered = lookup(lines, materialize(pieces), ["file", "piece"], ["place"])
-    numbered = numbered.selectExpr("file", "place + shift AS line_index", "raw_line", "has_header")
-    return judged_lines(numbered).unionByName(unread_files(log, text))
+    numbered = numbered.selectExpr(
+        "original AS file", "place + shift AS line_index", "raw_line", "has_header"
+    )
+    return judged_lines(numbered).unionByName(unread_files(log, text, copies.values()))
 
 
 def log_samples(lines: DataFrame) -> DataFrame:

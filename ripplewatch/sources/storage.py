@@ -4,7 +4,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from urllib.parse import unquote, urlsplit
@@ -77,19 +77,15 @@ class Folder:
 
     def read_exactly(self, file_format: str, schema: str | None = None, **options) -> DataFrame:
         """Read this file, or all files below this folder, without taking its path for a pattern."""
-        literal = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", self.path)
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        return reader.load(literal, file_format, schema, **options)
+        return read_exactly([self], file_format, schema, **options)
 
-    def made_visible(self) -> "Folder":
-        """Itself, unless it is a file whose name Spark's readers skip; then a scratch copy."""
-        file_system, path = self._locate()
-        if not (path.getName().startswith(("_", ".")) and file_system.isFile(path)):
-            return self
-        copy = Folder.scratch(self.spark, "copy") / f"copy{path.getName()}"
-        utilities = self.spark._jvm.org.apache.hadoop.fs.FileUtil
-        utilities.copy(file_system, path, *copy._locate(), False, file_system.getConf())
-        return copy
+    def copy_to(self, target: "Folder") -> None:
+        """Copy this file, whatever its name."""
+        hadoop, (file_system, path) = self.spark._jvm.org.apache.hadoop.fs, self._locate()
+        if file_system.getUri().getScheme() == "file":
+            # Hadoop cannot even name the checksum of a local file with a colon in its name.
+            file_system = hadoop.FileSystem.getLocal(file_system.getConf()).getRawFileSystem()
+        hadoop.FileUtil.copy(file_system, path, *target._locate(), False, file_system.getConf())
 
     def has_data(self) -> bool:
         """Whether it holds anything but the hidden files that Spark's readers skip."""
@@ -138,6 +134,15 @@ class OwnFolder(Folder):
         file_system.deleteOnExit(path)
 
 
+def read_exactly(
+    places: Sequence[Folder], file_format: str, schema: str | None = None, **options
+) -> DataFrame:
+    """Like :meth:`Folder.read_exactly`, for several files or folders at once."""
+    literals = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", place.path) for place in places]
+    reader = places[0].spark.read.option("recursiveFileLookup", True)
+    return reader.load(literals, file_format, schema, **options)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -184,6 +189,9 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     """
     context = spark.sparkContext
     outer, folder = context.getLocalProperty(_STEP_FOLDER), Folder.scratch(spark, "step")
+    # Spark ML's tuners give all their threads one set of properties, so take a copy of it first.
+    jvm_context = context._jsc.sc()
+    jvm_context.setLocalProperties(jvm_context.getLocalProperties().clone())
     context.setLocalProperty(_STEP_FOLDER, folder.path)
     try:
         yield partial(_materialize_in, outer)

@@ -22,6 +22,7 @@ from ripplewatch.schema import SchemaError
 from ripplewatch.session import small_table
 from ripplewatch.sources.bench_logs import read_run_log
 from ripplewatch.sources.captures import HEADER
+from ripplewatch.sources.csv_logs import checked_log_lines, log_samples
 from ripplewatch.sources.csv_sets import read_csv_set, write_csv_set
 from ripplewatch.sources.storage import Folder, OwnFolder, materialize, scratch_tables
 from ripplewatch.sources.tables import read_table
@@ -70,6 +71,18 @@ def test_captures_are_read_from_a_landing_folder(spark, tmp_path):
     assert dict(counts.values) == reasons
 
 
+def test_a_log_and_its_parts_may_have_any_name(spark, tmp_path):
+    names = [".first.csv", "A [1].csv", "_a.csv", "b.csv", "log12:30.csv", "é 100%.csv"]
+    for no, name in enumerate([*names, "_temporary/unfinished.csv"]):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{HEADER}\n{no},24,11.8,3,0.03,30,,,\n")
+    lines = checked_log_lines(Folder(spark, tmp_path))
+    assert tuples(log_samples(lines), "seq", "elapsed_s") == [(no + 1, no) for no in range(6)]
+    assert tuples(lines.where("reason IS NOT NULL"), "reason") == [("hidden_name",)]
+    alone = checked_log_lines(Folder(spark, tmp_path / "log12:30.csv"))
+    assert tuples(alone, "file", "reason") == [(str(tmp_path / "log12:30.csv"), None)]
+
+
 def test_a_plain_log_gives_the_same_verdicts_however_it_is_split(spark, small_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "400")
