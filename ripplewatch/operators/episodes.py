@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ripplewatch.functions.columns import derive, name_at
 from ripplewatch.operators.electrical import TEMP_LIMIT_C
 from ripplewatch.operators.monitor import FAULT
-from ripplewatch.operators.series import POSITION, Series
-from ripplewatch.operators.stretches import stretches
+from ripplewatch.operators.series import POSITION, Along, Series
+from ripplewatch.operators.stretches import Measure, stretches
 from ripplewatch.schema import SENSORS
 from ripplewatch.sources.storage import materialize
 
@@ -42,6 +42,16 @@ def runs(series: Series) -> DataFrame:
     )
 
 
+def with_run_numbers(series: Series) -> Series:
+    """Give every sample the ``run_no`` of its run in :func:`runs`."""
+    last_clock = Along("max", "IF(elapsed_s IS NULL, NULL, struct(seq, elapsed_s))", "earlier")
+    marked = series.with_along(_before=last_clock)
+    marked = marked.derive(_restarts="int((elapsed_s <= _before.elapsed_s) <=> true)")
+    numbered = marked.with_along(run_no=Along("sum", "_restarts", "earlier"))
+    numbered = numbered.derive(run_no="run_no + _restarts")
+    return numbered.apply(lambda rows: rows.drop("_before", "_restarts"))
+
+
 def stuck_spans(series: Series, min_length: int, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """One row per stretch of at least ``min_length`` identical readings of one sensor."""
     readings = f"posexplode(array({', '.join(sensors)})) AS (sensor_no, reading)"
@@ -63,13 +73,13 @@ def stuck_spans(series: Series, min_length: int, sensors: Sequence[str] = SENSOR
     )
 
 
-def hot_spells(series: Series, limit: float = TEMP_LIMIT_C) -> DataFrame:
+def hot_spells(series: Series, limit: float = TEMP_LIMIT_C, **extra: Measure) -> DataFrame:
     """One row per stretch above the temperature limit. Missing readings are passed over."""
     spells = stretches(
         series.where("temp_heatsink IS NOT NULL"),
         value=f"temp_heatsink > {limit}",
         # The complement reverses the order of seq, so the first of equal peaks wins.
-        measures={"peak": ("max", "struct(temp_heatsink AS temp, ~seq AS reversed_seq)")},
+        measures={"peak": ("max", "struct(temp_heatsink AS temp, ~seq AS reversed_seq)"), **extra},
         keep=f"peak.temp > {limit}",
     )
     return spells.selectExpr(
@@ -80,10 +90,11 @@ def hot_spells(series: Series, limit: float = TEMP_LIMIT_C) -> DataFrame:
         "peak.temp AS peak_temp",
         "~peak.reversed_seq AS peak_seq",
         "is_open",
+        *extra,
     )
 
 
-def incidents(verdicts: Series, fault_types: Sequence[str]) -> DataFrame:
+def incidents(verdicts: Series, fault_types: Sequence[str], **extra: Measure) -> DataFrame:
     """One row per stretch of red verdicts. Of equally frequent faults the first listed wins."""
     names = F.lit(list(fault_types))
     typed = verdicts.apply(
@@ -100,6 +111,7 @@ def incidents(verdicts: Series, fault_types: Sequence[str]) -> DataFrame:
             "worst_score": ("min", "anomaly_score"),
             "ending": ("max", "struct(seq, rul_prediction)"),
             **tallies,
+            **extra,
         },
         keep="is_fault",
     )
@@ -113,4 +125,5 @@ def incidents(verdicts: Series, fault_types: Sequence[str]) -> DataFrame:
         "worst_score",
         F.expr("ending.rul_prediction AS last_rul"),
         "is_open",
+        *extra,
     )
