@@ -1,5 +1,6 @@
 """The detector, the classifier and the remaining-life regressor: training, scoring and storage.
 
 Trainers are ``pyspark.ml`` estimators and models are transformers, so they chain in a
-``Pipeline``. A model folder holds plain Parquet tables; see :mod:`.store`.
+``Pipeline`` that takes param maps and can be saved; see :mod:`.stages`. A model folder holds
+versions of plain Parquet tables; see :mod:`.store` and :mod:`.versions`.
 """

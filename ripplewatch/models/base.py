@@ -1,12 +1,10 @@
 """What all trainers and models share."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +16,6 @@ class ModelError(RuntimeError):
     """A model is missing or malformed, or there is no data to train it on."""
 
 
-@dataclass(eq=False)
-class Trainer(Estimator):
-    """An estimator whose settings are dataclass fields."""
-
-    def __post_init__(self):
-        super().__init__()
-
-
-@dataclass(eq=False)
-class Trained(Model):
-    """A model whose parts are dataclass fields."""
-
-    def __post_init__(self):
-        super().__init__()
-
-
 def in_fixed_order(rows: DataFrame, row_keys: Sequence[str], if_empty: str) -> DataFrame:
     """Lay rows out in a way that depends on their keys and number alone.
 

@@ -2,15 +2,17 @@
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplewatch.functions.columns import derive, name_at, named
 from ripplewatch.functions.numeric import double, population_std, scale_of, steady_mean
-from ripplewatch.models.base import ModelError, Trained, Trainer
+from ripplewatch.models.base import ModelError
+from ripplewatch.models.stages import Setting, Trained, Trainer
 from ripplewatch.models.store import read_settings, write_settings
 from ripplewatch.models.versions import Saved
 from ripplewatch.operators.features import (
@@ -103,6 +105,26 @@ class Baseline(Saved):
         statistics = column_statistics(features, feature_names(window))
         return cls.from_rows(settled(statistics).collect(), window)
 
+    @classmethod
+    def applied_to(cls, rows: DataFrame) -> "Baseline | None":
+        """The baseline by which a :class:`FeatureTransformer` standardized these rows, if any."""
+        scalings = _scalings(rows)
+        endings = {name.rpartition("_")[2] for name in scalings}
+        for window in map(int, filter(str.isdigit, endings)):
+            if scalings.keys() >= set(features := feature_names(window)):
+                return cls(features, *zip(*map(scalings.get, features)), window)
+        return None
+
+    @classmethod
+    def from_setting(cls, value: "Baseline | Mapping | None") -> "Baseline | None":
+        """Accept a baseline as a parameter's value, also in the plain form that is saved."""
+        if isinstance(value, Mapping):
+            columns = (tuple(value[name]) for name in ("features", "means", "scales"))
+            return cls(*columns, value["window"])
+        if not isinstance(value, cls | None):
+            raise TypeError(f"{value!r} is not a baseline")
+        return value
+
     @classmethod
     def read_tables(cls, version: Folder) -> "Baseline":
         rows = read_settings(version, "model_scaler")
@@ -146,6 +168,13 @@ class Baseline(Saved):
     def standardize(self, rows: DataFrame) -> DataFrame:
         return derive(rows, **self.z_scores())
 
+    def standardize_matrix(self, matrix: np.ndarray, names: Sequence[str]) -> np.ndarray:
+        """Standardize a matrix of the ``names`` by rows, and put it in this baseline's order."""
+        standardized = matrix[[names.index(name) for name in self.features]]
+        standardized -= np.array(self.means)[:, None]
+        standardized /= np.array(self.scales)[:, None]
+        return standardized
+
     def in_units_of(self, rows: DataFrame) -> "Baseline":
         """This baseline for rows that may be standardized already, so that none is scaled twice."""
         scalings = _scalings(rows)
@@ -155,42 +184,54 @@ class Baseline(Saved):
         return replace(self, means=means, scales=scales)
 
 
-@dataclass(eq=False)
 class FeatureTransformer(Trained):
     """Turns logged rows into standardized feature rows, keeping their other columns.
 
     The features are marked as standardized, so the models can be chained to this transformer.
     """
 
-    baseline: Baseline
-    key: str = "device_id"
+    key = Setting("device_id", "the column that tells one series from another")
+
+    def __init__(self, baseline: Baseline, *values, **named):
+        super().__init__(*values, **named)
+        self.baseline = baseline
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         baseline = self.baseline
-        rows = baseline.standardize(extract_features(dataset, self.key, baseline.window))
+        rows = baseline.standardize(extract_features(dataset, self.settings.key, baseline.window))
         scalings = zip(baseline.features, baseline.means, baseline.scales)
         marks = {name: {_STANDARDIZED_BY: [mean, scale]} for name, mean, scale in scalings}
         return rows.select(*(F.col(f"`{c}`").alias(c, metadata=marks.get(c)) for c in rows.columns))
 
-    def save(self, folder: Folder) -> None:
-        self.baseline.save(folder)
+    def write_tables(self, version: Folder) -> None:
+        self.baseline.write_tables(version)
+
+    @classmethod
+    def read_tables(cls, version: Folder) -> "FeatureTransformer":
+        return cls(Baseline.read_tables(version))
+
+    def deploy(self, folder: Folder) -> None:
+        self.baseline.deploy(folder)
 
     @classmethod
-    def load(cls, folder: Folder, key: str = "device_id") -> "FeatureTransformer":
-        return cls(Baseline.load(folder), key)
+    def load_current(cls, folder: Folder, key: str = "device_id") -> "FeatureTransformer":
+        return cls(Baseline.load_current(folder), key)
 
 
-@dataclass(eq=False)
 class FeatureScaler(Trainer):
     """Learns a :class:`FeatureTransformer` from the logged rows of healthy units."""
 
-    window: int = DEFAULT_WINDOW
-    key: str = "device_id"
+    window = Setting(DEFAULT_WINDOW, "the number of samples in a frame")
+    key = Setting("device_id", "the column that tells one series from another")
+    reproducible = Setting(False, "whether to round off the bits that depend on the order of rows")
 
     def _fit(self, dataset: DataFrame) -> FeatureTransformer:
-        features = extract_features(dataset, self.key, self.window)
-        statistics = column_statistics(features, feature_names(self.window))
-        return FeatureTransformer(Baseline.from_rows(statistics.collect(), self.window), self.key)
+        window, key = self.settings.window, self.settings.key
+        features = extract_features(dataset, key, window)
+        statistics = column_statistics(features, feature_names(window))
+        if self.settings.reproducible:
+            statistics = settled(statistics)
+        return FeatureTransformer(Baseline.from_rows(statistics.collect(), window), key)
 
 
 def clipped_statistics(

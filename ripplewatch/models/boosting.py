@@ -20,10 +20,11 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from ripplewatch.functions.numeric import double
-from ripplewatch.models.base import ModelError, Trainer, as_matrix
+from ripplewatch.models.base import ModelError, as_matrix
 from ripplewatch.models.baseline import Baseline, unscaled
 from ripplewatch.models.classifier import Classifier
 from ripplewatch.models.forest import Forest
+from ripplewatch.models.stages import Setting, Trainer
 from ripplewatch.operators.features import feature_values
 from ripplewatch.session import on_all_cores
 from ripplewatch.sources.storage import materialize, scratch_tables
@@ -49,20 +50,61 @@ class _Tree:
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
     """Per level and node: the feature, the last bin that goes left, and the first child."""
     n_tips: int = 1
+    wanted: np.ndarray | None = None
+    """The tips that the next pass has to tally, unless it is all of them."""
     values: np.ndarray | None = None
     tip_sizes: np.ndarray | None = None
 
     def tips(self, bins: np.ndarray) -> np.ndarray:
-        """The node of the newest level that each row reaches."""
-        n_rows = bins.shape[1]
-        node, row_no = np.zeros(n_rows, np.intp), np.arange(n_rows)
-        for feature, last_left, first_child in self.levels:
-            cell = (feature * n_rows).take(node) + row_no
-            node = first_child.take(node) + (bins.take(cell) > last_left.take(node))
+        """The node of the newest level that each row reaches.
+
+        Every split that a row lies to the right of moves it up by one. In a shallow tree, testing
+        all of them on whole columns of bytes is several times faster than following each row.
+        """
+        node = np.zeros(bins.shape[1], np.min_scalar_type(self.n_tips))
+        for features, last_lefts, _ in self.levels:
+            parent = node.copy()
+            for no, (feature, last_left) in enumerate(zip(features.tolist(), last_lefts.tolist())):
+                if last_left != NO_SPLIT:
+                    goes_right = (bins[feature] > last_left).view(np.uint8)
+                    node += (parent + goes_right > no).view(np.uint8)
         return node
 
 
-@dataclass(eq=False)
+@dataclass
+class _Growing:
+    """An unfinished tree, with what Spark's driver already knows of its tips' histograms.
+
+    As long as the gradients stay the same, the histograms of two children add up to their parent's.
+    Then only one child of each split is tallied, and nothing of a node that did not split.
+    """
+
+    tree: _Tree
+    of_parents: np.ndarray | None = None
+    siblings: np.ndarray | None = None
+
+    @property
+    def n_tallied(self) -> int:
+        return self.tree.n_tips if self.siblings is None else len(self.siblings)
+
+    def completed(self, tallied: np.ndarray) -> np.ndarray:
+        if self.siblings is None:
+            return tallied
+        histograms = self.of_parents
+        histograms[self.tree.wanted] = tallied
+        histograms[self.siblings] -= tallied
+        return histograms
+
+    def remember(self, histograms: np.ndarray, n_bins: int) -> None:
+        """Note the histograms by which the tree's newest level was chosen."""
+        _, last_left, first_child = self.tree.levels[-1]
+        splits = last_left != NO_SPLIT
+        # The bins are quantiles, so the side with fewer of them tends to have fewer rows.
+        prefers_right, lefts = last_left[splits] >= n_bins // 2, first_child[splits]
+        self.tree.wanted, self.siblings = lefts + prefers_right, lefts + ~prefers_right
+        self.of_parents = histograms.repeat(1 + splits, axis=0)
+
+
 class BoostedTrees(Trainer):
     """Learns a :class:`Classifier` from stored or cached feature rows with a non-null label.
 
@@ -72,45 +114,49 @@ class BoostedTrees(Trainer):
     nor partitioning. ``max_classes`` guards against a label column that holds free text.
     """
 
-    baseline: Baseline
-    n_rounds: int = 100
-    max_depth: int = 5
-    learning_rate: float = 0.1
-    n_bins: int = 64
-    l2_penalty: float = 1.0
-    min_child_weight: float = 1.0
-    overlap: bool = False
-    max_classes: int = 64
-    label: str = "fault_label"
-    row_keys: Sequence[str] = ("run_id", "seq")
+    baseline = Setting(None, "the healthy baseline; by default the scaler's", Baseline.from_setting)
+    n_rounds = Setting(100, "the number of trees per class")
+    max_depth = Setting(5, "the most splits on a path")
+    learning_rate = Setting(0.1, "the weight of each tree")
+    n_bins = Setting(64, "the ranges per feature between which a split is sought")
+    l2_penalty = Setting(1.0, "how strongly leaf values are drawn to zero")
+    min_child_weight = Setting(1.0, "the least sum of hessians on either side of a split")
+    overlap = Setting(False, "whether several rounds share a pass")
+    max_classes = Setting(64, "the most labels to accept")
+    label = Setting("fault_label", "the column of the class names")
+    row_keys = Setting(("run_id", "seq"), "the columns that identify a row")
 
     def _fit(self, dataset: DataFrame) -> Classifier:
-        if not 2 <= self.n_bins <= NO_SPLIT + 1 or self.max_classes > NO_SPLIT + 1:
+        settings = self.settings
+        if not 2 <= settings.n_bins <= NO_SPLIT + 1 or settings.max_classes > NO_SPLIT + 1:
             raise ValueError("n_bins must be between 2 and 256, and max_classes at most 256")
-        dataset, most = unscaled(dataset), self.max_classes
-        counts = dict(dataset.groupBy(self.label).count().take(most + 1))
+        if not (baseline := settings.baseline or Baseline.applied_to(dataset)):
+            raise ModelError("the classifier needs a baseline, or a feature scaler before it")
+        dataset, most = unscaled(dataset), settings.max_classes
+        counts = dict(dataset.groupBy(settings.label).count().take(most + 1))
         if not 0 < len(counts) <= most:
             raise ModelError(f"the classifier needs labelled rows of 1 to {most} classes")
-        untrained = Classifier(self.baseline, tuple(sorted(counts)), forests=())
+        untrained = Classifier(baseline, tuple(sorted(counts)), forests=())
         n_rows = sum(counts.values())
 
-        edges = self._bin_edges(dataset, n_rows)
-        spread = on_all_cores(dataset, n_rows, self.row_keys, MIN_TASK_ROWS)
+        edges = self._bin_edges(dataset, baseline, n_rows)
+        spread = on_all_cores(dataset, n_rows, settings.row_keys, MIN_TASK_ROWS)
         with scratch_tables(dataset.sparkSession):
-            trees = self._boost(_binned(spread, untrained, self.label, edges), len(counts))
+            trees = self._boost(_binned(spread, untrained, settings.label, edges), len(counts))
         forests = (
             _as_forest([tree for tree in trees if tree.class_index == index], edges)
             for index in range(len(counts))
         )
         return replace(untrained, forests=tuple(forests))
 
-    def _bin_edges(self, dataset: DataFrame, n_rows: int) -> np.ndarray:
+    def _bin_edges(self, dataset: DataFrame, baseline: Baseline, n_rows: int) -> np.ndarray:
         """Candidate thresholds per feature: quantiles of all rows, rounded up to a fine grid.
 
         The grid is even in asinh(z), so it has few cells however wild the values are, and exact
         counts per cell make the edges independent of row order.
         """
-        cells = feature_values(dataset, [], list(self.baseline.z_scores().values())).selectExpr(
+        settings = self.settings
+        cells = feature_values(dataset, [], list(baseline.z_scores().values())).selectExpr(
             "feature_no", f"ceil(sign(value) * asinh(abs(value)) * {GRID_STEPS} - 0.5) AS cell"
         )
         reached = "sum(count) OVER (PARTITION BY feature_no ORDER BY cell)"
@@ -119,27 +165,28 @@ class BoostedTrees(Trainer):
             .count()
             .selectExpr(
                 "feature_no",
-                f"({reached} - count) * {self.n_bins} DIV {n_rows} AS first",
-                f"{reached} * {self.n_bins} DIV {n_rows} AS stop",
+                f"({reached} - count) * {settings.n_bins} DIV {n_rows} AS first",
+                f"{reached} * {settings.n_bins} DIV {n_rows} AS stop",
                 f"sinh((cell + {double(0.5)}) / {GRID_STEPS}) AS edge",
             )
             .where("first < stop")
         )
-        edges = np.empty((len(self.baseline.features), self.n_bins))
+        edges = np.empty((len(baseline.features), settings.n_bins))
         for feature_no, first, stop, edge in crossings.collect():
             edges[feature_no, first:stop] = edge
         return edges[:, :-1]
 
     def _boost(self, rows: RDD, n_classes: int) -> list[_Tree]:
         """Grow all trees, and count the rows that end at each of their tips."""
+        settings = self.settings
         finished: list[_Tree] = []
-        growing: list[_Tree] = []
+        growing: list[_Growing] = []
         n_started = n_applied = 0
         cached = [rows.persist(StorageLevel.MEMORY_AND_DISK)]
         try:
-            while growing or n_started < self.n_rounds:
-                if n_started < self.n_rounds and (self.overlap or not growing):
-                    growing += [_Tree(class_index) for class_index in range(n_classes)]
+            while growing or n_started < settings.n_rounds:
+                if n_started < settings.n_rounds and (settings.overlap or not growing):
+                    growing += [_Growing(_Tree(class_index)) for class_index in range(n_classes)]
                     n_started += 1
                 # Cache the margins now and then, so that a pass replays only the latest trees.
                 if len(finished) - n_applied >= ROUNDS_PER_REFRESH * n_classes:
@@ -147,47 +194,55 @@ class BoostedTrees(Trainer):
                     cached.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
                     n_applied = len(finished)
 
-                tally = partial(
-                    _histograms, recent=finished[n_applied:], growing=growing, n_bins=self.n_bins
-                )
-                for tree, histogram in zip(growing, _per_tree(_summed(rows.map(tally)), growing)):
-                    self._deepen(tree, histogram * QUANTUM)
-                finished += [tree for tree in growing if tree.values is not None]
-                growing = [tree for tree in growing if tree.values is None]
+                self._add_level(rows, finished[n_applied:], growing)
+                finished += [each.tree for each in growing if each.tree.values is not None]
+                growing = [each for each in growing if each.tree.values is None]
                 while len(cached) > 1:
                     cached.pop(0).unpersist()
             sizes = _summed(rows.map(partial(_tip_sizes, trees=finished)))
-            for tree, tip_sizes in zip(finished, _per_tree(sizes, finished)):
+            for tree, tip_sizes in zip(finished, _split(sizes, [t.n_tips for t in finished])):
                 tree.tip_sizes = tip_sizes
             return finished
         finally:
             for stale in cached:
                 stale.unpersist()
 
+    def _add_level(self, rows: RDD, recent: list[_Tree], growing: list[_Growing]) -> None:
+        """One pass over the rows, whose margins still lack the ``recent`` trees."""
+        settings, trees = self.settings, [each.tree for each in growing]
+        tally = partial(_histograms, recent=recent, growing=trees, n_bins=settings.n_bins)
+        tallies = _split(_summed(rows.map(tally)), [each.n_tallied for each in growing])
+        for each, tallied in zip(growing, tallies):
+            histograms = each.completed(tallied)
+            self._deepen(each.tree, histograms * QUANTUM)
+            if not settings.overlap:
+                each.remember(histograms, settings.n_bins)
+
     def _deepen(self, tree: _Tree, histogram: np.ndarray) -> None:
         """Add a level, given gradient and hessian sums of shape (tips, 2, features, bins)."""
+        settings = self.settings
         left = histogram.cumsum(axis=3).reshape(tree.n_tips, 2, -1)
         whole = left[:, :, -1:]
         right = whole - left
 
         def fit(sums: np.ndarray) -> np.ndarray:
-            return sums[:, 0] ** 2 / (sums[:, 1] + self.l2_penalty)
+            return sums[:, 0] ** 2 / (sums[:, 1] + settings.l2_penalty)
 
-        allowed = np.minimum(left[:, 1], right[:, 1]) >= max(self.min_child_weight, QUANTUM)
+        allowed = np.minimum(left[:, 1], right[:, 1]) >= max(settings.min_child_weight, QUANTUM)
         gain = np.where(allowed, fit(left) + fit(right) - fit(whole), 0.0)
         tip, best = np.arange(tree.n_tips), gain.argmax(axis=1)
         splits = gain[tip, best] > MIN_GAIN
-        feature, last_left = np.divmod(best, self.n_bins)
+        feature, last_left = np.divmod(best, settings.n_bins)
         last_left = np.where(splits, last_left, NO_SPLIT).astype(np.uint8)
         first_child = tip + np.cumsum(splits) - splits
         tree.levels.append((feature, last_left, first_child))
         tree.n_tips += int(splits.sum())
 
-        if len(tree.levels) == self.max_depth:
+        if len(tree.levels) == settings.max_depth:
             sums = np.empty((tree.n_tips, 2))
             sums[first_child] = np.where(splits[:, None], left[tip, :, best], whole[:, :, 0])
             sums[first_child[splits] + 1] = right[tip, :, best][splits]
-            tree.values = -self.learning_rate * sums[:, 0] / (sums[:, 1] + self.l2_penalty)
+            tree.values = -settings.learning_rate * sums[:, 0] / (sums[:, 1] + settings.l2_penalty)
 
 
 def _binned(dataset: DataFrame, classifier: Classifier, label: str, edges: np.ndarray) -> RDD:
@@ -218,8 +273,8 @@ def _summed(arrays: RDD) -> np.ndarray:
     return arrays.treeReduce(np.add, depth)
 
 
-def _per_tree(by_tip: np.ndarray, trees: Sequence[_Tree]) -> list[np.ndarray]:
-    return np.split(by_tip, np.cumsum([tree.n_tips for tree in trees])[:-1])
+def _split(by_tip: np.ndarray, tips_per_tree: Sequence[int]) -> list[np.ndarray]:
+    return np.split(by_tip, np.cumsum(tips_per_tree)[:-1])
 
 
 def _advanced(rows: _Rows, trees: Sequence[_Tree]) -> _Rows:
@@ -244,7 +299,7 @@ def _histograms(
 
     def tally(class_index: int, chosen: np.ndarray, tips: np.ndarray, n_tips: int) -> np.ndarray:
         sums = np.zeros((len(bins), n_tips * n_bins), complex)
-        addends, first_cell = weights[class_index].take(chosen), tips * n_bins
+        addends, first_cell = weights[class_index].take(chosen), tips.astype(np.intp) * n_bins
         for of_feature, bin_no in zip(sums, bins.take(chosen, axis=1)):
             np.add.at(of_feature, first_cell + bin_no, addends)
         return sums.reshape(len(bins), n_tips, n_bins)
@@ -255,12 +310,18 @@ def _histograms(
 
     histograms = []
     for tree in growing:
-        # Most rows share one tip, so its sums are cheaper to get by subtraction.
         tips = tree.tips(bins)
-        fullest = np.bincount(tips).argmax()
-        others = np.flatnonzero(tips != fullest)
-        sums = tally(tree.class_index, others, tips[others], tree.n_tips)
-        sums[:, fullest] = of_all_rows(tree.class_index) - sums.sum(axis=1)
+        if tree.wanted is None:
+            # Most rows share one tip, so its sums are cheaper to get by subtraction.
+            fullest = np.bincount(tips).argmax()
+            others = np.flatnonzero(tips != fullest)
+            sums = tally(tree.class_index, others, tips[others], tree.n_tips)
+            sums[:, fullest] = of_all_rows(tree.class_index) - sums.sum(axis=1)
+        else:
+            numbers = np.full(tree.n_tips, -1)
+            numbers[tree.wanted] = np.arange(len(tree.wanted))
+            chosen = np.flatnonzero((numbers := numbers.take(tips)) >= 0)
+            sums = tally(tree.class_index, chosen, numbers[chosen], len(tree.wanted))
         histograms.append(sums.transpose(1, 0, 2))
     by_tip = np.concatenate(histograms)
     return np.stack([by_tip.real, by_tip.imag], axis=1).astype(np.int64)

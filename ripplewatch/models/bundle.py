@@ -1,12 +1,16 @@
 """The three models that the monitor needs, saved and loaded together."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
-from ripplewatch.models.base import ModelError
+from pyspark.sql import Column
+
+from ripplewatch.models.base import ModelError, scoring_udf
+from ripplewatch.models.cascade import cascade
 from ripplewatch.models.classifier import Classifier
 from ripplewatch.models.detector import Detector
 from ripplewatch.models.regressor import Regressor
+from ripplewatch.operators.features import feature_names
 from ripplewatch.session import concurrently
 from ripplewatch.sources.storage import Folder
 
@@ -25,8 +29,18 @@ class ModelBundle:
     def window(self) -> int:
         return self.detector.baseline.window
 
+    @cached_property
+    def _cascade(self):
+        predict = cascade(self.detector, self.classifier, feature_names(self.window))
+        returns = "anomaly_score double, class_index int, confidence double"
+        return scoring_udf("examine", predict, returns)
+
+    def examine(self, frame: Column) -> Column:
+        """The :func:`.cascade.cascade`'s findings for a struct of unscaled features, or a null."""
+        return self._cascade(*(frame[name] for name in feature_names(self.window)))
+
     @classmethod
     def load(cls, folder: Folder) -> "ModelBundle":
         """Load a model folder, failing at once if any part is missing."""
-        loaders = (partial(kind.load, folder) for kind in (Detector, Classifier, Regressor))
+        loaders = (partial(kind.load_current, folder) for kind in (Detector, Classifier, Regressor))
         return cls(*concurrently(folder.spark, *loaders))

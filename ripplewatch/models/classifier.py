@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplewatch.models.base import ModelError, Trained, scoring_udf
+from ripplewatch.models.base import ModelError, scoring_udf
 from ripplewatch.models.baseline import Baseline
 from ripplewatch.models.forest import Forest
+from ripplewatch.models.stages import Trained
 from ripplewatch.models.store import (
     first_node_id,
     read_nodes,
@@ -30,6 +31,15 @@ def class_margins(forests: Sequence[Forest], matrix: np.ndarray) -> np.ndarray:
     return np.stack([forest.total(matrix) for forest in forests])
 
 
+def diagnoses(forests: Sequence[Forest], matrix: np.ndarray) -> dict[str, np.ndarray]:
+    """The most probable class of each row of a standardized matrix, and its probability."""
+    margins = class_margins(forests, matrix)
+    return {
+        "class_index": margins.argmax(axis=0).astype(np.int32),
+        "confidence": 1 / np.exp(margins - margins.max(axis=0)).sum(axis=0),
+    }
+
+
 @dataclass(eq=False)
 class Classifier(Saved, Trained):
     """Adds the most probable ``fault_type`` and its ``confidence`` to feature rows.
@@ -43,15 +53,7 @@ class Classifier(Saved, Trained):
 
     @cached_property
     def _udf(self):
-        forests = self.forests
-
-        def predict(matrix: np.ndarray) -> dict[str, np.ndarray]:
-            margins = class_margins(forests, matrix)
-            return {
-                "class_index": margins.argmax(axis=0).astype(np.int32),
-                "confidence": 1 / np.exp(margins - margins.max(axis=0)).sum(axis=0),
-            }
-
+        predict = partial(diagnoses, self.forests)
         return scoring_udf("diagnose", predict, "class_index int, confidence double")
 
     def inputs(self, prefix: str = "") -> list[Column]:

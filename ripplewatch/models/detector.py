@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ripplewatch.functions.columns import derive
 from ripplewatch.functions.numeric import double, unit_hash
-from ripplewatch.models.base import ModelError, Trained, Trainer, as_matrix, scoring_udf
-from ripplewatch.models.baseline import Baseline, unscaled
+from ripplewatch.models.base import ModelError, as_matrix, scoring_udf
+from ripplewatch.models.baseline import Baseline
 from ripplewatch.models.forest import Forest
+from ripplewatch.models.stages import Setting, Trained, Trainer
 from ripplewatch.models.store import (
     NODE_COLUMNS,
     first_node_id,
@@ -31,7 +32,7 @@ from ripplewatch.models.versions import Saved
 from ripplewatch.operators.features import MODEL_WINDOW
 from ripplewatch.operators.ordering import exact_quantile
 from ripplewatch.session import concurrently, shuffle_width
-from ripplewatch.sources.storage import Folder, scratch_tables
+from ripplewatch.sources.storage import Folder, materialize, scratch_tables
 
 EULER_GAMMA = 0.5772156649
 TREES_PER_TASK = 10
@@ -121,36 +122,42 @@ class Detector(Saved, Trained):
         return cls(baseline, forest, settings["subsample_size"], settings["score_offset"])
 
 
-@dataclass(eq=False)
 class IsolationForest(Trainer):
-    """Learns a :class:`Detector`, and a baseline unless given, from stored healthy feature rows.
+    """Learns a :class:`Detector` from stored healthy feature rows, or behind a feature scaler.
 
-    ``row_keys`` identify a row. Rows are drawn by a hash of them, so neither row order nor
-    partitioning affects the model.
+    Rows are drawn by a hash of their keys, so neither row order nor partitioning affects the model.
     """
 
-    n_trees: int = 100
-    subsample_size: int = 256
-    contamination: float = 0.01
-    seed: int = 42
-    window: int = MODEL_WINDOW
-    row_keys: Sequence[str] = ("run_id", "seq")
-    baseline: Baseline | None = None
+    n_trees = Setting(100, "the number of trees")
+    subsample_size = Setting(256, "the rows that each tree draws")
+    contamination = Setting(0.01, "the share of the training rows that the detector is to flag")
+    seed = Setting(42, "the seed of the draws and the splits")
+    window = Setting(MODEL_WINDOW, "the features' window, if a baseline has to be learned")
+    row_keys = Setting(("run_id", "seq"), "the columns that identify a row")
+    baseline = Setting(
+        None, "by default the preceding scaler's, or else learned here", Baseline.from_setting
+    )
 
     def _fit(self, dataset: DataFrame) -> Detector:
-        dataset = unscaled(dataset)
-        baseline, n_rows = concurrently(
-            dataset.sparkSession,
-            lambda: self.baseline or Baseline.for_training(dataset, window=self.window),
-            dataset.count,
-        )
-        if n_rows < 2:
-            raise ModelError("an isolation forest needs at least two feature rows")
-        rows = derive(baseline.standardize(dataset), n_rows=f"{n_rows}L", forest_no="0")
-        nodes = self.grow(rows, baseline.features, "forest_no").toArrow()
-        forest = Forest.from_table(nodes, baseline.features)
-        detector = Detector(baseline, forest, min(self.subsample_size, n_rows), offset=0.0)
-        return detector.calibrated(dataset, self.contamination)
+        settings, chained = self.settings, Baseline.applied_to(dataset)
+        given = settings.baseline or chained
+        with scratch_tables(dataset.sparkSession):
+            if chained:
+                # A pipeline hands over an unevaluated plan, and training takes three passes.
+                dataset = materialize(dataset.select(*settings.row_keys, *chained.features))
+            baseline, n_rows = concurrently(
+                dataset.sparkSession,
+                lambda: given or Baseline.for_training(dataset, settings.window),
+                dataset.count,
+            )
+            if n_rows < 2:
+                raise ModelError("an isolation forest needs at least two feature rows")
+            rows = baseline.in_units_of(dataset).standardize(dataset)
+            rows = derive(rows, n_rows=f"{n_rows}L", forest_no="0")
+            nodes = self.grow(rows, baseline.features, "forest_no").toArrow()
+            forest = Forest.from_table(nodes, baseline.features)
+            detector = Detector(baseline, forest, min(settings.subsample_size, n_rows), offset=0.0)
+            return detector.calibrated(dataset, settings.contamination)
 
     def grow(self, rows: DataFrame, features: Sequence[str], group: str) -> DataFrame:
         """The nodes of one forest per ``group``, from standardized rows and the group's ``n_rows``.
@@ -158,12 +165,13 @@ class IsolationForest(Trainer):
         Every tree draws from all rows of its group by a hash of its own. Only the rows whose hash
         is small enough to have a real chance are shuffled.
         """
-        size, seed = self.subsample_size, self.seed
+        settings = self.settings
+        size, seed = settings.subsample_size, settings.seed
         # With this many expected, a tree falls short less often than once in 10^20 draws.
         n_expected = size + 10 * math.sqrt(size) + 100
         drawn = (
-            rows.selectExpr("*", f"explode(sequence(0, {self.n_trees - 1})) AS tree_no")
-            .selectExpr("*", f"{unit_hash(str(seed), 'tree_no', *self.row_keys)} AS draw")
+            rows.selectExpr("*", f"explode(sequence(0, {settings.n_trees - 1})) AS tree_no")
+            .selectExpr("*", f"{unit_hash(str(seed), 'tree_no', *settings.row_keys)} AS draw")
             .where(f"draw * n_rows < {n_expected}")
             .selectExpr(
                 group, f"tree_no DIV {TREES_PER_TASK} AS lot", "tree_no", "draw", *features

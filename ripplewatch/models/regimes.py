@@ -1,6 +1,5 @@
 """Operating regimes: k-means clusters of the standardized sensors."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,11 +10,13 @@ from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import derive, named
 from ripplewatch.functions.numeric import double
-from ripplewatch.models.base import Trained, Trainer, in_fixed_order
+from ripplewatch.models.base import in_fixed_order
 from ripplewatch.models.baseline import Baseline, column_statistics
+from ripplewatch.models.stages import Setting, Trained, Trainer
+from ripplewatch.models.store import read_settings, write_settings
 from ripplewatch.schema import SENSORS
 from ripplewatch.session import concurrently
-from ripplewatch.sources.storage import cached
+from ripplewatch.sources.storage import Folder, cached
 
 CENTRE_DECIMALS = 8
 
@@ -48,8 +49,23 @@ class Regimes(Trained):
         }
         return assigned.groupBy("regime").agg(*named(n_samples="count(*)", **centre))
 
+    def write_tables(self, version: Folder) -> None:
+        write_settings(
+            version,
+            "model_regimes",
+            feature_name=list(self.baseline.features),
+            feature_no=list(range(len(self.baseline.features))),
+            feature_mean=list(self.baseline.means),
+            feature_scale=list(self.baseline.scales),
+            centres=self.centres.T.tolist(),
+        )
+
+    @classmethod
+    def read_tables(cls, version: Folder) -> "Regimes":
+        rows = sorted(read_settings(version, "model_regimes"), key=lambda row: row["feature_no"])
+        return cls(Baseline.from_rows(rows), np.array([row["centres"] for row in rows]).T)
+
 
-@dataclass(eq=False)
 class RegimeFinder(Trainer):
     """Learns :class:`Regimes` with MLlib, from stored or cached samples that have all sensors.
 
@@ -57,25 +73,26 @@ class RegimeFinder(Trainer):
     MLlib's default start favours far-off points, and tends to spend a regime on a few spikes.
     """
 
-    n_regimes: int = 4
-    n_starts: int = 4
-    seed: int = 42
-    row_keys: Sequence[str] = ("device_id", "seq")
+    n_regimes = Setting(4, "the number of clusters")
+    n_starts = Setting(4, "how many times to start afresh")
+    seed = Setting(42, "the seed of the first start")
+    row_keys = Setting(("device_id", "seq"), "the columns that identify a row")
 
     def _fit(self, dataset: DataFrame) -> Regimes:
-        samples = in_fixed_order(dataset, self.row_keys, "there are no samples to cluster")
+        settings = self.settings
+        samples = in_fixed_order(dataset, settings.row_keys, "there are no samples to cluster")
         baseline = Baseline.from_rows(column_statistics(dataset, SENSORS).collect())
         assembler = VectorAssembler(inputCols=list(SENSORS), outputCol="features")
         vectors = assembler.transform(baseline.standardize(samples)).select("features")
 
         def cluster(seed: int) -> tuple[float, list]:
-            trainer = KMeans(k=self.n_regimes, initMode="random", seed=seed, maxIter=100, tol=1e-3)
-            model = trainer.fit(vectors)
+            trainer = KMeans(k=settings.n_regimes, initMode="random", maxIter=100, tol=1e-3)
+            model = trainer.setSeed(seed).fit(vectors)
             # Rounding hides the last bits, which depend on the order in which tasks finish.
             centres = np.round(model.clusterCenters(), CENTRE_DECIMALS)
             return float(np.float32(model.summary.trainingCost)), sorted(centres.tolist())
 
-        seeds = range(self.seed, self.seed + self.n_starts)
+        seeds = range(settings.seed, settings.seed + settings.n_starts)
         with cached(vectors):
             starts = concurrently(dataset.sparkSession, *(partial(cluster, seed) for seed in seeds))
         _, centres = min(starts)

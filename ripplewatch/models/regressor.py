@@ -1,6 +1,5 @@
 """The remaining-life regressor: a random forest from four unscaled features to cycles left."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,8 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ripplewatch.models.base import ModelError, Trained, Trainer, in_fixed_order, scoring_udf
+from ripplewatch.models.base import ModelError, in_fixed_order, scoring_udf
 from ripplewatch.models.forest import MAX_NODES, Forest
+from ripplewatch.models.stages import Setting, Trained, Trainer
 from ripplewatch.models.store import first_node_id, read_nodes, write_nodes
 from ripplewatch.models.versions import Saved
 from ripplewatch.operators.features import LIFE_FEATURES
@@ -70,25 +70,25 @@ class Regressor(Saved, Trained):
         return cls(Forest.from_table(read_nodes(version, "regressor"), LIFE_FEATURES))
 
 
-@dataclass(eq=False)
 class LifeForest(Trainer):
     """Learns a :class:`Regressor` with MLlib, from stored or cached cycles with their ``rul``."""
 
-    n_trees: int = 100
-    max_depth: int = 10
-    seed: int = 42
-    n_bins: int = 64
-    row_keys: Sequence[str] = ("life_id", "cycle_id")
+    n_trees = Setting(100, "the number of trees")
+    max_depth = Setting(10, "the most splits on a path")
+    seed = Setting(42, "the seed of the bootstrap draws")
+    n_bins = Setting(64, "the ranges per feature between which a split is sought")
+    row_keys = Setting(("life_id", "cycle_id"), "the columns that identify a row")
 
     def _fit(self, dataset: DataFrame) -> Regressor:
-        cycles = in_fixed_order(dataset, self.row_keys, "there are no cycles to train on")
+        settings = self.settings
+        cycles = in_fixed_order(dataset, settings.row_keys, "there are no cycles to train on")
         vectors = VectorAssembler(inputCols=list(LIFE_FEATURES), outputCol="features")
         trainer = RandomForestRegressor(
             labelCol="rul",
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            maxBins=self.n_bins,
-            seed=self.seed,
+            numTrees=settings.n_trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.n_bins,
+            seed=settings.seed,
             featureSubsetStrategy="all",
             # Tasks then remember each row's node, and need not be sent the growing trees.
             cacheNodeIds=True,

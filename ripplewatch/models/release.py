@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
 from ripplewatch.models.base import ModelError
+from ripplewatch.models.chains import fingerprint
 from ripplewatch.models.versions import Saved, Versions
 from ripplewatch.session import concurrently
 from ripplewatch.sources.storage import Folder
@@ -23,12 +24,9 @@ def release(folder: Folder, *models: Saved, rescoring: DataFrame | None = None)
     if [model.contents for model in models] != [copy.contents for copy in reloaded]:
         raise ModelError(f"the models saved in {folder.path} differ when reloaded")
 
-    def fingerprint(some: list[Saved]) -> int | None:
-        scored = PipelineModel([model for model in some if isinstance(model, Transformer)])
-        return scored.transform(rescoring).selectExpr("bit_xor(xxhash64(*))").first()[0]
-
     if rescoring is not None:
-        checks = (partial(fingerprint, some) for some in (models, reloaded))
+        stages = ([m for m in some if isinstance(m, Transformer)] for some in (models, reloaded))
+        checks = (partial(fingerprint, PipelineModel(some), rescoring) for some in stages)
         before, after = concurrently(folder.spark, *checks)
         if before != after:
             raise ModelError(f"the models in {folder.path} predict differently when reloaded")

@@ -1,7 +1,6 @@
 """Choosing between remaining-life models: by cross-validation, or one against another."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +35,7 @@ def cross_validate_depths(
     def evaluate(fold: int) -> DataFrame:
         n_train = sum(size.n for size in sizes if size.fold != fold)
         mean_rul = sum(size.total for size in sizes if size.fold != fold) / n_train
-        deepest = replace(trainer, max_depth=max(depths)).fit(folded.where(f"fold != {fold}"))
+        deepest = trainer.fit(folded.where(f"fold != {fold}"), {trainer.max_depth: max(depths)})
         errors = {f"error_{d}": _errors(Regressor(deepest.forest.cut_at(d))) for d in depths}
         shared = f"{fold}, {n_train}L, count(*), avg(abs(rul - {double(mean_rul)}))"
         rows = ", ".join(f"{depth}, {shared}, avg(error_{depth})" for depth in depths)

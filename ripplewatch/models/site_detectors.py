@@ -72,15 +72,16 @@ class SiteDetectors:
         A site with fewer training rows than one tree draws gets no detector.
         """
         statistics = settled(column_statistics(features.where("is_training"), FEATURES, ["site"]))
-        scaler = materialize(statistics.where(f"n_rows >= {trainer.subsample_size}"))
-        rows = _standardized(features, scaler, trainer.row_keys)
+        settings = trainer.settings
+        scaler = materialize(statistics.where(f"n_rows >= {settings.subsample_size}"))
+        rows = _standardized(features, scaler, settings.row_keys)
         nodes = materialize(trainer.grow(rows.where("is_training"), FEATURES, "site"))
-        raw = _raw_scores(rows, nodes, trainer.row_keys)
+        raw = _raw_scores(rows, nodes, settings.row_keys)
         training = raw.where("is_training")
-        lowest = exact_quantile(training, ["site"], "raw_score", trainer.contamination)
+        lowest = exact_quantile(training, ["site"], "raw_score", settings.contamination)
         offsets = materialize(lowest.selectExpr("site", "quantile AS score_offset"))
         detectors = cls(scaler, nodes, offsets)
-        return detectors, detectors._flagged(raw, trainer.row_keys)
+        return detectors, detectors._flagged(raw, settings.row_keys)
 
 
 def _path(folder: Folder, table: str) -> str:

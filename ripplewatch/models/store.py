@@ -5,6 +5,7 @@
 ``model_nodes``        the nodes of all trees, told apart by ``model_name``
 ``model_detector``     the detector's subsample size and score offset
 ``model_labels``       the classifier's label encoding
+``model_regimes``      each sensor's scaling, and its value at the centre of every regime
 ====================== ====================================================================
 
 Each is a Parquet table, so models can be inspected with SQL and do not depend on a library's

@@ -30,13 +30,13 @@ class Saved:
     def read_tables(cls, version: Folder) -> Self:
         raise NotImplementedError
 
-    def save(self, folder: Folder) -> None:
+    def deploy(self, folder: Folder) -> None:
         """Add a version of this model to ``folder``, and make it the current one."""
         versions = Versions(folder, type(self))
         versions.promote(versions.add(self))
 
     @classmethod
-    def load(cls, folder: Folder) -> Self:
+    def load_current(cls, folder: Folder) -> Self:
         """The current model of this kind, failing at once if any of its tables is missing."""
         versions = Versions(folder, cls)
         return cls.read_tables(versions.location(versions.current))

@@ -59,40 +59,41 @@ def with_model_inputs(
     )
 
 
-def with_verdicts(inputs: DataFrame, models: ModelBundle) -> DataFrame:
+def with_verdicts(inputs: DataFrame, models: ModelBundle, name_faults: bool = True) -> DataFrame:
     """Add the verdict to rows from :func:`with_model_inputs`.
 
-    The decision is made on the unrounded score. ``likely_class`` is the classifier's opinion
-    whatever the status. The three models run in one Python stage, and Spark leaves out any whose
-    result the job does not select.
+    The decision is made on the unrounded score, and the classifier sees only the anomalous rows.
+    Without ``name_faults`` it sees none, and there is no ``fault_type`` or ``confidence``. All
+    models run in one Python stage, which leaves out the regressor if its result is not selected.
     """
-    rows = inputs.withColumns(
-        {
-            "_score": models.detector.anomaly_score("scored."),
-            "_diagnosis": models.classifier.diagnosis("scored."),
-            "_life": models.regressor.estimate(),
-        }
-    )
-    rows = rows.withColumn("likely_class", models.classifier.decode("_diagnosis.class_index"))
 
     def by_status(healthy: str, faulty: str, buffering: str = "NULL") -> str:
-        return f"IF(is_ready, IF(_score < 0, {faulty}, {healthy}), {buffering})"
-
-    return derive(
-        rows,
+        return f"IF(is_ready, IF(_found.anomaly_score < 0, {faulty}, {healthy}), {buffering})"
+
+    if name_faults:
+        found = models.examine(F.when(F.col("is_ready"), F.col("scored")))
+    else:
+        found = F.struct(models.detector.anomaly_score("scored.").alias("anomaly_score"))
+    rows = derive(
+        inputs.withColumns({"_found": found, "_life": models.regressor.estimate()}),
         status=by_status(f"'{HEALTHY}'", f"'{FAULT}'", f"'{BUFFERING}'"),
         color=by_status("'green'", "'red'", "'gray'"),
-        anomaly_score=f"IF(is_ready, {round_half_even('_score', 3)}, NULL)",
-        fault_type=by_status("'None'", "likely_class"),
-        confidence=by_status("NULL", round_half_even("_diagnosis.confidence", 2)),
-        rul_prediction=f"IF(is_ready, {round_half_even('_life.rul_prediction', 1)}, NULL)",
-    ).drop("_score", "_diagnosis", "_life")
+        anomaly_score=f"IF(is_ready, {round_half_even('_found.anomaly_score', 3)}, NULL)",
+    )
+    if name_faults:
+        rows = derive(
+            rows.withColumn("fault_type", models.classifier.decode("_found.class_index")),
+            fault_type=by_status("'None'", "fault_type"),
+            confidence=by_status("NULL", round_half_even("_found.confidence", 2)),
+        )
+    life = f"IF(is_ready, {round_half_even('_life.rul_prediction', 1)}, NULL)"
+    return derive(rows, rul_prediction=life).drop("_found", "_life")
 
 
-def monitor(series: Series, models: ModelBundle) -> Series:
+def monitor(series: Series, models: ModelBundle, name_faults: bool = True) -> Series:
     """Add a verdict to every sample of series that overlap by a buffer."""
     inputs = with_model_inputs(series, models.window).own()
-    return inputs.apply(lambda rows: with_verdicts(rows, models))
+    return inputs.apply(lambda rows: with_verdicts(rows, models, name_faults))
 
 
 def buffered_series(rows: DataFrame, key: str = "device_id") -> Series:

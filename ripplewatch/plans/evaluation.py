@@ -48,10 +48,10 @@ def anomaly_threshold(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    contamination: float = IsolationForest.contamination,
+    contamination: float = IsolationForest.contamination.default,
 ) -> DataFrame:
     """Find the detector offset that flags 1% of today's healthy bench data, and compare counts."""
-    detector = Detector.load(deployed(spark, data_dir, model_dir))
+    detector = Detector.load_current(deployed(spark, data_dir, model_dir))
     scored = detector.transform(healthy_features(spark, data_dir, detector.baseline.window))
     scores = materialize(scored.select("raw_score"))
     offset = exact_quantile(scores, [], "raw_score", contamination).select("quantile").scalar()
@@ -74,7 +74,7 @@ def anomaly_threshold_approx(
 
     One pass builds a mergeable sketch whose rank error is a ten-thousandth.
     """
-    detector = Detector.load(deployed(spark, data_dir, model_dir))
+    detector = Detector.load_current(deployed(spark, data_dir, model_dir))
     scored = detector.transform(fleet_features(spark, data_dir, window=detector.baseline.window))
     shares = ", ".join(double(per_mille / 1000) for per_mille in per_milles)
     offsets = f"percentile_approx(raw_score, array({shares}), 10000)"
@@ -86,14 +86,14 @@ def anomaly_threshold_approx(
 
 def detection_rate(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure the share of the fault runs that the detector flags, per label and overall."""
-    detector = Detector.load(deployed(spark, data_dir, model_dir))
+    detector = Detector.load_current(deployed(spark, data_dir, model_dir))
     labelled = labelled_features(spark, data_dir, detector.baseline.window)
     return flag_rates(detector.transform(labelled))
 
 
 def detector_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure how well the score separates each label from healthy data, whatever the threshold."""
-    detector = Detector.load(deployed(spark, data_dir, model_dir))
+    detector = Detector.load_current(deployed(spark, data_dir, model_dir))
     labelled, healthy = concurrently(
         spark,
         lambda: labelled_features(spark, data_dir, detector.baseline.window),
@@ -105,7 +105,7 @@ def detector_auc(spark: SparkSession, data_dir: str, model_dir: str | None = Non
 def _classifier_and_rows(
     spark: SparkSession, data_dir: str, model_dir: str | None
 ) -> tuple[Classifier, DataFrame]:
-    classifier = Classifier.load(deployed(spark, data_dir, model_dir))
+    classifier = Classifier.load_current(deployed(spark, data_dir, model_dir))
     return classifier, labelled_features(spark, data_dir, classifier.baseline.window)
 
 
@@ -135,7 +135,7 @@ def rul_holdout_metrics(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Report the remaining-life model's mean absolute error and R squared on the held-out lives."""
-    regressor = Regressor.load(deployed(spark, data_dir, model_dir))
+    regressor = Regressor.load_current(deployed(spark, data_dir, model_dir))
     held_out = split_cycles(spark, data_dir).where(f"split = '{HOLDOUT}'")
     return life_errors(regressor.transform(held_out)).select("n_lives", "n_cycles", "mae", "r2")
 
@@ -144,7 +144,7 @@ def rul_error_by_horizon(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Show how the remaining-life model's error and optimism change as failure comes closer."""
-    regressor = Regressor.load(deployed(spark, data_dir, model_dir))
+    regressor = Regressor.load_current(deployed(spark, data_dir, model_dir))
     predicted = regressor.transform(usable(life_cycles(spark, data_dir)))
     banded = derive(predicted, horizon_from=f"rul - rul % {HORIZON_BAND}")
     bands = life_errors(banded, ["horizon_from"])
@@ -161,8 +161,10 @@ def life_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = No
     return warning_leads(with_rul(monitor(lives, models)))
 
 
-def _labelled_verdicts(spark: SparkSession, data_dir: str, model_dir: str | None) -> Series:
-    verdicts = monitor(*fleet_and_models(spark, data_dir, model_dir, *PROBES))
+def _labelled_verdicts(
+    spark: SparkSession, data_dir: str, model_dir: str | None, name_faults: bool = True
+) -> Series:
+    verdicts = monitor(*fleet_and_models(spark, data_dir, model_dir, *PROBES), name_faults)
     devices = register(spark, data_dir, *NOMINAL_RESISTANCES)
     return verdicts.apply(lambda rows: with_rule_label(with_register(rows, devices)))
 
@@ -176,4 +178,4 @@ def threshold_vs_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Compare the monitor with the plain temperature alarm that it replaces, per true condition."""
-    return alarm_agreement(_labelled_verdicts(spark, data_dir, model_dir).rows)
+    return alarm_agreement(_labelled_verdicts(spark, data_dir, model_dir, name_faults=False).rows)

@@ -12,6 +12,7 @@ from ripplewatch.models.baseline import (
 )
 from ripplewatch.models.versions import Versions
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
+from ripplewatch.operators.episodes import with_run_numbers
 from ripplewatch.operators.features import (
     BUFFER_SIZE,
     DEFAULT_WINDOW,
@@ -27,6 +28,8 @@ from ripplewatch.operators.features import (
 )
 from ripplewatch.operators.joins import lookup
 from ripplewatch.operators.labels import encode_labels
+from ripplewatch.operators.series import Series
+from ripplewatch.operators.spectra import Spectrum
 from ripplewatch.plans.inputs import (
     fault_runs,
     fleet_features,
@@ -86,6 +89,19 @@ def buffer_rul_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return warm.rows.select(*SAMPLE_KEYS, "n_buffered", *LIFE_FEATURES)
 
 
+def ripple_spectrum(
+    spark: SparkSession, data_dir: str, frame: int = Spectrum.frame, band_hz: int = Spectrum.band_hz
+) -> DataFrame:
+    """Split each run's ripple fluctuation into frequency bands, to tell drift from oscillation.
+
+    Powers are in square millivolts, averaged over all gapless frames of the run.
+    """
+    samples = with_run_numbers(fleet_series(spark, data_dir, "elapsed_s", "v_ripple_pkpk")).to_df()
+    stored = materialize(samples.select(*SAMPLE_KEYS, "run_no", "v_ripple_pkpk"))
+    runs = Series.split(stored, ["device_id", "run_no"], overlap=frame - 1).spread()
+    return Spectrum(frame, band_hz).of(runs, "v_ripple_pkpk * 1000")
+
+
 def scaler_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the healthy baseline: each feature's mean and spread over the healthy bench runs."""
     statistics = column_statistics(healthy_features(spark, data_dir), feature_names())

@@ -17,6 +17,7 @@ from ripplewatch.operators.features import (
 )
 from ripplewatch.operators.monitor import STATUS_COUNTS, monitor, with_model_inputs, with_verdicts
 from ripplewatch.operators.ordering import last_rows, newest_rows, top_rows
+from ripplewatch.operators.summaries import rolled_up, site_day_summaries
 from ripplewatch.plans.inputs import (
     deployed,
     fleet_and_models,
@@ -99,7 +100,8 @@ def site_health_daily(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Count verdicts and affected devices per site and day of arrival."""
-    verdicts = monitor(*fleet_and_models(spark, data_dir, model_dir, "received_at")).rows
+    series, models = fleet_and_models(spark, data_dir, model_dir, "received_at")
+    verdicts = monitor(series, models, name_faults=False).rows
     per_device = named(seq="min(seq)", **STATUS_COUNTS, min_rul="min(rul_prediction)")
     dated = derive(verdicts, received_on="to_date(received_at)")
     days = dated.groupBy("device_id", "received_on").agg(*per_device)
@@ -114,6 +116,19 @@ def site_health_daily(
     return located.groupBy("site", "received_on").agg(*per_site)
 
 
+def faulty_device_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Estimate the distinct reporting and faulty devices per week, site and fleet.
+
+    One summary per site and day is written to ``site_days``, and every level comes from that table.
+    """
+    series, models = fleet_and_models(spark, data_dir, model_dir, "received_at")
+    verdicts = monitor(series, models, name_faults=False).rows
+    summaries = site_day_summaries(verdicts, register(spark, data_dir, "site"))
+    return rolled_up(publish(summaries, Folder.or_scratch(spark, output_dir), "site_days"))
+
+
 def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each site's operating envelope: the 1st, 50th and 99th percentile of every sensor.
 
@@ -136,7 +151,7 @@ def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Track, day by day, how far each feature has moved from the deployed models' baseline."""
-    baseline = Baseline.load(deployed(spark, data_dir, model_dir))
+    baseline = Baseline.load_current(deployed(spark, data_dir, model_dir))
     features = fleet_features(spark, data_dir, "received_at", window=baseline.window)
     dated = derive(features, received_on="to_date(received_at)")
     return drift_by_group(dated, baseline, ["received_on"])
@@ -154,6 +169,6 @@ def ripple_drift_onset(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Date the start of each device's upward ripple drift, with a test that lone spikes pass."""
-    baseline = Baseline.load(deployed(spark, data_dir, model_dir))
+    baseline = Baseline.load_current(deployed(spark, data_dir, model_dir))
     series = fleet_series(spark, data_dir, "v_ripple_pkpk")
     return cusum_alarms(series, baseline.z_scores()["v_ripple_pkpk"])

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplewatch.functions.columns import named
+from ripplewatch.functions.columns import derive, named
+from ripplewatch.functions.numeric import round_half_even
 from ripplewatch.models.baseline import Baseline, column_statistics
+from ripplewatch.models.regressor import Regressor
 from ripplewatch.models.weibull import fit_weibull
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
 from ripplewatch.operators.features import LIFE_FEATURES
@@ -15,12 +17,15 @@ from ripplewatch.operators.lifecycle import (
     ripple_trends,
     split_lives,
     survival_curve,
+    usable,
     with_bursts,
     with_split,
 )
 from ripplewatch.operators.neighbors import nearest_neighbors
+from ripplewatch.operators.replacement import MAX_RUL_LIMIT, replacement_outcomes
 from ripplewatch.plans.inputs import (
     CheckFailed,
+    deployed,
     fleet_series,
     life_cycles,
     life_rows,
@@ -85,6 +90,24 @@ def life_survival_curve(
     return survival_curve(publish(lives, Folder.or_scratch(spark, output_dir), "lifetimes"))
 
 
+def replacement_policy_backtest(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, max_limit: int = MAX_RUL_LIMIT
+) -> DataFrame:
+    """Show, for each remaining-life limit, the failures prevented and the life wasted by it.
+
+    Only lives that ran to failure count, and predictions are rounded as the monitor shows them.
+    """
+    regressor, cycles, failed = concurrently(
+        spark,
+        lambda: Regressor.load_current(deployed(spark, data_dir, model_dir)),
+        lambda: usable(life_cycles(spark, data_dir)),
+        lambda: materialize(lifetimes(life_summary(spark, data_dir)).where("NOT is_censored")),
+    )
+    shown = round_half_even("rul_prediction", 1)
+    predicted = derive(regressor.transform(cycles), rul_prediction=shown)
+    return replacement_outcomes(predicted, failed, max_limit)
+
+
 def degradation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each unit's ripple growth, and project when ripple reaches four times its start."""
     return ripple_trends(life_series(spark, data_dir, "v_ripple_pkpk"))

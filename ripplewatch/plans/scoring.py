@@ -49,7 +49,7 @@ def batch_monitor(
 
 def anomaly_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every fleet feature row with the detector; below zero is anomalous."""
-    detector = Detector.load(deployed(spark, data_dir, model_dir))
+    detector = Detector.load_current(deployed(spark, data_dir, model_dir))
     scored = detector.transform(fleet_features(spark, data_dir, window=detector.baseline.window))
     return scored.select(*SAMPLE_KEYS, "raw_score", "anomaly_score", "anomaly_flag")
 
@@ -58,14 +58,14 @@ def fault_predictions(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Name the most probable class of every fleet feature row, whether anomalous or not."""
-    classifier = Classifier.load(deployed(spark, data_dir, model_dir))
+    classifier = Classifier.load_current(deployed(spark, data_dir, model_dir))
     features = fleet_features(spark, data_dir, window=classifier.baseline.window)
     return classifier.transform(features).select(*SAMPLE_KEYS, "fault_type", "confidence")
 
 
 def rul_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimate the cycles left at every sample, with the trees' spread as a measure of doubt."""
-    regressor = Regressor.load(deployed(spark, data_dir, model_dir))
+    regressor = Regressor.load_current(deployed(spark, data_dir, model_dir))
     estimated = regressor.transform(usable(buffer_rul_features(spark, data_dir)))
     return estimated.select(*SAMPLE_KEYS, "rul_prediction", "rul_spread")
 
@@ -102,7 +102,8 @@ def csv_replay_check(
     started = time.monotonic()
     samples = capture_samples(checked_lines(uploads))
     samples = samples.selectExpr("file_id", "line_no AS seq", *SENSORS)
-    verdicts = monitor(buffered_series(materialize(samples), "file_id"), models).rows
+    series = buffered_series(materialize(samples), "file_id")
+    verdicts = monitor(series, models, name_faults=False).rows
     tally = named(
         n_samples="count(*)",
         **STATUS_COUNTS,
@@ -181,17 +182,17 @@ def staged_scoring(
     """
     output, kinds = Folder.or_scratch(spark, output_dir), (Baseline, Detector, Classifier)
     models, source = output / "models", deployed(spark, data_dir, model_dir)
-    for model in [kind.load(source) for kind in kinds]:
+    for model in [kind.load_current(source) for kind in kinds]:
         versions = Versions(models, type(model))
         versions.promote(versions.add(model), verify=False)
 
-    transformer = FeatureTransformer.load(models)
+    transformer = FeatureTransformer.load_current(models)
     features = transformer.transform(read_telemetry(spark, data_dir, *SENSORS))
     features = features.select(*SAMPLE_KEYS, *feature_names(transformer.baseline.window))
     features = publish(features, output, "standardized_features")
 
-    classifier = Classifier.load(models)
-    scored = classifier.transform(Detector.load(models).transform(features))
+    classifier = Classifier.load_current(models)
+    scored = classifier.transform(Detector.load_current(models).transform(features))
     diagnosis = ("class_index", "fault_type", "confidence")
     return scored.withColumn("class_index", classifier.encode("fault_type")).selectExpr(
         *features.columns,
@@ -210,8 +211,9 @@ def fault_explanations(
     """
     series, models = fleet_and_models(spark, data_dir, model_dir)
     inputs = with_model_inputs(series, models.window).where("is_ready")
-    red = inputs.apply(lambda rows: with_verdicts(rows, models)).where(f"status = '{FAULT}'")
     # Only the detector has to see every sample. The fault is named for the latest one alone.
+    judged = inputs.apply(lambda rows: with_verdicts(rows, models, name_faults=False))
+    red = judged.where(f"status = '{FAULT}'")
     latest = last_rows(red.apply(lambda rows: rows.select(*inputs.rows.columns)))
     explained = with_contributions(with_verdicts(latest, models), models.classifier, "scored.")
 

@@ -1,5 +1,7 @@
 """Training the models, testing them on units that they never saw, and saving them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ripplewatch.functions.columns import derive, named
@@ -7,6 +9,7 @@ from ripplewatch.models.base import ModelError
 from ripplewatch.models.baseline import Baseline
 from ripplewatch.models.boosting import BoostedTrees
 from ripplewatch.models.bundle import ModelBundle
+from ripplewatch.models.chains import ChainFolder, best_trial, detector_chain, try_windows
 from ripplewatch.models.detector import IsolationForest
 from ripplewatch.models.regimes import RegimeFinder
 from ripplewatch.models.regressor import LifeForest, Regressor
@@ -23,20 +26,27 @@ from ripplewatch.operators.metrics import class_report, flag_rates, life_errors
 from ripplewatch.operators.monitor import VERDICT_COLUMNS, buffered_series, monitor
 from ripplewatch.plans.inputs import (
     NOMINAL_RESISTANCES,
+    fault_runs,
     fleet_features,
     fleet_samples,
     healthy_features,
+    healthy_runs,
     labelled_features,
     register,
     split_cycles,
 )
 from ripplewatch.schema import PROBES, SENSORS
-from ripplewatch.session import concurrently
+from ripplewatch.session import concurrently, small_table
 from ripplewatch.sources.storage import Folder, materialize, publish, report
 from ripplewatch.sources.tables import read_telemetry
 
 TUNING_DEPTHS = (4, 7, 10)
 TUNING_FOLDS = 5
+TUNING_WINDOWS = (5, 10, 15)
+_TRIAL_COLUMNS = (
+    "window_size int, n_train bigint, n_holdout bigint, n_faulty bigint,"
+    " false_alarm_rate double, detection_rate double, auc double, is_best boolean"
+)
 
 
 def isolation_forest_fit(
@@ -95,17 +105,14 @@ def train_and_monitor(
 def _train_health_models(
     spark: SparkSession, data_dir: str, models: Folder, overlap_rounds: bool, rescore: bool = False
 ) -> DataFrame:
-    healthy, labelled = concurrently(
+    chain, labelled = concurrently(
         spark,
-        lambda: materialize(healthy_features(spark, data_dir)),
+        lambda: detector_chain().fit(healthy_runs(spark, data_dir)),
         lambda: materialize(labelled_features(spark, data_dir)),
     )
-    baseline = Baseline.for_training(healthy)
-    detector, classifier = concurrently(
-        spark,
-        lambda: IsolationForest(baseline=baseline).fit(healthy),
-        lambda: BoostedTrees(baseline, overlap=overlap_rounds).fit(labelled),
-    )
+    transformer, detector = chain.stages
+    baseline = transformer.baseline
+    classifier = BoostedTrees(baseline, overlap=overlap_rounds).fit(labelled)
     _, detector, classifier = release(
         models, baseline, detector, classifier, rescoring=labelled if rescore else None
     )
@@ -174,6 +181,33 @@ def rul_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate_depths(cycles, LifeForest(), TUNING_DEPTHS, TUNING_FOLDS)
 
 
+def feature_window_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    windows: Sequence[int] = TUNING_WINDOWS,
+) -> DataFrame:
+    """Choose the feature window by training the chain from samples to detector once for each.
+
+    The first 80% of the healthy runs train. A chain is judged by how well it tells the faulty rows
+    of the fault runs from the other healthy runs. The best one is saved as a ``PipelineModel``
+    under ``chain_versions``, with the comparison in its table ``trials``.
+    """
+    healthy = healthy_runs(spark, data_dir)
+    runs = materialize(split_in_order(healthy.select("run_id").distinct(), ["run_id"], "run_no"))
+    sided = materialize(lookup(healthy, runs, ["run_id"], spread_by=["seq"]))
+    train, holdout = (sided.where(f"split = '{side}'") for side in (TRAIN, HOLDOUT))
+    faults = derive(fault_runs(spark, data_dir), is_faulty=f"fault_label != '{NO_FAULT}'")
+
+    trials = try_windows(train, holdout, faults, sorted(set(windows)), "run_id")
+    best = best_trial(trials)
+    table = small_table(spark, [(*trial[:-1], trial is best) for trial in trials], _TRIAL_COLUMNS)
+    if best is None:
+        return table
+    saved = ChainFolder(Folder.or_scratch(spark, model_dir)).deploy(best.chain, holdout)
+    return report(table.coalesce(1), saved, "trials")
+
+
 def rul_retrain_and_promote(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -185,8 +219,8 @@ def rul_retrain_and_promote(
     models = Folder.or_scratch(spark, model_dir)
     versions = Versions(models, Regressor)
     if not versions.has_current:
-        Regressor.load(Folder(spark, data_dir)).save(models)
-    incumbent = Regressor.load(models)
+        Regressor.load_current(Folder(spark, data_dir)).deploy(models)
+    incumbent = Regressor.load_current(models)
 
     train, holdout = _sides(split_cycles(spark, data_dir))
     candidate = LifeForest().fit(train)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DoubleType,
@@ -98,6 +99,13 @@ TABLES = {
     ),
     "model_detector": _schema(subsample_size=LongType(), score_offset=DoubleType()),
     "model_labels": _schema(fault_label=StringType(), class_index=IntegerType()),
+    "model_regimes": _schema(
+        feature_name=StringType(),
+        feature_no=IntegerType(),
+        feature_mean=DoubleType(),
+        feature_scale=DoubleType(),
+        centres=ArrayType(DoubleType()),
+    ),
 }
 
 

@@ -102,8 +102,8 @@ def test_the_baseline_uses_the_population_deviation_and_one_for_a_constant(spark
 def test_a_saved_transformer_keeps_its_window_and_feature_order(spark, folder):
     samples = _device(spark, [math.sqrt(n) for n in range(1, 30)])
     fitted = FeatureScaler().fit(samples)
-    fitted.save(folder)
-    reloaded = FeatureTransformer.load(folder)
+    fitted.deploy(folder)
+    reloaded = FeatureTransformer.load_current(folder)
     assert reloaded.baseline == fitted.baseline
     assert reloaded.baseline.features == feature_names(5)
     summary = ("count(*)", "avg(v_out_std_5)", "stddev_pop(v_out_std_5)")

@@ -43,7 +43,7 @@ def test_reports_score_each_sample_once_and_never_in_a_single_task(spark, medium
 
 def test_models_whose_results_are_not_used_are_not_run(spark, medium_dir):
     plan = physical_plan(threshold_vs_model(spark, medium_dir))
-    assert set(re.findall(r"\b(isolate|diagnose|estimate_life)\(", plan)) == {"isolate"}
+    assert set(re.findall(r"\b(isolate|diagnose|examine|estimate_life)\(", plan)) == {"isolate"}
 
 
 def test_a_limit_per_device_is_applied_before_the_shuffle(spark, medium_dir):

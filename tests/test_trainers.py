@@ -197,7 +197,7 @@ def test_each_site_gets_the_detector_that_it_would_get_alone(cramped, monkeypatc
     detectors, scored = SiteDetectors.fit_and_score(rows, trainer)
     detectors.save(Folder(cramped, tmp_path))
     reloaded = SiteDetectors.load(Folder(cramped, tmp_path))
-    assert_same_rows(reloaded.score(rows, trainer.row_keys), scored)
+    assert_same_rows(reloaded.score(rows, trainer.settings.row_keys), scored)
 
     columns = ("seq", "anomaly_score", "anomaly_flag")
     for name in ("large", "Ölby "):

@@ -204,7 +204,7 @@ def test_a_model_is_released_only_if_it_reloads_unchanged(models, folder):
     with pytest.raises(ModelError, match="differ when reloaded"):
         release(folder, Lossy(shallow))
     assert Versions(folder, Lossy).current == 0
-    assert Regressor.load(folder).contents == Regressor(shallow).contents
+    assert Regressor.load_current(folder).contents == Regressor(shallow).contents
 
 
 def test_training_fails_when_one_side_of_the_split_is_empty(spark, rough_dir, tmp_path):

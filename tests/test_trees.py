@@ -149,7 +149,7 @@ def test_each_latest_fault_is_explained_from_the_row_that_was_scored(
 
 def test_saved_models_give_the_same_verdicts(spark, models, folder, rough_dir):
     for model in (models.detector, models.classifier, models.regressor):
-        model.save(folder)
+        model.deploy(folder)
     assert_same_rows(
         batch_monitor(spark, rough_dir, model_dir=folder.path), batch_monitor(spark, rough_dir)
     )
@@ -172,14 +172,14 @@ def test_trees_are_not_loaded_against_another_baseline(models, folder):
     replace(models.classifier.baseline, means=(0.0,) * 18).write_tables(folder)
     models.classifier.write_tables(folder)
     with pytest.raises(ModelError, match="another baseline"):
-        Classifier.load(folder)
+        Classifier.load_current(folder)
 
 
 def test_saving_one_model_never_breaks_the_others(small_dir, models, folder):
     copy_models(small_dir, folder.path)
     shifted = replace(models.detector.baseline, means=(0.0,) * 18)
-    replace(models.detector, baseline=shifted).save(folder)
-    replace(shifted, scales=(1.0,) * 18).save(folder)
+    replace(models.detector, baseline=shifted).deploy(folder)
+    replace(shifted, scales=(1.0,) * 18).deploy(folder)
     loaded = ModelBundle.load(folder)
     assert loaded.detector.baseline == shifted
     assert loaded.classifier.baseline == models.classifier.baseline
