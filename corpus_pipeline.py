@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder. All
-but the last return rows with the columns of ``documents``.
+but the last return rows with the columns of ``documents``, and with any others that came in,
+whatever their names. Texts of any length are processed whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,25 +38,40 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    A null id comes last, hashes break ties, and of repeated rows one stays. Null texts and texts
+    without words are copies of nothing, so they all stay.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occurred before, and drop the documents that have no text left."""
+    """Cut out the passages that occurred before, and drop the documents that have no text left.
+
+    Null and empty texts therefore go. Rows that share an id, repeated ones too, are tied and take
+    nothing from each other; a null id comes last.
+    """
     use_small_batches(spark)
     return _with_true_length(remove_repeated_spans(docs).where("text != ''"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and credentials with marks. Every document stays."""
+    """Replace personal data and credentials with marks.
+
+    Every row is judged alone and stays, repeated ones too, and a null text stays null.
+    """
     use_small_batches(spark)
     return _with_true_length(mask_personal_data(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them: one row per sequence, with its ids and documents."""
+    """Tokenize the documents and pack them: one row per sequence, with its ids and documents.
+
+    A null or empty text is just its end id. Every row is packed, whatever its id, repeated ones
+    too. A long text is cut into pieces, and other columns are left behind.
+    """
     use_small_batches(spark)
     tokenizer = DocumentTokenizer(spark, tokenizer_file(WORD_TOKENIZER), PACKING_END_ID)
     return assemble_sequences(pack_pieces(cut_into_pieces(tokenizer.tokenize(docs))))

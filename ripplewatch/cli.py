@@ -10,6 +10,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from ripplewatch.plans import (
+    context,
     electrical,
     evaluation,
     features,
@@ -23,7 +24,9 @@ from ripplewatch.plans import (
 from ripplewatch.session import session_builder
 from ripplewatch.streaming.runner import Feed
 
-_MODULES = (ingest, features, electrical, lives, training, scoring, evaluation, fleet, live)
+_MODULES = (
+    ingest, features, electrical, lives, training, scoring, evaluation, fleet, context, live
+)
 _HELP = {
     "data_dir": "folder with the input tables",
     "output_dir": "folder for the job's tables",

@@ -58,7 +58,7 @@ class Cuts:
     has_flood: bool = False
     """Whether the copies of some single place would fill a block on their own."""
     is_listed: bool = True
-    """False if the blocks were computed from row numbers, and ``starts`` does not list them."""
+    """False if the blocks were cut in another order, so that ``starts`` does not list them."""
 
     @classmethod
     def choose(

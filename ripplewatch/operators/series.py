@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripplewatch.functions.columns import derive, named
-from ripplewatch.operators.cuts import BLOCK, BORROWED, MIN_BLOCK_ROWS, Cuts, block_rows
+from ripplewatch.operators.cuts import BLOCK, BORROWED, MIN_BLOCK_ROWS, Cuts
 from ripplewatch.operators.deliveries import clean_readings, drop_repeats
 from ripplewatch.session import on_all_cores
 from ripplewatch.sources.storage import materialize
@@ -91,20 +91,6 @@ class Series:
         cuts = Cuts(tuple(keys), ("seq",))
         return cls(cuts.assign(rows), cuts, overlap=sys.maxsize)
 
-    @classmethod
-    def by_number(
-        cls, rows: DataFrame, like: Cuts, number: str, overlap: int, min_block_rows: int
-    ) -> "Series":
-        """Series whose rows carry a gapless ``number``, which places the blocks without a scan.
-
-        They have the keys and at most the size of ``like``, and serve for frames only.
-        """
-        size = block_rows(rows, like.n_rows, min_block_rows)
-        blocks = f"sequence({number} DIV {size}, ({number} + {overlap}) DIV {size})"
-        tagged = rows.selectExpr("*", f"posexplode_outer({blocks}) AS (_copy_no, {BLOCK})")
-        tagged = tagged.selectExpr("* EXCEPT (_copy_no)", f"_copy_no > 0 AS {BORROWED}")
-        return cls(tagged, Cuts(like.keys, ("seq",), like.n_rows, is_listed=False), overlap)
-
     @classmethod
     def whole(cls, rows: DataFrame, order: Sequence[str], overlap: int = 0) -> "Series":
         """Treat all of ``rows`` as a single series, for ranks and cumulative sums."""
@@ -181,7 +167,7 @@ class Series:
     def with_along(self, **aggregates: Along) -> "Series":
         """Add aggregates that reach along the whole series, such as a row's position."""
         if not self.cuts.is_listed:
-            raise ValueError("series that were cut by row number serve for frames only")
+            raise ValueError("series that were cut in another order serve for frames only")
         series = self.own()
         rows = series.rows
         if self.cuts.starts:

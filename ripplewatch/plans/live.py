@@ -25,6 +25,7 @@ from ripplewatch.streaming.monitors import (
 from ripplewatch.streaming.retraining import LOOKBACK_PERIODS, PERIOD_HOURS, RetrainingSink
 from ripplewatch.streaming.rollups import LifeEstimateSink, SensorWindowSink
 from ripplewatch.streaming.runner import Feed, Sink, replay, start
+from ripplewatch.streaming.sessions import GAP_S, LATENESS_S, SessionSink
 
 
 def _run(sink: Sink, data_dir: str, feed: Feed | None) -> DataFrame:
@@ -122,7 +123,7 @@ def stream_cycle_rul(
     feed: Feed | None = None,
 ) -> DataFrame:
     """Follow running life tests, estimating each unit's life from its newest complete burst."""
-    regressor = Regressor.load(deployed(spark, data_dir, model_dir))
+    regressor = Regressor.load_current(deployed(spark, data_dir, model_dir))
     sink = LifeEstimateSink(Folder.or_scratch(spark, output_dir) / "live_life_tests", regressor)
     return _run(sink, data_dir, feed)
 
@@ -159,6 +160,23 @@ def stream_sensor_windows(
     return _run(sink, data_dir, feed)
 
 
+def stream_reporting_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed | None = None,
+    gap_s: int = GAP_S,
+    lateness_s: int = LATENESS_S,
+) -> DataFrame:
+    """Follow when each device reports and when it falls silent, accounting for every late row.
+
+    A silence of over ``gap_s`` ends a session. A row that was sampled over ``lateness_s`` before
+    the latest arrival so far goes to a side table, as does one whose device has no clock.
+    """
+    sink = SessionSink(Folder.or_scratch(spark, output_dir) / "live_sessions", gap_s, lateness_s)
+    return _run(sink, data_dir, feed)
+
+
 def stream_csv_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that run as data arrives: Structured Streaming sinks, and daily loads.
 
 A stateful operator keyed by device would hand a busy device's whole micro-batch to one task. So
-each sink here is a ``foreachBatch`` handler that puts the stored state next to the new rows and
-runs the batch operators, which cut long series. Streams and stored tables thereby share one
+only summaries reach Spark's state store, and each sink is a ``foreachBatch`` handler that runs the
+batch operators on the new rows beside their state. Streams and stored tables thereby share one
 implementation of the features and the monitor.
 """

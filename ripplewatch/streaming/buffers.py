@@ -1,102 +1,210 @@
-"""The last samples of every device, carried from one micro-batch to the next."""
+"""The last samples of every device, kept in Spark's keyed state store from batch to batch.
+
+A stateful operator gives all rows of a key to one task, and one device may send a third of a batch.
+So the rows themselves never go there:
+
+1. The batch is divided into ranges of device and arrival. A *slice* is one device's rows in one
+   range, so a busy device has many. Each slice is reduced to the samples that could end a buffer.
+2. The stateful operator folds a device's slices into its stored buffer, in order, and gives out the
+   buffer as it stood before each one. It touches only the devices of the batch.
+3. With its own buffer in front, every slice is a short series that the batch operators can handle.
+
+A row is *stale* if an earlier row of its device had an equal or higher ``seq``. Stale rows are
+repeats and late arrivals, and they never enter a buffer.
+"""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from typing import Literal, NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ripplewatch.functions.columns import derive
+from ripplewatch.operators.cuts import BORROWED, Cuts
 from ripplewatch.operators.deliveries import clean_readings
-from ripplewatch.operators.ordering import top_rows
 from ripplewatch.operators.series import Along, Series
-from ripplewatch.sources.batch_tables import UpsertTable
-from ripplewatch.sources.storage import Folder, cached
+from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import DELIVERY_KEYS
+from ripplewatch.streaming.runner import stored_state
+
+_PLACE = ("device_id", "ingest_id", "slice_no")
+_STATE = "n_samples long, seqs array<long>, readings array<double>"
+
+
+class Slice(NamedTuple):
+    """What a buffer needs to know of the rows in a slice that are not stale within it."""
+
+    device_id: int
+    ingest_id: int
+    """That of its first row."""
+    seqs: np.ndarray
+    readings: np.ndarray
+    """Those of its last rows, one row after another."""
+    run_firsts: np.ndarray
+    run_lasts: np.ndarray
+    """Where samples are counted, all of its ``seq`` values as runs of consecutive ones."""
+
+
+class Buffer(NamedTuple):
+    """A device's state. It has no samples before the device's first row."""
+
+    n_samples: int = 0
+    seqs: Sequence[int] = ()
+    readings: Sequence[float] = ()
+
+
+_SLICE_COLUMNS = (
+    "device_id long, ingest_id long, seqs array<long>, readings array<double>,"
+    " run_firsts array<long>, run_lasts array<long>"
+)
+
+
+@dataclass(frozen=True)
+class SampleBuffers:
+    """Keeps each device's newest ``size`` samples.
+
+    A buffered row has the ``readings``, its ``seq`` and its ``recency``, which is 1 for the newest.
+    With ``counts_samples`` it also has ``sample_no``, its count since the device's first.
+    """
 
-# A task gets through this many rows sooner than a micro-batch could arrange to share them out.
-MIN_BLOCK_ROWS = 32_768
+    readings: Sequence[str]
+    size: int
+    counts_samples: bool = False
+
+    def advance(self, stream: DataFrame, gives: Literal["before", "after", "nothing"]) -> DataFrame:
+        """A stream of the buffered rows before each slice, or after the batch, or of none.
+
+        They carry their slice's first ``ingest_id``, and its ``slice_no`` within the device.
+        """
+
+        def fold(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+            slices = (Slice(*row) for frame in frames for row in frame.to_numpy())
+            buffer, found = Buffer(*state.getOption or ()), []
+            for slice_no, added in enumerate(sorted(slices, key=lambda added: added.ingest_id)):
+                found.append((added.device_id, added.ingest_id, slice_no, *buffer))
+                buffer = self.extended(buffer, added)
+            state.update(tuple(buffer))
+            if gives != "nothing":
+                given = found if gives == "before" else [(*found[0][: len(_PLACE)], *buffer)]
+                yield pd.DataFrame(given, columns=[*_PLACE, *Buffer._fields])
+
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if rows := list(batches):
+                yield self.slices(pa.Table.from_batches(rows))
+
+        returns = ", ".join([*(f"{name} long" for name in _PLACE), _STATE])
+        buffers = (
+            stream.select(*DELIVERY_KEYS, *self.readings)
+            .dropna(subset=list(DELIVERY_KEYS))
+            .repartitionByRange("device_id", "ingest_id")
+            .mapInArrow(summarize, _SLICE_COLUMNS)
+            .groupBy("device_id")
+            .applyInPandasWithState(fold, returns, _STATE, "append", GroupStateTimeout.NoTimeout)
+        )
+        return self._rows(buffers, *_PLACE)
+
+    def stored(self, folder: Folder) -> DataFrame | None:
+        """All buffered rows after the last batch of the stream in ``folder``, if there was one."""
+        state = stored_state(folder)
+        return state and self._rows(state, "device_id")
+
+    def _rows(self, buffers: DataFrame, *kept: str) -> DataFrame:
+        width = len(self.readings)
+        rows = buffers.selectExpr("*", "posexplode(seqs) AS (place, seq)").selectExpr(
+            *kept,
+            "seq",
+            "size(seqs) - place AS recency",
+            *(f"readings[place * {width} + {no}] AS {x}" for no, x in enumerate(self.readings)),
+            *["n_samples - size(seqs) + place + 1 AS sample_no"] * self.counts_samples,
+        )
+        return clean_readings(rows)
+
+    def slices(self, rows: pa.Table) -> pa.RecordBatch:
+        """One :class:`Slice` for each device of a range."""
+        rows = rows.sort_by([("device_id", "ascending"), ("ingest_id", "ascending")])
+        devices, seqs = rows["device_id"].to_numpy(), rows["seq"].to_numpy()
+        device_no = np.cumsum(np.append(False, devices[1:] != devices[:-1]))
+        # With every device placed above the ones before it, one running maximum serves them all.
+        heights = device_no * len(seqs) + np.unique(seqs, return_inverse=True)[1]
+        advancing = np.flatnonzero(np.diff(np.maximum.accumulate(heights), prepend=-1))
+        device_no, seqs = device_no[advancing], seqs[advancing]
+
+        def per_device(values: np.ndarray, chosen: np.ndarray, width: int = 1) -> pa.Array:
+            bounds = np.searchsorted(device_no[chosen], np.arange(device_no[-1] + 2))
+            return pa.ListArray.from_arrays(pa.array(bounds * width, pa.int32()), values)
+
+        is_first = np.diff(device_no, prepend=-1) > 0
+        n_later = np.searchsorted(device_no, device_no, "right") - np.arange(len(seqs))
+        in_tail = n_later <= self.size
+        tails = rows.take(advancing[in_tail])
+        readings = np.array([tails[name].to_numpy() for name in self.readings], float).T.ravel()
+        opens_run = (is_first | (np.diff(seqs, prepend=seqs[0]) != 1)) & self.counts_samples
+        closes_run = np.roll(opens_run, -1)
+        columns = [
+            *(rows[name].to_numpy()[advancing[is_first]] for name in ("device_id", "ingest_id")),
+            per_device(seqs[in_tail], in_tail),
+            per_device(readings, in_tail, len(self.readings)),
+            per_device(seqs[opens_run], opens_run),
+            per_device(seqs[closes_run], closes_run),
+        ]
+        return pa.record_batch(columns, list(Slice._fields))
+
+    def extended(self, buffer: Buffer, added: Slice) -> Buffer:
+        """A buffer after a slice, of which only the samples above its own newest one are fresh."""
+        firsts, lasts, n_stale = added.run_firsts, added.run_lasts, 0
+        if buffer.seqs:
+            newest = buffer.seqs[-1]
+            n_stale, is_fresh = np.searchsorted(added.seqs, newest, "right"), lasts > newest
+            if n_stale == len(added.seqs):
+                return buffer
+            firsts, lasts = np.maximum(firsts[is_fresh], newest + 1), lasts[is_fresh]
+        width = len(self.readings)
+        return Buffer(
+            buffer.n_samples + int((lasts - firsts + 1).sum()),
+            [*buffer.seqs, *added.seqs[n_stale:].tolist()][-self.size :],
+            [*buffer.readings, *added.readings[n_stale * width :].tolist()][-self.size * width :],
+        )
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A micro-batch, preceded by the stored buffers of its devices.
+    """A micro-batch in blocks, each of which is a slice preceded by its buffer.
 
-    Each row has ``is_new`` (false for a buffered one), ``highest_seq_before`` and ``is_stale``.
-    Rows that are not stale have ``sample_no``, their count since the device's first, and
-    ``recency``, which is 1 for the newest.
+    Every row has ``is_new`` (false for a buffered one), ``highest_seq_before`` and ``is_stale``.
     """
 
     marked: Series
-    buffer_size: int
+
+    @classmethod
+    def of(cls, batch: DataFrame, buffers: SampleBuffers) -> "Arrivals":
+        """From a cached batch of landed rows and the buffers before their slices."""
+        # Only the edge of a range can divide a device, so there are fewer starts than ranges.
+        start = "IF(slice_no > 0 AND recency = 1, to_json(struct(device_id, ingest_id)), NULL)"
+        n_rows, starts = batch.selectExpr("count(*)", f"collect_list({start})").first()
+        cuts = Cuts(("device_id",), ("ingest_id",), n_rows, tuple(starts))
+        by_seq = replace(cuts, order=("seq",), starts=(), is_listed=False)
+        series = Series(cuts.assign(clean_readings(batch)), by_seq, buffers.size - 1).spread()
+
+        def earlier(function: str, value: str) -> str:
+            along = Along(function, value, "earlier")
+            return along.over(value, series.block_keys, ["is_new", "ingest_id"])
+
+        series = series.derive(highest_seq_before=earlier("max", "seq")).derive(
+            is_stale="is_new AND (seq <= highest_seq_before) <=> true", **{BORROWED: "NOT is_new"}
+        )
+        if buffers.counts_samples:
+            n_before = earlier("sum", "IF(recency = 1, sample_no, int(is_new AND NOT is_stale))")
+            series = series.derive(sample_no=f"coalesce(sample_no, {n_before} + 1, 1)")
+        return cls(series)
 
     @property
     def new_rows(self) -> DataFrame:
-        return self.marked.to_df().where("is_new")
+        return self.marked.where("is_new").to_df()
 
-    @cached_property
+    @property
     def accepted(self) -> Series:
         """The rows that are not stale, old and new, as series with a buffer's overlap."""
-        rows, overlap = self.marked.to_df().where("NOT is_stale"), self.buffer_size - 1
-        if not self.marked.cuts.starts:
-            return Series.short(rows, ["device_id"])
-        series = Series.by_number(rows, self.marked.cuts, "sample_no", overlap, MIN_BLOCK_ROWS)
-        return series.spread()
-
-    @property
-    def buffers(self) -> DataFrame:
-        """The devices' buffers after this batch."""
-        return self.marked.to_df().where(f"NOT is_stale AND recency <= {self.buffer_size}")
-
-
-class SampleBuffers:
-    """Keeps each device's newest ``size`` samples in an upsert table.
-
-    A row is *stale* if an earlier row of its device had an equal or higher ``seq``. Stale rows are
-    repeats and late arrivals, and they never enter a buffer.
-    """
-
-    def __init__(self, folder: Folder, readings: Sequence[str], size: int):
-        self.table = UpsertTable(folder, ["device_id"])
-        self._stored = (*DELIVERY_KEYS, *readings, "sample_no", "recency")
-        self._size = size
-
-    @contextmanager
-    def advance(self, batch: DataFrame, batch_id: int) -> Iterator[Arrivals]:
-        """Hand out the marked batch, and store the new buffers once the caller is done with it."""
-        marked = _numbered(self._mark(batch, batch_id))
-        with cached(marked.rows):
-            arrivals = Arrivals(marked, self._size)
-            yield arrivals
-            self.table.write(batch_id, arrivals.buffers.selectExpr(*self._stored))
-
-    def refresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Just store and return the new buffers, which takes neither sample numbers nor a cache."""
-        accepted = self._mark(batch, batch_id).to_df().where("NOT is_stale")
-        newest = top_rows(accepted, ["device_id"], "seq DESC", self._size, "recency")
-        self.table.write(batch_id, newest.selectExpr(*self._stored))
-        return self.table.written_by(batch_id)
-
-    def _mark(self, batch: DataFrame, batch_id: int) -> Series:
-        rows = derive(clean_readings(batch), is_new="true", sample_no="bigint(NULL)")
-        stored = self.table.read(before=batch_id, matching=batch)
-        series = Series.split(rows, ["device_id"], ["is_new", "ingest_id"], 0, MIN_BLOCK_ROWS)
-        if stored is not None:
-            series = series.with_rows(derive(stored.drop("recency"), is_new="false"))
-
-        return series.spread().with_along(
-            highest_seq_before=Along("max", "seq", "earlier"),
-            n_stored=Along("max", "sample_no", "all"),
-        ).derive(is_stale="(seq <= highest_seq_before) <=> true", n_stored="coalesce(n_stored, 0)")
-
-
-def _numbered(marked: Series) -> Series:
-    """Give the samples that are not stale their ``sample_no`` and ``recency``."""
-    is_accepted = "int(is_new AND NOT is_stale)"
-    series = marked.with_along(
-        n_before=Along("sum", is_accepted, "earlier"), n_new=Along("sum", is_accepted, "all")
-    ).derive(sample_no="coalesce(sample_no, n_stored + n_before + 1)")
-    return series.derive(recency="n_stored + n_new - sample_no + 1").apply(
-        lambda rows: rows.drop("n_stored", "n_before", "n_new")
-    )
+        return replace(self.marked, rows=self.marked.rows.where("NOT is_stale"))

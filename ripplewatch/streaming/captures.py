@@ -12,11 +12,12 @@ from ripplewatch.sources.captures import (
     rejected_lines,
 )
 from ripplewatch.sources.storage import Folder
+from ripplewatch.streaming.runner import Sink
 
 CAPTURE_KEYS = ("device_id", "file_name")
 
 
-class CaptureSink:
+class CaptureSink(Sink):
     """Loads uploads in any order. A capture's rows are those of its latest valid upload."""
 
     table = "csv_files"

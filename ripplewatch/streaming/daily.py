@@ -29,7 +29,7 @@ from ripplewatch.sources.batch_tables import (
 )
 from ripplewatch.sources.storage import Folder, scratch_tables
 from ripplewatch.sources.tables import DELIVERY_KEYS
-from ripplewatch.streaming.buffers import MIN_BLOCK_ROWS
+from ripplewatch.streaming.runner import MIN_BLOCK_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -100,16 +100,23 @@ class DailyLoader(ABC):
     def _pending(self, telemetry: DataFrame) -> DataFrame:
         """The rows that are not loaded yet.
 
-        Usually all ids within the ledger's range are loaded, which a count confirms, and a filter
-        that prunes the source does. Otherwise the ids themselves are compared.
+        Ids are compared only where the source's range overlaps that of a load, so a source that
+        sheds its loaded rows is not joined to the whole history.
         """
         if not (loads := self.loads):
             return telemetry
-        _, n_rows, first_ids, last_ids = zip(*loads, strict=True)
+        lowest, highest = telemetry.selectExpr("min(ingest_id)", "max(ingest_id)").first()
+        overlapping = {
+            no: load
+            for no, load in enumerate(loads)
+            if lowest is not None and load.first_id <= highest and lowest <= load.last_id
+        }
+        if not overlapping:
+            return telemetry
+        _, _, first_ids, last_ids = zip(*overlapping.values(), strict=True)
         in_range = telemetry.ingest_id.between(min(first_ids), max(last_ids))
-        if telemetry.count() - telemetry.where(~in_range).count() == sum(n_rows):
-            return telemetry.where(~in_range)
-        return telemetry.join(self._loaded_ids.read(before=len(loads)), "ingest_id", "left_anti")
+        unseen = self._not_in(list(overlapping), telemetry.where(in_range))
+        return telemetry.where(~in_range).unionByName(unseen)
 
     def catch_up(self, telemetry: DataFrame, last_day: str | None = None) -> DataFrame:
         """Load all new rows by their day of ``received_at``, oldest first, up to ``last_day``."""

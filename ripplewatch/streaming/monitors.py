@@ -19,27 +19,30 @@ from ripplewatch.operators.monitor import (
 from ripplewatch.operators.series import Series
 from ripplewatch.schema import CHART_READINGS, SENSORS, TABLES
 from ripplewatch.sources.batch_tables import AppendTable, UpsertTable, with_stored
-from ripplewatch.sources.storage import Folder
+from ripplewatch.sources.storage import Folder, cached
 from ripplewatch.sources.tables import DELIVERY_KEYS
 from ripplewatch.streaming.buffers import Arrivals, SampleBuffers
+from ripplewatch.streaming.runner import Sink
 
 SAMPLES_PER_CHECK = 10
 
 
-class BufferedSink:
+class BufferedSink(Sink):
     """Advances the buffers with each batch and lets :meth:`handle` write what follows from it."""
 
     table = "telemetry"
     columns = (*DELIVERY_KEYS, *SENSORS)
-    buffered_readings = SENSORS
-    buffer_size = BUFFER_SIZE
+    buffers = SampleBuffers(SENSORS, BUFFER_SIZE)
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self.buffers = SampleBuffers(folder / "buffers", self.buffered_readings, self.buffer_size)
+
+    def recall(self, stream: DataFrame) -> DataFrame:
+        return self.buffers.advance(stream, gives="before")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with self.buffers.advance(batch, batch_id) as arrivals:
+        arrivals = Arrivals.of(batch, self.buffers)
+        with cached(arrivals.marked.rows):
             self.handle(arrivals, batch_id)
 
     def handle(self, arrivals: Arrivals, batch_id: int) -> None:
@@ -47,26 +50,26 @@ class BufferedSink:
 
 
 class HistorySink(BufferedSink):
-    """Keeps the last 200 samples of each device for the operator's charts."""
+    """Keeps the last 200 samples of each device for the operator's charts, as its very state."""
 
     columns = (*DELIVERY_KEYS, *CHART_READINGS)
-    buffered_readings = CHART_READINGS
-    buffer_size = HISTORY_LENGTH
+    buffers = SampleBuffers(CHART_READINGS, HISTORY_LENGTH)
+
+    def recall(self, stream: DataFrame) -> DataFrame:
+        return self.buffers.advance(stream, gives="nothing")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.buffers.refresh(batch, batch_id)
+        batch.count()
 
     def result(self) -> DataFrame:
-        history = self.buffers.table.read()
-        return history.selectExpr("device_id", "seq", "recency", *CHART_READINGS)
+        return self.buffers.stored(self.folder)
 
 
 class DeadLetterSink(BufferedSink):
     """Sends stale rows and bad readings to a dead-letter table, and the rest to a clean one."""
 
     columns = tuple(TABLES["telemetry"].names)
-    buffered_readings = ()
-    buffer_size = 1
+    buffers = SampleBuffers(readings=(), size=1)
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -156,6 +159,7 @@ class AlertSink(ScoringSink):
     """Checks every tenth sample of a device, as the display does, and alerts if it is red."""
 
     columns = (*DELIVERY_KEYS, "received_at", *SENSORS)
+    buffers = SampleBuffers(SENSORS, BUFFER_SIZE, counts_samples=True)
 
     def __init__(self, folder: Folder, models: ModelBundle):
         super().__init__(folder, models)
@@ -178,8 +182,11 @@ class StatusBoardSink(ScoringSink):
         super().__init__(folder, models)
         self.board = UpsertTable(folder / "status_board", ["device_id"])
 
+    def recall(self, stream: DataFrame) -> DataFrame:
+        return self.buffers.advance(stream, gives="after")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        buffers = Series.short(self.buffers.refresh(batch, batch_id), ["device_id"])
+        buffers = Series.short(batch.where("NOT is_new"), ["device_id"])
         self.board.write(batch_id, display_rows(self.verdicts(buffers, "recency = 1")))
 
     def result(self) -> DataFrame:
@@ -202,7 +209,7 @@ class DeviceBaselineSink(ScoringSink):
             sensor=name_at(SENSORS, "sensor_no"), moments=moments("value"), last_seq="max(seq)"
         )
         added = values.groupBy("device_id", "sensor_no").agg(*summary).drop("sensor_no")
-        stored = self.baselines.read(before=batch_id, matching=arrivals.buffers.select("device_id"))
+        stored = self.baselines.read(before=batch_id, matching=arrivals.new_rows)
         merged = named(moments=merged_moments("moments"), last_seq="max(last_seq)")
         self.baselines.write(
             batch_id, with_stored(added, stored).groupBy(*self.baselines.keys).agg(*merged)

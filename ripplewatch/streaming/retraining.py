@@ -71,13 +71,19 @@ class RetrainingSink(VerdictSink):
             for period, belongs in self._segments(arrivals.new_rows, batch_id):
                 self._enter(period, batch_id)
                 verdicts = materialize(with_verdicts(inputs.where(belongs), self.models))
-                fresh = verdicts.where("is_ready AND scored.seq = seq")
+                fresh = self._with_likely_class(verdicts.where("is_ready AND scored.seq = seq"))
                 kept = fresh.selectExpr(*SAMPLE_KEYS, *features, f"{self._condition} AS condition")
                 self._rows_of(period).write(batch_id, kept)
                 rows = with_stale(verdicts, arrivals.new_rows.where(belongs))
                 outputs.append(derive(rows, detector_version=f"{self._version}L"))
             self.output.write(batch_id, reduce(DataFrame.union, outputs))
 
+    def _with_likely_class(self, verdicts: DataFrame) -> DataFrame:
+        """Add the classifier's opinion, which the monitor asks for only on anomalous samples."""
+        classifier = self.models.classifier
+        diagnosed = verdicts.withColumn("diagnosis", classifier.diagnosis("scored."))
+        return diagnosed.withColumn("likely_class", classifier.decode("diagnosis.class_index"))
+
     def _segments(self, rows: DataFrame, batch_id: int) -> list[tuple[int, str]]:
         """The periods that a batch passes through, each with SQL that selects its rows."""
         begun = sorted(map(int, self._periods.names()), reverse=True)
@@ -101,14 +107,15 @@ class RetrainingSink(VerdictSink):
         if not self.decisions.batch_ids(period, period + 1):
             outcome = self._retrain(period, batch_id)
             if outcome.detector:
-                outcome.detector.save(self._detectors / str(period))
+                outcome.detector.deploy(self._detectors / str(period))
             decision = (period, bool(outcome.detector), outcome.reason, outcome.false_alarm_share)
             record = small_table(self.folder.spark, [decision], _DECISION_COLUMNS)
             self.decisions.write(period, record)
         accepted = self.decisions.read(before=period + 1).where("is_accepted")
         version = accepted.selectExpr("max(period)").first()[0] or DEPLOYED
         if version != self._version:
-            detector = Detector.load(self._detectors / str(version)) if version else self._deployed
+            saved = self._detectors / str(version)
+            detector = Detector.load_current(saved) if version else self._deployed
             self.models, self._version = replace(self.models, detector=detector), version
 
     def _retrain(self, period: int, batch_id: int) -> Outcome:
@@ -116,7 +123,7 @@ class RetrainingSink(VerdictSink):
         recent = list(filter(None, (table.read(before=batch_id + 1) for table in earlier)))
         rows = reduce(DataFrame.union, recent) if recent else None
         healthy = rows and rows.where(rows.condition == NO_FAULT)
-        if not healthy or healthy.count() < self._trainer.subsample_size:
+        if not healthy or healthy.count() < self._trainer.settings.subsample_size:
             return Outcome("too few recent healthy rows")
         faults = [name for name in self.models.classifier.classes if name != NO_FAULT]
         candidate = self._trainer.fit(healthy)

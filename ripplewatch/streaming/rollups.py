@@ -17,6 +17,7 @@ from ripplewatch.schema import SENSORS
 from ripplewatch.sources.batch_tables import MAX_BUCKETS, UpsertTable, key_bucket, with_stored
 from ripplewatch.sources.storage import Folder, cached
 from ripplewatch.sources.tables import DELIVERY_KEYS
+from ripplewatch.streaming.runner import Sink
 
 
 class SeenSamples:
@@ -48,7 +49,7 @@ class SeenSamples:
             self._words.write(batch_id, words)
 
 
-class SensorWindowSink:
+class SensorWindowSink(Sink):
     """Keeps one summary per device and second of its clock, corrected as late samples arrive."""
 
     table = "telemetry"
@@ -58,8 +59,8 @@ class SensorWindowSink:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._seen = SeenSamples(folder / "seen", "device_id", first_by="ingest_id")
-        day = "unix_date(to_date(window_start))"
-        self.windows = UpsertTable(folder / "windows", ["device_id", "window_start"], day)
+        hour = "unix_date(to_date(window_start)) * 24 + hour(window_start)"
+        self.windows = UpsertTable(folder / "windows", ["device_id", "window_start"], hour)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         sums = {
@@ -85,7 +86,7 @@ class SensorWindowSink:
         )
 
 
-class LifeEstimateSink:
+class LifeEstimateSink(Sink):
     """Keeps each running life test's remaining-life estimate, from its newest complete burst."""
 
     table = "life_samples"
@@ -100,7 +101,8 @@ class LifeEstimateSink:
         self._regressor = regressor
         self._seen = SeenSamples(folder / "seen", "life_id")
         bucket = key_bucket(folder, "life_id")
-        self._cycles = UpsertTable(folder / "cycles", ["life_id", "cycle_id"], bucket)
+        part = f"shiftright(cycle_id, 10) * {MAX_BUCKETS} + {bucket}"
+        self._cycles = UpsertTable(folder / "cycles", ["life_id", "cycle_id"], part)
         self.estimates = UpsertTable(folder / "estimates", ["life_id"], bucket)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

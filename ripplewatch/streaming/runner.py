@@ -1,22 +1,25 @@
 """Reading a landing folder as a stream, and feeding it to a sink."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ripplewatch.functions.columns import named
+from ripplewatch.functions.columns import derive, named
 from ripplewatch.functions.numeric import double
 from ripplewatch.schema import declared_schema, require_schema
 from ripplewatch.session import small_table
 from ripplewatch.sources.batch_tables import AppendTable
-from ripplewatch.sources.storage import Folder, materialize, scratch_tables
+from ripplewatch.sources.storage import Folder, cached, materialize, scratch_tables
 
 MIN_INSTALMENTS = 3
 INSTALMENT_ROWS = 10_000_000_000
+# A task gets through this many rows sooner than a micro-batch could arrange to share them out.
+MIN_BLOCK_ROWS = 32_768
 
 # What tells a table's rows apart. A stored table is replayed in the order of the last column.
 _IDENTITY = {
@@ -32,7 +35,7 @@ class OutOfOrder(RuntimeError):
     """Telemetry landed after rows that follow it in the landing log."""
 
 
-class Sink(Protocol):
+class Sink(ABC):
     """Consumes micro-batches. Being called again for the last batch must change nothing."""
 
     table: str
@@ -41,12 +44,36 @@ class Sink(Protocol):
     folder: Folder
     """Where its tables and its checkpoint live."""
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None: ...
+    def recall(self, stream: DataFrame) -> DataFrame | None:
+        """The output of its stateful operator, if it has one.
 
+        Those rows then arrive in each batch beside the landed ones, for which ``is_new`` is true.
+        The sink must read the whole batch, as that is what commits the state.
+        """
+        return None
+
+    @abstractmethod
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Write what follows from one batch."""
+
+    @abstractmethod
     def result(self) -> DataFrame:
         """What it has built so far. There must have been at least one batch."""
 
 
+def checkpoint_of(folder: Folder) -> Folder:
+    return folder / "checkpoint"
+
+
+def stored_state(folder: Folder) -> DataFrame | None:
+    """The keys and fields of a stream's keyed state after its last batch, if there was one."""
+    checkpoint = checkpoint_of(folder)
+    if not (checkpoint / "commits").has_data():
+        return None
+    state = folder.spark.read.format("statestore").load(checkpoint.path)
+    return state.select("key.*", "value.groupState.*")
+
+
 @dataclass(frozen=True)
 class Feed:
     """A folder in which Parquet files land, at any depth; telemetry in order of ``ingest_id``."""
@@ -74,7 +101,7 @@ class _Inspection:
             last=f"max({arrival})",
         )
         # One row per file of the batch, all of which the stream has already listed on this node.
-        files = batch.groupBy("_file").agg(*summary).collect()
+        files = batch.where("_file IS NOT NULL").groupBy("_file").agg(*summary).collect()
         for path, *_ in (file for file in files if file.is_suspect):
             found = Folder.at_uri(batch.sparkSession, path).read_exactly("parquet").schema
             require_schema(found, declared_schema(sink.table, sink.columns), path)
@@ -107,24 +134,25 @@ def start(sink: Sink, feed: Feed) -> StreamingQuery:
 def _start(
     sink: Sink, feed: Feed, inspect: Callable[[DataFrame, int], None] | None = None
 ) -> StreamingQuery:
-    def consume(batch: DataFrame, batch_id: int) -> None:
-        if inspect:
-            inspect(batch, batch_id)
-        with scratch_tables(sink.folder.spark):
-            sink(batch.drop("_file"), batch_id)
-
     reader = sink.folder.spark.readStream.schema(declared_schema(sink.table, sink.columns))
     if feed.max_files is not None:
         reader = reader.option("maxFilesPerTrigger", feed.max_files)
+    landed = reader.parquet(feed.source_dir, recursiveFileLookup=True)
+    rows = landed.selectExpr("*", "_metadata.file_path AS _file")
+    if recalled := sink.recall(rows):
+        recalled = derive(recalled, is_new="false")
+        rows = derive(rows, is_new="true").unionByName(recalled, allowMissingColumns=True)
+
+    def consume(batch: DataFrame, batch_id: int) -> None:
+        # Without the cache, every use of the batch would run the stateful operator again.
+        with cached(batch) if recalled else nullcontext(), scratch_tables(sink.folder.spark):
+            if inspect:
+                inspect(batch, batch_id)
+            sink(batch.drop("_file"), batch_id)
+
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    return (
-        reader.parquet(feed.source_dir, recursiveFileLookup=True)
-        .selectExpr("*", "_metadata.file_path AS _file")
-        .writeStream.foreachBatch(consume)
-        .option("checkpointLocation", (sink.folder / "checkpoint").path)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.foreachBatch(consume).trigger(**trigger)
+    return writer.option("checkpointLocation", checkpoint_of(sink.folder).path).start()
 
 
 def replay(sink: Sink, rows: DataFrame, n_instalments: int | None = None) -> DataFrame:

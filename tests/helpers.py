@@ -10,11 +10,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 from ripplewatch.plans import sql
 from ripplewatch.schema import TABLES
+from ripplewatch.streaming.runner import Feed, Sink, start
 
 
 def write_table(folder: Path, name: str, records: list[dict]) -> None:
@@ -55,6 +59,35 @@ def count_operators(rows: DataFrame, name: str) -> int:
     return len(re.findall(rf"- {name}\b", physical_plan(rows)))
 
 
+def deliver(sink: Sink, rows: DataFrame | None = None) -> StreamingQuery:
+    """Land some rows, and run the sink's stream until it has caught up."""
+    landing = sink.folder / "landing"
+    if rows is not None:
+        rows.write.parquet(landing.path, "append")
+    query = start(sink, Feed(landing.path))
+    query.awaitTermination()
+    return query
+
+
+def stream_in_batches(
+    new_sink: Callable[[], Sink], batches: Iterable[DataFrame], repeated: int | None = None
+) -> Sink:
+    """Restart a stream for every batch. The ``repeated`` one first dies with all of it written."""
+
+    class DyingSink(type(new_sink())):
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
+            raise InterruptedError
+
+    for batch_id, rows in enumerate(batches):
+        if batch_id == repeated:
+            (dying := new_sink()).__class__ = DyingSink
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                deliver(dying, rows)
+        deliver(new_sink(), None if batch_id == repeated else rows)
+    return new_sink()
+
+
 class SqlResults:
     """The jobs' SQL statements evaluated on one data folder, with shared steps computed once."""
 

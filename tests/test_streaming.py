@@ -12,7 +12,7 @@ from ripplewatch.operators.features import extract_features, feature_names
 from ripplewatch.schema import SchemaError
 from ripplewatch.session import concurrently, small_table
 from ripplewatch.sources.batch_tables import AppendTable, UpsertTable
-from ripplewatch.sources.storage import Folder, scratch_tables
+from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
 from ripplewatch.streaming.captures import CaptureSink
 from ripplewatch.streaming.daily import FeatureLoader, SampleLoader
@@ -28,7 +28,17 @@ from ripplewatch.streaming.monitors import (
 from ripplewatch.streaming.retraining import RetrainingSink
 from ripplewatch.streaming.rollups import LifeEstimateSink, SensorWindowSink
 from ripplewatch.streaming.runner import Feed, OutOfOrder, replay, start
-from tests.helpers import SqlResults, assert_same_rows, count_operators, run_ahead, tuples
+from ripplewatch.streaming.sessions import SessionSink
+from tests.helpers import (
+    SqlResults,
+    assert_same_rows,
+    count_operators,
+    run_ahead,
+    stream_in_batches,
+    tuples,
+    write_table,
+)
+from tests.rough_data import START
 
 SINKS = {
     "stream_monitor": VerdictSink,
@@ -40,6 +50,7 @@ SINKS = {
     "stream_bad_records": lambda folder, _: DeadLetterSink(folder),
     "stream_sensor_windows": lambda folder, _: SensorWindowSink(folder),
     "stream_cycle_rul": lambda folder, models: LifeEstimateSink(folder, models.regressor),
+    "stream_reporting_sessions": lambda folder, _: SessionSink(folder),
     "stream_csv_merge": lambda folder, _: CaptureSink(folder),
 }
 
@@ -62,11 +73,11 @@ def restarted(request, spark, rough_dir, models, tmp_path_factory):
     root = Folder(spark, tmp_path_factory.mktemp("sinks"))
 
     def run(job: str):
-        for batch_id in (0, 1, 1, 2, 3):
-            sink = SINKS[job](root / job, models)
-            rows = read_table(spark, rough_dir, sink.table, sink.columns)
-            sink(rows.where(f"{BATCH_OF_ROW[sink.table]} = {batch_id}"), batch_id)
-        return SINKS[job](root / job, models).result().toArrow()
+        new_sink = partial(SINKS[job], root / job, models)
+        table = new_sink().table
+        rows = read_table(spark, rough_dir, table)
+        batches = [rows.where(f"{BATCH_OF_ROW[table]} = {batch_id}") for batch_id in range(4)]
+        return stream_in_batches(new_sink, batches, repeated=1).result().toArrow()
 
     yield from run_ahead(request, "job", run)
 
@@ -90,7 +101,7 @@ def test_a_stream_that_dies_inside_a_batch_resumes_without_loss_or_repeats(
         replay(DyingSink(folder, models), telemetry)
     sink = VerdictSink(folder, models)
     assert_same_rows(replay(sink, telemetry, n_instalments=1), expected["stream_monitor"])
-    assert max(tuples(sink.buffers.table.read().groupBy("device_id").count(), "count")) == (20,)
+    assert max(tuples(sink.buffers.stored(folder).groupBy("device_id").count(), "count")) == (20,)
 
 
 def test_a_running_stream_takes_files_as_they_land_and_sorts_every_row(
@@ -140,9 +151,8 @@ def test_telemetry_that_lands_out_of_order_stops_the_stream(spark, rough_dir, fo
     sink = HistorySink(folder / "out")
     with pytest.raises(StreamingQueryException, match="OutOfOrder"):
         start(sink, Feed(landing.path, max_files=1)).awaitTermination()
-    assert sink.buffers.table.batch_ids() == [0]
-
-    replay(HistorySink(folder / "replayed"), telemetry.where("ingest_id >= 1e13"), n_instalments=1)
+    first_file = telemetry.where("ingest_id >= 1e13")
+    assert_same_rows(sink.result(), replay(HistorySink(folder / "replayed"), first_file, 1))
     with pytest.raises(OutOfOrder):
         replay(HistorySink(folder / "replayed"), telemetry)
 
@@ -164,18 +174,20 @@ def test_retraining_ignores_batches_and_keeps_seeing_every_fault(spark, medium_d
     telemetry = read_table(spark, medium_dir, "telemetry", RetrainingSink.columns)
     (middle,) = telemetry.selectExpr("percentile_approx(ingest_id, 0.6)").first()
 
-    def run(name: str, *batches: tuple[int, str]):
-        with scratch_tables(spark):
-            for batch_id, arrived in batches:
-                sink = RetrainingSink(folder / name, models, period_hours=24 * 7)
-                sink(telemetry.where(arrived), batch_id)
+    class TidySink(RetrainingSink):
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
             scratch = Folder(spark, spark.sparkContext.getLocalProperty("ripplewatch.stepFolder"))
             assert scratch.names() == []
+
+    def run(name: str, *batches: str):
+        new_sink = partial(TidySink, folder / name, models, period_hours=24 * 7)
+        sink = stream_in_batches(new_sink, map(telemetry.where, batches), repeated=1)
         return sink.result().toArrow(), tuples(sink.decisions.read())
 
-    early, late = (0, f"ingest_id < {middle}"), (1, f"ingest_id >= {middle}")
+    early, late = f"ingest_id < {middle}", f"ingest_id >= {middle}"
     (verdicts, decisions), in_parts = concurrently(
-        spark, partial(run, "whole", (0, "true")), partial(run, "parts", early, late, late)
+        spark, partial(run, "whole", "true"), partial(run, "parts", early, late)
     )
     assert_same_rows(verdicts, in_parts[0])
     assert decisions == in_parts[1]
@@ -239,6 +251,18 @@ def test_the_rest_of_a_half_loaded_day_is_loaded_later(
     assert len(loader_type(folder).loads) > len(loader_type(folder).loaded_days)
 
 
+def test_new_ids_among_the_loaded_ones_are_loaded_even_if_they_are_as_many(spark, folder):
+    def deliveries(ids):
+        rows = [{"ingest_id": no, "device_id": 1, "seq": no, "received_at": START} for no in ids]
+        (source := Path(folder.path) / f"from_{ids[0]}").mkdir()
+        write_table(source, "telemetry", rows)
+        return read_table(spark, str(source), "telemetry")
+
+    SampleLoader(folder / "out").catch_up(deliveries([*range(0, 198, 2), 500]))
+    samples = SampleLoader(folder / "out").catch_up(deliveries(range(1, 201, 2)))
+    assert samples.selectExpr("sum(n_deliveries)").first() == (200,)
+
+
 def test_a_load_rewrites_only_its_own_parts_and_frames_cross_them(spark, rough_dir, folder):
     edge, loader = 2**23, FeatureLoader(folder)
     samples = spark.range(edge - 15, edge + 15).selectExpr(
