@@ -1,5 +1,7 @@
 """The health monitor: one verdict per sample, the same for stored tables and live streams."""
 
+from dataclasses import fields
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from ripplewatch.functions.display import (
 )
 from ripplewatch.functions.numeric import round_half_even
 from ripplewatch.models.bundle import ModelBundle
+from ripplewatch.models.stages import Setting, Trained
 from ripplewatch.operators.features import (
     BUFFER_SIZE,
     MODEL_WINDOW,
@@ -20,6 +23,7 @@ from ripplewatch.operators.features import (
     with_features,
 )
 from ripplewatch.operators.series import Along, Series, sample_series
+from ripplewatch.sources.storage import Folder
 
 # The statuses of a verdict.
 BUFFERING = "Buffering"
@@ -101,6 +105,33 @@ def buffered_series(rows: DataFrame, key: str = "device_id") -> Series:
     return sample_series(rows, key, overlap=BUFFER_SIZE - 1)
 
 
+class HealthMonitor(Trained):
+    """The whole monitor as one Spark ML stage, from logged rows to samples with their verdicts."""
+
+    key = Setting("device_id", "the column that tells one series from another")
+    name_faults = Setting(True, "whether to give the fault's type and the confidence in it")
+
+    def __init__(self, models: ModelBundle, *values, **named):
+        super().__init__(*values, **named)
+        self.models = models
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        series = buffered_series(dataset, self.settings.key)
+        verdicts = monitor(series, self.models, self.settings.name_faults).to_df()
+        wanted = {*dataset.columns, *VERDICT_COLUMNS}
+        return verdicts.drop(*(name for name in verdicts.columns if name not in wanted))
+
+    def write_tables(self, version: Folder) -> None:
+        """Each model gets a folder of its own, since their baselines may differ."""
+        for part in fields(ModelBundle):
+            getattr(self.models, part.name).write_tables(version / part.name)
+
+    @classmethod
+    def read_tables(cls, version: Folder) -> "HealthMonitor":
+        parts = (part.type.read_tables(version / part.name) for part in fields(ModelBundle))
+        return cls(ModelBundle(*parts))
+
+
 def with_lateness(samples: Series) -> Series:
     """Add ``is_late``: a later sample arrived first, so the live monitor skipped this one."""
     marked = samples.with_along(is_late=Along("min", "ingest_id", "later"))
