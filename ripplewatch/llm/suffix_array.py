@@ -80,7 +80,8 @@ def lyndon_groups(data: np.ndarray, bounds: np.ndarray) -> Iterator[Step]:
     is_filled = bounds[:-1] < bounds[1:]
     bottoms, tops = bounds[:-1][is_filled], bounds[1:][is_filled]
     # Unprocessed suffixes form a linked list, so a pointer jumps over all larger ones at once.
-    before, after = np.arange(-1, outside, dtype=np.int32), np.arange(1, outside + 2, dtype=np.int32)
+    positions = np.arange(outside + 1, dtype=np.int32)
+    before, after = positions - 1, positions + 1
     before[bottoms] = after[tops - 1] = outside
     groups = _Groups(row_numbers(bounds) << 8 | data)
     while len(tops):

@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ripplewatch.functions.columns import named
+from ripplewatch.functions.columns import derive, named
 from ripplewatch.llm.anchors import cut_at_anchors
-from ripplewatch.llm.documents import KEY, keyed, with_decisions
+from ripplewatch.llm.documents import KEY, keyed
 from ripplewatch.llm.ragged import (
     as_lists,
     bounds_of,
@@ -53,6 +54,14 @@ _CUT_COLUMNS = (
     " piece_high long, piece_low long"
 )
 _SPANS = "array<struct<start: int, end: int>>"
+# A searched piece has its ``windows``, and one of a crowded bucket its ``bytes``.
+_OUTCOME = pa.schema(
+    {
+        **dict.fromkeys((*_PIECE, "copies"), pa.int64()),
+        "windows": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
+        "bytes": pa.binary(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -82,7 +91,7 @@ class RepeatFinder:
             origin = {name: f"first({name})" for name in (*KEY, "start", "length", "anchor")}
             summary = named(count="count(*)", copies="sum(copies)", **origin)
             pieces = materialize(cuts.groupBy(*_PIECE).agg(*summary))
-            found = self._search(pieces, _with_bytes(pieces, texts), longer)
+            found = self._search(pieces, texts, longer)
             shifted = "named_struct('start', start + found.start, 'end', start + found.end)"
             return keep(
                 salted_join(cuts, found, _PIECE, [*KEY, "start"], loads=pieces)
@@ -107,32 +116,51 @@ class RepeatFinder:
             anchors, spread_by = shared.select("anchor"), [*KEY, "start"]
             return keep(salted_join(cuts, anchors, ["anchor"], spread_by, loads=shared))
 
-    def _search(self, pieces: DataFrame, filled: DataFrame, longer: Sequence[int]) -> DataFrame:
+    def _search(self, pieces: DataFrame, texts: DataFrame, longer: Sequence[int]) -> DataFrame:
         """The repeated ``windows`` of each distinct piece that has any."""
         window = self.length
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for buckets in _whole_buckets(batches):
-                for lot in _lots(buckets):
-                    windows = repeated_windows(lot["bytes"], lot["anchor"], lot["copies"], window)
-                    found = lot.select(_PIECE).append_column("windows", windows)
-                    yield found.filter(pc.greater(pc.list_value_length(windows), 0))
-
-        def searched(rows: DataFrame) -> DataFrame:
-            buckets = rows.repartition("anchor").sortWithinPartitions("anchor")
-            returns = f"piece_high long, piece_low long, windows {_SPANS}"
-            return materialize(buckets.mapInArrow(search, returns))
-
-        if not longer:
-            return searched(filled)
+            for rows in _whole_buckets(batches):
+                if len(passed_on := rows.filter(rows["is_crowded"])):
+                    yield _outcome(passed_on, bytes=passed_on["bytes"])
+                for lot in _lots(rows.filter(pc.invert(rows["is_crowded"]))):
+                    windows = repeated_windows(lot["bytes"], lot["bucket"], lot["copies"], window)
+                    has_any = pc.greater(windows.value_lengths(), 0)
+                    yield _outcome(lot, windows=windows).filter(has_any)
+
         sizes = pieces.groupBy("anchor").agg(F.sum("length").alias("bucket_bytes"))
-        crowded = materialize(sizes.where(F.col("bucket_bytes") > self.max_bucket_bytes))
-        if crowded.isEmpty():
-            return searched(filled)
-        marked = lookup(filled, crowded, ["anchor"], _PIECE, "left")
-        as_texts = marked.where("bucket_bytes IS NOT NULL").select(*_PIECE, "copies", "bytes")
-        finer = self.repeats(as_texts.toDF(*KEY, "copies", "bytes"), longer)
-        return searched(marked.where("bucket_bytes IS NULL")).union(finer)
+        is_crowded = (F.col("bucket_bytes") > self.max_bucket_bytes) & bool(longer)
+        placed = derive(
+            lookup(pieces, materialize(sizes.where(is_crowded)), ["anchor"], _PIECE, "left"),
+            is_crowded="bucket_bytes IS NOT NULL",
+            # The pieces of a crowded bucket only pass through, so they may go anywhere.
+            bucket="nvl2(bucket_bytes, piece_high, anchor)",
+        )
+        buckets = _with_bytes(placed, texts).repartition("bucket").distinct()
+        buckets = buckets.sortWithinPartitions("bucket")
+        outcomes = materialize(buckets.mapInArrow(search, from_arrow_schema(_OUTCOME)))
+        found = outcomes.where("bytes IS NULL").select(*_PIECE, "windows")
+        crowded = outcomes.where("bytes IS NOT NULL").select(*_PIECE, "copies", "bytes")
+        if crowded.count() == 0:
+            return found
+        return found.union(self.repeats(crowded.toDF(*KEY, "copies", "bytes"), longer))
+
+
+def _beside(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Join texts to one row of places each.
+
+    The places grow with the corpus, so they are never broadcast. They are hashed, which lets the
+    texts stream past them unsorted. Only identical rows share a key; no salt can tell those apart,
+    so a flood of them is left to Spark's skew join.
+    """
+    return texts.join(places.hint("shuffle_hash"), list(KEY), how)
+
+
+def _outcome(pieces: pa.RecordBatch, **given: pa.Array) -> pa.RecordBatch:
+    given |= {name: pieces[name] for name in (*_PIECE, "copies")}
+    columns = [given.get(field.name, pa.nulls(len(pieces), field.type)) for field in _OUTCOME]
+    return pa.record_batch(columns, _OUTCOME)
 
 
 def _cuts(texts: pa.RecordBatch, strings: pa.Array, window: int, anchor: int) -> pa.RecordBatch:
@@ -155,10 +183,16 @@ def _cuts(texts: pa.RecordBatch, strings: pa.Array, window: int, anchor: int) ->
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Each piece with its ``bytes``, read from one of the places where it occurs."""
-    carried = (*_PIECE, "anchor", "copies")
+    carried = (*_PIECE, "bucket", "is_crowded", "copies")
 
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
+            # Of repeated rows, one in each task gives the pieces.
+            keys = zip(*(batch[name].to_pylist() for name in KEY))
+            places = {key: no for no, key in enumerate(keys)}
+            batch = batch.take(np.array([no for key, no in places.items() if key not in seen], int))
+            seen.update(places)
             data, bounds = unpack(batch["bytes"].cast(pa.binary()))
             wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
             rows = pc.list_parent_indices(batch["wanted"]).to_numpy()
@@ -170,20 +204,19 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 
     listed = F.collect_list(F.struct(*carried, "start", "length")).alias("wanted")
     wanted = materialize(pieces.groupBy(*KEY).agg(listed))
-    sources = lookup(texts, wanted, KEY, ["text_hash"]).select("bytes", "wanted")
-    returns = ", ".join([*(f"{name} long" for name in carried), "bytes binary"])
-    # A repeated row gives its pieces once more each time.
-    return materialize(sources.mapInArrow(excerpts, returns).distinct())
+    sources = _beside(texts, wanted, "inner").select(*KEY, "bytes", "wanted")
+    returns = ", ".join(f"{name} {kind}" for name, kind in pieces.select(*carried).dtypes)
+    return sources.mapInArrow(excerpts, f"{returns}, bytes binary")
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by anchor into large batches that divide no bucket."""
+    """Regroup rows that are sorted by bucket into large batches that divide none."""
     pending = []
     for batch in batches:
         pending.append(batch)
         if sum(rows.nbytes for rows in pending) >= _GATHER_BYTES:
             rows = pa.concat_batches(pending)
-            last_bucket = run_bounds(rows["anchor"].to_numpy())[-2]
+            last_bucket = run_bounds(rows["bucket"].to_numpy())[-2]
             yield rows[:last_bucket]
             pending = [rows[last_bucket:]]
     if pending:
@@ -192,7 +225,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _lots(buckets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Buckets of similar size, since a lot takes as many steps as its largest bucket needs."""
-    bounds = run_bounds(buckets["anchor"].to_numpy())
+    bounds = run_bounds(buckets["bucket"].to_numpy())
     sizes = row_sums(pc.binary_length(buckets["bytes"]).to_numpy(), bounds)
     by_size, n_pieces = sizes.argsort(), np.diff(bounds)
     for lot in slices(sizes[by_size], _SORT_BYTES):
@@ -274,6 +307,6 @@ def remove_repeated_bytes(docs: DataFrame, finder: RepeatFinder = RepeatFinder()
     as_bytes = F.coalesce(F.col("doc.text").cast("string"), F.lit("")).cast("binary")
     texts = keyed(docs).select(*KEY, F.expr("1L AS copies"), as_bytes.alias("bytes"))
     cut = F.arrow_udf(cut_out, f"removed {_SPANS}, kept binary")(as_bytes, "windows")
-    rows = with_decisions(docs, finder.repeats(texts)).select("doc", cut.alias("cut"))
+    rows = _beside(keyed(docs), finder.repeats(texts), "left").select("doc", cut.alias("cut"))
     doc = F.col("doc").withField("removed", F.col("cut.removed"))
     return rows.select(doc.withField("kept", F.col("cut.kept")).alias("doc")).select("doc.*")
