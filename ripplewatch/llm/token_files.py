@@ -7,8 +7,11 @@ All record batches but the last are equally long, so a row's number tells its ba
 
 The files of a corpus are those that its manifest lists. Each task attempt writes under a name of
 its own and Spark commits the manifest, so a lost or repeated task cannot corrupt the corpus.
+Every export gets a numbered folder, which an empty marker makes current once it is complete. So a
+failed export leaves the earlier one readable, and a trainer can keep reading an old one.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -29,11 +32,13 @@ from ripplewatch.session import shuffle_width
 from ripplewatch.sources.storage import Folder, publish
 
 MANIFEST = "manifest"
+_EXPORTS, _COMPLETED = "exports", "completed"
 _MANIFEST_COLUMNS = "file_no int, name string, n_documents long, n_tokens long, n_sequences long"
 
 
 def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(uri)
+    """The file system and path of an address as Spark spells it."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 @dataclass(frozen=True)
@@ -136,15 +141,17 @@ class TokenFile:
                 pending, start = [tokens[used:]], bounds[-1]
 
 
-def _file_writer(uri: str, encode: Callable, layout: Layout, id_type: np.dtype) -> Callable:
+def _file_writer(
+    uri: str, export: str, encode: Callable, layout: Layout, id_type: np.dtype
+) -> Callable:
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
         file_no = TaskContext.get().partitionId()
-        name = f"tokens-{file_no:06d}-{uuid.uuid4().hex}.arrow"
+        name = f"{export}/tokens-{file_no:06d}-{uuid.uuid4().hex}.arrow"
         file_system, folder = _locate(uri)
-        file_system.create_dir(folder)
+        file_system.create_dir(f"{folder}/{export}")
         with file_system.open_output_stream(f"{folder}/{name}") as sink:
             writer = _SequenceWriter(sink, layout, id_type)
             for batch in chain([first], batches):
@@ -182,13 +189,19 @@ def write_token_files(
         .sortWithinPartitions(*KEY)
         .select("doc_id", "text")
     )
-    write_file = _file_writer(folder.uri(), tokenizer.encode_chunk, layout, id_type)
-    return publish(ordered.mapInArrow(write_file, _MANIFEST_COLUMNS), folder, MANIFEST)
+    number = f"{max(map(int, (folder / _EXPORTS).names()), default=0) + 1:06d}"
+    export = f"{_EXPORTS}/{number}"
+    write_file = _file_writer(folder.uri(), export, tokenizer.encode_chunk, layout, id_type)
+    manifest = publish(ordered.mapInArrow(write_file, _MANIFEST_COLUMNS), folder / export, MANIFEST)
+    (folder / _COMPLETED).mark(number)
+    return manifest
 
 
 def read_token_files(folder: Folder) -> DataFrame:
-    """Each document of a written corpus: ``doc_id``, its ``start`` there, and packed ``ids``."""
+    """Each document of the last export: ``doc_id``, its ``start`` there, and packed ``ids``."""
     spark, uri = folder.spark, folder.uri()
+    if not (completed := (folder / _COMPLETED).names()):
+        raise FileNotFoundError(f"{folder.path} holds no complete export")
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -201,7 +214,7 @@ def read_token_files(folder: Folder) -> DataFrame:
     so_far = F.sum("n_tokens").over(Window.orderBy("file_no"))
     return (
         spark.read.schema(_MANIFEST_COLUMNS)
-        .parquet((folder / f"{MANIFEST}.parquet").path)
+        .parquet((folder / _EXPORTS / completed[-1] / f"{MANIFEST}.parquet").path)
         .select("name", (so_far - F.col("n_tokens")).alias("first_token"))
         .repartition(shuffle_width(spark))
         .mapInArrow(read_files, "doc_id long, start long, ids binary")

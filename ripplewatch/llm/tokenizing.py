@@ -1,6 +1,8 @@
 """Token ids of whole documents by a tokenizer file of the ``tokenizers`` library."""
 
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +18,18 @@ from ripplewatch.llm.words import Words
 
 _CALL_BYTES = 4096
 _PLAIN_WORD, _MARKS = "^[A-Za-z]+[.,]?$", ".,"
-_PROBE = " Does white  space\tmatter,\nor (not)?\r\n\nIt's 12 3 \x0b\x0c. And CaSe. "
+
+# The steps of a tokenizer that ignores case and white space, as its definition spells them.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,23 +40,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _goes_word_by_word(definition: dict) -> bool:
+    """Whether a text's ids are its words' ids in turn, and plain words need only the model."""
+    added = [token["content"] for token in definition["added_tokens"]]
+    return (
+        definition["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
+        and not definition["model"].get("dropout")
+        and not any(re.search(rf"\s|^[A-Za-z{_MARKS}]+$", content) for content in added)
+    )
+
+
 class _Encoder:
     """One worker's tokenizer.
 
-    If a probe text shows that it ignores case and white space, it is asked once per distinct word.
-    Any other tokenizer is given whole texts.
+    One that goes ``by_word`` is asked once per distinct word. Any other is given whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, by_word: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], TOKEN_ID).tobytes()
         self._mark_ids = pa.array(map(self._ids_of_text, _MARKS), pa.binary())
-        self._cache = TokenCache(self._ids_of_words)
-        by_word = self._cache.ids_of_texts(Words.split(pa.array([_PROBE])))
-        if by_word[0].as_py() != self._ids_of_text(_PROBE):
-            self._cache = None
+        self._cache = TokenCache(self._ids_of_words) if by_word else None
 
     def _ids_of_text(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -93,7 +113,9 @@ class DocumentTokenizer:
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         tokenizer = Tokenizer.from_file(path)
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
-        encoder = per_worker(spark, _Encoder, tokenizer.to_str(), end_id)
+        definition = tokenizer.to_str()
+        self.by_word = _goes_word_by_word(json.loads(definition))
+        encoder = per_worker(spark, _Encoder, definition, end_id, self.by_word)
         self.encode_chunk = lambda texts: encoder()(texts)
 
     def tokenize(self, docs: DataFrame) -> DataFrame:

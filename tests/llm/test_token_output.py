@@ -12,7 +12,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from pyspark.errors import PythonException
+from tokenizers import Tokenizer, normalizers
 
 from ripplewatch.llm import jobs
 from ripplewatch.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, plan_packs
@@ -122,6 +123,29 @@ def test_files_give_back_all_documents_in_order(spark, tokenizer, ids_of, folder
     assert sum(row.n_tokens for row in manifest.collect()) == sum(map(len, expected))
 
 
+def test_a_failed_export_leaves_the_earlier_one_readable(spark, tokenizer, folder, monkeypatch):
+    write_token_files(documents(spark, [(1, "old")]), tokenizer, folder)
+    with monkeypatch.context() as patched, pytest.raises(PythonException):
+        patched.setattr(tokenizer, "encode_chunk", None)
+        write_token_files(documents(spark, [(2, "lost")]), tokenizer, folder)
+    assert tuples(read_token_files(folder), "doc_id") == [(1,)]
+
+
+@pytest.mark.parametrize("change", ["added word", "normalizer"])
+def test_only_a_definition_that_allows_it_is_encoded_word_by_word(
+    spark, tokenizer, tmp_path, change
+):
+    library, text = Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER)), "a Ripplet sun\x0cset"
+    if change == "added word":
+        library.add_tokens(["ripplet"])
+    else:
+        library.normalizer = normalizers.BertNormalizer()
+    library.save(path := str(tmp_path / "tokenizer.json"))
+    (row,) = DocumentTokenizer(spark, path, 2).tokenize(documents(spark, [(1, text)])).collect()
+    assert unpacked(row.ids) == [*library.encode(text, add_special_tokens=False).ids, 2]
+    assert tokenizer.by_word
+
+
 def test_any_sequence_is_read_without_a_copy(spark, tokenizer, ids_of, folder):
     ids = ids_of(prose(1, 99), 2)
     layout = Layout(sequence_length=16, batch_rows=4, pad_id=5)
@@ -145,4 +169,4 @@ def test_the_export_job_numbers_tokens_across_files(cramped, small_dir, ids_of,
     starts = accumulate(map(len, ids), initial=0)
     expected = [(d, s, len(x), checksum(x)) for (d, _), x, s in zip(texts, ids, starts)]
     assert tuples(jobs.token_file_export(cramped, small_dir, str(tmp_path))) == expected
-    assert len(list(tmp_path.glob("tokens/*.arrow"))) > 1
+    assert len(list(tmp_path.glob("tokens/exports/*/*.arrow"))) > 1
