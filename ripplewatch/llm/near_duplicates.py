@@ -3,7 +3,7 @@
 Words are the runs between ASCII white space, with A to Z lower-cased. A text's set holds its
 distinct runs of ``width`` words, or its whole word sequence if it is shorter. A null text or one
 without words has the empty set, which is linked to nothing. Every row is a document of its own,
-even if it repeats another's id; a null id sorts after all others.
+even if it repeats another's id; a null id sorts after all others. An empty table stays empty.
 """
 
 from dataclasses import replace

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplewatch.llm.ragged import slices
+from ripplewatch.session import shuffle_width
 from ripplewatch.sources.storage import materialize, scratch_tables
 
 T = TypeVar("T")
@@ -18,6 +19,7 @@ T = TypeVar("T")
 CHUNK_BYTES = 2 * 2**20
 BATCH_BYTES = 8_000_000
 
+_MOST_PARTITIONS_PER_TASK = 8
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -87,9 +89,12 @@ def in_one_wave(rows: DataFrame) -> DataFrame:
     """Finish a table of narrow rows in one task per core.
 
     The session's shuffle width suits whole texts. For ids and counts, that many tasks and files
-    cost more than the rows do. A task still works through one shuffle partition at a time.
+    cost more than the rows do. A task still works through one shuffle partition at a time, and
+    through a few at most, since a cluster that is still growing has hardly any cores.
     """
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    n_tasks = shuffle_width(spark) // _MOST_PARTITIONS_PER_TASK
+    return rows.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
 
 
 def store_narrow(rows: DataFrame) -> DataFrame:

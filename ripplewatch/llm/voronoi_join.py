@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ripplewatch.llm.set_tiles import links_in_tile
 from ripplewatch.llm.tasks import staging, store_narrow
-from ripplewatch.operators.joins import lookup, salted_join
+from ripplewatch.operators.joins import lookup, salted_join, tiled_join
 from ripplewatch.operators.ordering import top_rows
 from ripplewatch.sources.storage import materialize
 
@@ -109,7 +109,7 @@ class VoronoiJoin:
         holders = store_narrow(probes.groupBy("shingle", "region").count())
         hosts = holders.selectExpr("shingle", "region AS host", "count AS host_count")
         borders = store_narrow(
-            holders.join(hosts, "shingle")
+            tiled_join(holders, hosts, ["shingle"])
             .where("count < host_count OR (count = host_count AND region > host)")
             .select("shingle", "region", "host")
         )

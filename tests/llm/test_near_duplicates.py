@@ -136,3 +136,12 @@ def test_the_job_groups_the_sample_documents(spark, small_dir):
     groups = jobs.near_duplicate_groups(spark, small_dir)
     expected = expected_groups([text for _, text in docs])
     assert tuples(groups, "doc_id", "n_shingles", "component_id") == expected
+
+
+def test_groups_of_repeated_ids_clashing_columns_and_an_empty_table(spark):
+    text = prose(1, 60)
+    rows = [(4, text), (4, text), (4, prose(2, 60)), (2, f"{text} More."), (None, text), (1, None)]
+    docs = with_clashing_columns(documents(spark, rows))
+    found = tuples(near_duplicate_groups(docs), "doc_id", "component_id", "group_size")
+    assert found == [(None, 2, 4), (1, 1, 1), (2, 2, 4), (4, 2, 4), (4, 2, 4), (4, 4, 1)]
+    assert near_duplicate_groups(docs.limit(0)).collect() == []
