@@ -15,7 +15,7 @@ from ripplewatch.llm import near_duplicates
 from ripplewatch.llm.byte_bpe import ByteBpe
 from ripplewatch.llm.documents import read_corpus_table
 from ripplewatch.llm.language import fit_language_filters, language_of
-from ripplewatch.llm.neighbors import HnswIndex
+from ripplewatch.llm.neighbors import SEARCH_BEAM, SHARD_ROWS, HnswIndex
 from ripplewatch.llm.packing import SEQUENCE_LENGTH, cut_into_pieces, pack_pieces
 from ripplewatch.llm.personal_data import BASE_KINDS, personal_data_in
 from ripplewatch.llm.prefix_trie import PrefixTrie
@@ -41,11 +41,20 @@ def _n_tokens(ids: str) -> Column:
 
 
 def nearest_neighbors(
-    spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    query_every: int = 100,
+    shard_rows: int = SHARD_ROWS,
+    beam: int = SEARCH_BEAM,
 ) -> DataFrame:
-    """Index all embeddings, and find the nearest ones to those whose id is a multiple of a step."""
+    """Index all embeddings, and find the nearest ones to those whose id is a multiple of a step.
+
+    Every query visits every shard, so make ``shard_rows`` as large as a task's memory allows.
+    """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return HnswIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return HnswIndex.build(vectors, shard_rows).search(queries, k, beam)
 
 
 def byte_bpe_round_trip(

@@ -21,6 +21,9 @@ from ripplewatch.operators.ordering import top_rows
 from ripplewatch.session import shuffle_width
 from ripplewatch.sources.storage import materialize
 
+SHARD_ROWS = 8192
+SEARCH_BEAM = 160
+
 _INDEX_COLUMNS = (
     "dimension int, shard long, degree int, vectors array<double>, neighbors array<int>, "
     "id_bounds array<long>, ids array<long>"
@@ -109,6 +112,7 @@ class HnswIndex:
     In the index and among queries alike, a row takes no part if its id is null, or its vector is
     null, empty or zero or has a null or non-finite component. Rows that share an id count once,
     with the smallest of their vectors. Vectors are only compared with ones of equal length.
+    An empty table gives an empty index, in which nothing is found.
     ``shards`` is an ordinary table: write it to keep the index, and read it to load one.
     """
 
@@ -116,7 +120,7 @@ class HnswIndex:
 
     @classmethod
     def build(
-        cls, rows: DataFrame, shard_rows: int = 8192, degree: int = 16, beam: int = 64
+        cls, rows: DataFrame, shard_rows: int = SHARD_ROWS, degree: int = 16, beam: int = 64
     ) -> "HnswIndex":
         """Index every row. An insertion links to ``degree`` of the ``beam`` nearest nodes found."""
         if degree < 2:
@@ -132,7 +136,7 @@ class HnswIndex:
             return cls(keep(shards))
 
     def search(
-        self, queries: DataFrame, k: int = 10, beam: int = 160, block_rows: int = 16_384
+        self, queries: DataFrame, k: int = 10, beam: int = SEARCH_BEAM, block_rows: int = 16_384
     ) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 

@@ -58,7 +58,7 @@ class PrefixTrie:
     def build(
         cls, turns: DataFrame, conv_ids: DataFrame | None = None, shard_turns: int = SHARD_TURNS
     ) -> "PrefixTrie":
-        """Build from rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are unread.
+        """Build from ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
         ``conv_ids`` may name further conversations, which have no turn and end at the root. Rows
         without a ``conv_id`` are in no conversation. A null role or text is empty, and a null

@@ -328,7 +328,7 @@ def remove_repeated_spans(
     null ids come last. Rows that share an id are tied, so they take nothing from each other. A
     text without repeats, null and empty ones included, stays as it is, and a whole copy becomes
     empty unless it is too short to hold a span or a window. ``count_as`` names a column to add, or
-    replace, with the number of sentences removed in whole or in part.
+    replace, with the number of sentences removed in whole or in part. An empty table stays empty.
     """
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -48,10 +48,8 @@ class Codebooks:
 
     def assign(self, parts: np.ndarray, to_pivots: np.ndarray) -> list[Nearest]:
         """The nearest entries for each part position."""
-        return [
-            nearest_entries(points, distances, entries, pivot_distances(entries, pivots))
-            for points, distances, entries, pivots in zip(parts, to_pivots, self.entries, self.pivots)
-        ]
+        entry_pivots = map(pivot_distances, self.entries, self.pivots)
+        return list(map(nearest_entries, parts, to_pivots, self.entries, entry_pivots))
 
     def shipped(self, spark: SparkSession):
         return per_worker(spark, Codebooks, self.entries, self.pivots, self.scale)

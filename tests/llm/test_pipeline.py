@@ -59,6 +59,16 @@ def test_an_empty_table_passes_through_with_its_columns(spark):
         assert name == "packing" or result.dtypes == docs.dtypes
 
 
+def test_the_later_stages_take_null_texts_and_repeated_rows(spark):
+    docs = corpus(spark, [(1, None, None), (2, "", None), *[(3, PASSAGE, None)] * 2])
+    _, near, passages, masking, packing = (stage for _, stage in corpus_pipeline.STAGES)
+    rows = tuples(docs, "doc_id", "text")
+    for stage, expected in ((near, rows[:3]), (passages, rows[2:]), (masking, rows)):
+        assert tuples(stage(spark, docs, ""), "doc_id", "text") == expected
+    (sequence,) = packing(spark, docs, "").collect()
+    assert sorted(sequence.doc_ids) == [1, 2, 3, 3]
+
+
 def test_edited_texts_get_their_new_length(spark):
     docs = corpus(spark, [(1, PASSAGE, None), (2, f"Hé. {PASSAGE}", None), (3, PASSAGE, None)])
     rows = corpus_pipeline.deduplicate_passages(spark, docs, "").select("doc_id", "n_chars")

@@ -81,3 +81,28 @@ def test_the_job_judges_every_document(spark, small_dir):
     docs = jobs.read_corpus_table(spark, small_dir, "documents").collect()
     rows = jobs.quality_verdicts(spark, small_dir).collect()
     assert sorted(row[:6] for row in rows) == sorted((d.doc_id, *counted(d.text)) for d in docs)
+
+
+def test_node_arrays_score_like_a_plain_walk_and_a_split_is_the_best_of_all():
+    random = np.random.default_rng(5)
+    rows = random.integers(0, 8, (400, 3)).astype(float)
+    targets = (rows @ [1, -2, 0.5] + random.normal(size=400) > -2).astype(float)
+    model = Boosting(n_trees=5, depth=3).fit(rows, targets, np.zeros(3, int))
+
+    def walk(row) -> float:
+        margin = model.prior
+        for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves):
+            node = 0
+            while node < len(features):
+                node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+            margin += leaves[node - len(features)]
+        return 1 / (1 + np.exp(-margin))
+
+    np.testing.assert_allclose(model.probabilities(rows), [walk(row) for row in rows])
+
+    def gain(goes_right) -> float:
+        p, sides = 1 / (1 + np.exp(-model.prior)), (goes_right, ~goes_right)
+        return sum((p - targets[s]).sum() ** 2 / (p * (1 - p) * s.sum() + 5) for s in sides)
+
+    best = max((column > limit for column in rows.T for limit in range(8)), key=gain)
+    assert list(rows[:, model.features[0, 0]] > model.thresholds[0, 0]) == list(best)

@@ -117,3 +117,25 @@ def test_the_job_leaves_no_run_of_51_words_in_two_documents(spark, medium_dir):
         words = text.split()
         for start in range(len(words) - 50):
             assert owners.setdefault(hash(tuple(words[start : start + 51])), doc_id) == doc_id
+
+
+def test_the_default_rule_matches_a_sequential_pass(spark):
+    draw = random.Random(1)
+    story = [prose(no, draw.randint(2, 24)).replace(".", "") + "." for no in range(40)]
+    # Stretches of one story, which start and end inside sentences, between words of their own.
+    words = " ".join(story).split()
+    starts = (draw.randrange(len(words)) for _ in range(40))
+    corpus = [[f"A{at}", *words[at : at + draw.randint(20, 90)], f"Z{at}."] for at in starts]
+    seen, expected = set(), []
+    for text in corpus:
+        edges = [0, *(no + 1 for no, word in enumerate(text) if word.endswith("."))]
+        runs = [("window", start, start + 51) for start in range(len(text) - 50)]
+        for no, start in enumerate(edges):
+            runs += [("span", start, stop) for stop in edges[no + 2 :] if stop - start >= 25][:1]
+        covered = set()
+        for kind, start, stop in runs:
+            if (kind, *text[start:stop]) in seen:
+                covered.update(range(start, stop))
+            seen.add((kind, *text[start:stop]))
+        expected.append(" ".join(word for no, word in enumerate(text) if no not in covered))
+    assert texts_left(spark, map(" ".join, corpus)) == expected != list(map(" ".join, corpus))
