@@ -3,7 +3,11 @@
 Turns are reduced to digests and word counts where they lie, so no text is shuffled. Conversations
 are then sorted by their paths into range shards, whose splitters every task knows as a
 :class:`.trie_skeleton.Skeleton`. One pass over the shards finishes every node off the skeleton,
-however deep, and one small aggregate adds up the rest.
+and one small aggregate adds up the rest.
+
+No task holds more of a conversation than a *segment* of a few thousand turns. A later segment's
+path starts with a digest of all before it, so it sorts into a tree of its own. Those trees are
+built first, and their totals are then carried into the nodes from which they hang.
 """
 
 import hashlib
@@ -18,19 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ripplewatch.functions.columns import named
+from ripplewatch.functions.columns import derive, named
 from ripplewatch.functions.numeric import double, unit_hash
 from ripplewatch.llm.tasks import per_worker, staging, text_or_empty
-from ripplewatch.llm.trie_skeleton import TURN_BYTES, Skeleton
+from ripplewatch.llm.trie_skeleton import TURN_BYTES, Segment, Skeleton
+from ripplewatch.operators.ordering import TIE_BREAK
+from ripplewatch.operators.series import LENGTH, POSITION, Series
 from ripplewatch.session import shuffle_width
 from ripplewatch.sources.storage import materialize
 
+SEGMENT_TURNS = 4096
 SHARD_TURNS = 500_000
 MAX_SHARDS = 2**16
 MAX_SKELETON_NODES = 2**20
 """Splitters are shortened to stay within this, about 20 MB. A shorter one still cuts the order."""
 DRAWS_PER_SHARD = 16
 
+_PLACE = ["conv_id", "depth"]
+_ROOT = f"unhex('{bytes(TURN_BYTES).hex()}')"
 _FIGURES = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _SHARES = pa.schema(
     {
@@ -56,42 +65,44 @@ class PrefixTrie:
 
     @classmethod
     def build(
-        cls, turns: DataFrame, conv_ids: DataFrame | None = None, shard_turns: int = SHARD_TURNS
+        cls,
+        turns: DataFrame,
+        conv_ids: DataFrame | None = None,
+        shard_turns: int = SHARD_TURNS,
+        segment_turns: int = SEGMENT_TURNS,
     ) -> "PrefixTrie":
         """Build from ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
         ``conv_ids`` may name further conversations, which have no turn and end at the root. Rows
         without a ``conv_id`` are in no conversation. A null role or text is empty, and a null
         ``turn`` comes first. Every row is a turn, repeated ones too; those of equal ``turn`` go in
-        the order of their digests. Texts may have any length, and a conversation is held as 20
-        bytes per turn. Without any conversation there is no node, not even a root.
+        the order of their digests. Texts and conversations may have any length. Without any
+        conversation there is no node, not even a root. The two sizes never change the result.
         """
-        spark = turns.sparkSession
-        with staging(spark) as keep:
-            paths = materialize(_paths(turns, conv_ids))
-            splitters = _splitters(paths, shard_turns)
-            skeleton = per_worker(spark, Skeleton, splitters)
-
-            def shard_of(paths: pa.Array, ids: pa.Array) -> pa.Array:
-                shards = map(skeleton().shard_of, paths.to_pylist(), ids.to_pylist())
-                return pa.array(shards, pa.int32())
-
-            def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                fields = attrgetter(*_SHARES.names)
-                for shard, rows in groupby(_rows(batches), itemgetter(0)):
-                    nodes = map(fields, skeleton().walk(shard, (row[1:] for row in rows)))
-                    while some := list(islice(nodes, _NODES_PER_BATCH)):
-                        yield pa.record_batch(list(zip(*some)), _SHARES)
-
-            shard = F.arrow_udf(shard_of, "int")("path", "conv_id").alias("shard")
-            return cls(
-                keep(
-                    paths.select(shard, "path", "conv_id", "n_words")
-                    .repartitionById(len(splitters) + 1, "shard")
-                    .sortWithinPartitions("shard", "path", "conv_id")
-                    .mapInArrow(walk, from_arrow_schema(_SHARES))
-                )
-            )
+        with staging(turns.sparkSession) as keep:
+            segments = materialize(_segments(turns, conv_ids, segment_turns))
+            if segments.where("below IS NOT NULL").count() == 0:
+                return cls(keep(_shares(_starting_at(segments, _ROOT), shard_turns)))
+            segments = materialize(_rooted(segments))
+            later = cls(materialize(_shares(segments.where("depth > 0"), shard_turns)))
+            return cls(keep(_shares(materialize(later._carried_into(segments)), shard_turns)))
+
+    def _carried_into(self, segments: DataFrame) -> DataFrame:
+        """Fill in what lies ``below`` the segments, from this forest of all but the first ones.
+
+        A tree's totals go to its smallest member, which takes them up through all its segments.
+        """
+        sums = named(conv_id="min(conv_id)", **{name: f"sum({name})" for name in _FIGURES})
+        tops = self.shares.where("turn_key IS NULL")
+        tops = tops.groupBy("depth", "node_no", F.expr("nvl2(node_no, NULL, conv_id)")).agg(*sums)
+        chained = segments.where("depth > 0 OR below IS NOT NULL").select(*_PLACE)
+        upward = "PARTITION BY conv_id ORDER BY depth DESC"
+        deeper = f"OVER ({upward} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        carried = f"""array(
+            lag(n_children) OVER ({upward}), sum(n_leaves) {deeper}, sum(saved_tokens) {deeper})"""
+        chained = chained.join(tops, _PLACE, "left").fillna(0, list(_FIGURES))
+        carries = chained.selectExpr(*_PLACE, f"{carried} AS carried")
+        return derive(segments.join(carries, _PLACE, "left"), below="nvl2(below, carried, NULL)")
 
     @property
     def nodes(self) -> DataFrame:
@@ -119,6 +130,8 @@ class PrefixTrie:
         return (
             skeleton.join(_fingerprints(shared), "node_no", "left")
             .unionByName(finished, allowMissingColumns=True)
+            # A later segment starts at a node that the segment before it has too.
+            .where("depth = 0 OR turn_key IS NOT NULL")
             .join(F.broadcast(parents), "parent_no", "left")
             .selectExpr(
                 "conv_id",
@@ -155,23 +168,80 @@ def _keyed(turns: DataFrame) -> DataFrame:
     return rows.where("conv_id IS NOT NULL").withColumn("turn_key", key)
 
 
-def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """One row per conversation: its ``path``, and its turns' ``n_words``."""
+def _segments(turns: DataFrame, conv_ids: DataFrame | None, size: int) -> DataFrame:
+    """One row per :class:`Segment`, whose path as yet holds only its turns."""
     n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n_words")
-    steps = _keyed(turns).select("conv_id", F.struct("turn", "turn_key", n_words).alias("step"))
+    steps = derive(_keyed(turns).select("conv_id", "turn", "turn_key", n_words), tie=TIE_BREAK)
+    series = Series.split(materialize(steps), ["conv_id"], ["turn", "turn_key", "tie"])
+    steps = series.with_along(place=POSITION, n_turns=LENGTH).rows.selectExpr(
+        "conv_id", f"place - place % {size} AS depth", "n_turns", "(place, turn_key, n_words) step"
+    )
     if conv_ids is not None:
-        named_ids = conv_ids.select(F.col("conv_id").cast("long")).where("conv_id IS NOT NULL")
-        steps = steps.unionByName(named_ids, allowMissingColumns=True)
-    ordered = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    return ordered.selectExpr(
+        turnless = conv_ids.selectExpr("bigint(conv_id) AS conv_id", "0 AS depth", "0 AS n_turns")
+        steps = steps.unionByName(turnless.dropna(), allowMissingColumns=True)
+    gathered = named(steps="sort_array(collect_list(step))", n_turns="max(n_turns)")
+    return (
+        steps.groupBy(*_PLACE)
+        .agg(*gathered)
+        .selectExpr(
+            "unhex(array_join(transform(steps, step -> hex(step.turn_key)), '')) AS path",
+            *_PLACE,
+            "steps.n_words AS n_words",
+            "depth + size(steps) = n_turns AS is_last",
+            f"IF(size(steps) = {size}, array(0L, 0L, 0L), NULL) AS below",
+        )
+    )
+
+
+def _starting_at(segments: DataFrame, origin: str) -> DataFrame:
+    return derive(segments, path=f"concat({origin}, path)")
+
+
+def _rooted(segments: DataFrame) -> DataFrame:
+    """Start each path with its first node. After a full segment comes another, if an empty one."""
+    so_far = "OVER (PARTITION BY conv_id ORDER BY depth)"
+    full = segments.where("below IS NOT NULL").selectExpr(
         "conv_id",
-        "unhex(array_join(transform(steps, step -> hex(step.turn_key)), '')) AS path",
-        "steps.n_words AS n_words",
+        "depth + size(n_words) AS depth",
+        "array(xxhash64(1, depth, path), xxhash64(2, depth, path)) AS hashes",
+    )
+    halves = (f"lpad(hex(bit_xor(hashes[{no}]) {so_far}), 16, '0')" for no in (0, 1))
+    origins = full.selectExpr(*_PLACE, f"unhex(concat({', '.join(halves)})) AS origin")
+    joined = derive(
+        segments.join(origins, _PLACE, "full"),
+        path="coalesce(path, X'')",
+        n_words="coalesce(n_words, array())",
+        is_last="is_last <=> true",
+    )
+    return _starting_at(joined, f"coalesce(origin, {_ROOT})")
+
+
+def _shares(segments: DataFrame, shard_turns: int) -> DataFrame:
+    """Sort stored segments into shards, and walk each one."""
+    splitters = _splitters(segments, shard_turns)
+    skeleton = per_worker(segments.sparkSession, Skeleton, splitters)
+
+    def shard_of(paths: pa.Array, ids: pa.Array) -> pa.Array:
+        return pa.array(map(skeleton().shard_of, paths.to_pylist(), ids.to_pylist()), pa.int32())
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = attrgetter(*_SHARES.names)
+        for shard, rows in groupby(_rows(batches), itemgetter(0)):
+            nodes = map(fields, skeleton().walk(shard, (Segment(*row[1:]) for row in rows)))
+            while some := list(islice(nodes, _NODES_PER_BATCH)):
+                yield pa.record_batch(list(zip(*some)), _SHARES)
+
+    shard = F.arrow_udf(shard_of, "int")("path", "conv_id").alias("shard")
+    return (
+        segments.select(shard, *Segment._fields)
+        .repartitionById(len(splitters) + 1, "shard")
+        .sortWithinPartitions("shard", "path", "conv_id")
+        .mapInArrow(walk, from_arrow_schema(_SHARES))
     )
 
 
 def _splitters(paths: DataFrame, shard_turns: int) -> list[tuple[bytes, int]]:
-    """Keys that cut the conversations into shards of about as many turns.
+    """Keys that cut the segments into shards of about as many turns.
 
     They come from a thin draw, which decides only how the work is shared out.
     """

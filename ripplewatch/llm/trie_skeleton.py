@@ -14,7 +14,20 @@ from typing import NamedTuple
 import numpy as np
 
 TURN_BYTES = 16
-"""A path is the digests of a conversation's turns, end to end."""
+"""A path is digests end to end: that of the node where it starts, then those of its turns."""
+
+
+class Segment(NamedTuple):
+    """A conversation, or one stretch of a very long one, which starts at a node of some depth."""
+
+    path: bytes
+    conv_id: int
+    depth: int
+    n_words: list[int]
+    is_last: bool
+    """Whether the conversation ends with it."""
+    below: list[int] | None
+    """If it is cut off, what it adds to its last node: children, leaves and saved tokens."""
 
 
 class Splitter(NamedTuple):
@@ -25,7 +38,7 @@ class Splitter(NamedTuple):
 
 
 def shared_turns(path: bytes, other: bytes) -> int:
-    """The depth at which two paths part."""
+    """How many nodes two paths have in common."""
     n_bytes = min(len(path), len(other))
     differing = int.from_bytes(path[:n_bytes]) ^ int.from_bytes(other[:n_bytes])
     return (8 * n_bytes - differing.bit_length()) // (8 * TURN_BYTES)
@@ -36,13 +49,14 @@ class Node:
     """A node's figures, as far as one shard knows them."""
 
     depth: int
-    turn_key: bytes | None
-    n_words: int
-    node_no: int | None
-    """Its number in the skeleton, if it is there. So is ``parent_no``."""
-    parent_no: int | None
     ends_here: bool
     """Whether its last member is in this shard. What counts once per node is counted there."""
+    node_no: int | None = None
+    """Its number in the skeleton, if it is there. So is ``parent_no``."""
+    parent_no: int | None = None
+    turn_key: bytes | None = None
+    n_words: int = 0
+    is_cut_off: bool = False
     conv_id: int = sys.maxsize
     parent_conv_id: int | None = None
     n_convs: int = 0
@@ -53,48 +67,50 @@ class Node:
     waiting: list["Node"] = field(default_factory=list)
     """Finished children that lack only this node's ``conv_id``."""
 
+    def add(self, conv_id: int, n_convs: int, n_children=0, n_leaves=0, saved_tokens=0) -> None:
+        self.conv_id = min(self.conv_id, conv_id)
+        self.n_convs += n_convs
+        self.n_children += n_children
+        self.n_leaves += n_leaves
+        self.saved_tokens += saved_tokens
+
 
 class Skeleton:
     """Splitters in ascending order, each with the numbers of the trie's nodes along its path."""
 
     def __init__(self, splitters: Sequence[tuple[bytes, int]]):
         self._splitters = [Splitter(*splitter) for splitter in splitters]
-        # The first shard starts at the root, which is node 0.
-        self._paths, self._numbers, n_nodes = [b""], [np.zeros(1, np.int32)], 1
-        for path, _ in self._splitters:
+        # An empty path stands before the first shard, and another after the last.
+        self._paths, self._numbers, n_nodes = [b""], [np.zeros(0, np.int32)], 0
+        for path, _ in [*self._splitters, Splitter(b"", 0)]:
             shared = shared_turns(self._paths[-1], path)
             new = np.arange(n_nodes, n_nodes + len(path) // TURN_BYTES - shared, dtype=np.int32)
             self._paths.append(path)
-            self._numbers.append(np.concatenate([self._numbers[-1][: shared + 1], new]))
+            self._numbers.append(np.concatenate([self._numbers[-1][:shared], new]))
             n_nodes += len(new)
 
     def shard_of(self, path: bytes, conv_id: int) -> int:
         return bisect_right(self._splitters, (path, conv_id))
 
-    def walk(
-        self, shard: int, conversations: Iterable[tuple[bytes, int, list[int]]]
-    ) -> Iterator[Node]:
-        """The nodes of a shard's sorted paths, each with its id and its turns' word counts.
-
-        Only the nodes of the current path are open, so the shard itself is never held.
-        """
-        is_last = shard == len(self._splitters)
-        stack, previous = [Node(0, None, 0, 0, None, is_last)], b""
-        for path, conv_id, n_words in conversations:
-            yield from _close(stack, shared_turns(previous, path) + 1)
-            on_lower = shared_turns(self._paths[shard], path)
-            on_upper = 0 if is_last else shared_turns(self._paths[shard + 1], path)
-            for depth in range(len(stack), len(n_words) + 1):
-                node_no = None
-                if depth <= max(on_lower, on_upper):
-                    node_no = int(self._numbers[shard + (depth > on_lower)][depth])
-                key = path[(depth - 1) * TURN_BYTES : depth * TURN_BYTES]
-                parent_no, ends_here = stack[-1].node_no, depth > on_upper
-                stack.append(Node(depth, key, n_words[depth - 1], node_no, parent_no, ends_here))
+    def walk(self, shard: int, segments: Iterable[Segment]) -> Iterator[Node]:
+        """The nodes of a shard's sorted segments. Only those of the current path are held open."""
+        stack, previous = [], b""
+        for path, conv_id, depth, n_words, is_last, below in segments:
+            yield from _close(stack, shared_turns(previous, path))
+            on_lower, on_upper = (shared_turns(end, path) for end in self._paths[shard : shard + 2])
+            for no in range(len(stack), len(n_words) + 1):
+                node = Node(depth + no, ends_here=no >= on_upper)
+                if no < max(on_lower, on_upper):
+                    node.node_no = int(self._numbers[shard + (no >= on_lower)][no])
+                if stack:
+                    node.turn_key = path[no * TURN_BYTES : (no + 1) * TURN_BYTES]
+                    node.n_words, node.parent_no = n_words[no - 1], stack[-1].node_no
+                stack.append(node)
             last, previous = stack[-1], path
-            last.ends.append(conv_id)
-            last.n_convs += 1
-            last.conv_id = min(last.conv_id, conv_id)
+            last.add(conv_id, 1, *below or ())
+            last.is_cut_off = below is not None
+            if is_last:
+                last.ends.append(conv_id)
         yield from _close(stack, 0)
 
 
@@ -102,19 +118,15 @@ def _close(stack: list[Node], n_staying: int) -> Iterator[Node]:
     """Finish the deepest open nodes, and add each one's subtree to its parent."""
     while len(stack) > n_staying:
         node = stack.pop()
-        node.n_leaves += node.ends_here and not node.n_children
+        node.n_leaves += node.ends_here and not (node.n_children or node.is_cut_off)
         node.saved_tokens += (node.n_convs - node.ends_here) * node.n_words
         while node.waiting:
             child = node.waiting.pop()
             child.parent_conv_id = node.conv_id
             yield child
         if stack:
-            parent = stack[-1]
-            parent.conv_id = min(parent.conv_id, node.conv_id)
-            parent.n_convs += node.n_convs
-            parent.n_children += node.ends_here
-            parent.n_leaves += node.n_leaves
-            parent.saved_tokens += node.saved_tokens
+            subtree = (node.ends_here, node.n_leaves, node.saved_tokens)
+            stack[-1].add(node.conv_id, node.n_convs, *subtree)
         if stack and node.parent_no is None:
             stack[-1].waiting.append(node)
         else:

@@ -71,13 +71,16 @@ def branching():
     }
 
 
-@pytest.mark.parametrize(("shard_turns", "max_nodes"), [(10**6, 2**20), (25, 2**20), (40, 50)])
-def test_any_shards_and_shortened_splitters_give_the_same_trie(
-    spark, branching, monkeypatch, shard_turns, max_nodes
+@pytest.mark.parametrize(
+    ("shard_turns", "max_nodes", "segment_turns"),
+    [(10**6, 2**20, 99), (25, 2**20, 99), (40, 50, 99), (30, 2**20, 1), (60, 60, 3)],
+)
+def test_any_shards_segments_and_shortened_splitters_give_the_same_trie(
+    spark, branching, monkeypatch, shard_turns, max_nodes, segment_turns
 ):
     monkeypatch.setattr(prefix_trie, "MAX_SKELETON_NODES", max_nodes)
     conv_ids = documents(spark, [(no,) for no in branching], "conv_id long")
-    trie = PrefixTrie.build(as_table(spark, branching), conv_ids, shard_turns)
+    trie = PrefixTrie.build(as_table(spark, branching), conv_ids, shard_turns, segment_turns)
     assert tuples(trie.nodes, *FIGURES) == brute_force(branching)
     members = members_of(branching)
     assert tuples(trie.endings) == [
@@ -91,6 +94,27 @@ def test_equal_conversations_are_shared_out_among_shards(spark, branching):
     assert largest_share < sum(no % 3 == 0 for no in branching) / 2
 
 
+def test_very_long_conversations_are_divided_and_still_share_their_start(spark):
+    # The second conversation parts from the first after 20,000 turns; the third is a prefix.
+    turns = spark.range(30_000 + 25_000 + 8192, numPartitions=4).selectExpr(
+        "CASE WHEN id < 30000 THEN 1 WHEN id < 55000 THEN 2 ELSE 3 END AS conv_id",
+        "id - array(0, 0, 30000, 55000)[conv_id] AS turn",
+        "'user' AS role",
+        "IF(conv_id = 2 AND turn = 20000, 'no', 'go on') AS text",
+    )
+    nodes = PrefixTrie.build(turns).nodes.toPandas().set_index(["conv_id", "depth"])
+    assert len(nodes) == 1 + 30_000 + 5000 and nodes.index.is_unique
+    picked = nodes.loc[[(1, 1), (1, 8192), (1, 20_000), (2, 20_001), (1, 30_000)], FIGURES[2:7]]
+    assert picked.to_numpy().tolist() == [
+        [1, 3, 1, 2, 2 * (20_000 + 8192)],
+        [1, 3, 1, 2, 2 * (20_000 - 8191 + 1)],
+        [1, 2, 2, 2, 2],
+        [1, 1, 1, 1, 0],
+        [1, 1, 0, 1, 0],
+    ]
+    assert nodes.ends_sha256[1, 8192] == hashlib.sha256(b"3").hexdigest()
+
+
 def test_the_job_equals_brute_force(spark, small_dir):
     conversations = defaultdict(list)
     table = jobs.read_corpus_table(spark, small_dir, "conversations")
