@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from ripplewatch.operators.ordering import top_rows
+from ripplewatch.functions.columns import derive, named
 from ripplewatch.schema import READINGS, TABLES
-from ripplewatch.sources.batch_tables import AppendTable, UpsertTable, key_bucket, with_stored
+from ripplewatch.sources.batch_tables import MAX_BUCKETS, AppendTable, UpsertTable, key_bucket
 from ripplewatch.sources.captures import (
     capture_samples,
     checked_lines,
@@ -18,36 +18,37 @@ CAPTURE_KEYS = ("device_id", "file_name")
 
 
 class CaptureSink(Sink):
-    """Loads uploads in any order. A capture's rows are those of its latest valid upload."""
+    """Loads uploads in any order. A capture's rows are those of its latest valid upload.
+
+    Which upload that is, Spark keeps as keyed state. A capture's rows stay in the part of the day
+    on which it was first loaded, so new captures never cause older parts to be rewritten.
+    """
 
     table = "csv_files"
     columns = tuple(TABLES["csv_files"].names)
+    output_mode = "update"
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        bucket = key_bucket(folder, *CAPTURE_KEYS)
-        self._current = UpsertTable(folder / "current_uploads", CAPTURE_KEYS, bucket)
-        self.samples = UpsertTable(folder / "samples", CAPTURE_KEYS, bucket)
+        part = f"first_day * {MAX_BUCKETS} + {key_bucket(folder, *CAPTURE_KEYS)}"
+        self.samples = UpsertTable(folder / "samples", [*CAPTURE_KEYS, "first_day"], part)
         self.quarantine = AppendTable(folder / "quarantine")
 
+    def recall(self, stream: DataFrame) -> DataFrame:
+        # In a stream this is the time of the batch, which stays the same if that is repeated.
+        dated = derive(stream, day="unix_seconds(current_timestamp()) DIV 86400")
+        current = named(file_id="max_by(file_id, (uploaded_at, file_id))", first_day="min(day)")
+        return dated.where(has_valid_header("csv_text")).groupBy(*CAPTURE_KEYS).agg(*current)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.write(batch_id, rejected_lines(checked_lines(batch)))
-        self._current.write(batch_id, self._superseding(batch, batch_id))
-        winners = self._current.written_by(batch_id)
-        samples = capture_samples(checked_lines(batch.join(winners, "file_id", "left_semi")))
-        samples = samples.select(*CAPTURE_KEYS, "line_no", "file_id", *READINGS, "fault_label")
+        uploads, keys = batch.where("is_new").select(*self.columns), self.samples.keys
+        self.quarantine.write(batch_id, rejected_lines(checked_lines(uploads)))
+        winners = uploads.join(batch.where("NOT is_new").select("file_id", "first_day"), "file_id")
+        samples = capture_samples(checked_lines(winners))
+        samples = samples.select(*keys, "line_no", "file_id", *READINGS, "fault_label")
         # An upload without a good line must still clear the capture's older rows.
-        changes = samples.unionByName(winners.select(*CAPTURE_KEYS), allowMissingColumns=True)
+        changes = samples.unionByName(winners.select(*keys), allowMissingColumns=True)
         self.samples.write(batch_id, changes, deleted="line_no IS NULL")
 
-    def _superseding(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's uploads that become their capture's current one."""
-        valid = batch.where(has_valid_header("csv_text")).selectExpr(
-            *CAPTURE_KEYS, "uploaded_at", "file_id", f"{batch_id}L AS loaded_in"
-        )
-        rivals = with_stored(valid, self._current.read(before=batch_id, matching=batch))
-        newest = top_rows(rivals, CAPTURE_KEYS, "uploaded_at DESC, file_id DESC", 1, "place")
-        return newest.where(f"loaded_in = {batch_id}").drop("place")
-
     def result(self) -> DataFrame:
-        return self.samples.read()
+        return self.samples.read().drop("first_day")

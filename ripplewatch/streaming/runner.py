@@ -43,6 +43,7 @@ class Sink(ABC):
     columns: Sequence[str]
     folder: Folder
     """Where its tables and its checkpoint live."""
+    output_mode = "append"
 
     def recall(self, stream: DataFrame) -> DataFrame | None:
         """The output of its stateful operator, if it has one.
@@ -151,7 +152,7 @@ def _start(
             sink(batch.drop("_file"), batch_id)
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(consume).trigger(**trigger)
+    writer = rows.writeStream.outputMode(sink.output_mode).foreachBatch(consume).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint_of(sink.folder).path).start()
 
 
