@@ -9,6 +9,7 @@ Only histograms leave the tasks. Their size depends on the settings, not on the
 on a cached RDD of arrays, as MLlib's do, which spares each of them a query plan and a shuffle.
 """
 
+import gc
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
@@ -37,6 +38,7 @@ ROUNDS_PER_REFRESH = 5
 QUANTUM = 2.0**-20
 MIN_GAIN = 1e-6
 NO_SPLIT = 255
+_FEW_OBJECTS = 10_000
 
 # Some training rows: bins (features by rows), labels, and margins (classes by rows).
 _Rows = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -285,10 +287,20 @@ def _advanced(rows: _Rows, trees: Sequence[_Tree]) -> _Rows:
     return bins, labels, margins
 
 
+def _exempt_modules_from_collection() -> None:
+    """Spark's Python workers collect garbage after every task, which takes longer than a pass.
+
+    Nearly all that they scan belongs to imported modules, so each worker sets that aside, once.
+    """
+    if gc.get_freeze_count() < _FEW_OBJECTS:
+        gc.freeze()
+
+
 def _histograms(
     rows: _Rows, recent: Sequence[_Tree], growing: Sequence[_Tree], n_bins: int
 ) -> np.ndarray:
     """Sums of the softmax loss's gradient and hessian per tip, feature and bin, in quanta."""
+    _exempt_modules_from_collection()
     bins, labels, margins = _advanced(rows, recent)
     odds = np.exp(margins - margins.max(axis=0))
     chance = odds / odds.sum(axis=0)
