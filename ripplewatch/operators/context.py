@@ -6,7 +6,7 @@ from ripplewatch.functions.columns import derive, named
 from ripplewatch.functions.times import MICROS_PER_SECOND, seconds_between, to_micros
 from ripplewatch.models.bundle import ModelBundle
 from ripplewatch.operators.asof import asof_join
-from ripplewatch.operators.intervals import overlap_join, with_uncovered_start
+from ripplewatch.operators.intervals import overlap_join, with_reach, with_uncovered_start
 from ripplewatch.operators.joins import lookup
 from ripplewatch.operators.monitor import (
     VERDICT_COLUMNS,
@@ -56,7 +56,8 @@ def with_surrounding_heat(episodes: DataFrame, spells: DataFrame) -> DataFrame:
     """Summarize, for each fault episode, the hot spells that overlap it at its site.
 
     Both are stored tables with a ``site``, ``started_at`` and ``ended_at``. A device without a site
-    is matched with its own spells alone.
+    is matched with its own spells alone. Every figure is a sum or a maximum, so the pairs are added
+    up in the tasks that find them, and none is shuffled.
     """
 
     def placed(rows: DataFrame, *columns: str) -> DataFrame:
@@ -64,14 +65,17 @@ def with_surrounding_heat(episodes: DataFrame, spells: DataFrame) -> DataFrame:
         times = (f"{to_micros('started_at')} AS start", f"{to_micros('ended_at')} AS end")
         return rows.where("started_at IS NOT NULL").selectExpr(zone, "device_id", *times, *columns)
 
-    heat = materialize(with_uncovered_start(placed(spells, "peak_temp"), ["zone"]))
+    heat = materialize(with_reach(placed(spells, "peak_temp"), ["device_id"], "last_hot"))
+    heat = materialize(with_uncovered_start(heat, ["zone"]))
     pairs = overlap_join(placed(episodes, "first_seq"), heat, ["zone"])
     covered = "least(left.end, right.end) - greatest(left.start, right.uncovered_start)"
+    # A neighbour counts by the first of its spells that overlaps the episode.
+    is_first = "coalesce(right.last_hot < left.start, true)"
     zeros = {"n_spells": 0, "n_own_spells": 0, "n_hot_neighbors": 0, "overlap_s": 0.0}
     summary = named(
         n_spells="count(*)",
         n_own_spells="count_if(right.device_id = left.device_id)",
-        n_hot_neighbors="count(DISTINCT nullif(right.device_id, left.device_id))",
+        n_hot_neighbors=f"count_if(right.device_id != left.device_id AND {is_first})",
         peak_temp="max(right.peak_temp)",
         overlap_s=f"sum(greatest({covered}, 0)) / {MICROS_PER_SECOND}",
     )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ripplewatch.functions.columns import derive
 from ripplewatch.operators.joins import tiled_join
 from ripplewatch.operators.series import Along, Series
 from ripplewatch.session import concurrently
@@ -48,12 +49,17 @@ def _starts_inside(probes: DataFrame, covers: DataFrame, keys: Sequence[str]) ->
     return near.where("probe.start BETWEEN cover.start AND cover.end")
 
 
+def with_reach(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the latest end among the key's intervals that come before a stored row's, if any."""
+    series = Series.split(rows, keys, ["start", "end"])
+    return series.with_along(**{name: Along("max", "end", "earlier")}).to_df()
+
+
 def with_uncovered_start(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``uncovered_start``, from where on no earlier interval of the key covers a stored row's.
 
     From there to their ends, a key's intervals cover the same time as before, but none of it twice.
     So covered time can simply be summed. For a wholly covered interval it is the end.
     """
-    series = Series.split(rows, keys, ["start", "end"])
-    reached = series.with_along(uncovered_start=Along("max", "end", "earlier"))
-    return reached.derive(uncovered_start="least(greatest(start, uncovered_start), end)").to_df()
+    reached = with_reach(rows, keys, "uncovered_start")
+    return derive(reached, uncovered_start="least(greatest(start, uncovered_start), end)")

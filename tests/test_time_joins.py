@@ -116,6 +116,7 @@ def test_heat_around_episodes_in_a_worked_case(spark):
     episodes = [(1, "A", 10, 20), (1, "A", None, None), (4, None, 10, 20), (6, "a", 10, 20)]
     spells = [
         (1, "A", 0, 12.5, 90.0),
+        (2, "A", 1, 9.999999, 140.0),
         (2, "A", 11, 14, 99.0),
         (2, "A", 16, 17, 86.0),
         (3, "A", 20, 30, 87.0),
