@@ -27,6 +27,7 @@ def detector_chain(key: str = "run_id", window: int = MODEL_WINDOW) -> Pipeline:
     """Learns features, baseline and detector from the logged rows of healthy units.
 
     The detector takes its baseline from the scaler, so the scaler's ``window`` is the only one.
+    Frames need whole series, so give ``CrossValidator`` a ``foldCol`` that depends on the key.
     """
     scaler = FeatureScaler(window, key, reproducible=True)
     return Pipeline(stages=[scaler, IsolationForest(row_keys=(key, "seq"))])
@@ -129,10 +130,14 @@ class ChainFolder:
         self._promotions.mark(name)
         return location
 
+    @property
+    def has_current(self) -> bool:
+        return bool(self._promotions.names())
+
     def load_current(self) -> PipelineModel:
-        if not (promoted := self._promotions.names()):
+        if not self.has_current:
             raise ModelError(f"no chain is deployed in {self._versions.path}")
-        return self._load(promoted[-1])
+        return self._load(self._promotions.names()[-1])
 
     def _load(self, name: str) -> PipelineModel:
         location = self._versions / name

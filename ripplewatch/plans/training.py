@@ -208,6 +208,21 @@ def feature_window_tuning(
     return report(table.coalesce(1), saved, "trials")
 
 
+def tuned_anomaly_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Score the fleet's raw telemetry with the tuned chain, tuning one first if none is saved."""
+    models = Folder.or_scratch(spark, model_dir)
+    if not ChainFolder(models).has_current:
+        feature_window_tuning(spark, data_dir, models.path)
+    chain = ChainFolder(models).load_current()
+    transformer, _ = chain.stages
+    telemetry = read_telemetry(spark, data_dir, *SENSORS)
+    return chain.transform(telemetry, {transformer.key: "device_id"}).selectExpr(
+        *SAMPLE_KEYS, f"{transformer.baseline.window} window_size", "anomaly_score", "anomaly_flag"
+    )
+
+
 def rul_retrain_and_promote(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:

@@ -30,11 +30,11 @@ from ripplewatch.models.regimes import RegimeFinder, Regimes
 from ripplewatch.models.regressor import LifeForest
 from ripplewatch.operators.features import LIFE_FEATURES, extract_features, feature_names
 from ripplewatch.plans.inputs import fault_runs, healthy_runs, labelled_features
-from ripplewatch.plans.training import feature_window_tuning
+from ripplewatch.plans.training import feature_window_tuning, tuned_anomaly_scores
 from ripplewatch.schema import SENSORS
 from ripplewatch.sources.storage import Folder, materialize
 from ripplewatch.sources.tables import read_table
-from tests.helpers import tuples, write_table
+from tests.helpers import SqlResults, assert_same_rows, tuples, write_table
 
 
 @pytest.fixture(scope="module")
@@ -138,6 +138,14 @@ def test_a_chain_that_reloads_differently_is_not_made_current(
         ChainFolder(folder).load_current()
 
 
+def test_a_deployed_chain_scores_the_fleet_from_raw_rows(spark, models, small_dir, folder):
+    chain = PipelineModel([FeatureTransformer(models.detector.baseline, "run_id"), models.detector])
+    ChainFolder(folder).deploy(chain, healthy_runs(spark, small_dir))
+    found = tuned_anomaly_scores(spark, small_dir, folder.path).where("window_size = 10")
+    expected = SqlResults(small_dir)["anomaly_scores"].drop_columns("raw_score")
+    assert_same_rows(found.drop("window_size"), expected)
+
+
 def test_spark_s_own_tuner_chooses_among_detectors(labelled):
     forest = IsolationForest(n_trees=20)
     grid = ParamGridBuilder().addGrid(forest.subsample_size, [2, 128]).build()
