@@ -94,6 +94,7 @@ def pack_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFra
     Lengths must be from 1 to ``max_length``. Sequences are numbered from 0 and filled without gaps.
     Other columns ride along, and ones with those two names are replaced. Repeated rows are packed
     separately, and pieces of equal length take their slots in the order of the input's partitions.
+    An empty table stays empty.
     """
     spark = pieces.sparkSession
     # Numbering the pieces where they lie gives exact ranks without a shuffle, however common one
