@@ -8,6 +8,9 @@ need to meet. So the texts are cut into pieces by :mod:`.anchors`, and the piece
 * Equal pieces enter their bucket once, with their number of copies.
 * A bucket that is still too large is cut again with longer anchors. In the end the anchor is the
   whole window, so every bucket has a bounded size and no window is left out.
+
+Every occurrence of a piece draws a *salt*, and is joined by it. What is known of an anchor or a
+piece is sent back to just the salts that asked, so a popular one is spread over all tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,7 +40,9 @@ from ripplewatch.llm.ragged import (
 )
 from ripplewatch.llm.suffix_array import suffix_arrays
 from ripplewatch.llm.tasks import chunks, staging, struct_of
-from ripplewatch.operators.joins import lookup, salted_join
+from ripplewatch.operators.joins import lookup
+from ripplewatch.operators.ordering import TIE_BREAK
+from ripplewatch.session import shuffle_width
 from ripplewatch.sources.storage import materialize
 
 MIN_REPEAT_BYTES = 200
@@ -89,12 +94,14 @@ class RepeatFinder:
         with staging(texts.sparkSession) as keep:
             cuts = self._shared_cuts(texts, anchor_length)
             origin = {name: f"first({name})" for name in (*KEY, "start", "length", "anchor")}
-            summary = named(count="count(*)", copies="sum(copies)", **origin)
+            summary = named(salts="collect_set(salt)", copies="sum(copies)", **origin)
             pieces = materialize(cuts.groupBy(*_PIECE).agg(*summary))
             found = self._search(pieces, texts, longer)
+            asked = pieces.selectExpr(*_PIECE, "salts").join(found, list(_PIECE))
+            answers = asked.selectExpr(*_PIECE, "windows", "explode(salts) AS salt")
             shifted = "named_struct('start', start + found.start, 'end', start + found.end)"
             return keep(
-                salted_join(cuts, found, _PIECE, [*KEY, "start"], loads=pieces)
+                cuts.join(answers, [*_PIECE, "salt"])
                 .selectExpr(*KEY, "start", "explode(windows) AS found")
                 .groupBy(*KEY)
                 .agg(*named(windows=f"collect_set({shifted})"))
@@ -109,12 +116,12 @@ class RepeatFinder:
                 for rows, chunk in chunks(batch["bytes"]):
                     yield _cuts(batch[rows], chunk, window, anchor_length)
 
+        salt = f"int(pmod(xxhash64({TIE_BREAK}), {shuffle_width(texts.sparkSession)}))"
         with staging(texts.sparkSession) as keep:
-            cuts = materialize(texts.mapInArrow(cut, _CUT_COLUMNS))
-            uses = named(count="count(*)", recurs="bool_or(recurs OR copies > 1)")
-            shared = materialize(cuts.groupBy("anchor").agg(*uses).where("count > 1 OR recurs"))
-            anchors, spread_by = shared.select("anchor"), [*KEY, "start"]
-            return keep(salted_join(cuts, anchors, ["anchor"], spread_by, loads=shared))
+            cuts = materialize(derive(texts.mapInArrow(cut, _CUT_COLUMNS), salt=salt))
+            uses = cuts.groupBy("anchor", "salt").agg(*named(n="sum(copies + int(recurs))"))
+            shared = derive(uses, n="sum(n) OVER (PARTITION BY anchor)").where("n > 1").drop("n")
+            return keep(cuts.join(materialize(shared), ["anchor", "salt"]))
 
     def _search(self, pieces: DataFrame, texts: DataFrame, longer: Sequence[int]) -> DataFrame:
         """The repeated ``windows`` of each distinct piece that has any."""
