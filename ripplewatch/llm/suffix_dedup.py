@@ -86,7 +86,7 @@ class RepeatFinder:
         return sorted({-(-self.length // 3), self.length - self.length // 8, self.length})
 
     def repeats(self, texts: DataFrame, anchor_lengths: Sequence[int] = ()) -> DataFrame:
-        """The ``windows`` of each text with a repeat: ranges of the places where they start.
+        """The ``windows`` of each text with a repeat: sorted ranges of the places where they start.
 
         ``texts`` has the ``KEY``, its ``bytes``, and how many ``copies`` a row stands for.
         """
@@ -99,12 +99,21 @@ class RepeatFinder:
             found = self._search(pieces, texts, longer)
             asked = pieces.selectExpr(*_PIECE, "salts").join(found, list(_PIECE))
             answers = asked.selectExpr(*_PIECE, "windows", "explode(salts) AS salt")
-            shifted = "named_struct('start', start + found.start, 'end', start + found.end)"
+            edges = named(
+                starts="collect_set(start + found.start)", ends="collect_set(start + found.end)"
+            )
             return keep(
                 cuts.join(answers, [*_PIECE, "salt"])
                 .selectExpr(*KEY, "start", "explode(windows) AS found")
                 .groupBy(*KEY)
-                .agg(*named(windows=f"collect_set({shifted})"))
+                .agg(*edges)
+                # Where one range ends and another starts, the two become one.
+                .selectExpr(
+                    *KEY,
+                    "sort_array(array_except(starts, ends)) AS start",
+                    "sort_array(array_except(ends, starts)) AS end",
+                )
+                .select(*KEY, F.arrays_zip("start", "end").alias("windows"))
             )
 
     def _shared_cuts(self, texts: DataFrame, anchor_length: int) -> DataFrame:
@@ -303,8 +312,7 @@ def remove_repeated_bytes(docs: DataFrame, finder: RepeatFinder = RepeatFinder()
     def cut_out(texts: pa.Array, windows: pa.Array) -> pa.Array:
         data, bounds = unpack(texts.cast(pa.binary()))
         starts, ends, rows = _flat(windows, bounds)
-        order = starts.argsort()
-        removed = _merged(starts[order], ends[order] + overhang, rows[order], bounds)
+        removed = _merged(starts, ends + overhang, rows, bounds)
         starts, ends, rows = _flat(removed, bounds)
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
         is_kept = (np.arange(len(edges) - 1) % 2 == 0).repeat(np.diff(edges))
