@@ -96,6 +96,13 @@ def hot_spells(series: Series, limit: float = TEMP_LIMIT_C, **extra: Measure) ->
 
 def incidents(verdicts: Series, fault_types: Sequence[str], **extra: Measure) -> DataFrame:
     """One row per stretch of red verdicts. Of equally frequent faults the first listed wins."""
+    return as_incidents(verdict_stretches(verdicts, fault_types, **extra), verdicts.keys, *extra)
+
+
+def verdict_stretches(
+    verdicts: Series, fault_types: Sequence[str], keep: str = "is_fault", **extra: Measure
+) -> DataFrame:
+    """Stretches of red verdicts and of others, with the ``tallies`` of their ``fault_types``."""
     names = F.lit(list(fault_types))
     typed = verdicts.apply(
         lambda rows: rows.withColumn("type_no", F.array_position(names, F.col("fault_type")))
@@ -113,17 +120,23 @@ def incidents(verdicts: Series, fault_types: Sequence[str], **extra: Measure) ->
             **tallies,
             **extra,
         },
-        keep="is_fault",
+        keep=keep,
     )
-    most_frequent = F.expr("int(array_position(tallies, array_max(tallies)))")
-    return derive(found, tallies=f"array({', '.join(tallies)})").select(
-        *verdicts.keys,
+    found = derive(found, tallies=f"array({', '.join(tallies)})", last_rul="ending.rul_prediction")
+    return found.withColumn("fault_types", names).drop("ending", *tallies)
+
+
+def as_incidents(red_stretches: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
+    """Red :func:`verdict_stretches`, with their main fault in place of the tallies."""
+    most_frequent = "int(array_position(tallies, array_max(tallies)))"
+    return red_stretches.selectExpr(
+        *keys,
         "first_seq",
         "last_seq",
         "n_samples",
-        F.element_at(names, most_frequent).alias("main_fault_type"),
+        f"element_at(fault_types, {most_frequent}) AS main_fault_type",
         "worst_score",
-        F.expr("ending.rul_prediction AS last_rul"),
+        "last_rul",
         "is_open",
         *extra,
     )

@@ -13,6 +13,7 @@ from ripplewatch.plans.inputs import deployed
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
 from ripplewatch.streaming.captures import CaptureSink
+from ripplewatch.streaming.incidents import IncidentSink
 from ripplewatch.streaming.monitors import (
     AlertSink,
     DeadLetterSink,
@@ -80,6 +81,23 @@ def stream_alerts(
     return _run(sink, data_dir, feed)
 
 
+def stream_fault_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    feed: Feed | None = None,
+) -> DataFrame:
+    """Collapse live red verdicts into incidents, logging each as it ends and holding open ones.
+
+    Repeated and late rows neither extend an incident nor end it. Of equally frequent faults, the
+    first by name is the main one. Batch boundaries and restarts do not change the result.
+    """
+    models = ModelBundle.load(deployed(spark, data_dir, model_dir))
+    sink = IncidentSink(Folder.or_scratch(spark, output_dir) / "live_incidents", models)
+    return _run(sink, data_dir, feed)
+
+
 def stream_baseline(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ when a session can be written out and forgotten.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,13 +21,15 @@ from ripplewatch.functions.times import MICROS_PER_SECOND, from_micros, to_micro
 from ripplewatch.operators.series import WHOLE_TABLE, Along, Series
 from ripplewatch.sources.batch_tables import AppendTable
 from ripplewatch.sources.storage import Folder, cached
-from ripplewatch.streaming.runner import MIN_BLOCK_ROWS, Sink, checkpoint_of, stored_state
+from ripplewatch.streaming.relay import Relay
+from ripplewatch.streaming.runner import MIN_BLOCK_ROWS, Sink
 
 GAP_S = 30
 LATENESS_S = 3600
 
 # A cell of activity or a session. Its times, like the clock, are in microseconds.
 _SPAN = ("started", "ended", "n_rows", "first_ingest_id")
+_SPAN_COLUMNS = ", ".join(f"{name} long" for name in ("device_id", *_SPAN))
 _SESSION_COLUMNS = (
     "first_ingest_id long, device_id long, started_at timestamp_ntz, ended_at timestamp_ntz,"
     " n_rows long"
@@ -49,16 +52,13 @@ class SessionSink(Sink):
             raise ValueError("the gap must be positive, and the lateness not negative")
         self.folder = folder
         self.set_aside = AppendTable(folder / "set_aside")
-        self._activity = AppendTable(folder / "activity")
-        self._tracker = folder / "tracker"
+        cells = f"{_SPAN_COLUMNS}, clock long"
+        self._relay = Relay(cells, folder / "activity", folder / "tracker", folder / "sessions")
+        self._activity = self._relay.inbox
         self._gap, self._lateness = gap_s * MICROS_PER_SECOND, lateness_s * MICROS_PER_SECOND
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The second stream may have read a batch's cells already, so they are never written again.
-        if not self._activity.batch_ids(since=batch_id):
-            self._screen(batch, batch_id)
-        self._track()
-        self._activity.expire(before=batch_id - 1)
+        self._relay.advance(batch_id, partial(self._screen, batch, batch_id), self._tracked)
 
     def _clock(self, before: int | None = None) -> str:
         """SQL for the clock after the batches before some one."""
@@ -95,8 +95,8 @@ class SessionSink(Sink):
             tick = judged.selectExpr(*["0L"] * 5, f"greatest(max(clock), {reached})")
             self._activity.write(batch_id, cells.union(tick).where("clock IS NOT NULL"))
 
-    def _track(self) -> None:
-        """Let the second stream catch up with the cells."""
+    def _tracked(self, activity: DataFrame) -> DataFrame:
+        """The sessions that finish in a stream of cells."""
         gap = self._gap
 
         def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
@@ -114,32 +114,27 @@ class SessionSink(Sink):
             if is_finished.any():
                 yield pd.DataFrame(sessions[is_finished], columns=_SPAN).assign(device_id=key[0])
 
-        spans = ", ".join(f"{name} long" for name in ("device_id", *_SPAN))
         state = ", ".join(f"{name} array<long>" for name in _SPAN)
         timeout = GroupStateTimeout.EventTimeTimeout
         finished = (
-            self.folder.spark.readStream.schema(f"{spans}, clock long")
-            .parquet(self._activity.folder.path, recursiveFileLookup=True)
+            activity
             # A watermark starts in 1970, and would drop what is not after that.
             .selectExpr("* EXCEPT (clock)", "timestamp_micros(greatest(clock, 1000)) AS clock")
             .withWatermark("clock", f"{self._lateness} microseconds")
             .groupBy("device_id")
-            .applyInPandasWithState(update, spans, state, "append", timeout)
+            .applyInPandasWithState(update, _SPAN_COLUMNS, state, "append", timeout)
         )
-        writer = _as_sessions(finished).writeStream.trigger(availableNow=True)
-        writer = writer.option("checkpointLocation", checkpoint_of(self._tracker).path)
-        writer.start((self.folder / "sessions").path, "parquet").awaitTermination()
+        return _as_sessions(finished)
 
     @property
     def finished_sessions(self) -> DataFrame:
-        reader = self.folder.spark.read.schema(_SESSION_COLUMNS)
-        return reader.parquet((self.folder / "sessions").path)
+        return self._relay.results(_SESSION_COLUMNS)
 
     @property
     def open_sessions(self) -> DataFrame:
         """The sessions that are still in the state store."""
         spans = f"inline(arrays_zip({', '.join(_SPAN)}))"
-        return _as_sessions(stored_state(self._tracker).selectExpr("device_id", spans))
+        return _as_sessions(self._relay.state().selectExpr("device_id", spans))
 
     def result(self) -> DataFrame:
         """Every session, and one row for each device's late rows and for its clockless ones."""
