@@ -5,7 +5,7 @@ by their first byte, and the groups are processed from the highest down: a group
 by then, and is appended to the prefixes of its members' previous smaller suffixes, which thereby
 move to new groups. Afterwards the groups are emitted from the lowest up. Members of one group
 differ only in what follows their prefix, and that has been ranked already. Nothing is renamed and
-nothing recurses.
+nothing recurses. A suffix causes one move at most and is emitted once, so the time is linear.
 
 One text's groups must be taken one after another. So that NumPy has whole arrays to work on, many
 texts advance together: each step takes one group from every text.
@@ -18,19 +18,35 @@ import numpy as np
 
 from ripplewatch.llm.ragged import ranges, row_numbers, run_bounds
 
+# Up to this many keys, comparing them costs less than setting up the passes of a radix sort.
+_FEW_KEYS = 1024
+_DIGIT_BITS = 16
+
+
+def stable_order(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """The stable order of pairs of integers from 0 to 2 ** 31, in linear time."""
+    if len(major) <= _FEW_KEYS:
+        return (major.astype(np.int64, copy=False) << 32 | minor).argsort(kind="stable")
+    keys = major.astype(np.int64, copy=False) << int(minor.max()).bit_length() | minor
+    # NumPy sorts integers of one digit's width by counting.
+    order = keys.astype(np.uint16).argsort(kind="stable")
+    for shift in range(_DIGIT_BITS, int(keys.max()).bit_length(), _DIGIT_BITS):
+        order = order[(keys >> shift).astype(np.uint16)[order].argsort(kind="stable")]
+    return order
+
 
 class _Groups:
     """Groups of suffixes. Each owns a range of the suffix array and is named by its first slot."""
 
-    def __init__(self, keys: np.ndarray):
-        n = len(keys)
+    def __init__(self, text_no: np.ndarray, data: np.ndarray):
+        n = len(data)
         self.of, self._size, self._list_start, self._list_size = np.empty((4, n), np.int32)
         self.below = np.empty(n + 1, np.int32)
         """The group whose range ends just before a slot."""
         # Members are listed once, when their group is formed. At most n moves follow the start.
         self._lists, self._n_listed = np.empty(2 * n, np.int32), 0
-        order = keys.argsort(kind="stable")
-        self._form(order, keys[order], np.arange(n))
+        order = stable_order(text_no, data)
+        self._form(order, text_no << 8 | data[order], np.arange(n))
 
     def members(self, groups: np.ndarray) -> np.ndarray:
         """The suffixes that are still in these groups, each group's in text order."""
@@ -40,16 +56,15 @@ class _Groups:
 
     def extend(self, suffixes: np.ndarray, n_times: np.ndarray) -> None:
         """Move suffixes whose prefix has grown to the top of their groups, the longest highest."""
-        keys = self.of[suffixes].astype(np.int64) << 32 | n_times
-        order = keys.argsort(kind="stable")
-        keys = keys[order]
-        old = keys >> 32
+        old = self.of[suffixes].astype(np.int64)
+        order = stable_order(old, n_times)
+        old = old[order]
         bounds = run_bounds(old)
         shrunk, n_leaving = old[bounds[:-1]], bounds[1:] - bounds[:-1]
         self._size[shrunk] = n_staying = self._size[shrunk] - n_leaving
         tops, remains = shrunk + n_staying, n_staying > 0
         self.below[tops[remains]] = shrunk[remains]
-        self._form(suffixes[order], keys, ranges(tops, n_leaving))
+        self._form(suffixes[order], old << 32 | n_times[order], ranges(tops, n_leaving))
 
     def _form(self, suffixes: np.ndarray, keys: np.ndarray, slots: np.ndarray) -> None:
         """Make one group of each run of equal keys."""
@@ -83,7 +98,7 @@ def lyndon_groups(data: np.ndarray, bounds: np.ndarray) -> Iterator[Step]:
     positions = np.arange(outside + 1, dtype=np.int32)
     before, after = positions - 1, positions + 1
     before[bottoms] = after[tops - 1] = outside
-    groups = _Groups(row_numbers(bounds) << 8 | data)
+    groups = _Groups(row_numbers(bounds), data)
     while len(tops):
         tops = groups.below[tops].astype(np.intp)
         members = groups.members(tops)
@@ -115,10 +130,10 @@ def suffix_arrays(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         run_lengths, places = runs[1:] - runs[:-1], np.arange(len(members))
         slots = first_slots.repeat(run_lengths)
         n_times = runs[1:].repeat(run_lengths) - places
-        keys = (slots + n_times) << 32 | ranks[next_smaller].repeat(run_lengths)
+        order = stable_order(slots + n_times, ranks[next_smaller].repeat(run_lengths))
         group_bounds = run_bounds(slots)
         firsts = group_bounds[:-1].repeat(group_bounds[1:] - group_bounds[:-1])
-        ranks[members[keys.argsort(kind="stable")]] = slots + (places - firsts) + 1
+        ranks[members[order]] = slots + (places - firsts) + 1
     suffixes = np.empty(n, np.intp)
     suffixes[ranks[:n] - 1] = np.arange(n)
     return suffixes

@@ -51,6 +51,7 @@ _SORT_BYTES = 2**19
 # From this many bytes of buckets, those of similar size are sorted together.
 _GATHER_BYTES = 2**24
 _COMPARED_AT_ONCE = 2**12
+_MAX_CONTINUATION_BYTES = 3
 
 # A piece is known by a 128-bit hash of its bytes.
 _PIECE = ("piece_high", "piece_low")
@@ -295,12 +296,22 @@ def _flat(spans: pa.ListArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, ends, rows
 
 
-def remove_repeated_bytes(docs: DataFrame, finder: RepeatFinder = RepeatFinder()) -> DataFrame:
+def _to_character_edge(cuts: np.ndarray, data: np.ndarray, limits: np.ndarray, step: int):
+    """Move each cut off the continuation bytes of UTF-8, but not past the limit of its text."""
+    for _ in range(_MAX_CONTINUATION_BYTES):
+        cuts = cuts + step * ((cuts != limits) & (data.take(cuts, mode="clip") >> 6 == 0b10))
+    return cuts
+
+
+def remove_repeated_bytes(
+    docs: DataFrame, finder: RepeatFinder = RepeatFinder(), whole_characters: bool = False
+) -> DataFrame:
     """Cut every byte that lies in a string of ``finder.length`` bytes which also starts elsewhere.
 
     Every row stays, with its columns and two more, which replace any of their names: ``removed``
     lists the maximal removed runs (``start`` and ``end`` in the text's UTF-8 bytes), and ``kept``
-    is the other bytes. That is binary, since a cut may fall inside a character.
+    is the other bytes. That is binary, since a cut may fall inside a character. With
+    ``whole_characters``, the rest of such a character goes too.
 
     All occurrences go, the first one too, whether they lie in one text or overlap. Strings never
     cross texts, and are judged on the input. A null text is empty, and a shorter text than the
@@ -312,7 +323,11 @@ def remove_repeated_bytes(docs: DataFrame, finder: RepeatFinder = RepeatFinder()
     def cut_out(texts: pa.Array, windows: pa.Array) -> pa.Array:
         data, bounds = unpack(texts.cast(pa.binary()))
         starts, ends, rows = _flat(windows, bounds)
-        removed = _merged(starts, ends + overhang, rows, bounds)
+        ends += overhang
+        if whole_characters:
+            starts = _to_character_edge(starts, data, bounds[rows], step=-1)
+            ends = _to_character_edge(ends, data, bounds[rows + 1], step=1)
+        removed = _merged(starts, ends, rows, bounds)
         starts, ends, rows = _flat(removed, bounds)
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
         is_kept = (np.arange(len(edges) - 1) % 2 == 0).repeat(np.diff(edges))
@@ -325,3 +340,14 @@ def remove_repeated_bytes(docs: DataFrame, finder: RepeatFinder = RepeatFinder()
     rows = _beside(keyed(docs), finder.repeats(texts), "left").select("doc", cut.alias("cut"))
     doc = F.col("doc").withField("removed", F.col("cut.removed"))
     return rows.select(doc.withField("kept", F.col("cut.kept")).alias("doc")).select("doc.*")
+
+
+def without_repeated_text(docs: DataFrame, finder: RepeatFinder = RepeatFinder()) -> DataFrame:
+    """The documents with only those characters that :func:`remove_repeated_bytes` leaves whole.
+
+    Every row stays, and no column but ``text`` changes. A null text stays null.
+    """
+    wrapped = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    cut = remove_repeated_bytes(wrapped, finder, whole_characters=True)
+    row = F.col("row").withField("text", F.expr("nvl2(text, string(kept), NULL)"))
+    return cut.select(row.alias("row")).select("row.*")

@@ -10,10 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ripplewatch.llm import anchors, jobs
+from ripplewatch.llm import anchors, jobs, suffix_array
 from ripplewatch.llm.ragged import bounds_of
-from ripplewatch.llm.suffix_array import lyndon_groups, suffix_arrays
-from ripplewatch.llm.suffix_dedup import RepeatFinder, remove_repeated_bytes
+from ripplewatch.llm.suffix_array import lyndon_groups, stable_order, suffix_arrays
+from ripplewatch.llm.suffix_dedup import RepeatFinder, remove_repeated_bytes, without_repeated_text
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 few_letters = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=40).map(bytes)
@@ -55,6 +55,16 @@ def test_suffixes_come_out_sorted(texts):
         for start in sorted(range(len(text)), key=lambda start: text[start:])
     ]
     assert suffix_arrays(data, bounds).tolist() == expected
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(suffix_array, "_FEW_KEYS", 0)
+        assert suffix_arrays(data, bounds).tolist() == expected
+
+
+@pytest.mark.parametrize("bits", [(0, 0), (3, 8), (17, 1), (16, 16), (31, 31)])
+def test_the_radix_passes_sort_like_comparisons(bits):
+    draw = np.random.default_rng(0)
+    major, minor = (draw.choice(draw.integers(2**n, size=50, dtype=np.int32), 9000) for n in bits)
+    assert stable_order(major, minor).tolist() == np.lexsort([minor, major]).tolist()
 
 
 @given(few_letters | periodic)
@@ -135,6 +145,26 @@ def test_crowded_buckets_are_cut_again_without_losing_a_repeat(cramped):
     assert_as_brute_force(documents(cramped, rows + rows[:1] * 70), RepeatFinder(24, 60))
 
 
+def test_cleaned_texts_hold_no_part_of_a_character(spark):
+    draw = random.Random(1)
+    # Characters of two to four bytes that share their first or last ones.
+    texts = [None, "", *("".join(draw.choices("aéèĩ数敱😀😁🐀", k=no % 14)) for no in range(70))]
+
+    def untouched(text, runs):
+        edges = bounds_of([len(character.encode()) for character in text])
+        for character, first, stop in zip(text, edges, edges[1:]):
+            if not any(first < end and start < stop for start, end in runs):
+                yield character
+
+    cuts = list(brute_force(texts, 9))
+    expected = [text and "".join(untouched(text, runs)) for text, (runs, _) in zip(texts, cuts)]
+    assert any(text and text.encode() != kept for text, (_, kept) in zip(expected, cuts))
+    docs = with_clashing_columns(documents(spark, enumerate(texts))).selectExpr("*", "7 AS kept")
+    cleaned = without_repeated_text(docs, RepeatFinder(9)).sort("doc_id")
+    assert cleaned.columns == docs.columns
+    assert [(row.text, row.kept) for row in cleaned.collect()] == [(text, 7) for text in expected]
+
+
 def test_an_empty_table_and_columns_named_like_the_results(spark):
     docs = documents(spark, [], "doc_id long, kept int, text string")
     result = remove_repeated_bytes(docs)
