@@ -29,7 +29,7 @@ from ripplewatch.llm.tokenizing import DocumentTokenizer, tokenizer_file
 from ripplewatch.llm.vector_codes import ProductQuantizer
 from ripplewatch.llm.voronoi_join import VoronoiJoin
 from ripplewatch.operators.joins import lookup
-from ripplewatch.sources.storage import Folder, materialize
+from ripplewatch.sources.storage import Folder, materialize, publish
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -189,12 +189,18 @@ def vector_codes(
     data_dir: str,
     n_parts: int = ProductQuantizer.n_parts,
     n_rounds: int = ProductQuantizer.n_rounds,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Compress every embedding to one byte per part, and give the error of each row and label."""
+    """Compress every embedding to one byte per part, and give the error of each row and label.
+
+    An ``output_dir`` gets the table ``codebooks``, by which to decode or to encode later rows.
+    """
     vectors = read_corpus_table(spark, data_dir, "embeddings").select(
         "vec_id", "embedding", F.array("label").alias("label")
     )
     coded, codebooks = ProductQuantizer(n_parts, n_rounds=n_rounds).compress(vectors)
+    if output_dir:
+        publish(codebooks.to_table(spark), Folder(spark, output_dir), "codebooks")
     # Inside their arrays, null labels equal each other in the join.
     per_label = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
     components = ",".join(map(str, codebooks.entries.ravel().tolist()))

@@ -19,6 +19,7 @@ from ripplewatch.functions.columns import named
 from ripplewatch.llm.laesa import Nearest, nearest_entries, pivot_distances, spread_pivots
 from ripplewatch.llm.ragged import as_lists, pack, unpack
 from ripplewatch.llm.tasks import per_worker, staging, struct_of
+from ripplewatch.session import small_table
 from ripplewatch.sources.storage import materialize
 
 MAX_ENTRIES = 256
@@ -26,6 +27,9 @@ MAX_DIMENSION = 8192
 """Bounds the codebooks, which every task gets, to 16 MB."""
 
 _CODED = "code binary, error long, n_evaluations long"
+_SAVED = "part_no int, scale long, entries array<array<long>>, pivots array<array<long>>"
+_IS_FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
+_LARGEST = "array_max(transform(embedding, x -> abs(double(x))))"
 
 
 def _matrix(lists: pa.Array, n_parts: int, dtype=np.int64) -> np.ndarray:
@@ -38,6 +42,25 @@ def _lists(matrix: np.ndarray) -> pa.Array:
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def _require_range(largest: float, dimension: int, scale: int) -> None:
+    """Refuse components so large that a squared distance could overflow."""
+    limit = (math.isqrt(2**62 // dimension) // 2 - 1) / scale
+    if largest > limit:
+        raise ValueError(f"components beyond {limit:.3g} need a smaller scale")
+
+
+def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
+    return vectors.where(f"size(embedding) = {dimension} AND {_IS_FINITE}")
+
+
+def _points(vectors: DataFrame, dimension: int, scale: int) -> DataFrame:
+    """The finite vectors of one length as integer ``parts``, beside the rest of their ``row``."""
+    return _usable(vectors, dimension).select(
+        F.struct("*").dropFields("embedding").alias("row"),
+        F.expr(f"transform(embedding, x -> int(floor(double(x) * {scale}))) AS parts"),
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class Codebooks:
     """``entries`` and ``pivots`` are integer arrays of parts by points by components."""
@@ -54,6 +77,34 @@ class Codebooks:
     def shipped(self, spark: SparkSession):
         return per_worker(spark, Codebooks, self.entries, self.pivots, self.scale)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per part position. Store it with the codes, which mean nothing without it."""
+        books = enumerate(zip(self.entries.tolist(), self.pivots.tolist()))
+        return small_table(spark, ((no, self.scale, *book) for no, book in books), _SAVED)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Codebooks":
+        rows = table.orderBy("part_no").take(MAX_DIMENSION)
+        if not rows or [row.part_no for row in rows] != list(range(len(rows))):
+            raise ValueError("the table does not hold one codebook for each part")
+        entries, pivots = zip(*((row.entries, row.pivots) for row in rows))
+        return cls(np.array(entries, np.int64), np.array(pivots, np.int64), rows[0].scale)
+
+    def encode(self, vectors: DataFrame) -> DataFrame:
+        """Encode further rows with these codebooks, which shuffles no vector.
+
+        The result, and what is left out or refused, are as in :meth:`ProductQuantizer.compress`.
+        Only vectors of the codebooks' length are encoded, and by empty codebooks none.
+        """
+        spark, dimension = vectors.sparkSession, self.entries[:, :1].size
+        points = _points(vectors, dimension, self.scale)
+        if not dimension:
+            return _flattened(points.limit(0), F.lit(None).cast(f"struct<{_CODED}>"))
+        (largest,) = _usable(vectors, dimension).selectExpr(f"max({_LARGEST})").first()
+        _require_range(largest or 0, dimension, self.scale)
+        points = points.withColumn("to_pivots", _to_pivots(spark, self))
+        return _flattened(points, _coded(spark, self))
+
     def decode(self, spark: SparkSession, code: Column | str) -> Column:
         """The vectors that codes stand for, in the units of the input. A code must not be null."""
         codebooks = self.shipped(spark)
@@ -99,18 +150,13 @@ class ProductQuantizer:
         another length than the commonest positive multiple of ``n_parts``. If none remains, the
         result and the codebooks are empty. Values whose distances would overflow are refused.
         """
-        spark = vectors.sparkSession
-        rows = vectors.where("forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))")
-        rows = rows.select(F.struct("*").dropFields("embedding").alias("row"), "embedding")
-        dimension = self._dimension(rows)
-        points = rows.where(F.size("embedding") == dimension).selectExpr(
-            "row", f"transform(embedding, x -> int(floor(double(x) * {self.scale}))) AS parts"
-        )
+        spark, dimension = vectors.sparkSession, self._dimension(vectors.where(_IS_FINITE))
         if not dimension:
             nothing = np.empty((self.n_parts, 0, 0), np.int64)
-            coded = F.lit(None).cast(f"struct<{_CODED}>")
-            return _flattened(points.limit(0), coded), Codebooks(nothing, nothing, self.scale)
+            codebooks = Codebooks(nothing, nothing, self.scale)
+            return codebooks.encode(vectors), codebooks
 
+        points = _points(vectors, dimension, self.scale)
         codebooks = self._first_codebooks(points)
         with staging(spark) as keep:
             points = materialize(points.withColumn("to_pivots", _to_pivots(spark, codebooks)))
@@ -119,10 +165,9 @@ class ProductQuantizer:
             return keep(_flattened(points, _coded(spark, codebooks))), codebooks
 
     def _dimension(self, rows: DataFrame) -> int:
-        largest = "max(array_max(transform(embedding, x -> abs(double(x)))))"
         commonest = (
             rows.groupBy(F.size("embedding").alias("dimension"))
-            .agg(*named(n_rows="count(*)", largest=largest))
+            .agg(*named(n_rows="count(*)", largest=f"max({_LARGEST})"))
             .where(f"dimension > 0 AND dimension % {self.n_parts} = 0")
             .orderBy(F.desc("n_rows"), "dimension")
             .first()
@@ -131,9 +176,7 @@ class ProductQuantizer:
             return 0
         if commonest.dimension > MAX_DIMENSION:
             raise ValueError(f"a vector may have {MAX_DIMENSION} components")
-        limit = (math.isqrt(2**62 // commonest.dimension) // 2 - 1) / self.scale
-        if commonest.largest > limit:
-            raise ValueError(f"components beyond {limit:.3g} need a smaller scale")
+        _require_range(commonest.largest, commonest.dimension, self.scale)
         return commonest.dimension
 
     def _first_codebooks(self, points: DataFrame) -> Codebooks:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from ripplewatch.llm import jobs
 from ripplewatch.llm.laesa import nearest_entries, pivot_distances, spread_pivots
-from ripplewatch.llm.vector_codes import ProductQuantizer
+from ripplewatch.llm.vector_codes import Codebooks, ProductQuantizer
 from tests.llm.corpus import documents, with_clashing_columns
 
 COLUMNS = "vec_id long, embedding array<float>, label int"
@@ -107,6 +107,27 @@ def test_repeated_and_null_ids_other_columns_and_decoding(spark):
     assert (lost**2).sum(axis=1).tolist() == errors
 
 
+def test_saved_codebooks_encode_later_vectors_by_their_nearest_entries(spark, small_dir, tmp_path):
+    coded = jobs.vector_codes(spark, small_dir, output_dir=str(tmp_path)).first()
+    saved = spark.read.parquet(str(tmp_path / "codebooks.parquet"))
+    codebooks = Codebooks.from_table(saved)
+    components = ",".join(map(str, codebooks.entries.flat))
+    assert hashlib.sha256(components.encode()).hexdigest() == coded.codebooks_sha256
+
+    whole = np.random.default_rng(3).integers(-300, 300, (40, codebooks.entries[:, 0].size))
+    unusable = [None, [], [0.5] * 4, [math.nan] * whole.shape[1]]
+    rows = [(no, vector, 0) for no, vector in enumerate([*(whole / 1024).tolist(), *unusable])]
+    found = codebooks.encode(with_clashing_columns(documents(spark, rows, COLUMNS))).sort("vec_id")
+    distances = np.stack([*map(all_distances, np.split(whole, 4, axis=1), codebooks.entries)], 1)
+    assert [(list(row.code), row.error) for row in found.collect()] == [
+        (to_entries.argmin(1).tolist(), to_entries.min(1).sum()) for to_entries in distances
+    ]
+    with pytest.raises(ValueError, match="smaller scale"):
+        codebooks.encode(documents(spark, [(1, [1e30] * whole.shape[1], 0)], COLUMNS))
+    with pytest.raises(ValueError, match="each part"):
+        Codebooks.from_table(saved.where("part_no != 1"))
+
+
 def test_an_empty_table_and_values_that_would_overflow(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert jobs.vector_codes(spark, str(tmp_path)).collect() == []
