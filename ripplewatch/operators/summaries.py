@@ -4,6 +4,8 @@ Counts of distinct devices cannot be added up, since a device reports on many da
 HyperLogLog sketches of them instead, whose union is the sketch of the union.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import derive, named
@@ -37,35 +39,41 @@ def site_day_summaries(verdicts: DataFrame, sites: DataFrame) -> DataFrame:
     return days.groupBy("site", "received_on").agg(*per_site)
 
 
-def rolled_up(summaries: DataFrame) -> DataFrame:
-    """All ``LEVELS`` from one pass over the summaries, of which a site and day may have several.
+def at_every_level(summaries: DataFrame, per: Sequence[str] = (), **merges: str) -> DataFrame:
+    """Apply the ``merges`` to site-day summaries at all ``LEVELS``, in one pass over them.
 
-    A week starts on Monday, and a total on its first day. The fleet's ``site`` is empty.
+    A row is named by ``rollup_level``, ``site``, ``period_start`` and the columns in ``per``. A
+    week starts on Monday, and a total on its first day. The fleet's ``site`` is empty.
     """
 
-    def estimate(sketches: str) -> str:
-        return f"hll_sketch_estimate(hll_union_agg({sketches}))"
-
     def is_level(grouped: tuple[str, ...]) -> str:
         return " AND ".join(f"grouping({d}) = {int(d not in grouped)}" for d in _DIMENSIONS)
 
     names = " ".join(f"WHEN {is_level(grouped)} THEN '{name}'" for name, grouped in LEVELS.items())
-    figures = named(
-        rollup_level=f"CASE {names} END",
-        first_day="min(received_on)",
-        n_verdicts="sum(n_verdicts)",
-        n_fault="sum(n_fault)",
-        n_devices=estimate("devices"),
-        n_faulty=estimate("faulty_devices"),
-    )
+    figures = named(rollup_level=f"CASE {names} END", first_day="min(received_on)", **merges)
     dated = derive(summaries, day="received_on", week="trunc(received_on, 'week')")
-    groups = dated.groupingSets(list(LEVELS.values()), *_DIMENSIONS).agg(*figures)
-    return groups.where("n_verdicts > 0").selectExpr(
+    sets = [(*grouped, *per) for grouped in LEVELS.values()]
+    groups = dated.groupingSets(sets, *_DIMENSIONS, *per).agg(*figures)
+    return groups.where("first_day IS NOT NULL").selectExpr(
         "rollup_level",
         "coalesce(site, '') AS site",
         "coalesce(day, week, first_day) AS period_start",
-        "n_verdicts",
-        "n_fault",
-        "n_devices AS devices_estimate",
-        "least(n_faulty, n_devices) AS faulty_estimate",
+        *per,
+        *merges,
+    )
+
+
+def rolled_up(summaries: DataFrame) -> DataFrame:
+    """Verdicts and distinct devices at every level. A site and day may have several summaries."""
+
+    def estimate(sketches: str) -> str:
+        return f"hll_sketch_estimate(hll_union_agg({sketches}))"
+
+    merged = at_every_level(
+        summaries,
+        n_verdicts="sum(n_verdicts)",
+        n_fault="sum(n_fault)",
+        devices_estimate=estimate("devices"),
+        faulty_estimate=estimate("faulty_devices"),
     )
+    return derive(merged, faulty_estimate="least(faulty_estimate, devices_estimate)")

@@ -8,6 +8,7 @@ from ripplewatch.operators.charts import HISTORY_LENGTH, min_max_buckets, with_c
 from ripplewatch.operators.deliveries import SAMPLE_KEYS
 from ripplewatch.operators.drift import cusum_alarms, drift_by_group, drift_ranking
 from ripplewatch.operators.electrical import with_register
+from ripplewatch.operators.envelopes import rolled_up_envelopes, site_day_envelopes
 from ripplewatch.operators.episodes import hot_spells, incidents
 from ripplewatch.operators.features import (
     MODEL_WINDOW,
@@ -129,6 +130,20 @@ def faulty_device_rollup(
     return rolled_up(publish(summaries, Folder.or_scratch(spark, output_dir), "site_days"))
 
 
+def sensor_envelope_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate every sensor's percentiles per week, site and fleet, to see its envelope move.
+
+    One sketch per site, day of arrival and sensor is written to ``site_day_envelopes``, and every
+    level comes from that table. Missing readings do not count.
+    """
+    samples = fleet_samples(spark, data_dir, "received_at", *SENSORS)
+    summaries = site_day_envelopes(samples, register(spark, data_dir, "site"))
+    output = Folder.or_scratch(spark, output_dir)
+    return rolled_up_envelopes(publish(summaries, output, "site_day_envelopes"))
+
+
 def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each site's operating envelope: the 1st, 50th and 99th percentile of every sensor.
 
