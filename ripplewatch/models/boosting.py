@@ -290,9 +290,10 @@ def _advanced(rows: _Rows, trees: Sequence[_Tree]) -> _Rows:
 def _exempt_modules_from_collection() -> None:
     """Spark's Python workers collect garbage after every task, which takes longer than a pass.
 
-    Nearly all that they scan belongs to imported modules, so each worker sets that aside, once.
+    Nearly all that they scan belongs to imported modules, so each worker sets that aside. Only the
+    remaining objects are counted, as counting those set aside would walk through them all.
     """
-    if gc.get_freeze_count() < _FEW_OBJECTS:
+    if len(gc.get_objects()) > _FEW_OBJECTS:
         gc.freeze()
 
 
