@@ -40,3 +40,28 @@ def cascade(
         return {"anomaly_score": score, "class_index": class_index, "confidence": confidence}
 
     return predict
+
+
+def review(
+    detector: Detector, classifier: Classifier, features: Sequence[str]
+) -> Callable[[np.ndarray], dict[str, np.ndarray]]:
+    """Like :func:`cascade`, but both models judge every row without a NaN.
+
+    It gives whether the row ``was_flagged`` by the detector, and its ``class_index``.
+    """
+    healthy, trees = detector.baseline, detector.forest
+    subsample_size, offset = detector.subsample_size, detector.offset
+    baseline, forests = classifier.baseline, classifier.forests
+
+    def predict(matrix: np.ndarray) -> dict[str, np.ndarray]:
+        was_flagged = np.zeros(matrix.shape[1], bool)
+        class_index = np.full(matrix.shape[1], NO_CLASS, np.int32)
+        if (is_complete := ~np.isnan(matrix).any(axis=0)).any():
+            rows = matrix.compress(is_complete, axis=1)
+            scores = raw_scores(trees, subsample_size, healthy.standardize_matrix(rows, features))
+            found = diagnoses(forests, baseline.standardize_matrix(rows, features))
+            was_flagged[is_complete] = scores < offset
+            class_index[is_complete] = found["class_index"]
+        return {"was_flagged": was_flagged, "class_index": class_index}
+
+    return predict

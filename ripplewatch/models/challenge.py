@@ -30,22 +30,18 @@ class Outcome:
 
 def challenge(
     candidate: Detector,
-    deployed: Detector,
-    rows: DataFrame,
+    scores: DataFrame,
     faults: Sequence[str],
     max_false_alarm_share: float = MAX_FALSE_ALARM_SHARE,
 ) -> Outcome:
-    """Raise the candidate's offset until it flags each fault as often as ``deployed`` does.
+    """Raise the candidate's offset until it flags each fault as often as the deployed detector.
 
-    ``rows`` are feature rows with their presumed ``condition``, some of them healthy. The candidate
-    is rejected if they show too little of one of the ``faults`` to tell, or if it then flags too
-    many of the healthy rows.
+    Each row of ``scores`` has a sample's presumed ``condition``, its ``raw_score`` from the
+    candidate, and whether it ``was_flagged`` by the deployed detector. Some must be healthy. The
+    candidate is rejected if they show too little of one of the ``faults`` to tell, or if it then
+    flags too many of the healthy rows.
     """
-    cells = rows.select(
-        "condition",
-        F.floor((candidate.raw_score() + 1) * _SCORE_STEPS).alias("step"),
-        (deployed.anomaly_score() < 0).alias("was_flagged"),
-    )
+    cells = scores.withColumn("step", F.floor((F.col("raw_score") + 1) * _SCORE_STEPS))
     counts = {name: np.zeros(_SCORE_STEPS + 1, np.int64) for name in (NO_FAULT, *faults)}
     n_flagged = dict.fromkeys(counts, 0)
     # At most one row per class and step.

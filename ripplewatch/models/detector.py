@@ -85,8 +85,11 @@ class Detector(Saved, Trained):
 
     def calibrated(self, features: DataFrame, contamination: float) -> "Detector":
         """The same trees with the offset that flags the given share of ``features``."""
-        with scratch_tables(features.sparkSession):
-            scores = self.transform(features)
+        return self.calibrated_by(self.transform(features), contamination)
+
+    def calibrated_by(self, scores: DataFrame, contamination: float) -> "Detector":
+        """Like :meth:`calibrated`, for rows that already have these trees' ``raw_score``."""
+        with scratch_tables(scores.sparkSession):
             found = exact_quantile(scores, [], "raw_score", contamination).collect()
         if not found:
             raise ModelError("there are no feature rows to calibrate the detector on")
@@ -140,24 +143,27 @@ class IsolationForest(Trainer):
 
     def _fit(self, dataset: DataFrame) -> Detector:
         settings, chained = self.settings, Baseline.applied_to(dataset)
-        given = settings.baseline or chained
         with scratch_tables(dataset.sparkSession):
             if chained:
                 # A pipeline hands over an unevaluated plan, and training takes three passes.
                 dataset = materialize(dataset.select(*settings.row_keys, *chained.features))
-            baseline, n_rows = concurrently(
-                dataset.sparkSession,
-                lambda: given or Baseline.for_training(dataset, settings.window),
-                dataset.count,
-            )
-            if n_rows < 2:
-                raise ModelError("an isolation forest needs at least two feature rows")
-            rows = baseline.in_units_of(dataset).standardize(dataset)
-            rows = derive(rows, n_rows=f"{n_rows}L", forest_no="0")
-            nodes = self.grow(rows, baseline.features, "forest_no").toArrow()
-            forest = Forest.from_table(nodes, baseline.features)
-            detector = Detector(baseline, forest, min(settings.subsample_size, n_rows), offset=0.0)
-            return detector.calibrated(dataset, settings.contamination)
+            return self.uncalibrated(dataset, chained).calibrated(dataset, settings.contamination)
+
+    def uncalibrated(self, dataset: DataFrame, chained: Baseline | None = None) -> Detector:
+        """The baseline and trees alone, for a caller that is going to score the rows anyway."""
+        settings = self.settings
+        baseline, n_rows = concurrently(
+            dataset.sparkSession,
+            lambda: settings.baseline or chained or Baseline.for_training(dataset, settings.window),
+            dataset.count,
+        )
+        if n_rows < 2:
+            raise ModelError("an isolation forest needs at least two feature rows")
+        rows = baseline.in_units_of(dataset).standardize(dataset)
+        rows = derive(rows, n_rows=f"{n_rows}L", forest_no="0")
+        nodes = self.grow(rows, baseline.features, "forest_no").toArrow()
+        forest = Forest.from_table(nodes, baseline.features)
+        return Detector(baseline, forest, min(settings.subsample_size, n_rows), offset=0.0)
 
     def grow(self, rows: DataFrame, features: Sequence[str], group: str) -> DataFrame:
         """The nodes of one forest per ``group``, from standardized rows and the group's ``n_rows``.

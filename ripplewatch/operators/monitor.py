@@ -2,7 +2,7 @@
 
 from dataclasses import fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripplewatch.functions.columns import derive
@@ -63,23 +63,31 @@ def with_model_inputs(
     )
 
 
-def with_verdicts(inputs: DataFrame, models: ModelBundle, name_faults: bool = True) -> DataFrame:
+def ready_frame() -> Column:
+    """The ``scored`` frame of a row from :func:`with_model_inputs`; null unless it is ready."""
+    return F.when(F.col("is_ready"), F.col("scored"))
+
+
+def with_verdicts(
+    inputs: DataFrame, models: ModelBundle, name_faults: bool = True, **also: Column
+) -> DataFrame:
     """Add the verdict to rows from :func:`with_model_inputs`.
 
     The decision is made on the unrounded score, and the classifier sees only the anomalous rows.
     Without ``name_faults`` it sees none, and there is no ``fault_type`` or ``confidence``. All
     models run in one Python stage, which leaves out the regressor if its result is not selected.
+    ``also`` adds the columns of further models in that same stage.
     """
 
     def by_status(healthy: str, faulty: str, buffering: str = "NULL") -> str:
         return f"IF(is_ready, IF(_found.anomaly_score < 0, {faulty}, {healthy}), {buffering})"
 
     if name_faults:
-        found = models.examine(F.when(F.col("is_ready"), F.col("scored")))
+        found = models.examine(ready_frame())
     else:
         found = F.struct(models.detector.anomaly_score("scored.").alias("anomaly_score"))
     rows = derive(
-        inputs.withColumns({"_found": found, "_life": models.regressor.estimate()}),
+        inputs.withColumns({"_found": found, "_life": models.regressor.estimate(), **also}),
         status=by_status(f"'{HEALTHY}'", f"'{FAULT}'", f"'{BUFFERING}'"),
         color=by_status("'green'", "'red'", "'gray'"),
         anomaly_score=f"IF(is_ready, {round_half_even('_found.anomaly_score', 3)}, NULL)",
