@@ -28,13 +28,22 @@ def lookup(
 
     The table is measured and broadcast if it is small; otherwise this is a :func:`salted_join`.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    row_bytes = sum(_bytes_of(table[field.name], field.dataType) for field in table.schema)
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table, and if it is small, spare the other side of its joins a shuffle."""
+    return F.broadcast(table) if _fits_broadcast(table) else table
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    row_bytes = sum(_bytes_of(table[field.name], field.dataType) for field in table.schema)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """What a value takes in one of Spark's rows: a slot of eight bytes, and its contents."""
     slot = F.lit(8).cast("long")

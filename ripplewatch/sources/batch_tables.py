@@ -4,13 +4,14 @@ Each batch owns one folder, and reads only the batches before it. Running a batc
 failure therefore rewrites the same rows, which is what makes these sinks exactly-once.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ripplewatch.functions.columns import derive
+from ripplewatch.operators.joins import broadcast_if_small
 from ripplewatch.session import shuffle_width
 from ripplewatch.sources.storage import Folder, OwnFolder
 
@@ -176,6 +177,54 @@ class UpsertTable(AppendTable):
                 self._created.pop(batch_id).remove()
 
 
+class PatchedTable(AppendTable):
+    """A table of one row per key, to which each batch adds many keys and in which it corrects few.
+
+    A batch writes its added rows and its corrections as two pieces, and no row is ever copied.
+    Readers merge only the corrections, and leave out the added rows that those replace.
+    """
+
+    def __init__(self, folder: Folder, keys: Sequence[str]):
+        super().__init__(folder)
+        self.keys = list(keys)
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch. ``is_patch`` must be true in each row whose key may be stored already."""
+        versions = derive(rows, batch_id=f"{batch_id}L", piece="IF(is_patch, 'patches', 'added')")
+        versions = versions.drop("is_patch")
+        if not self.batch_ids(before=batch_id):
+            versions.drop("piece").limit(0).write.parquet(self._columns.path, "overwrite")
+        super().write(batch_id, versions, "piece")
+
+    def read(
+        self, before: int | None = None, chosen: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame | None:
+        """The table as it stood ``before`` a batch, or None if nothing had been written by then.
+
+        ``chosen`` keeps a small share of the rows, going by their keys alone.
+        """
+        if not (batch_ids := self.batch_ids(before=before)):
+            return None
+        added, patches = (self._pieces(batch_ids, name) for name in ("added", "patches"))
+        if chosen:
+            rows = chosen(self._read([self._columns, *added, *patches]))
+            return (latest_versions(rows, self.keys) if patches else rows).drop("batch_id")
+        rows = self._read(added or [self._columns])
+        if corrections := self._read(patches):
+            replaced = broadcast_if_small(corrections.select(*self.keys))
+            kept = rows.join(replaced, self.keys, "left_anti").select(*rows.columns)
+            rows = kept.unionByName(latest_versions(corrections, self.keys))
+        return rows.drop("batch_id")
+
+    @property
+    def _columns(self) -> Folder:
+        return self.folder / "columns"
+
+    def _pieces(self, batch_ids: Sequence[int], name: str) -> list[Folder]:
+        pieces = (self._batch(batch_id) / f"piece={name}" for batch_id in batch_ids)
+        return [piece for piece in pieces if piece.exists()]
+
+
 def key_bucket(folder: Folder, *keys: str) -> str:
     """SQL for a part that holds one hash bucket of the keys.
 

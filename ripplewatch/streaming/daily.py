@@ -14,20 +14,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import derive, named
-from ripplewatch.operators.deliveries import SAMPLE_KEYS, clean_readings, first_deliveries
+from ripplewatch.operators.deliveries import SAMPLE_KEYS, clean_readings
 from ripplewatch.operators.features import MODEL_WINDOW, feature_names, with_features
-from ripplewatch.operators.ordering import top_rows
+from ripplewatch.operators.joins import broadcast_if_small
 from ripplewatch.operators.series import sample_series
 from ripplewatch.schema import SENSORS, TABLES, declared_schema, require_schema
 from ripplewatch.session import concurrently
 from ripplewatch.sources.batch_tables import (
     MAX_BUCKETS,
     AppendTable,
+    PatchedTable,
     UpsertTable,
     key_bucket,
     with_stored,
 )
-from ripplewatch.sources.storage import Folder, scratch_tables
+from ripplewatch.sources.storage import Folder, materialize, scratch_tables
 from ripplewatch.sources.tables import DELIVERY_KEYS
 from ripplewatch.streaming.runner import MIN_BLOCK_ROWS
 
@@ -35,6 +36,9 @@ log = logging.getLogger(__name__)
 
 # About a day of one device's samples.
 SEQ_RANGE = "shiftright(seq, 23)"
+# Stored samples are looked up in chunks of 64 consecutive values of a device's ``seq``.
+_CHUNK = "shiftright(seq, 6)"
+_CHUNK_KEYS = ["device_id", "chunk"]
 
 
 class Load(NamedTuple):
@@ -46,6 +50,52 @@ class Load(NamedTuple):
     last_id: int
 
 
+class SampleStore:
+    """A table of one row per sample, with an index of how many samples each chunk holds."""
+
+    def __init__(self, folder: Folder):
+        self.rows = PatchedTable(folder / "samples", SAMPLE_KEYS)
+        self._index = AppendTable(folder / "chunks")
+        if (folder / "loads").names() and not self._index.folder.exists():
+            raise ValueError(f"{folder.path} has an older layout; load into a new folder")
+
+    def write(self, load_no: int, rows: DataFrame) -> None:
+        """Store a load. A patch may repeat a sample, so the index counts only the other rows."""
+        self.rows.write(load_no, derive(rows, _is_added="NOT is_patch"))
+        chunks = derive(self.rows.written_by(load_no), chunk=_CHUNK).groupBy(*_CHUNK_KEYS)
+        self._index.write(load_no, chunks.agg(*named(n_samples="count_if(_is_added)")))
+
+    def read(self, before: int) -> DataFrame:
+        return self.rows.read(before).drop("_is_added")
+
+    def around(self, deliveries: DataFrame, load_no: int, reach: int = 0) -> DataFrame | None:
+        """The stored rows in the deliveries' chunks, and at least ``reach`` on each side."""
+        if (index := self._index.read(before=load_no)) is None:
+            return None
+        touched = derive(deliveries, chunk=_CHUNK).select(*_CHUNK_KEYS)
+        wanted = broadcast_if_small(materialize(_chunks_near(touched, index, reach)))
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return derive(rows, chunk=_CHUNK).join(wanted, _CHUNK_KEYS, "left_semi").drop("chunk")
+
+        return self.rows.read(load_no, chosen).drop("_is_added")
+
+
+def _chunks_near(touched: DataFrame, index: DataFrame, reach: int) -> DataFrame:
+    """The stored chunks that are touched, or have under ``reach`` samples between them and one."""
+    summary = named(is_touched="bool_or(n_samples IS NULL)", n_samples="sum(n_samples)")
+    chunks = index.unionByName(touched, allowMissingColumns=True)
+    chunks = chunks.groupBy(*_CHUNK_KEYS).agg(*summary)
+    is_near = ["is_touched"]
+    for order in ("ASC", "DESC") if reach else ():
+        along, passed = f"OVER (PARTITION BY device_id ORDER BY chunk {order})", f"passed_{order}"
+        between = f"{passed} - n_samples - max(IF(is_touched, {passed}, NULL)) {along}"
+        chunks = derive(chunks, **{passed: f"coalesce(sum(n_samples) {along}, 0)"})
+        chunks = derive(chunks, **{f"between_{order}": between})
+        is_near.append(f"between_{order} < {reach}")
+    return chunks.where(f"n_samples IS NOT NULL AND ({' OR '.join(is_near)})").select(*_CHUNK_KEYS)
+
+
 class DailyLoader(ABC):
     """Loads each delivery once, even if its day was loaded before it arrived.
 
@@ -197,44 +247,32 @@ class FeatureLoader(DailyLoader):
     def __init__(self, folder: Folder, window: int = MODEL_WINDOW):
         super().__init__(folder)
         self._window = window
-        self._samples, self._features = self._table("samples"), self._table("features")
-        self._ends = UpsertTable(folder / "range_ends", ["device_id", "range_no"], self._bucket)
+        self._samples = SampleStore(folder)
 
     def _merge(self, deliveries: DataFrame, load_no: int) -> None:
-        parts = self._samples.parts_of(deliveries)
-        arrived = derive(deliveries, load_no=f"{load_no}L")
-        rows = with_stored(arrived, self._samples.read(load_no, deliveries, parts))
-        self._samples.write(load_no, first_deliveries(rows), rewrite=parts)
-        touched = self._samples.read(load_no + 1, deliveries.select("device_id"), parts)
-        # A frame can reach into the device's other ranges, but only as far as their stored ends.
-        ends = self._ends.read(load_no, deliveries.select("device_id"))
-        around = with_stored(touched, ends and ends.drop("range_no"))
-        concurrently(
-            self.folder.spark,
-            lambda: self._ends.write(load_no, self._range_ends(touched)),
-            lambda: self._features.write(
-                load_no, self._frames(around, load_no), "NOT is_complete", rewrite=parts
-            ),
-        )
-
-    def _range_ends(self, samples: DataFrame) -> DataFrame:
-        ranged = derive(samples, range_no=SEQ_RANGE)
-        first, last = (
-            top_rows(ranged, self._ends.keys, order, self._window - 1, "place")
-            for order in ("seq", "seq DESC")
-        )
-        return first.union(last).drop("place")
+        """Write the frames that hold a sample of this load. An incomplete one hides its older row.
 
-    def _frames(self, samples: DataFrame, load_no: int) -> DataFrame:
-        """The frames that hold a sample of this load. An incomplete one deletes its older row."""
-        series = sample_series(samples, "device_id", self._window - 1, MIN_BLOCK_ROWS)
+        The stored samples come with gaps, but no such frame is long enough to reach across one.
+        """
+        reach = self._window - 1
+        stored = self._samples.around(deliveries, load_no, reach)
+        stored = stored and derive(materialize(stored.select(*self.columns)), is_new="false")
+        rows = with_stored(derive(deliveries, is_new="true"), stored)
+        series = sample_series(rows, "device_id", reach, MIN_BLOCK_ROWS)
         frame = series.trailing(self._window)
         framed = series.derive(
-            load_no=f"max(load_no) {frame}", ready_on=f"to_date(max(received_at) {frame})"
+            is_affected=f"max(is_new) {frame}", ready_on=f"to_date(max(received_at) {frame})"
+        )
+        affected = with_features(framed, self._window).where("is_affected").rows
+        is_patch = "NOT is_new"
+        if loads := self.loads:
+            # A delivery can have ousted a stored sample only if a higher id was loaded before it.
+            is_patch += f" OR ingest_id <= {max(load.last_id for load in loads)}L"
+        columns = (*DELIVERY_KEYS, "received_at", "ready_on", *feature_names(self._window))
+        self._samples.write(
+            load_no, affected.selectExpr(*columns, "is_complete", f"{is_patch} AS is_patch")
         )
-        affected = with_features(framed, self._window).where(f"load_no = {load_no}").rows
-        features = feature_names(self._window)
-        return affected.select(*SAMPLE_KEYS, "ready_on", *features, "is_complete")
 
     def _read(self, before: int) -> DataFrame:
-        return self._features.read(before).drop("is_complete")
+        complete = self._samples.read(before).where("is_complete")
+        return complete.select(*SAMPLE_KEYS, "ready_on", *feature_names(self._window))

@@ -1,12 +1,19 @@
 """How much the jobs score, write and send, which decides whether they cope with large fleets."""
 
 from collections import Counter
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from ripplewatch.models import base, bundle, classifier, detector
+from ripplewatch.operators.features import extract_features, feature_names
+from ripplewatch.schema import TABLES
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
 from ripplewatch.streaming import retraining
-from tests.helpers import deliver
+from ripplewatch.streaming.daily import FeatureLoader
+from tests.helpers import assert_same_rows, deliver
 
 
 def test_retraining_shows_a_sample_to_each_model_once(spark, small_dir, folder, monkeypatch):
@@ -26,3 +33,28 @@ def test_retraining_shows_a_sample_to_each_model_once(spark, small_dir, folder,
     seen = sum((Counter({name: n_rows.value}) for name, n_rows in tallies), Counter())
     assert seen["isolate"] > 0
     assert max(seen.values()) <= telemetry.count()
+
+
+def _two_days(spark, step: int = 1):
+    """Made-up deliveries: 2,000 on one day, and a late, a resent and a new sample on the next."""
+    place = "CASE id WHEN 2000 THEN 1001 WHEN 2001 THEN 3000 ELSE id * 2 END"
+    arrival = "timestamp_ntz '2025-03-03' + make_dt_interval(int(id >= 2000))"
+    given = {"ingest_id": "id", "device_id": "7L", "seq": f"{place} * {step}"}
+    given |= {"sampled_at": arrival, "received_at": arrival}
+    names = TABLES["telemetry"].names
+    return spark.range(2003).selectExpr(
+        *(f"{given.get(name, 'double(id % 7 + 1)')} AS {name}" for name in names)
+    )
+
+
+def _rows_of_second_load(folder: Folder) -> int:
+    files = Path(folder.path).glob("*/batch-0000000001/**/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@pytest.mark.parametrize("step", [1, 1000])
+def test_a_feature_load_writes_only_the_frames_that_it_changes(spark, folder, step):
+    deliveries, columns = _two_days(spark, step), ("device_id", "seq", *feature_names())
+    features = FeatureLoader(folder).catch_up(deliveries)
+    assert_same_rows(features[columns], extract_features(deliveries, "device_id")[columns])
+    assert 0 < _rows_of_second_load(folder) < 30
