@@ -9,7 +9,7 @@ from ripplewatch.functions.columns import derive, name_at
 from ripplewatch.operators.electrical import TEMP_LIMIT_C
 from ripplewatch.operators.monitor import FAULT
 from ripplewatch.operators.series import POSITION, Along, Series
-from ripplewatch.operators.stretches import Measure, stretches
+from ripplewatch.operators.stretches import Measure, constant_stretches, stretches
 from ripplewatch.schema import SENSORS
 from ripplewatch.sources.storage import materialize
 
@@ -54,22 +54,13 @@ def with_run_numbers(series: Series) -> Series:
 
 def stuck_spans(series: Series, min_length: int, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """One row per stretch of at least ``min_length`` identical readings of one sensor."""
-    readings = f"posexplode(array({', '.join(sensors)})) AS (sensor_no, reading)"
-    spans = stretches(
-        series.own().apply(lambda rows: rows.selectExpr("*", readings)),
-        # A missing reading has to end a span, so it stands as a value of its own.
-        value="coalesce(reading, double('nan'))",
-        measures={"stuck_value": ("min", "reading")},
-        keep=f"n_samples >= {min_length} AND stuck_value IS NOT NULL",
-        per=["sensor_no"],
-    )
-    return spans.selectExpr(
+    return constant_stretches(series, sensors, min_length).selectExpr(
         *series.keys,
-        f"{name_at(sensors, 'sensor_no')} AS sensor",
+        f"{name_at(sensors, 'column_no')} AS sensor",
         "first_seq",
         "last_seq",
         "n_samples",
-        "stuck_value",
+        "value AS stuck_value",
     )
 
 

@@ -37,16 +37,59 @@ def stretches(
     """
     (order,) = series.cuts.order
     keys = [*series.keys, *per]
-    measures = {
-        "first_seq": ("min", order),
-        "last_seq": ("max", order),
-        "n_samples": ("sum", "1"),
-        **measures,
-    }
+    measures = {**_extent(order), **measures}
     pieces = _pieces(derive(series.own().rows, _value=value), keys, order, breaks, measures)
     return _joined(pieces.where(f"_at_edge OR ({keep})"), keys, breaks, measures).where(keep)
 
 
+def constant_stretches(series: Series, columns: Sequence[str], min_length: int) -> DataFrame:
+    """Stretches of at least ``min_length`` equal, non-null doubles in any of the ``columns``.
+
+    The result is as for :func:`stretches`, with the ``column_no`` and the ``value``. The columns
+    are followed side by side along the series' own sort. A row is multiplied only where it ends a
+    piece that is long enough or lies at the edge of its block.
+    """
+    series = series.own()
+    (order,) = series.cuts.order
+    along, so_far = series.over(), series.over("ROWS UNBOUNDED PRECEDING")
+    # A missing value has to end a stretch, so it stands as a value of its own.
+    values = {f"_value_{no}": f"coalesce({name}, double('nan'))" for no, name in enumerate(columns)}
+    rows = derive(
+        derive(series.rows, **values),
+        _row_no=f"row_number() {along}",
+        _ends_block=f"lead({order}) {along} IS NULL",
+        **{f"_opens{x}": f"NOT {x} <=> lag({x}) {along}" for x in values},
+        **{f"_closes{x}": f"NOT {x} <=> lead({x}) {along}" for x in values},
+    )
+    rows = derive(
+        rows,
+        **{f"_from{x}": f"max(IF(_opens{x}, {order}, NULL)) {so_far}" for x in values},
+        **{f"_n{x}": f"_row_no + 1L - max(IF(_opens{x}, _row_no, NULL)) {so_far}" for x in values},
+    )
+    at_edge = {x: f"(_ends_block OR _n{x} = _row_no)" for x in values}
+    is_kept = {x: f"(_closes{x} AND ({at_edge[x]} OR _n{x} >= {min_length}))" for x in values}
+    ends = ", ".join(
+        f"{no}, {is_kept[x]}, {at_edge[x]}, _from{x}, _n{x}, {x}" for no, x in enumerate(values)
+    )
+    fields = "column_no, _is_kept, _at_edge, first_seq, n_samples, value"
+    pieces = rows.where(" OR ".join(is_kept.values())).selectExpr(
+        *series.block_keys,
+        "_row_no",
+        f"{order} AS last_seq",
+        f"stack({len(values)}, {ends}) AS ({fields})",
+    )
+    pieces = derive(
+        pieces.where("_is_kept"), _opens="n_samples < _row_no", _first="value", _last="value"
+    )
+    measures = {**_extent(order), "value": ("min", "value")}
+    joined = _joined(pieces, [*series.keys, "column_no"], "{current} != {previous}", measures)
+    return joined.where(f"n_samples >= {min_length} AND NOT isnan(value)")
+
+
+def _extent(order: str) -> dict[str, Measure]:
+    return {"first_seq": ("min", order), "last_seq": ("max", order), "n_samples": ("sum", "1")}
+
+
 def _pieces(
     rows: DataFrame, keys: Sequence[str], order: str, breaks: str, measures: Mapping[str, Measure]
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from ripplewatch.plans.fleet import (
     ripple_drift_onset,
     site_health_daily,
 )
-from ripplewatch.plans.ingest import telemetry_quality_report
+from ripplewatch.plans.ingest import stuck_sensor_spans, telemetry_quality_report
 from ripplewatch.plans.lives import assign_cycles
 from ripplewatch.sources.tables import read_table
 from tests.helpers import count_operators, physical_plan
@@ -70,3 +70,9 @@ def test_block_summaries_read_only_the_devices_that_were_cut(spark, medium_dir):
     series = buffered_series(read_table(spark, medium_dir, "telemetry"))
     plan = physical_plan(series.rows.where(series.cuts.is_cut))
     assert re.search(r"PushedFilters: \[[^\]]*(EqualTo|In)\(device_id", plan)
+
+
+def test_stuck_spans_are_found_before_the_samples_are_multiplied_by_the_sensors(spark, medium_dir):
+    of_pieces, of_samples = physical_plan(stuck_sensor_spans(spark, medium_dir)).split("- Generate")
+    assert of_pieces.count("- Sort ") == of_samples.count("- Sort ") == 1
+    assert ">= 10" in of_samples
