@@ -1,7 +1,7 @@
 """Tables that take in the landed telemetry one day at a time.
 
-They are divided by device bucket and range of ``seq``. A load reads and rewrites only the parts
-that its samples fall into, so its cost does not grow with the history, and readers merge nothing.
+A load looks up the stored samples around its own, and writes only the rows that it adds or changes.
+It scans the earlier loads' files for them, but neither shuffles nor rewrites their other rows.
 """
 
 import datetime
@@ -20,22 +20,13 @@ from ripplewatch.operators.joins import broadcast_if_small
 from ripplewatch.operators.series import sample_series
 from ripplewatch.schema import SENSORS, TABLES, declared_schema, require_schema
 from ripplewatch.session import concurrently
-from ripplewatch.sources.batch_tables import (
-    MAX_BUCKETS,
-    AppendTable,
-    PatchedTable,
-    UpsertTable,
-    key_bucket,
-    with_stored,
-)
+from ripplewatch.sources.batch_tables import AppendTable, PatchedTable, with_stored
 from ripplewatch.sources.storage import Folder, materialize, scratch_tables
 from ripplewatch.sources.tables import DELIVERY_KEYS
 from ripplewatch.streaming.runner import MIN_BLOCK_ROWS
 
 log = logging.getLogger(__name__)
 
-# About a day of one device's samples.
-SEQ_RANGE = "shiftright(seq, 23)"
 # Stored samples are looked up in chunks of 64 consecutive values of a device's ``seq``.
 _CHUNK = "shiftright(seq, 6)"
 _CHUNK_KEYS = ["device_id", "chunk"]
@@ -109,11 +100,7 @@ class DailyLoader(ABC):
         self.folder = folder
         self._ledger = folder / "loads"
         self._loaded_ids = AppendTable(folder / "loaded_ids")
-        self._bucket = key_bucket(folder, "device_id")
-
-    def _table(self, name: str) -> UpsertTable:
-        part = f"{SEQ_RANGE} * {MAX_BUCKETS} + {self._bucket}"
-        return UpsertTable(self.folder / name, SAMPLE_KEYS, part, max_pieces=2)
+        self._samples = SampleStore(folder)
 
     @property
     def loads(self) -> list[Load]:
@@ -208,10 +195,6 @@ class SampleLoader(DailyLoader):
 
     columns = tuple(TABLES["telemetry"].names)
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._samples = self._table("samples")
-
     def _merge(self, deliveries: DataFrame, load_no: int) -> None:
         """One aggregate folds deliveries and stored rows alike, so days may come in any order."""
         added = derive(
@@ -219,21 +202,22 @@ class SampleLoader(DailyLoader):
             n_deliveries="1L",
             last_received_at="received_at",
             has_conflict="false",
+            is_new="true",
         )
-        values = (name for name in self.columns if name not in SAMPLE_KEYS)
-        kept = {name: f"min_by({name}, ingest_id)" for name in values}
-        # Cleaning has left no infinity, so it can stand for a missing reading.
-        readings = (f"coalesce({sensor}, double('inf'))" for sensor in SENSORS)
-        differs = " OR ".join(f"min({reading}) != max({reading})" for reading in readings)
-        merged = named(
-            **kept,
-            n_deliveries="sum(n_deliveries)",
-            last_received_at="max(last_received_at)",
-            has_conflict=f"bool_or(has_conflict) OR {differs}",
-        )
-        parts = self._samples.parts_of(deliveries)
-        rows = with_stored(added, self._samples.read(load_no, deliveries, parts))
-        self._samples.write(load_no, rows.groupBy(*SAMPLE_KEYS).agg(*merged), rewrite=parts)
+        stored = self._samples.around(deliveries, load_no)
+        rows = with_stored(added, stored and derive(stored, is_new="false"))
+        values = ", ".join(name for name in self.columns if name not in SAMPLE_KEYS)
+        # Within a struct, a null equals another null and nothing else.
+        readings = f"struct({', '.join(SENSORS)})"
+        record = {
+            "n_deliveries": "sum(n_deliveries)",
+            "last_received_at": "max(last_received_at)",
+            "has_conflict": f"bool_or(has_conflict) OR min({readings}) != max({readings})",
+            "is_patch": "NOT bool_and(is_new)",
+        }
+        summary = named(kept=f"min_by(struct({values}), ingest_id)", is_new="max(is_new)", **record)
+        changed = rows.groupBy(*SAMPLE_KEYS).agg(*summary).where("is_new")
+        self._samples.write(load_no, changed.select(*SAMPLE_KEYS, "kept.*", *record))
 
     def _read(self, before: int) -> DataFrame:
         return self._samples.read(before)
@@ -247,7 +231,6 @@ class FeatureLoader(DailyLoader):
     def __init__(self, folder: Folder, window: int = MODEL_WINDOW):
         super().__init__(folder)
         self._window = window
-        self._samples = SampleStore(folder)
 
     def _merge(self, deliveries: DataFrame, load_no: int) -> None:
         """Write the frames that hold a sample of this load. An incomplete one hides its older row.

@@ -12,7 +12,7 @@ from ripplewatch.schema import TABLES
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
 from ripplewatch.streaming import retraining
-from ripplewatch.streaming.daily import FeatureLoader
+from ripplewatch.streaming.daily import FeatureLoader, SampleLoader
 from tests.helpers import assert_same_rows, deliver
 
 
@@ -58,3 +58,10 @@ def test_a_feature_load_writes_only_the_frames_that_it_changes(spark, folder, st
     features = FeatureLoader(folder).catch_up(deliveries)
     assert_same_rows(features[columns], extract_features(deliveries, "device_id")[columns])
     assert 0 < _rows_of_second_load(folder) < 30
+
+
+def test_a_sample_load_writes_only_the_samples_that_it_names(spark, folder):
+    samples = SampleLoader(folder).catch_up(_two_days(spark))
+    totals = samples.selectExpr("count(*)", "sum(n_deliveries)", "count_if(has_conflict)")
+    assert totals.first() == (2002, 2003, 1)
+    assert 0 < _rows_of_second_load(folder) < 10
