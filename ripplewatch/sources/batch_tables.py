@@ -115,7 +115,7 @@ class UpsertTable(AppendTable):
         piece = F.concat(part.cast("string"), F.when(part.isin(*whole), _WHOLE).otherwise(""))
         versions = versions.withColumn("piece", piece)
         self._piece_names.pop(batch_id, None)
-        by_piece = versions.hint("rebalance", "piece") if self._part else versions
+        by_piece = _by_piece(versions, self.keys) if self._part else versions
         super().write(batch_id, by_piece, "piece")
         self._free_superseded(as_of=batch_id - self._max_pieces)
 
@@ -247,5 +247,15 @@ def with_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     return rows if stored is None else rows.unionByName(stored)
 
 
+def _by_piece(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each piece's rows together, or every task would write a file into every piece.
+
+    Rebalancing needs adaptive execution, which Spark turns off in a stream that has state.
+    """
+    if versions.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return versions.hint("rebalance", "piece")
+    return versions.repartitionByRange("piece", *keys)
+
+
 def _visible(versions: DataFrame) -> DataFrame:
     return versions.where("NOT is_deleted").drop("batch_id", "is_deleted")

@@ -9,9 +9,12 @@ import pytest
 from ripplewatch.models import base, bundle, classifier, detector
 from ripplewatch.operators.features import extract_features, feature_names
 from ripplewatch.schema import TABLES
+from ripplewatch.session import shuffle_width
+from ripplewatch.sources.captures import HEADER
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
 from ripplewatch.streaming import retraining
+from ripplewatch.streaming.captures import CaptureSink
 from ripplewatch.streaming.daily import FeatureLoader, SampleLoader
 from tests.helpers import assert_same_rows, deliver
 
@@ -65,3 +68,20 @@ def test_a_sample_load_writes_only_the_samples_that_it_names(spark, folder):
     totals = samples.selectExpr("count(*)", "sum(n_deliveries)", "count_if(has_conflict)")
     assert totals.first() == (2002, 2003, 1)
     assert 0 < _rows_of_second_load(folder) < 10
+
+
+def _uploads(spark, n_files: int):
+    """Made-up captures of one line each."""
+    return spark.range(n_files).selectExpr(
+        "id AS file_id",
+        "id AS device_id",
+        "'check.csv' AS file_name",
+        "timestamp_ntz '2025-03-03' AS uploaded_at",
+        f"'{HEADER}\\n1,2,3,4,5,6,7,8,Healthy' AS csv_text",
+    )
+
+
+def test_a_batch_of_captures_does_not_write_a_file_per_task_and_piece(spark, folder):
+    deliver(sink := CaptureSink(folder), _uploads(spark, 300))
+    assert sink.result().count() == 300
+    assert len(sink.result().inputFiles()) < 2 * shuffle_width(spark)
