@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,10 @@ from ripplewatch.models.base import ModelError
 MAX_NODES = 2_000_000
 """The largest model that is sent to every task: about 100 MB, ten times a full depth-10 forest."""
 
-SWEEP_MAX_LEAVES = 128
+SWEEP_MAX_LEAVES = 256
+SWEEP_MAX_DEPTH = 12
+# How many words of 64 rows a sweep handles at once, over all its splits.
+_SWEEP_WORDS = 2**17
 
 
 @dataclass(frozen=True, eq=False)
@@ -119,20 +123,17 @@ class Forest:
     ) -> Iterator[np.ndarray]:
         """Tree by tree, the value of the leaf that each row of a features-by-rows matrix reaches.
 
-        Testing every split of a small tree on whole columns beats following each row's own path,
-        which costs four gathers per level. Large trees are the other way round.
+        Testing every split of the small trees on 64 rows at once beats following each row's own
+        path, which costs four gathers per level. Large trees are the other way round.
         """
         values = self.value if values is None else values
-        tree, depth = self.layout
-        n_leaves = np.bincount(tree[self.is_leaf & (tree >= 0)])
         ranks, limits = self._ranked(matrix)
-        sweep, walk = self._sweeper(ranks, limits), self._walker(ranks, limits, depth.max())
-        for root, size in zip(self.roots.tolist(), n_leaves.tolist()):
-            if size == 1:
-                yield np.full(matrix.shape[1], values[root])
-            elif size <= SWEEP_MAX_LEAVES:
-                leaves, reached = sweep(root)
-                yield values[leaves].take(reached)
+        sweep, walk = self._sweep, self._walker(ranks, limits, self.layout[1].max())
+        swept = zip(sweep.leaves, sweep.paths(ranks))
+        for root, is_swept in zip(self.roots.tolist(), sweep.is_swept.tolist()):
+            if is_swept:
+                leaves, paths = next(swept)
+                yield values.take(leaves).take(paths)
             else:
                 yield values.take(walk(root))
 
@@ -162,29 +163,9 @@ class Forest:
             ranks[feature] = np.searchsorted(thresholds, matrix[feature])
         return ranks, limits
 
-    def _sweeper(self, ranks: np.ndarray, limits: np.ndarray):
-        columns, limit = list(ranks), limits.item
-        left, right, feature = self.left.item, self.right.item, self.feature.item
-
-        def sweep(node: int) -> tuple[list[int], np.ndarray | None]:
-            """The leaves below ``node``, and which of them each row reaches, in a byte."""
-            if left(node) == node:
-                return [node], None
-            (near, in_near), (far, in_far) = sweep(left(node)), sweep(right(node))
-            if in_far is None:
-                # Numbering a lone leaf first makes it the zero that a failed test gives anyway.
-                near, in_near, far, in_far = far, in_far, near, in_near
-                reached = (columns[feature(node)] <= limit(node)).view(np.uint8)
-            else:
-                reached = (columns[feature(node)] > limit(node)).view(np.uint8)
-            if in_far is not None:
-                in_far += len(near)
-                reached *= in_far
-            if in_near is not None:
-                np.maximum(reached, in_near, out=reached)
-            return near + far, reached
-
-        return sweep
+    @cached_property
+    def _sweep(self) -> "_Sweep":
+        return _Sweep(self, *self._ranked_thresholds)
 
     def _walker(self, ranks: np.ndarray, limits: np.ndarray, max_depth: int):
         row_no = np.arange(ranks.shape[1])
@@ -199,3 +180,72 @@ class Forest:
             return node
 
         return walk
+
+
+class _Sweep:
+    """Takes rows through all small trees together, a level at a time, as sets of one bit per row.
+
+    A row's *path* through a tree has one bit per level, which is set if it went right there.
+    """
+
+    def __init__(self, forest: Forest, thresholds: dict[int, np.ndarray], places: np.ndarray):
+        tree, depth = forest.layout
+        n_trees, is_leaf = len(forest.roots), forest.is_leaf
+        n_leaves = np.bincount(tree[is_leaf & (tree >= 0)], minlength=n_trees)
+        n_too_deep = np.bincount(tree[depth > SWEEP_MAX_DEPTH], minlength=n_trees)
+        self.is_swept = (n_leaves <= SWEEP_MAX_LEAVES) & (n_too_deep == 0)
+
+        # Each feature has a set per threshold, and one more for the rows above all of them.
+        bounds = np.cumsum([0, *(len(values) + 1 for values in thresholds.values())]).tolist()
+        self._sets_of, self._n_sets = dict(zip(thresholds, pairwise(bounds))), bounds[-1]
+        first_set = np.zeros(forest.feature.max() + 1, np.intp)
+        first_set[list(thresholds)] = bounds[:-1]
+
+        nodes = forest.roots[self.is_swept]
+        owners = np.arange(len(nodes))
+        self.leaves = nodes[:, None]
+        """For each swept tree, the leaf at the end of each path."""
+        self._levels = []
+        children = np.column_stack([forest.left, forest.right])
+        while len(inner := np.flatnonzero(~is_leaf[nodes])):
+            nodes, owners = nodes[inner], owners[inner]
+            tests = first_set[forest.feature[nodes]] + places[nodes]
+            self._levels.append((inner, tests, *np.unique(owners, return_index=True)))
+            nodes, owners = children[nodes].ravel(), owners.repeat(2)
+            self.leaves = np.hstack([forest.left[self.leaves], forest.right[self.leaves]])
+        size = max(self._n_sets, n_leaves[self.is_swept].sum(), 1)
+        self._step = 64 * max(1, _SWEEP_WORDS // int(size))
+
+    def paths(self, ranks: np.ndarray) -> np.ndarray:
+        """A matrix of swept trees by rows, from the rows' places among the thresholds."""
+        kind = np.min_scalar_type(self.leaves.shape[1] - 1)
+        paths = np.zeros((len(self.leaves), ranks.shape[1]), kind)
+        for start in range(0, ranks.shape[1] if self._levels else 0, self._step):
+            some = slice(start, start + self._step)
+            self._trace(ranks[:, some], paths[:, some])
+        return paths
+
+    def _trace(self, ranks: np.ndarray, paths: np.ndarray) -> None:
+        goes_left = self._at_most(ranks)
+        n_words = goes_left.shape[1]
+        reached = ~np.zeros((len(paths), n_words), "<u8")
+        for level, (inner, tests, trees, firsts) in enumerate(self._levels):
+            here, sides = reached.take(inner, axis=0), np.empty((len(inner), 2, n_words), "<u8")
+            left = np.bitwise_and(here, goes_left.take(tests, axis=0), out=sides[:, 0])
+            right = np.bitwise_xor(here, left, out=sides[:, 1])
+            reached = sides.reshape(-1, n_words)
+            turned = np.zeros((len(paths), n_words), "<u8")
+            turned[trees] = np.bitwise_or.reduceat(right, firsts)
+            bits = np.unpackbits(turned.view(np.uint8), 1, paths.shape[1], "little")
+            paths += bits * paths.dtype.type(1 << level)
+
+    def _at_most(self, ranks: np.ndarray) -> np.ndarray:
+        """For each feature and threshold, the set of the rows that are not above it."""
+        word, bit = np.divmod(np.arange(ranks.shape[1]), 64)
+        n_words, masks = int(word[-1]) + 1, np.uint64(1) << bit.astype(np.uint64)
+        sets = np.zeros((self._n_sets, n_words), "<u8")
+        for feature, (first, stop) in self._sets_of.items():
+            own = sets[first:stop]
+            np.add.at(own.reshape(-1), ranks[feature].astype(np.intp) * n_words + word, masks)
+            np.bitwise_or.accumulate(own, out=own)
+        return sets

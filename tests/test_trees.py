@@ -1,5 +1,6 @@
 """Tree evaluation, storage and explanation against slow, obvious versions."""
 
+import cProfile
 import math
 from dataclasses import replace
 from itertools import combinations
@@ -89,6 +90,16 @@ def test_small_and_large_trees_send_each_row_to_its_leaf(depth):
     np.testing.assert_array_equal(list(forest.leaf_values(ROWS)), expected)
 
 
+def test_small_trees_are_swept_together_and_not_split_by_split(monkeypatch):
+    monkeypatch.setattr(forest_module, "_SWEEP_WORDS", 1, raising=False)
+    forest, rows = _random_forest(2, [6] * 40 + [0, 13]), np.tile(ROWS, 3)
+    expected = [[_worth(forest, root, row, range(5)) for row in rows.T] for root in forest.roots]
+    np.testing.assert_array_equal(list(forest.leaf_values(rows)), expected)
+    with cProfile.Profile() as profile:
+        forest.total(rows)
+    assert sum(entry.callcount for entry in profile.getstats()) < 1000
+
+
 def test_a_node_table_gives_back_the_same_trees_in_any_row_order():
     forest = _random_forest(1, [4, 0, 7])
     table = forest.to_table(FEATURES, first_id=1000)
