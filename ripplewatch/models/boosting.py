@@ -13,7 +13,7 @@ import gc
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ from ripplewatch.sources.storage import materialize, scratch_tables
 GRID_STEPS = 4096
 MIN_TASK_ROWS = 4096
 ROUNDS_PER_REFRESH = 5
+MAX_COLLECTED_SUMS = 8
+SUMS_PER_TASK = 32
 
 # Gradients are summed as whole multiples of this, so that the order of rows cannot change a sum.
 QUANTUM = 2.0**-20
@@ -270,9 +272,20 @@ def _binned(dataset: DataFrame, classifier: Classifier, label: str, edges: np.nd
 
 
 def _summed(arrays: RDD) -> np.ndarray:
-    """Add up one array per task, in stages that each combine about 32 of them."""
-    depth = max(1, math.ceil(math.log(arrays.getNumPartitions(), 32)))
-    return arrays.treeReduce(np.add, depth)
+    """Add up arrays. However many tasks there are, only a few sums reach Spark's driver."""
+
+    def total(some: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        if (first := next(some, None)) is not None:
+            yield reduce(np.add, some, first)
+
+    def addressed(n_groups: int, task_no: int, some: Iterator[np.ndarray]) -> Iterator[tuple]:
+        return ((task_no % n_groups, array) for array in total(iter(some)))
+
+    while (n_tasks := arrays.getNumPartitions()) > MAX_COLLECTED_SUMS:
+        n_groups = math.ceil(n_tasks / SUMS_PER_TASK)
+        arrays = arrays.mapPartitionsWithIndex(partial(addressed, n_groups))
+        arrays = arrays.partitionBy(n_groups, int).values()
+    return arrays.reduce(np.add)
 
 
 def _split(by_tip: np.ndarray, tips_per_tree: Sequence[int]) -> list[np.ndarray]:

@@ -3,10 +3,12 @@
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 
-from ripplewatch.models import base, bundle, classifier, detector
+from ripplewatch.models import base, boosting, bundle, classifier, detector
 from ripplewatch.operators.features import extract_features, feature_names
 from ripplewatch.schema import TABLES
 from ripplewatch.session import shuffle_width
@@ -85,3 +87,14 @@ def test_a_batch_of_captures_does_not_write_a_file_per_task_and_piece(spark, fol
     deliver(sink := CaptureSink(folder), _uploads(spark, 300))
     assert sink.result().count() == 300
     assert len(sink.result().inputFiles()) < 2 * shuffle_width(spark)
+
+
+@pytest.mark.parametrize("n_tasks", [12, 40])
+def test_the_histograms_of_many_tasks_are_added_before_they_are_collected(
+    spark, monkeypatch, n_tasks
+):
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: collected.extend(collect(rdd)) or collected)
+    arrays = spark.sparkContext.parallelize(range(30), n_tasks).map(lambda no: np.array([1, no]))
+    assert list(boosting._summed(arrays)) == [30, 435]
+    assert len(collected) <= 2
