@@ -59,13 +59,17 @@ def with_rolling(
     frame = series.trailing(window)
     statistics = []
     for sensor in sensors:
-        is_full = f"count({sensor}) {frame} = {window}"
+        # Spark adds a sliding frame up anew for each row, which costs far more than these lags.
+        earlier = (f"lag({sensor}, {back}) {series.over()}" for back in range(window - 1, 0, -1))
+        total = f"(0D + {' + '.join(earlier)} + {sensor})"
         statistics += [
-            f"IF({is_full}, sum({sensor}) {frame} / {window}, NULL)",
-            f"IF({is_full}, stddev_samp({sensor}) {frame}, NULL)",
+            f"{total} / {window}",
+            f"stddev_samp({sensor}) {frame}",
             f"{sensor} - lag({sensor}) {series.over()}",
         ]
-    return series.derive(**dict(zip(rolling_names(window, sensors), statistics)))
+    names = rolling_names(window, sensors)
+    masked = {std: f"nvl2({mean}, {std}, NULL)" for mean, std in zip(names[::3], names[1::3])}
+    return series.derive(**dict(zip(names, statistics))).derive(**masked)
 
 
 def with_features(series: Series, window: int = MODEL_WINDOW) -> Series:

@@ -14,6 +14,7 @@ from ripplewatch.plans.fleet import (
     site_health_daily,
 )
 from ripplewatch.plans.ingest import stuck_sensor_spans, telemetry_quality_report
+from ripplewatch.plans.inputs import fleet_features
 from ripplewatch.plans.lives import assign_cycles
 from ripplewatch.sources.tables import read_table
 from tests.helpers import count_operators, physical_plan
@@ -76,3 +77,8 @@ def test_stuck_spans_are_found_before_the_samples_are_multiplied_by_the_sensors(
     of_pieces, of_samples = physical_plan(stuck_sensor_spans(spark, medium_dir)).split("- Generate")
     assert of_pieces.count("- Sort ") == of_samples.count("- Sort ") == 1
     assert ">= 10" in of_samples
+
+
+def test_only_the_deviations_are_aggregated_over_a_sliding_frame(spark, small_dir):
+    plan = physical_plan(fleet_features(spark, small_dir).select("v_out_std_10"))
+    assert "lag(v_out" in plan and not re.search(r"\b(sum|count)\(", plan)
