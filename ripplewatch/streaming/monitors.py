@@ -1,5 +1,7 @@
 """Sinks that follow each device through a buffer of its latest samples."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 
 from ripplewatch.functions.columns import derive, name_at, named
@@ -19,7 +21,7 @@ from ripplewatch.operators.monitor import (
 from ripplewatch.operators.series import Series
 from ripplewatch.schema import CHART_READINGS, SENSORS, TABLES
 from ripplewatch.sources.batch_tables import AppendTable, UpsertTable, with_stored
-from ripplewatch.sources.storage import Folder, cached
+from ripplewatch.sources.storage import Folder, cached, materialize
 from ripplewatch.sources.tables import DELIVERY_KEYS
 from ripplewatch.streaming.buffers import Arrivals, SampleBuffers
 from ripplewatch.streaming.runner import Sink
@@ -33,6 +35,8 @@ class BufferedSink(Sink):
     table = "telemetry"
     columns = (*DELIVERY_KEYS, *SENSORS)
     buffers = SampleBuffers(SENSORS, BUFFER_SIZE)
+    rereads_arrivals = True
+    """Whether :meth:`handle` goes through the rows more than once, so that they are cached."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -42,7 +46,7 @@ class BufferedSink(Sink):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = Arrivals.of(batch, self.buffers)
-        with cached(arrivals.marked.rows):
+        with cached(arrivals.marked.rows) if self.rereads_arrivals else nullcontext():
             self.handle(arrivals, batch_id)
 
     def handle(self, arrivals: Arrivals, batch_id: int) -> None:
@@ -196,6 +200,8 @@ class StatusBoardSink(ScoringSink):
 class DeviceBaselineSink(ScoringSink):
     """Keeps running statistics of each device's sensors over the samples judged healthy."""
 
+    rereads_arrivals = False
+
     def __init__(self, folder: Folder, models: ModelBundle):
         super().__init__(folder, models)
         self.baselines = UpsertTable(folder / "baselines", ["device_id", "sensor"])
@@ -209,7 +215,8 @@ class DeviceBaselineSink(ScoringSink):
             sensor=name_at(SENSORS, "sensor_no"), moments=moments("value"), last_seq="max(seq)"
         )
         added = values.groupBy("device_id", "sensor_no").agg(*summary).drop("sensor_no")
-        stored = self.baselines.read(before=batch_id, matching=arrivals.new_rows)
+        added = materialize(added)
+        stored = self.baselines.read(before=batch_id, matching=added)
         merged = named(moments=merged_moments("moments"), last_seq="max(last_seq)")
         self.baselines.write(
             batch_id, with_stored(added, stored).groupBy(*self.baselines.keys).agg(*merged)

@@ -1,6 +1,7 @@
 """How much the jobs score, write and send, which decides whether they cope with large fleets."""
 
 from collections import Counter
+from contextlib import nullcontext
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from ripplewatch.session import shuffle_width
 from ripplewatch.sources.captures import HEADER
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
-from ripplewatch.streaming import retraining
+from ripplewatch.streaming import monitors, retraining
 from ripplewatch.streaming.captures import CaptureSink
 from ripplewatch.streaming.daily import FeatureLoader, SampleLoader
 from tests.helpers import assert_same_rows, deliver
@@ -98,3 +99,19 @@ def test_the_histograms_of_many_tasks_are_added_before_they_are_collected(
     arrays = spark.sparkContext.parallelize(range(30), n_tasks).map(lambda no: np.array([1, no]))
     assert list(boosting._summed(arrays)) == [30, 435]
     assert len(collected) <= 2
+
+
+ONE_PASS_SINKS = {
+    "baseline": monitors.DeviceBaselineSink,
+}
+
+
+@pytest.mark.parametrize("kind", ONE_PASS_SINKS)
+def test_a_sink_that_reads_its_batch_once_keeps_no_second_copy(
+    spark, models, folder, monkeypatch, kind
+):
+    copies = []
+    monkeypatch.setattr(monitors, "cached", lambda rows: nullcontext(copies.append(rows)))
+    sink = ONE_PASS_SINKS[kind](folder, models)
+    deliver(sink, _two_days(spark).select(*sink.columns))
+    assert sink.result() is not None and not copies
