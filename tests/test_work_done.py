@@ -103,6 +103,7 @@ def test_the_histograms_of_many_tasks_are_added_before_they_are_collected(
 
 ONE_PASS_SINKS = {
     "baseline": monitors.DeviceBaselineSink,
+    "features": lambda folder, _: monitors.FeatureSink(folder),
 }
 
 
