@@ -22,10 +22,11 @@ _WHOLE = "-whole"
 
 
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows, in files of at most ``file_rows`` if that is set."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, file_rows: int | None = None):
         self.folder = folder
+        self._options = {"maxRecordsPerFile": file_rows} if file_rows else {}
         self._schema: StructType | None = None
         self._created: dict[int, OwnFolder] = {}
         self._complete: set[int] = set()
@@ -44,7 +45,7 @@ class AppendTable:
             self._created[batch_id] = OwnFolder.create(self._batch(batch_id))
         self._complete.discard(batch_id)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer = writer.option("partitionOverwriteMode", "static")
+        writer = writer.options(partitionOverwriteMode="static", **self._options)
         writer.parquet(self._batch(batch_id).path, "overwrite", partition_by)
         self._schema = rows.drop(partition_by).schema if partition_by else rows.schema
 

@@ -18,6 +18,8 @@ from ripplewatch.sources.storage import Folder, cached, materialize, scratch_tab
 
 MIN_INSTALMENTS = 3
 INSTALMENT_ROWS = 10_000_000_000
+# An instalment comes from few of a table's splits, and a file of one row group goes to one task.
+LANDED_FILE_ROWS = 100_000
 # A task gets through this many rows sooner than a micro-batch could arrange to share them out.
 MIN_BLOCK_ROWS = 32_768
 
@@ -162,7 +164,7 @@ def replay(sink: Sink, rows: DataFrame, n_instalments: int | None = None) -> Dat
     The table lands in instalments. The stream stops after each one and resumes from its checkpoint
     for the next. Run again on the same folder, it goes on with the rows that have not landed yet.
     """
-    landing = AppendTable(sink.folder / "landing")
+    landing = AppendTable(sink.folder / "landing", LANDED_FILE_ROWS)
     with scratch_tables(sink.folder.spark):
         if (landed := landing.read()) is not None:
             rows = _not_landed(rows, landed, sink.table)

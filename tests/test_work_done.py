@@ -16,7 +16,7 @@ from ripplewatch.session import shuffle_width
 from ripplewatch.sources.captures import HEADER
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
-from ripplewatch.streaming import monitors, retraining
+from ripplewatch.streaming import monitors, retraining, runner
 from ripplewatch.streaming.captures import CaptureSink
 from ripplewatch.streaming.daily import FeatureLoader, SampleLoader
 from tests.helpers import assert_same_rows, deliver
@@ -116,3 +116,11 @@ def test_a_sink_that_reads_its_batch_once_keeps_no_second_copy(
     sink = ONE_PASS_SINKS[kind](folder, models)
     deliver(sink, _two_days(spark).select(*sink.columns))
     assert sink.result() is not None and not copies
+
+
+def test_a_replay_lands_files_that_many_tasks_can_share(spark, folder, monkeypatch):
+    monkeypatch.setattr(runner, "LANDED_FILE_ROWS", 500, raising=False)
+    rejects = runner.replay(monitors.DeadLetterSink(folder), _two_days(spark).coalesce(1), 1)
+    files = Path(folder.path).glob("landing/*/*.parquet")
+    assert sorted(pq.read_metadata(file).num_rows for file in files) == [3, 500, 500, 500, 500]
+    assert rejects.count() == 2
