@@ -16,7 +16,7 @@ from ripplewatch.session import shuffle_width
 from ripplewatch.sources.captures import HEADER
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
-from ripplewatch.streaming import monitors, retraining, runner
+from ripplewatch.streaming import incidents, monitors, retraining, runner
 from ripplewatch.streaming.captures import CaptureSink
 from ripplewatch.streaming.daily import FeatureLoader, SampleLoader
 from tests.helpers import assert_same_rows, deliver
@@ -104,6 +104,7 @@ def test_the_histograms_of_many_tasks_are_added_before_they_are_collected(
 ONE_PASS_SINKS = {
     "baseline": monitors.DeviceBaselineSink,
     "features": lambda folder, _: monitors.FeatureSink(folder),
+    "incidents": incidents.IncidentSink,
 }
 
 
