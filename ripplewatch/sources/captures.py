@@ -5,16 +5,20 @@ with units or padding. A capture's line order is its time order, so each file is
 its lines are split and checked in SQL.
 """
 
-from collections.abc import Collection
+import hashlib
+import uuid
+from collections.abc import Collection, Iterator
+from functools import partial
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ripplewatch.functions.columns import derive
 from ripplewatch.operators.deliveries import clean_readings
 from ripplewatch.schema import READINGS
 from ripplewatch.session import shuffle_width, small_table
-from ripplewatch.sources.storage import FILE_PATH, Folder, materialize, plain_path
+from ripplewatch.sources.storage import FILE_PATH, Folder, OwnFolder, materialize, plain_path
 from ripplewatch.sources.tables import read_table
 
 # The first line of a capture. Its fields are the eight readings, in order, and the label.
@@ -48,7 +52,27 @@ def land_captures(uploads: DataFrame, landing: Folder) -> None:
         "concat(file_id, '_', device_id) AS upload",
         f"{text} AS value",
     )
-    files.repartition(n_tasks, "shelf").write.partitionBy("shelf", "upload").text(landing.path)
+    files = files.repartition(n_tasks, "shelf")
+    if landing.uri().startswith("file:"):
+        OwnFolder.create(landing)
+        as_bytes = derive(files, value="binary(value)")
+        as_bytes.foreachPartition(partial(_write_mounted, landing.plain_path()))
+    else:
+        files.write.partitionBy("shelf", "upload").text(landing.path)
+
+
+def _write_mounted(root: str, files: Iterator[Row]) -> None:
+    """Write what Spark's text writer would, to a folder that all executors have mounted.
+
+    There, Hadoop may start a process to set the permissions of each folder, file and checksum.
+    A file gets its name only when it is whole, so a repeated task does no harm.
+    """
+    for shelf, upload, text in files:
+        folder = Path(root, f"shelf={shelf}", f"upload={upload}")
+        folder.mkdir(parents=True, exist_ok=True)
+        unfinished = folder / f".{uuid.uuid4().hex}"
+        unfinished.write_bytes(text + b"\n")
+        unfinished.replace(folder / f"{hashlib.sha256(text).hexdigest()[:32]}.csv")
 
 
 def unread_files(folder: Folder, read: DataFrame, copied: Collection[str] = ()) -> DataFrame:

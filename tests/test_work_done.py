@@ -13,7 +13,7 @@ from ripplewatch.models import base, boosting, bundle, classifier, detector
 from ripplewatch.operators.features import extract_features, feature_names
 from ripplewatch.schema import TABLES
 from ripplewatch.session import shuffle_width
-from ripplewatch.sources.captures import HEADER
+from ripplewatch.sources.captures import HEADER, land_captures, landed_lines
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import read_table
 from ripplewatch.streaming import incidents, monitors, retraining, runner
@@ -125,3 +125,10 @@ def test_a_replay_lands_files_that_many_tasks_can_share(spark, folder, monkeypat
     files = Path(folder.path).glob("landing/*/*.parquet")
     assert sorted(pq.read_metadata(file).num_rows for file in files) == [3, 500, 500, 500, 500]
     assert rejects.count() == 2
+
+
+def test_landing_a_capture_on_a_mounted_disk_makes_one_file(spark, tmp_path):
+    landing = Folder(spark, tmp_path / "é 100%")
+    land_captures(_uploads(spark, 20), landing)
+    assert sum(path.is_file() for path in tmp_path.rglob("*")) == 20
+    assert landed_lines(landing).where("reason IS NULL AND file_id = device_id").count() == 20
