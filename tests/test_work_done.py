@@ -105,6 +105,7 @@ ONE_PASS_SINKS = {
     "baseline": monitors.DeviceBaselineSink,
     "features": lambda folder, _: monitors.FeatureSink(folder),
     "incidents": incidents.IncidentSink,
+    "alerts": monitors.AlertSink,
 }
 
 
