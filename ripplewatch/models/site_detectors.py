@@ -1,17 +1,22 @@
 """One detector per site. The models stay in tables, so there can be any number of sites."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ripplewatch.functions.columns import derive, named
 from ripplewatch.models.base import as_matrix
 from ripplewatch.models.baseline import column_statistics, settled
 from ripplewatch.models.detector import ANOMALY_FLAG, IsolationForest, raw_scores
-from ripplewatch.models.forest import Forest
+from ripplewatch.models.forest import MAX_NODES, Forest
 from ripplewatch.operators.features import feature_names
 from ripplewatch.operators.joins import SHARD, cogroup_in_shards, lookup
 from ripplewatch.operators.ordering import exact_quantile
@@ -20,6 +25,9 @@ from ripplewatch.sources.storage import Folder, materialize
 
 FEATURES = feature_names()
 ROWS_PER_SHARD = 32_768
+MAX_BROADCAST_SITES = 64
+# The rows of several sites come mixed, so a task gathers this many before it scores them.
+MIXED_ROWS = 131_072
 
 
 @dataclass(frozen=True)
@@ -101,17 +109,68 @@ def _standardized(features: DataFrame, scaler: DataFrame, row_keys: Sequence[str
 
 
 def _raw_scores(rows: DataFrame, nodes: DataFrame, row_keys: Sequence[str]) -> DataFrame:
-    """Score standardized rows, sending a copy of each site's trees to every shard of them."""
+    """Score standardized rows: the busiest sites' where they lie, and the others in shards.
+
+    Every shard is sent a copy of its site's trees.
+    """
 
     def score(shard: pa.Table, trees: pa.Table) -> pa.Table:
-        scores = pa.nulls(shard.num_rows, pa.float64())
-        if trees.num_rows and shard.num_rows:
-            forest = Forest.from_table(trees, FEATURES)
-            matrix = as_matrix(shard.select(FEATURES).columns)
-            scores = pa.array(raw_scores(forest, forest.n_samples[forest.roots[0]], matrix))
-        return shard.drop_columns([*FEATURES, SHARD]).append_column("raw_score", scores)
+        forest = Forest.from_table(trees, FEATURES) if trees.num_rows and shard.num_rows else None
+        return _scored(shard.drop_columns(SHARD), forest)
 
     rows = rows.drop("n_rows")
     returns = derive(rows.drop(*FEATURES), raw_score="double(NULL)").schema
-    shards = cogroup_in_shards(rows, nodes, ["site"], row_keys, ROWS_PER_SHARD)
-    return materialize(shards.applyInArrow(score, returns))
+    busiest = _busiest_sites(rows, nodes)
+    is_busy = F.col("site").isin(busiest).eqNullSafe(True)
+    others = (table.where(~is_busy) for table in (rows, nodes))
+    shards = cogroup_in_shards(*others, ["site"], row_keys, ROWS_PER_SHARD)
+    scores = shards.applyInArrow(score, returns)
+    if busiest:
+        scores = scores.union(_scored_in_place(rows.where(is_busy), nodes.where(is_busy), returns))
+    return materialize(scores)
+
+
+def _busiest_sites(rows: DataFrame, nodes: DataFrame) -> list[str]:
+    """The sites of most shards, as far as their trees together are no larger than one model."""
+    crowded = rows.groupBy("site").count().where(f"count > {ROWS_PER_SHARD}")
+    sizes = crowded.join(nodes.groupBy("site").agg(*named(n_nodes="count(*)")), "site")
+    first = sizes.sort(F.desc("count"), "site").take(MAX_BROADCAST_SITES)
+    totals = accumulate(size.n_nodes for size in first)
+    return [size.site for size, total in zip(first, totals) if total <= MAX_NODES]
+
+
+def _scored_in_place(rows: DataFrame, nodes: DataFrame, returns: StructType) -> DataFrame:
+    forests = {site: Forest.from_table(own, FEATURES) for site, own in _by_site(nodes.toArrow())}
+    shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(forests))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacked = cloudpickle.loads(shipped.value)
+        for mixed in _gathered(batches):
+            for site, own in _by_site(mixed):
+                yield from _scored(own, unpacked[site]).to_batches()
+
+    return rows.mapInArrow(score, returns)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= MIXED_ROWS:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _by_site(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    for site in pc.unique(table["site"]):
+        yield site.as_py(), table.filter(pc.equal(table["site"], site))
+
+
+def _scored(rows: pa.Table, forest: Forest | None) -> pa.Table:
+    scores = pa.nulls(rows.num_rows, pa.float64())
+    if forest:
+        matrix = as_matrix(rows.select(FEATURES).columns)
+        scores = pa.array(raw_scores(forest, forest.n_samples[forest.roots[0]], matrix))
+    return rows.drop_columns(list(FEATURES)).append_column("raw_score", scores)

@@ -211,6 +211,23 @@ def test_each_site_gets_the_detector_that_it_would_get_alone(cramped, monkeypatc
     ]
 
 
+def test_the_busiest_site_is_scored_without_shuffling_its_rows(spark, monkeypatch):
+    rows = derive(_rows(spark, FEATURES, NAMES), site="IF(seq < 500, 'a', 'b')", is_training="true")
+    trainer = IsolationForest(n_trees=10, subsample_size=64)
+    detectors, in_shards = SiteDetectors.fit_and_score(rows, trainer)
+    shuffled, cogroup = [], site_detectors.cogroup_in_shards
+
+    def noting_cogroup(some, *others):
+        shuffled.extend(tuples(some.groupBy("site").count()))
+        return cogroup(some, *others)
+
+    monkeypatch.setattr(site_detectors, "cogroup_in_shards", noting_cogroup)
+    monkeypatch.setattr(site_detectors, "ROWS_PER_SHARD", 90)
+    monkeypatch.setattr(site_detectors, "MAX_BROADCAST_SITES", 1, raising=False)
+    assert_same_rows(detectors.score(rows, trainer.settings.row_keys), in_shards)
+    assert shuffled == [("b", 200)]
+
+
 def test_regimes_find_separate_clusters_whatever_the_row_order(spark):
     corners = 50 * np.eye(4)[np.arange(200) % 4]
     samples = _rows(spark, corners + FEATURES[:200, :4], SENSORS, ("device_id", "seq"))
