@@ -11,6 +11,8 @@ from ripplewatch.sources.storage import materialize
 
 # Orders interchangeable rows, so that a cut can fall between them. It is stored before it is used.
 TIE_BREAK = "monotonically_increasing_id()"
+# From this many values on, a hundredth of them covers a sketch's error and the next rank.
+_MANY_VALUES = 10_000
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[str], start: int = 0) -> DataFrame:
@@ -52,12 +54,21 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, share: flo
 
     Spark's ``percentile`` gathers a group's values in one task. Here they are numbered along a
     sorted series, which finds the two around the wanted rank in whichever blocks they lie.
+    Without keys, the values that a sketch shows to lie above those two are only counted.
     """
     values = rows.where(f"{column} IS NOT NULL").selectExpr(
         *keys, column, f"0 AS {WHOLE_TABLE}", f"{TIE_BREAK} AS _tie_break"
     )
-    series = Series.split(materialize(values), keys or [WHOLE_TABLE], [column, "_tie_break"])
-    ranked = series.with_along(position=POSITION, n_values=LENGTH).rows
+    values = materialize(values)
+    n_values = 0 if keys else values.count()
+    if n_values >= _MANY_VALUES:
+        above = f"percentile_approx({column}, {double(min(share + 0.01, 1))}, 1000)"
+        values = values.where(values[column] <= values.selectExpr(above).first()[0])
+    series = Series.split(values, keys or [WHOLE_TABLE], [column, "_tie_break"])
+    if keys:
+        ranked = series.with_along(position=POSITION, n_values=LENGTH).rows
+    else:
+        ranked = series.with_along(position=POSITION).derive(n_values=f"{n_values}L").rows
     rank = f"({double(share)} * (n_values - 1))"
     lower, upper = f"min({column})", f"max({column})"
     return (

@@ -11,6 +11,8 @@ from pyspark import RDD
 
 from ripplewatch.models import base, boosting, bundle, classifier, detector
 from ripplewatch.operators.features import extract_features, feature_names
+from ripplewatch.operators.ordering import exact_quantile
+from ripplewatch.operators.series import Series
 from ripplewatch.schema import TABLES
 from ripplewatch.session import shuffle_width
 from ripplewatch.sources.captures import HEADER, land_captures, landed_lines
@@ -133,3 +135,13 @@ def test_landing_a_capture_on_a_mounted_disk_makes_one_file(spark, tmp_path):
     land_captures(_uploads(spark, 20), landing)
     assert sum(path.is_file() for path in tmp_path.rglob("*")) == 20
     assert landed_lines(landing).where("reason IS NULL AND file_id = device_id").count() == 20
+
+
+@pytest.mark.parametrize("share", [0, 0.01, 0.5, 1])
+def test_a_quantile_stays_exact_without_sorting_the_values_above_it(spark, monkeypatch, share):
+    sizes, split = [], Series.split
+    monkeypatch.setattr(Series, "split", lambda x, *by: sizes.append(x.count()) or split(x, *by))
+    values = spark.range(30_000).selectExpr("double(id * id % 20011) AS x")
+    expected = np.quantile(np.arange(30_000) ** 2 % 20011, share)
+    assert exact_quantile(values, [], "x", share).first() == (30_000, pytest.approx(expected))
+    assert sizes[0] <= (share + 0.02) * 30_000
