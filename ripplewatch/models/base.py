@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 MIN_TRAINING_TASKS = 8
 ROWS_PER_TRAINING_TASK = 500_000
+_WORKING_BYTES = 30 * 2**20
 
 
 class ModelError(RuntimeError):
@@ -34,19 +35,31 @@ def as_matrix(columns) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
+def keep_working_memory() -> None:
+    """Let this process reuse the memory of its temporary arrays.
+
+    glibc gives freed memory back to the system, and fetching it again page by page takes longer
+    than the arithmetic. It keeps up to twice the largest block that was ever freed, so free one.
+    """
+    np.empty(_WORKING_BYTES, np.uint8)
+
+
 def scoring_udf(
     name: str, predict: Callable[[np.ndarray], Mapping[str, np.ndarray]], returns: str
 ) -> Callable[..., Column]:
     """A UDF from feature columns to the struct that ``predict`` makes of their matrix.
 
-    ``predict`` is broadcast with the trees that it holds, whose size a ``Forest`` checks.
+    ``predict`` is broadcast with the trees that it holds, whose size a ``Forest`` checks. Each task
+    unpacks a copy of its own, and calls it for one batch after another.
     """
     shipped = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(predict))
     unpacked = None
 
     def score(*columns: pa.Array) -> pa.Array:
         nonlocal unpacked
-        unpacked = unpacked or cloudpickle.loads(shipped.value)
+        if unpacked is None:
+            keep_working_memory()
+            unpacked = cloudpickle.loads(shipped.value)
         fields = unpacked(as_matrix(columns))
         return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 

@@ -21,29 +21,39 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from ripplewatch.functions.numeric import double
-from ripplewatch.models.base import ModelError, as_matrix
+from ripplewatch.models.base import ModelError, as_matrix, keep_working_memory
 from ripplewatch.models.baseline import Baseline, unscaled
 from ripplewatch.models.classifier import Classifier
 from ripplewatch.models.forest import Forest
 from ripplewatch.models.stages import Setting, Trainer
 from ripplewatch.operators.features import feature_values
-from ripplewatch.session import on_all_cores
+from ripplewatch.session import FEW_ROWS_PER_CORE, on_all_cores
 from ripplewatch.sources.storage import materialize, scratch_tables
 
 GRID_STEPS = 4096
 MIN_TASK_ROWS = 4096
-ROUNDS_PER_REFRESH = 5
+MAX_TASK_ROWS = 4_000_000
+BLOCK_ROWS = 2**16
+ROUNDS_PER_REFRESH = 2
+# Each refresh lengthens the lineage that every later task carries.
+MAX_REFRESHES = 50
 MAX_COLLECTED_SUMS = 8
 SUMS_PER_TASK = 32
 
 # Gradients are summed as whole multiples of this, so that the order of rows cannot change a sum.
 QUANTUM = 2.0**-20
+# Added to every hessian, this counts the rows in bits that a block's hessians cannot reach.
+_ONE_ROW = 2**36
 MIN_GAIN = 1e-6
 NO_SPLIT = 255
 _FEW_OBJECTS = 10_000
+# At a serialized level PySpark compresses the cache, and every pass would unpack it again.
+_UNCOMPRESSED = StorageLevel.MEMORY_AND_DISK_DESER
 
-# Some training rows: bins (features by rows), labels, and margins (classes by rows).
-_Rows = tuple[np.ndarray, np.ndarray, np.ndarray]
+# A block of training rows: bins (features by rows), cohorts, labels, and margins (classes by
+# cohorts). A *cohort* is the rows of one label that have met in a leaf of every tree so far. They
+# share their margins, and so their gradients.
+_Rows = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass
@@ -80,7 +90,7 @@ class _Growing:
     """An unfinished tree, with what Spark's driver already knows of its tips' histograms.
 
     As long as the gradients stay the same, the histograms of two children add up to their parent's.
-    Then only one child of each split is tallied, and nothing of a node that did not split.
+    Then only the smaller child of each split is tallied, and nothing of a node that did not split.
     """
 
     tree: _Tree
@@ -99,12 +109,12 @@ class _Growing:
         histograms[self.siblings] -= tallied
         return histograms
 
-    def remember(self, histograms: np.ndarray, n_bins: int) -> None:
+    def remember(self, histograms: np.ndarray) -> None:
         """Note the histograms by which the tree's newest level was chosen."""
         _, last_left, first_child = self.tree.levels[-1]
         splits = last_left != NO_SPLIT
-        # The bins are quantiles, so the side with fewer of them tends to have fewer rows.
-        prefers_right, lefts = last_left[splits] >= n_bins // 2, first_child[splits]
+        lefts, sizes = first_child[splits], self.tree.tip_sizes
+        prefers_right = sizes[lefts + 1] < sizes[lefts]
         self.tree.wanted, self.siblings = lefts + prefers_right, lefts + ~prefers_right
         self.of_parents = histograms.repeat(1 + splits, axis=0)
 
@@ -146,7 +156,8 @@ class BoostedTrees(Trainer):
         edges = self._bin_edges(dataset, baseline, n_rows)
         spread = on_all_cores(dataset, n_rows, settings.row_keys, MIN_TASK_ROWS)
         with scratch_tables(dataset.sparkSession):
-            trees = self._boost(_binned(spread, untrained, settings.label, edges), len(counts))
+            chunks = _binned(spread, untrained, settings.label, edges)
+            trees = self._boost(_in_blocks(chunks, n_rows, len(edges), len(counts)), len(counts))
         forests = (
             _as_forest([tree for tree in trees if tree.class_index == index], edges)
             for index in range(len(counts))
@@ -186,16 +197,17 @@ class BoostedTrees(Trainer):
         finished: list[_Tree] = []
         growing: list[_Growing] = []
         n_started = n_applied = 0
-        cached = [rows.persist(StorageLevel.MEMORY_AND_DISK)]
+        rounds_per_refresh = max(ROUNDS_PER_REFRESH, math.ceil(settings.n_rounds / MAX_REFRESHES))
+        cached = [rows.persist(_UNCOMPRESSED)]
         try:
             while growing or n_started < settings.n_rounds:
                 if n_started < settings.n_rounds and (settings.overlap or not growing):
                     growing += [_Growing(_Tree(class_index)) for class_index in range(n_classes)]
                     n_started += 1
                 # Cache the margins now and then, so that a pass replays only the latest trees.
-                if len(finished) - n_applied >= ROUNDS_PER_REFRESH * n_classes:
+                if len(finished) - n_applied >= rounds_per_refresh * n_classes:
                     rows = rows.map(partial(_advanced, trees=finished[n_applied:]))
-                    cached.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+                    cached.append(rows.persist(_UNCOMPRESSED))
                     n_applied = len(finished)
 
                 self._add_level(rows, finished[n_applied:], growing)
@@ -203,9 +215,6 @@ class BoostedTrees(Trainer):
                 growing = [each for each in growing if each.tree.values is None]
                 while len(cached) > 1:
                     cached.pop(0).unpersist()
-            sizes = _summed(rows.map(partial(_tip_sizes, trees=finished)))
-            for tree, tip_sizes in zip(finished, _split(sizes, [t.n_tips for t in finished])):
-                tree.tip_sizes = tip_sizes
             return finished
         finally:
             for stale in cached:
@@ -218,14 +227,15 @@ class BoostedTrees(Trainer):
         tallies = _split(_summed(rows.map(tally)), [each.n_tallied for each in growing])
         for each, tallied in zip(growing, tallies):
             histograms = each.completed(tallied)
-            self._deepen(each.tree, histograms * QUANTUM)
+            self._deepen(each.tree, histograms)
             if not settings.overlap:
-                each.remember(histograms, settings.n_bins)
+                each.remember(histograms)
 
     def _deepen(self, tree: _Tree, histogram: np.ndarray) -> None:
-        """Add a level, given gradient and hessian sums of shape (tips, 2, features, bins)."""
+        """Add a level, given the :func:`_histograms` of the tree's tips."""
         settings = self.settings
-        left = histogram.cumsum(axis=3).reshape(tree.n_tips, 2, -1)
+        units = np.array([QUANTUM, QUANTUM, 1])[:, None]
+        left = histogram.cumsum(axis=3).reshape(tree.n_tips, len(units), -1) * units
         whole = left[:, :, -1:]
         right = whole - left
 
@@ -242,19 +252,19 @@ class BoostedTrees(Trainer):
         tree.levels.append((feature, last_left, first_child))
         tree.n_tips += int(splits.sum())
 
+        sums = np.empty((tree.n_tips, len(units)))
+        sums[first_child] = np.where(splits[:, None], left[tip, :, best], whole[:, :, 0])
+        sums[first_child[splits] + 1] = right[tip, :, best][splits]
+        tree.tip_sizes = sums[:, 2].astype(np.int64)
         if len(tree.levels) == settings.max_depth:
-            sums = np.empty((tree.n_tips, 2))
-            sums[first_child] = np.where(splits[:, None], left[tip, :, best], whole[:, :, 0])
-            sums[first_child[splits] + 1] = right[tip, :, best][splits]
             tree.values = -settings.learning_rate * sums[:, 0] / (sums[:, 1] + settings.l2_penalty)
 
 
-def _binned(dataset: DataFrame, classifier: Classifier, label: str, edges: np.ndarray) -> RDD:
-    """The rows as one set of arrays per Arrow batch, at a byte for each feature.
+def _binned(dataset: DataFrame, classifier: Classifier, label: str, edges: np.ndarray) -> DataFrame:
+    """The rows as one chunk of ``cells`` per Arrow batch, at a byte for each feature.
 
     The bytes are written to shared storage first, so a lost task reloads only its own share.
     """
-    n_features, n_classes = len(edges), len(classifier.classes)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,13 +272,34 @@ def _binned(dataset: DataFrame, classifier: Classifier, label: str, edges: np.nd
             cells = np.array([*map(np.searchsorted, edges, features), labels], np.uint8)
             yield pa.record_batch({"cells": [cells.tobytes()]})
 
-    def unpack(chunk: Row) -> _Rows:
-        cells = np.frombuffer(chunk.cells, np.uint8).reshape(n_features + 1, -1)
-        return cells[:-1], cells[-1], np.zeros((n_classes, cells.shape[1]))
-
     inputs = dataset.select(*classifier.inputs(), classifier.encode(label))
     inputs = inputs.toDF(*classifier.baseline.features, label)
-    return materialize(inputs.mapInArrow(pack, "cells binary")).rdd.map(unpack)
+    return materialize(inputs.mapInArrow(pack, "cells binary"))
+
+
+def _in_blocks(chunks: DataFrame, n_rows: int, n_features: int, n_classes: int) -> RDD:
+    """Binned chunks as sets of arrays, of up to ``BLOCK_ROWS`` rows each."""
+
+    def block(cells: np.ndarray) -> _Rows:
+        labels, cohorts = np.unique(cells[-1], return_inverse=True)
+        margins = np.zeros((n_classes, len(labels)))
+        return cells[:-1].copy(), cohorts.astype(np.uint16), labels, margins
+
+    def unpack(some: Iterator[Row]) -> Iterator[_Rows]:
+        held = np.empty((n_features + 1, 0), np.uint8)
+        for chunk in some:
+            held = np.hstack([held, np.frombuffer(chunk.cells, np.uint8).reshape(len(held), -1)])
+            while held.shape[1] >= BLOCK_ROWS:
+                yield block(held[:, :BLOCK_ROWS])
+                held = held[:, BLOCK_ROWS:]
+        if held.size:
+            yield block(held)
+
+    n_cores = chunks.sparkSession.sparkContext.defaultParallelism
+    if n_rows > n_cores * FEW_ROWS_PER_CORE:
+        # Every pass waits for its last task, so the tasks are made equal and fill whole waves.
+        chunks = chunks.repartition(n_cores * math.ceil(n_rows / (n_cores * MAX_TASK_ROWS)))
+    return chunks.rdd.mapPartitions(unpack)
 
 
 def _summed(arrays: RDD) -> np.ndarray:
@@ -293,11 +324,30 @@ def _split(by_tip: np.ndarray, tips_per_tree: Sequence[int]) -> list[np.ndarray]
 
 
 def _advanced(rows: _Rows, trees: Sequence[_Tree]) -> _Rows:
-    bins, labels, margins = rows
-    margins = margins.copy()
-    for tree in trees:
-        margins[tree.class_index] += tree.values.take(tree.tips(bins))
-    return bins, labels, margins
+    """Add the trees' values to the margins, dividing the cohorts whose rows they part."""
+    bins, cohorts, labels, margins = rows
+    tips = [tree.tips(bins) for tree in trees]
+    cohorts = cohorts.astype(np.intp)
+    # One row stands for each cohort, and only those that leave its path have to be regrouped.
+    leaders = np.empty(len(labels), np.intp)
+    leaders[cohorts] = np.arange(len(cohorts))
+    has_left = np.zeros(len(cohorts), bool)
+    for reached in tips:
+        has_left |= reached != reached.take(leaders).take(cohorts)
+    left = np.flatnonzero(has_left)
+    paths = np.stack([cohorts.take(left).astype(np.uint16), *(each.take(left) for each in tips)])
+    order = np.lexsort(paths)
+    left, paths = left.take(order), paths.take(order, axis=1)
+    is_first = np.ones(len(left), bool)
+    is_first[1:] = (paths[:, 1:] != paths[:, :-1]).any(axis=0)
+
+    leaders = np.concatenate([leaders, left[is_first]])
+    parents = cohorts.take(leaders)
+    cohorts[left] = len(labels) + is_first.cumsum() - 1
+    margins = margins.take(parents, axis=1)
+    for tree, reached in zip(trees, tips):
+        margins[tree.class_index] += tree.values.take(reached.take(leaders))
+    return bins, cohorts.astype(np.uint16), labels.take(parents), margins
 
 
 def _exempt_modules_from_collection() -> None:
@@ -313,49 +363,82 @@ def _exempt_modules_from_collection() -> None:
 def _histograms(
     rows: _Rows, recent: Sequence[_Tree], growing: Sequence[_Tree], n_bins: int
 ) -> np.ndarray:
-    """Sums of the softmax loss's gradient and hessian per tip, feature and bin, in quanta."""
+    """Per tip, the sums of gradients, hessians (both in quanta) and rows, by feature and bin."""
     _exempt_modules_from_collection()
-    bins, labels, margins = _advanced(rows, recent)
-    odds = np.exp(margins - margins.max(axis=0))
-    chance = odds / odds.sum(axis=0)
-    gradient = np.rint((chance - (labels == np.arange(len(chance))[:, None])) / QUANTUM)
-    hessian = np.ceil(2 * chance * (1 - chance) / QUANTUM)
-    # As one complex number, the two are added in a single scatter.
-    weights = gradient + 1j * hessian
+    keep_working_memory()
+    bins, cohorts, labels, margins = _advanced(rows, recent) if recent else rows
+    of_cohorts = cache(partial(_weights, labels, margins, range(len(margins))))
 
     def tally(class_index: int, chosen: np.ndarray, tips: np.ndarray, n_tips: int) -> np.ndarray:
-        sums = np.zeros((len(bins), n_tips * n_bins), complex)
-        addends, first_cell = weights[class_index].take(chosen), tips.astype(np.intp) * n_bins
-        for of_feature, bin_no in zip(sums, bins.take(chosen, axis=1)):
-            np.add.at(of_feature, first_cell + bin_no, addends)
-        return sums.reshape(len(bins), n_tips, n_bins)
+        own = cohorts.take(chosen)
+        if len(own) < len(labels) // 2:
+            weights = _weights(labels.take(own), margins.take(own, axis=1), [class_index])
+        else:
+            weights = of_cohorts()[class_index].take(own)[None]
+        return _scattered(bins.take(chosen, axis=1), weights, tips, n_tips, n_bins)[0]
 
     @cache
-    def of_all_rows(class_index: int) -> np.ndarray:
-        return tally(class_index, np.arange(len(labels)), np.zeros(len(labels), np.intp), 1)[:, 0]
+    def of_all_rows() -> np.ndarray:
+        weights = of_cohorts().take(cohorts, axis=1)
+        return _scattered(bins, weights, np.zeros_like(cohorts), 1, n_bins)
 
     histograms = []
     for tree in growing:
         tips = tree.tips(bins)
-        if tree.wanted is None:
+        if not tree.levels:
+            sums = of_all_rows()[tree.class_index]
+        elif tree.wanted is None:
             # Most rows share one tip, so its sums are cheaper to get by subtraction.
             fullest = np.bincount(tips).argmax()
             others = np.flatnonzero(tips != fullest)
             sums = tally(tree.class_index, others, tips[others], tree.n_tips)
-            sums[:, fullest] = of_all_rows(tree.class_index) - sums.sum(axis=1)
+            sums[fullest] = of_all_rows()[tree.class_index, 0] - sums.sum(axis=0)
         else:
-            numbers = np.full(tree.n_tips, -1)
-            numbers[tree.wanted] = np.arange(len(tree.wanted))
-            chosen = np.flatnonzero((numbers := numbers.take(tips)) >= 0)
-            sums = tally(tree.class_index, chosen, numbers[chosen], len(tree.wanted))
-        histograms.append(sums.transpose(1, 0, 2))
+            numbers = np.zeros_like(tips)
+            for number, tip in enumerate(tree.wanted.tolist(), start=1):
+                numbers += (tips == tip).view(np.uint8) * tips.dtype.type(number)
+            chosen = np.flatnonzero(numbers > 0)
+            sums = tally(tree.class_index, chosen, numbers.take(chosen) - 1, len(tree.wanted))
+        histograms.append(sums)
     by_tip = np.concatenate(histograms)
-    return np.stack([by_tip.real, by_tip.imag], axis=1).astype(np.int64)
+    packed = by_tip.imag.astype(np.int64)
+    return np.stack([by_tip.real.astype(np.int64), packed & (_ONE_ROW - 1), packed // _ONE_ROW], 1)
+
+
+def _weights(labels: np.ndarray, margins: np.ndarray, classes: Sequence[int]) -> np.ndarray:
+    """The softmax loss's gradient and hessian as one complex number, to add in a single scatter."""
+    odds = margins - margins.max(axis=0)
+    total = np.exp(odds, out=odds).sum(axis=0)
+    weights = np.empty((len(classes), len(labels)), complex)
+    for of_class, index in zip(weights, classes):
+        chance = odds[index] / total
+        of_class.real = np.rint((chance - (labels == index)) * (1 / QUANTUM))
+        of_class.imag = np.ceil(chance * (1 - chance) * (2 / QUANTUM)) + _ONE_ROW
+    return weights
 
 
-def _tip_sizes(rows: _Rows, trees: Sequence[_Tree]) -> np.ndarray:
-    bins, _, _ = rows
-    return np.concatenate([np.bincount(tree.tips(bins), None, tree.n_tips) for tree in trees])
+def _scattered(
+    bins: np.ndarray, weights: np.ndarray, tips: np.ndarray, n_tips: int, n_bins: int
+) -> np.ndarray:
+    """For each set of ``weights``, their sums by tip, feature and bin.
+
+    Where the rows far outnumber the pairs of bins, two features share a scatter into a grid of
+    such pairs, and their histograms are the grid's margins.
+    """
+    sums = np.empty((len(weights), n_tips, len(bins), n_bins), complex)
+    n_paired = len(bins) // 2 * 2 if len(tips) > 2 * n_tips * n_bins**2 else 0
+    kind = np.min_scalar_type(max(n_tips, 1) * n_bins**2)
+    first_cell = tips.astype(kind) * n_bins
+    for feature in (*range(0, n_paired, 2), *range(n_paired, len(bins))):
+        cells, is_paired = first_cell + bins[feature], feature < n_paired
+        cells = (cells * n_bins + bins[feature + 1] if is_paired else cells).astype(np.intp)
+        for of_set, addends in zip(sums, weights):
+            grid = np.zeros((n_tips, n_bins, n_bins if is_paired else 1), complex)
+            np.add.at(grid.reshape(-1), cells, addends)
+            of_set[:, feature] = grid.sum(axis=2)
+            if is_paired:
+                of_set[:, feature + 1] = grid.sum(axis=1)
+    return sums
 
 
 def _as_forest(trees: Sequence[_Tree], edges: np.ndarray) -> Forest:

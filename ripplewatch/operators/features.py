@@ -61,7 +61,8 @@ def with_rolling(
     for sensor in sensors:
         # Spark adds a sliding frame up anew for each row, which costs far more than these lags.
         earlier = (f"lag({sensor}, {back}) {series.over()}" for back in range(window - 1, 0, -1))
-        total = f"(0D + {' + '.join(earlier)} + {sensor})"
+        # Spelled out with plus signs, the sums make a method too long for the JVM to compile.
+        total = f"aggregate(array({', '.join(earlier)}, {sensor}), 0D, (_sum, _x) -> _sum + _x)"
         statistics += [
             f"{total} / {window}",
             f"stddev_samp({sensor}) {frame}",
