@@ -15,12 +15,13 @@ NO_CLASS = -1
 
 
 def cascade(
-    detector: Detector, classifier: Classifier, features: Sequence[str]
+    detector: Detector, classifier: Classifier, features: Sequence[str], name_faults: bool = True
 ) -> Callable[[np.ndarray], dict[str, np.ndarray]]:
     """A function of a matrix of unscaled ``features`` by rows, which holds only plain arrays.
 
     It gives the ``anomaly_score`` of each row without a NaN, and where that is below zero the
-    ``class_index`` and ``confidence``. Elsewhere they are NaN or ``NO_CLASS``.
+    ``class_index`` and ``confidence``. Elsewhere they are NaN or ``NO_CLASS``, as the last two are
+    everywhere without ``name_faults``.
     """
     healthy, trees = detector.baseline, detector.forest
     subsample_size, offset = detector.subsample_size, detector.offset
@@ -32,7 +33,7 @@ def cascade(
         if (is_complete := ~np.isnan(matrix).any(axis=0)).any():
             inputs = healthy.standardize_matrix(matrix.compress(is_complete, axis=1), features)
             score[is_complete] = raw_scores(trees, subsample_size, inputs) - offset
-        if (is_anomalous := score < 0).any():
+        if name_faults and (is_anomalous := score < 0).any():
             inputs = baseline.standardize_matrix(matrix.compress(is_anomalous, axis=1), features)
             found = diagnoses(forests, inputs)
             class_index[is_anomalous] = found["class_index"]

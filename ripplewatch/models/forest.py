@@ -18,6 +18,9 @@ SWEEP_MAX_LEAVES = 256
 SWEEP_MAX_DEPTH = 12
 # How many words of 64 rows a sweep handles at once, over all its splits.
 _SWEEP_WORDS = 2**17
+_GRID_MIN_ROWS = 2048
+_CELLS_PER_THRESHOLD = 32
+_MAX_CELLS = 2**17
 
 
 @dataclass(frozen=True, eq=False)
@@ -160,9 +163,17 @@ class Forest:
         distinct, limits = self._ranked_thresholds
         ranks = np.zeros(matrix.shape, limits.dtype)
         for feature, thresholds in distinct.items():
-            ranks[feature] = np.searchsorted(thresholds, matrix[feature])
+            if matrix.shape[1] < _GRID_MIN_ROWS:
+                ranks[feature] = np.searchsorted(thresholds, matrix[feature])
+            else:
+                ranks[feature] = self._grids[feature].ranks(matrix[feature])
         return ranks, limits
 
+    @cached_property
+    def _grids(self) -> dict[int, "_Grid"]:
+        distinct, _ = self._ranked_thresholds
+        return {feature: _Grid(thresholds) for feature, thresholds in distinct.items()}
+
     @cached_property
     def _sweep(self) -> "_Sweep":
         return _Sweep(self, *self._ranked_thresholds)
@@ -182,6 +193,33 @@ class Forest:
         return walk
 
 
+class _Grid:
+    """Even cells across sorted thresholds. Only a value that shares one with them is searched."""
+
+    def __init__(self, thresholds: np.ndarray):
+        self._thresholds = thresholds
+        self._last = min(_CELLS_PER_THRESHOLD * len(thresholds), _MAX_CELLS)
+        self._width = (float(thresholds[-1]) - float(thresholds[0])) / (self._last - 4)
+        self._origin = float(thresholds[0]) - 2 * self._width
+        if not (self._width > 0 and np.isfinite(self._origin)):
+            self._origin, self._width = 0.0, 1.0
+        counts = np.bincount(self._cells(thresholds), minlength=self._last + 1)
+        self._below = np.where(counts, -1, counts.cumsum()).astype(np.int32)
+
+    def _cells(self, values: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            places = (values.astype(float, copy=False) - self._origin) / self._width
+        # NaN goes to the last cell, as it sorts last.
+        return np.maximum(np.fmin(places, self._last), 0).astype(np.intp)
+
+    def ranks(self, values: np.ndarray) -> np.ndarray:
+        """How many thresholds lie below each value."""
+        ranks = self._below.take(self._cells(values))
+        unsure = np.flatnonzero(ranks < 0)
+        ranks[unsure] = np.searchsorted(self._thresholds, values.take(unsure))
+        return ranks
+
+
 class _Sweep:
     """Takes rows through all small trees together, a level at a time, as sets of one bit per row.
 
@@ -207,11 +245,17 @@ class _Sweep:
         """For each swept tree, the leaf at the end of each path."""
         self._levels = []
         children = np.column_stack([forest.left, forest.right])
+        # The sets of a level's left children lie before those of all its right ones.
+        set_no = np.arange(len(nodes))
         while len(inner := np.flatnonzero(~is_leaf[nodes])):
             nodes, owners = nodes[inner], owners[inner]
             tests = first_set[forest.feature[nodes]] + places[nodes]
-            self._levels.append((inner, tests, *np.unique(owners, return_index=True)))
+            trees, firsts, counts = np.unique(owners, return_index=True, return_counts=True)
+            # A column of splits per tree. Repeating the last one leaves their union as it is.
+            splits = firsts + np.minimum(np.arange(counts.max())[:, None], counts - 1)
+            self._levels.append((set_no[inner], tests, trees, splits))
             nodes, owners = children[nodes].ravel(), owners.repeat(2)
+            set_no = np.arange(len(nodes)).reshape(2, -1).T.ravel()
             self.leaves = np.hstack([forest.left[self.leaves], forest.right[self.leaves]])
         size = max(self._n_sets, n_leaves[self.is_swept].sum(), 1)
         self._step = 64 * max(1, _SWEEP_WORDS // int(size))
@@ -229,15 +273,19 @@ class _Sweep:
         goes_left = self._at_most(ranks)
         n_words = goes_left.shape[1]
         reached = ~np.zeros((len(paths), n_words), "<u8")
-        for level, (inner, tests, trees, firsts) in enumerate(self._levels):
-            here, sides = reached.take(inner, axis=0), np.empty((len(inner), 2, n_words), "<u8")
-            left = np.bitwise_and(here, goes_left.take(tests, axis=0), out=sides[:, 0])
-            right = np.bitwise_xor(here, left, out=sides[:, 1])
+        # The paths' low and high bytes, those of eight rows to a word.
+        planes = np.zeros((paths.itemsize, len(paths), 8 * n_words), "<u8")
+        for level, (inner, tests, trees, splits) in enumerate(self._levels):
+            here, sides = reached.take(inner, axis=0), np.empty((2, len(inner), n_words), "<u8")
+            left = np.bitwise_and(here, goes_left.take(tests, axis=0), out=sides[0])
+            right = np.bitwise_xor(here, left, out=sides[1])
             reached = sides.reshape(-1, n_words)
             turned = np.zeros((len(paths), n_words), "<u8")
-            turned[trees] = np.bitwise_or.reduceat(right, firsts)
-            bits = np.unpackbits(turned.view(np.uint8), 1, paths.shape[1], "little")
-            paths += bits * paths.dtype.type(1 << level)
+            turned[trees] = np.bitwise_or.reduce(right.take(splits, axis=0))
+            bits = np.unpackbits(turned.view(np.uint8), 1, bitorder="little").view("<u8")
+            planes[level // 8] |= np.left_shift(bits, level % 8, out=bits)
+        low, *high = planes.view(np.uint8)[:, :, : paths.shape[1]]
+        paths[:] = high[0] * np.uint16(256) + low if high else low
 
     def _at_most(self, ranks: np.ndarray) -> np.ndarray:
         """For each feature and threshold, the set of the rows that are not above it."""

@@ -1,7 +1,7 @@
 """The remaining-life regressor: a random forest from four unscaled features to cycles left."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,21 @@ from ripplewatch.session import task_heap_mb
 from ripplewatch.sources.storage import Folder
 
 
+def life_estimates(forest: Forest, matrix: np.ndarray) -> dict[str, np.ndarray]:
+    """The trees' mean and spread for each row of a features-by-rows matrix."""
+    votes = forest.leaf_values(matrix)
+    first = next(votes)
+    # Offsets from the first vote keep the spread exact when the trees agree.
+    total, squares = np.zeros((2, len(first)))
+    for vote in votes:
+        offset = vote - first
+        total += offset
+        squares += np.square(offset, out=offset)
+    shift = total / len(forest.roots)
+    variance = np.maximum(squares / len(forest.roots) - shift**2, 0.0)
+    return {"rul_prediction": first + shift, "rul_spread": np.sqrt(variance)}
+
+
 @dataclass(eq=False)
 class Regressor(Saved, Trained):
     """Adds ``rul_prediction``, the trees' mean, and ``rul_spread``, their disagreement."""
@@ -29,21 +44,7 @@ class Regressor(Saved, Trained):
 
     @cached_property
     def _udf(self):
-        forest = self.forest
-
-        def predict(matrix: np.ndarray) -> dict[str, np.ndarray]:
-            votes = forest.leaf_values(matrix)
-            first = next(votes)
-            # Offsets from the first vote keep the spread exact when the trees agree.
-            total, squares = np.zeros((2, len(first)))
-            for vote in votes:
-                offset = vote - first
-                total += offset
-                squares += np.square(offset, out=offset)
-            shift = total / len(forest.roots)
-            variance = np.maximum(squares / len(forest.roots) - shift**2, 0.0)
-            return {"rul_prediction": first + shift, "rul_spread": np.sqrt(variance)}
-
+        predict = partial(life_estimates, self.forest)
         return scoring_udf("estimate_life", predict, "rul_prediction double, rul_spread double")
 
     def estimate(self) -> Column:

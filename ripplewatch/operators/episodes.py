@@ -107,14 +107,14 @@ def verdict_stretches(
         measures={
             "is_fault": ("max", f"status = '{FAULT}'"),
             "worst_score": ("min", "anomaly_score"),
-            "ending": ("max", "struct(seq, rul_prediction)"),
+            "last_rul": ("last", "rul_prediction"),
             **tallies,
             **extra,
         },
         keep=keep,
     )
-    found = derive(found, tallies=f"array({', '.join(tallies)})", last_rul="ending.rul_prediction")
-    return found.withColumn("fault_types", names).drop("ending", *tallies)
+    found = derive(found, tallies=f"array({', '.join(tallies)})")
+    return found.withColumn("fault_types", names).drop(*tallies)
 
 
 def as_incidents(red_stretches: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:

@@ -116,9 +116,12 @@ class Series:
     def trailing(self, length: int, skip: int = 0) -> str:
         """The ``OVER`` clause of a frame of ``length`` rows that ends ``skip`` rows back."""
         reach = length + skip - 1
+        self.require_overlap(reach)
+        return self.over(f"ROWS BETWEEN {reach} PRECEDING AND {skip} PRECEDING")
+
+    def require_overlap(self, reach: int) -> None:
         if reach > self.overlap:
             raise ValueError(f"this frame needs an overlap of {reach} rows, not {self.overlap}")
-        return self.over(f"ROWS BETWEEN {reach} PRECEDING AND {skip} PRECEDING")
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
         """Apply a step that changes columns but keeps every row and its block."""

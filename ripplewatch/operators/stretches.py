@@ -9,7 +9,7 @@ from ripplewatch.functions.columns import derive, named
 from ripplewatch.operators.cuts import BLOCK
 from ripplewatch.operators.series import Series
 
-Measure = tuple[Literal["sum", "min", "max"], str]
+Measure = tuple[Literal["sum", "min", "max", "last"], str]
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -90,6 +90,10 @@ def _extent(order: str) -> dict[str, Measure]:
     return {"first_seq": ("min", order), "last_seq": ("max", order), "n_samples": ("sum", "1")}
 
 
+def _aggregate(function: str, value: str, order: str) -> str:
+    return f"max_by({value}, {order})" if function == "last" else f"{function}({value})"
+
+
 def _pieces(
     rows: DataFrame, keys: Sequence[str], order: str, breaks: str, measures: Mapping[str, Measure]
 ) -> DataFrame:
@@ -108,7 +112,7 @@ def _pieces(
         _at_edge="bool_or(_previous IS NULL OR _ends_block)",
         _first=f"min_by(_value, {order})",
         _last=f"max_by(_value, IF(_value IS NULL, NULL, {order}))",
-        **{name: f"{function}({sql})" for name, (function, sql) in measures.items()},
+        **{name: _aggregate(function, sql, order) for name, (function, sql) in measures.items()},
     )
     numbered = derive(rows, _piece=f"count_if({starts_piece}) OVER ({block})")
     return numbered.groupBy(*keys, BLOCK, "_piece").agg(*summary)
@@ -126,7 +130,7 @@ def _joined(
     )
     opens = f"_opens OR ({breaks.format(current='_first', previous='_previous')})"
     summary = named(
-        **{name: f"{function}({name})" for name, (function, _) in measures.items()},
+        **{name: _aggregate(kind, name, "last_seq") for name, (kind, _) in measures.items()},
         is_open="bool_or(is_open)",
     )
     numbered = derive(pieces, _stretch=f"count_if({opens}) OVER ({lane})")

@@ -165,8 +165,7 @@ def alert_reconciliation(
     )
 
     def verdicts(rows: DataFrame) -> DataFrame:
-        inputs = with_model_inputs(buffered_series(rows), models.window)
-        return with_verdicts(inputs.where("is_affected").rows, models)
+        return monitor(buffered_series(rows), models, wanted="is_affected").rows
 
     found = corrections(live=verdicts(samples.where("NOT is_late")), final=verdicts(samples))
     return publish(found, Folder.or_scratch(spark, output_dir), "alert_corrections")
