@@ -4,7 +4,8 @@ A stateful operator gives all rows of a key to one task, and one device may send
 So the rows themselves never go there:
 
 1. The batch is divided into ranges of device and arrival. A *slice* is one device's rows in one
-   range, so a busy device has many. Each slice is reduced to the samples that could end a buffer.
+   range, or ``SLICE_ROWS`` of them at most, so a busy device has many. Each slice is reduced to the
+   samples that could end a buffer.
 2. The stateful operator folds a device's slices into its stored buffer, in order, and gives out the
    buffer as it stood before each one. It touches only the devices of the batch.
 3. With its own buffer in front, every slice is a short series that the batch operators can handle.
@@ -13,6 +14,7 @@ A row is *stale* if an earlier row of its device had an equal or higher ``seq``.
 repeats and late arrivals, and they never enter a buffer.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
@@ -26,10 +28,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ripplewatch.operators.cuts import BORROWED, Cuts
 from ripplewatch.operators.deliveries import clean_readings
 from ripplewatch.operators.series import Along, Series
+from ripplewatch.session import shuffle_width
 from ripplewatch.sources.storage import Folder
 from ripplewatch.sources.tables import DELIVERY_KEYS
 from ripplewatch.streaming.runner import stored_state
 
+SLICE_ROWS = 250_000
+# A larger batch gets more tasks, not larger ones, whatever the session's shuffle partitions.
+TASK_ROWS = 500_000
+
 _PLACE = ("device_id", "ingest_id", "slice_no")
 _STATE = "n_samples long, seqs array<long>, readings array<double>"
 
@@ -62,6 +69,14 @@ _SLICE_COLUMNS = (
 )
 
 
+def _in_tables(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """A range in order of device and arrival, ``n_rows`` at a time."""
+    if held := list(batches):
+        order = [("device_id", "ascending"), ("ingest_id", "ascending")]
+        rows = pa.Table.from_batches(held).sort_by(order)
+        yield from (rows.slice(start, n_rows) for start in range(0, len(rows), n_rows))
+
+
 @dataclass(frozen=True)
 class SampleBuffers:
     """Keeps each device's newest ``size`` samples.
@@ -91,9 +106,10 @@ class SampleBuffers:
                 given = found if gives == "before" else [(*found[0][: len(_PLACE)], *buffer)]
                 yield pd.DataFrame(given, columns=[*_PLACE, *Buffer._fields])
 
+        slice_rows = SLICE_ROWS
+
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if rows := list(batches):
-                yield self.slices(pa.Table.from_batches(rows))
+            return map(self.slices, _in_tables(batches, slice_rows))
 
         returns = ", ".join([*(f"{name} long" for name in _PLACE), _STATE])
         buffers = (
@@ -181,12 +197,18 @@ class Arrivals:
     @classmethod
     def of(cls, batch: DataFrame, buffers: SampleBuffers) -> "Arrivals":
         """From a cached batch of landed rows and the buffers before their slices."""
-        # Only the edge of a range can divide a device, so there are fewer starts than ranges.
+        # There is at most one start for each range, and one more for every SLICE_ROWS rows.
         start = "IF(slice_no > 0 AND recency = 1, to_json(struct(device_id, ingest_id)), NULL)"
         n_rows, starts = batch.selectExpr("count(*)", f"collect_list({start})").first()
         cuts = Cuts(("device_id",), ("ingest_id",), n_rows, tuple(starts))
         by_seq = replace(cuts, order=("seq",), starts=(), is_listed=False)
-        series = Series(cuts.assign(clean_readings(batch)), by_seq, buffers.size - 1).spread()
+        series = Series(cuts.assign(clean_readings(batch)), by_seq, buffers.size - 1)
+        if (n_tasks := math.ceil(n_rows / TASK_ROWS)) > shuffle_width(batch.sparkSession):
+            # Spark drops a constant block number from the windows, and would then shuffle again.
+            by = series.block_keys if starts else series.keys
+            series = series.apply(lambda rows: rows.repartition(n_tasks, *by))
+        else:
+            series = series.spread()
 
         def earlier(function: str, value: str) -> str:
             along = Along(function, value, "earlier")
