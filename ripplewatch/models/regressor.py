@@ -5,17 +5,15 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
-from ripplewatch.models.base import ModelError, in_fixed_order, scoring_udf
-from ripplewatch.models.forest import MAX_NODES, Forest
+from ripplewatch.models.bagging import grow_forest
+from ripplewatch.models.base import in_fixed_order, scoring_udf
+from ripplewatch.models.forest import Forest
 from ripplewatch.models.stages import Setting, Trained, Trainer
 from ripplewatch.models.store import first_node_id, read_nodes, write_nodes
 from ripplewatch.models.versions import Saved
 from ripplewatch.operators.features import LIFE_FEATURES
-from ripplewatch.session import task_heap_mb
 from ripplewatch.sources.storage import Folder
 
 
@@ -72,7 +70,7 @@ class Regressor(Saved, Trained):
 
 
 class LifeForest(Trainer):
-    """Learns a :class:`Regressor` with MLlib, from stored or cached cycles with their ``rul``."""
+    """Learns a :class:`Regressor` from stored or cached cycles with their ``rul``."""
 
     n_trees = Setting(100, "the number of trees")
     max_depth = Setting(10, "the most splits on a path")
@@ -83,53 +81,11 @@ class LifeForest(Trainer):
     def _fit(self, dataset: DataFrame) -> Regressor:
         settings = self.settings
         cycles = in_fixed_order(dataset, settings.row_keys, "there are no cycles to train on")
-        vectors = VectorAssembler(inputCols=list(LIFE_FEATURES), outputCol="features")
-        trainer = RandomForestRegressor(
-            labelCol="rul",
-            numTrees=settings.n_trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.n_bins,
+        forest = grow_forest(
+            cycles.select(*LIFE_FEATURES, "rul"),
+            n_trees=settings.n_trees,
+            max_depth=settings.max_depth,
+            n_bins=settings.n_bins,
             seed=settings.seed,
-            featureSubsetStrategy="all",
-            # Tasks then remember each row's node, and need not be sent the growing trees.
-            cacheNodeIds=True,
-            # MLlib's default of 256 MB of split statistics per task would exhaust a small heap.
-            maxMemoryInMB=min(256, 1 + task_heap_mb(dataset.sparkSession) // 8),
         )
-        model = trainer.fit(vectors.transform(cycles))
-        return Regressor(_as_forest(dataset.sparkSession, model))
-
-
-def _as_forest(spark: SparkSession, model: RandomForestRegressionModel) -> Forest:
-    """MLlib shows its nodes only in the files of a saved model, so read them from there."""
-    if model.totalNumNodes > MAX_NODES:
-        raise ModelError(f"a model may have {MAX_NODES} nodes, not {model.totalNumNodes}")
-    scratch = Folder.scratch(spark, "forest")
-    saved = scratch / "model"
-    model.save(saved.path)
-    nodes = (
-        spark.read.parquet((saved / "data").path)
-        .selectExpr("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID",
-            "id",
-            "greatest(split.featureIndex, 0) AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "IF(leftChild < 0, id, leftChild) AS left",
-            "IF(rightChild < 0, id, rightChild) AS right",
-            "bigint(impurityStats[0]) AS n_samples",
-            "prediction",
-        )
-        .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
-    )
-    scratch.remove()
-    _, id_in_tree, feature, threshold, left, right, n_samples, value = (
-        column.to_numpy() for column in nodes.columns
-    )
-    root = np.arange(len(id_in_tree)) - id_in_tree
-    # On very few cycles a bootstrap draw can be empty, and such a tree knows nothing.
-    roots = np.flatnonzero((id_in_tree == 0) & (n_samples > 0))
-    return Forest(
-        feature.astype(np.intp), threshold, root + left, root + right, n_samples, value, roots
-    )
+        return Regressor(forest)

@@ -33,16 +33,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def task_heap_mb(spark: SparkSession) -> int:
-    """One task's share of the heap that it runs in."""
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        heap_mb = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20
-        return heap_mb // context.defaultParallelism
-    heap_mb = context._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g")
-    return heap_mb // int(spark.conf.get("spark.executor.cores", "1"))
-
-
 def on_all_cores(rows: DataFrame, n_rows: int, by: Sequence[str], min_task_rows: int) -> DataFrame:
     """Share a small table out before costly work; Spark, going by bytes, would use one core."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
